@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents
-from shelftide.operators.rows import computed_once
+from shelftide.operators.rows import computed_once, spread
 
 _PLAIN_KEY = re.compile("[A-Za-z0-9_]+")
 _JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
@@ -39,9 +39,9 @@ def _walk(text: str, number_elements: bool) -> Iterator[tuple[str, Any]]:
 
 
 def _valid_documents(products: DataFrame) -> DataFrame:
-    """Add `document`: the attributes as Spark understands them, so that both sides agree on validity."""
-    parsed = computed_once(products, document=F.to_json(documents.parse("attributes")))
-    return parsed.where(F.col("document").isNotNull())
+    """The products whose attributes Spark can parse, so that all queries agree on what is valid."""
+    parsed = computed_once(spread(products), is_valid=documents.parse("attributes").isNotNull())
+    return parsed.where("is_valid")
 
 
 def search_values(products: DataFrame, pattern: str) -> DataFrame:
@@ -56,12 +56,12 @@ def search_values(products: DataFrame, pattern: str) -> DataFrame:
             found = [
                 {"id": product["id"], "name": product["name"], "path": path, "text": value}
                 for product in batch.to_pylist()
-                for path, value in _walk(product["document"], number_elements=True)
+                for path, value in _walk(product["attributes"], number_elements=True)
                 if isinstance(value, str) and literal in value
             ]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    values = _valid_documents(candidates).select("id", "name", "document")
+    values = _valid_documents(candidates).select("id", "name", "attributes")
     values = values.mapInArrow(strings, "id bigint, name string, path string, text string")
     return values.where(F.col("text").like(pattern)).groupBy("id", "name").agg(F.min("path").alias("path"))
 
@@ -73,7 +73,7 @@ def path_profile(products: DataFrame) -> DataFrame:
     def count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, owners = Counter(), Counter()
-            for text in batch["document"].to_pylist():
+            for text in batch["attributes"].to_pylist():
                 seen = [(path, _JSON_TYPES[type(value)]) for path, value in _walk(text, number_elements=False)]
                 values.update(seen)
                 owners.update(set(seen))
@@ -81,7 +81,7 @@ def path_profile(products: DataFrame) -> DataFrame:
                 rows = ((*key, count, owners[key]) for key, count in values.items())
                 yield pa.record_batch(list(zip(*rows)), names=["attr_path", "json_type", *counts])
 
-    per_batch = _valid_documents(products).select("document")
+    per_batch = _valid_documents(products).select("attributes")
     per_batch = per_batch.mapInArrow(
         count_paths, "attr_path string, json_type string, value_count bigint, product_count bigint"
     )

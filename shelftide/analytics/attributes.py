@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelftide.analytics.lookups import with_category
 from shelftide.functions import documents
 from shelftide.operators.ordered import with_position
-from shelftide.operators.rows import computed_once
+from shelftide.operators.rows import computed_once, spread
 from shelftide.sources.scratch import materialize
 
 NAMES_PER_PAGE = 10_000
@@ -22,7 +22,7 @@ NAMES_PER_PAGE = 10_000
 def _with_value(products: DataFrame, path: str = "$") -> DataFrame:
     """Add `value`, the variant at a path of the attributes, parsing each document only once."""
     document = documents.parse("attributes")
-    return computed_once(products, value=document if path == "$" else documents.at_path(document, path))
+    return computed_once(spread(products), value=document if path == "$" else documents.at_path(document, path))
 
 
 def with_attribute_column(products: DataFrame, name: str, path: str) -> DataFrame:

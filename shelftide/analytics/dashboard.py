@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.analytics.lookups import undated_last, with_category, with_competitor, with_product
+from shelftide.analytics.lookups import with_category, with_competitor, with_product
 from shelftide.functions.dates import day_of
-from shelftide.functions.money import mean_price
+from shelftide.functions.money import mean_price, to_cents
 from shelftide.operators.ordered import OrderedGroups, sum_before, total, with_position
 from shelftide.operators.rows import union_all
 from shelftide.sources.scratch import materialize
@@ -65,17 +65,16 @@ def price_histogram(prices: DataFrame, bins: int = 30) -> DataFrame:
 
     Bins are found in whole cents, since floating point would misplace prices that lie on an edge.
     """
-    cents = (F.col("price") * 100).cast("bigint")
-    lowest, highest = prices.agg(F.min(cents), F.max(cents)).first()
+    lowest, highest = prices.agg(to_cents(F.min("price")), to_cents(F.max("price"))).first()
     if lowest is None:
         lowest, highest, bins = 0, 0, 0
     elif lowest == highest:
         bins = 1
     span = highest - lowest
-    index = F.call_function("div", (cents - lowest) * bins, F.lit(max(span, 1)))
+    index = F.call_function("div", (to_cents("price") - lowest) * bins, F.lit(max(span, 1)))
     counts = prices.groupBy(F.least(index + 1, F.lit(bins)).alias("id")).count()
 
-    def edge(steps):
+    def edge(steps: Column) -> Column:
         return (lowest + steps * span / max(bins, 1)) / 100
 
     return (
@@ -94,16 +93,18 @@ def competitor_comparison(prices: DataFrame, products: DataFrame, competitors: D
     """Each product's last known price and stock at each competitor, cheapest first.
 
     Each column takes its own last value that is not null, so they may come from different rows.
+    Undated rows count as the last, in the order of their ids.
     """
-    order = F.struct(*undated_last())
+
+    def last(name: str) -> Column:
+        known, time = F.col(name).isNotNull(), F.col("scraped_at")
+        undated = F.max_by(name, F.when(known & time.isNull(), F.col("id")))
+        return F.coalesce(undated, F.max_by(name, F.when(known, time))).alias(name)
+
     last_known = (
         with_competitor(prices, competitors, "inner")
         .groupBy("product_id", "competitor_name")
-        .agg(
-            F.max_by("price", order).alias("price"),
-            F.max_by("in_stock", F.when(F.col("in_stock").isNotNull(), order)).alias("in_stock"),
-            F.max("scraped_at").alias("scraped_at"),
-        )
+        .agg(last("price"), last("in_stock"), F.max("scraped_at").alias("scraped_at"))
     )
     table = with_product(last_known, products, "name AS product_name").select(
         "product_id", "competitor_name", "product_name", "price", "in_stock", "scraped_at"

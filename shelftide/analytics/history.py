@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_product
 from shelftide.functions.dates import day_of
+from shelftide.functions.money import to_cents
 from shelftide.operators.ordered import OrderedGroups, following, previous, sum_before, total
-from shelftide.operators.series import TIME_ORDER, dated, in_time_order, newest
+from shelftide.operators.series import TIME_ORDER, dated, in_time_order, newest_values
 from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
 
@@ -31,9 +32,11 @@ def next_price(prices: DataFrame) -> DataFrame:
 
 def competitor_price_rank(prices: DataFrame) -> DataFrame:
     """Rank each product's competitors by their newest price, cheapest first. Ties share a rank."""
-    # After the aggregation a product has one row per competitor, however often it was polled.
-    cheapest_first = Window.partitionBy("product_id").orderBy("price")
-    return newest(prices, "price").withColumn("price_rank", F.dense_rank().over(cheapest_first))
+    # A series without any dated row falls back on its last undated one.
+    last_price = F.coalesce(F.max_by("price", "scraped_at"), F.max_by("price", "id"))
+    offers = prices.groupBy(*SERIES).agg(last_price.alias("price"))
+    # A product now has one row per competitor, however often it was polled.
+    return offers.withColumn("price_rank", F.dense_rank().over(Window.partitionBy("product_id").orderBy("price")))
 
 
 def top_price_drops(prices: DataFrame, top: int = 10) -> DataFrame:
@@ -76,7 +79,7 @@ def rolling_price_averages(prices: DataFrame, lengths: Sequence[int] = (7, 30))
 
     def averages(rows: DataFrame, series: WindowSpec) -> DataFrame:
         so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cents = F.sum((F.col("price") * 100).cast("bigint")).over(so_far)
+        cents = F.sum(to_cents("price")).over(so_far)
         summed = rows.withColumns({"_cents": cents, "_count": F.row_number().over(series)})
         for length in lengths:
             spent = F.col("_cents") - F.lag("_cents", length, 0).over(series)
@@ -92,8 +95,8 @@ def daily_price_timeline(prices: DataFrame, as_of: date, days_back: int = 30) ->
     eve, morrow = F.lit(first_day - timedelta(days=1)), F.lit(as_of + timedelta(days=1))
     # All earlier days count as the eve and all later ones as the morrow, which bounds each series.
     day = F.greatest(eve, F.least(day_of("scraped_at"), morrow)).alias("day")
-    closing = F.max(F.struct(*TIME_ORDER, "price", "in_stock")).alias("closing")
-    observed_days = dated(prices).groupBy(*SERIES, day).agg(F.count("*").alias("rows"), closing)
+    closing = newest_values("price", "in_stock", "scraped_at")
+    observed_days = dated(prices).groupBy(*SERIES, day).agg(F.count("*").alias("rows"), *closing)
 
     series = Window.partitionBy(*SERIES).orderBy("day")
     spans = observed_days.withColumns(
@@ -104,12 +107,12 @@ def daily_price_timeline(prices: DataFrame, as_of: date, days_back: int = 30) ->
     )
     calendar_date = F.col("calendar_date")
     calendar = spans.withColumn("calendar_date", F.explode(F.sequence("start", "end")))
-    known = F.when(calendar_date >= F.col("day"), F.col("closing"))
+    known = calendar_date >= F.col("day")
     return calendar.where(calendar_date.between(first_day, as_of)).select(
         *SERIES,
         "calendar_date",
         F.when(calendar_date == F.col("day"), F.col("rows")).otherwise(0).alias("observation_count"),
-        known["price"].alias("price"),
-        known["in_stock"].alias("in_stock"),
-        known["scraped_at"].alias("observed_at"),
+        F.when(known, F.col("price")).alias("price"),
+        F.when(known, F.col("in_stock")).alias("in_stock"),
+        F.when(known, F.col("scraped_at")).alias("observed_at"),
     )

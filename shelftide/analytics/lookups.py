@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.ordered import with_position
-from shelftide.operators.series import dated, newest
+from shelftide.operators.series import newest
 from shelftide.sources.scratch import materialize
 
 # The picker entry that switches a filter off.
@@ -37,11 +37,6 @@ def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFra
     return rows.join(products.selectExpr("id AS product_id", *columns), "product_id")
 
 
-def undated_last() -> list[Column]:
-    """The order of the dashboard's charts and tables: by time, with undated rows at the end."""
-    return [F.col("scraped_at").isNull(), F.col("scraped_at"), F.col("id")]
-
-
 @dataclass(frozen=True)
 class Selection:
     """Chosen category and competitor names. A list with `ALL` keeps everything, an empty one nothing."""
@@ -85,13 +80,14 @@ def product_price_series(products: DataFrame, prices: DataFrame, competitors: Da
     product_id = products.where(F.col("name") == name).agg(F.min("id")).scalar()
     points = with_competitor(prices.where(F.col("product_id") == product_id), competitors, "inner")
     points = materialize(points.select("competitor_name", "product_id", "scraped_at", "price", "id"))
-    numbered = with_position(points, "point_no", undated_last(), keys=["competitor_name"])
+    undated_last = [F.col("scraped_at").isNull(), "scraped_at", "id"]
+    numbered = with_position(points, "point_no", undated_last, keys=["competitor_name"])
     return numbered.select("competitor_name", "point_no", "product_id", "scraped_at", "price")
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:
     """The newest dated observation of each product at each competitor."""
-    return newest(dated(prices), "price", "currency", "in_stock", "scraped_at")
+    return newest(prices, "price", "currency", "in_stock", "scraped_at")
 
 
 def product_summary(products: DataFrame, categories: DataFrame, prices: DataFrame) -> DataFrame:
@@ -100,7 +96,7 @@ def product_summary(products: DataFrame, categories: DataFrame, prices: DataFram
     Despite its name, `current_best_price` is that competitor's price and no minimum.
     """
     catalog = with_category(products, categories).withColumnRenamed("id", "product_id")
-    offers = newest(dated(prices), "price", "in_stock", "scraped_at")
+    offers = newest(prices, "price", "in_stock", "scraped_at")
     return catalog.join(offers, "product_id", "left").selectExpr(
         "product_id",
         "competitor_id",

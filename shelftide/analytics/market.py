@@ -18,7 +18,7 @@ from shelftide.sources.scratch import materialize
 
 def current_best_offer(prices: DataFrame) -> DataFrame:
     """Where each product is cheapest and in stock now, with the runner-up and the dearest offer."""
-    offers = newest(dated(prices), "price", "in_stock").where(F.col("in_stock") & (F.col("price") > 0))
+    offers = newest(prices, "price", "in_stock").where(F.col("in_stock") & (F.col("price") > 0))
     # A product has at most one offer per competitor.
     ladder = F.sort_array(F.collect_list(F.struct("price", "competitor_id")))
     return offers.groupBy("product_id").agg(
@@ -87,7 +87,7 @@ def follow_counts(
     competitors, however often a product is polled.
     """
     steps = in_time_order(dated(prices)).annotate(old_price=previous("price"))
-    drops = (
+    drops = materialize(
         steps.where(is_drop(F.col("old_price"), F.col("price"), thresholds))
         .select(*SERIES, day_of("scraped_at").alias("day"))
         .distinct()

@@ -2,58 +2,72 @@
 
 "The first later price at least this high" is no window function, and as a range join it is
 quadratic in the length of a series. One pass with a stack of open drops answers it in linear time.
+Prices and times go through that pass as whole numbers, which Python handles far faster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.functions.dates import from_micros, to_micros
+from shelftide.functions.money import from_cents, to_cents
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, is_drop
 from shelftide.operators.ordered import SEGMENT, SPLIT, previous, sum_before, sweep_segments, total
 from shelftide.operators.rows import union_all
 from shelftide.operators.series import dated, in_time_order
-from shelftide.schemas import MONEY, SERIES, TIME
+from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
 
-_DROP = f"struct<dropped_at: {TIME}, old_price: {MONEY}, new_price: {MONEY}, index: bigint, size: bigint>"
-_OUTCOME = f"drop {_DROP}, lowest_price {MONEY}, recovered_at {TIME}, recovered_index bigint"
+
+class _Move(NamedTuple):
+    """A change of price. `fell_from` is set if it is a drop; `lowest` is its lowest price so far."""
+
+    rows_left: int
+    at: int
+    cents: int
+    fell_from: int | None
+    lowest: int
 
 
 def price_drop_recovery(prices: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """For each drop, when the old price was reached again, and how low and long the stretch between was."""
     series = in_time_order(dated(prices))
-    steps = series.annotate_segments(old_price=previous("price"), index=sum_before(F.lit(1)), size=total(F.lit(1)))
-    drop = F.struct(
-        F.col("scraped_at").alias("dropped_at"), "old_price", F.col("price").alias("new_price"), "index", "size"
-    )
+    steps = series.annotate_segments(old_price=previous("price"), before=sum_before(F.lit(1)), size=total(F.lit(1)))
+    price, old_price = F.col("price"), F.col("old_price")
     # Only a change of price can open a stretch, deepen it or end it.
-    moves = steps.where(~F.col("price").eqNullSafe(F.col("old_price"))).select(
-        *(*SERIES, SPLIT, SEGMENT, "index", "scraped_at", "price"),
-        F.when(is_drop(F.col("old_price"), F.col("price"), thresholds), drop).alias("drop"),
+    moves = steps.where(price != old_price).select(
+        *SERIES,
+        SPLIT,
+        SEGMENT,
+        (F.col("size") - F.col("before")).alias("rows_left"),
+        to_micros("scraped_at").alias("at"),
+        to_cents(price).alias("cents"),
+        F.when(is_drop(old_price, price, thresholds), to_cents(old_price)).alias("fell_from"),
+        to_cents(price).alias("lowest"),
     )
     if series.is_split:
         moves = materialize(moves)
-        outcomes = _follow_into_later_segments(materialize(_sweep(moves)), moves)
+        drops = _follow_into_later_segments(materialize(_sweep(moves)), moves)
     else:
-        outcomes = _sweep(moves)
-    return outcomes.select(
-        *(*SERIES, "drop.dropped_at", "drop.old_price", "drop.new_price", "recovered_at", "lowest_price"),
-        (F.coalesce("recovered_index", "drop.size") - F.col("drop.index")).alias("low_observations"),
+        drops = _sweep(moves)
+    return drops.select(
+        *SERIES,
+        from_micros("at").alias("dropped_at"),
+        from_cents("fell_from").alias("old_price"),
+        from_cents("cents").alias("new_price"),
+        from_micros("recovered_at").alias("recovered_at"),
+        from_cents("lowest").alias("lowest_price"),
+        (F.col("rows_left") - F.col("rows_left_after")).alias("low_observations"),
     )
 
 
 def _sweep(moves: DataFrame) -> DataFrame:
-    return sweep_segments(moves, SERIES, ["index"], ["index", "scraped_at", "price", "drop"], _settle, _OUTCOME)
-
-
-@dataclass
-class _OpenDrop:
-    drop: dict
-    lowest: object
+    outputs = ", ".join(f"{name} bigint" for name in (*_Move._fields, "recovered_at", "rows_left_after"))
+    return sweep_segments(moves, SERIES, [F.desc("rows_left")], _Move._fields, _settle, outputs)
 
 
 def _settle(_segment: int, moves: Iterator[tuple]) -> Iterator[tuple]:
@@ -61,56 +75,58 @@ def _settle(_segment: int, moves: Iterator[tuple]) -> Iterator[tuple]:
 
     A later open drop fell from a lower price than an earlier one, so it always closes first.
     """
-    stack: list[_OpenDrop] = []
-
-    def close(at, index) -> tuple:
-        closed = stack.pop()
-        if stack:
-            stack[-1].lowest = min(stack[-1].lowest, closed.lowest)
-        return closed.drop, closed.lowest, at, index
-
-    for index, at, price, drop in moves:
-        while stack and price >= stack[-1].drop["old_price"]:
-            yield close(at, index)
-        if drop:
-            stack.append(_OpenDrop(drop, price))
-        elif stack:
-            stack[-1].lowest = min(stack[-1].lowest, price)
-    while stack:
-        yield close(None, None)
-
-
-def _follow_into_later_segments(outcomes: DataFrame, moves: DataFrame) -> DataFrame:
+    open_drops: list[_Move] = []
+
+    def deepen(cents: int) -> None:
+        if open_drops and cents < open_drops[-1].lowest:
+            open_drops[-1] = open_drops[-1]._replace(lowest=cents)
+
+    def close(at: int | None, rows_left: int) -> tuple:
+        drop = open_drops.pop()
+        deepen(drop.lowest)
+        return (*drop, at, rows_left)
+
+    for move in map(_Move._make, moves):
+        while open_drops and move.cents >= open_drops[-1].fell_from:
+            yield close(move.at, move.rows_left)
+        if move.fell_from is None:
+            deepen(move.cents)
+        else:
+            open_drops.append(move)
+    while open_drops:
+        yield close(None, 0)
+
+
+def _follow_into_later_segments(drops: DataFrame, moves: DataFrame) -> DataFrame:
     """Settle the drops of long series that were still open at the end of their segment.
 
     The price range of each segment tells which later one first reaches the old price. The drop
     skips there and is swept along with that segment's prices; without such a segment it stays open.
     """
     moves = moves.where(F.col(SPLIT).isNotNull())
+    # One entry per segment, whose number is capped, so this is safe to broadcast.
     ranges = (
         moves.groupBy(SPLIT, SEGMENT)
-        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
+        .agg(F.min("cents").alias("low"), F.max("cents").alias("high"))
         .groupBy(SPLIT)
         .agg(F.sort_array(F.collect_list(F.struct(SEGMENT, "low", "high"))).alias("ranges"))
     )
-    is_open = F.col(SPLIT).isNotNull() & F.col("recovered_index").isNull()
+    is_open = F.col(SPLIT).isNotNull() & F.col("recovered_at").isNull()
     later = F.filter("ranges", lambda other: other[SEGMENT] > F.col(SEGMENT))
-    reaching = F.filter("later", lambda other: other["high"] >= F.col("drop.old_price"))
+    reaching = F.filter("later", lambda other: other["high"] >= F.col("fell_from"))
     skipped = F.filter("later", lambda other: F.coalesce(other[SEGMENT] < F.col("target"), F.lit(True)))
     forwarded = (
-        outcomes.where(is_open)
+        drops.where(is_open)
         .join(F.broadcast(ranges), SPLIT)
         .withColumn("later", later)
         .withColumn("target", F.get(reaching, 0)[SEGMENT])
-        .withColumn("lowest_price", F.least("lowest_price", F.array_min(skipped["low"])))
-    )
-    arriving = forwarded.where(F.col("target").isNotNull()).select(
-        *SERIES, SPLIT, F.col("target").alias(SEGMENT), "drop.index", F.col("lowest_price").alias("price"), "drop"
+        .withColumn("lowest", F.least("lowest", F.array_min(skipped["low"])))
     )
+    arriving = forwarded.where(F.col("target").isNotNull()).withColumn(SEGMENT, F.col("target"))
     return union_all(
         [
-            outcomes.where(~is_open),
-            forwarded.where(F.col("target").isNull()).select(*outcomes.columns),
-            _sweep(union_all([arriving, moves.drop("drop")])),
+            drops.where(~is_open),
+            forwarded.where(F.col("target").isNull()).select(*drops.columns),
+            _sweep(union_all([arriving.select(*moves.columns), moves.drop("fell_from")])),
         ]
     )

@@ -13,14 +13,18 @@ from shelftide.analytics import history, lookups
 from shelftide.schemas import CORE_TABLES
 from shelftide.sources.tables import Tables
 
-RELATIONS: Mapping[str, Callable[[Tables], DataFrame]] = {
-    **{name: methodcaller("read", name) for name in CORE_TABLES},
+VIEWS: Mapping[str, Callable[[Tables], DataFrame]] = {
     "latest_prices": lambda tables: lookups.latest_prices(tables.read("price_history")),
     "price_changes": lambda tables: history.price_changes(tables.read("price_history")),
     "product_summary": lambda tables: lookups.product_summary(
         *map(tables.read, ["products", "categories", "price_history"])
     ),
 }
+RELATIONS = {
+    **{name: methodcaller("read", name) for name in CORE_TABLES},
+    **VIEWS,
+    **{f"v_{name}": build for name, build in VIEWS.items()},
+}
 
 
 def run_statement(
@@ -28,8 +32,9 @@ def run_statement(
 ) -> DataFrame:
     """Run a query with values bound to `:name` or `?` markers; they never become part of its text.
 
-    The query may name any of `RELATIONS`. It runs as the bracketed body of a WITH clause, so a
-    statement that would write does not parse, and no views are left in the session.
+    The query may name the core tables and the `VIEWS`, the latter also with the prefix `v_`. It runs
+    as the bracketed body of a WITH clause, so a statement that would write does not parse, and no
+    views are left in the session.
     """
     words = set(re.findall(r"\w+", statement.lower()))
     used = {name: build(tables) for name, build in RELATIONS.items() if name in words}

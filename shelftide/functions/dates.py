@@ -12,6 +12,8 @@ from shelftide.schemas import TIME
 
 SECONDS_PER_HOUR = 3_600
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def moment(at: datetime) -> Column:
     """A time literal. A value without a zone is taken as UTC."""
@@ -36,6 +38,16 @@ def year_week(day: ColumnOrName) -> Column:
     return (F.year(sunday) * 100 + F.ceil(F.dayofyear(sunday) / 7)).cast("int")
 
 
+def to_micros(time: ColumnOrName) -> Column:
+    """A time as microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), time)
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of `to_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, moment(_EPOCH))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The length of a time span as an exact decimal."""
     return (column(end) - column(start)).cast("interval second").cast("decimal(18,6)")

@@ -31,6 +31,16 @@ def percent_change(old: ColumnOrName, new: ColumnOrName) -> Column:
     return F.when(old != 0, F.when(old == new, F.lit(0).cast(PERCENT)).otherwise(change))
 
 
+def to_cents(price: ColumnOrName) -> Column:
+    """A price as a whole number, for exact and cheap arithmetic."""
+    return (column(price) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """The inverse of `to_cents`."""
+    return (column(cents).cast("decimal(10,0)") / 100).cast(MONEY)
+
+
 def mean_price(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The unrounded mean from an exact decimal sum, which no order of addition can change."""
     return F.try_divide(column(total).cast("double"), count)

@@ -11,6 +11,8 @@ from shelftide.schemas import DEFAULT_CATEGORY
 SKU_PREFIX_LENGTH = 3
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+# A Greek sigma is not final if only case-ignorable marks, such as an apostrophe, part it from a letter.
+_INNER_SIGMA = rf"Σ(?=['’.:·^`\p{{Mn}}\p{{Cf}}]+[{_CASED}])"
 
 
 def has_content(text: ColumnOrName) -> Column:
@@ -34,7 +36,7 @@ def title_case(text: ColumnOrName) -> Column:
         # Lowering the whole word keeps forms that depend on context, such as the Greek final sigma.
         return F.concat(F.upper(initial), F.substr(F.lower(word), F.length(F.lower(initial)) + 1))
 
-    words_and_gaps = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    words_and_gaps = F.regexp_extract_all(F.regexp_replace(text, _INNER_SIGMA, "σ"), F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
     return F.array_join(F.transform(words_and_gaps, capitalize), "")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import documents
 from shelftide.operators.graphs import connected_components, star_edges
-from shelftide.operators.rows import computed_once
+from shelftide.operators.rows import computed_once, spread
 from shelftide.sources.scratch import materialize
 
 CODE_ATTRIBUTES = ("barcode", "sku_original")
@@ -17,7 +17,7 @@ CODE_ATTRIBUTES = ("barcode", "sku_original")
 
 def with_members(products: DataFrame) -> DataFrame:
     """Add `members`: the top-level attributes as a map, or null if they are no valid object."""
-    return computed_once(products, members=documents.parse("attributes", documents.OBJECT))
+    return computed_once(spread(products), members=documents.parse("attributes", documents.OBJECT))
 
 
 def product_codes() -> dict[str, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
 from shelftide.operators.attribute_merges import overlay_documents, patch_documents
-from shelftide.operators.rows import computed_once, first_per_key, flag_unknown, union_all, with_new_ids
+from shelftide.operators.rows import computed_once, first_per_key, flag_unknown, spread, union_all, with_new_ids
 
 _PLAIN_COLUMNS = ("name", "category_id", "source_competitor_id")
 
@@ -79,9 +79,7 @@ def upserted_products(products: DataFrame, updates: DataFrame, rule: UpsertRule,
 
 def patched_products(products: DataFrame, patch: Mapping[str, Any], now: Column) -> DataFrame:
     """The products with valid attributes, after one merge patch. Only a real change sets `updated_at`."""
-    parsed = computed_once(products, _document=documents.parse("attributes"))
-    parsed = parsed.where(F.col("_document").isNotNull())
-    patched = parsed.withColumn("attributes", documents.to_text(documents.merge_patch("_document", patch)))
-    changed = F.col("attributes") != documents.to_text("_document")
-    stamped = patched.withColumn("updated_at", F.when(changed, now).otherwise(F.col("updated_at")))
-    return stamped.drop("_document")
+    parsed = computed_once(spread(products), _old=documents.parse("attributes")).where(F.col("_old").isNotNull())
+    patched = computed_once(parsed.drop("attributes"), attributes=documents.to_text(documents.merge_patch("_old", patch)))
+    changed = F.col("attributes") != documents.to_text("_old")
+    return patched.withColumn("updated_at", F.when(changed, now).otherwise(F.col("updated_at"))).drop("_old")

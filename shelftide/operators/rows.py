@@ -40,6 +40,12 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Let all cores share costly per-row work on a table of few files. Larger tables are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed JSON, that later filters must not evaluate again.
 

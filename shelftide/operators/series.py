@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.ordered import OrderedGroups, previous
-from shelftide.operators.rows import last_per_key, union_all
+from shelftide.operators.rows import union_all
 from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
 
@@ -34,10 +34,17 @@ def with_previous(prices: DataFrame, *columns: str) -> DataFrame:
     return in_time_order(prices).annotate(previous=previous(F.struct(*columns)))
 
 
+def newest_values(*columns: str) -> list[Column]:
+    """Aggregates for those columns of the newest row of a series, in which times are unique.
+
+    Picking each column by itself keeps the aggregation in a hash table; a struct would need a sort.
+    """
+    return [F.max_by(name, "scraped_at").alias(name) for name in columns]
+
+
 def newest(prices: DataFrame, *columns: str) -> DataFrame:
-    """Those columns of the last row of each series."""
-    needed = dict.fromkeys([*SERIES, *columns, *TIME_ORDER])
-    return last_per_key(prices.select(*needed), SERIES, TIME_ORDER).select(*SERIES, *columns)
+    """Those columns of the newest dated row of each series."""
+    return dated(prices).groupBy(*SERIES).agg(*newest_values(*columns))
 
 
 def history_around(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -50,8 +57,7 @@ def history_around(history: DataFrame, batch: DataFrame) -> DataFrame:
     spans = materialize(spans.agg(F.min("scraped_at").alias("_from"), F.max("scraped_at").alias("_to")))
     nearby = history.join(spans, list(SERIES)).where(F.col("scraped_at") <= F.col("_to"))
     slot = F.when(F.col("scraped_at") >= F.col("_from"), F.col("scraped_at")).alias("_slot")
-    slotted = nearby.select(*SERIES, slot, *TIME_ORDER, "price", "in_stock")
-    return last_per_key(slotted, [*SERIES, "_slot"], TIME_ORDER).drop("_slot", "id")
+    return nearby.groupBy(*SERIES, slot).agg(*newest_values("scraped_at", "price", "in_stock")).drop("_slot")
 
 
 def with_last_stored_price(updates: DataFrame, history: DataFrame) -> DataFrame:

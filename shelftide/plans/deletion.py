@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelftide.operators.deletes import ROW_NOUNS, requested_ids, with_cleared_keys, with_removal_cause
 from shelftide.operators.rows import union_all
 from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS, Table
+from shelftide.session import concurrently
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
 from shelftide.sources.tables import empty_table
@@ -38,7 +39,9 @@ def apply_deletes(
     Prices and alerts go with their product, and prices with their competitor. Other rows stay and
     lose only the id. `actions` limits the job to one of these two effects.
     """
-    doomed = {table: materialize(requested_ids(requests, table, store.read(table))) for table in parents}
+    requested = [requested_ids(requests, table, store.read(table)) for table in parents]
+    found = zip(parents, concurrently(store.spark, materialize, requested))
+    doomed = {table: ids for table, ids in found if not ids.isEmpty()}
     followed = [key for key in FOREIGN_KEYS if key.parent in doomed and key.on_delete in actions]
     removed, cleared = [empty_table(store.spark, _REMOVED)], [empty_table(store.spark, _CLEARED)]
     writes = []

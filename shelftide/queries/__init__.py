@@ -1,4 +1,4 @@
-"""Ready-made queries: functions of a session and a data folder that return a DataFrame.
+"""Ready-made queries: functions of a session and a data folder (or a store) that return a DataFrame.
 
 Their other arguments have the team's standing choices as defaults. A query that writes starts a
 store of its own from the data folder, which it leaves untouched. `sql/` states the same results as
@@ -9,31 +9,12 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from datetime import date
 from importlib import import_module, resources
 
-from pyspark.sql import DataFrame, SparkSession
-
-from shelftide.schemas import CORE_TABLES
-from shelftide.sources.scratch import scratch_folder
-from shelftide.sources.store import Store
-from shelftide.sources.tables import DataFolder
+from pyspark.sql import DataFrame
 
 TOPICS = ("feeds", "loads", "maintenance", "history", "attributes", "dashboard", "market", "streams", "learning")
 
-# The day that reports treat as today unless they are given another.
-AS_OF = date(2024, 3, 31)
-
-
-def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A new store in the shared scratch folder that starts from the named tables, or all core tables."""
-    return empty_store(spark).link(DataFolder(spark, data_dir), tables or CORE_TABLES)
-
-
-def empty_store(spark: SparkSession) -> Store:
-    """A new, empty store in the shared scratch folder."""
-    return Store(spark, scratch_folder(spark, "store"))
-
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name."""

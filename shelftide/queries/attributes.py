@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.analytics import attribute_paths, attributes
-from shelftide.queries import empty_store
+from shelftide.queries.inputs import empty_store, read_table, read_tables
 from shelftide.sources.store import Write
-from shelftide.sources.tables import read_table, read_tables
 
 SAVED_LOOKUPS = (("$.brand", "Velmora"), ("$.origin.plant.line", "3"))
 

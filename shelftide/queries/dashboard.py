@@ -13,8 +13,8 @@ from shelftide.analytics import aggregates, dashboard, lookups
 from shelftide.analytics.lookups import Selection
 from shelftide.analytics.statements import run_statement
 from shelftide.plans.publishing import refresh_dashboard
-from shelftide.queries import AS_OF, empty_store
-from shelftide.sources.tables import DataFolder, read_table, read_tables
+from shelftide.queries.inputs import AS_OF, empty_store, read_table, read_tables
+from shelftide.sources.store import open_tables
 
 SAVED_SELECTION = Selection(
     categories=("Audio Gear", "Kitchen Tools", "Café Supplies"),
@@ -44,7 +44,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the dashboard's panels, and return its headline figures with and without filters."""
     selections = {"all": Selection(), "chosen": selection}
-    return refresh_dashboard(DataFolder(spark, data_dir), empty_store(spark), selections, as_of)
+    return refresh_dashboard(open_tables(spark, data_dir), empty_store(spark), selections, as_of)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +109,4 @@ def parameterized_sql(
     values: Mapping[str, Any] | Sequence[Any] = OFFER_FILTERS,
 ) -> DataFrame:
     """Run a read-only SQL statement with bound values over the tables and views."""
-    return run_statement(DataFolder(spark, data_dir), statement, values)
+    return run_statement(open_tables(spark, data_dir), statement, values)

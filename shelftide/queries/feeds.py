@@ -9,13 +9,12 @@ from shelftide.analytics import monitoring
 from shelftide.functions import documents
 from shelftide.operators.cleaning import CLEAN_FIELDS, RECORD_FIELDS
 from shelftide.plans.loading import stage_records
-from shelftide.queries import empty_store
+from shelftide.queries.inputs import empty_store, read_table, read_tables
 from shelftide.sources.catalogs import catalog_records
 from shelftide.sources.feeds import ADAPTERS, feed_records
 from shelftide.sources.quarantine import quarantine_records
 from shelftide.sources.records import all_records, custom_records
 from shelftide.sources.scratch import materialize
-from shelftide.sources.tables import read_table, read_tables
 
 
 def _accepted(records: DataFrame, *place: str) -> DataFrame:

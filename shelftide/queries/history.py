@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftide.analytics import aggregates, history, lookups, recovery, spells
 from shelftide.operators.alerts import classify_history
 from shelftide.plans.publishing import publish_reports
-from shelftide.queries import AS_OF, empty_store
+from shelftide.queries.inputs import AS_OF, empty_store, read_table, read_tables
 from shelftide.schemas import OBSERVATION_KEY
-from shelftide.sources.tables import DataFolder, read_table, read_tables
+from shelftide.sources.store import open_tables
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +113,4 @@ def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_report_publish(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the fourteen standard reports, and count the rows and products of each."""
-    return publish_reports(DataFolder(spark, data_dir), empty_store(spark), as_of)
+    return publish_reports(open_tables(spark, data_dir), empty_store(spark), as_of)

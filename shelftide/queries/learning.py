@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftide.matching import articles, codes, names
 from shelftide.models import forecasts, listings, segments
-from shelftide.sources.tables import read_table, read_tables
+from shelftide.queries.inputs import read_table, read_tables
 
 # Models learn from what came before these times and are applied to the rest.
 LISTINGS_CUTOFF = datetime(2024, 1, 1)

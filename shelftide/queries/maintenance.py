@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import documents
 from shelftide.operators.products import UPSERT_RULES
-from shelftide.operators.rows import stored_id, union_all
+from shelftide.operators.rows import spread, stored_id, union_all
 from shelftide.operators.series import with_last_stored_price
 from shelftide.plans import maintenance
 from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
-from shelftide.queries import trial_store
+from shelftide.queries.inputs import read_table, trial_store
 from shelftide.schemas import OBSERVATION_KEY
-from shelftide.sources.tables import read_table
 
 WARRANTY_PATCH = {"warranty": "2 years"}
 
@@ -52,7 +51,7 @@ def _upsert_products(spark: SparkSession, data_dir: str, rule: str) -> DataFrame
     store = trial_store(spark, data_dir, "products", "categories", "competitors")
     earlier = store.read("products")
     maintenance.upsert_products(store, read_table(spark, data_dir, "product_updates"), UPSERT_RULES[rule])
-    return store.read("products").select(
+    return spread(store.read("products")).select(
         "sku",
         stored_id(earlier),
         "name",
@@ -103,7 +102,7 @@ def attributes_merge_patch(
     store = trial_store(spark, data_dir, "products", "categories")
     patched = maintenance.patch_attributes(store, patch, condition).rows.select("id", F.lit(True).alias("patched"))
     products = store.read("products").join(patched, "id", "left").fillna({"patched": False})
-    return products.select("id", "sku", "patched", documents.canonical("attributes").alias("attributes"))
+    return spread(products).select("id", "sku", "patched", documents.canonical("attributes").alias("attributes"))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

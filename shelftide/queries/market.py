@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftide.analytics import market, monitoring, spells
 from shelftide.operators.prices import first_unseen, screen_price_updates, valid_updates
-from shelftide.sources.tables import read_table, read_tables
+from shelftide.queries.inputs import read_table, read_tables
 
 STALE_BEFORE = datetime(2024, 3, 25)
 

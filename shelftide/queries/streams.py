@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_category
-from shelftide.functions import documents
 from shelftide.operators.alerts import ALERT_FACTS
 from shelftide.operators.rows import is_added_to, stored_id
-from shelftide.queries import empty_store, trial_store
+from shelftide.queries.inputs import empty_store, read_table, trial_store
 from shelftide.schemas import OBSERVATION_KEY, SERIES
 from shelftide.sources.store import Store
-from shelftide.sources.tables import read_table
 from shelftide.streaming import prices
 from shelftide.streaming.alert_counts import alert_counts_job
 from shelftide.streaming.feeds import feed_load_job
@@ -31,21 +29,21 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier_products, earlier_prices = store.read("products"), store.read("price_history")
     replay(feed_load_job(), store, read_table(spark, data_dir, "feed_payloads"))
 
-    touched = store.read("products").join(earlier_products, ["id", "updated_at"], "left_anti")
+    products, unchanged = store.read("products"), earlier_products.where(F.col("updated_at").isNotNull())
+    touched = products.where(F.col("updated_at").isNotNull()).join(unchanged, ["id", "updated_at"], "left_anti")
     sources = store.read("competitors").selectExpr("id AS source_competitor_id", "name AS source")
     new_prices = store.read("price_history").where(is_added_to(earlier_prices))
     return (
         with_category(touched, store.read("categories"))
         .join(sources, "source_competitor_id")
         .join(new_prices.groupBy(F.col("product_id").alias("id")).count(), "id", "left")
-        .where(F.col("updated_at").isNotNull())
         .select(
             "sku",
             stored_id(earlier_products),
             "name",
             "category",
             "source",
-            documents.canonical("attributes").alias("attributes"),
+            "attributes",
             F.coalesce("count", F.lit(0)).alias("prices_recorded"),
         )
     )

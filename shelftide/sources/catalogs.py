@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
-from shelftide.operators.rows import computed_once
+from shelftide.operators.rows import computed_once, spread
 from shelftide.schemas import DEFAULT_CURRENCY, TIME
 from shelftide.sources.feeds import WHOLE_DOCUMENT, member, text_member
 from shelftide.sources.filesystem import Folder
@@ -47,7 +47,7 @@ def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def write_catalog_folder(catalogs: DataFrame, path: str) -> None:
     """Restore archived catalogs into a new folder: one JSON file for each, and the manifest."""
-    catalogs.select("body").write.option("maxRecordsPerFile", 1).text(path)
+    spread(catalogs.select("body")).write.option("maxRecordsPerFile", 1).text(path)
     as_written = F.concat("body", F.lit("\n"))
     listed = catalogs.select("file_id", "file_name", "loaded_at", F.sha2(as_written, 256).alias("sha256"))
     listed.write.parquet(f"{path}/{MANIFEST}")
@@ -59,7 +59,7 @@ def catalog_records(catalogs: DataFrame) -> DataFrame:
     Rows with a `reason` are no records. In a record a missing key gets its default, while a null
     or a value of the wrong type gives null.
     """
-    parsed = computed_once(catalogs, _sources=documents.parse("body", documents.OBJECT))
+    parsed = computed_once(spread(catalogs), _sources=documents.parse("body", documents.OBJECT))
     unreadable = F.col("_sources").isNull()
     entries = parsed.where(unreadable | (F.size("_sources") > 0)).select(
         "file_id",

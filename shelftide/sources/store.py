@@ -24,7 +24,7 @@ from shelftide.operators.rows import last_per_key, same_key, union_all
 from shelftide.schemas import CORE_TABLES, STORE_TABLES, Table, names_of
 from shelftide.session import concurrently
 from shelftide.sources.filesystem import Folder
-from shelftide.sources.tables import DataFolder, empty_table
+from shelftide.sources.tables import DataFolder, Location, Tables, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +71,12 @@ class Store:
         """The number of the last batch that a stream has committed, or -1."""
         return self._state["progress"].get(stream, -1)
 
-    def folders(self, name: str) -> list[str]:
-        """Where the appended and replaced rows of a table lie, for tools that read Parquet directly."""
-        return [self._folder.locate(folder) for folder in self._entry(name)["folders"]]
+    def locate(self, name: str) -> Location | None:
+        """The full addresses of a table's current Parquet folders, for tools that read them directly."""
+        if not self.found_as(name):
+            return None
+        folders, upserts = ([*map(self._folder.locate, self._entry(name)[kind])] for kind in ("folders", "upserts"))
+        return Location(folders=folders, upserts=upserts)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. A declared table that was never written is empty."""
@@ -114,12 +117,12 @@ class Store:
         """Rewrite a table as one folder."""
         self.commit(Write("replace", name, self.read(name)))
 
-    def link(self, source: DataFolder, names: Iterable[str] = CORE_TABLES) -> Store:
-        """Let missing tables start from those of a data folder, which are neither copied nor changed."""
+    def link(self, source: Tables, names: Iterable[str] = CORE_TABLES) -> Store:
+        """Let missing tables start from those of a data folder or store, which are neither copied nor changed."""
         state = deepcopy(self._state)
         for name in names:
-            if not self.found_as(name) and (path := source.locate(name)):
-                state["tables"][name] = {"folders": [path], "upserts": []}
+            if not self.found_as(name) and (location := source.locate(name)):
+                state["tables"][name] = location
         self._publish(state)
         return self
 
@@ -145,3 +148,8 @@ class Store:
         state["version"] += 1
         self._folder.publish_text(f"_versions/{state['version']:010d}.json", json.dumps(state, indent=1))
         self._state = state
+
+
+def open_tables(spark: SparkSession, path: str) -> Tables:
+    """The store at a path, or else the plain data folder there."""
+    return Store(spark, path) if Folder(spark, path).exists("_versions") else DataFolder(spark, path)

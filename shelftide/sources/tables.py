@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from typing import Protocol, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,18 +10,29 @@ from shelftide.schemas import CORE_TABLES, INPUT_TABLES, Table, names_of
 from shelftide.sources.filesystem import Folder
 
 
+class Location(TypedDict):
+    """The folders with a table's rows, and those with rows that supersede others, oldest first."""
+
+    folders: list[str]
+    upserts: list[str]
+
+
 class Tables(Protocol):
     """Anything that hands out tables by name: a data folder or a store."""
 
     spark: SparkSession
 
-    def read(self, name: str) -> DataFrame: ...
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
+
+    def locate(self, name: str) -> Location | None:
+        """The full addresses of a table's Parquet data, or None if the table is missing."""
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the declared columns."""
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 class DataFolder:
@@ -35,31 +46,20 @@ class DataFolder:
         self.spark = spark
         self._folder = Folder(spark, path).require()
 
-    def locate(self, name: str) -> str | None:
-        """The address of a table, or None if the folder lacks it."""
-        files = (f"{candidate}.parquet" for candidate in names_of(name))
-        return next((self._folder.locate(file) for file in files if self._folder.exists(file)), None)
+    def locate(self, name: str) -> Location | None:
+        for candidate in names_of(name):
+            if self._folder.exists(f"{candidate}.parquet"):
+                return Location(folders=[self._folder.locate(f"{candidate}.parquet")], upserts=[])
+        return None
 
     def read(self, name: str) -> DataFrame:
-        path = self.locate(name)
-        if path:
-            return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(path)
+        if location := self.locate(name):
+            return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(*location["folders"])
         if name in CORE_TABLES:
             return empty_table(self.spark, CORE_TABLES[name])
         raise FileNotFoundError(f"No table {name} in {self._folder.uri}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return DataFolder(spark, data_dir).read(name)
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of a data folder, in the order of their names."""
-    folder = DataFolder(spark, data_dir)
-    return [folder.read(name) for name in names]
-
-
 def read_landed(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """All files under a path, as rows of an incoming table. Parquet, ORC and JSON lines all work."""
     reader = spark.read.format(file_format).schema(INPUT_TABLES[table].ddl)

@@ -69,7 +69,7 @@ def replay(job: StreamJob, store: Store, archive: DataFrame, deliveries: int = 3
     checkpoint for the next.
     """
     order = INPUT_TABLES[job.reads].key[0]
-    bounds = archive.approxQuantile(order, [n / deliveries for n in range(1, deliveries)], 0.01)
+    bounds = archive.approxQuantile(order, [n / deliveries for n in range(deliveries)], 0.01)[1:]
     delivery = sum(((F.col(order) > int(bound)).cast("int") for bound in bounds), F.lit(0))
     depot = Folder(store.spark, scratch_folder(store.spark, "replay"))
     archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(depot.locate("staged"))

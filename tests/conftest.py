@@ -9,18 +9,21 @@ from shelftide.sources.scratch import scratch_scope
 from shelftide.sources.store import Store
 from shelftide.sources.tables import DataFolder
 from tests.awkward import AwkwardData
-from tests.support import write_data_folder
+from tests.support import settings, write_data_folder
+
+# The tests run thousands of tiny plans, so compiling them takes longer than running them.
+QUICK_START = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        # The tests run many similar small plans, so keeping their generated code saves much time.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-    }
-    session = build_session("shelftide-tests", "local[*]", settings)
+    session = build_session("shelftide-tests", "local[*]", QUICK_START)
     session.sparkContext.setLogLevel("ERROR")
     with scratch_scope():
         yield session
@@ -40,9 +43,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def tiny_segments(spark):
     """Cut every group of more than a dozen rows, as would happen to huge ones."""
-    spark.conf.set(SEGMENT_ROWS_SETTING, "7")
-    yield
-    spark.conf.unset(SEGMENT_ROWS_SETTING)
+    with settings(spark, {SEGMENT_ROWS_SETTING: "7"}):
+        yield
 
 
 @pytest.fixture
