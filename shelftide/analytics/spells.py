@@ -10,7 +10,6 @@ from shelftide.functions.dates import SECONDS_PER_HOUR, seconds_between
 from shelftide.operators.ordered import following, previous, sum_before, total
 from shelftide.operators.series import TIME_ORDER, dated, in_time_order, with_previous
 from shelftide.schemas import SERIES
-from shelftide.sources.scratch import materialize
 
 
 def out_of_stock_streaks(prices: DataFrame) -> DataFrame:
@@ -30,11 +29,12 @@ def out_of_stock_streaks(prices: DataFrame) -> DataFrame:
 def price_periods(prices: DataFrame) -> DataFrame:
     """Condense each series into gapless periods of equal price, currency and stock."""
     offer = ["price", "currency", "in_stock"]
-    numbered = in_time_order(dated(prices)).annotate(
+    series = in_time_order(dated(prices))
+    numbered = series.annotate_segments(
         previous=previous(F.struct(*offer)), before=sum_before(F.lit(1)), size=total(F.lit(1))
     )
     starts = numbered.where(~F.struct(*offer).eqNullSafe(F.col("previous"))).drop("previous")
-    periods = in_time_order(materialize(starts)).annotate(next=following(F.struct("scraped_at", "before")))
+    periods = series.narrowed_to(starts).annotate(next=following(F.struct("scraped_at", "before")))
     return periods.select(
         *SERIES,
         F.col("scraped_at").alias("valid_from"),

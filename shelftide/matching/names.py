@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import text
-from shelftide.operators.rows import union_all
+from shelftide.operators.rows import spread, union_all
 from shelftide.sources.scratch import materialize
 
 # Short names meet on up to four words. Long ones meet on two, since they have far more combinations.
@@ -40,7 +40,7 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0.5 < threshold < 1:
         raise ValueError("The similarity threshold must lie between 0.5 and 1.")
     share = Fraction(str(threshold))
-    ranked = materialize(_with_rare_words_first(names))
+    ranked = spread(materialize(_with_rare_words_first(names)))
     length = F.size("words")
     short_width = min(SHORT_SIGNATURE, math.ceil(share / (1 - share)))
 

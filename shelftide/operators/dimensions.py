@@ -1,4 +1,4 @@
-"""Competitors and categories, which are looked up by their exact name."""
+"""Rows that are looked up by an exact name, such as competitors and categories."""
 
 from __future__ import annotations
 
@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from shelftide.operators.rows import first_per_key, with_new_ids
 
 
-def get_or_create(stored: DataFrame, wanted: DataFrame, order: str) -> DataFrame:
-    """The first wanted row of each name, with its `id` and whether it `is_new` to the stored table."""
-    known = stored.groupBy("name").agg(F.min("id").alias("id"))
-    firsts = first_per_key(wanted.where(F.col("name").isNotNull()), ["name"], [order])
-    resolved = firsts.join(known, "name", "left").withColumn("is_new", F.col("id").isNull())
-    return with_new_ids(resolved, stored, ["name"])
+def get_or_create(stored: DataFrame, wanted: DataFrame, key: str, order: str, highest_id: int) -> DataFrame:
+    """The first wanted row of each key, with its `id` and whether it `is_new` to the stored table."""
+    known = stored.groupBy(key).agg(F.min("id").alias("id"))
+    resolved = first_per_key(wanted.where(F.col(key).isNotNull()), [key], [order]).join(known, key, "left")
+    return with_new_ids(resolved.withColumn("is_new", F.col("id").isNull()), highest_id, [key])
 
 
 def upserted_competitors(competitors: DataFrame, requests: DataFrame) -> DataFrame:
-    """The competitors that the requests name, as they stand afterwards.
+    """The competitors that the requests name, as they stand afterwards. New ones have no `id` yet.
 
     The last request sets the URL, even to null. A known competitor keeps its id and creation time.
     """
@@ -31,4 +30,4 @@ def upserted_competitors(competitors: DataFrame, requests: DataFrame) -> DataFra
     )
     merged = requested.join(competitors.drop("base_url"), "name", "left")
     created_at = F.when(F.col("id").isNull(), F.col("requested_at")).otherwise(F.col("created_at"))
-    return with_new_ids(merged.withColumn("created_at", created_at), competitors, ["name"])
+    return merged.withColumn("created_at", created_at)

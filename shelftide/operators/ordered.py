@@ -9,7 +9,8 @@ fall. If no group is oversized, the plan is the plain window.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from itertools import groupby, islice
 
@@ -105,12 +106,18 @@ def total(value: ColumnOrName) -> Measure:
 class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
 
-    Creating one counts and samples the rows, so materialize them first if they are costly. `order`
-    must have no ties within a group. `lookback` is how many earlier rows `with_frames` may use.
+    Only copies of a row may tie in `order`. `lookback` is how many earlier rows `with_frames` may
+    use. Creating an instance counts and samples the rows. If they are costly, materialize them, or
+    pass cheaper rows with about the same groups as `shaped_like`.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], lookback: int = 0
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        lookback: int = 0,
+        shaped_like: DataFrame | None = None,
     ):
         self._keys = list(keys)
         self._order = [column(term) for term in order]
@@ -118,7 +125,7 @@ class OrderedGroups:
         self._lookback = lookback
         self._segment_key = [*keys, SPLIT, SEGMENT]
         self._window = Window.partitionBy(*self._segment_key).orderBy(*self._order)
-        cuts, most_cuts = self._find_cuts(rows)
+        cuts, most_cuts = self._find_cuts(rows if shaped_like is None else shaped_like)
         self.is_split = most_cuts > 0
         self.rows = rows.withColumn(SEGMENT, F.lit(0))
         if self.is_split:
@@ -134,22 +141,16 @@ class OrderedGroups:
         """Like `annotate`, but the rows keep their SPLIT and SEGMENT."""
         within = {name: item.over(column(item.value), self._window) for name, item in measures.items()}
         rows = self.rows.withColumns(within)
-        if self.is_split:
-            carried = {name: f"_across_{name}" for name in measures}
-            summaries = self.summarize_segments(
-                **{name: item.summarize(column(item.value), self._sort_key) for name, item in measures.items()}
-            )
-            segments = Window.partitionBy(SPLIT).orderBy(SEGMENT)
-            across = [item.over(F.col(name), segments).alias(carried[name]) for name, item in measures.items()]
-            whole = {name: item.combine(F.col(name), F.col(carried[name])) for name, item in measures.items()}
-            rows = rows.join(F.broadcast(summaries.select(SPLIT, SEGMENT, *across)), [SPLIT, SEGMENT], "left")
-            rows = rows.withColumns(whole).drop(*carried.values())
-        return rows
-
-    def summarize_segments(self, **aggregates: Column) -> DataFrame:
-        """One row for each segment of the groups that were cut: about MAX_SEGMENTS rows at most."""
-        segments = self.rows.where(F.col(SPLIT).isNotNull()).groupBy(SPLIT, SEGMENT)
-        return segments.agg(*(value.alias(name) for name, value in aggregates.items()))
+        if not self.is_split:
+            return rows
+        whole = {name: item.combine(F.col(name), F.col("_across")[name]) for name, item in measures.items()}
+        return rows.join(F.broadcast(self._across(measures)), [SPLIT, SEGMENT], "left").withColumns(whole).drop("_across")
+
+    def narrowed_to(self, rows: DataFrame) -> OrderedGroups:
+        """The same segments over some rows of `annotate_segments`, which then need no new shuffle."""
+        narrowed = copy(self)
+        narrowed.rows = rows
+        return narrowed
 
     def with_frames(self, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
         """Let `compute` add window columns that look back no further than `lookback` rows.
@@ -168,6 +169,14 @@ class OrderedGroups:
             rows = rows.unionByName(tails.drop("_from_end"))
         return compute(rows, self._window).where(~F.col("_borrowed")).drop(SPLIT, SEGMENT, "_borrowed")
 
+    def _across(self, measures: Mapping[str, Measure]) -> DataFrame:
+        """What each segment of a cut group must know of the others: about MAX_SEGMENTS rows at most."""
+        summaries = [item.summarize(column(item.value), self._sort_key).alias(name) for name, item in measures.items()]
+        segments = self.rows.where(F.col(SPLIT).isNotNull()).groupBy(SPLIT, SEGMENT).agg(*summaries)
+        in_order = Window.partitionBy(SPLIT).orderBy(SEGMENT)
+        across = F.struct(*(item.over(F.col(name), in_order).alias(name) for name, item in measures.items()))
+        return segments.select(SPLIT, SEGMENT, across.alias("_across"))
+
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sorted cut points of each oversized group, and the length of the longest such list."""
         row_count = rows.count()

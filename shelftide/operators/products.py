@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
 from shelftide.operators.attribute_merges import overlay_documents, patch_documents
-from shelftide.operators.rows import computed_once, first_per_key, flag_unknown, spread, union_all, with_new_ids
+from shelftide.operators.rows import computed_once, flag_unknown, spread, union_all
 
 _PLAIN_COLUMNS = ("name", "category_id", "source_competitor_id")
 
@@ -47,12 +47,12 @@ def screen_product_updates(updates: DataFrame, categories: DataFrame, competitor
 
 
 def upserted_products(products: DataFrame, updates: DataFrame, rule: UpsertRule, order: str) -> DataFrame:
-    """The products that the updates touch, as they stand afterwards.
+    """The products that the updates touch, as they stand afterwards. New ones have no `id` yet.
 
     A stored product is the oldest version of its sku; otherwise the first update is, and it goes
     in as given. Kept columns come from the oldest version and overwritten ones from the newest.
     """
-    touched = products.join(updates.select("sku").distinct(), "sku", "left_semi")
+    touched = spread(products.join(updates.select("sku").distinct(), "sku", "left_semi"))
     incoming = updates.select(
         "sku",
         *_PLAIN_COLUMNS,
@@ -62,8 +62,8 @@ def upserted_products(products: DataFrame, updates: DataFrame, rule: UpsertRule,
         F.col(order).alias("arrival"),
     )
     # Inside a struct, the stored row's null arrival sorts first instead of being ignored.
-    versions = union_all([first_per_key(touched, ["sku"], ["id"]), incoming])
-    versions = versions.withColumn("arrival", F.struct("arrival"))
+    versions = union_all([touched, incoming])
+    versions = versions.withColumn("arrival", F.struct("arrival", "id"))
     newest = (*rule.overwrite, "updated_at")
     settled = versions.groupBy("sku").agg(
         *(
@@ -74,7 +74,7 @@ def upserted_products(products: DataFrame, updates: DataFrame, rule: UpsertRule,
     )
     merged = settled.join(rule.merge(versions), "sku")
     merged = merged.withColumn("attributes", F.when(~F.col("_inserted_null"), F.col("attributes")))
-    return with_new_ids(merged, products, ["sku"]).select(*products.columns)
+    return merged.select(*products.columns)
 
 
 def patched_products(products: DataFrame, patch: Mapping[str, Any], now: Column) -> DataFrame:

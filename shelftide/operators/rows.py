@@ -64,8 +64,8 @@ def flag_unknown(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
     return joined.withColumn(f"unknown_{name}", unknown).drop("_parent")
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each row without an `id` a positive one above all those of `stored`. `key` is unique.
+def with_new_ids(rows: DataFrame, above: int, key: Sequence[str]) -> DataFrame:
+    """Give each row without an `id` a unique one that is greater than `above`. `key` must be unique.
 
     Hashes of the key would collide among billions of rows, and one running number would need one
     task. So the hash only picks a lane, and the rows of a lane take its ids in turn. The same rows
@@ -73,19 +73,10 @@ def with_new_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     """
     lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
-    fresh = _highest_id(stored) + 1 + turn * ID_LANES + lane
+    fresh = turn * ID_LANES + lane + (above + 1)
     return rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)
 
 
-def is_added_to(earlier: DataFrame) -> Column:
-    """Whether a row got its `id` after its table stood as `earlier`."""
-    return F.col("id") > _highest_id(earlier)
-
-
-def stored_id(earlier: DataFrame) -> Column:
-    """A row's `id` if it had it when its table stood as `earlier`, else null."""
-    return F.when(~is_added_to(earlier), F.col("id")).alias("stored_id")
-
-
-def _highest_id(stored: DataFrame) -> Column:
-    return stored.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
+def stored_id(highest_before: int) -> Column:
+    """A row's `id` if it had it when that was the highest of its table; null if it is newer."""
+    return F.when(F.col("id") <= highest_before, F.col("id")).alias("stored_id")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from shelftide.functions import dates
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from shelftide.operators.cleaning import clean_rows, screen_records
-from shelftide.operators.dimensions import get_or_create
-from shelftide.operators.rows import first_per_key, union_all, with_new_ids
+from shelftide.operators.rows import union_all, with_new_ids
+from shelftide.plans.ids import resolve_ids
 from shelftide.plans.loading import prepare_load, recorded_counts
+from shelftide.session import concurrently
 from shelftide.sources.feeds import ADAPTERS, UNREADABLE_PAYLOAD, FeedAdapter, base_url, feed_records
 from shelftide.sources.quarantine import quarantine_records
 from shelftide.sources.scratch import materialize, scratch_scope
@@ -50,19 +51,23 @@ def prepare_payloads(
     loadable = screened
     if whole_runs:
         failed = unreadable.select(*RUN).unionByName(receipts.where("unreadable").select(*RUN))
-        loadable = screened.join(failed.distinct(), RUN, "left_anti")
+        loadable = screened.join(materialize(failed.distinct()), RUN, "left_anti")
     clean = clean_rows(loadable)
     load = prepare_load(store, clean, thresholds)
 
-    outcomes = [
-        unreadable.select("origin_id", F.lit(True).alias("unreadable")),
-        clean.groupBy("origin_id").agg(F.count("*").alias("products_loaded")),
-        load.recorded.groupBy("origin_id").agg(*recorded_counts()),
-    ]
-    new_receipts = pending.select("payload_id", *RUN).distinct()
-    for outcome in outcomes:
-        new_receipts = new_receipts.join(outcome.withColumnRenamed("origin_id", "payload_id"), "payload_id", "left")
-    new_receipts = new_receipts.fillna({"unreadable": False, **dict.fromkeys(COUNTS, 0)})
+    outcomes = union_all(
+        [
+            pending.select(F.col("payload_id").alias("origin_id"), *RUN, F.lit(False).alias("unreadable")),
+            unreadable.select("origin_id", F.lit(True).alias("unreadable")),
+            clean.select("origin_id", F.lit(1).alias("is_loaded")),
+            load.recorded.select("origin_id", "price", "price_alert", "stock_alert"),
+        ]
+    )
+    new_receipts = outcomes.groupBy(F.col("origin_id").alias("payload_id")).agg(
+        *(F.max(name).alias(name) for name in (*RUN, "unreadable")),
+        F.count("is_loaded").alias("products_loaded"),
+        *recorded_counts(),
+    )
     return [*load.writes, quarantine_records(screened), Write("append", "payload_receipts", new_receipts)]
 
 
@@ -89,21 +94,22 @@ class FeedRun:
 
     def run(self) -> DataFrame:
         """Do all steps, and report on the runs that they closed. Failed runs count as `errors`."""
-        self.open_runs()
-        self.load()
+        if not self._pending().isEmpty():
+            self.open_runs()
+            self.load()
         return source_report(self.close_runs())
 
     def open_runs(self) -> None:
         """Log each run with unhandled payloads as running, and create competitors for new sources."""
         store, now = self._store, dates.now()
         ledger = store.read("scrape_runs")
-        pending = self._payloads.join(store.read("payload_receipts"), "payload_id", "left_anti")
-        runs = first_per_key(pending.select(*RUN, "payload_id", base_url()), RUN, ["payload_id"])
-        runs = runs.join(store.read("feed_runs"), RUN, "left").withColumn("is_new", F.col("id").isNull())
+        pages = self._pending().select(*RUN, "payload_id", base_url())
+        shops = pages.select(F.col("source").alias("name"), "base_url", "payload_id", now.alias("created_at"))
+        runs = pages.select(*RUN).distinct().join(store.read("feed_runs"), RUN, "left")
+        runs = with_new_ids(runs.withColumn("is_new", F.col("id").isNull()), store.highest_id("scrape_runs"), RUN)
+        competitors = resolve_ids(store, "competitors", shops, "payload_id")
         with scratch_scope():
-            runs = materialize(with_new_ids(runs, ledger, RUN))
-            shops = runs.select(F.col("source").alias("name"), "base_url", "payload_id", now.alias("created_at"))
-            competitors = materialize(get_or_create(store.read("competitors"), shops, "payload_id"))
+            runs, competitors = concurrently(store.spark, materialize, [runs, competitors])
             entries = (
                 runs.join(competitors.selectExpr("name AS source", "id AS competitor_id"), "source")
                 .join(ledger.select("id", "started_at"), "id", "left")
@@ -154,6 +160,9 @@ class FeedRun:
         store.commit(Write("upsert", "scrape_runs", closed))
         return closed
 
+    def _pending(self) -> DataFrame:
+        return self._payloads.join(self._store.read("payload_receipts"), "payload_id", "left_anti")
+
 
 def run_outcomes(store: Store) -> DataFrame:
     """What the payloads of each feed run have added, over all attempts, with the run's ledger `id`."""

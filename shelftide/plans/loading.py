@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from shelftide.functions import dates
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, alert_rows, classify_changes
 from shelftide.operators.cleaning import clean_rows, cleaning_counts, screen_records
-from shelftide.operators.dimensions import get_or_create
 from shelftide.operators.prices import unseen_with_previous
 from shelftide.operators.products import UPSERT_RULES, upserted_products
-from shelftide.operators.rows import with_new_ids
-from shelftide.schemas import ALERT_KEY, OBSERVATION_KEY
+from shelftide.plans.ids import numbered_write, resolve_ids
+from shelftide.schemas import OBSERVATION_KEY
 from shelftide.session import concurrently
 from shelftide.sources.catalogs import catalog_records, read_catalog_folder
 from shelftide.sources.quarantine import quarantine_records
@@ -48,47 +47,40 @@ def prepare_load(store: Store, clean: DataFrame, thresholds: Thresholds = DEFAUL
     """
     arrival = F.struct("origin_id", "source", "position")
     records = clean.withColumns({"arrival": arrival, "received_at": dates.now()})
-    shops = records.selectExpr("source AS name", "base_url", "received_at AS created_at", "arrival")
-    sections = records.selectExpr("category AS name", "arrival")
-    competitors, categories = concurrently(
-        store.spark,
-        materialize,
-        [
-            get_or_create(store.read("competitors"), shops, "arrival"),
-            get_or_create(store.read("categories"), sections, "arrival"),
-        ],
+    wanted = {
+        "competitors": records.selectExpr("source AS name", "base_url", "received_at AS created_at", "arrival"),
+        "categories": records.selectExpr("category AS name", "arrival"),
+        "products": records.select("sku", "arrival"),
+    }
+    competitors, categories, skus = concurrently(
+        store.spark, lambda table: materialize(resolve_ids(store, table, wanted[table], "arrival")), wanted
     )
     records = records.join(competitors.selectExpr("name AS source", "id AS competitor_id"), "source")
 
     updates = records.join(categories.selectExpr("name AS category", "id AS category_id"), "category")
     updates = updates.withColumnRenamed("competitor_id", "source_competitor_id")
-    products = materialize(upserted_products(store.read("products"), updates, UPSERT_RULES["shallow"], "arrival"))
+    products = upserted_products(store.read("products"), updates, UPSERT_RULES["shallow"], "arrival")
 
-    history = store.read("price_history")
-    observations = records.join(products.selectExpr("sku", "id AS product_id"), "sku").select(
+    observations = records.join(skus.selectExpr("sku", "id AS product_id"), "sku").select(
         *OBSERVATION_KEY, "price", "currency", "in_stock", "sku", "source", "origin_id", "arrival"
     )
-    recorded = materialize(classify_changes(unseen_with_previous(observations, history, "arrival"), thresholds))
+    unseen = unseen_with_previous(observations, store.read("price_history"), "arrival")
+    recorded = materialize(classify_changes(unseen, thresholds))
 
     writes = [
         Write("append", "competitors", competitors.where("is_new")),
         Write("append", "categories", categories.where("is_new")),
-        Write("upsert", "products", products),
-        Write("append", "price_history", with_new_ids(recorded, history, OBSERVATION_KEY)),
-        append_alerts(store, alert_rows(recorded)),
+        Write("upsert", "products", products.drop("id").join(skus.select("sku", "id"), "sku")),
+        numbered_write(store, "append", "price_history", recorded),
+        numbered_write(store, "append", "price_alerts", alert_rows(recorded)),
     ]
     return PreparedLoad(writes, recorded)
 
 
-def append_alerts(store: Store, alerts: DataFrame) -> Write:
-    """The write that adds new alerts to their table."""
-    return Write("append", "price_alerts", with_new_ids(alerts, store.read("price_alerts"), ALERT_KEY))
-
-
 def recorded_counts() -> list[Column]:
     """Aggregates that count the prices and alerts among recorded observations."""
     alerts = F.count("price_alert") + F.count("stock_alert")
-    return [F.count("*").alias("prices_recorded"), alerts.alias("alerts_generated")]
+    return [F.count("price").alias("prices_recorded"), alerts.alias("alerts_generated")]
 
 
 def load_records(store: Store, records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> LoadResult:

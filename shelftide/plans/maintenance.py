@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Any
+from dataclasses import replace
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 from shelftide.analytics.lookups import with_category
 from shelftide.functions import dates
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, detect_alerts
-from shelftide.operators.dimensions import get_or_create, upserted_competitors
+from shelftide.operators.dimensions import upserted_competitors
 from shelftide.operators.prices import first_unseen, screen_price_updates, upserted_prices, valid_updates
 from shelftide.operators.products import UpsertRule, patched_products, screen_product_updates, upserted_products
-from shelftide.operators.rows import with_new_ids
-from shelftide.plans.loading import append_alerts
-from shelftide.schemas import ALERT_KEY, OBSERVATION_KEY
+from shelftide.plans.ids import numbered_write, resolve_ids
+from shelftide.schemas import ALERT_KEY
 from shelftide.sources.quarantine import quarantine_updates
 from shelftide.sources.scratch import materialize, scratch_scope
 from shelftide.sources.store import Store, Write, Written
@@ -31,14 +31,14 @@ def register_dimensions(store: Store, requests: DataFrame) -> None:
     writes = []
     for table, request_type in {"competitors": "add_competitor", "categories": "add_category"}.items():
         wanted = _of_type(requests, request_type).withColumnRenamed("requested_at", "created_at")
-        writes.append(Write("append", table, get_or_create(store.read(table), wanted, "request_id").where("is_new")))
+        writes.append(Write("append", table, resolve_ids(store, table, wanted, "request_id").where("is_new")))
     store.commit(*writes)
 
 
 def upsert_competitors(store: Store, requests: DataFrame) -> Written:
     """Insert the competitors that upsert requests name, or overwrite their URL."""
     changed = upserted_competitors(store.read("competitors"), _of_type(requests, "upsert_competitor"))
-    return store.commit(Write("upsert", "competitors", changed))["competitors"]
+    return store.commit(numbered_write(store, "upsert", "competitors", changed))["competitors"]
 
 
 def upsert_products(store: Store, updates: DataFrame, rule: UpsertRule) -> Written:
@@ -48,7 +48,7 @@ def upsert_products(store: Store, updates: DataFrame, rule: UpsertRule) -> Writt
         valid = screened.where(F.col("reason").isNull())
         changed = upserted_products(store.read("products"), valid, rule, "ingest_seq")
         rejects = quarantine_updates("product_updates", screened)
-        return store.commit(Write("upsert", "products", changed), rejects)["products"]
+        return store.commit(numbered_write(store, "upsert", "products", changed), rejects)["products"]
 
 
 def patch_attributes(store: Store, patch: Mapping[str, Any], condition: Column | str) -> Written:
@@ -58,25 +58,28 @@ def patch_attributes(store: Store, patch: Mapping[str, Any], condition: Column |
 
 
 def insert_prices(store: Store, updates: DataFrame) -> Written:
-    """Append observations to the history. Where a key is taken, the first row stays."""
-    history = store.read("price_history")
+    """Append observations to the history. Where a key is taken, the first row stays.
+
+    The returned rows are the updates that were appended.
+    """
     screened = _screen_prices(store, updates)
-    new = materialize(with_new_ids(first_unseen(valid_updates(screened), history), history, OBSERVATION_KEY))
-    rejects = quarantine_updates("price_updates", screened)
-    return Written(new, store.commit(Write("append", "price_history", new), rejects)["price_history"].count)
+    return _write_prices(store, "append", first_unseen(valid_updates(screened), store.read("price_history")), screened)
 
 
 def upsert_prices(store: Store, updates: DataFrame) -> Written:
     """Merge observations into the history. Where a key is taken, price and stock are corrected.
 
-    The returned rows also have a `stored_id`, which is null for new keys.
+    The returned rows have their earlier `id`, which is null for new keys.
     """
-    history = store.read("price_history")
     screened = _screen_prices(store, updates)
-    merged = upserted_prices(valid_updates(screened), history).withColumn("stored_id", F.col("id"))
-    merged = materialize(with_new_ids(merged, history, OBSERVATION_KEY))
-    rejects = quarantine_updates("price_updates", screened)
-    return Written(merged, store.commit(Write("upsert", "price_history", merged), rejects)["price_history"].count)
+    merged = upserted_prices(valid_updates(screened), store.read("price_history"))
+    return _write_prices(store, "upsert", merged, screened)
+
+
+def _write_prices(store: Store, mode: Literal["append", "upsert"], rows: DataFrame, screened: DataFrame) -> Written:
+    rows = materialize(rows)
+    writes = [numbered_write(store, mode, "price_history", rows), quarantine_updates("price_updates", screened)]
+    return replace(store.commit(*writes)["price_history"], rows=rows)
 
 
 def _screen_prices(store: Store, updates: DataFrame) -> DataFrame:
@@ -87,4 +90,4 @@ def backfill_alerts(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -
     """Append every alert that the whole price history raises and that is not stored yet."""
     found = detect_alerts(store.read("price_history"), thresholds)
     missing = found.join(store.read("price_alerts"), list(ALERT_KEY), "left_anti")
-    return store.commit(append_alerts(store, missing))["price_alerts"]
+    return store.commit(numbered_write(store, "append", "price_alerts", missing))["price_alerts"]

@@ -30,7 +30,7 @@ def last_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def competitor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert new competitors and overwrite the URL of known ones; return the resulting table."""
     store = trial_store(spark, data_dir, "competitors")
-    earlier = store.read("competitors")
+    earlier = store.highest_id("competitors")
     maintenance.upsert_competitors(store, read_table(spark, data_dir, "admin_requests"))
     return store.read("competitors").select("name", stored_id(earlier), "base_url", "created_at")
 
@@ -39,7 +39,7 @@ def dimension_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register unseen competitors and categories; return both resulting tables."""
     dimensions = {"competitors": "competitor", "categories": "category"}
     store = trial_store(spark, data_dir, *dimensions)
-    earlier = {table: store.read(table) for table in dimensions}
+    earlier = {table: store.highest_id(table) for table in dimensions}
     maintenance.register_dimensions(store, read_table(spark, data_dir, "admin_requests"))
     return union_all(
         store.read(table).select("*", F.lit(noun).alias("dimension"), stored_id(earlier[table]))
@@ -49,7 +49,7 @@ def dimension_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert_products(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
     store = trial_store(spark, data_dir, "products", "categories", "competitors")
-    earlier = store.read("products")
+    earlier = store.highest_id("products")
     maintenance.upsert_products(store, read_table(spark, data_dir, "product_updates"), UPSERT_RULES[rule])
     return spread(store.read("products")).select(
         "sku",
@@ -89,7 +89,7 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrected and new observations into the history; return the rows that they touch."""
     store = trial_store(spark, data_dir, "price_history", "products", "competitors")
     written = maintenance.upsert_prices(store, read_table(spark, data_dir, "price_updates"))
-    return written.rows.select(*OBSERVATION_KEY, "stored_id", "price", "currency", "in_stock")
+    return written.rows.selectExpr(*OBSERVATION_KEY, "id AS stored_id", "price", "currency", "in_stock")
 
 
 def attributes_merge_patch(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_category
 from shelftide.operators.alerts import ALERT_FACTS
-from shelftide.operators.rows import is_added_to, stored_id
+from shelftide.operators.rows import stored_id
 from shelftide.queries.inputs import empty_store, read_table, trial_store
 from shelftide.schemas import OBSERVATION_KEY, SERIES
 from shelftide.sources.store import Store
@@ -26,26 +26,20 @@ def _replayed(job: StreamJob, store: Store, data_dir: str) -> DataFrame:
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each feed payload as it lands; list the products that this touched and their new prices."""
     store = trial_store(spark, data_dir)
-    earlier_products, earlier_prices = store.read("products"), store.read("price_history")
+    highest_product, highest_price = map(store.highest_id, ["products", "price_history"])
+    earlier = store.read("products")
     replay(feed_load_job(), store, read_table(spark, data_dir, "feed_payloads"))
 
-    products, unchanged = store.read("products"), earlier_products.where(F.col("updated_at").isNotNull())
-    touched = products.where(F.col("updated_at").isNotNull()).join(unchanged, ["id", "updated_at"], "left_anti")
+    products = store.read("products")
+    touched = products.where(F.col("updated_at").isNotNull()).join(earlier, ["id", "updated_at"], "left_anti")
     sources = store.read("competitors").selectExpr("id AS source_competitor_id", "name AS source")
-    new_prices = store.read("price_history").where(is_added_to(earlier_prices))
+    new_prices = store.read("price_history").where(F.col("id") > highest_price)
     return (
         with_category(touched, store.read("categories"))
         .join(sources, "source_competitor_id")
         .join(new_prices.groupBy(F.col("product_id").alias("id")).count(), "id", "left")
-        .select(
-            "sku",
-            stored_id(earlier_products),
-            "name",
-            "category",
-            "source",
-            "attributes",
-            F.coalesce("count", F.lit(0)).alias("prices_recorded"),
-        )
+        .withColumn("prices_recorded", F.coalesce("count", F.lit(0)))
+        .select("sku", stored_id(highest_product), "name", "category", "source", "attributes", "prices_recorded")
     )
 
 

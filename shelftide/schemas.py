@@ -224,6 +224,14 @@ STORE_TABLES = {
     **WORKING_TABLES,
 }
 
+NATURAL_KEYS = {
+    "competitors": ("name",),
+    "categories": ("name",),
+    "products": ("sku",),
+    "price_history": OBSERVATION_KEY,
+    "price_alerts": ALERT_KEY,
+}
+
 FOREIGN_KEYS = (
     ForeignKey("products", "category_id", "categories", "set_null"),
     ForeignKey("products", "source_competitor_id", "competitors", "set_null"),

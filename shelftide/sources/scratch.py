@@ -53,13 +53,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, as a Parquet table in a scratch folder, and read them with that session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a Parquet table in a scratch folder.
 
     Besides cutting the lineage, this tells Spark their true size. A later join broadcasts them
     only if they are small, and otherwise shuffles both sides, where skewed partitions are split.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -17,14 +17,14 @@ from dataclasses import dataclass
 from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.operators.rows import last_per_key, same_key, union_all
 from shelftide.schemas import CORE_TABLES, STORE_TABLES, Table, names_of
 from shelftide.session import concurrently
 from shelftide.sources.filesystem import Folder
-from shelftide.sources.tables import DataFolder, Location, Tables, empty_table
+from shelftide.sources.tables import DataFolder, Location, Tables, scan
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +43,12 @@ class Write:
 
 @dataclass(frozen=True)
 class Written:
-    """The rows that a commit wrote to one table, and their number."""
+    """What a commit wrote to one table."""
 
+    folder: str
     rows: DataFrame
     count: int
+    highest_id: int
 
 
 class Store:
@@ -56,21 +58,14 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        newest = self._folder.last_name("_versions/*.json")
-        self._state = (
-            json.loads(self._folder.read_text(f"_versions/{newest}"))
-            if newest
-            else {"version": 0, "tables": {}, "progress": {}}
-        )
+        self._state = {"version": 0, "tables": {}, "highest_ids": {}, "progress": {}}
+        if newest := self._folder.last_name("_versions/*.json"):
+            self._state = json.loads(self._folder.read_text(f"_versions/{newest}"))
 
     def found_as(self, name: str) -> str | None:
         """The name under which a table is stored, which may be its former one; None if it is missing."""
         return next((found for found in names_of(name) if found in self._state["tables"]), None)
 
-    def progress(self, stream: str) -> int:
-        """The number of the last batch that a stream has committed, or -1."""
-        return self._state["progress"].get(stream, -1)
-
     def locate(self, name: str) -> Location | None:
         """The full addresses of a table's current Parquet folders, for tools that read them directly."""
         if not self.found_as(name):
@@ -80,12 +75,12 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. A declared table that was never written is empty."""
-        entry = self._entry(name)
-        if name not in STORE_TABLES and "columns" not in entry:
+        if name not in STORE_TABLES and not self.found_as(name):
             raise FileNotFoundError(f"No table {name} in {self.root}")
-        table = STORE_TABLES.get(name) or Table(entry["columns"])
-        rows = self._scan(table, entry["folders"])
-        batches = [self._scan(table, [folder]) for folder in entry["upserts"]]
+        table = STORE_TABLES.get(name) or Table(self._entry(name)["columns"])
+        location = self.locate(name) or Location(folders=[], upserts=[])
+        rows = scan(self.spark, table, location["folders"])
+        batches = [scan(self.spark, table, [folder]) for folder in location["upserts"]]
         if not batches:
             return rows
         newer = batches[0]
@@ -94,23 +89,36 @@ class Store:
             newer = last_per_key(numbered, table.key, ["_batch"]).drop("_batch")
         return rows.join(newer, same_key(rows, newer, table.key), "left_anti").unionByName(newer)
 
+    def highest_id(self, name: str) -> int:
+        """The id above which new rows are numbered. It is looked up once; commits then keep it current."""
+        known = self._state["highest_ids"]
+        if name not in known:
+            known[name] = self.read(name).agg(_highest_id()).first()[0]
+        return known[name]
+
+    def progress(self, stream: str) -> int:
+        """The number of the last batch that a stream has committed, or -1."""
+        return self._state["progress"].get(stream, -1)
+
     def commit(self, *writes: Write, progress: Mapping[str, int] | None = None) -> dict[str, Written]:
         """Make all the writes, one per table, visible at once, along with the progress of a stream."""
         state = deepcopy(self._state)
         state["progress"].update(progress or {})
         results = {}
-        for write, (folder, written) in zip(writes, concurrently(self.spark, self._write_folder, writes)):
+        for write, written in zip(writes, concurrently(self.spark, self._write_folder, writes)):
             results[write.table] = written
             name = self.found_as(write.table) or write.table
             if write.mode == "replace" or name not in state["tables"]:
-                state["tables"][name] = {"columns": dict(write.rows.dtypes), "folders": [], "upserts": []}
-            if written.count or write.mode == "replace":
-                state["tables"][name]["upserts" if write.mode == "upsert" else "folders"].append(folder)
+                state["tables"][name] = dict(columns=dict(written.rows.dtypes), folders=[written.folder], upserts=[])
+            elif written.count:
+                state["tables"][name]["upserts" if write.mode == "upsert" else "folders"].append(written.folder)
+            if write.table in state["highest_ids"]:
+                state["highest_ids"][write.table] = max(state["highest_ids"][write.table], written.highest_id)
         self._publish(state)
-        log.info("Rows written to %s: %s", self.root, {name: item.count for name, item in results.items()})
-        for write in writes:
-            if len(self._entry(write.table)["upserts"]) > MAX_PENDING_UPSERTS:
-                self.compact(write.table)
+        log.info("Rows written to %s: %s", self.root, {name: written.count for name, written in results.items()})
+        for name in results:
+            if len(self._entry(name)["upserts"]) > MAX_PENDING_UPSERTS:
+                self.compact(name)
         return results
 
     def compact(self, name: str) -> None:
@@ -127,22 +135,19 @@ class Store:
         return self
 
     def _entry(self, name: str) -> dict:
-        return self._state["tables"].get(self.found_as(name), {"folders": [], "upserts": []})
+        return self._state["tables"][self.found_as(name)]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*map(self._folder.locate, folders))
-
-    def _write_folder(self, write: Write) -> tuple[str, Written]:
+    def _write_folder(self, write: Write) -> Written:
         rows = write.rows
         if write.table in STORE_TABLES:
             declared = STORE_TABLES[write.table].columns
             rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
         folder = f"{write.table}/{self._state['version'] + 1:010d}-{uuid4().hex[:8]}"
-        size = Observation()
-        rows.observe(size, F.count("*").alias("rows")).write.parquet(self._folder.locate(folder))
-        return folder, Written(self._scan(Table(dict(rows.dtypes)), [folder]), size.get["rows"])
+        address = self._folder.locate(folder)
+        highest_id = _highest_id() if write.table in CORE_TABLES else F.lit(0)
+        figures = Observation()
+        rows.observe(figures, F.count("*").alias("count"), highest_id.alias("highest_id")).write.parquet(address)
+        return Written(folder, self.spark.read.schema(rows.schema).parquet(address), **figures.get)
 
     def _publish(self, state: dict) -> None:
         state["version"] += 1
@@ -150,6 +155,10 @@ class Store:
         self._state = state
 
 
+def _highest_id() -> Column:
+    return F.greatest(F.max("id"), F.lit(0))
+
+
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The store at a path, or else the plain data folder there."""
     return Store(spark, path) if Folder(spark, path).exists("_versions") else DataFolder(spark, path)

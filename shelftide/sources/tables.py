@@ -35,6 +35,11 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def scan(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+    """The rows in any number of Parquet files or folders."""
+    return spark.read.schema(table.ddl).parquet(*folders) if folders else empty_table(spark, table)
+
+
 class DataFolder:
     """Read-only tables with declared schemas.
 
@@ -54,7 +59,7 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         if location := self.locate(name):
-            return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(*location["folders"])
+            return scan(self.spark, INPUT_TABLES[name], location["folders"])
         if name in CORE_TABLES:
             return empty_table(self.spark, CORE_TABLES[name])
         raise FileNotFoundError(f"No table {name} in {self._folder.uri}")

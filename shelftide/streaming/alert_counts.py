@@ -7,34 +7,38 @@ from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_category
 from shelftide.functions.dates import day_of
+from shelftide.operators.rows import union_all
 from shelftide.sources.store import Store, Write
 from shelftide.streaming.runner import StreamJob
 
 
-def count_alerts(alerts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Alerts per day, category and type, with their extreme changes. Works on tables and on streams."""
-    sections = with_category(products, categories).selectExpr("id AS product_id", "category AS category_name")
-    return (
-        alerts.join(sections, "product_id", "left")
-        .groupBy(day_of("created_at").alias("alert_date"), "category_name", "alert_type")
-        .agg(
-            F.count("*").alias("alert_count"),
-            F.min("pct_change").alias("lowest_pct"),
-            F.max("pct_change").alias("highest_pct"),
-        )
+def _merge_counters(counters: DataFrame, owner: str) -> DataFrame:
+    return counters.groupBy("alert_date", owner, "alert_type").agg(
+        F.sum("alert_count").alias("alert_count"),
+        F.min("lowest_pct").alias("lowest_pct"),
+        F.max("highest_pct").alias("highest_pct"),
     )
 
 
 def alert_counts_job() -> StreamJob:
-    """Keep the counters in `alert_counts`.
+    """Keep the number and extreme changes of alerts per day, category and type in `alert_counts`.
 
-    The state is one row per day, category and type, so it needs no watermark and no alert is late.
+    Alerts are counted per product before they look up its category, so a product with very many
+    of them is no burden on the join. The table is small and is rewritten with each batch.
     """
 
-    def setup(store: Store, alerts: DataFrame) -> DataFrame:
-        return count_alerts(alerts, store.read("products"), store.read("categories"))
-
-    def step(_store: Store, changed: DataFrame) -> list[Write]:
-        return [Write("upsert", "alert_counts", changed)]
+    def step(store: Store, alerts: DataFrame) -> list[Write]:
+        singles = alerts.select(
+            day_of("created_at").alias("alert_date"),
+            "product_id",
+            "alert_type",
+            F.lit(1).alias("alert_count"),
+            *(F.col("pct_change").alias(name) for name in ("lowest_pct", "highest_pct")),
+        )
+        products = with_category(store.read("products"), store.read("categories"))
+        sections = products.selectExpr("id AS product_id", "category AS category_name")
+        additions = _merge_counters(singles, "product_id").join(sections, "product_id", "left")
+        counters = _merge_counters(union_all([store.read("alert_counts"), additions]), "category_name")
+        return [Write("replace", "alert_counts", counters)]
 
-    return StreamJob("alert_counts", "price_alerts", step, setup, output_mode="update")
+    return StreamJob("alert_counts", "price_alerts", step)

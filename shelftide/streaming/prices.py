@@ -19,7 +19,7 @@ from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, alert_row
 from shelftide.operators.ordered import OrderedGroups, highest_before, previous
 from shelftide.operators.prices import complete_updates, first_unseen
 from shelftide.operators.rows import last_per_key, union_all
-from shelftide.plans.loading import append_alerts
+from shelftide.plans.ids import numbered_write
 from shelftide.schemas import SERIES, STORE_TABLES
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
@@ -36,17 +36,17 @@ def _newest_first_to_arrive() -> list[Column]:
     return [F.col("scraped_at"), arrival.isNull().alias("is_stored"), F.bitwise_not(arrival).alias("earliness")]
 
 
-def _start_from_history(table: str, store: Store, arriving: DataFrame) -> DataFrame:
+def _start_from_history(table: str, store: Store) -> None:
     """On the first start, fill a table with the newest stored observation of each series."""
     if not store.found_as(table):
         store.commit(Write("replace", table, latest_prices(store.read("price_history"))))
-    return arriving
 
 
 def _accepted(baselines: DataFrame, batch: DataFrame) -> DataFrame:
     """The updates that are newer than all their series has seen, with the one before as `previous`."""
     updates = complete_updates(batch)
-    arrivals = OrderedGroups(union_all([_of_same_series(baselines, updates), updates]), SERIES, ["ingest_seq"])
+    baselines_first = union_all([_of_same_series(baselines, updates), updates])
+    arrivals = OrderedGroups(baselines_first, SERIES, ["ingest_seq"], shaped_like=updates)
     paired = arrivals.annotate(previous=highest_before(F.struct(*_newest_first_to_arrive(), "price", "in_stock")))
     is_newer = F.col("previous").isNull() | (F.col("scraped_at") > F.col("previous.scraped_at"))
     return materialize(paired.where(F.col("ingest_seq").isNotNull() & is_newer))
@@ -105,7 +105,7 @@ def price_alerts_job(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> StreamJob:
     def step(store: Store, batch: DataFrame) -> list[Write]:
         accepted = _accepted(store.read("alert_baselines"), batch)
         return [
-            append_alerts(store, alert_rows(classify_changes(accepted, thresholds))),
+            numbered_write(store, "append", "price_alerts", alert_rows(classify_changes(accepted, thresholds))),
             Write("upsert", "alert_baselines", last_per_key(accepted, SERIES, ["scraped_at"])),
         ]
 

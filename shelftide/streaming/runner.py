@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelftide.schemas import INPUT_TABLES
 from shelftide.sources.filesystem import Folder
-from shelftide.sources.scratch import materialize, scratch_folder, scratch_scope
+from shelftide.sources.scratch import scratch_folder, scratch_scope
 from shelftide.sources.store import Store, Write
 
 
@@ -20,16 +20,14 @@ from shelftide.sources.store import Store, Write
 class StreamJob:
     """A job over arriving files with the layout of the table `reads`.
 
-    `setup` runs at each start and may transform the stream. `step` turns one micro-batch into
-    writes. They are committed together with the batch number, so a batch that Spark delivers again
-    after a failure is recognised and skipped.
+    `setup` runs at each start. `step` turns one micro-batch into writes. They are committed together
+    with the batch number, so a batch that Spark delivers again after a failure is skipped.
     """
 
     name: str
     reads: str
     step: Callable[[Store, DataFrame], list[Write]]
-    setup: Callable[[Store, DataFrame], DataFrame] | None = None
-    output_mode: str = "append"
+    setup: Callable[[Store], None] | None = None
 
     def start(
         self, store: Store, inbox: str, interval: str | None = None, file_format: str = "parquet"
@@ -43,19 +41,16 @@ class StreamJob:
         identity = f"{self.name}-{sha256(inbox.encode()).hexdigest()[:12]}"
 
         def commit_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope():
-                # Even a batch that is skipped must be consumed, or Spark's own state falls behind.
-                rows = materialize(batch, spark)
-                if number > store.progress(identity):
-                    store.commit(*self.step(store, rows), progress={identity: number})
+            if number > store.progress(identity):
+                with scratch_scope():
+                    store.commit(*self.step(store, batch), progress={identity: number})
 
+        if self.setup:
+            self.setup(store)
         reader = spark.readStream.format(file_format).schema(INPUT_TABLES[self.reads].ddl)
         arriving = reader.options(recursiveFileLookup=True, mode="FAILFAST").load(inbox)
-        if self.setup:
-            arriving = self.setup(store, arriving)
         return (
             arriving.writeStream.foreachBatch(commit_batch)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{store.root}/_streams/{identity}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()

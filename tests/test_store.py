@@ -56,7 +56,8 @@ def test_an_open_store_keeps_its_state_and_cannot_overwrite_a_newer_one(spark, s
 
 def test_piled_up_upserts_are_folded_into_the_table(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 1)
-    store.commit(categories(spark, "upsert", c1="a", c2="b"))
+    store.commit(categories(spark, "append", c1="a"))
+    store.commit(categories(spark, "upsert", c2="b"))
     store.commit(categories(spark, "upsert", c1="A"))
     assert not store.locate("categories")["upserts"]
     assert names_in(store) == ["A", "b"]
@@ -91,7 +92,14 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
 
 
 def test_new_ids_are_unique_higher_and_independent_of_partitioning(spark):
-    stored, new = spark.range(-5, 1_000), spark.range(200_000).selectExpr("id AS key")
-    ids = with_new_ids(new, stored, ["key"])
-    assert ids.agg(F.count_distinct("id"), F.min("id") >= 1_000).first() == (200_000, True)
-    assert ids.subtract(with_new_ids(new.repartition(3), stored, ["key"])).isEmpty()
+    new = spark.range(200_000).selectExpr("id AS key")
+    ids = with_new_ids(new, 999, ["key"])
+    assert ids.agg(F.count_distinct("id"), F.min("id") > 999).first() == (200_000, True)
+    assert ids.subtract(with_new_ids(new.repartition(3), 999, ["key"])).isEmpty()
+
+
+def test_the_highest_id_follows_commits_and_never_falls(spark, store):
+    assert store.highest_id("categories") == 0
+    store.commit(categories(spark, "append", c7="a"))
+    store.commit(categories(spark, "replace", c2="b"))
+    assert Store(spark, store.root).highest_id("categories") == 7
