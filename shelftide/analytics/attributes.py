@@ -16,7 +16,7 @@ from shelftide.operators.ordered import with_position
 from shelftide.operators.rows import computed_once, spread
 from shelftide.sources.scratch import materialize
 
-NAMES_PER_PAGE = 10_000
+NAMES_PER_PAGE = 1_000
 
 
 def _with_value(products: DataFrame, path: str = "$") -> DataFrame:

@@ -23,13 +23,13 @@ ALL = "All"
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the name of each product's `category`, null if it has none."""
     names = categories.selectExpr("id AS category_id", "name AS category")
-    return products.join(names, "category_id", "left").select(*products.columns, "category")
+    return products.drop("category").join(names, "category_id", "left")
 
 
 def with_competitor(rows: DataFrame, competitors: DataFrame, how: str = "left") -> DataFrame:
     """Add the `competitor_name` of each row. An inner join drops rows of unknown competitors."""
     names = competitors.selectExpr("id AS competitor_id", "name AS competitor_name")
-    return rows.join(names, "competitor_id", how).select(*rows.columns, "competitor_name")
+    return rows.drop("competitor_name").join(names, "competitor_id", how)
 
 
 def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:

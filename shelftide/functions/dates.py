@@ -40,7 +40,7 @@ def year_week(day: ColumnOrName) -> Column:
 
 def to_micros(time: ColumnOrName) -> Column:
     """A time as microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), time)
+    return (seconds_between(moment(_EPOCH), time) * 1_000_000).cast("bigint")
 
 
 def from_micros(micros: ColumnOrName) -> Column:

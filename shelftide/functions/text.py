@@ -36,7 +36,8 @@ def title_case(text: ColumnOrName) -> Column:
         # Lowering the whole word keeps forms that depend on context, such as the Greek final sigma.
         return F.concat(F.upper(initial), F.substr(F.lower(word), F.length(F.lower(initial)) + 1))
 
-    words_and_gaps = F.regexp_extract_all(F.regexp_replace(text, _INNER_SIGMA, "σ"), F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    text = F.regexp_replace(text, _INNER_SIGMA, "σ")
+    words_and_gaps = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
     return F.array_join(F.transform(words_and_gaps, capitalize), "")
 
 

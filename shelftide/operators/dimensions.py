@@ -10,8 +10,10 @@ from shelftide.operators.rows import first_per_key, with_new_ids
 
 def get_or_create(stored: DataFrame, wanted: DataFrame, key: str, order: str, highest_id: int) -> DataFrame:
     """The first wanted row of each key, with its `id` and whether it `is_new` to the stored table."""
-    known = stored.groupBy(key).agg(F.min("id").alias("id"))
-    resolved = first_per_key(wanted.where(F.col(key).isNotNull()), [key], [order]).join(known, key, "left")
+    wanted = wanted.where(F.col(key).isNotNull())
+    matching = stored.join(wanted.select(key).distinct(), key, "left_semi")
+    known = matching.groupBy(key).agg(F.min("id").alias("id"))
+    resolved = first_per_key(wanted, [key], [order]).join(known, key, "left")
     return with_new_ids(resolved.withColumn("is_new", F.col("id").isNull()), highest_id, [key])
 
 

@@ -144,7 +144,8 @@ class OrderedGroups:
         if not self.is_split:
             return rows
         whole = {name: item.combine(F.col(name), F.col("_across")[name]) for name, item in measures.items()}
-        return rows.join(F.broadcast(self._across(measures)), [SPLIT, SEGMENT], "left").withColumns(whole).drop("_across")
+        stitched = rows.join(F.broadcast(self._across(measures)), [SPLIT, SEGMENT], "left")
+        return stitched.withColumns(whole).drop("_across")
 
     def narrowed_to(self, rows: DataFrame) -> OrderedGroups:
         """The same segments over some rows of `annotate_segments`, which then need no new shuffle."""

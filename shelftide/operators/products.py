@@ -46,13 +46,13 @@ def screen_product_updates(updates: DataFrame, categories: DataFrame, competitor
     return flagged.select(*updates.columns, reason.alias("reason"))
 
 
-def upserted_products(products: DataFrame, updates: DataFrame, rule: UpsertRule, order: str) -> DataFrame:
+def upserted_products(touched: DataFrame, updates: DataFrame, rule: UpsertRule, order: str) -> DataFrame:
     """The products that the updates touch, as they stand afterwards. New ones have no `id` yet.
 
-    A stored product is the oldest version of its sku; otherwise the first update is, and it goes
-    in as given. Kept columns come from the oldest version and overwritten ones from the newest.
+    `touched` holds the stored products with those skus. Such a row is the oldest version of its sku;
+    otherwise the first update is, and it goes in as given. Kept columns come from the oldest
+    version and overwritten ones from the newest.
     """
-    touched = spread(products.join(updates.select("sku").distinct(), "sku", "left_semi"))
     incoming = updates.select(
         "sku",
         *_PLAIN_COLUMNS,
@@ -62,7 +62,7 @@ def upserted_products(products: DataFrame, updates: DataFrame, rule: UpsertRule,
         F.col(order).alias("arrival"),
     )
     # Inside a struct, the stored row's null arrival sorts first instead of being ignored.
-    versions = union_all([touched, incoming])
+    versions = union_all([spread(touched), incoming])
     versions = versions.withColumn("arrival", F.struct("arrival", "id"))
     newest = (*rule.overwrite, "updated_at")
     settled = versions.groupBy("sku").agg(
@@ -74,12 +74,13 @@ def upserted_products(products: DataFrame, updates: DataFrame, rule: UpsertRule,
     )
     merged = settled.join(rule.merge(versions), "sku")
     merged = merged.withColumn("attributes", F.when(~F.col("_inserted_null"), F.col("attributes")))
-    return merged.select(*products.columns)
+    return merged.select(*touched.columns)
 
 
 def patched_products(products: DataFrame, patch: Mapping[str, Any], now: Column) -> DataFrame:
     """The products with valid attributes, after one merge patch. Only a real change sets `updated_at`."""
     parsed = computed_once(spread(products), _old=documents.parse("attributes")).where(F.col("_old").isNotNull())
-    patched = computed_once(parsed.drop("attributes"), attributes=documents.to_text(documents.merge_patch("_old", patch)))
+    new_text = documents.to_text(documents.merge_patch("_old", patch))
+    patched = computed_once(parsed.drop("attributes"), attributes=new_text)
     changed = F.col("attributes") != documents.to_text("_old")
     return patched.withColumn("updated_at", F.when(changed, now).otherwise(F.col("updated_at"))).drop("_old")

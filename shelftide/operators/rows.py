@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelftide.functions import ColumnOrName
 
 ID_LANES = 65_536
+FEW_FILES = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,8 +43,9 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
 
 def spread(rows: DataFrame) -> DataFrame:
     """Let all cores share costly per-row work on a table of few files. Larger tables are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    if len(rows.inputFiles()) > FEW_FILES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -19,5 +19,9 @@ def resolve_ids(store: Store, table: str, wanted: DataFrame, order: str) -> Data
 
 
 def numbered_write(store: Store, mode: Literal["append", "upsert"], table: str, rows: DataFrame) -> Write:
-    """A write in which the rows without an `id` get a new one."""
-    return Write(mode, table, with_new_ids(rows, store.highest_id(table), NATURAL_KEYS[table]))
+    """A write in which the rows without an `id` get a new one.
+
+    Its files are sorted by the natural key, so that Parquet can skip most of them for one product.
+    """
+    key = NATURAL_KEYS[table]
+    return Write(mode, table, with_new_ids(rows, store.highest_id(table), key).sortWithinPartitions(*key))

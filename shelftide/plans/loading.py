@@ -59,7 +59,8 @@ def prepare_load(store: Store, clean: DataFrame, thresholds: Thresholds = DEFAUL
 
     updates = records.join(categories.selectExpr("name AS category", "id AS category_id"), "category")
     updates = updates.withColumnRenamed("competitor_id", "source_competitor_id")
-    products = upserted_products(store.read("products"), updates, UPSERT_RULES["shallow"], "arrival")
+    touched = store.read("products").join(skus, "id", "left_semi")
+    products = upserted_products(touched, updates, UPSERT_RULES["shallow"], "arrival")
 
     observations = records.join(skus.selectExpr("sku", "id AS product_id"), "sku").select(
         *OBSERVATION_KEY, "price", "currency", "in_stock", "sku", "source", "origin_id", "arrival"

@@ -46,7 +46,8 @@ def upsert_products(store: Store, updates: DataFrame, rule: UpsertRule) -> Writt
     with scratch_scope():
         screened = materialize(screen_product_updates(updates, store.read("categories"), store.read("competitors")))
         valid = screened.where(F.col("reason").isNull())
-        changed = upserted_products(store.read("products"), valid, rule, "ingest_seq")
+        touched = store.read("products").join(valid.select("sku").distinct(), "sku", "left_semi")
+        changed = upserted_products(touched, valid, rule, "ingest_seq")
         rejects = quarantine_updates("product_updates", screened)
         return store.commit(numbered_write(store, "upsert", "products", changed), rejects)["products"]
 

@@ -74,3 +74,8 @@ def attribute_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted names of all products of each category, as one list."""
     return attributes.category_product_names(*read_tables(spark, data_dir, "products", "categories"))
+
+
+def category_name_pages(spark: SparkSession, data_dir: str, page_size: int = attributes.NAMES_PER_PAGE) -> DataFrame:
+    """The sorted names of all products of each category, in pages that stay small for any catalog."""
+    return attributes.category_name_pages(*read_tables(spark, data_dir, "products", "categories"), page_size)

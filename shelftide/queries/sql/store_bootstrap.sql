@@ -1,4 +1,5 @@
-SELECT 'competitors' AS table_name, 'competitors' AS found_as, count(*) AS row_count, min(id) AS min_id, max(id) AS max_id
+SELECT 'competitors' AS table_name, 'competitors' AS found_as,
+       count(*) AS row_count, min(id) AS min_id, max(id) AS max_id
 FROM competitors
 UNION ALL SELECT 'categories', 'categories', count(*), min(id), max(id) FROM categories
 UNION ALL SELECT 'products', 'products', count(*), min(id), max(id) FROM products

@@ -45,7 +45,7 @@ def _start_from_history(table: str, store: Store) -> None:
 def _accepted(baselines: DataFrame, batch: DataFrame) -> DataFrame:
     """The updates that are newer than all their series has seen, with the one before as `previous`."""
     updates = complete_updates(batch)
-    baselines_first = union_all([_of_same_series(baselines, updates), updates])
+    baselines_first = union_all([_of_same_series(baselines, updates), updates.distinct()])
     arrivals = OrderedGroups(baselines_first, SERIES, ["ingest_seq"], shaped_like=updates)
     paired = arrivals.annotate(previous=highest_before(F.struct(*_newest_first_to_arrive(), "price", "in_stock")))
     is_newer = F.col("previous").isNull() | (F.col("scraped_at") > F.col("previous.scraped_at"))

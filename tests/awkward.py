@@ -16,7 +16,7 @@ CATEGORIES = ["Audio Gear", "Kitchen Tools", "Children'S Footwear", "Uncategoriz
 PRODUCTS = 36
 UNKNOWN_ID = 999
 
-PRICES = ["0.00", "0.01", "19.99", "20.00", "95.00", "95.01", "100.00", "109.99", "110.00", "190.01", "200.00", "2000.00"]
+PRICES = "0.00 0.01 19.99 20.00 95.00 95.01 100.00 109.99 110.00 190.01 200.00 2000.00".split()
 RAW_PRICES = [2.675, 2.665, 0.125, 0.0, 19.999, 95.0, 100.0, 110.0, 200.0, 99999999.99, 99999999.996, -0.001, 3e8]
 RAW_NAMES = ["Kettle", "  Steel   Kettle\n", "SÉVANTO　lamp 2-Pack", "😀 Mug", "Lamp", "", " \t "]
 RAW_CATEGORIES = ["audio-gear", " kitchen_tools\t", "kid's-4k-TV", "", "  ", "-sale-", "家電a-b", "ΟΔΟΣ_ΑΣ", None]
@@ -84,7 +84,9 @@ class AwkwardData:
 
     def damaged(self, item):
         """Drop some keys of an object and give others odd values, or replace it altogether."""
-        kept = {key: self.mostly(value, value, *ODD_VALUES) for key, value in item.items() if self.random.random() < 0.9}
+        kept = {
+            key: self.mostly(value, value, *ODD_VALUES) for key, value in item.items() if self.random.random() < 0.9
+        }
         return self.mostly(kept, kept, kept, None, 5, [item], {})
 
     def patch(self, depth=2):

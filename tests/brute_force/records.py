@@ -136,8 +136,9 @@ def cleaned(records):
 
 
 def _output(records, columns):
-    as_text = (row | dict(attributes=None if row["attributes"] is None else dumps(row["attributes"])) for row in records)
-    return [pick(row, columns) for row in as_text]
+    for row in records:
+        attributes = None if row["attributes"] is None else dumps(row["attributes"])
+        yield pick(row | dict(attributes=attributes), columns)
 
 
 def feed_item_rejects(tables):
@@ -151,7 +152,8 @@ def feed_item_rejects(tables):
 
 def records_of_format(feed_format, tables):
     chosen = (payload for payload in payloads(tables) if payload["feed_format"] == feed_format)
-    return _output((row for payload in chosen for row in payload_records(payload)), f"payload_id position source {RECORD}")
+    records = (row for payload in chosen for row in payload_records(payload))
+    return _output(records, f"payload_id position source {RECORD}")
 
 
 def unified_source_records(tables):

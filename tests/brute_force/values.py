@@ -42,7 +42,9 @@ def as_object(value):
 
 
 def is_numeric(value):
-    return type(value) in (int, float, Decimal) or bool(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", typed(value, str) or ""))
+    if isinstance(value, str):
+        return bool(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value))
+    return type(value) in (int, float, Decimal)
 
 
 def json_type(value):

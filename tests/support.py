@@ -95,14 +95,17 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings that the test session leaves at their defaults."""
+    """Change settings of the session for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
+        for key, value in earlier.items():
             spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def values_of(frame: DataFrame, *columns: str, by: str | list[str]) -> list:

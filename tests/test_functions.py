@@ -17,7 +17,9 @@ few_batches = settings(max_examples=6, deadline=None, derandomize=True, database
 
 scalars = st.none() | st.booleans() | st.integers(-9, 9) | st.sampled_from([1.5, 3.0, "", "é", 'a"b'])
 keys = st.sampled_from("abc")
-json_values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(keys, inner), max_leaves=6)
+json_values = st.recursive(
+    scalars, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(keys, inner), max_leaves=6
+)
 
 
 @pytest.fixture(scope="module")

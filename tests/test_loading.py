@@ -35,8 +35,8 @@ def flat_body(*prices):
 
 def test_a_second_load_updates_the_product_and_alerts_and_a_repeat_adds_nothing(spark, store):
     first = dict(attributes='{"brand": "A", "size": {"w": 1}}', base_url="https://first.example", category="lamps")
-    report = load_records(store, scraped(spark, first, dict(source_id="2", base_url="https://x.example"), dict(name=" ")))
-    assert tuple(report.report.first()) == ("Quibbet", 3, 1, 2, 2, 0)
+    batch = scraped(spark, first, dict(source_id="2", base_url="https://x.example"), dict(name=" "))
+    assert tuple(load_records(store, batch).report.first()) == ("Quibbet", 3, 1, 2, 2, 0)
     assert values_of(store.read("competitors"), "name", "base_url", by="id") == [("Quibbet", "https://first.example")]
     assert values_of(store.read("quarantine"), "origin_id", "reason", by="origin_id") == [(3, "blank_name")]
     before = store.read("products").where("sku = 'QUI-1'").first()
@@ -65,7 +65,8 @@ def test_a_feed_job_stopped_in_each_of_its_steps_ends_like_an_unbroken_one(
     def statuses():
         return set(values_of(run_ledger(Store(spark, awkward_store.root)), "status", by="status"))
 
-    for step, left_behind in [(FeedRun.open_runs, set()), (FeedRun.load, {"running"}), (FeedRun.close_runs, {"running"})]:
+    steps = {FeedRun.open_runs: set(), FeedRun.load: {"running"}, FeedRun.close_runs: {"running"}}
+    for step, left_behind in steps.items():
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(Folder, "publish_text", lose_power)
             step(attempt())
@@ -99,8 +100,8 @@ def test_late_pages_join_their_run_unless_it_has_failed(spark, store, caplog):
     late_pages = [dict(body=flat_body(50), fetched_at=day(3)), dict(batch_id=2, body=flat_body(7), fetched_at=day(4))]
     FeedRun(store, payloads(spark, *pages), ["Zo", "Nobody"]).run()
     FeedRun(store, payloads(spark, *pages, *late_pages), ["Zo"]).run()
-    counts = values_of(run_ledger(store), "status", "products_scraped", "prices_recorded", "alerts_generated", by="batch_id")
-    assert counts == [("completed", 3, 3, 1), ("failed", 0, 0, 0)]
+    outcome = ["status", "products_scraped", "prices_recorded", "alerts_generated"]
+    assert values_of(run_ledger(store), *outcome, by="batch_id") == [("completed", 3, 3, 1), ("failed", 0, 0, 0)]
     assert values_of(store.read("competitors"), "name", "base_url", by="id") == [("Zo", "https://zo.example")]
     assert values_of(store.read("quarantine"), "reason", "content", by="origin_id") == [("unreadable_payload", "[{")]
     assert "'Nobody'" in caplog.text and "'Zo'" not in caplog.text

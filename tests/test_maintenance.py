@@ -14,13 +14,15 @@ from tests.awkward import AwkwardData
 from tests.brute_force.catalog import patched
 from tests.support import assert_same_rows, day, rows_of, table, values_of
 
+MANY_DIGITS = '{"a":{"y":0.12345678901234567891}}'
+
 
 @pytest.mark.parametrize(
     ("rule", "versions", "merged"),
     [
         ("shallow", ['{"a":{"x":1},"b":2}', '{"a":{"y":2},"b":null}'], '{"a":{"y":2},"b":null}'),
         ("patch", ['{"a":{"x":1},"b":2}', '{"a":{"y":2},"b":null}'], '{"a":{"x":1,"y":2}}'),
-        ("bulk", ['{"a":{"x":1}}', '{"a":null}', '{"a":{"y":0.12345678901234567891}}'], '{"a":{"y":0.12345678901234567891}}'),
+        ("bulk", ['{"a":{"x":1}}', '{"a":null}', MANY_DIGITS], MANY_DIGITS),
     ],
 )
 def test_how_attributes_merge(spark, rule, versions, merged):
@@ -37,7 +39,8 @@ def test_patches_folded_in_segments_equal_patches_folded_one_by_one(spark, tiny_
         for sku, patches in histories.items()
         for patch in patches
     ]
-    merged = dict(patch_documents(table(spark, "product_updates", rows).withColumnRenamed("ingest_seq", "arrival")).collect())
+    versions = table(spark, "product_updates", rows).withColumnRenamed("ingest_seq", "arrival")
+    merged = dict(patch_documents(versions).collect())
     for sku, (document, *patches) in histories.items():
         for patch in patches:
             document = patched(document, patch)
@@ -84,7 +87,8 @@ def test_deletes_leave_no_dangling_id_and_lose_no_other_row(awkward, awkward_sto
     gone = {name: {row.id for row in removed if row.table_name == name} for name in CORE_TABLES}
     remaining = {name: rows_of(awkward_store.read(name)) for name in CORE_TABLES}
     for name in CORE_TABLES:
-        assert sorted([*gone[name], *(row["id"] for row in remaining[name])]) == values_of(awkward.read(name), "id", by="id")
+        kept = [row["id"] for row in remaining[name]]
+        assert sorted([*gone[name], *kept]) == values_of(awkward.read(name), "id", by="id")
     for key in FOREIGN_KEYS:
         assert gone[key.parent] and not gone[key.parent] & {row[key.column] for row in remaining[key.table]}
     again = apply_deletes(awkward_store, awkward.read("admin_requests"))

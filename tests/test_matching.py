@@ -6,7 +6,6 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from shelftide.functions import documents
 from shelftide.matching import names
@@ -37,7 +36,8 @@ def test_components_of_a_long_chain_and_a_hub_without_the_single_task_finish(spa
     nodes = random.Random(5).sample(range(-500, 500), 400)
     links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], spoke) for spoke in nodes[101:398]), tuple(nodes[398:])]
     edges = spark.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"]))
-    expected = [dict(node=node, component=min(group), size=len(group)) for node, group in by_hand.components(links).items()]
+    groups = by_hand.components(links)
+    expected = [dict(node=node, component=min(group), size=len(group)) for node, group in groups.items()]
     assert_same_rows(rows_of(graphs.connected_components(edges, max_local_edges=0)), expected)
 
 
@@ -59,7 +59,10 @@ def test_names_attributes_and_prices_decide_together(spark):
         ("Plain Oak Reading Lamp New", dict(material="Oak"), 21),
         ("Plain Oak Reading Lamp", dict(material="Oak"), 200),
     ]
-    products = [dict(name=name, attributes=json.dumps(traits), source_competitor_id=price) for name, traits, price in listings]
+    products = [
+        dict(name=name, attributes=json.dumps(traits), source_competitor_id=source)
+        for source, (name, traits, _) in enumerate(listings)
+    ]
     prices = [row for number, listing in enumerate(listings, start=1) for row in series([listing[2]], number)]
     articles = match_articles(table(spark, "products", products), table(spark, "price_history", prices))
     assert values_of(articles, "article_id", by="product_id") == [1, 1, 3, 4, 5, 6, 6, 8]

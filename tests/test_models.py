@@ -17,6 +17,7 @@ STEPS = """
     WINDOW series AS (PARTITION BY product_id, competitor_id ORDER BY scraped_at)
     QUALIFY row_number() OVER series > 1 AND scraped_at >= '2024-03-01'
 """
+BASE_RATE = "SELECT avg((NOT in_stock)::INT) AS rate FROM price_history WHERE scraped_at < '2024-03-01'"
 TYPICAL_PRICES = """
     SELECT p.id AS product_id, median(price::DOUBLE) AS typical_price
     FROM products p LEFT JOIN price_history ON p.id = product_id AND price > 0
@@ -36,7 +37,8 @@ def column(rows, name):
 def test_categories_are_mostly_right(spark, sample):
     rows = rows_of(learning.category_prediction(spark, sample))
     assert not {None, "Uncategorized"} & {row["predicted_category"] for row in rows}
-    assert np.mean([row["predicted_category"] == row["actual_category"] for row in rows if row["actual_category"]]) > 0.75
+    hits = [row["predicted_category"] == row["actual_category"] for row in rows if row["actual_category"]]
+    assert np.mean(hits) > 0.75
 
 
 def test_fair_prices_halve_the_error_of_a_constant_guess(spark, sample):
@@ -67,7 +69,7 @@ def test_stock_out_risks_beat_the_base_rate(spark, sample):
     risks = learning.stock_out_risk(spark, sample)
     facts = STEPS.format(columns="NOT in_stock AS is_out", known="in_stock IS NOT NULL")
     assert_same_rows(rows_of(risks.drop("out_probability")), run_sql(sample, facts))
-    (base,) = run_sql(sample, "SELECT avg((NOT in_stock)::INT) AS rate FROM price_history WHERE scraped_at < '2024-03-01'")
+    (base,) = run_sql(sample, BASE_RATE)
     rows = rows_of(risks)
     chance, outcome = column(rows, "out_probability"), column(rows, "is_out")
     assert 0 <= chance.min() and chance.max() <= 1
@@ -94,7 +96,8 @@ def test_segments_are_tight_clusters_of_exact_traits(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("model", "prediction"), [(forecasts.forecast_prices, "predicted_price"), (forecasts.stock_out_risk, "out_probability")]
+    ("model", "prediction"),
+    [(forecasts.forecast_prices, "predicted_price"), (forecasts.stock_out_risk, "out_probability")],
 )
 def test_a_forecast_ignores_its_own_and_all_later_observations(awkward, tiny_segments, model, prediction):
     prices, from_then_on = awkward.read("price_history"), F.col("scraped_at") >= moment(day(10))
@@ -123,6 +126,7 @@ def test_without_training_rows_listings_get_no_estimates_and_series_keep_their_l
 def test_a_single_training_row_is_enough(spark, awkward):
     products = table(spark, "products", [dict(name="", category_id=1, first_seen_at=day(-99)), dict(name="Lamp")])
     prices = table(spark, "price_history", series([5, 5, 5]))
-    assert listings.predict_categories(products, awkward.read("categories"), LISTINGS_CUTOFF).first() == (2, None, "Audio Gear")
+    predicted = listings.predict_categories(products, awkward.read("categories"), LISTINGS_CUTOFF)
+    assert predicted.first() == (2, None, "Audio Gear")
     assert listings.estimate_fair_prices(products, prices, LISTINGS_CUTOFF).first().estimated_price == pytest.approx(5)
     assert forecasts.stock_out_risk(prices, day(2)).first().out_probability == 0

@@ -11,7 +11,14 @@ from shelftide.sources.store import Store, Write
 from shelftide.sources.tables import DataFolder
 from tests.support import assert_same_rows, day, read_data_folder, rows_of, run_sql, table, values_of
 
-PANELS = ["filter_options", "price_histogram", "category_distribution", "competitor_comparison", "alerts_feed", "run_history"]
+PANELS = [
+    "filter_options",
+    "price_histogram",
+    "category_distribution",
+    "competitor_comparison",
+    "alerts_feed",
+    "run_history",
+]
 
 
 def test_a_refresh_writes_every_panel_and_replaces_the_last(spark, awkward, awkward_dir, store, tmp_path):
@@ -20,7 +27,8 @@ def test_a_refresh_writes_every_panel_and_replaces_the_last(spark, awkward, awkw
         assert_same_rows(rows_of(Store(spark, store.root).read(panel)), run_sql(awkward_dir, plain_sql(panel)))
 
     without_tables = DataFolder(spark, str(tmp_path))
-    assert refresh_dashboard(without_tables, store, {"all": Selection()}, day(30).date()).collect() == [("all", 0, 0, 0, 0)]
+    headline = refresh_dashboard(without_tables, store, {"all": Selection()}, day(30).date())
+    assert headline.collect() == [("all", 0, 0, 0, 0)]
     assert all(store.read(panel).isEmpty() for panel in PANELS)
 
 
@@ -37,12 +45,15 @@ def test_setting_up_again_leaves_tables_untouched_also_under_their_former_name(s
 def test_every_value_survives_the_database(spark, awkward_dir):
     tables = read_data_folder(awkward_dir)
     nulls = {name: sum(value is None for row in tables[name] for value in row.values()) for name in CORE_TABLES}
-    expected = [dict(table_name=name, row_count=len(tables[name]), null_cells=nulls[name], changed_rows=0) for name in nulls]
+    expected = [
+        dict(table_name=name, row_count=len(tables[name]), null_cells=nulls[name], changed_rows=0) for name in nulls
+    ]
     assert_same_rows(rows_of(database_round_trip(spark, awkward_dir)), expected)
 
 
 def test_exporting_again_replaces_and_verification_notices_differences(spark, store):
-    store.commit(Write("append", "categories", table(spark, "categories", [dict(name="a"), dict(name=""), dict(name="c")])))
+    categories = table(spark, "categories", [dict(name="a"), dict(name=""), dict(name="c")])
+    store.commit(Write("append", "categories", categories))
     with embedded_database(spark) as database:
         transfer.export_tables(store, database)
         database.write("categories", table(spark, "categories", [dict(name="a"), dict(name=None)]))
