@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_category, with_competitor, with_product
@@ -52,12 +52,14 @@ def category_distribution(products: DataFrame, categories: DataFrame) -> DataFra
     """Products per category, largest first, with their share of all products that have a category."""
     per_id = products.groupBy("category_id").agg(F.count("*").alias("rows"))
     named = with_category(per_id, categories).where(F.col("category").isNotNull())
-    counts = named.groupBy("category").agg(F.sum("rows").alias("product_count"))
-    # Only one row per category is left to rank.
-    largest_first = Window.orderBy(F.desc("product_count"), "category")
-    everything = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.col("product_count") / F.sum("product_count").over(everything)
-    return counts.withColumns({"product_share": share, "position": F.row_number().over(largest_first)})
+    counts = materialize(named.groupBy("category").agg(F.sum("rows").alias("product_count")))
+    largest_first = OrderedGroups(counts, [], [-F.col("product_count"), "category"])
+    return largest_first.annotate(larger=sum_before(F.lit(1)), catalog=total("product_count")).select(
+        "category",
+        "product_count",
+        (F.col("product_count") / F.col("catalog")).alias("product_share"),
+        (F.col("larger") + 1).cast("int").alias("position"),
+    )
 
 
 def price_histogram(prices: DataFrame, bins: int = 30) -> DataFrame:

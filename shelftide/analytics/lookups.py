@@ -23,13 +23,13 @@ ALL = "All"
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the name of each product's `category`, null if it has none."""
     names = categories.selectExpr("id AS category_id", "name AS category")
-    return products.drop("category").join(names, "category_id", "left")
+    return products.join(names, "category_id", "left")
 
 
 def with_competitor(rows: DataFrame, competitors: DataFrame, how: str = "left") -> DataFrame:
     """Add the `competitor_name` of each row. An inner join drops rows of unknown competitors."""
     names = competitors.selectExpr("id AS competitor_id", "name AS competitor_name")
-    return rows.drop("competitor_name").join(names, "competitor_id", how)
+    return rows.join(names, "competitor_id", how)
 
 
 def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
@@ -45,27 +45,38 @@ class Selection:
     competitors: Sequence[str] = (ALL,)
 
     def products(self, products: DataFrame, categories: DataFrame) -> DataFrame:
-        """The products of the chosen categories, with their `category`."""
-        return _keep(with_category(products, categories), "category", self.categories)
+        """The products of the chosen categories."""
+        return _keep(products, "category_id", categories, self.categories)
 
     def prices(self, prices: DataFrame, competitors: DataFrame) -> DataFrame:
-        """The observations of the chosen competitors, with their `competitor_name`."""
-        return _keep(with_competitor(prices, competitors), "competitor_name", self.competitors)
+        """The observations of the chosen competitors."""
+        return _keep(prices, "competitor_id", competitors, self.competitors)
 
 
-def _keep(rows: DataFrame, name: str, chosen: Sequence[str]) -> DataFrame:
-    return rows if ALL in chosen else rows.where(F.col(name).isin(*chosen))
+def _keep(rows: DataFrame, foreign_key: str, parents: DataFrame, names: Sequence[str]) -> DataFrame:
+    if ALL in names:
+        return rows
+    chosen = parents.where(F.col("name").isin(*names)).select(F.col("id").alias(foreign_key))
+    return rows.join(chosen, foreign_key, "left_semi")
 
 
 def filtered_prices(
     prices: DataFrame, products: DataFrame, categories: DataFrame, competitors: DataFrame, selection: Selection
 ) -> DataFrame:
     """The observations that pass a selection, with product, category and competitor names."""
-    chosen = selection.products(products, categories)
-    named = with_product(selection.prices(prices, competitors), chosen, "sku", "name AS product_name", "category")
-    return named.select(
-        *("id", "product_id", "sku", "product_name", "category", "competitor_name"),
-        *("price", "currency", "in_stock", "scraped_at"),
+    chosen = with_category(selection.products(products, categories), categories)
+    observations = with_competitor(selection.prices(prices, competitors), competitors)
+    return with_product(observations, chosen, "sku", "name AS product_name", "category").select(
+        "id",
+        "product_id",
+        "sku",
+        "product_name",
+        "category",
+        "competitor_name",
+        "price",
+        "currency",
+        "in_stock",
+        "scraped_at",
     )
 
 

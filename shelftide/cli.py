@@ -24,6 +24,7 @@ from shelftide.schemas import CORE_TABLES
 from shelftide.session import build_session
 from shelftide.sources.database import Database
 from shelftide.sources.records import custom_records
+from shelftide.sources.responses import read_response_folder
 from shelftide.sources.scratch import scratch_scope
 from shelftide.sources.store import Store, open_tables
 from shelftide.sources.tables import read_landed
@@ -79,7 +80,10 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 def load_feeds(spark: SparkSession, args: Namespace) -> bool:
     """Load landed feed payloads, raise alerts and log the runs. Start it again to resume."""
-    payloads = read_landed(spark, args.input, "feed_payloads", args.format)
+    if args.responses:
+        payloads = read_response_folder(spark, args.input)
+    else:
+        payloads = read_landed(spark, args.input, "feed_payloads", args.format)
     report = FeedRun(Store(spark, args.store), payloads, args.source, thresholds=_thresholds(args)).run()
     _show(report.orderBy("is_total", "source"))
     return not report.where("errors > 0").isEmpty()
@@ -210,7 +214,11 @@ def build_parser() -> ArgumentParser:
     start = add(init).add_mutually_exclusive_group()
     start.add_argument("--copy", metavar="FOLDER", help="copy the tables of a data folder or store")
     start.add_argument("--link", metavar="FOLDER", help="start from those tables where they lie")
-    add(load_feeds, landed, alerting).add_argument("--source", action="append", help="load only these sources")
+    command = add(load_feeds, landed, alerting)
+    command.add_argument("--source", action="append", help="load only these sources")
+    command.add_argument(
+        "--responses", action="store_true", help="the input is raw files under batch_id=*/source=*/feed_format=*"
+    )
     add(load_catalogs, alerting).add_argument("folder")
     add(load_records, landed, alerting)
     add(upsert_products, landed).add_argument("--rule", choices=UPSERT_RULES, default="shallow")

@@ -1,8 +1,10 @@
 """Deciding which listings are the same article, from names, attributes and prices together.
 
-Listings that share a code, a model number or a name are each compared with the first of them, and
-similar names with each other. Every comparison adds up evidence for and against. Accepted links
-are closed into groups, so two listings may be one article without having been compared.
+Listings that share a code, a model number or a name form a block. Comparing all pairs of a block
+would be quadratic, so each listing is compared with the block's first one and with its neighbour
+when like is sorted next to like. Similar names are compared too. Every comparison adds up evidence
+for and against, and accepted links are closed into groups, so two listings can be one article
+without having been compared.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from shelftide.matching.codes import CODE_ATTRIBUTES, blocks_of, group_products,
 from shelftide.matching.names import distinct_names, similar_names
 from shelftide.operators.graphs import star_edges
 from shelftide.operators.medians import typical_prices
-from shelftide.operators.rows import union_all
+from shelftide.operators.ordered import OrderedGroups, previous
+from shelftide.operators.rows import spread, union_all
 from shelftide.sources.scratch import materialize
 
 # Points if a field agrees and if it conflicts; none if either side lacks it. Shops issue codes of
@@ -72,15 +75,22 @@ def match_score(one: Column, other: Column) -> Column:
     return sum(F.coalesce(value, F.lit(0.0)) for value in points)
 
 
-def scored_links(profiles: DataFrame) -> DataFrame:
-    """The candidate links `a`, `b` between listings, each with its `score`."""
-    keys = {name: F.col(name) for name in (*CODE_ATTRIBUTES, "model")}
-    keys["name"] = F.nullif(F.array_join("words", " "), F.lit(""))
-    # Makers reuse each other's model numbers, and the first listing of a block may be the odd one.
-    keys["brand_and_model"] = F.concat("brand", F.lit(" "), "model")
+def candidate_links(profiles: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` of listings that are worth comparing."""
+    name = F.nullif(F.array_join("words", " "), F.lit(""))
+    keys = {**{field: F.col(field) for field in (*CODE_ATTRIBUTES, "model")}, "name": name}
+    likeness = F.struct("model", "brand", name, "typical_price").alias("likeness")
+    members = materialize(blocks_of(profiles, keys, likeness))
+    neighbours = OrderedGroups(members, ["block"], ["likeness", "node"]).annotate(a=previous("node"))
+    chains = neighbours.where(F.col("a").isNotNull()).select("a", F.col("node").alias("b"))
     names = materialize(distinct_names(profiles.where(F.size("words") > 0)))
-    candidates = union_all([star_edges(blocks_of(profiles, keys)), similar_names(names)])
-    links = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    candidates = union_all([star_edges(members), chains, similar_names(names)])
+    return candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def scored_links(profiles: DataFrame) -> DataFrame:
+    """The candidate links, each with its `score`."""
+    links = spread(materialize(candidate_links(profiles)))
     for end in ("a", "b"):
         links = links.join(profiles.select(F.col("id").alias(end), F.struct("*").alias(f"profile_{end}")), end)
     return links.select("a", "b", match_score(F.col("profile_a"), F.col("profile_b")).alias("score"))

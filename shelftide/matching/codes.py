@@ -26,10 +26,10 @@ def product_codes() -> dict[str, Column]:
     return {name: F.when(code.rlike("[^0 ]"), code) for name, code in codes.items()}
 
 
-def blocks_of(products: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+def blocks_of(products: DataFrame, keys: Mapping[str, Column], *carried: Column) -> DataFrame:
     """Each product id as `node`, once per key that it has. Keys of different kinds never meet."""
     blocks = (F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items())
-    members = products.select(F.col("id").alias("node"), F.explode(F.array(*blocks)).alias("block"))
+    members = products.select(F.col("id").alias("node"), F.explode(F.array(*blocks)).alias("block"), *carried)
     return members.where(F.col("block.key").isNotNull())
 
 

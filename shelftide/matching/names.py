@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import text
-from shelftide.operators.rows import spread, union_all
+from shelftide.operators.rows import computed_once, spread, union_all
 from shelftide.sources.scratch import materialize
 
 # Short names meet on up to four words. Long ones meet on two, since they have far more combinations.
@@ -58,10 +58,12 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     longer = side("longer", share, _at_least(share, length) <= SHORT_NAME_WORDS)
     comparable = F.col("shorter.length") >= _at_least(share, F.col("longer.length"))
     pairs = shorter.join(longer, "signature").where((F.col("shorter") < F.col("longer")) & comparable)
-    pairs = pairs.selectExpr("shorter.name_id AS a", "longer.name_id AS b").distinct()
+    pairs = spread(pairs.selectExpr("shorter.name_id AS a", "longer.name_id AS b").distinct())
     for end in ("a", "b"):
         pairs = pairs.join(names.selectExpr(f"name_id AS {end}", f"words AS words_{end}"), end)
-    common, either = F.size(F.array_intersect("words_a", "words_b")), F.size(F.array_union("words_a", "words_b"))
+    pairs = computed_once(pairs, common=F.size(F.array_intersect("words_a", "words_b")))
+    common = F.col("common")
+    either = F.size("words_a") + F.size("words_b") - common
     return pairs.where(common >= _at_least(share, either)).select("a", "b", (common / either).alias("similarity"))
 
 
@@ -109,11 +111,11 @@ def similar_products(products: DataFrame, threshold: float = 0.8) -> DataFrame:
     repeated = names.where(F.col("products") > 1).selectExpr("name_id AS a", "name_id AS b", "1.0D AS similarity")
     links = union_all([similar_names(names, threshold), repeated])
     partitions = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = ["a", "b"]
+    tile_key = ["a", "b"]
     for end in ("a", "b"):
-        spread.append(f"tile_{end}")
+        tile_key.append(f"tile_{end}")
         members = tiles.selectExpr(f"name_id AS {end}", f"tile AS tile_{end}", f"ids AS ids_{end}")
-        links = links.join(members, end).repartition(partitions, *spread)
+        links = links.join(members, end).repartition(partitions, *tile_key)
     pairs = links.withColumn("one", F.explode("ids_a")).withColumn("other", F.explode("ids_b"))
     return pairs.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("product_id_a"), F.greatest("one", "other").alias("product_id_b"), "similarity"

@@ -57,7 +57,10 @@ def history_around(history: DataFrame, batch: DataFrame) -> DataFrame:
     spans = materialize(spans.agg(F.min("scraped_at").alias("_from"), F.max("scraped_at").alias("_to")))
     nearby = history.join(spans, list(SERIES)).where(F.col("scraped_at") <= F.col("_to"))
     slot = F.when(F.col("scraped_at") >= F.col("_from"), F.col("scraped_at")).alias("_slot")
-    return nearby.groupBy(*SERIES, slot).agg(*newest_values("scraped_at", "price", "in_stock")).drop("_slot")
+    # Grouping on the join's own columns would keep its partitions, and Spark would not split a hot one.
+    slots = nearby.groupBy(F.struct(*SERIES).alias("_series"), slot)
+    values = ["scraped_at", "price", "in_stock"]
+    return slots.agg(*newest_values(*values)).select("_series.*", *values)
 
 
 def with_last_stored_price(updates: DataFrame, history: DataFrame) -> DataFrame:

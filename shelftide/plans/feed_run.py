@@ -3,7 +3,8 @@
 A run is the payloads of one source in one batch of the collector. The job has three steps of one
 commit each. Every step reads what is left to do from the store, so after a stop the job is simply
 started again. Each handled payload gets a receipt in the same commit as its data; that is why
-none is loaded twice, and why a page that lands days late adds to its run.
+none is loaded twice, and why a page that lands days late adds to its run. If that late page
+is unreadable, the run turns to failed but keeps what it has loaded.
 """
 
 from __future__ import annotations
@@ -132,9 +133,7 @@ class FeedRun:
     def load(self) -> None:
         """Store the products, prices, alerts, rejects and receipts of all unhandled payloads."""
         with scratch_scope():
-            writes = prepare_payloads(
-                self._store, self._payloads, self._adapters, self._thresholds, whole_runs=True
-            )
+            writes = prepare_payloads(self._store, self._payloads, self._adapters, self._thresholds, whole_runs=True)
             self._store.commit(*writes)
 
     def close_runs(self) -> DataFrame:

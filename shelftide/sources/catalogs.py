@@ -10,12 +10,11 @@ from shelftide.operators.rows import computed_once, spread
 from shelftide.schemas import DEFAULT_CURRENCY, TIME
 from shelftide.sources.feeds import WHOLE_DOCUMENT, member, text_member
 from shelftide.sources.filesystem import Folder
+from shelftide.sources.responses import file_number, file_time
 
 MANIFEST = "_manifest/files"
 MANIFEST_COLUMNS = f"file_id bigint, file_name string, loaded_at {TIME}, sha256 string"
 
-_IDS_PER_MILLISECOND = 1_000_000
-
 
 def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
     """Each file of a folder as a row of `file_id`, `file_name`, `loaded_at` and `body`.
@@ -25,12 +24,10 @@ def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     folder = Folder(spark, path).require()
     files = spark.read.schema("body string").text(folder.uri, wholetext=True, recursiveFileLookup=True)
-    modified = F.col("_metadata.file_modification_time")
-    spread = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_IDS_PER_MILLISECOND))
     files = files.select(
-        (F.unix_millis(modified) * _IDS_PER_MILLISECOND + spread).alias("file_id"),
+        file_number().alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("loaded_at"),
+        file_time().alias("loaded_at"),
         "body",
     )
     if not folder.exists(MANIFEST):

@@ -14,10 +14,13 @@ from shelftide.sources.catalogs import read_catalog_folder
 from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
 from shelftide.sources.filesystem import Folder
 from shelftide.sources.records import custom_records
+from shelftide.sources.responses import read_response_folder
 from shelftide.sources.store import Store
 from tests.brute_force import loads as by_hand
 from tests.support import assert_same_rows, day, read_data_folder, rows_of, table, values_of
 
+MARCH_FIRST = 1_709_251_200
+
 
 def scraped(spark, *records):
     usual = dict(source="Quibbet", scraped_at=day(0), source_id="1", name="Lamp", price=100.0)
@@ -129,12 +132,23 @@ def test_a_new_feed_shape_needs_only_an_adapter(spark, store):
 
 
 def test_catalog_files_without_a_manifest_are_ordered_and_dated_by_modification_time(spark, tmp_path):
-    march_first = 1_709_251_200
     for name, days in [("a.json", 1), ("b.json", 0)]:
         (tmp_path / name).write_text("{\n}")
-        os.utime(tmp_path / name, (0, march_first + days * 86_400))
+        os.utime(tmp_path / name, (0, MARCH_FIRST + days * 86_400))
     files = read_catalog_folder(spark, str(tmp_path))
     assert values_of(files, "file_name", "loaded_at", "body", by="file_id") == [
         ("b.json", day(0), "{\n}"),
         ("a.json", day(1), "{\n}"),
     ]
+
+
+def test_raw_responses_take_their_run_from_the_folder_names(spark, tmp_path):
+    page = tmp_path / "batch_id=7" / "source=Brimlow Mart" / "feed_format=flat" / "1.json"
+    page.parent.mkdir(parents=True)
+    page.write_text(flat_body(5, 6))
+    os.utime(page, (0, MARCH_FIRST))
+    records = feed_records(read_response_folder(spark, str(tmp_path)))
+    assert values_of(records, "batch_id", "source", "scraped_at", "price", by="position") == [
+        (7, "Brimlow Mart", day(0), 5),
+        (7, "Brimlow Mart", day(0), 6),
+    ]

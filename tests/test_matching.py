@@ -58,6 +58,7 @@ def test_names_attributes_and_prices_decide_together(spark):
         ("Plain Oak Reading Lamp", dict(material="Oak"), 20),
         ("Plain Oak Reading Lamp New", dict(material="Oak"), 21),
         ("Plain Oak Reading Lamp", dict(material="Oak"), 200),
+        ("Plain Oak Reading Lamp", dict(material="Oak"), 210),
     ]
     products = [
         dict(name=name, attributes=json.dumps(traits), source_competitor_id=source)
@@ -65,8 +66,8 @@ def test_names_attributes_and_prices_decide_together(spark):
     ]
     prices = [row for number, listing in enumerate(listings, start=1) for row in series([listing[2]], number)]
     articles = match_articles(table(spark, "products", products), table(spark, "price_history", prices))
-    assert values_of(articles, "article_id", by="product_id") == [1, 1, 3, 4, 5, 6, 6, 8]
-    assert values_of(articles, "source_count", by="product_id") == [2, 2, 1, 1, 1, 2, 2, 1]
+    assert values_of(articles, "article_id", by="product_id") == [1, 1, 3, 4, 5, 6, 6, 8, 8]
+    assert values_of(articles, "source_count", by="product_id") == [2, 2, 1, 1, 1, 2, 2, 2, 2]
 
 
 def test_articles_are_found_when_their_codes_are_held_out(spark, data_root):

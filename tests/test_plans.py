@@ -3,16 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_product
 from shelftide.analytics.monitoring import price_outliers
+from shelftide.operators.series import history_around
 from shelftide.queries import all_queries
 from shelftide.queries.inputs import read_tables
+from shelftide.schemas import SERIES
+from shelftide.sources.scratch import materialize
 from tests.support import plan_of, settings
 
 # Makes the sample tables count as too large to broadcast, and their busiest product as skewed.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -50,8 +55,9 @@ def test_json_is_parsed_once_and_without_python(plan, name):
 
 def test_joins_on_the_product_split_its_partition_when_nothing_can_be_broadcast(spark, data_root):
     prices, products = read_tables(spark, str(data_root / "sf0.01"), "price_history", "products")
-    prices = prices.repartition(16)
+    in_hot_series = {name: F.when(F.col("id") % 3 == 0, 1).otherwise(F.col(name)) for name in SERIES}
+    prices = materialize(prices.withColumns(in_hot_series).repartition(8))
     with settings(spark, AS_IF_HUGE):
-        for joined in (with_product(prices, products, "sku"), price_outliers(prices)):
+        for joined in (with_product(prices, products, "sku"), price_outliers(prices), history_around(prices, prices)):
             joined.collect()
             assert "skew=true" in plan_of(joined)
