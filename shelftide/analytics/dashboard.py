@@ -97,11 +97,10 @@ def competitor_comparison(prices: DataFrame, products: DataFrame, competitors: D
     Each column takes its own last value that is not null, so they may come from different rows.
     Undated rows count as the last, in the order of their ids.
     """
+    order = F.struct(F.col("scraped_at").isNull(), "scraped_at", "id")
 
     def last(name: str) -> Column:
-        known, time = F.col(name).isNotNull(), F.col("scraped_at")
-        undated = F.max_by(name, F.when(known & time.isNull(), F.col("id")))
-        return F.coalesce(undated, F.max_by(name, F.when(known, time))).alias(name)
+        return F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name)
 
     last_known = (
         with_competitor(prices, competitors, "inner")

@@ -32,9 +32,7 @@ def next_price(prices: DataFrame) -> DataFrame:
 
 def competitor_price_rank(prices: DataFrame) -> DataFrame:
     """Rank each product's competitors by their newest price, cheapest first. Ties share a rank."""
-    # A series without any dated row falls back on its last undated one.
-    last_price = F.coalesce(F.max_by("price", "scraped_at"), F.max_by("price", "id"))
-    offers = prices.groupBy(*SERIES).agg(last_price.alias("price"))
+    offers = prices.groupBy(*SERIES).agg(F.max_by("price", F.struct(*TIME_ORDER)).alias("price"))
     # A product now has one row per competitor, however often it was polled.
     return offers.withColumn("price_rank", F.dense_rank().over(Window.partitionBy("product_id").orderBy("price")))
 

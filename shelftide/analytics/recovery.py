@@ -46,7 +46,7 @@ def price_drop_recovery(prices: DataFrame, thresholds: Thresholds = DEFAULT_THRE
         (F.col("size") - F.col("before")).alias("rows_left"),
         to_micros("scraped_at").alias("at"),
         to_cents(price).alias("cents"),
-        F.when(is_drop(old_price, price, thresholds), to_cents(old_price)).alias("fell_from"),
+        F.when((price < old_price) & is_drop(old_price, price, thresholds), to_cents(old_price)).alias("fell_from"),
         to_cents(price).alias("lowest"),
     )
     if series.is_split:

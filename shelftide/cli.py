@@ -150,7 +150,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def publish_reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the standard price reports."""
-    _show(publishing.publish_reports(open_tables(spark, args.store), Store(spark, args.output), args.as_of))
+    tables, output = open_tables(spark, args.store), Store(spark, args.output)
+    _show(publishing.publish_reports(tables, output, args.as_of))
+    if args.views_in:
+        publishing.expose_as_views(output, args.views_in)
 
 
 def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +161,8 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     selections = {"all": Selection(), "chosen": Selection(args.category or [ALL], args.competitor or [ALL])}
     tables, output = open_tables(spark, args.store), Store(spark, args.output)
     _show(publishing.refresh_dashboard(tables, output, selections, args.as_of))
+    if args.views_in:
+        publishing.expose_as_views(output, args.views_in)
 
 
 def export_db(spark: SparkSession, args: Namespace) -> bool:
@@ -195,6 +200,7 @@ def build_parser() -> ArgumentParser:
     alerting.add_argument("--increase-pct", type=float, default=DEFAULT_THRESHOLDS.increase_pct)
     published.add_argument("output", help="root folder of the published tables")
     published.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    published.add_argument("--views-in", metavar="DATABASE", help="also keep a catalog view of each table there")
     database.add_argument("url", help="JDBC address")
     database.add_argument("--options", type=Path, help="JSON file with JDBC options such as user and password")
     database.add_argument("--connections", type=int, default=Database.connections)

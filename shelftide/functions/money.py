@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ def two_places(value: ColumnOrName, as_type: str = MONEY) -> Column:
     """Round a double's exact binary value to two places, ties to even; null if it does not fit.
 
     `round` and `bround` work on the shortest decimal spelling instead and turn 2.675 into 2.68,
-    although that double lies below the tie.
+    although that double lies below the tie. Scaling by 100 can land on a tie but never cross one, so
+    only ties need the slow, exact `format_number`.
     """
-    return F.call_function("format_number", column(value), F.lit("0.00")).try_cast(as_type)
+    hundredths = column(value) * 100
+    nearest = F.rint(hundredths)
+    exact = F.call_function("format_number", column(value), F.lit("0.00")).try_cast(as_type)
+    return F.when(F.abs(hundredths - nearest) == 0.5, exact).otherwise(from_cents(nearest.try_cast("bigint"), as_type))
 
 
 def clean_price(price: ColumnOrName) -> Column:
@@ -26,9 +32,7 @@ def clean_price(price: ColumnOrName) -> Column:
 def percent_change(old: ColumnOrName, new: ColumnOrName) -> Column:
     """The change from `old` to `new` in percent, to two places; null if `old` is null or 0."""
     old, new = column(old).cast("double"), column(new).cast("double")
-    change = two_places((new - old) / old * 100, PERCENT)
-    # Most consecutive prices are equal, and those need no rounding.
-    return F.when(old != 0, F.when(old == new, F.lit(0).cast(PERCENT)).otherwise(change))
+    return two_places(F.try_divide(new - old, old) * 100, PERCENT)
 
 
 def to_cents(price: ColumnOrName) -> Column:
@@ -36,9 +40,9 @@ def to_cents(price: ColumnOrName) -> Column:
     return (column(price) * 100).cast("bigint")
 
 
-def from_cents(cents: ColumnOrName) -> Column:
-    """The inverse of `to_cents`."""
-    return (column(cents).cast("decimal(10,0)") / 100).cast(MONEY)
+def from_cents(cents: ColumnOrName, as_type: str = MONEY) -> Column:
+    """The inverse of `to_cents`; null if the amount does not fit."""
+    return (column(cents) * Decimal("0.01")).try_cast(as_type)
 
 
 def mean_price(total: ColumnOrName, count: ColumnOrName) -> Column:

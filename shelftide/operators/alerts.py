@@ -44,7 +44,7 @@ def stock_alert(was_in_stock: Column, in_stock: Column) -> Column:
 
 def is_drop(old_price: Column, price: Column, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """Whether the move between two prices raises a drop alert."""
-    return (price < old_price) & (percent_change(old_price, price) <= -thresholds.drop_pct)
+    return percent_change(old_price, price) <= -thresholds.drop_pct
 
 
 def classify_changes(pairs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -77,3 +77,11 @@ def refresh_dashboard(tables: Tables, output: Store, selections: Mapping[str, Se
     }
     _publish(output, panels)
     return output.read("headline_figures")
+
+
+def expose_as_views(output: Store, database: str) -> None:
+    """Point a catalog view at the current folder of each published table, so that tools see fixed names."""
+    for name in output.table_names():
+        (folder,) = output.locate(name)["folders"]
+        files = "parquet.`" + folder.replace("`", "``") + "`"
+        output.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {files}")

@@ -62,6 +62,10 @@ class Store:
         if newest := self._folder.last_name("_versions/*.json"):
             self._state = json.loads(self._folder.read_text(f"_versions/{newest}"))
 
+    def table_names(self) -> list[str]:
+        """The names of all tables that were written or linked."""
+        return sorted(self._state["tables"])
+
     def found_as(self, name: str) -> str | None:
         """The name under which a table is stored, which may be its former one; None if it is missing."""
         return next((found for found in names_of(name) if found in self._state["tables"]), None)

@@ -40,6 +40,12 @@ def awkward_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("awkward"), AwkwardData(seed=1).tables())
 
 
+@pytest.fixture(params=["awkward", "sf0.01"])
+def folder(request, awkward_dir, data_root):
+    """The awkward data, and then a sample data set."""
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+
+
 @pytest.fixture
 def tiny_segments(spark):
     """Cut every group of more than a dozen rows, as would happen to huge ones."""

@@ -25,6 +25,13 @@ def test_volatility_needs_more_than_ten_prices_and_ties_exactly(spark):
     assert ranked[0].price_volatility == ranked[1].price_volatility
 
 
+def test_the_higher_id_is_the_later_of_two_rows_with_one_time(spark, awkward):
+    prices = table(spark, "price_history", series([5, 7, 6], scraped_at=[day(0)] * 3, id=[1, 3, 2]))
+    comparison = dashboard.competitor_comparison(prices, awkward.read("products"), awkward.read("competitors"))
+    assert history.competitor_price_rank(prices).first().price == comparison.first().price == 7
+    assert values_of(history.price_changes(prices), "previous_price", by="id") == [None, 5, 6]
+
+
 def test_streaks_end_at_their_last_observation(spark):
     prices = table(spark, "price_history", series([5] * 5, in_stock=[True, False, False, True, False]))
     streaks = spells.out_of_stock_streaks(prices)
@@ -110,8 +117,7 @@ def test_statements_cannot_write(awkward, statement):
         run_statement(awkward, statement)
 
 
-def test_approximate_quartiles_are_real_prices_within_one_percent_of_rank(spark, data_root):
-    folder = str(data_root / "sf0.01")
+def test_approximate_quartiles_are_real_prices_within_one_percent_of_rank(spark, folder):
     prices = defaultdict(list)
     for row in run_sql(folder, "SELECT category_id, price FROM price_history JOIN products p ON p.id = product_id"):
         prices[row["category_id"]].append(row["price"])
@@ -124,8 +130,7 @@ def test_approximate_quartiles_are_real_prices_within_one_percent_of_rank(spark,
             assert sum(price <= boundary for price in prices[category_id]) >= (share - 0.01) * size
 
 
-def test_approximate_distinct_counts_are_within_five_percent(spark, data_root):
-    folder = str(data_root / "sf0.1")
+def test_approximate_distinct_counts_are_within_five_percent(spark, folder):
     statement = """
         SELECT competitor_id, date_trunc('month', scraped_at)::DATE AS month, count(*), count(DISTINCT product_id)
         FROM price_history WHERE scraped_at IS NOT NULL GROUP BY CUBE (competitor_id, month)
@@ -138,3 +143,9 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, data_root):
         assert level == levels[shop is not None, month is not None]
         assert rows == exact[shop, month][0]
         assert estimate == pytest.approx(exact[shop, month][1], rel=0.05, abs=2)
+
+
+def test_distinct_counts_stay_close_when_the_sketches_are_full(spark):
+    many = spark.range(500_000).selectExpr("id AS product_id", "id % 2 AS competitor_id", "localtimestamp() scraped_at")
+    for row in aggregates.approx_distinct_products(many).collect():
+        assert row.distinct_products == pytest.approx(row.observation_count, rel=0.05)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelftide.functions import dates, documents, money, text
+from shelftide.schemas import PERCENT
 from tests.brute_force.catalog import patched
 from tests.brute_force.values import dumps, two_places
 
@@ -79,6 +80,12 @@ def test_every_three_decimal_price_rounds_as_python_does(apply):
     assert apply(money.clean_price, prices) == [two_places(price) for price in prices]
 
 
+@few_batches
+@given(st.lists(st.floats(-1e12, 1e12), min_size=50))
+def test_any_percentage_rounds_as_python_does(apply, values):
+    assert apply(lambda value: money.two_places(value, PERCENT), values) == [two_places(value) for value in values]
+
+
 def test_cents_and_micros_convert_back_exactly(apply):
     prices = [Decimal("0.01"), Decimal("-3.10"), Decimal("99999999.99")]
     times = [datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2024, 3, 31, 2, 30)]

@@ -1,5 +1,7 @@
 """Accuracy on held-out rows, and proof that the held-out rows do not leak into predictions."""
 
+from functools import cache
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,33 @@ TYPICAL_PRICES = """
     GROUP BY p.id, first_seen_at HAVING coalesce(first_seen_at < '2024-01-01' AND typical_price > 0, false) = {training}
 """
 
+# Each model's result without its last column, the prediction.
+FACTS = {
+    "category_prediction": """
+        SELECT p.id AS product_id, nullif(c.name, 'Uncategorized') AS actual_category
+        FROM products p LEFT JOIN categories c ON c.id = category_id
+        WHERE actual_category IS NULL OR first_seen_at IS NULL OR first_seen_at >= '2024-01-01'
+    """,
+    "fair_price_estimate": TYPICAL_PRICES.format(training=False),
+    "next_price_forecast": STEPS.format(
+        columns="lag(price) OVER series AS previous_price, price AS actual_price", known="price > 0"
+    ),
+    "stock_out_risk": STEPS.format(columns="NOT in_stock AS is_out", known="in_stock IS NOT NULL"),
+    "price_behavior_segments": """
+        SELECT product_id, competitor_id, avg((price <> old_price)::INT) AS change_rate,
+               if(avg(price) > 0, least(stddev_pop(price) / avg(price), 1), 0) AS variation,
+               avg((in_stock IS FALSE)::INT) AS out_share
+        FROM (SELECT *, lag(price) OVER (PARTITION BY product_id, competitor_id ORDER BY scraped_at) AS old_price
+              FROM price_history WHERE scraped_at IS NOT NULL)
+        GROUP BY ALL HAVING count(*) > 10
+    """,
+}
+
+
+@pytest.fixture(scope="module")
+def predicted(spark):
+    return cache(lambda name, folder: rows_of(getattr(learning, name)(spark, folder)))
+
 
 @pytest.fixture(scope="module")
 def sample(data_root):
@@ -34,17 +63,22 @@ def column(rows, name):
     return np.array([float(row[name]) for row in rows])
 
 
-def test_categories_are_mostly_right(spark, sample):
-    rows = rows_of(learning.category_prediction(spark, sample))
-    assert not {None, "Uncategorized"} & {row["predicted_category"] for row in rows}
+@pytest.mark.parametrize("name", FACTS)
+def test_rows_and_facts_are_exact_and_every_row_gets_a_prediction(predicted, folder, name):
+    rows = predicted(name, folder)
+    assert_same_rows([dict([*row.items()][:-1]) for row in rows], run_sql(folder, FACTS[name]))
+    assert rows and all([*row.values()][-1] is not None for row in rows)
+
+
+def test_categories_are_mostly_right(predicted, sample):
+    rows = predicted("category_prediction", sample)
+    assert "Uncategorized" not in {row["predicted_category"] for row in rows}
     hits = [row["predicted_category"] == row["actual_category"] for row in rows if row["actual_category"]]
     assert np.mean(hits) > 0.75
 
 
-def test_fair_prices_halve_the_error_of_a_constant_guess(spark, sample):
-    estimates = learning.fair_price_estimate(spark, sample)
-    assert_same_rows(rows_of(estimates.drop("estimated_price")), run_sql(sample, TYPICAL_PRICES.format(training=False)))
-    rows = rows_of(estimates.dropna())
+def test_fair_prices_halve_the_error_of_a_constant_guess(predicted, sample):
+    rows = [row for row in predicted("fair_price_estimate", sample) if row["typical_price"]]
     guess = np.median(column(run_sql(sample, TYPICAL_PRICES.format(training=True)), "typical_price"))
 
     def error(estimate):
@@ -53,11 +87,8 @@ def test_fair_prices_halve_the_error_of_a_constant_guess(spark, sample):
     assert error(column(rows, "estimated_price")) <= error(guess) / 2
 
 
-def test_price_forecasts_beat_repeating_the_last_price(spark, sample):
-    forecast = learning.next_price_forecast(spark, sample)
-    facts = STEPS.format(columns="lag(price) OVER series AS previous_price, price AS actual_price", known="price > 0")
-    assert_same_rows(rows_of(forecast.drop("predicted_price")), run_sql(sample, facts))
-    rows = rows_of(forecast)
+def test_price_forecasts_beat_repeating_the_last_price(predicted, sample):
+    rows = predicted("next_price_forecast", sample)
 
     def error(name):
         return np.mean(np.log(column(rows, name) / column(rows, "actual_price")) ** 2)
@@ -65,29 +96,16 @@ def test_price_forecasts_beat_repeating_the_last_price(spark, sample):
     assert error("predicted_price") < 0.9 * error("previous_price")
 
 
-def test_stock_out_risks_beat_the_base_rate(spark, sample):
-    risks = learning.stock_out_risk(spark, sample)
-    facts = STEPS.format(columns="NOT in_stock AS is_out", known="in_stock IS NOT NULL")
-    assert_same_rows(rows_of(risks.drop("out_probability")), run_sql(sample, facts))
+def test_stock_out_risks_beat_the_base_rate(predicted, sample):
+    rows = predicted("stock_out_risk", sample)
     (base,) = run_sql(sample, BASE_RATE)
-    rows = rows_of(risks)
     chance, outcome = column(rows, "out_probability"), column(rows, "is_out")
     assert 0 <= chance.min() and chance.max() <= 1
     assert np.mean((chance - outcome) ** 2) <= 0.7 * np.mean((base["rate"] - outcome) ** 2)
 
 
-def test_segments_are_tight_clusters_of_exact_traits(spark, sample):
-    traits = """
-        SELECT product_id, competitor_id, avg((price <> old_price)::INT) AS change_rate,
-               if(avg(price) > 0, least(stddev_pop(price) / avg(price), 1), 0) AS variation,
-               avg((in_stock IS FALSE)::INT) AS out_share
-        FROM (SELECT *, lag(price) OVER (PARTITION BY product_id, competitor_id ORDER BY scraped_at) AS old_price
-              FROM price_history WHERE scraped_at IS NOT NULL)
-        GROUP BY ALL HAVING count(*) > 10
-    """
-    segmented = learning.price_behavior_segments(spark, sample)
-    assert_same_rows(rows_of(segmented.drop("segment")), run_sql(sample, traits))
-    rows = rows_of(segmented)
+def test_segments_are_tight_clusters(predicted, sample):
+    rows = predicted("price_behavior_segments", sample)
     points, segment = np.column_stack([column(rows, name) for name in TRAITS]), column(rows, "segment").astype(int)
     assert set(segment) == set(range(5))
     centres = np.array([points[segment == number].mean(axis=0) for number in range(5)])
@@ -95,6 +113,23 @@ def test_segments_are_tight_clusters_of_exact_traits(spark, sample):
     assert ((points - centres[segment]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_listing_models_ignore_the_categories_and_prices_that_they_predict(awkward):
+    products, categories, prices = map(awkward.read, ["products", "categories", "price_history"])
+    newer = [row.id for row in products.where(F.col("first_seen_at") >= moment(LISTINGS_CUTOFF)).collect()]
+
+    def altered(rows, product_id, name):
+        return rows.withColumn(name, F.when(F.col(product_id).isin(newer), 2).otherwise(F.col(name)))
+
+    def suggestions(catalog):
+        return rows_of(listings.predict_categories(catalog, categories, LISTINGS_CUTOFF).drop("actual_category"))
+
+    def estimates(history):
+        return rows_of(listings.estimate_fair_prices(products, history, LISTINGS_CUTOFF).drop("typical_price"))
+
+    assert_same_rows(suggestions(altered(products, "id", "category_id")), suggestions(products))
+    assert_same_rows(estimates(altered(prices, "product_id", "price")), estimates(prices))
+
+
 @pytest.mark.parametrize(
     ("model", "prediction"),
     [(forecasts.forecast_prices, "predicted_price"), (forecasts.stock_out_risk, "out_probability")],

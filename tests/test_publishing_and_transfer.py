@@ -2,7 +2,7 @@
 
 from shelftide.analytics.lookups import Selection
 from shelftide.plans import transfer
-from shelftide.plans.publishing import refresh_dashboard
+from shelftide.plans.publishing import expose_as_views, refresh_dashboard
 from shelftide.queries import plain_sql
 from shelftide.queries.loads import database_round_trip
 from shelftide.schemas import CORE_TABLES
@@ -32,6 +32,14 @@ def test_a_refresh_writes_every_panel_and_replaces_the_last(spark, awkward, awkw
     assert all(store.read(panel).isEmpty() for panel in PANELS)
 
 
+def test_catalog_views_follow_the_newest_publication(spark, store, tmp_path):
+    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/warehouse'")
+    for size in (3, 2):
+        store.commit(Write("replace", "numbers", spark.range(size)))
+        expose_as_views(store, "reporting")
+        assert spark.table("reporting.numbers").count() == size
+
+
 def test_setting_up_again_leaves_tables_untouched_also_under_their_former_name(spark, awkward, store):
     alerts = awkward.read("price_alerts")
     transfer.import_tables(store, {"price_alerts": alerts}, stored_as={"price_alerts": "alerts"})
