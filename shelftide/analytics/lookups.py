@@ -53,10 +53,14 @@ class Selection:
         return _keep(prices, "competitor_id", competitors, self.competitors)
 
 
+def _is_chosen(name: str, names: Sequence[str]) -> Column:
+    return F.lit(True) if ALL in names else F.col(name).isin(*names)
+
+
 def _keep(rows: DataFrame, foreign_key: str, parents: DataFrame, names: Sequence[str]) -> DataFrame:
     if ALL in names:
         return rows
-    chosen = parents.where(F.col("name").isin(*names)).select(F.col("id").alias(foreign_key))
+    chosen = parents.where(_is_chosen("name", names)).select(F.col("id").alias(foreign_key))
     return rows.join(chosen, foreign_key, "left_semi")
 
 
@@ -64,8 +68,8 @@ def filtered_prices(
     prices: DataFrame, products: DataFrame, categories: DataFrame, competitors: DataFrame, selection: Selection
 ) -> DataFrame:
     """The observations that pass a selection, with product, category and competitor names."""
-    chosen = with_category(selection.products(products, categories), categories)
-    observations = with_competitor(selection.prices(prices, competitors), competitors)
+    chosen = with_category(products, categories).where(_is_chosen("category", selection.categories))
+    observations = with_competitor(prices, competitors).where(_is_chosen("competitor_name", selection.competitors))
     return with_product(observations, chosen, "sku", "name AS product_name", "category").select(
         "id",
         "product_id",

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.operators.rows import flag_unknown
-from shelftide.schemas import (
-    ALERT_TYPES,
-    FOREIGN_KEYS,
-    INPUT_TABLES,
-    OBSERVATION_KEY,
-    RUN_STATUSES,
-    SERIES,
-)
+from shelftide.schemas import ALERT_TYPES, FOREIGN_KEYS, INPUT_TABLES, OBSERVATION_KEY, RUN_STATUSES, SERIES
 from shelftide.sources.quarantine import row_evidence
 from shelftide.sources.scratch import materialize
 from shelftide.sources.tables import Tables
@@ -58,7 +50,7 @@ def _checks(table: str) -> dict[str, Column]:
         **{f"not_null:{name}": F.col(name).isNull() for name in rules.not_null},
         **({"unique": F.col("_first_of_key").isNotNull()} if rules.unique else {}),
         **{f"enum:{name}": ~F.col(name).isin(*values) for name, values in rules.allowed.items()},
-        **{f"foreign_key:{name}": F.col(f"unknown_{name}") for name in _foreign_keys(table)},
+        **{f"foreign_key:{name}": F.col(f"_orphan_{name}") for name in _foreign_keys(table)},
     }
 
 
@@ -68,23 +60,17 @@ def rule_names(table: str) -> list[str]:
 
 
 def find_violations(table: str, rows: DataFrame, parents: Tables) -> DataFrame:
-    """Each offending row, once per rule that it breaks (`reason`), in one pass over the table.
+    """Each offending row, once per rule that it breaks (`reason`).
 
     `violations` counts the row's copies. Under `unique`, the first row of a key is no violation.
+    The bad keys are found first, from aggregates. They are normally few, so whole rows stay in place.
     """
-    row_id = INPUT_TABLES[table].key[0]
-    unique = list(RULES[table].unique)
-    if unique:
-        keys = rows.dropna(subset=unique).groupBy(*unique)
-        keys = keys.agg(F.count("*").alias("_rows"), F.min(row_id).alias("_first_of_key"))
-        rows = rows.join(materialize(keys.where(F.col("_rows") > 1).drop("_rows")), unique, "left")
-    else:
-        rows = rows.withColumn("_first_of_key", F.lit(None).cast("bigint"))
-    for name in _foreign_keys(table):
-        rows = flag_unknown(rows, name, parents.read(_PARENTS[name]))
+    marked = rows if RULES[table].unique else rows.withColumn("_first_of_key", F.lit(None).cast("bigint"))
+    for bad_keys in _bad_keys(table, rows, parents):
+        marked = _mark(marked, materialize(bad_keys))
 
     broken = [F.when(check, rule) for rule, check in _checks(table).items()]
-    findings = rows.where(F.coalesce(*broken).isNotNull()).select(
+    findings = marked.where(F.coalesce(*broken).isNotNull()).select(
         *row_evidence(table), "_first_of_key", F.explode(F.array_compact(F.array(*broken))).alias("reason")
     )
     keeps_the_key = (F.col("reason") == "unique") & (F.col("origin_id") == F.min("_first_of_key"))
@@ -93,3 +79,22 @@ def find_violations(table: str, rows: DataFrame, parents: Tables) -> DataFrame:
         .agg(F.first("content").alias("content"), (F.count("*") - keeps_the_key.cast("int")).alias("violations"))
         .where(F.col("violations") > 0)
     )
+
+
+def _bad_keys(table: str, rows: DataFrame, parents: Tables) -> Iterator[DataFrame]:
+    """The repeated keys and the ids without a parent. The last column of each is a mark."""
+    if unique := list(RULES[table].unique):
+        first = F.min(INPUT_TABLES[table].key[0]).alias("_first_of_key")
+        keys = rows.dropna(subset=unique).groupBy(*unique).agg(F.count("*").alias("_rows"), first)
+        yield keys.where(F.col("_rows") > 1).drop("_rows")
+    for name in _foreign_keys(table):
+        known = parents.read(_PARENTS[name]).select(F.col("id").alias(name))
+        orphans = rows.select(name).dropna().distinct().join(known, name, "left_anti")
+        yield orphans.withColumn(f"_orphan_{name}", F.lit(True))
+
+
+def _mark(rows: DataFrame, bad_keys: DataFrame) -> DataFrame:
+    *key, mark = bad_keys.schema
+    if bad_keys.isEmpty():
+        return rows.withColumn(mark.name, F.lit(None).cast(mark.dataType))
+    return rows.join(bad_keys, [column.name for column in key], "left")

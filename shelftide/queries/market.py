@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftide.analytics import market, monitoring, spells
 from shelftide.operators.prices import first_unseen, screen_price_updates, valid_updates
 from shelftide.queries.inputs import read_table, read_tables
+from shelftide.sources.scratch import materialize
 
 STALE_BEFORE = datetime(2024, 3, 25)
 
@@ -48,7 +49,7 @@ def late_price_alert_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that become wrong or missing once the incoming observations are back-filled."""
     history = read_table(spark, data_dir, "price_history")
     screened = screen_price_updates(*read_tables(spark, data_dir, "price_updates", "products", "competitors"))
-    return monitoring.alert_revisions(history, first_unseen(valid_updates(screened), history))
+    return monitoring.alert_revisions(history, first_unseen(valid_updates(materialize(screened)), history))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:

@@ -34,7 +34,8 @@ class StreamJob:
     ) -> StreamingQuery:
         """Watch a folder at an interval such as "1 minute", or without one take what is there and stop.
 
-        A micro-batch takes all files that have landed, so no file overtakes an earlier one.
+        A micro-batch takes all files that have landed, so no file overtakes an earlier one. Files
+        must appear whole, for example by being renamed into the folder.
         """
         spark = store.spark
         inbox = Folder(spark, inbox).require().uri
