@@ -15,7 +15,7 @@ from shelftide.analytics.lookups import ALL, Selection
 from shelftide.analytics.statements import run_statement
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from shelftide.operators.products import UPSERT_RULES
-from shelftide.plans import loading, maintenance, publishing, transfer
+from shelftide.plans import closing, loading, maintenance, publishing, transfer
 from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
 from shelftide.plans.feed_run import FeedRun
@@ -137,6 +137,11 @@ def check(spark: SparkSession, args: Namespace) -> bool:
     return not report.where("violations > 0").isEmpty()
 
 
+def close_history(spark: SparkSession, args: Namespace) -> None:
+    """Store closing prices, so that later loads need not read the whole price history."""
+    closing.close_history(Store(spark, args.store), args.open_days)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that has gathered many small folders."""
     Store(spark, args.store).compact(args.table)
@@ -235,6 +240,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("condition", help="SQL over the columns of products and category")
     add(detect_alerts, alerting)
     add(check)
+    add(close_history).add_argument("--open-days", type=int, default=closing.OPEN_DAYS)
     add(compact).add_argument("table")
     command = add(stream, landed, alerting)
     command.add_argument("job", choices=_stream_jobs(DEFAULT_THRESHOLDS))

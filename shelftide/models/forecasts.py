@@ -42,12 +42,12 @@ def _with_recent(prices: DataFrame, value: str, count: int) -> DataFrame:
 def _predict_later_rows(
     steps: DataFrame, features: Mapping[str, Column], label: Column, cutoff: datetime, keep: list[Column]
 ) -> DataFrame:
-    """Fit a ridge regression, in one pass, on the rows before the cutoff; add `prediction` to the rest."""
+    """Fit a ridge regression, in one pass, on labelled rows before the cutoff; add `prediction` to later rows."""
     named = [value.cast("double").alias(name) for name, value in {**features, "label": label}.items()]
     examples = materialize(steps.select(*OBSERVATION_KEY, *keep, *named))
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     is_past = F.col("scraped_at") < moment(cutoff)
-    training, later = examples.where(is_past), examples.where(~is_past)
+    training, later = examples.where(is_past & F.col("label").isNotNull()), examples.where(~is_past)
     training_rows = training.count()
     if not training_rows:
         return later.withColumn("prediction", F.lit(0.0))
@@ -58,33 +58,31 @@ def _predict_later_rows(
 def forecast_prices(prices: DataFrame, train_before: datetime) -> DataFrame:
     """Predict each price from `train_before` on, using only earlier observations of its series.
 
-    The model predicts the logarithm of the next move. It learns how far a price returns to the
-    recent median after a slip, a promotion or a rise, and how much of the last move is undone.
+    A forecast starts from the last price, or from the recent median if the last price was a slip.
+    The model learns the move from there: how far a price returns to that median after a promotion
+    or a rise, and how much of the last move is undone. Slips cannot be foreseen, so none is learned.
     """
-    steps = _with_recent(priced(prices), "price", PRICE_MEMORY)
-    last = F.col("recent")[0]
-    ladder, size = F.sort_array("recent"), F.size("recent")
-    middle = sum(F.log(ladder[F.floor(index / 2).cast("int")]) for index in (size - 1, size)) / 2
-    steps = steps.withColumns(
-        {
-            "pull": middle - F.log(last),
-            "undo": F.coalesce(F.log(F.get("recent", 1)) - F.log(last), F.lit(0.0)),
-        }
-    )
-
-    def ordinary(name: str) -> Column:
-        return F.when(F.abs(name) < math.log(SLIP_FACTOR), F.col(name)).otherwise(0.0)
 
+    def move(start: Column, end: Column) -> Column:
+        step = F.log(end) - F.log(start)
+        return F.when(F.abs(step) < math.log(SLIP_FACTOR), step)
+
+    # The median of an odd number of prices is one of them, so a single slip cannot drag it halfway.
+    half = F.floor((F.size("recent") - 1) / 2).cast("int")
+    steps = _with_recent(priced(prices), "price", PRICE_MEMORY)
+    steps = steps.withColumn("median", F.sort_array(F.slice("recent", 1, 2 * half + 1))[half])
+    last, median = F.col("recent")[0], F.col("median")
+    start = F.when(move(last, median).isNull(), median).otherwise(last)
+    pull = F.coalesce(move(last, median), F.lit(0.0))
     features = {
-        "slip": F.col("pull") - ordinary("pull"),
-        "below_median": F.greatest(ordinary("pull"), F.lit(0.0)),
-        "above_median": F.least(ordinary("pull"), F.lit(0.0)),
-        "stale_pull": ordinary("pull") * F.col("staleness"),
-        "last_move": ordinary("undo"),
+        "below_median": F.greatest(pull, F.lit(0.0)),
+        "above_median": F.least(pull, F.lit(0.0)),
+        "stale_pull": pull * F.col("staleness"),
+        "last_move": F.coalesce(move(last, F.get("recent", 1)), F.lit(0.0)),
     }
-    keep = [last.alias("previous_price"), F.col("price").alias("actual_price")]
-    scored = _predict_later_rows(steps, features, F.log("price") - F.log(last), train_before, keep)
-    predicted = (F.col("previous_price") * F.exp("prediction")).alias("predicted_price")
+    keep = [last.alias("previous_price"), F.col("price").alias("actual_price"), start.alias("start")]
+    scored = _predict_later_rows(steps, features, move(start, F.col("price")), train_before, keep)
+    predicted = (F.col("start") * F.exp("prediction")).alias("predicted_price")
     return scored.select(*OBSERVATION_KEY, "previous_price", "actual_price", predicted)
 
 

@@ -12,6 +12,7 @@ from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, alert_row
 from shelftide.operators.cleaning import clean_rows, cleaning_counts, screen_records
 from shelftide.operators.prices import unseen_with_previous
 from shelftide.operators.products import UPSERT_RULES, upserted_products
+from shelftide.plans.closing import history_for
 from shelftide.plans.ids import numbered_write, resolve_ids
 from shelftide.schemas import OBSERVATION_KEY
 from shelftide.session import concurrently
@@ -65,7 +66,7 @@ def prepare_load(store: Store, clean: DataFrame, thresholds: Thresholds = DEFAUL
     observations = records.join(skus.selectExpr("sku", "id AS product_id"), "sku").select(
         *OBSERVATION_KEY, "price", "currency", "in_stock", "sku", "source", "origin_id", "arrival"
     )
-    unseen = unseen_with_previous(observations, store.read("price_history"), "arrival")
+    unseen = unseen_with_previous(observations, history_for(store, clean), "arrival")
     recorded = materialize(classify_changes(unseen, thresholds))
 
     writes = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
 from shelftide.operators.cleaning import RECORD_FIELDS
-from shelftide.operators.rows import computed_once, union_all
+from shelftide.operators.rows import computed_once, spread, union_all
 from shelftide.schemas import DEFAULT_CURRENCY
 
 UNREADABLE_PAYLOAD = "unreadable_payload"
@@ -162,7 +162,7 @@ def feed_items(payloads: DataFrame, feed_format: str, adapter: FeedAdapter) -> D
     An unreadable payload gives one row with a null `position`; only that row keeps the `body`.
     """
     unique = payloads.where(F.col("feed_format") == feed_format).dropDuplicates(["payload_id"])
-    parsed = computed_once(unique, _items=adapter.items(F.col("body")))
+    parsed = computed_once(spread(unique), _items=adapter.items(F.col("body")))
     unreadable = F.col("_items").isNull()
     elements = (
         parsed.where(unreadable | (F.size("_items") > 0))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents
-from shelftide.operators.rows import union_all
+from shelftide.operators.rows import spread, union_all
 from shelftide.sources.catalogs import catalog_records
 from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
 
@@ -16,7 +16,7 @@ from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
 def custom_records(scraped: DataFrame) -> DataFrame:
     """Rows of `scraped_records`, copies once, in the shape that the feed adapters produce."""
     unique = scraped.dropDuplicates(["ingest_seq"]).withColumnRenamed("ingest_seq", "origin_id")
-    return unique.withColumns(
+    return spread(unique).withColumns(
         {
             "origin": F.lit("custom"),
             "position": F.lit(0),

@@ -14,7 +14,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from copy import deepcopy
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,7 +58,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        self._state = {"version": 0, "tables": {}, "highest_ids": {}, "progress": {}}
+        self._state = {"version": 0, "tables": {}, "highest_ids": {}, "notes": {}}
         if newest := self._folder.last_name("_versions/*.json"):
             self._state = json.loads(self._folder.read_text(f"_versions/{newest}"))
 
@@ -100,14 +100,14 @@ class Store:
             known[name] = self.read(name).agg(_highest_id()).first()[0]
         return known[name]
 
-    def progress(self, stream: str) -> int:
-        """The number of the last batch that a stream has committed, or -1."""
-        return self._state["progress"].get(stream, -1)
+    def note(self, key: str, default: Any = None) -> Any:
+        """What a job last noted under a key, such as the number of a stream's last batch."""
+        return self._state["notes"].get(key, default)
 
-    def commit(self, *writes: Write, progress: Mapping[str, int] | None = None) -> dict[str, Written]:
-        """Make all the writes, one per table, visible at once, along with the progress of a stream."""
+    def commit(self, *writes: Write, notes: Mapping[str, Any] | None = None) -> dict[str, Written]:
+        """Make all the writes, one per table, and any small JSON notes visible at once."""
         state = deepcopy(self._state)
-        state["progress"].update(progress or {})
+        state["notes"].update(notes or {})
         results = {}
         for write, written in zip(writes, concurrently(self.spark, self._write_folder, writes)):
             results[write.table] = written

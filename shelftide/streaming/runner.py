@@ -42,9 +42,9 @@ class StreamJob:
         identity = f"{self.name}-{sha256(inbox.encode()).hexdigest()[:12]}"
 
         def commit_batch(batch: DataFrame, number: int) -> None:
-            if number > store.progress(identity):
+            if number > store.note(identity, default=-1):
                 with scratch_scope():
-                    store.commit(*self.step(store, batch), progress={identity: number})
+                    store.commit(*self.step(store, batch), notes={identity: number})
 
         if self.setup:
             self.setup(store)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents
+from shelftide.plans.closing import close_history, history_for
 from shelftide.plans.feed_run import FeedRun, run_ledger
 from shelftide.plans.loading import load_records, stage_records
 from shelftide.queries.loads import feed_run_resume
@@ -15,9 +16,9 @@ from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
 from shelftide.sources.filesystem import Folder
 from shelftide.sources.records import custom_records
 from shelftide.sources.responses import read_response_folder
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, Write
 from tests.brute_force import loads as by_hand
-from tests.support import assert_same_rows, day, read_data_folder, rows_of, table, values_of
+from tests.support import assert_same_rows, day, read_data_folder, rows_of, series, table, values_of
 
 MARCH_FIRST = 1_709_251_200
 
@@ -110,6 +111,24 @@ def test_late_pages_join_their_run_unless_it_has_failed(spark, store, caplog):
     assert "'Nobody'" in caplog.text and "'Zo'" not in caplog.text
 
 
+def test_closing_prices_stand_in_for_old_history_only_while_that_is_safe(spark, store):
+    def write(mode, rows):
+        store.commit(Write(mode, "price_history", table(spark, "price_history", rows)))
+
+    def compared_with(time):
+        batch = table(spark, "price_updates", [dict(scraped_at=time)])
+        return values_of(history_for(store, batch), "price", by="price")
+
+    write("append", [*series([1, 2, 3, 4, 5]), *series([11, 12], product_id=2)])
+    close_history(store, open_days=1)
+    assert compared_with(day(3)) == [3, 4, 5, 12]
+    assert compared_with(day(2.5)) == [1, 2, 3, 4, 5, 11, 12]
+    write("append", series([13], product_id=2, id=[8], scraped_at=[day(1.5)]))
+    assert compared_with(day(9)) == [3, 4, 5, 12, 13]
+    write("upsert", series([0], id=[3], scraped_at=[day(2)]))
+    assert compared_with(day(9)) == [0, 1, 2, 4, 5, 11, 12, 13]
+
+
 def test_a_new_feed_shape_needs_only_an_adapter(spark, store):
     offers = FeedAdapter(
         items=lambda body: documents.at_path(documents.parse(body), "$.offers").try_cast(documents.ARRAY),
