@@ -93,8 +93,8 @@ def source_health(competitors: DataFrame, runs: DataFrame, prices: DataFrame, st
 
 def price_outliers(prices: DataFrame, factor: float = 5, more_than: int = 10) -> DataFrame:
     """Prices at least `factor` times above or below their product's median: probably scraping slips."""
-    judged = (F.col("observation_count") > more_than) & (F.col("median_price") > 0)
-    medians = materialize(median_prices(prices).where(judged).drop("observation_count"))
+    has_a_norm = (F.col("observation_count") > more_than) & (F.col("median_price") > 0)
+    medians = materialize(median_prices(prices).where(has_a_norm).drop("observation_count"))
     price, median, times = F.col("price"), F.col("median_price"), Decimal(str(factor))
     direction = F.when(price >= median * times, "high").when(price * times <= median, "low").alias("direction")
     flagged = prices.join(medians, "product_id").select(
@@ -134,7 +134,7 @@ def alert_revisions(history: DataFrame, late: DataFrame, thresholds: Thresholds
     """The alerts on stored observations that back-filling the `late` ones withdraws, adds or changes.
 
     Only a stored row that directly follows a late one gets a new predecessor, so only those rows
-    are judged twice.
+    are classified twice.
     """
     late = materialize(late.select(*SERIES, "scraped_at", "price", "in_stock"))
     touched = dated(history).join(materialize(late.select(*SERIES).distinct()), list(SERIES), "left_semi")

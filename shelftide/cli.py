@@ -6,8 +6,11 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime, timezone
+from inspect import signature
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +56,13 @@ def _database(args: Namespace) -> Database:
     return Database(args.url, json.loads(args.options.read_text()) if args.options else {}, args.connections)
 
 
+def _like(default: Any, value: Any) -> Any:
+    """A JSON value as the kind of object that it replaces: a date, a time, a selection or thresholds."""
+    if isinstance(default, date):
+        return type(default).fromisoformat(value)
+    return type(default)(**value) if is_dataclass(default) else value
+
+
 def _stream_jobs(thresholds: Thresholds) -> dict[str, StreamJob]:
     jobs = [
         feed_load_job(thresholds=thresholds),
@@ -193,7 +203,10 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
-    _show(all_queries()[args.name](spark, args.store), args.output)
+    function = all_queries()[args.name]
+    defaults = {name: parameter.default for name, parameter in signature(function).parameters.items()}
+    arguments = {name: _like(defaults.get(name), value) for name, value in args.arguments.items()}
+    _show(function(spark, args.store, **arguments), args.output)
 
 
 def build_parser() -> ArgumentParser:
@@ -254,7 +267,9 @@ def build_parser() -> ArgumentParser:
     command = add(sql, result)
     command.add_argument("statement")
     command.add_argument("--values", type=json.loads, help="JSON object for :name markers, or array for ? markers")
-    add(query, result).add_argument("name", choices=all_queries(), metavar="name")
+    command = add(query, result)
+    command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    command.add_argument("--arguments", type=json.loads, default={}, help='JSON such as {"as_of": "2024-04-07"}')
     return parser
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.rows import union_all
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     edges = materialize(edges)
     while not merges or edges.count() > max_local_edges:
         merges.append(materialize(_choose_representatives(edges, salt=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_merge_ends(edges, merges[-1]))
     labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, label bigint")
     for merge in reversed(merges):
         # A label that had no edges in the next pass stands for a finished component.
@@ -53,14 +53,14 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
 
 
 def _choose_representatives(edges: DataFrame, salt: int) -> DataFrame:
-    def ticket(end: str):
+    def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(salt)).alias("draw"), F.col(end).alias("label"))
 
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["label"].alias("label"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         renamed = edges.join(merge.withColumnRenamed("node", end), end)
         edges = renamed.drop(end).withColumnRenamed("label", end)
@@ -96,6 +96,11 @@ def pagerank(
     node_count = nodes.count()
     if node_count > max_local_nodes:
         return _iterate_scores(nodes, edges, node_count, damping)
+    return _solve_scores(nodes, edges, damping)
+
+
+def _solve_scores(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The fixed point of a small graph as one linear system, instead of a hundred passes."""
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -109,8 +114,9 @@ def pagerank(
         scores = np.linalg.solve(system, np.full(len(ids), (1 - damping) / len(ids)))
         yield pa.record_batch({"node": ids, "score": scores})
 
-    mentions = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"))
-    return union_all([edges, mentions]).repartition(1).mapInArrow(solve, "node bigint, score double")
+    # A loop without weight makes every node appear as a source.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight")
+    return union_all([edges, loops]).repartition(1).mapInArrow(solve, "node bigint, score double")
 
 
 def _iterate_scores(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:

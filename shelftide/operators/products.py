@@ -62,8 +62,7 @@ def upserted_products(touched: DataFrame, updates: DataFrame, rule: UpsertRule,
         F.col(order).alias("arrival"),
     )
     # Inside a struct, the stored row's null arrival sorts first instead of being ignored.
-    versions = union_all([spread(touched), incoming])
-    versions = versions.withColumn("arrival", F.struct("arrival", "id"))
+    versions = union_all([spread(touched), incoming]).withColumn("arrival", F.struct("arrival", "id"))
     newest = (*rule.overwrite, "updated_at")
     settled = versions.groupBy("sku").agg(
         *(

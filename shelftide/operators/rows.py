@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +35,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNa
     return _pick_per_key(rows, key, order, F.max_by)
 
 
-def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], pick) -> DataFrame:
+def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], pick: Callable) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in key))
     picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_row"))
     return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))

@@ -53,9 +53,9 @@ def apply_deletes(
             removing["id"] = table
         rows = store.read(table).withColumn("table_name", F.lit(table))
         if removing:
-            judged = with_removal_cause(rows, removing, doomed)
-            removed.append(judged.where(F.col("cause").isNotNull()).select(*_REMOVED.columns))
-            rows = judged.where(F.col("cause").isNull())
+            marked = with_removal_cause(rows, removing, doomed)
+            removed.append(marked.where(F.col("cause").isNotNull()).select(*_REMOVED.columns))
+            rows = marked.where(F.col("cause").isNull())
         if clearing:
             rows = with_cleared_keys(rows, clearing, doomed)
             cleared.append(rows.select("table_name", "id", F.inline("cleared")))

@@ -26,7 +26,7 @@ def product_match_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article that each listing stands for, judged by names, attributes and prices together."""
+    """The article that each listing stands for, decided by names, attributes and prices together."""
     return articles.match_articles(*read_tables(spark, data_dir, "products", "price_history"))
 
 

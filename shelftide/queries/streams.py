@@ -30,8 +30,9 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = store.read("products")
     replay(feed_load_job(), store, read_table(spark, data_dir, "feed_payloads"))
 
-    products = store.read("products")
-    touched = products.where(F.col("updated_at").isNotNull()).join(earlier, ["id", "updated_at"], "left_anti")
+    # A load gives every product that it touches a new updated_at.
+    stamped = store.read("products").where(F.col("updated_at").isNotNull())
+    touched = stamped.join(earlier, ["id", "updated_at"], "left_anti")
     sources = store.read("competitors").selectExpr("id AS source_competitor_id", "name AS source")
     new_prices = store.read("price_history").where(F.col("id") > highest_price)
     return (
