@@ -23,9 +23,9 @@ def daily_avg_price(prices: DataFrame) -> DataFrame:
     )
 
 
-def weekly_avg_price(prices: DataFrame) -> DataFrame:
-    """Mean of the daily means per product and week, so that a busy day weighs no more than others."""
-    weeks = daily_avg_price(prices).groupBy("product_id", year_week("scrape_date").alias("scrape_week"))
+def weekly_avg_price(daily: DataFrame) -> DataFrame:
+    """Mean of the rows of `daily_avg_price` per week, so that a busy day weighs no more than others."""
+    weeks = daily.groupBy("product_id", year_week("scrape_date").alias("scrape_week"))
     return weeks.agg(F.avg("avg_price").alias("avg_weekly_price"))
 
 

@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 from shelftide.analytics.lookups import with_product
 from shelftide.functions.dates import day_of
 from shelftide.functions.money import to_cents
-from shelftide.operators.ordered import OrderedGroups, following, previous, sum_before, total
+from shelftide.operators.ordered import Measure, OrderedGroups, following, previous, sum_before, total
 from shelftide.operators.series import TIME_ORDER, dated, in_time_order, newest_values
 from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
 
-_POINT = ("id", *SERIES, "scraped_at", "price")
+POINT = ("id", *SERIES, "scraped_at", "price")
+ROLLING_LENGTHS = (7, 30)
 
 
 def price_changes(prices: DataFrame) -> DataFrame:
     """Each observation with the previous price of its series and the difference."""
-    paired = in_time_order(prices.select(*_POINT)).annotate(previous_price=previous("price"))
+    return _with_difference(in_time_order(prices.select(*POINT)).annotate(previous_price=previous("price")))
+
+
+def _with_difference(paired: DataFrame) -> DataFrame:
     return paired.withColumn("price_diff", F.col("price") - F.col("previous_price"))
 
 
 def next_price(prices: DataFrame) -> DataFrame:
     """Each observation with the price that came next in its series."""
-    return in_time_order(prices.select(*_POINT)).annotate(next_price=following("price"))
+    return in_time_order(prices.select(*POINT)).annotate(next_price=following("price"))
 
 
 def competitor_price_rank(prices: DataFrame) -> DataFrame:
@@ -37,10 +41,10 @@ def competitor_price_rank(prices: DataFrame) -> DataFrame:
     return offers.withColumn("price_rank", F.dense_rank().over(Window.partitionBy("product_id").orderBy("price")))
 
 
-def top_price_drops(prices: DataFrame, top: int = 10) -> DataFrame:
-    """The largest falls between consecutive observations. A product may appear several times."""
+def top_price_drops(changes: DataFrame, top: int = 10) -> DataFrame:
+    """The largest falls among the rows of `price_changes`. A product may appear several times."""
     order = ["drop_amount", *SERIES, *TIME_ORDER]
-    drops = price_changes(prices).withColumnRenamed("price_diff", "drop_amount").where(F.col("drop_amount") < 0)
+    drops = changes.withColumnRenamed("price_diff", "drop_amount").where(F.col("drop_amount") < 0)
     largest = drops.orderBy(*order).limit(top).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("drops"))
     return largest.select(F.posexplode("drops").alias("index", "drop")).select(
         (F.col("index") + 1).alias("drop_rank"),
@@ -68,13 +72,16 @@ def _tile(before: Column, size: Column, tiles: int) -> Column:
     return (index + 1).cast("int")
 
 
-def rolling_price_averages(prices: DataFrame, lengths: Sequence[int] = (7, 30)) -> DataFrame:
+def rolling_price_averages(prices: DataFrame, lengths: Sequence[int] = ROLLING_LENGTHS) -> DataFrame:
     """Moving averages over each series' last n observations, as `rolling_<n>d_avg`.
 
     They count rows, which are days only for a series that is polled daily. Each is the difference
     of two exact running sums, so a long average costs no more than a short one.
     """
+    return _with_averages(prices, lengths)
+
 
+def _with_averages(prices: DataFrame, lengths: Sequence[int], **measures: Measure) -> DataFrame:
     def averages(rows: DataFrame, series: WindowSpec) -> DataFrame:
         so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         cents = F.sum(to_cents("price")).over(so_far)
@@ -84,7 +91,13 @@ def rolling_price_averages(prices: DataFrame, lengths: Sequence[int] = (7, 30))
             summed = summed.withColumn(f"rolling_{length}d_avg", spent / (F.least("_count", F.lit(length)) * 100))
         return summed.drop("_cents", "_count")
 
-    return in_time_order(prices.select(*_POINT), lookback=max(lengths) - 1).with_frames(averages)
+    return in_time_order(prices.select(*POINT), lookback=max(lengths) - 1).with_frames(averages, **measures)
+
+
+def prices_in_context(prices: DataFrame) -> DataFrame:
+    """The columns of `price_changes`, `next_price` and `rolling_price_averages`, from a single shuffle."""
+    neighbours = dict(previous_price=previous("price"), next_price=following("price"))
+    return _with_difference(_with_averages(prices, ROLLING_LENGTHS, **neighbours))
 
 
 def daily_price_timeline(prices: DataFrame, as_of: date, days_back: int = 30) -> DataFrame:

@@ -136,6 +136,7 @@ def alert_revisions(history: DataFrame, late: DataFrame, thresholds: Thresholds
     Only a stored row that directly follows a late one gets a new predecessor, so only those rows
     are classified twice.
     """
+    late = late.where(F.col("scraped_at") < history.agg(F.max("scraped_at")).scalar())
     late = materialize(late.select(*SERIES, "scraped_at", "price", "in_stock"))
     touched = dated(history).join(materialize(late.select(*SERIES).distinct()), list(SERIES), "left_semi")
     timeline = union_all([touched.select(*SERIES, *TIME_ORDER, "price", "in_stock"), late])

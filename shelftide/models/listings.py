@@ -38,8 +38,8 @@ def _with_terms(products: DataFrame, *extra: Column) -> DataFrame:
         F.concat(F.lit(f"{name}="), F.lower(documents.as_string(F.col("members")[name])))
         for name in DESCRIPTIVE_ATTRIBUTES
     )
-    # A term that every listing has keeps the vocabulary from ever being empty.
-    others = F.array_compact(F.array(*traits, *extra, F.lit("any listing")))
+    # A stand-in for names without words keeps the vocabulary from ever being empty.
+    others = F.array_compact(F.array(*traits, *extra, F.when(F.size(words) == 0, "no words")))
     return with_members(products).withColumn("terms", F.concat(words, others))
 
 

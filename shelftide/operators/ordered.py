@@ -153,10 +153,11 @@ class OrderedGroups:
         narrowed.rows = rows
         return narrowed
 
-    def with_frames(self, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
+    def with_frames(self, compute: Callable[[DataFrame, WindowSpec], DataFrame], **measures: Measure) -> DataFrame:
         """Let `compute` add window columns that look back no further than `lookback` rows.
 
-        Each segment borrows that many rows from the end of the one before it.
+        Each segment borrows that many rows from the end of the one before it. Any measures are added
+        in the same sort.
         """
         rows = self.rows.withColumn("_borrowed", F.lit(False))
         if self.is_split:
@@ -168,7 +169,8 @@ class OrderedGroups:
                 .withColumns({SEGMENT: F.col(SEGMENT) + 1, "_borrowed": F.lit(True)})
             )
             rows = rows.unionByName(tails.drop("_from_end"))
-        return compute(rows, self._window).where(~F.col("_borrowed")).drop(SPLIT, SEGMENT, "_borrowed")
+        framed = compute(rows, self._window).where(~F.col("_borrowed")).drop("_borrowed")
+        return self.narrowed_to(framed).annotate(**measures) if measures else framed.drop(SPLIT, SEGMENT)
 
     def _across(self, measures: Mapping[str, Measure]) -> DataFrame:
         """What each segment of a cut group must know of the others: about MAX_SEGMENTS rows at most."""

@@ -17,36 +17,43 @@ from shelftide.analytics.lookups import Selection
 from shelftide.operators.rows import union_all
 from shelftide.schemas import CORE_TABLES
 from shelftide.session import concurrently
-from shelftide.sources.scratch import scratch_scope
+from shelftide.sources.scratch import materialize, scratch_scope
 from shelftide.sources.store import Store, Write
 from shelftide.sources.tables import Tables
 
 
 def _publish(output: Store, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-    with scratch_scope():
-        output.commit(*concurrently(output.spark, lambda name: Write("replace", name, builders[name]()), builders))
+    output.commit(*concurrently(output.spark, lambda name: Write("replace", name, builders[name]()), builders))
 
 
-def publish_reports(tables: Tables, output: Store, as_of: date) -> DataFrame:
-    """Publish the fourteen price reports, and count the rows and products that each was given."""
+def _price_reports(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     prices, products, categories = map(tables.read, ["price_history", "products", "categories"])
-    reports = {
-        "price_changes": lambda: history.price_changes(prices),
-        "next_price": lambda: history.next_price(prices),
+    # Six reports derive from these two, which saves four shuffles of the history.
+    shared = [history.prices_in_context(prices), aggregates.daily_avg_price(prices)]
+    points, daily = concurrently(tables.spark, materialize, shared)
+    return {
+        "price_changes": lambda: points.select(*history.POINT, "previous_price", "price_diff"),
+        "next_price": lambda: points.select(*history.POINT, "next_price"),
         "competitor_price_rank": lambda: history.competitor_price_rank(prices),
-        "top_price_drops": lambda: history.top_price_drops(prices),
+        "top_price_drops": lambda: history.top_price_drops(points),
         "price_quartiles": lambda: history.price_quartiles(prices, products),
-        "rolling_price_averages": lambda: history.rolling_price_averages(prices),
+        "rolling_price_averages": lambda: points.select(*history.POINT, "rolling_7d_avg", "rolling_30d_avg"),
         "out_of_stock_streaks": lambda: spells.out_of_stock_streaks(prices),
-        "daily_avg_price": lambda: aggregates.daily_avg_price(prices),
-        "weekly_avg_price": lambda: aggregates.weekly_avg_price(prices),
+        "daily_avg_price": lambda: daily,
+        "weekly_avg_price": lambda: aggregates.weekly_avg_price(daily),
         "price_gap": lambda: aggregates.price_gap(prices),
         "most_volatile_products": lambda: aggregates.most_volatile_products(prices),
         "daily_price_timeline": lambda: history.daily_price_timeline(prices, as_of),
         "latest_prices": lambda: lookups.latest_prices(prices),
         "product_summary": lambda: lookups.product_summary(products, categories, prices),
     }
-    _publish(output, reports)
+
+
+def publish_reports(tables: Tables, output: Store, as_of: date) -> DataFrame:
+    """Publish the fourteen price reports, and count the rows and products that each was given."""
+    with scratch_scope():
+        reports = _price_reports(tables, as_of)
+        _publish(output, reports)
     return union_all(
         output.read(name).agg(
             F.lit(name).alias("report"),
@@ -75,7 +82,8 @@ def refresh_dashboard(tables: Tables, output: Store, selections: Mapping[str, Se
         "alerts_feed": lambda: dashboard.alerts_feed(alerts),
         "run_history": lambda: dashboard.run_history(scrape_runs),
     }
-    _publish(output, panels)
+    with scratch_scope():
+        _publish(output, panels)
     return output.read("headline_figures")
 
 

@@ -38,7 +38,7 @@ def competitor_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_price_drops(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The largest price drops between consecutive observations."""
-    return history.top_price_drops(read_table(spark, data_dir, "price_history"), top)
+    return history.top_price_drops(price_changes(spark, data_dir), top)
 
 
 def price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def daily_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the daily means per product and week. Weeks start on Sunday."""
-    return aggregates.weekly_avg_price(read_table(spark, data_dir, "price_history"))
+    return aggregates.weekly_avg_price(daily_avg_price(spark, data_dir))
 
 
 def price_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ WHOLE_DOCUMENT = -1
 # Availability texts of rich feeds, in lower case, that mean a product can be bought.
 AVAILABLE = ("in stock", "low stock")
 
-# Attributes that a rich item supplies as they are: attribute -> (item key, value if it is missing).
-RICH_ATTRIBUTES = {
+# Attributes that the objects of a feed supply as they are: attribute -> (key, value if it is missing).
+FLAT_RATING = {"rating_score": ("rate", 0), "rating_count": ("count", 0)}
+RICH_ITEM = {
     "brand": ("brand", ""),
     "sku_original": ("sku", ""),
     "weight_g": ("weight", 0),
@@ -40,17 +41,28 @@ RICH_ATTRIBUTES = {
     "discount_pct": ("discountPercentage", 0),
     "thumbnail": ("thumbnail", ""),
     "images": ("images", []),
-    "barcode": ("meta.barcode", ""),
-    "qr_code": ("meta.qrCode", ""),
 }
-DIMENSIONS = ("width", "height", "depth")
+RICH_META = {"barcode": ("barcode", ""), "qr_code": ("qrCode", "")}
+RICH_DIMENSIONS = {"width": ("width", 0), "height": ("height", 0), "depth": ("depth", 0)}
 
 
-def member(item: Column, path: str, if_missing: Any) -> Column:
-    """The value under a key, or a dotted path of keys. An explicit null is not missing."""
-    key, _, rest = path.partition(".")
-    value = documents.at_path(item[key], f"$.{rest}") if rest else item[key]
-    return F.coalesce(value, documents.literal(if_missing))
+def member(item: Column, key: str, if_missing: Any) -> Column:
+    """The value under a key. An explicit null is not missing."""
+    return F.coalesce(item[key], documents.literal(if_missing))
+
+
+def renamed_members(item: Column, table: Mapping[str, tuple[str, Any]]) -> Column:
+    """Many members at once, under new names. An item that is no object has only missing ones.
+
+    One loop over the table keeps the generated code small enough for the JVM to compile.
+    """
+    keys = documents.literal({name: key for name, (key, _) in table.items()}).cast("map<string,string>")
+    defaults = documents.literal({name: default for name, (_, default) in table.items()}).cast(documents.OBJECT)
+
+    def pick(members: Column) -> Column:
+        return F.transform_values(defaults, lambda name, default: F.coalesce(members[keys[name]], default))
+
+    return documents.using(item.try_cast(documents.OBJECT), pick)
 
 
 def text_member(item: Column, key: str, if_missing: str = "") -> Column:
@@ -98,14 +110,9 @@ def _flat_items(body: Column) -> Column:
 
 def _flat_fields(item: Column) -> dict[str, Column]:
     fields = {**_shared_fields(item), "image_url": text_member(item, "image")}
-    attributes = {
-        "description": fields["description"],
-        "image_url": fields["image_url"],
-        "rating_score": member(item, "rating.rate", 0),
-        "rating_count": member(item, "rating.count", 0),
-        "source_api": F.col("host"),
-    }
-    return {**fields, "attributes": documents.members_of(attributes)}
+    texts = {"description": fields["description"], "image_url": fields["image_url"], "source_api": F.col("host")}
+    attributes = F.map_concat(documents.members_of(texts), renamed_members(item["rating"], FLAT_RATING))
+    return {**fields, "attributes": attributes}
 
 
 def _rich_items(body: Column) -> Column:
@@ -116,19 +123,18 @@ def _rich_items(body: Column) -> Column:
 
 
 def _rich_fields(item: Column) -> dict[str, Column]:
-    dimensions = {side: member(item, f"dimensions.{side}", 0) for side in DIMENSIONS}
-    attributes = {
-        **{name: member(item, path, default) for name, (path, default) in RICH_ATTRIBUTES.items()},
-        "dimensions": F.to_variant_object(documents.members_of(dimensions)),
+    derived = {
+        "dimensions": F.to_variant_object(renamed_members(item["dimensions"], RICH_DIMENSIONS)),
         "review_count": F.coalesce(F.array_size(item["reviews"].try_cast(documents.ARRAY)), F.lit(0)),
         "source_api": F.col("host"),
     }
+    copied = [renamed_members(item, RICH_ITEM), renamed_members(item["meta"], RICH_META)]
     availability = F.lower(item["availabilityStatus"].cast("string"))
     return {
         **_shared_fields(item),
         "in_stock": F.coalesce(availability.isin(*AVAILABLE), F.lit(True)),
         "image_url": text_member(item, "thumbnail"),
-        "attributes": documents.members_of(attributes),
+        "attributes": F.map_concat(*copied, documents.members_of(derived)),
     }
 
 

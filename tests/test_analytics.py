@@ -14,7 +14,7 @@ from tests.support import day, run_sql, series, table, values_of
 
 def test_a_week_weighs_its_days_equally(spark):
     prices = table(spark, "price_history", series([10, 20, 30], scraped_at=[day(3), day(3.5), day(4)]))
-    assert aggregates.weekly_avg_price(prices).first().avg_weekly_price == 22.5
+    assert aggregates.weekly_avg_price(aggregates.daily_avg_price(prices)).first().avg_weekly_price == 22.5
 
 
 def test_volatility_needs_more_than_ten_prices_and_ties_exactly(spark):

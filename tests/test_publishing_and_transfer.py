@@ -2,7 +2,7 @@
 
 from shelftide.analytics.lookups import Selection
 from shelftide.plans import transfer
-from shelftide.plans.publishing import expose_as_views, refresh_dashboard
+from shelftide.plans.publishing import expose_as_views, publish_reports, refresh_dashboard
 from shelftide.queries import plain_sql
 from shelftide.queries.loads import database_round_trip
 from shelftide.schemas import CORE_TABLES
@@ -32,6 +32,13 @@ def test_a_refresh_writes_every_panel_and_replaces_the_last(spark, awkward, awkw
     assert all(store.read(panel).isEmpty() for panel in PANELS)
 
 
+def test_each_published_report_has_exactly_the_rows_of_its_query(awkward, awkward_dir, store, tiny_segments):
+    publish_reports(awkward, store, day(30).date())
+    assert len(store.table_names()) == 14
+    for report in store.table_names():
+        assert_same_rows(rows_of(store.read(report)), run_sql(awkward_dir, plain_sql(report)))
+
+
 def test_catalog_views_follow_the_newest_publication(spark, store, tmp_path):
     spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/warehouse'")
     for size in (3, 2):

@@ -12,8 +12,8 @@ from shelftide.sources.store import Store
 from shelftide.streaming import prices
 from shelftide.streaming.alert_counts import alert_counts_job
 from shelftide.streaming.feeds import feed_load_job
-from shelftide.streaming.runner import replay
-from tests.support import arrow_table, assert_same_rows, day, rows_of, run_sql, series, values_of
+from shelftide.streaming.runner import StreamJob, replay
+from tests.support import arrow_table, assert_same_rows, day, plan_of, rows_of, run_sql, series, values_of
 
 
 @pytest.fixture
@@ -59,6 +59,17 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(deliver, monke
     assert values_of(deliver(job, [alert]).read("alert_counts"), "alert_count", by="alert_type") == [3]
 
 
+def test_batches_run_adaptively_so_that_skewed_joins_are_split(deliver):
+    plans = []
+
+    def step(_store, batch):
+        plans.append(plan_of(batch.groupBy("product_id").count()))
+        return []
+
+    deliver(StreamJob("plans", "price_updates", step), series([1]))
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_payload_that_lands_again_does_not_undo_a_later_one(deliver):
     def payload(title, time):
         body = json.dumps([dict(id=1, title=title, price=5)])
