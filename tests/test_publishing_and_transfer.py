@@ -1,12 +1,14 @@
 """Published outputs, setting up a store, and database exports."""
 
+import pytest
+
 from shelftide.analytics.lookups import Selection
 from shelftide.plans import transfer
 from shelftide.plans.publishing import expose_as_views, publish_reports, refresh_dashboard
 from shelftide.queries import plain_sql
 from shelftide.queries.loads import database_round_trip
 from shelftide.schemas import CORE_TABLES
-from shelftide.sources.database import embedded_database
+from shelftide.sources.database import Database, embedded_database
 from shelftide.sources.store import Store, Write
 from shelftide.sources.tables import DataFolder
 from tests.support import assert_same_rows, day, read_data_folder, rows_of, run_sql, table, values_of
@@ -74,3 +76,17 @@ def test_exporting_again_replaces_and_verification_notices_differences(spark, st
         database.write("categories", table(spark, "categories", [dict(name="a"), dict(name=None)]))
         report = transfer.verify_export(store, database).where("changed_rows > 0")
     assert values_of(report, "table_name", "row_count", "changed_rows", by="table_name") == [("categories", 2, 2)]
+
+
+def test_an_export_with_doubled_rows_is_written_again(spark, monkeypatch):
+    counts = iter([(2,), (1,)])
+    monkeypatch.setattr(Database, "_ask", lambda *_: next(counts))
+    with embedded_database(spark) as database:
+        database.write("categories", table(spark, "categories", [dict(name="a")]))
+    assert next(counts, None) is None
+
+
+def test_the_embedded_database_is_refused_on_a_cluster(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="cannot reach"):
+        database_round_trip(spark, awkward_dir)

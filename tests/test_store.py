@@ -91,6 +91,14 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert outer.is_dir() and not inner.exists()
 
 
+def test_a_cluster_must_name_a_shared_scratch_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda _key, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "rows")
+
+
 def test_new_ids_are_unique_higher_and_independent_of_partitioning(spark):
     new = spark.range(200_000).selectExpr("id AS key")
     ids = with_new_ids(new, 999, ["key"])
