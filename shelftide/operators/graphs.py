@@ -1,22 +1,13 @@
-"""Connected components and PageRank."""
+"""Connected components and PageRank, as rounds of joins at every size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelftide.operators.rows import union_all
 from shelftide.sources.scratch import materialize
 
-# Graphs up to these counted sizes are finished in one task; larger ones stay distributed.
-MAX_LOCAL_EDGES = 200_000
-MAX_LOCAL_NODES = 2_000
-
-PAGERANK_TOLERANCE = 1e-12
+PAGERANK_TOLERANCE = 1e-11
 
 
 def star_edges(members: DataFrame) -> DataFrame:
@@ -29,19 +20,20 @@ def star_edges(members: DataFrame) -> DataFrame:
     return members.join(hubs, "block").where(F.col("node") != F.col("a")).select("a", F.col("node").alias("b"))
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`, `b`, with its `component` (the lowest node) and that one's `size`.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the lowest hash. Every pass shrinks the graph by a constant factor, so even a
-    long chain needs few passes, and each pass costs less than the one before.
+    The first pass folds stars into their `a` ends. The others use randomised contraction (Bögeholz,
+    Brand and Todor, 2020): each node merges into the neighbour with the lowest hash. Every pass
+    shrinks the graph by a constant factor, so even a long chain needs few passes, and each pass
+    costs less than the one before.
     """
     merges = []
     edges = materialize(edges)
-    while not merges or edges.count() > max_local_edges:
-        merges.append(materialize(_choose_representatives(edges, salt=len(merges))))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_choose_representatives(edges, pass_number=len(merges))))
         edges = materialize(_merge_ends(edges, merges[-1]))
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, label bigint")
+    labels = merges.pop()
     for merge in reversed(merges):
         # A label that had no edges in the next pass stands for a finished component.
         later = labels.select(F.col("node").alias("label"), F.col("label").alias("_final"))
@@ -52,11 +44,12 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     return labels.join(groups, "label").drop("label")
 
 
-def _choose_representatives(edges: DataFrame, salt: int) -> DataFrame:
+def _choose_representatives(edges: DataFrame, pass_number: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(salt)).alias("draw"), F.col(end).alias("label"))
+        return F.struct(F.xxhash64(end, F.lit(pass_number)).alias("draw"), F.col(end).alias("label"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
+    best = F.least(ticket("a"), ticket("b")) if pass_number else ticket("a")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
     return offers.groupBy("node").agg(F.min("best")["label"].alias("label"))
 
 
@@ -68,69 +61,28 @@ def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    schema = pa.schema({"node": pa.int64(), "label": pa.int64()})
-    yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
-
-
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, max_local_nodes: int = MAX_LOCAL_NODES
-) -> DataFrame:
-    """The `score` of each `node`, from distinct edges of `source`, `target` and `weight`.
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
+    """The `score` of each `node`, from distinct edges of `source`, `target` and `weight` between them.
 
     A node passes on the damped share of its score along its edges, in proportion to their weights,
-    or to all nodes alike if it has none. The scores add up to 1.
+    or to all nodes alike if it has none. The scores add up to 1. Each round is one join and one sum;
+    the totals that the next round needs are observed while it is written.
     """
-    node_count = nodes.count()
-    if node_count > max_local_nodes:
-        return _iterate_scores(nodes, edges, node_count, damping)
-    return _solve_scores(nodes, edges, damping)
-
-
-def _solve_scores(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The fixed point of a small graph as one linear system, instead of a hundred passes."""
-
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        links = pa.Table.from_batches(batches)
-        ids = np.unique(links["source"])
-        flow = np.zeros((len(ids), len(ids)))
-        np.add.at(flow, (ids.searchsorted(links["target"]), ids.searchsorted(links["source"])), links["weight"])
-        flow[:, flow.sum(axis=0) == 0] = 1
-        system = np.eye(len(ids)) - damping * flow / flow.sum(axis=0)
-        scores = np.linalg.solve(system, np.full(len(ids), (1 - damping) / len(ids)))
-        yield pa.record_batch({"node": ids, "score": scores})
-
-    # A loop without weight makes every node appear as a source.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight")
-    return union_all([edges, loops]).repartition(1).mapInArrow(solve, "node bigint, score double")
-
-
-def _iterate_scores(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("_outflow"))
-    share = (damping * F.col("weight") / F.col("_outflow")).alias("share")
-    shares = materialize(edges.join(outflow, "source").select(F.col("source").alias("node"), "target", share))
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    change = 1.0
+    outflow = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow")))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    shares = materialize(edges.withColumnRenamed("source", "node").join(outflow, "node").select("node", "target", share))
+    start = nodes.join(outflow, "node", "left")
+    scores = materialize(start.select("node", F.col("outflow").isNotNull().alias("passes"), F.lit(0.0).alias("score")))
+    node_count = scores.count()
+    change, passed_on = float(node_count > 0), 0.0
     while change > PAGERANK_TOLERANCE:
-        received = shares.join(scores, "node").groupBy(F.col("target").alias("node"))
-        received = received.agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-        unclaimed = 1 - F.coalesce(received.agg(F.sum("inflow")).scalar(), F.lit(0))
-        score = F.coalesce("inflow", F.lit(0)) + unclaimed / node_count
-        updated = scores.join(received, "node", "left")
-        scores = materialize(updated.select("node", score.alias("score"), F.abs(score - F.col("score")).alias("step")))
-        change = scores.agg(F.sum("step")).first()[0]
-    return scores.drop("step")
+        flows = shares.join(scores, "node").selectExpr("target AS node", "share * score AS inflow")
+        evenly = scores.withColumn("inflow", F.lit((1 - passed_on) / node_count))
+        updated = evenly.unionByName(flows, allowMissingColumns=True).groupBy("node")
+        updated = updated.agg(F.max("passes").alias("passes"), F.sum("inflow").alias("score"), F.max("score").alias("old"))
+        totals = Observation()
+        step = F.sum(F.abs(F.col("score") - F.col("old"))).alias("change")
+        passing = F.sum(F.when(F.col("passes"), damping * F.col("score")).otherwise(0)).alias("passed_on")
+        scores = materialize(updated.observe(totals, step, passing).drop("old"))
+        change, passed_on = totals.get["change"], totals.get["passed_on"]
+    return scores.drop("passes")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftide.session import is_local
 from shelftide.sources.filesystem import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,14 +16,9 @@ _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope",
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelftide-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder, or else a folder in its warehouse, which executors share as well."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return root or f"{spark.conf.get('spark.sql.warehouse.dir')}/shelftide-scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
