@@ -77,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, with all others packed into one so that no operator's output replaces them."""
-    others = (docs[position] for position, name in enumerate(docs.columns) if name not in needed)
+    others = (f"`{name.replace('`', '``')}`" for name in docs.columns if name not in needed)
     return docs.select(*needed, F.struct(*others).alias("others"))
 
 
