@@ -40,6 +40,22 @@ VOCABULARY, END_ID = "word_bpe_49k.json", 1
 WEIGHT_PATTERN, BUDGET_RATIO, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 SHARDS = 24
 
+# `url_verdicts` as plain DuckDB SQL, which tries every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+addresses AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, page.host, page.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses AS page
+LEFT JOIN rules ON ends_with('.' || page.host, '.' || rules.host) AND starts_with(page.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC) = 1
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
