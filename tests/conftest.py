@@ -22,8 +22,9 @@ QUICK_START = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("shelftide-tests", "local[*]", QUICK_START)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("shelftide-tests", "local[*]", QUICK_START | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     with scratch_scope():
         yield session
@@ -32,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
