@@ -86,15 +86,18 @@ class _ByValue:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, key: Column | str, results: DataFrame) -> DataFrame:
     """Add the other columns of `results`, whose column `key` is unique; they are null without a match.
 
     Nulls inside a struct key match each other. Pass materialized results, so that Spark can split
     the partition of a hot key.
     """
     key_name, name = unused_name(rows, "key"), unused_name(rows, "results")
+    if isinstance(key, Column):
+        # Joining on an expression would shuffle its inputs, such as the text, even if nothing else needs them.
+        return attach(rows.withColumn(key_name, key), key_name, results).drop(key_name)
     packed = results.select(F.col("key").alias(key_name), F.struct(*results.drop("key").columns).alias(name))
-    return unpack(rows.join(packed, key == F.col(key_name), "left").drop(key_name), name)
+    return unpack(rows.join(packed, F.col(key) == F.col(key_name), "left").drop(key_name), name)
 
 
 def hash_range(rows: DataFrame, draw: Column) -> Column:

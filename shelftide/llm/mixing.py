@@ -58,7 +58,7 @@ def plan_mix(
     before = F.col(plan)["before"] + sum_of_earlier(size, [cell], [draw, id_col, size])
     taken = whole_epochs * size + F.least(size, F.greatest(last_epoch - before, F.lit(0)))
     result = F.struct(source_size.alias("source_size"), F.col(plan)["target"].alias("target"), taken.alias("taken"))
-    return unpack(attach(docs, F.col(cell), cells).withColumn(plan, result).drop(cell), plan)
+    return unpack(attach(docs, cell, cells).withColumn(plan, result).drop(cell), plan)
 
 
 def take_mix(planned: DataFrame, text_col: str = "text", size_col: str = "size") -> DataFrame:

@@ -64,9 +64,9 @@ def find_near_duplicates(
     texts = materialize(texts.withColumn("component", F.coalesce("component", "node")))
     classes = materialize(texts.groupBy("component").agg(F.min("first")["key"].alias("head"), F.sum("rows").alias("size")))
     results = texts.join(classes, "component").selectExpr("fingerprint AS key", "head AS class_id", "size AS class_size")
-    head = F.col("class_id")
-    judged = attach(docs, key["fingerprint"], materialize(results))
-    return judged.withColumns({"class_id": head["id"], "is_duplicate": head != key})
+    own, head = unused_name(docs, "document"), F.col("class_id")
+    judged = attach(docs.withColumn(own, key), F.col(own)["fingerprint"], materialize(results))
+    return judged.withColumns({"class_id": head["id"], "is_duplicate": head != F.col(own)}).drop(own)
 
 
 def drop_near_duplicates(
@@ -103,7 +103,8 @@ def _words_of_members(rows: DataFrame, texts: DataFrame, members: DataFrame) ->
         return {"words": [words.row(row).tobytes() for row in range(len(batch))], "length": words.lengths}
 
     wanted = materialize(texts.join(members, "node", "left_semi").select("first.key", "node"))
-    chosen = rows.join(wanted, "key").dropDuplicates(["key"])
+    # The wanted keys grow with the corpus, so they are never broadcast. One sort serves the join and the repeats.
+    chosen = rows.join(wanted.hint("merge"), "key").dropDuplicates(["key"])
     return materialize(with_text_measures(chosen, "text", pack, "words binary, length bigint").drop("key", "text"))
 
 

@@ -59,7 +59,7 @@ def assign_shards(
     placed = _place(groups, shards, max(batch_groups, 4 * LIGHT_GROUPS_PER_SHARE * shards))
     members = materialize(members.join(placed.drop("size"), F.col("key.group") == F.col("group")).drop("group"))
     turn = F.row_number().over(Window.partitionBy(member).orderBy("size")) - 1
-    return attach(docs, F.col(member), _first_slots(members)).withColumn("slot", F.col("slot") + turn).drop(member)
+    return attach(docs, member, _first_slots(members)).withColumn("slot", F.col("slot") + turn).drop(member)
 
 
 def difference(sizes: Sequence[float], loads: Sequence[float]) -> np.ndarray:
