@@ -6,7 +6,6 @@ Spark does the matching and counting.
 
 from __future__ import annotations
 
-import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -16,54 +15,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions import documents
-from shelftide.operators.rows import computed_once, spread
+from shelftide.functions.json_trees import Number, load, printable
+from shelftide.operators.rows import spread
 
 _PLAIN_KEY = re.compile("[A-Za-z0-9_]+")
-_JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
+_JSON_TYPES = {type(None): "null", bool: "boolean", Number: "number", str: "string", list: "array", dict: "object"}
 
 
 def _walk(text: str, number_elements: bool) -> Iterator[tuple[str, Any]]:
-    """Every value of a document with its path, containers and the document itself included."""
-    pending = [("$", json.loads(text, parse_int=float))]
+    """Every value of a document with its path, containers and the document itself included.
+
+    Invalid JSON has no values. Python judges that, because Spark's parser also refuses deep documents.
+    """
+    try:
+        pending = [("$", load(text))]
+    except ValueError:
+        return
     while pending:
         path, value = pending.pop()
         yield path, value
         if isinstance(value, dict):
             pending += (
-                (f"{path}.{key}" if _PLAIN_KEY.fullmatch(key) else f'{path}."{key}"', part)
+                (f"{path}.{key}" if _PLAIN_KEY.fullmatch(key) else f'{path}."{printable(key)}"', part)
                 for key, part in value.items()
             )
         elif isinstance(value, list):
             pending += ((f"{path}[{n if number_elements else '*'}]", part) for n, part in enumerate(value))
 
 
-def _valid_documents(products: DataFrame) -> DataFrame:
-    """The products whose attributes Spark can parse, so that all queries agree on what is valid."""
-    parsed = computed_once(spread(products), is_valid=documents.parse("attributes").isNotNull())
-    return parsed.where("is_valid")
-
-
 def search_values(products: DataFrame, pattern: str) -> DataFrame:
-    """The products with a string value that matches a LIKE pattern, and the smallest such `path`."""
+    """The products with a string value that matches a pattern, and the smallest such `path`.
+
+    In the pattern `%` stands for any text and `_` for one character; all else stands for itself.
+    """
     # Unless a document uses escapes, it can only match if its text has the pattern's longest literal.
-    literal = max(re.split(r"[%_\\]", pattern), key=len)
+    literal = max(re.split("[%_]", pattern), key=len)
     candidates = products.where(F.col("attributes").contains(literal) | F.col("attributes").contains("\\"))
     schema = pa.schema({"id": pa.int64(), "name": pa.string(), "path": pa.string(), "text": pa.string()})
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                {"id": product["id"], "name": product["name"], "path": path, "text": value}
+                {"id": product["id"], "name": product["name"], "path": path, "text": text}
                 for product in batch.to_pylist()
                 for path, value in _walk(product["attributes"], number_elements=True)
-                if isinstance(value, str) and literal in value
+                if type(value) is str and literal in (text := printable(value))
             ]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    values = _valid_documents(candidates).select("id", "name", "attributes")
+    values = spread(candidates.select("id", "name", "attributes"))
     values = values.mapInArrow(strings, "id bigint, name string, path string, text string")
-    return values.where(F.col("text").like(pattern)).groupBy("id", "name").agg(F.min("path").alias("path"))
+    matches = values.where(F.col("text").like(pattern.replace("\\", "\\\\")))
+    return matches.groupBy("id", "name").agg(F.min("path").alias("path"))
 
 
 def path_profile(products: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def path_profile(products: DataFrame) -> DataFrame:
                 rows = ((*key, count, owners[key]) for key, count in values.items())
                 yield pa.record_batch(list(zip(*rows)), names=["attr_path", "json_type", *counts])
 
-    per_batch = _valid_documents(products).select("attributes")
+    per_batch = spread(products.select("attributes").dropna())
     per_batch = per_batch.mapInArrow(
         count_paths, "attr_path string, json_type string, value_count bigint, product_count bigint"
     )

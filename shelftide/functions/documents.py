@@ -21,6 +21,10 @@ ARRAY = "array<variant>"
 _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 _NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _STRING_OR_BRACE = r'"(?:[^"\\]++|\\.)*+"|[{}]'
+_STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-"0-9]++'
+# Spark prints a double as 100.0 or 1.0E7, where it prints the equal decimal as 100 or 10000000.
+_DOUBLE_TOKEN = r"^-?[0-9]+\.(0|[0-9]+E-?[0-9]+)$"
+_HOLDS_DOUBLE = r"\.(0|[0-9]+E-?[0-9]+)([,}\]]|$)"
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,13 +49,22 @@ def parse(text: ColumnOrName, as_type: str = "variant") -> Column:
 
 
 def to_text(value: ColumnOrName) -> Column:
-    """Canonical JSON: compact, keys sorted, non-ASCII unescaped and 3.0 written as 3."""
+    """Canonical JSON: compact, keys sorted, non-ASCII unescaped, 3.0 written as 3 and 1e7 as 10000000.
 
-    def without_zero_fractions(text: Column) -> Column:
-        # Only numbers that came with an exponent still print as 100.0; a second parse trims them.
-        return F.when(text.rlike(r"\.0([,}\]]|$)"), F.to_json(F.parse_json(text))).otherwise(text)
+    Numbers with an exponent are doubles. One that no 38 digits can hold keeps its exponent, and one
+    beyond the range of doubles becomes the string "Infinity".
+    """
+
+    def plain(token: Column) -> Column:
+        number = F.when(token.rlike(_DOUBLE_TOKEN), token.try_cast("double"))
+        exact = (token.try_cast(kind) for kind in ("decimal(38,18)", "decimal(38,0)", "decimal(38,38)"))
+        return F.coalesce(*(F.when(form == number, F.to_json(form.cast("variant"))) for form in exact), token)
+
+    def respelled(text: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(_STRING_NUMBER_OR_REST), 0)
+        return F.when(text.rlike(_HOLDS_DOUBLE), F.array_join(F.transform(tokens, plain), "")).otherwise(text)
 
-    return using(F.to_json(value), without_zero_fractions)
+    return using(F.to_json(value), respelled)
 
 
 def canonical(text: ColumnOrName) -> Column:

@@ -6,7 +6,6 @@ Neither gathers the versions of a sku in one place, so one sku may have any numb
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import reduce
 from typing import Any
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents
-from shelftide.operators.ordered import SEGMENT, OrderedGroups, sweep_segments
+from shelftide.functions.json_trees import dump, load
+from shelftide.operators.ordered import SEGMENT, OrderedGroups, sweep_segments, total
 
 
 def overlay_documents(versions: DataFrame) -> DataFrame:
@@ -36,17 +36,19 @@ def overlay_documents(versions: DataFrame) -> DataFrame:
 def patch_documents(versions: DataFrame) -> DataFrame:
     """Apply each later version to the first as an RFC 7396 merge patch. A null version gives null.
 
-    Patches do not commute, so they are folded in order. A sku with very many of them is folded in
-    segments, each of which shrinks to two patches, and then those few are folded.
+    Patches do not commute, so they are folded in order, in Python. A sku with very many of them is
+    folded in segments, each of which shrinks to two patches, and then those few are folded. A sku with
+    one version has nothing to fold and stays in the JVM.
     """
     valid = F.when(documents.parse("attributes").isNotNull(), F.col("attributes"))
     groups = OrderedGroups(versions.select("sku", "arrival", valid.alias("attributes")), ["sku"], ["arrival"])
+    counted, alone = groups.annotate_segments(versions=total(F.lit(1))), F.col("versions") == 1
     outputs = "arrival bigint, attributes string"
-    folded = sweep_segments(groups.rows, ["sku"], ["arrival"], ["attributes"], _fold_segment, outputs)
+    folded = sweep_segments(counted.where(~alone), ["sku"], ["arrival"], ["attributes"], _fold_segment, outputs)
     if groups.is_split:
         rejoined = folded.withColumn(SEGMENT, F.lit(0))
         folded = sweep_segments(rejoined, ["sku"], ["arrival"], ["attributes"], _fold_segment, outputs)
-    return folded.select("sku", "attributes")
+    return folded.select("sku", "attributes").union(counted.where(alone).select("sku", "attributes"))
 
 
 def _fold_segment(segment: int, rows: Iterator[tuple]) -> list[tuple[int, str | None]]:
@@ -64,40 +66,36 @@ def _fold_segment(segment: int, rows: Iterator[tuple]) -> list[tuple[int, str |
 
 
 def _apply(target: Any, patch: Any) -> Any:
-    if not isinstance(patch, dict):
-        return patch
-    merged = target if isinstance(target, dict) else {}
-    for key, value in patch.items():
+    root = {"": target}
+    pending = [(root, "", patch)]
+    while pending:
+        parent, key, value = pending.pop()
         if value is None:
-            merged.pop(key, None)
+            parent.pop(key, None)
+        elif not isinstance(value, dict):
+            parent[key] = value
         else:
-            merged[key] = _apply(merged.get(key), value)
-    return merged
+            if not isinstance(parent.get(key), dict):
+                parent[key] = {}
+            pending += ((parent[key], *member) for member in value.items())
+    return root.get("")
 
 
 def _erase(erased: dict | None, patch: Any) -> dict | None:
-    if erased is None or not isinstance(patch, dict):
-        return None
-    for key, value in patch.items():
-        erased[key] = _erase(erased.get(key, {}), value)
-    return erased
-
-
-class _Number(str):
-    """A JSON number kept as it was written, since a float would lose digits."""
+    root = {"": erased}
+    pending = [(root, "", patch)]
+    while pending:
+        parent, key, value = pending.pop()
+        if isinstance(value, dict) and parent.setdefault(key, {}) is not None:
+            pending += ((parent[key], *member) for member in value.items())
+        else:
+            parent[key] = None
+    return root[""]
 
 
 def _load(text: str | None) -> Any:
-    return None if text is None else json.loads(text, parse_float=_Number, parse_int=_Number)
+    return None if text is None else load(text)
 
 
 def _dump(document: Any) -> str | None:
-    return None if document is None else _spell(document)
-
-
-def _spell(value: Any) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(key)}:{_spell(part)}" for key, part in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_spell, value)) + "]"
-    return str(value) if isinstance(value, _Number) else json.dumps(value)
+    return None if document is None else dump(document)
