@@ -1,10 +1,9 @@
 """Deciding which listings are the same article, from names, attributes and prices together.
 
-Listings that share a code, a model number or a name form a block. Comparing all pairs of a block
-would be quadratic, so each listing is compared with the block's first one and with its neighbour
-when like is sorted next to like. Similar names are compared too. Every comparison adds up evidence
-for and against, and accepted links are closed into groups, so two listings can be one article
-without having been compared.
+Listings with equal profiles are compared once. Profiles that share a code, a model number or a name
+form a block, and every pair of a block is scored, as is every pair with similar names. A score adds up
+evidence for and against. Accepted links are closed into articles, so two listings can be one article
+without having been compared, but never if their model numbers conflict.
 """
 
 from __future__ import annotations
@@ -13,24 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents, text
-from shelftide.matching.codes import CODE_ATTRIBUTES, blocks_of, group_products, product_codes, with_members
+from shelftide.matching.codes import CODE_ATTRIBUTES, group_products, product_codes, with_members
 from shelftide.matching.names import distinct_names, similar_names
-from shelftide.operators.graphs import star_edges
 from shelftide.operators.medians import typical_prices
-from shelftide.operators.ordered import OrderedGroups, previous
-from shelftide.operators.rows import spread, union_all
+from shelftide.operators.rows import computed_once, last_per_key, union_all
+from shelftide.operators.tiles import tiled_join
 from shelftide.sources.scratch import materialize
 
 # Points if a field agrees and if it conflicts; none if either side lacks it. Shops issue codes of
-# their own, so different codes say nothing.
+# their own, so different codes say nothing. A shop seldom lists one article twice, so two listings
+# of one source need more evidence than two of different sources.
 EVIDENCE = {
     "barcode": (4.0, 0.0),
     "sku_original": (4.0, 0.0),
-    "model": (3.0, -6.0),
     "brand": (0.5, -2.0),
     "material": (0.5, -2.0),
     "category_id": (0.5, -0.5),
+    "source_competitor_id": (-1.5, 0.0),
 }
+# Model numbers agree if two names have one in common, and conflict if they only have different ones.
+MODEL_POINTS = (3.0, -6.0)
 # Names score from -3.5 with no word in common to +2.5 when one holds all words of the other.
 NAME_POINTS = (-3.5, 2.5)
 # Typical prices within the first ratio speak for a match, and beyond the second against it.
@@ -43,29 +44,31 @@ _MODEL_NUMBER = r"^(?=.*\p{L})(?:\D*\d){3}"
 
 
 def listing_profiles(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """What each listing is compared on."""
+    """The `id` of each listing, and as `profile` all that it is compared on."""
     words = text.words("name")
     traits = {name: F.lower(F.trim(documents.as_string(F.col("members")[name]))) for name in ("brand", "material")}
     profiles = with_members(products).withColumns(
         {
             "words": words,
-            "model": F.get(F.filter(words, lambda word: word.rlike(_MODEL_NUMBER)), 0),
+            "models": F.filter(words, lambda word: word.rlike(_MODEL_NUMBER)),
             **{name: F.nullif(value, F.lit("")) for name, value in traits.items()},
             **product_codes(),
         }
     )
-    typical = typical_prices(prices).withColumnRenamed("product_id", "id")
-    return profiles.select("id", "source_competitor_id", "words", *EVIDENCE).join(typical, "id", "left")
+    priced = profiles.join(typical_prices(prices).withColumnRenamed("product_id", "id"), "id", "left")
+    return priced.select("id", F.struct("words", "models", *EVIDENCE, "typical_price").alias("profile"))
 
 
 def match_score(one: Column, other: Column) -> Column:
     """The evidence that two listing profiles are the same article."""
     shorter = F.least(F.size(one["words"]), F.size(other["words"]))
     contained = F.try_divide(F.size(F.array_intersect(one["words"], other["words"])), shorter)
+    both_numbered = F.least(F.size(one["models"]), F.size(other["models"])) > 0
     prices = (one["typical_price"], other["typical_price"])
     ratio = F.greatest(prices[0] / prices[1], prices[1] / prices[0])
     points = [
         NAME_POINTS[0] + contained * (NAME_POINTS[1] - NAME_POINTS[0]),
+        F.when(F.arrays_overlap(one["models"], other["models"]), MODEL_POINTS[0]).when(both_numbered, MODEL_POINTS[1]),
         F.when(ratio <= PRICE_RATIOS[0], PRICE_POINTS[0]).when(ratio > PRICE_RATIOS[1], PRICE_POINTS[1]),
         *(
             F.when(one[name] == other[name], agrees).when(one[name] != other[name], conflicts)
@@ -75,45 +78,86 @@ def match_score(one: Column, other: Column) -> Column:
     return sum(F.coalesce(value, F.lit(0.0)) for value in points)
 
 
-def candidate_links(profiles: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` of listings that are worth comparing."""
-    name = F.nullif(F.array_join("words", " "), F.lit(""))
-    keys = {**{field: F.col(field) for field in (*CODE_ATTRIBUTES, "model")}, "name": name}
-    likeness = F.struct("model", "brand", name, "typical_price").alias("likeness")
-    members = materialize(blocks_of(profiles, keys, likeness))
-    neighbours = OrderedGroups(members, ["block"], ["likeness", "node"]).annotate(a=previous("node"))
-    chains = neighbours.where(F.col("a").isNotNull()).select("a", F.col("node").alias("b"))
-    names = materialize(distinct_names(profiles.where(F.size("words") > 0)))
-    candidates = union_all([star_edges(members), chains, similar_names(names)])
-    return candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def accepted_links(profiles: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
+    """The pairs `a`, `b` of distinct profiles, or of one with itself, whose `score` is high enough.
 
+    Each also carries its ends' `models_a` and `models_b`. Large blocks are compared in tiles.
+    """
 
-def scored_links(profiles: DataFrame) -> DataFrame:
-    """The candidate links, each with its `score`."""
-    links = spread(materialize(candidate_links(profiles)))
-    for end in ("a", "b"):
-        links = links.join(profiles.select(F.col("id").alias(end), F.struct("*").alias(f"profile_{end}")), end)
-    return links.select("a", "b", match_score(F.col("profile_a"), F.col("profile_b")).alias("score"))
+    def block(kind: str, key: Column) -> Column:
+        return F.concat(F.lit(f"{kind}:"), F.nullif(key, F.lit("")))
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        return rows.dropna(subset=["block"]).selectExpr("block", f"id AS {end}", f"profile AS profile_{end}")
+
+    name = block("name", F.array_join("words", " "))
+    codes = (block(code, F.col("profile")[code]) for code in CODE_ATTRIBUTES)
+    models = F.transform("profile.models", lambda model: block("model", model))
+    named = profiles.withColumn("words", F.col("profile.words"))
+    members = named.withColumn("block", F.explode(F.concat(F.array(name, *codes), models)))
+
+    # A profile also visits the block of each name that is similar to its own.
+    names = materialize(distinct_names(named.where(F.size("words") > 0)))
+    visits = similar_names(names).join(names.select(F.col("name_id").alias("b"), name.alias("block")), "b")
+    visits = materialize(visits.join(names.selectExpr("name_id AS a", "words"), "a").select("words", "block"))
+    visitors = side(named.join(visits, "words"), "a").withColumn("visits", F.lit(True))
+    pairs = tiled_join(union_all([side(members, "a"), visitors]), side(members, "b"), "block")
+    pairs = pairs.where(F.col("visits") | (F.col("a") <= F.col("b")))
+    scored = computed_once(pairs, score=match_score(F.col("profile_a"), F.col("profile_b")))
+    ends = ["a", "b", "profile_a.models AS models_a", "profile_b.models AS models_b"]
+    return scored.where(F.col("score") >= min_score).selectExpr(*ends, "score").distinct()
 
 
 def match_articles(products: DataFrame, prices: DataFrame, min_score: float = MATCH_SCORE) -> DataFrame:
     """Each listing with its `article_id`, which is the lowest product id of the article.
 
     `listing_count` and `source_count` describe the article, and `match_score` is the listing's
-    strongest link, null if it stands alone.
+    strongest link within it, null if it stands alone.
     """
-    profiles = materialize(listing_profiles(products, prices))
-    links = materialize(scored_links(profiles).where(F.col("score") >= min_score))
-    sources = profiles.selectExpr("id AS product_id", "source_competitor_id")
-    listings = materialize(group_products(profiles, links).join(sources, "product_id"))
-    reach = materialize(listings.groupBy("group_id").agg(F.count_distinct("source_competitor_id").alias("sources")))
-    ends = links.select(F.explode(F.array("a", "b")).alias("product_id"), "score")
-    strongest = ends.groupBy("product_id").agg(F.max("score").alias("match_score"))
-    return listings.join(reach, "group_id").join(strongest, "product_id", "left").selectExpr(
-        "product_id",
-        "source_competitor_id",
-        "group_id AS article_id",
-        "group_size AS listing_count",
-        "sources AS source_count",
-        "match_score",
+    listings = materialize(listing_profiles(products, prices))
+    profiles = materialize(listings.groupBy("profile").agg(F.min("id").alias("id"), F.count("*").alias("listings")))
+    links = accepted_links(profiles, min_score)
+    # A link from a profile to itself joins its listings, if it has several.
+    links = links.join(profiles.where("listings = 1").selectExpr("id AS a", "id AS b"), ["a", "b"], "left_anti")
+    links = materialize(links)
+    articles = materialize(group_products(profiles, _consistent_links(profiles, links)))
+
+    inner = _with_groups(links, articles).where(F.col("group_a") == F.col("group_b"))
+    ends = inner.select(F.explode(F.array("a", "b")).alias("id"), F.col("group_a").alias("article_id"), "score")
+    linked = profiles.join(ends.groupBy("id", "article_id").agg(F.max("score").alias("match_score")), "id")
+    matched = listings.join(materialize(linked.drop("id")), "profile", "left").selectExpr(
+        "id AS product_id", "profile.source_competitor_id", "coalesce(article_id, id) AS article_id", "match_score"
+    )
+    matched = materialize(matched)
+    sizes = matched.groupBy("article_id").agg(
+        F.count("*").alias("listing_count"), F.count_distinct("source_competitor_id").alias("source_count")
     )
+    return matched.join(materialize(sizes), "article_id").select(
+        "product_id", "source_competitor_id", "article_id", "listing_count", "source_count", "match_score"
+    )
+
+
+def _consistent_links(profiles: DataFrame, links: DataFrame) -> DataFrame:
+    """Links `a`, `b` whose chains never join conflicting model numbers.
+
+    Links between profiles with the same model numbers, or none, form cores. A core then follows only
+    its strongest link to a more specific one: from no number to some, or from several to fewer of them.
+    All numbered listings of an article thus share the numbers of the core at which these steps end.
+    """
+    cores = materialize(group_products(profiles, links.where(F.col("models_a") == F.col("models_b"))))
+    across = _with_groups(links.where(F.col("models_a") != F.col("models_b")), cores)
+    steps = union_all(
+        across.selectExpr(
+            f"group_{to} AS a", f"group_{start} AS b", f"models_{to} AS to", f"models_{start} AS start", "score"
+        )
+        for start, to in ("ab", "ba")
+    )
+    narrows = (F.size("to") > 0) & ((F.size("start") == 0) | (F.size(F.array_except("to", "start")) == 0))
+    strongest = last_per_key(steps.where(narrows), ["b"], ["score", -F.col("a")])
+    return strongest.select("a", "b").union(cores.where("group_id != product_id").select("group_id", "product_id"))
+
+
+def _with_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        links = links.join(groups.selectExpr(f"product_id AS {end}", f"group_id AS group_{end}"), end)
+    return links

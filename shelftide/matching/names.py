@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import text
 from shelftide.operators.rows import computed_once, spread, union_all
+from shelftide.operators.tiles import tiled_join
 from shelftide.sources.scratch import materialize
 
 # Short names meet on up to four words. Long ones meet on two, since they have far more combinations.
@@ -57,7 +58,7 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     shorter = side("shorter", 2 * share / (1 + share), length <= SHORT_NAME_WORDS)
     longer = side("longer", share, _at_least(share, length) <= SHORT_NAME_WORDS)
     comparable = F.col("shorter.length") >= _at_least(share, F.col("longer.length"))
-    pairs = shorter.join(longer, "signature").where((F.col("shorter") < F.col("longer")) & comparable)
+    pairs = tiled_join(shorter, longer, "signature").where((F.col("shorter") < F.col("longer")) & comparable)
     pairs = spread(pairs.selectExpr("shorter.name_id AS a", "longer.name_id AS b").distinct())
     for end in ("a", "b"):
         pairs = pairs.join(names.selectExpr(f"name_id AS {end}", f"words AS words_{end}"), end)

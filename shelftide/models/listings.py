@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ from shelftide.sources.scratch import materialize
 
 DESCRIPTIVE_ATTRIBUTES = ("brand", "material")
 
-# The models keep the most frequent terms, which bounds their size whatever the size of the catalog.
-CATEGORY_TERMS = 65_536
-PRICE_TERMS = 65_536
+# Every term is hashed into one of this many features, which bounds the models whatever the size of the catalog.
+FEATURE_WIDTH = 65_536
 CATEGORY_SMOOTHING = 1.0
 # The ridge penalty in training rows: a term seen this often gets half of its observed effect.
 PRICE_SHRINKAGE = 0.5
@@ -38,7 +37,7 @@ def _with_terms(products: DataFrame, *extra: Column) -> DataFrame:
         F.concat(F.lit(f"{name}="), F.lower(documents.as_string(F.col("members")[name])))
         for name in DESCRIPTIVE_ATTRIBUTES
     )
-    # A stand-in for names without words keeps the vocabulary from ever being empty.
+    # A stand-in for names without words lets the models learn what such listings are like.
     others = F.array_compact(F.array(*traits, *extra, F.when(F.size(words) == 0, "no words")))
     return with_members(products).withColumn("terms", F.concat(words, others))
 
@@ -47,14 +46,15 @@ def _listed_before(cutoff: datetime) -> Column:
     return F.coalesce(F.col("first_seen_at") < moment(cutoff), F.lit(False))
 
 
-def _split_and_vectorize(listings: DataFrame, max_terms: int) -> tuple[DataFrame, DataFrame]:
-    """Training and other rows with `features`. The vocabulary comes from the training rows alone."""
-    training, others = listings.where("is_training"), listings.where(~F.col("is_training"))
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms).fit(training)
-    return vocabulary.transform(training), vocabulary.transform(others)
+def _split_and_vectorize(listings: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Training and other rows with `features`, to which every term contributes."""
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=width).transform(listings)
+    return hashed.where("is_training"), hashed.where(~F.col("is_training"))
 
 
-def predict_categories(products: DataFrame, categories: DataFrame, train_before: datetime) -> DataFrame:
+def predict_categories(
+    products: DataFrame, categories: DataFrame, train_before: datetime, width: int = FEATURE_WIDTH
+) -> DataFrame:
     """Learn categories from the older labelled products, and suggest one for every other product.
 
     Complement naive Bayes trains in one pass and does not favour the large categories.
@@ -69,14 +69,16 @@ def predict_categories(products: DataFrame, categories: DataFrame, train_before:
     listings = materialize(listings)
     if listings.where("is_training").isEmpty():
         return listings.selectExpr("product_id", "actual_category", "'' AS predicted_category").limit(0)
-    training, others = _split_and_vectorize(listings, CATEGORY_TERMS)
+    training, others = _split_and_vectorize(listings, width)
     labels = StringIndexer(inputCol="actual_category", outputCol="label").fit(training)
     model = NaiveBayes(modelType="complement", smoothing=CATEGORY_SMOOTHING).fit(labels.transform(training))
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
     return names.transform(model.transform(others)).select("product_id", "actual_category", "predicted_category")
 
 
-def estimate_fair_prices(products: DataFrame, prices: DataFrame, train_before: datetime) -> DataFrame:
+def estimate_fair_prices(
+    products: DataFrame, prices: DataFrame, train_before: datetime, width: int = FEATURE_WIDTH
+) -> DataFrame:
     """Learn typical prices from the older priced products, and estimate one for every other product.
 
     A ridge regression on the logarithm lets each term, such as a material, act as a factor.
@@ -89,7 +91,7 @@ def estimate_fair_prices(products: DataFrame, prices: DataFrame, train_before: d
     examples = listings.where("is_training").count()
     if not examples:
         return listings.selectExpr("product_id", "typical_price", "0D AS estimated_price").limit(0)
-    training, others = _split_and_vectorize(listings, PRICE_TERMS)
+    training, others = _split_and_vectorize(listings, width)
     ridge = LinearRegression(regParam=PRICE_SHRINKAGE / examples, standardization=False)
     model = ridge.fit(training.withColumn("label", F.log("typical_price")))
     return model.transform(others).select("product_id", "typical_price", F.exp("prediction").alias("estimated_price"))

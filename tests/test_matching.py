@@ -6,13 +6,16 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelftide.functions import documents
 from shelftide.matching import names
-from shelftide.matching.articles import match_articles
+from shelftide.matching.articles import MATCH_SCORE, accepted_links, listing_profiles, match_articles, match_score
 from shelftide.matching.codes import CODE_ATTRIBUTES
-from shelftide.operators import graphs
+from shelftide.operators import graphs, tiles
 from shelftide.queries.inputs import read_tables
+from shelftide.queries.market import price_leader_scores
+from shelftide.sources.scratch import materialize
 from tests.brute_force import graphs as by_hand
 from tests.support import assert_same_rows, read_data_folder, rows_of, series, table, values_of
 
@@ -20,6 +23,7 @@ from tests.support import assert_same_rows, read_data_folder, rows_of, series, t
 @pytest.mark.parametrize("threshold", [0.6, 0.8])
 def test_no_similar_pair_is_missed_among_short_and_long_names(spark, threshold, monkeypatch):
     monkeypatch.setattr(names, "PRODUCTS_PER_TILE", 2)
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 3)
     chance = random.Random(3)
     vocabulary = [f"w{number}" for number in range(45)]
     stems = [chance.sample(vocabulary, length) for length in [*range(1, 18), 25, 40] for _ in range(2)]
@@ -32,20 +36,60 @@ def test_no_similar_pair_is_missed_among_short_and_long_names(spark, threshold,
     assert_same_rows(rows_of(names.similar_products(table(spark, "products", products), threshold)), expected)
 
 
-def test_components_of_a_long_chain_and_a_hub_without_the_single_task_finish(spark):
+def test_components_of_a_long_chain_and_a_hub(spark):
     nodes = random.Random(5).sample(range(-500, 500), 400)
     links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], spoke) for spoke in nodes[101:398]), tuple(nodes[398:])]
     edges = spark.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"]))
     groups = by_hand.components(links)
     expected = [dict(node=node, component=min(group), size=len(group)) for node, group in groups.items()]
-    assert_same_rows(rows_of(graphs.connected_components(edges, max_local_edges=0)), expected)
+    assert_same_rows(rows_of(graphs.connected_components(edges)), expected)
 
 
-def test_iterated_pagerank_agrees_with_the_direct_solution(spark):
-    nodes = spark.range(4).toDF("node")
-    edges = spark.createDataFrame(pa.table(dict(source=[0, 0, 1], target=[1, 2, 2], weight=[3, 1, 5])))
-    solved, iterated = (graphs.pagerank(nodes, edges, damping=0.1, max_local_nodes=limit) for limit in (4, 3))
-    assert_same_rows(rows_of(iterated), rows_of(solved))
+def test_pagerank_reaches_the_fixed_point_of_the_real_follow_graph(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    expected = list(by_hand.price_leader_scores(read_data_folder(folder)))
+    assert_same_rows(rows_of(price_leader_scores(spark, folder)), expected)
+
+
+def listed(spark, listings, sources=None):
+    """Products and prices from names, attributes and prices. By default each has a source of its own."""
+    products = [
+        dict(name=name, attributes=json.dumps(traits), source_competitor_id=source)
+        for source, (name, traits, _) in zip(sources or range(len(listings)), listings)
+    ]
+    prices = [row for number, listing in enumerate(listings, start=1) for row in series([listing[2]], number)]
+    return table(spark, "products", products), table(spark, "price_history", prices)
+
+
+def test_whole_blocks_are_compared_conflicting_models_stay_apart_and_one_source_needs_more_evidence(spark):
+    code, brand = dict(barcode="77"), dict(brand="Velmora", material="Steel")
+    listings = [
+        (1, "Zz Hose", code, 400),
+        (2, "Alpha Desk Lamp", code, 20),
+        (3, "Alpha Garden Sofa", code, 3000),
+        (4, "Alpha Lamp", code, 20),
+        (1, "Velmora Quiet Steel Kettle KT-100", brand, 40),
+        (1, "Velmora Quiet Steel Kettle", brand, 40),
+        (1, "Velmora Quiet Steel Kettle KT-200", brand, 40),
+        (2, "Velmora Quiet Steel Kettle KT-100 KT-200", brand, 40),
+        (3, "Velmora Kettle AB-999 KT-200", brand, 40),
+        *[(1, "Plain Mug", {}, 3)] * 2,
+        *[(1, "Plain Cup", dict(barcode="88"), 3)] * 2,
+        (1, "Plain Jug", {}, 3),
+        (2, "Plain Jug", {}, 3),
+    ]
+    articles = match_articles(*listed(spark, [row[1:] for row in listings], [row[0] for row in listings]))
+    assert values_of(articles, "article_id", by="product_id") == [1, 2, 3, 2, 5, 5, 7, 5, 7, 10, 11, 12, 12, 14, 14]
+
+
+def test_no_qualifying_pair_of_a_large_block_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 7)
+    chance, words = random.Random(4), ["oak", "lamp", "desk", "tall", "x-100", "x-200"]
+    listings = [(" ".join(chance.sample(words, 3)), dict(barcode="1"), chance.randint(10, 60)) for _ in range(50)]
+    profiles = materialize(listing_profiles(*listed(spark, listings)))
+    pairs = profiles.toDF("a", "one").join(profiles.toDF("b", "other"), F.col("a") <= F.col("b"))
+    expected = pairs.where(match_score(F.col("one"), F.col("other")) >= MATCH_SCORE)
+    assert values_of(accepted_links(profiles), "a", "b", by=["a", "b"]) == values_of(expected, "a", "b", by=["a", "b"])
 
 
 def test_names_attributes_and_prices_decide_together(spark):
@@ -60,12 +104,7 @@ def test_names_attributes_and_prices_decide_together(spark):
         ("Plain Oak Reading Lamp", dict(material="Oak"), 200),
         ("Plain Oak Reading Lamp", dict(material="Oak"), 210),
     ]
-    products = [
-        dict(name=name, attributes=json.dumps(traits), source_competitor_id=source)
-        for source, (name, traits, _) in enumerate(listings)
-    ]
-    prices = [row for number, listing in enumerate(listings, start=1) for row in series([listing[2]], number)]
-    articles = match_articles(table(spark, "products", products), table(spark, "price_history", prices))
+    articles = match_articles(*listed(spark, listings))
     assert values_of(articles, "article_id", by="product_id") == [1, 1, 3, 4, 5, 6, 6, 8, 8]
     assert values_of(articles, "source_count", by="product_id") == [2, 2, 1, 1, 1, 2, 2, 2, 2]
 
