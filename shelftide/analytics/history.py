@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_product
 from shelftide.functions.dates import day_of
 from shelftide.functions.money import to_cents
-from shelftide.operators.ordered import Measure, OrderedGroups, following, previous, sum_before, total
+from shelftide.operators.ordered import Measure, OrderedGroups, following, previous, sum_before, total, with_position
 from shelftide.operators.series import TIME_ORDER, dated, in_time_order, newest_values
 from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
@@ -53,23 +53,32 @@ def top_price_drops(changes: DataFrame, top: int = 10) -> DataFrame:
 
 
 def price_quartiles(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """Put each observation into an exact quartile of its product's category. Null is one category."""
-    observations = prices.selectExpr("id AS observation_id", "product_id", "price")
-    observations = materialize(with_product(observations, products, "name", "category_id"))
-    by_price = OrderedGroups(observations, ["category_id"], ["price", "product_id", "observation_id"])
-    ranked = by_price.annotate(before=sum_before(F.lit(1)), size=total(F.lit(1)))
-    quartile = _tile(F.col("before"), F.col("size"), 4).alias("price_quartile")
-    return ranked.select("observation_id", "product_id", "name", "category_id", "price", quartile)
-
-
-def _tile(before: Column, size: Column, tiles: int) -> Column:
-    """What `ntile` gives a row with that many rows before it: the first tiles take the remainder."""
-    shorter, remainder = F.call_function("div", size, F.lit(tiles)), size % tiles
-    in_longer_tile = before < remainder * (shorter + 1)
-    index = F.when(in_longer_tile, F.call_function("div", before, shorter + 1)).otherwise(
-        F.call_function("div", before - remainder, shorter)
-    )
-    return (index + 1).cast("int")
+    """Put each observation into an exact quartile of its product's category. Null is one category.
+
+    The history is never sorted: each row is compared with the three at which its category's later
+    quartiles begin.
+    """
+    catalog = products.join(_quartile_starts(prices, products), F.struct("category_id") == F.col("section"), "left")
+    observations = with_product(prices, catalog, "name", "category_id", "starts")
+    place = F.struct("price", "product_id", "id")
+    passed = (F.coalesce((place >= F.get("starts", index)).cast("int"), F.lit(0)) for index in range(3))
+    quartile = sum(passed, F.lit(1)).alias("price_quartile")
+    ranked = observations.select("id", "product_id", "name", "category_id", "price", quartile)
+    return ranked.withColumnRenamed("id", "observation_id")
+
+
+def _quartile_starts(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Find the boundaries in running counts per price and product, then among the ids that tie there."""
+    cell = ["price", "product_id"]
+    cells = materialize(with_product(prices.groupBy(*cell).count(), products, "category_id"))
+    cells = OrderedGroups(cells, ["category_id"], cell).annotate(before=sum_before("count"), size=total("count"))
+    # As with `ntile`, the first quartiles take the remainder.
+    ranks = F.expr("transform(array(1, 2, 3), n -> n * (size DIV 4) + least(n, size % 4) - before + 1)")
+    cells = cells.withColumn("ranks", F.filter(ranks, lambda rank: rank.between(1, F.col("count"))))
+    boundaries = materialize(cells.where(F.size("ranks") > 0).select(*cell, "category_id", "ranks"))
+    tied = with_position(materialize(prices.select(*cell, "id").join(boundaries, cell)), "rank", ["id"], cell)
+    starts = tied.where(F.array_contains("ranks", F.col("rank"))).groupBy(F.struct("category_id").alias("section"))
+    return materialize(starts.agg(F.collect_list(F.struct(*cell, "id")).alias("starts")))
 
 
 def rolling_price_averages(prices: DataFrame, lengths: Sequence[int] = ROLLING_LENGTHS) -> DataFrame:

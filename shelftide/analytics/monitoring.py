@@ -14,7 +14,7 @@ from shelftide.functions.dates import moment, seconds_between
 from shelftide.functions.money import percent_change
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, price_alert, stock_alert
 from shelftide.operators.medians import median_prices
-from shelftide.operators.ordered import previous
+from shelftide.operators.ordered import OrderedGroups, previous
 from shelftide.operators.rows import computed_once, union_all
 from shelftide.operators.series import TIME_ORDER, dated, in_time_order
 from shelftide.schemas import SERIES
@@ -142,7 +142,9 @@ def alert_revisions(history: DataFrame, late: DataFrame, thresholds: Thresholds
     timeline = union_all([touched.select(*SERIES, *TIME_ORDER, "price", "in_stock"), late])
     is_stored = F.col("id").isNotNull()
     state = F.struct("price", "in_stock", is_stored.alias("is_stored"))
-    paired = in_time_order(timeline).annotate(before=previous(F.when(is_stored, state)), after=previous(state))
+    # Sampling the plain tables for long series spares running the semi join again.
+    in_order = OrderedGroups(timeline, SERIES, TIME_ORDER, shaped_like=union_all([history, late]))
+    paired = in_order.annotate(before=previous(F.when(is_stored, state)), after=previous(state))
 
     def raised(side: str) -> Column:
         moved = price_alert(percent_change(f"{side}.price", "price"), thresholds)

@@ -8,12 +8,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.schemas import ALERT_TYPES, FOREIGN_KEYS, INPUT_TABLES, OBSERVATION_KEY, RUN_STATUSES, SERIES
+from shelftide.schemas import (
+    ALERT_TYPES,
+    FOREIGN_KEYS,
+    INCOMING_TABLES,
+    INPUT_TABLES,
+    OBSERVATION_KEY,
+    RUN_STATUSES,
+    SERIES,
+)
 from shelftide.sources.quarantine import row_evidence
 from shelftide.sources.scratch import materialize
 from shelftide.sources.tables import Tables
 
 _PARENTS = {key.column: key.parent for key in FOREIGN_KEYS}
+# The lanes that a key occurs in are the bits of one integer.
+KEY_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -64,33 +74,44 @@ def find_violations(table: str, rows: DataFrame, parents: Tables) -> DataFrame:
 
     `violations` counts the row's copies. Under `unique`, the first row of a key is no violation.
     The bad keys are found first, from aggregates. They are normally few, so whole rows stay in place.
+    Copies shrink to one counted row, and the rows of a repeated key look it up in several lanes, so
+    no task receives all rows of a key.
     """
-    marked = rows if RULES[table].unique else rows.withColumn("_first_of_key", F.lit(None).cast("bigint"))
+    lane = F.pmod(F.xxhash64(INPUT_TABLES[table].key[0]), F.lit(KEY_LANES)).cast("int")
+    rows = rows.withColumn("_lane", lane)
+    marked = rows.withColumn("_copies", F.lit(1))
+    if table in INCOMING_TABLES:
+        marked = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    if not RULES[table].unique:
+        marked = marked.withColumn("_first_of_key", F.lit(None).cast("bigint"))
     for bad_keys in _bad_keys(table, rows, parents):
         marked = _mark(marked, materialize(bad_keys))
 
     broken = [F.when(check, rule) for rule, check in _checks(table).items()]
     findings = marked.where(F.coalesce(*broken).isNotNull()).select(
-        *row_evidence(table), "_first_of_key", F.explode(F.array_compact(F.array(*broken))).alias("reason")
+        *row_evidence(table), "_copies", "_first_of_key", F.explode(F.array_compact(F.array(*broken))).alias("reason")
     )
     keeps_the_key = (F.col("reason") == "unique") & (F.col("origin_id") == F.min("_first_of_key"))
     return (
         findings.groupBy("origin", "origin_id", "reason")
-        .agg(F.first("content").alias("content"), (F.count("*") - keeps_the_key.cast("int")).alias("violations"))
+        .agg(F.first("content").alias("content"), (F.sum("_copies") - keeps_the_key.cast("int")).alias("violations"))
         .where(F.col("violations") > 0)
     )
 
 
 def _bad_keys(table: str, rows: DataFrame, parents: Tables) -> Iterator[DataFrame]:
-    """The repeated keys and the ids without a parent. The last column of each is a mark."""
+    """The repeated keys and the ids without a parent, once per lane. The last column of each is a mark."""
+    lanes = F.expr("bit_or(shiftleft(1L, _lane))").alias("_lanes")
+    used = F.filter(F.sequence(F.lit(0), F.lit(KEY_LANES - 1)), lambda lane: F.getbit("_lanes", lane) == 1)
+    each_lane = F.explode(used).alias("_lane")
     if unique := list(RULES[table].unique):
         first = F.min(INPUT_TABLES[table].key[0]).alias("_first_of_key")
-        keys = rows.dropna(subset=unique).groupBy(*unique).agg(F.count("*").alias("_rows"), first)
-        yield keys.where(F.col("_rows") > 1).drop("_rows")
+        keys = rows.dropna(subset=unique).groupBy(*unique).agg(F.count("*").alias("_rows"), lanes, first)
+        yield keys.where(F.col("_rows") > 1).select(*unique, each_lane, "_first_of_key")
     for name in _foreign_keys(table):
         known = parents.read(_PARENTS[name]).select(F.col("id").alias(name))
-        orphans = rows.select(name).dropna().distinct().join(known, name, "left_anti")
-        yield orphans.withColumn(f"_orphan_{name}", F.lit(True))
+        orphans = rows.dropna(subset=[name]).groupBy(name).agg(lanes).join(known, name, "left_anti")
+        yield orphans.select(name, each_lane, F.lit(True).alias(f"_orphan_{name}"))
 
 
 def _mark(rows: DataFrame, bad_keys: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from shelftide.functions import ColumnOrName, column
 from shelftide.operators.rows import same_key
@@ -125,7 +125,7 @@ class OrderedGroups:
         self._lookback = lookback
         self._segment_key = [*keys, SPLIT, SEGMENT]
         self._window = Window.partitionBy(*self._segment_key).orderBy(*self._order)
-        cuts, most_cuts = self._find_cuts(rows if shaped_like is None else shaped_like)
+        cuts, most_cuts, self._in_cut_group = self._find_cuts(rows if shaped_like is None else shaped_like)
         self.is_split = most_cuts > 0
         self.rows = rows.withColumn(SEGMENT, F.lit(0))
         if self.is_split:
@@ -163,7 +163,7 @@ class OrderedGroups:
         if self.is_split:
             from_end = Window.partitionBy(SPLIT, SEGMENT).orderBy(*(term.desc() for term in self._order))
             tails = (
-                self.rows.where(F.col(SPLIT).isNotNull())
+                self.rows.where(self._in_cut_group)
                 .withColumn("_from_end", F.row_number().over(from_end))
                 .where(F.col("_from_end") <= self._lookback)
                 .withColumns({SEGMENT: F.col(SEGMENT) + 1, "_borrowed": F.lit(True)})
@@ -175,19 +175,19 @@ class OrderedGroups:
     def _across(self, measures: Mapping[str, Measure]) -> DataFrame:
         """What each segment of a cut group must know of the others: about MAX_SEGMENTS rows at most."""
         summaries = [item.summarize(column(item.value), self._sort_key).alias(name) for name, item in measures.items()]
-        segments = self.rows.where(F.col(SPLIT).isNotNull()).groupBy(SPLIT, SEGMENT).agg(*summaries)
+        segments = self.rows.where(self._in_cut_group).groupBy(SPLIT, SEGMENT).agg(*summaries)
         in_order = Window.partitionBy(SPLIT).orderBy(SEGMENT)
         across = F.struct(*(item.over(F.col(name), in_order).alias(name) for name, item in measures.items()))
         return segments.select(SPLIT, SEGMENT, across.alias("_across"))
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cut points of each oversized group, and the length of the longest such list."""
+    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int, Column]:
+        """The sorted cut points of each oversized group, the most that one has, and a filter for their rows."""
         row_count = rows.count()
         # A table-wide order is cut even when it is short, so that no window goes unpartitioned.
         floor = MIN_SEGMENT_ROWS if self._keys else 1
         segment_rows = _segment_rows(rows.sparkSession, row_count, floor)
         if row_count < 2 * segment_rows:
-            return None, 0
+            return None, 0, F.lit(False)
         fraction = min(1.0, SAMPLES_PER_SEGMENT / segment_rows)
         stride = max(round(fraction * segment_rows), self._lookback)
         every_stride = F.filter("_points", lambda _, index: (index > 0) & (index % stride == 0))
@@ -202,8 +202,13 @@ class OrderedGroups:
         # Collecting fixes the cuts, so that a recomputed task puts each row into the same segment.
         fixed = cuts.toArrow()
         if not fixed.num_rows:
-            return None, 0
-        return rows.sparkSession.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
+            return None, 0, F.lit(False)
+        # Naming the keys lets the passes over cut groups skip the other rows in the scan.
+        in_cut_group = F.col(SPLIT).isNotNull()
+        for key in self._keys:
+            if isinstance(cuts.schema[key].dataType, (IntegralType, StringType)) and not fixed[key].null_count:
+                in_cut_group &= F.col(key).isin(fixed[key].unique().to_pylist())
+        return rows.sparkSession.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"])), in_cut_group
 
     def _assign_segments(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
         """A row's segment is the number of its group's cuts at or before it, found by bisection."""
