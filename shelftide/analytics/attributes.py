@@ -25,9 +25,10 @@ def _with_value(products: DataFrame, path: str = "$") -> DataFrame:
     return computed_once(spread(products), value=document if path == "$" else documents.at_path(document, path))
 
 
-def with_attribute_column(products: DataFrame, name: str, path: str) -> DataFrame:
-    """Expose the text at a path as a column. Once it is stored, filters on it reach the Parquet scan."""
-    return _with_value(products, path).withColumn(name, documents.as_text("value")).drop("value")
+def with_brand(products: DataFrame) -> DataFrame:
+    """Add `brand`, the text of that attribute. It is computed on reading, and only where it is used."""
+    value = documents.at_path(documents.parse("attributes"), "$.brand")
+    return products.withColumn("brand", documents.using(value, documents.as_text))
 
 
 def color_arrays(products: DataFrame, path: str = "$.colors") -> DataFrame:

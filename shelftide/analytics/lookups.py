@@ -86,8 +86,15 @@ def filtered_prices(
 
 def search_products(products: DataFrame, categories: DataFrame, pattern: str) -> DataFrame:
     """The products whose name matches a Java regular expression anywhere, ignoring case."""
-    found = products.where(F.col("name").rlike(f"(?iU){pattern}"))
-    return with_category(found, categories).select("id", "sku", "name", "category")
+    return explore_products(products, categories, pattern).select("id", "sku", "name", "category")
+
+
+def explore_products(
+    products: DataFrame, categories: DataFrame, pattern: str, selection: Selection = Selection()
+) -> DataFrame:
+    """The whole rows, with their `category`, of the selected products whose name matches as in a search."""
+    found = selection.products(products, categories).where(F.col("name").rlike(f"(?iU){pattern}"))
+    return with_category(found, categories).select(*products.columns, "category")
 
 
 def product_price_series(products: DataFrame, prices: DataFrame, competitors: DataFrame, name: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.functions.dates import day_of
+from shelftide.analytics.lookups import with_product
+from shelftide.functions.dates import day_of, week_start
 from shelftide.functions.money import mean_price
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, is_drop
 from shelftide.operators.graphs import pagerank
 from shelftide.operators.ordered import OrderedGroups, previous
 from shelftide.operators.rows import union_all
-from shelftide.operators.series import TIME_ORDER, dated, in_time_order, newest, priced
+from shelftide.operators.series import TIME_ORDER, dated, in_time_order, last_observations, newest, priced
+from shelftide.operators.tiles import tiled_join
 from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
 
@@ -46,6 +48,71 @@ def competitor_price_index(prices: DataFrame) -> DataFrame:
     )
 
 
+def article_offers(prices: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each competitor's cheapest current offer for each article, ranked against the other competitors'.
+
+    `articles` gives the `group_id` of every `product_id`. An offer is in stock and has a price above 0.
+    """
+    offers = last_observations(prices, "price", "in_stock").where(F.col("in_stock") & (F.col("price") > 0))
+    cheapest = F.min(F.struct("price", "product_id", "scraped_at")).alias("offer")
+    per_shop = offers.join(articles, "product_id").groupBy("group_id", "competitor_id")
+    per_shop = per_shop.agg(cheapest, F.count("*").alias("offer_count"))
+    # An article now has one row per competitor, however many listings it has.
+    price, by_price = F.col("offer.price"), Window.partitionBy("group_id").orderBy("offer.price")
+    best = F.first(price).over(by_price)
+    return per_shop.select(
+        "group_id",
+        "competitor_id",
+        "offer.product_id",
+        "offer.price",
+        "offer.scraped_at",
+        "offer_count",
+        best.alias("best_price"),
+        F.dense_rank().over(by_price).alias("price_rank"),
+        ((price - best).cast("double") / best * 100).alias("premium_pct"),
+    )
+
+
+def assortment_overlap(prices: DataFrame) -> DataFrame:
+    """For each ordered pair of competitors, the products that they share and who is cheaper how often."""
+    offers = materialize(last_observations(priced(prices), "price").select(*SERIES, "price"))
+    # A product has one offer per competitor, which bounds its pairs; they are summed before any shuffle.
+    rivals = offers.selectExpr("product_id", "competitor_id AS rival_id", "price AS rival_price")
+    pairs = offers.join(rivals, "product_id").where(F.col("competitor_id") != F.col("rival_id"))
+    gap = F.col("price") - F.col("rival_price")
+    compared = pairs.groupBy("competitor_id", "rival_id").agg(
+        F.count("*").alias("shared_products"),
+        F.count_if(gap < 0).alias("cheaper_products"),
+        F.count_if(gap == 0).alias("tied_products"),
+        F.count_if(gap > 0).alias("dearer_products"),
+    )
+    ranges = offers.groupBy("competitor_id").count()
+    sized = compared.join(ranges.toDF("competitor_id", "own"), "competitor_id")
+    return sized.join(ranges.toDF("rival_id", "rival"), "rival_id").select(
+        *compared.columns,
+        (F.col("rival") - F.col("shared_products")).alias("rival_only_products"),
+        (F.col("shared_products") / F.col("own")).alias("overlap_share"),
+    )
+
+
+def category_inflation(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """A chained weekly price index per category, from the series that have a price in two weeks running.
+
+    Each week's ratio is the geometric mean of those series' ratios, so new and vanished listings
+    do not move it. Both windows run over weeks, so neither grows with how often a product is polled.
+    """
+    weeks = priced(prices).groupBy(*SERIES, week_start(day_of("scraped_at")).alias("week_start"))
+    weeks = weeks.agg(mean_price(F.sum("price"), F.count("*")).alias("price"))
+    before = F.lag(F.struct("week_start", "price")).over(Window.partitionBy(*SERIES).orderBy("week_start"))
+    growth = F.when(F.datediff("week_start", before["week_start"]) == 7, F.log(F.col("price") / before["price"]))
+    sections = with_product(weeks.withColumn("growth", growth), products, "category_id")
+    sections = sections.groupBy("category_id", "week_start").agg(
+        F.count("*").alias("series_count"), F.count("growth").alias("matched_series"), F.avg("growth").alias("growth")
+    )
+    so_far = F.coalesce(F.sum("growth").over(Window.partitionBy("category_id").orderBy("week_start")), F.lit(0))
+    return sections.withColumns({"weekly_ratio": F.exp("growth"), "price_index": 100 * F.exp(so_far)}).drop("growth")
+
+
 def undercut_events(prices: DataFrame) -> DataFrame:
     """Each moment at which a competitor that was not the sole cheapest cuts below all its rivals.
 
@@ -61,7 +128,7 @@ def undercut_events(prices: DataFrame) -> DataFrame:
     cuts = moves.where(F.col("price") < F.col("previous_price")).select(
         "product_id", *TIME_ORDER, F.struct("competitor_id", "price", "previous_price").alias("cut")
     )
-    lookups = cuts.join(rivals, "product_id").where(
+    lookups = tiled_join(cuts, rivals, "product_id").where(
         (F.col("competitor_id") != F.col("cut.competitor_id"))
         & (F.col("since") < F.col("scraped_at"))
         & (F.col("floor") <= F.col("cut.previous_price"))

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelftide.analytics import history, lookups
+from shelftide.analytics import attributes, history, lookups
 from shelftide.schemas import CORE_TABLES
 from shelftide.sources.tables import Tables
 
@@ -22,6 +22,7 @@ VIEWS: Mapping[str, Callable[[Tables], DataFrame]] = {
 }
 RELATIONS = {
     **{name: methodcaller("read", name) for name in CORE_TABLES},
+    "products": lambda tables: attributes.with_brand(tables.read("products")),
     **VIEWS,
     **{f"v_{name}": build for name, build in VIEWS.items()},
 }
@@ -34,7 +35,7 @@ def run_statement(
 
     The query may name the core tables and the `VIEWS`, the latter also with the prefix `v_`. It runs
     as the bracketed body of a WITH clause, so a statement that would write does not parse, and no
-    views are left in the session.
+    views are left in the session. `products` has the extra column `brand`, which follows its attributes.
     """
     words = set(re.findall(r"\w+", statement.lower()))
     used = {name: build(tables) for name, build in RELATIONS.items() if name in words}

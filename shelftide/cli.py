@@ -18,10 +18,9 @@ from shelftide.analytics.lookups import ALL, Selection
 from shelftide.analytics.statements import run_statement
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from shelftide.operators.products import UPSERT_RULES
-from shelftide.plans import closing, loading, maintenance, publishing, transfer
+from shelftide.plans import archive, closing, loading, maintenance, publishing, summaries, transfer
 from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
-from shelftide.plans.feed_run import FeedRun
 from shelftide.queries import all_queries
 from shelftide.schemas import CORE_TABLES
 from shelftide.session import build_session
@@ -90,18 +89,23 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 def load_feeds(spark: SparkSession, args: Namespace) -> bool:
     """Load landed feed payloads, raise alerts and log the runs. Start it again to resume."""
+    store = Store(spark, args.store)
     if args.responses:
-        payloads = read_response_folder(spark, args.input)
+        payloads = read_response_folder(store, args.input)
     else:
         payloads = read_landed(spark, args.input, "feed_payloads", args.format)
-    report = FeedRun(Store(spark, args.store), payloads, args.source, thresholds=_thresholds(args)).run()
+    report = summaries.summarized_feed_load(
+        store, payloads, args.base_urls, sources=args.source, thresholds=_thresholds(args)
+    )
     _show(report.orderBy("is_total", "source"))
     return not report.where("errors > 0").isEmpty()
 
 
 def load_catalogs(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of JSON catalog files."""
-    _show(loading.load_catalog_folder(Store(spark, args.store), args.folder, _thresholds(args)).report)
+    store = Store(spark, args.store)
+    report = summaries.summarized_catalog_load(store, args.folder, args.base_urls, thresholds=_thresholds(args))
+    _show(report.orderBy("is_total", "source"))
 
 
 def load_records(spark: SparkSession, args: Namespace) -> None:
@@ -112,8 +116,11 @@ def load_records(spark: SparkSession, args: Namespace) -> None:
 
 def upsert_products(spark: SparkSession, args: Namespace) -> None:
     """Apply product updates."""
-    updates = read_landed(spark, args.input, "product_updates", args.format)
-    maintenance.upsert_products(Store(spark, args.store), updates, UPSERT_RULES[args.rule])
+    store, updates = Store(spark, args.store), read_landed(spark, args.input, "product_updates", args.format)
+    if args.log_changes:
+        print(f"{maintenance.upsert_products_with_log(store, updates).count} changes logged")
+    else:
+        maintenance.upsert_products(store, updates, UPSERT_RULES[args.rule])
 
 
 def add_prices(spark: SparkSession, args: Namespace) -> None:
@@ -152,8 +159,13 @@ def close_history(spark: SparkSession, args: Namespace) -> None:
     closing.close_history(Store(spark, args.store), args.open_days)
 
 
+def archive_history(spark: SparkSession, args: Namespace) -> None:
+    """Move old observations from the price history to the archive."""
+    print(f"{archive.archive_history(Store(spark, args.store), args.before)} observations archived")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table that has gathered many small folders."""
+    """Rewrite a whole table, which also lays a linked one out by month."""
     Store(spark, args.store).compact(args.table)
 
 
@@ -180,6 +192,23 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
         publishing.expose_as_views(output, args.views_in)
 
 
+def refresh_panels(spark: SparkSession, args: Namespace) -> None:
+    """Publish the five panels that follow the category and competitor filters."""
+    selection = Selection(args.category or [ALL], args.competitor or [ALL])
+    tables, output = open_tables(spark, args.store), Store(spark, args.output)
+    publishing.refresh_filtered_panels(tables, output, selection, args.product, args.search)
+    if args.views_in:
+        publishing.expose_as_views(output, args.views_in)
+
+
+def compare_articles(spark: SparkSession, args: Namespace) -> None:
+    """Publish each product's article, and what every competitor asks for it now."""
+    tables, output = open_tables(spark, args.store), Store(spark, args.output)
+    _show(publishing.publish_article_prices(tables, output))
+    if args.views_in:
+        publishing.expose_as_views(output, args.views_in)
+
+
 def export_db(spark: SparkSession, args: Namespace) -> bool:
     """Export the core tables over JDBC, replacing an earlier export, and verify the copy."""
     tables, database = open_tables(spark, args.store), _database(args)
@@ -211,14 +240,19 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def build_parser() -> ArgumentParser:
     """All commands. Each is named after the function that runs it."""
-    landed, alerting, published, database, result = (ArgumentParser(add_help=False) for _ in range(5))
+    landed, alerting, shops, published, dated, filtered, database, result = (
+        ArgumentParser(add_help=False) for _ in range(8)
+    )
     landed.add_argument("input", help="file or folder with the incoming rows")
     landed.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
     alerting.add_argument("--drop-pct", type=float, default=DEFAULT_THRESHOLDS.drop_pct)
     alerting.add_argument("--increase-pct", type=float, default=DEFAULT_THRESHOLDS.increase_pct)
+    shops.add_argument("--base-urls", type=json.loads, help="JSON object with the addresses of new sources")
     published.add_argument("output", help="root folder of the published tables")
-    published.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     published.add_argument("--views-in", metavar="DATABASE", help="also keep a catalog view of each table there")
+    dated.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    filtered.add_argument("--category", action="append")
+    filtered.add_argument("--competitor", action="append")
     database.add_argument("url", help="JDBC address")
     database.add_argument("--options", type=Path, help="JSON file with JDBC options such as user and password")
     database.add_argument("--connections", type=int, default=Database.connections)
@@ -238,14 +272,16 @@ def build_parser() -> ArgumentParser:
     start = add(init).add_mutually_exclusive_group()
     start.add_argument("--copy", metavar="FOLDER", help="copy the tables of a data folder or store")
     start.add_argument("--link", metavar="FOLDER", help="start from those tables where they lie")
-    command = add(load_feeds, landed, alerting)
+    command = add(load_feeds, landed, alerting, shops)
     command.add_argument("--source", action="append", help="load only these sources")
     command.add_argument(
         "--responses", action="store_true", help="the input is raw files under batch_id=*/source=*/feed_format=*"
     )
-    add(load_catalogs, alerting).add_argument("folder")
+    add(load_catalogs, alerting, shops).add_argument("folder")
     add(load_records, landed, alerting)
-    add(upsert_products, landed).add_argument("--rule", choices=UPSERT_RULES, default="shallow")
+    rule = add(upsert_products, landed).add_mutually_exclusive_group()
+    rule.add_argument("--rule", choices=UPSERT_RULES, default="shallow")
+    rule.add_argument("--log-changes", action="store_true", help="use the shallow rule and log every changed value")
     add(add_prices, landed).add_argument("--correct", action="store_true", help="overwrite stored price and stock")
     add(apply_requests, landed)
     command = add(patch_attributes)
@@ -254,14 +290,17 @@ def build_parser() -> ArgumentParser:
     add(detect_alerts, alerting)
     add(check)
     add(close_history).add_argument("--open-days", type=int, default=closing.OPEN_DAYS)
+    add(archive_history).add_argument("before", type=datetime.fromisoformat)
     add(compact).add_argument("table")
     command = add(stream, landed, alerting)
     command.add_argument("job", choices=_stream_jobs(DEFAULT_THRESHOLDS))
     command.add_argument("--interval", help='such as "1 minute"; without it, stop when the folder is drained')
-    add(publish_reports, published)
-    command = add(refresh_dashboard, published)
-    command.add_argument("--category", action="append")
-    command.add_argument("--competitor", action="append")
+    add(publish_reports, published, dated)
+    add(refresh_dashboard, published, dated, filtered)
+    command = add(refresh_panels, published, filtered)
+    command.add_argument("--product", default="", help="name of the product in the trend chart")
+    command.add_argument("--search", default="", help="regular expression for the product explorer")
+    add(compare_articles, published)
     add(export_db, database)
     add(import_db, database)
     command = add(sql, result)

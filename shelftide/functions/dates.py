@@ -32,9 +32,14 @@ def day_of(time: ColumnOrName) -> Column:
     return column(time).cast("date")
 
 
+def week_start(day: ColumnOrName) -> Column:
+    """The Sunday on or before a day."""
+    return F.date_sub(day, F.dayofweek(day) - 1)
+
+
 def year_week(day: ColumnOrName) -> Column:
     """YYYYWW of a week that starts on Sunday; early January can belong to the year before."""
-    sunday = F.date_sub(day, F.dayofweek(day) - 1)
+    sunday = week_start(day)
     return (F.year(sunday) * 100 + F.ceil(F.dayofyear(sunday) / 7)).cast("int")
 
 

@@ -70,7 +70,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataF
     """
     outflow = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow")))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = materialize(edges.withColumnRenamed("source", "node").join(outflow, "node").select("node", "target", share))
+    leaving = edges.withColumnRenamed("source", "node").join(outflow, "node")
+    shares = materialize(leaving.select("node", "target", share))
     start = nodes.join(outflow, "node", "left")
     scores = materialize(start.select("node", F.col("outflow").isNotNull().alias("passes"), F.lit(0.0).alias("score")))
     node_count = scores.count()
@@ -79,7 +80,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataF
         flows = shares.join(scores, "node").selectExpr("target AS node", "share * score AS inflow")
         evenly = scores.withColumn("inflow", F.lit((1 - passed_on) / node_count))
         updated = evenly.unionByName(flows, allowMissingColumns=True).groupBy("node")
-        updated = updated.agg(F.max("passes").alias("passes"), F.sum("inflow").alias("score"), F.max("score").alias("old"))
+        updated = updated.agg(
+            F.max("passes").alias("passes"), F.sum("inflow").alias("score"), F.max("score").alias("old")
+        )
         totals = Observation()
         step = F.sum(F.abs(F.col("score") - F.col("old"))).alias("change")
         passing = F.sum(F.when(F.col("passes"), damping * F.col("score")).otherwise(0)).alias("passed_on")

@@ -43,11 +43,10 @@ def valid_updates(screened: DataFrame) -> DataFrame:
 def _stored_twins(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored rows that share a key with an update.
 
-    The time bound lets Parquet skip older files. The semi join has the updates on the side that
-    Spark can broadcast, so a small batch never shuffles the stored table.
+    The semi join has the updates on the side that Spark can broadcast, so a small batch never
+    shuffles the stored table. With `Store.read_dates`, it does not scan all of it either.
     """
-    recent = stored.where(F.col("scraped_at") >= updates.agg(F.min("scraped_at")).scalar())
-    return recent.join(updates.select(*OBSERVATION_KEY).distinct(), list(OBSERVATION_KEY), "left_semi")
+    return stored.join(updates.select(*OBSERVATION_KEY).distinct(), list(OBSERVATION_KEY), "left_semi")
 
 
 def first_unseen(updates: DataFrame, stored: DataFrame) -> DataFrame:

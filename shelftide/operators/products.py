@@ -13,7 +13,7 @@ from shelftide.functions import documents, first_reason
 from shelftide.operators.attribute_merges import overlay_documents, patch_documents
 from shelftide.operators.rows import computed_once, flag_unknown, spread, union_all
 
-_PLAIN_COLUMNS = ("name", "category_id", "source_competitor_id")
+PLAIN_COLUMNS = ("name", "category_id", "source_competitor_id")
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ def upserted_products(touched: DataFrame, updates: DataFrame, rule: UpsertRule,
     """
     incoming = updates.select(
         "sku",
-        *_PLAIN_COLUMNS,
+        *PLAIN_COLUMNS,
         "attributes",
         F.col("received_at").alias("first_seen_at"),
         F.col("received_at").alias("updated_at"),
@@ -67,7 +67,7 @@ def upserted_products(touched: DataFrame, updates: DataFrame, rule: UpsertRule,
     settled = versions.groupBy("sku").agg(
         *(
             (F.max_by if name in newest else F.min_by)(name, "arrival").alias(name)
-            for name in ("id", *_PLAIN_COLUMNS, "first_seen_at", "updated_at")
+            for name in ("id", *PLAIN_COLUMNS, "first_seen_at", "updated_at")
         ),
         ((F.count("*") == 1) & (F.count("attributes") == 0)).alias("_inserted_null"),
     )

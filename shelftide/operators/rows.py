@@ -41,11 +41,14 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Let all cores share costly per-row work on a table of few files. Larger tables are not shuffled."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Let all cores share costly per-row work on a table of few files. Larger tables are not shuffled.
+
+    With a `key`, the same shuffle also serves a later grouping by it.
+    """
     if len(rows.inputFiles()) > FEW_FILES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -47,6 +47,12 @@ def newest(prices: DataFrame, *columns: str) -> DataFrame:
     return dated(prices).groupBy(*SERIES).agg(*newest_values(*columns))
 
 
+def last_observations(prices: DataFrame, *columns: str) -> DataFrame:
+    """The time, id and those columns of each series' last dated row; of equal times the higher id is last."""
+    last = F.max(F.struct(*TIME_ORDER, *columns)).alias("last")
+    return dated(prices).groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
+
+
 def history_around(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored observations that the rows of a batch can equal or directly follow in time.
 

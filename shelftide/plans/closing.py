@@ -7,7 +7,6 @@ stored, a load reads them and the recent rows instead of all years of history.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,10 +15,11 @@ from pyspark.sql import functions as F
 from shelftide.functions.dates import moment
 from shelftide.operators.rows import union_all
 from shelftide.operators.series import newest
+from shelftide.schemas import SERIES
+from shelftide.sources.layout import month_of
+from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
 
-log = logging.getLogger(__name__)
-
 CLOSING_PRICES = "closing_prices"
 # How late a price may be and still be loaded the short way.
 OPEN_DAYS = 7
@@ -33,24 +33,35 @@ def close_history(store: Store, open_days: int = OPEN_DAYS) -> None:
         return
     before = latest - timedelta(days=open_days)
     closing = newest(history.where(F.col("scraped_at") < moment(before)), "scraped_at", "price", "in_stock")
-    basis = dict(store.locate("price_history"), before=before.isoformat(), highest_id=store.highest_id("price_history"))
+    basis = dict(
+        before=before.isoformat(),
+        folders=store.locate("price_history")["folders"],
+        revision=store.revision("price_history"),
+        highest_id=store.highest_id("price_history"),
+    )
     store.commit(Write("replace", CLOSING_PRICES, closing), notes={CLOSING_PRICES: basis})
 
 
 def is_closed(store: Store) -> bool:
     """Whether there are closing prices and the history has only been appended to since."""
-    basis, now = store.note(CLOSING_PRICES), store.locate("price_history")
-    return bool(basis) and set(basis["folders"]) <= set(now["folders"]) and basis["upserts"] == now["upserts"]
+    return store.note(CLOSING_PRICES, {}).get("revision") == store.revision("price_history")
 
 
 def history_for(store: Store, batch: DataFrame) -> DataFrame:
-    """The stored observations that a batch must be compared with: few if it is recent, else all."""
-    history = store.read("price_history")
+    """The stored observations that a batch must be compared with; some may come twice.
+
+    Recent rows need the closing prices, the open days and what was appended since. Only the series
+    that have a row from before the open days also get their older history.
+    """
     if not is_closed(store):
-        return history
+        return store.read("price_history")
     basis = store.note(CLOSING_PRICES)
     is_recent = F.col("scraped_at") >= moment(datetime.fromisoformat(basis["before"]))
-    if not batch.where(~is_recent).isEmpty():
-        log.info("The batch has prices from before %s, so the whole history is read.", basis["before"])
-        return history
-    return union_all([store.read(CLOSING_PRICES), history.where(is_recent | (F.col("id") > basis["highest_id"]))])
+    first_open_month = basis["before"][: len("yyyy-mm")]
+    closed = {folder for folder in basis["folders"] if (month_of(folder) or first_open_month) < first_open_month}
+    recent = store.read("price_history", lambda folder: folder not in closed)
+    needed = [store.read(CLOSING_PRICES), recent.where(is_recent | (F.col("id") > basis["highest_id"]))]
+    late_series = materialize(batch.where(~is_recent).select(*SERIES).distinct())
+    if not late_series.isEmpty():
+        needed.append(store.read("price_history").where(~is_recent).join(late_series, list(SERIES), "left_semi"))
+    return union_all(needed)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.deletes import ROW_NOUNS, requested_ids, with_cleared_keys, with_removal_cause
 from shelftide.operators.rows import union_all
-from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS, Table
+from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS, ForeignKey, Table
 from shelftide.session import concurrently
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
@@ -51,17 +52,27 @@ def apply_deletes(
         removing = {key.column: key.parent for key in keys if key.on_delete == "cascade"}
         if table in doomed:
             removing["id"] = table
-        rows = store.read(table).withColumn("table_name", F.lit(table))
+        rows, touched = store.read(table).withColumn("table_name", F.lit(table)), []
         if removing:
             marked = with_removal_cause(rows, removing, doomed)
-            removed.append(marked.where(F.col("cause").isNotNull()).select(*_REMOVED.columns))
+            touched.append(marked.where(F.col("cause").isNotNull()))
+            removed.append(touched[-1].select(*_REMOVED.columns))
             rows = marked.where(F.col("cause").isNull())
         if clearing:
             rows = with_cleared_keys(rows, clearing, doomed)
+            touched.append(rows.where(F.size("cleared") > 0))
             cleared.append(rows.select("table_name", "id", F.inline("cleared")))
         if removing:
-            writes.append(Write("replace", table, rows))
+            survivors = partial(_survivors, removing=removing, clearing=clearing, doomed=doomed)
+            writes.append(store.rewrite(table, union_all(touched), survivors))
         elif clearing:
-            writes.append(Write("upsert", table, rows.where(F.size("cleared") > 0)))
+            writes.append(Write("upsert", table, touched[0]))
     store.commit(*writes)
     return Deletion(union_all(removed), union_all(cleared))
+
+
+def _survivors(
+    rows: DataFrame, removing: Mapping[str, str], clearing: Sequence[ForeignKey], doomed: Mapping[str, DataFrame]
+) -> DataFrame:
+    rows = with_removal_cause(rows, removing, doomed).where(F.col("cause").isNull())
+    return with_cleared_keys(rows, clearing, doomed) if clearing else rows

@@ -3,8 +3,10 @@
 A run is the payloads of one source in one batch of the collector. The job has three steps of one
 commit each. Every step reads what is left to do from the store, so after a stop the job is simply
 started again. Each handled payload gets a receipt in the same commit as its data; that is why
-none is loaded twice, and why a page that lands days late adds to its run. If that late page
-is unreadable, the run turns to failed but keeps what it has loaded.
+none is loaded twice.
+
+Pages that land late are logged as an attempt of their own, and a closed ledger row never changes.
+An attempt fails, and loads nothing, if any page of its run is unreadable, whether old or new.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from shelftide.operators.cleaning import clean_rows, screen_records
 from shelftide.operators.rows import union_all, with_new_ids
 from shelftide.plans.ids import resolve_ids
-from shelftide.plans.loading import prepare_load, recorded_counts
+from shelftide.plans.loading import given_base_url, prepare_load, recorded_counts
 from shelftide.session import concurrently
 from shelftide.sources.feeds import ADAPTERS, UNREADABLE_PAYLOAD, FeedAdapter, base_url, feed_records
 from shelftide.sources.quarantine import quarantine_records
@@ -43,16 +45,18 @@ def prepare_payloads(
 ) -> list[Write]:
     """The writes that load the payloads without a receipt.
 
-    With `whole_runs`, an unreadable payload also keeps the other pages of its run from loading.
+    With `whole_runs`, an unreadable payload also keeps the other pages of its run from loading. A
+    receipt then names the attempt that it belongs to, and the first payload that it `failed_by`.
     """
-    receipts = store.read("payload_receipts")
-    pending = payloads.where(F.col("feed_format").isin(*adapters)).join(receipts, "payload_id", "left_anti")
+    pending = _without_receipt(store, payloads.where(F.col("feed_format").isin(*adapters)))
     screened = materialize(screen_records(feed_records(pending, adapters)))
     unreadable = screened.where(F.col("reason") == UNREADABLE_PAYLOAD)
     loadable = screened
     if whole_runs:
-        failed = unreadable.select(*RUN).unionByName(receipts.where("unreadable").select(*RUN))
-        loadable = screened.join(materialize(failed.distinct()), RUN, "left_anti")
+        earlier = store.read("payload_receipts").where("unreadable").select(*RUN, "payload_id")
+        failed = earlier.union(unreadable.select(*RUN, "origin_id")).groupBy(*RUN)
+        failed = materialize(failed.agg(F.min("payload_id").alias("failed_by")))
+        loadable = screened.join(failed, RUN, "left_anti")
     clean = clean_rows(loadable)
     load = prepare_load(store, clean, thresholds)
 
@@ -64,16 +68,35 @@ def prepare_payloads(
             load.recorded.select("origin_id", "price", "price_alert", "stock_alert"),
         ]
     )
-    new_receipts = outcomes.groupBy(F.col("origin_id").alias("payload_id")).agg(
+    receipts = outcomes.groupBy(F.col("origin_id").alias("payload_id")).agg(
         *(F.max(name).alias(name) for name in (*RUN, "unreadable")),
         F.count("is_loaded").alias("products_loaded"),
         *recorded_counts(),
     )
-    return [*load.writes, quarantine_records(screened), Write("append", "payload_receipts", new_receipts)]
+    if whole_runs:
+        receipts = receipts.join(_latest_attempts(store), RUN, "left").join(failed, RUN, "left")
+    else:
+        receipts = receipts.withColumns({"run_id": F.lit(None), "failed_by": F.lit(None)})
+    return [*load.writes, quarantine_records(screened), Write("append", "payload_receipts", receipts)]
+
+
+def _without_receipt(store: Store, payloads: DataFrame) -> DataFrame:
+    """Payloads are numbered as they arrive, so the lowest number lets Parquet skip all older receipts."""
+    if not store.found_as("payload_receipts"):
+        return payloads
+    recent = F.col("payload_id") >= payloads.agg(F.min("payload_id")).scalar()
+    return payloads.join(store.read("payload_receipts").where(recent), "payload_id", "left_anti")
+
+
+def _latest_attempts(store: Store) -> DataFrame:
+    return store.read("feed_runs").groupBy(*RUN).agg(F.max("id").alias("run_id"))
 
 
 class FeedRun:
-    """The feed job for all sources, or for the named ones. Formats without an adapter are skipped."""
+    """The feed job for all sources, or for the named ones. Formats without an adapter are skipped.
+
+    A new competitor takes its address from `base_urls` if that is given, and otherwise from its payloads' host.
+    """
 
     def __init__(
         self,
@@ -82,7 +105,9 @@ class FeedRun:
         sources: Sequence[str] | None = None,
         adapters: Mapping[str, FeedAdapter] = ADAPTERS,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        base_urls: Mapping[str, str] | None = None,
     ):
+        self._base_url = base_url() if base_urls is None else given_base_url(base_urls)
         self._store = store
         self._adapters = adapters
         self._thresholds = thresholds
@@ -94,40 +119,37 @@ class FeedRun:
                 log.warning("Skipping source %r: no adapter reads any payload of it.", name)
 
     def run(self) -> DataFrame:
-        """Do all steps, and report on the runs that they closed. Failed runs count as `errors`."""
+        """Do all steps, and report on the attempts that they closed. Failed runs count as `errors`."""
         if not self._pending().isEmpty():
             self.open_runs()
             self.load()
         return source_report(self.close_runs())
 
     def open_runs(self) -> None:
-        """Log each run with unhandled payloads as running, and create competitors for new sources."""
+        """Log a running attempt for each run with unhandled payloads, and create competitors for new sources."""
         store, now = self._store, dates.now()
-        ledger = store.read("scrape_runs")
-        pages = self._pending().select(*RUN, "payload_id", base_url())
+        pages = self._pending().select(*RUN, "payload_id", self._base_url)
         shops = pages.select(F.col("source").alias("name"), "base_url", "payload_id", now.alias("created_at"))
-        runs = pages.select(*RUN).distinct().join(store.read("feed_runs"), RUN, "left")
-        runs = with_new_ids(runs.withColumn("is_new", F.col("id").isNull()), store.highest_id("scrape_runs"), RUN)
+        # An attempt that was stopped before it stored anything is taken up again.
+        unstarted = _latest_attempts(store).join(store.read("payload_receipts"), "run_id", "left_anti")
+        runs = pages.select(*RUN).distinct().join(unstarted, RUN, "left_anti")
+        runs = with_new_ids(runs, store.highest_id("scrape_runs"), RUN)
         competitors = resolve_ids(store, "competitors", shops, "payload_id")
         with scratch_scope():
             runs, competitors = concurrently(store.spark, materialize, [runs, competitors])
-            entries = (
-                runs.join(competitors.selectExpr("name AS source", "id AS competitor_id"), "source")
-                .join(ledger.select("id", "started_at"), "id", "left")
-                .withColumns(
-                    {
-                        "started_at": F.coalesce("started_at", now),
-                        "completed_at": F.lit(None),
-                        "products_scraped": F.lit(0),
-                        "status": F.lit("running"),
-                        "error_message": F.lit(None),
-                    }
-                )
+            entries = runs.join(competitors.selectExpr("name AS source", "id AS competitor_id"), "source").withColumns(
+                {
+                    "started_at": now,
+                    "completed_at": F.lit(None),
+                    "products_scraped": F.lit(0),
+                    "status": F.lit("running"),
+                    "error_message": F.lit(None),
+                }
             )
             store.commit(
                 Write("append", "competitors", competitors.where("is_new")),
-                Write("append", "feed_runs", runs.where("is_new")),
-                Write("upsert", "scrape_runs", entries),
+                Write("append", "feed_runs", runs),
+                Write("append", "scrape_runs", entries),
             )
 
     def load(self) -> None:
@@ -137,22 +159,21 @@ class FeedRun:
             self._store.commit(*writes)
 
     def close_runs(self) -> DataFrame:
-        """Mark the running runs as completed or failed by their receipts, and return their outcomes."""
+        """Mark the running attempts as completed or failed by their receipts, and return their outcomes."""
         store = self._store
         running = store.read("scrape_runs").where(F.col("status") == "running")
         outcomes = (
-            run_outcomes(store)
+            attempt_outcomes(store)
             .join(self._payloads.select(*RUN).distinct(), RUN, "left_semi")
             .join(running.select("id", "competitor_id", "started_at"), "id")
         )
-        failed = F.col("unreadable_payloads") > 0
-        message = F.format_string("%d unreadable payload(s), first %d", "unreadable_payloads", "first_unreadable")
+        failed = F.col("failed_by").isNotNull()
         entries = outcomes.withColumns(
             {
                 "completed_at": dates.now(),
                 "products_scraped": F.col("products_loaded"),
                 "status": F.when(failed, "failed").otherwise("completed"),
-                "error_message": F.when(failed, message),
+                "error_message": F.when(failed, F.format_string("Payload %d is unreadable.", "failed_by")),
             }
         )
         closed = materialize(entries)
@@ -160,34 +181,36 @@ class FeedRun:
         return closed
 
     def _pending(self) -> DataFrame:
-        return self._payloads.join(self._store.read("payload_receipts"), "payload_id", "left_anti")
+        return _without_receipt(self._store, self._payloads)
 
 
-def run_outcomes(store: Store) -> DataFrame:
-    """What the payloads of each feed run have added, over all attempts, with the run's ledger `id`."""
-    totals = store.read("payload_receipts").groupBy(*RUN)
-    totals = totals.agg(
-        *(F.sum(name).alias(name) for name in COUNTS),
-        F.count_if("unreadable").alias("unreadable_payloads"),
-        F.min(F.when(F.col("unreadable"), F.col("payload_id"))).alias("first_unreadable"),
-    )
-    return store.read("feed_runs").join(totals, RUN, "left").fillna(0, [*COUNTS, "unreadable_payloads"])
+def attempt_outcomes(store: Store) -> DataFrame:
+    """What the payloads of each attempt have added, with the attempt's ledger `id`."""
+    receipts = store.read("payload_receipts").where(F.col("run_id").isNotNull())
+    attempts = receipts.groupBy(F.col("run_id").alias("id"), *RUN)
+    return attempts.agg(*(F.sum(name).alias(name) for name in COUNTS), F.min("failed_by").alias("failed_by"))
 
 
 def run_ledger(store: Store) -> DataFrame:
-    """The ledger rows of all feed runs, with their batch, source, prices and alerts."""
-    logged = run_outcomes(store).join(store.read("scrape_runs"), "id")
+    """The ledger rows of all attempts at feed runs, with their batch, source, prices and alerts."""
+    outcomes = store.read("feed_runs").join(attempt_outcomes(store), ["id", *RUN], "left").fillna(0, list(COUNTS))
+    logged = outcomes.join(store.read("scrape_runs"), "id")
     return logged.select(*RUN, "status", "products_scraped", "prices_recorded", "alerts_generated", "error_message")
 
 
-def source_report(runs: DataFrame) -> DataFrame:
-    """Sum closed runs per source, and add one total row."""
-    sources = runs.groupBy("source").agg(
+def source_report(attempts: DataFrame) -> DataFrame:
+    """Sum closed attempts per source, and add one total row."""
+    sources = attempts.groupBy("source").agg(
         F.lit(1).cast("bigint").alias("sources_processed"),
         F.count("*").alias("runs"),
         *(F.sum(name).alias(name) for name in COUNTS),
         F.count_if(F.col("status") == "failed").alias("errors"),
     )
+    return with_total_row(sources)
+
+
+def with_total_row(sources: DataFrame) -> DataFrame:
+    """Rows of a `source` and its figures, and one row that `is_total`, with zeros if there are no others."""
     figures = sources.columns[1:]
     overall = sources.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
     return union_all([sources, overall]).select(F.col("source").isNull().alias("is_total"), "source", *figures)

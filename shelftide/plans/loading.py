@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,18 +39,28 @@ class LoadResult:
     report: DataFrame
 
 
-def prepare_load(store: Store, clean: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> PreparedLoad:
+def given_base_url(base_urls: Mapping[str, str]) -> Column:
+    """The address that the caller gave for a row's `source`, or else an empty one."""
+    given = (F.when(F.col("source") == source, url) for source, url in base_urls.items())
+    return F.coalesce(*given, F.lit("")).alias("base_url")
+
+
+def prepare_load(
+    store: Store, clean: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, shops: DataFrame | None = None
+) -> PreparedLoad:
     """Work out what clean records change, with the outcome of loading them one by one in order.
 
     Unseen competitors, categories and products are created. A record overwrites its product's
     name, category and source, and overlays its attributes. Its price is recorded unless that
     product, competitor and time is taken, and only recorded prices raise alerts, so loading the
     same records again adds nothing. A back-filled price does not revise earlier alerts.
+    `shops` may hold more records than the clean ones, whose sources then become competitors too.
     """
-    arrival = F.struct("origin_id", "source", "position")
-    records = clean.withColumns({"arrival": arrival, "received_at": dates.now()})
+    received = {"arrival": F.struct("origin_id", "source", "position"), "received_at": dates.now()}
+    records = clean.withColumns(received)
+    shops = records if shops is None else shops.withColumns(received)
     wanted = {
-        "competitors": records.selectExpr("source AS name", "base_url", "received_at AS created_at", "arrival"),
+        "competitors": shops.selectExpr("source AS name", "base_url", "received_at AS created_at", "arrival"),
         "categories": records.selectExpr("category AS name", "arrival"),
         "products": records.select("sku", "arrival"),
     }
@@ -66,7 +77,7 @@ def prepare_load(store: Store, clean: DataFrame, thresholds: Thresholds = DEFAUL
     observations = records.join(skus.selectExpr("sku", "id AS product_id"), "sku").select(
         *OBSERVATION_KEY, "price", "currency", "in_stock", "sku", "source", "origin_id", "arrival"
     )
-    unseen = unseen_with_previous(observations, history_for(store, clean), "arrival")
+    unseen = unseen_with_previous(observations, history_for(store, observations), "arrival")
     recorded = materialize(classify_changes(unseen, thresholds))
 
     writes = [
@@ -85,14 +96,17 @@ def recorded_counts() -> list[Column]:
     return [F.count("price").alias("prices_recorded"), alerts.alias("alerts_generated")]
 
 
-def load_records(store: Store, records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> LoadResult:
+def load_records(
+    store: Store, records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, all_sources: bool = False
+) -> LoadResult:
     """Clean and load the records of any adapter in one commit.
 
     A bad record is quarantined and counted in `errors`, and the rest continue. The counts per
-    source are also kept as the table `last_load_report`.
+    source are also kept as the table `last_load_report`. With `all_sources`, a source becomes a
+    competitor even if none of its records is clean.
     """
     screened = materialize(screen_records(records))
-    load = prepare_load(store, clean_rows(screened), thresholds)
+    load = prepare_load(store, clean_rows(screened), thresholds, screened.where("is_record") if all_sources else None)
     counts = cleaning_counts(screened).selectExpr(
         "source", "records_read", "records_skipped AS errors", "records_kept AS products_loaded"
     )
@@ -101,9 +115,17 @@ def load_records(store: Store, records: DataFrame, thresholds: Thresholds = DEFA
     return LoadResult(load.recorded, store.read("last_load_report"))
 
 
-def load_catalog_folder(store: Store, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> LoadResult:
-    """Load a folder of catalog files. Nothing was fetched, so no runs are logged."""
-    return load_records(store, catalog_records(read_catalog_folder(store.spark, folder)), thresholds)
+def load_catalog_folder(
+    store: Store, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, base_urls: Mapping[str, str] | None = None
+) -> LoadResult:
+    """Load a folder of catalog files. Nothing was fetched, so no runs are logged.
+
+    Catalogs name no addresses; new competitors take theirs from `base_urls`.
+    """
+    records = catalog_records(read_catalog_folder(store, folder))
+    if base_urls is not None:
+        records = records.withColumn("base_url", given_base_url(base_urls))
+    return load_records(store, records, thresholds, all_sources=True)
 
 
 def stage_records(store: Store, records: DataFrame) -> DataFrame:

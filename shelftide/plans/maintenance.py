@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from shelftide.analytics.lookups import with_category
 from shelftide.functions import dates
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, detect_alerts
+from shelftide.operators.changes import field_changes
 from shelftide.operators.dimensions import upserted_competitors
 from shelftide.operators.prices import first_unseen, screen_price_updates, upserted_prices, valid_updates
-from shelftide.operators.products import UpsertRule, patched_products, screen_product_updates, upserted_products
+from shelftide.operators.products import (
+    UPSERT_RULES,
+    UpsertRule,
+    patched_products,
+    screen_product_updates,
+    upserted_products,
+)
 from shelftide.plans.ids import numbered_write, resolve_ids
 from shelftide.schemas import ALERT_KEY
+from shelftide.sources.layout import Dates
 from shelftide.sources.quarantine import quarantine_updates
 from shelftide.sources.scratch import materialize, scratch_scope
 from shelftide.sources.store import Store, Write, Written
@@ -44,14 +52,33 @@ def upsert_competitors(store: Store, requests: DataFrame) -> Written:
 def upsert_products(store: Store, updates: DataFrame, rule: UpsertRule) -> Written:
     """Apply product updates in order of arrival, and quarantine those that break a rule."""
     with scratch_scope():
-        screened = materialize(screen_product_updates(updates, store.read("categories"), store.read("competitors")))
-        valid = screened.where(F.col("reason").isNull())
-        touched = store.read("products").join(valid.select("sku").distinct(), "sku", "left_semi")
+        touched, valid, rejects = _screen_products(store, updates)
         changed = upserted_products(touched, valid, rule, "ingest_seq")
-        rejects = quarantine_updates("product_updates", screened)
         return store.commit(numbered_write(store, "upsert", "products", changed), rejects)["products"]
 
 
+def upsert_products_with_log(store: Store, updates: DataFrame) -> Written:
+    """Upsert by the shallow rule, and append every value that changes to `product_changes`; return those.
+
+    Each update gets a receipt in the same commit, so one that comes again is neither applied nor logged.
+    """
+    fresh = updates.join(store.read("update_receipts"), "ingest_seq", "left_anti")
+    with scratch_scope():
+        touched, valid, rejects = _screen_products(store, fresh)
+        changed = upserted_products(touched, valid, UPSERT_RULES["shallow"], "ingest_seq")
+        trail = Write("append", "product_changes", field_changes(touched, valid))
+        receipts = Write("append", "update_receipts", valid)
+        return store.commit(numbered_write(store, "upsert", "products", changed), trail, receipts, rejects)[trail.table]
+
+
+def _screen_products(store: Store, updates: DataFrame) -> tuple[DataFrame, DataFrame, Write]:
+    """The stored products that valid updates touch, those updates, and the write that sets the others aside."""
+    screened = materialize(screen_product_updates(updates, store.read("categories"), store.read("competitors")))
+    valid = screened.where(F.col("reason").isNull())
+    touched = materialize(store.read("products").join(valid.select("sku").distinct(), "sku", "left_semi"))
+    return touched, valid, quarantine_updates("product_updates", screened)
+
+
 def patch_attributes(store: Store, patch: Mapping[str, Any], condition: Column | str) -> Written:
     """Apply a merge patch to the products that meet a condition, which may also use `category`."""
     chosen = with_category(store.read("products"), store.read("categories")).where(condition)
@@ -64,7 +91,8 @@ def insert_prices(store: Store, updates: DataFrame) -> Written:
     The returned rows are the updates that were appended.
     """
     screened = _screen_prices(store, updates)
-    return _write_prices(store, "append", first_unseen(valid_updates(screened), store.read("price_history")), screened)
+    unseen = first_unseen(valid_updates(screened), history_on_dates_of(store, screened))
+    return _write_prices(store, "append", unseen, screened)
 
 
 def upsert_prices(store: Store, updates: DataFrame) -> Written:
@@ -73,10 +101,15 @@ def upsert_prices(store: Store, updates: DataFrame) -> Written:
     The returned rows have their earlier `id`, which is null for new keys.
     """
     screened = _screen_prices(store, updates)
-    merged = upserted_prices(valid_updates(screened), store.read("price_history"))
+    merged = upserted_prices(valid_updates(screened), history_on_dates_of(store, screened))
     return _write_prices(store, "upsert", merged, screened)
 
 
+def history_on_dates_of(store: Store, updates: DataFrame) -> DataFrame:
+    """The stored observations that can share a key with an update. One very late row adds only its own day."""
+    return store.read_dates("price_history", Dates.of(updates, "scraped_at"))
+
+
 def _write_prices(store: Store, mode: Literal["append", "upsert"], rows: DataFrame, screened: DataFrame) -> Written:
     rows = materialize(rows)
     writes = [numbered_write(store, mode, "price_history", rows), quarantine_updates("price_updates", screened)]

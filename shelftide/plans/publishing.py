@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.analytics import aggregates, dashboard, history, lookups, spells
+from shelftide.analytics import aggregates, dashboard, history, lookups, market, spells
 from shelftide.analytics.lookups import Selection
+from shelftide.matching.codes import match_groups
 from shelftide.operators.rows import union_all
 from shelftide.schemas import CORE_TABLES
 from shelftide.session import concurrently
@@ -87,6 +88,38 @@ def refresh_dashboard(tables: Tables, output: Store, selections: Mapping[str, Se
     return output.read("headline_figures")
 
 
+def refresh_filtered_panels(
+    tables: Tables, output: Store, selection: Selection, product_name: str, pattern: str
+) -> dict[str, DataFrame]:
+    """Publish the five panels that follow the filters, each as `filtered_<panel>`, and return them by panel.
+
+    The trend shows the selected product with that name, and the explorer those that match the pattern.
+    """
+    competitors, categories, products, prices, *_ = map(tables.read, CORE_TABLES)
+    with scratch_scope():
+        products = materialize(selection.products(products, categories).select(*products.columns))
+        prices = materialize(lookups.with_product(selection.prices(prices, competitors), products))
+        panels = {
+            "product_price_series": lambda: lookups.product_price_series(products, prices, competitors, product_name),
+            "price_histogram": lambda: dashboard.price_histogram(prices),
+            "category_distribution": lambda: dashboard.category_distribution(products, categories),
+            "competitor_comparison": lambda: dashboard.competitor_comparison(prices, products, competitors),
+            "product_explorer": lambda: lookups.explore_products(products, categories, pattern),
+        }
+        _publish(output, {f"filtered_{panel}": build for panel, build in panels.items()})
+    return {panel: output.read(f"filtered_{panel}") for panel in panels}
+
+
+def publish_article_prices(tables: Tables, output: Store) -> DataFrame:
+    """Publish each product's article as `product_articles` and the offers for it as `article_prices`."""
+    products, prices = map(tables.read, ["products", "price_history"])
+    with scratch_scope():
+        articles = materialize(match_groups(products))
+        offers = market.article_offers(prices, articles)
+        output.commit(Write("replace", "product_articles", articles), Write("replace", "article_prices", offers))
+    return output.read("article_prices")
+
+
 def expose_as_views(output: Store, database: str) -> None:
     """Point a catalog view at the current folder of each published table, so that tools see fixed names."""
     for name in output.table_names():

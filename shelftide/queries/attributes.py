@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.analytics import attribute_paths, attributes
+from shelftide.operators.rows import spread
 from shelftide.queries.inputs import empty_store, read_table, read_tables
 from shelftide.sources.store import Write
 
@@ -16,7 +17,7 @@ SAVED_LOOKUPS = (("$.brand", "Velmora"), ("$.origin.plant.line", "3"))
 
 def product_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all products with their brand as a column, and list those that have one."""
-    branded = attributes.with_attribute_column(read_table(spark, data_dir, "products"), "brand", "$.brand")
+    branded = attributes.with_brand(spread(read_table(spark, data_dir, "products")))
     written = empty_store(spark).commit(Write("replace", "branded_products", branded))["branded_products"]
     return written.rows.where(F.col("brand").isNotNull()).select("id", "name", "category_id", "brand")
 

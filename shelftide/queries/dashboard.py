@@ -8,11 +8,13 @@ from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftide.analytics import aggregates, dashboard, lookups
 from shelftide.analytics.lookups import Selection
 from shelftide.analytics.statements import run_statement
-from shelftide.plans.publishing import refresh_dashboard
+from shelftide.operators.rows import union_all
+from shelftide.plans.publishing import refresh_dashboard, refresh_filtered_panels
 from shelftide.queries.inputs import AS_OF, empty_store, read_table, read_tables
 from shelftide.sources.store import open_tables
 
@@ -21,8 +23,19 @@ SAVED_SELECTION = Selection(
     competitors=("Norvexa", "Brimlow Mart", "Ølvanta"),
 )
 SAVED_SEARCH = "steel (headphones|kettle)|^sév|[0-9]-pack"
+EXPLORER_SEARCH = "steel|bamboo|^sév"
 SAVED_PRODUCT = "Velmora Quiet Steel Headphones QX-700"
 
+# The common columns of an overview of the filtered panels, and which column of each panel fills them.
+OVERVIEW = dict(label="string", position="bigint", product_id="bigint", price="double", item_count="bigint")
+OVERVIEW_SOURCES = {
+    "product_price_series": ("competitor_name", "point_no", "product_id", "price", "NULL"),
+    "price_histogram": ("NULL", "bin", "NULL", "bin_start", "observation_count"),
+    "category_distribution": ("category", "position", "NULL", "NULL", "product_count"),
+    "competitor_comparison": ("competitor_name", "position", "product_id", "price", "NULL"),
+    "product_explorer": ("name", "NULL", "id", "NULL", "NULL"),
+}
+
 OFFERS_BY_CATEGORY = """
 SELECT offers.category_name,
        competitors.name AS competitor_name,
@@ -47,6 +60,24 @@ def dashboard_refresh(
     return refresh_dashboard(open_tables(spark, data_dir), empty_store(spark), selections, as_of)
 
 
+def dashboard_filtered_panels(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = SAVED_SELECTION,
+    name: str = SAVED_PRODUCT,
+    pattern: str = EXPLORER_SEARCH,
+) -> DataFrame:
+    """Publish the trend, histogram, category chart, comparison and explorer of a selection; list their rows."""
+    panels = refresh_filtered_panels(open_tables(spark, data_dir), empty_store(spark), selection, name, pattern)
+    return union_all(
+        panels[panel].select(
+            F.lit(panel).alias("panel"),
+            *(F.expr(source).cast(kind).alias(column) for source, (column, kind) in zip(sources, OVERVIEW.items())),
+        )
+        for panel, sources in OVERVIEW_SOURCES.items()
+    )
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the category, competitor and product pickers offer."""
     tables = read_tables(spark, data_dir, "products", "categories", "price_history", "competitors")
@@ -64,6 +95,13 @@ def product_search(spark: SparkSession, data_dir: str, pattern: str = SAVED_SEAR
     return lookups.search_products(*read_tables(spark, data_dir, "products", "categories"), pattern)
 
 
+def product_explorer(
+    spark: SparkSession, data_dir: str, selection: Selection = SAVED_SELECTION, pattern: str = EXPLORER_SEARCH
+) -> DataFrame:
+    """The whole rows of the products in the chosen categories whose name matches a search."""
+    return lookups.explore_products(*read_tables(spark, data_dir, "products", "categories"), pattern, selection)
+
+
 def product_price_series(spark: SparkSession, data_dir: str, name: str = SAVED_PRODUCT) -> DataFrame:
     """One product's whole price history per competitor, numbered in time order."""
     tables = read_tables(spark, data_dir, "products", "price_history", "competitors")

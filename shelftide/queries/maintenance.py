@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftide.analytics.statements import run_statement
 from shelftide.functions import documents
 from shelftide.operators.products import UPSERT_RULES
 from shelftide.operators.rows import spread, stored_id, union_all
 from shelftide.operators.series import with_last_stored_price
 from shelftide.plans import maintenance
+from shelftide.plans.archive import archive_history, archive_report
 from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
 from shelftide.queries.inputs import read_table, trial_store
 from shelftide.schemas import OBSERVATION_KEY
 
 WARRANTY_PATCH = {"warranty": "2 years"}
+ARCHIVE_BEFORE = datetime(2024, 1, 1)
+PRODUCTS_BY_BRAND = "SELECT category_id, brand, count(*) AS product_count FROM products GROUP BY category_id, brand"
 
 
 def last_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +83,29 @@ def product_upsert_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert_products(spark, data_dir, "bulk")
 
 
+def product_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert products as a load does and log every value that changes; return the log."""
+    store = trial_store(spark, data_dir, "products", "categories", "competitors")
+    return maintenance.upsert_products_with_log(store, read_table(spark, data_dir, "product_updates")).rows
+
+
+def live_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count products per category and brand with one SQL statement, before and after patching them."""
+    store = trial_store(spark, data_dir, "products", "categories", "competitors")
+    before = run_statement(store, PRODUCTS_BY_BRAND).withColumnRenamed("product_count", "products_before")
+    maintenance.upsert_products(store, read_table(spark, data_dir, "product_updates"), UPSERT_RULES["patch"])
+    after = run_statement(store, PRODUCTS_BY_BRAND).withColumnRenamed("product_count", "products_after")
+    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("products_before", "products_after"))
+    return union_all([before, after]).groupBy("category_id", "brand").agg(*counts)
+
+
+def price_history_archive(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_BEFORE) -> DataFrame:
+    """Move old observations to the archive; report per series what stayed and what moved."""
+    store = trial_store(spark, data_dir, "price_history")
+    archive_history(store, cutoff)
+    return archive_report(store)
+
+
 def price_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append incoming observations, where the first row of a key wins; return the appended rows."""
     store = trial_store(spark, data_dir, "price_history", "products", "competitors")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftide.analytics import market, monitoring, spells
 from shelftide.operators.prices import first_unseen, screen_price_updates, valid_updates
-from shelftide.queries.inputs import read_table, read_tables
+from shelftide.plans.publishing import publish_article_prices
+from shelftide.queries.inputs import empty_store, read_table, read_tables
 from shelftide.sources.scratch import materialize
+from shelftide.sources.store import open_tables
 
 STALE_BEFORE = datetime(2024, 3, 25)
 
@@ -24,6 +26,21 @@ def competitor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.competitor_price_index(read_table(spark, data_dir, "price_history"))
 
 
+def article_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what each competitor asks now for each article, across the skus of different sources."""
+    return publish_article_prices(open_tables(spark, data_dir), empty_store(spark))
+
+
+def competitor_assortment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who competes with whom: shared products, those only the rival carries, and who is cheaper."""
+    return market.assortment_overlap(read_table(spark, data_dir, "price_history"))
+
+
+def category_price_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's price level moves from week to week, comparing like with like."""
+    return market.category_inflation(*read_tables(spark, data_dir, "price_history", "products"))
+
+
 def undercut_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moment at which a competitor cuts a product's price below all rivals."""
     return market.undercut_events(read_table(spark, data_dir, "price_history"))

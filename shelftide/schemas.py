@@ -28,11 +28,15 @@ RUN_STATUSES = ("running", "completed", "failed")
 
 @dataclass(frozen=True)
 class Table:
-    """Column types by name, the columns that identify a row, and the name of older installations."""
+    """Column types by name, the columns that identify a row, and the name of older installations.
+
+    A store lays a table out by the month of its `dated_by` column, which no upsert may change.
+    """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ("id",)
     former_name: str | None = None
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -65,7 +69,7 @@ CORE_TABLES = {
     "competitors": Table(dict(id="bigint", name="string", base_url="string", created_at=TIME)),
     "categories": Table(dict(id="bigint", name="string")),
     "products": Table(dict(id="bigint", **_PRODUCT, first_seen_at=TIME, updated_at=TIME)),
-    "price_history": Table(dict(id="bigint", **_OBSERVATION)),
+    "price_history": Table(dict(id="bigint", **_OBSERVATION), dated_by="scraped_at"),
     "price_alerts": Table(
         dict(
             id="bigint",
@@ -77,6 +81,7 @@ CORE_TABLES = {
             created_at=TIME,
         ),
         former_name="alerts",
+        dated_by="created_at",
     ),
     "scrape_runs": Table(
         dict(
@@ -164,14 +169,48 @@ WORKING_TABLES = {
             payload_id="bigint",
             batch_id="bigint",
             source="string",
+            run_id="bigint",
             unreadable="boolean",
+            failed_by="bigint",
             products_loaded="bigint",
             prices_recorded="bigint",
             alerts_generated="bigint",
         ),
         key=("payload_id",),
     ),
-    "unique_prices": Table(dict(ingest_seq="bigint", **_OBSERVATION), key=OBSERVATION_KEY),
+    "landed_files": Table(dict(file_id="bigint", path="string", modified_at=TIME), key=("file_id",)),
+    "load_summaries": Table(
+        dict(
+            load_no="int",
+            is_total="boolean",
+            source="string",
+            base_url="string",
+            sources_processed="bigint",
+            products_loaded="bigint",
+            prices_recorded="bigint",
+            alerts_generated="bigint",
+            errors="bigint",
+            mode="string",
+            elapsed_seconds="double",
+        ),
+        key=("load_no", "source"),
+    ),
+    "price_archive": CORE_TABLES["price_history"],
+    "update_receipts": Table(dict(ingest_seq="bigint"), key=("ingest_seq",)),
+    "product_changes": Table(
+        dict(
+            ingest_seq="bigint",
+            field="string",
+            sku="string",
+            changed_at=TIME,
+            is_insert="boolean",
+            old_value="string",
+            new_value="string",
+        ),
+        key=("ingest_seq", "field"),
+        dated_by="changed_at",
+    ),
+    "unique_prices": Table(dict(ingest_seq="bigint", **_OBSERVATION), key=OBSERVATION_KEY, dated_by="scraped_at"),
     "current_prices": Table(_OBSERVATION, key=SERIES),
     "alert_baselines": Table(_OBSERVATION, key=SERIES),
     "streak_baselines": Table(_OBSERVATION, key=SERIES),
@@ -187,7 +226,7 @@ WORKING_TABLES = {
         key=(*SERIES, "status_started_at"),
     ),
     "daily_price_keys": Table(
-        dict(product_id="bigint", competitor_id="bigint", scraped_at=TIME), key=OBSERVATION_KEY
+        dict(product_id="bigint", competitor_id="bigint", scraped_at=TIME), key=OBSERVATION_KEY, dated_by="scraped_at"
     ),
     "daily_prices": Table(
         dict(
@@ -200,6 +239,7 @@ WORKING_TABLES = {
             highest_price=MONEY,
         ),
         key=("product_id", "scrape_date"),
+        dated_by="scrape_date",
     ),
     "alert_counts": Table(
         dict(

@@ -2,52 +2,62 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
-from shelftide.operators.rows import computed_once, spread
+from shelftide.operators.ordered import with_position
+from shelftide.operators.rows import computed_once, spread, union_all
 from shelftide.schemas import DEFAULT_CURRENCY, TIME
 from shelftide.sources.feeds import WHOLE_DOCUMENT, member, text_member
 from shelftide.sources.filesystem import Folder
-from shelftide.sources.responses import file_number, file_time
+from shelftide.sources.responses import file_identity, number_files
+from shelftide.sources.scratch import materialize
+from shelftide.sources.store import Store
 
 MANIFEST = "_manifest/files"
-MANIFEST_COLUMNS = f"file_id bigint, file_name string, loaded_at {TIME}, sha256 string"
+MANIFEST_COLUMNS = f"file_id bigint, file_name string, loaded_at {TIME}, sha256 string, saved_as string"
 
 
-def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog_folder(store: Store, path: str) -> DataFrame:
     """Each file of a folder as a row of `file_id`, `file_name`, `loaded_at` and `body`.
 
-    Files are numbered and dated by their modification time. Since copying changes that time, a
-    folder may carry a manifest that lists its files by checksum, with their own numbers and times.
+    Files are dated by their modification time and numbered by the store. Since copying changes that
+    time, a folder may carry a manifest that lists files by name and checksum, with their own numbers
+    and times. Files that it does not list come after those that it does.
     """
-    folder = Folder(spark, path).require()
-    files = spark.read.schema("body string").text(folder.uri, wholetext=True, recursiveFileLookup=True)
-    files = files.select(
-        file_number().alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        file_time().alias("loaded_at"),
-        "body",
-    )
-    if not folder.exists(MANIFEST):
-        return files
-    manifest = spark.read.schema(MANIFEST_COLUMNS).parquet(folder.locate(MANIFEST))
-    described = ["file_id", "file_name", "loaded_at"]
-    contents = files.groupBy(F.sha2("body", 256).alias("sha256")).agg(
-        F.first("body").alias("body"), F.min(F.struct(*described)).alias("unlisted")
-    )
-    return contents.join(manifest, "sha256", "left").select(
-        *(F.coalesce(name, f"unlisted.{name}").alias(name) for name in described), "body"
-    )
+    spark, folder = store.spark, Folder(store.spark, path).require()
+    files = materialize(_read_files(spark, folder))
+    described = ["file_id", "file_name", "loaded_at", "body"]
+    listed = []
+    if folder.exists(MANIFEST):
+        manifest = spark.read.schema(MANIFEST_COLUMNS).parquet(folder.locate(MANIFEST))
+        listed.append(files.join(manifest, ["saved_as", "sha256"]).select(*described))
+        files = files.join(manifest, ["saved_as", "sha256"], "left_anti")
+    unlisted = number_files(store, files).withColumnsRenamed({"saved_as": "file_name", "modified_at": "loaded_at"})
+    return union_all([*listed, unlisted.select(*described)])
 
 
 def write_catalog_folder(catalogs: DataFrame, path: str) -> None:
     """Restore archived catalogs into a new folder: one JSON file for each, and the manifest."""
+    spark = catalogs.sparkSession
     spread(catalogs.select("body")).write.option("maxRecordsPerFile", 1).text(path)
-    as_written = F.concat("body", F.lit("\n"))
-    listed = catalogs.select("file_id", "file_name", "loaded_at", F.sha2(as_written, 256).alias("sha256"))
-    listed.write.parquet(f"{path}/{MANIFEST}")
+    # Spark names the files, so the nth catalog with some text is matched with the nth file that has it.
+    saved = materialize(_read_files(spark, Folder(spark, path)).select("saved_as", "sha256"))
+    listed = materialize(catalogs.withColumn("sha256", F.sha2(F.concat("body", F.lit("\n")), 256)).drop("body"))
+    saved = with_position(saved, "turn", ["saved_as"], keys=["sha256"])
+    listed = with_position(listed, "turn", ["file_id"], keys=["sha256"])
+    listed.join(saved, ["sha256", "turn"]).drop("turn").write.parquet(f"{path}/{MANIFEST}")
+
+
+def _read_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each file's `body`, `sha256` and identity, and its path within the folder as `saved_as`."""
+    files = spark.read.schema("body string").text(folder.uri, wholetext=True, recursiveFileLookup=True)
+    steps = F.split("_metadata.file_path", "/+")
+    saved_as = F.array_join(F.slice(steps, len(re.split("/+", folder.uri.rstrip("/"))) + 1, F.size(steps)), "/")
+    return files.select("body", F.sha2("body", 256).alias("sha256"), saved_as.alias("saved_as"), *file_identity())
 
 
 def catalog_records(catalogs: DataFrame) -> DataFrame:

@@ -167,8 +167,8 @@ def feed_items(payloads: DataFrame, feed_format: str, adapter: FeedAdapter) -> D
 
     An unreadable payload gives one row with a null `position`; only that row keeps the `body`.
     """
-    unique = payloads.where(F.col("feed_format") == feed_format).dropDuplicates(["payload_id"])
-    parsed = computed_once(spread(unique), _items=adapter.items(F.col("body")))
+    unique = spread(payloads.where(F.col("feed_format") == feed_format), "payload_id").dropDuplicates(["payload_id"])
+    parsed = computed_once(unique, _items=adapter.items(F.col("body")))
     unreadable = F.col("_items").isNull()
     elements = (
         parsed.where(unreadable | (F.size("_items") > 0))

@@ -37,6 +37,10 @@ class Folder:
     def create(self, name: str = ".") -> None:
         self._files.mkdirs(self._path(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path(pattern)) or []]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))

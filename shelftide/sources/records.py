@@ -15,8 +15,8 @@ from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
 
 def custom_records(scraped: DataFrame) -> DataFrame:
     """Rows of `scraped_records`, copies once, in the shape that the feed adapters produce."""
-    unique = scraped.dropDuplicates(["ingest_seq"]).withColumnRenamed("ingest_seq", "origin_id")
-    return spread(unique).withColumns(
+    unique = spread(scraped, "ingest_seq").dropDuplicates(["ingest_seq"]).withColumnRenamed("ingest_seq", "origin_id")
+    return unique.withColumns(
         {
             "origin": F.lit("custom"),
             "position": F.lit(0),

@@ -2,40 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.operators.ordered import with_position
 from shelftide.sources.filesystem import Folder
+from shelftide.sources.scratch import materialize, scratch_scope
+from shelftide.sources.store import Store, Write
 
-_IDS_PER_MILLISECOND = 1_000_000
+LANDED_FILES = "landed_files"
+FILE_IDENTITY = ["modified_at", "path"]
+# File numbers start far above those that landed rows bring along, so a store can take both.
+NUMBERS_ABOVE = 2**62
 
 
-def file_time() -> Column:
-    """When the file that a row was read from was last modified."""
-    return F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+def file_identity() -> list[Column]:
+    """When the file that a row was read from was last modified, and its full path."""
+    modified_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    return [modified_at.alias("modified_at"), F.col("_metadata.file_path").alias("path")]
 
 
-def file_number() -> Column:
-    """A number for that file which follows the order of modification. Its path settles ties."""
-    tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_IDS_PER_MILLISECOND))
-    return F.unix_millis("_metadata.file_modification_time") * _IDS_PER_MILLISECOND + tie_break
+def number_files(store: Store, files: DataFrame) -> DataFrame:
+    """Add the `file_id` of rows that have a `file_identity`.
+
+    Files that the store has not seen get the next numbers, by time and then path. It remembers them in
+    `landed_files`, so no two files share a number and a file keeps its own from load to load.
+    """
+    highest = store.note(LANDED_FILES, NUMBERS_ABOVE)
+    with scratch_scope():
+        unseen = materialize(files.select(*FILE_IDENTITY).join(store.read(LANDED_FILES), FILE_IDENTITY, "left_anti"))
+        if count := unseen.count():
+            numbered = with_position(unseen, "place", FILE_IDENTITY).withColumn("file_id", F.col("place") + highest)
+            store.commit(Write("append", LANDED_FILES, numbered), notes={LANDED_FILES: highest + count})
+    return files.join(store.read(LANDED_FILES), FILE_IDENTITY)
 
 
-def read_response_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_response_folder(store: Store, path: str) -> DataFrame:
     """Feed payloads from files laid out as `batch_id=7/source=Norvexa/feed_format=flat/<page>.json`.
 
-    Files are numbered and dated by their modification time. That suits a collector which only saves
-    responses; at high volume, land rows of `feed_payloads` instead, which carry their own numbers.
+    Files are dated by their modification time and numbered by the store. That suits a collector which
+    only saves responses; at high volume, land rows of `feed_payloads`, which carry their own numbers.
     """
     layout = "body string, batch_id bigint, source string, feed_format string"
-    files = spark.read.schema(layout).text(Folder(spark, path).require().uri, wholetext=True)
-    return files.select(
-        file_number().alias("payload_id"),
+    files = store.spark.read.schema(layout).text(Folder(store.spark, path).require().uri, wholetext=True)
+    # A load reads its payloads several times, and small files are slow to open.
+    return number_files(store, materialize(files.select("*", *file_identity()))).select(
+        F.col("file_id").alias("payload_id"),
         "batch_id",
         "source",
         "feed_format",
         F.lit(None).cast("string").alias("host"),
         F.lit(None).cast("int").alias("page_no"),
-        file_time().alias("fetched_at"),
+        F.col("modified_at").alias("fetched_at"),
         "body",
     )

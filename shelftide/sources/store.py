@@ -1,6 +1,6 @@
 """Writable tables: plain Parquet folders, and a numbered list of the folders that count.
 
-    <root>/<table>/<version>-<token>/part-*.parquet
+    <root>/<table>/<version>-<token>/[month=<month>/]part-*.parquet
     <root>/_versions/<version>.json
 
 A commit writes new folders first and the list last. A job that stops in between changes nothing,
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from copy import deepcopy
 from dataclasses import dataclass
 from typing import Any, Literal
@@ -20,32 +20,38 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelftide.functions.dates import day_of
 from shelftide.operators.rows import last_per_key, same_key, union_all
-from shelftide.schemas import CORE_TABLES, STORE_TABLES, Table, names_of
+from shelftide.schemas import CORE_TABLES, NATURAL_KEYS, STORE_TABLES, Table, names_of
 from shelftide.session import concurrently
 from shelftide.sources.filesystem import Folder
+from shelftide.sources.layout import MONTH, Dates, may_hold, month_name, month_of, next_merge
 from shelftide.sources.tables import DataFolder, Location, Tables, scan
 
 log = logging.getLogger(__name__)
 
-# Upserted rows are merged in when a table is read. Beyond this many batches the table is rewritten.
-MAX_PENDING_UPSERTS = 32
+# Upserted rows are merged in when a table is read. Beyond this many batches they are folded into it.
+MAX_PENDING_UPSERTS = 8
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table: new rows, rows that supersede those with their key, or its whole content."""
+    """Rows for one table: new rows, rows that supersede those with their key, or its whole content.
+
+    A replacement leaves the folders in `besides` in place; `Store.rewrite` works them out.
+    """
 
     mode: Literal["append", "upsert", "replace"]
     table: str
     rows: DataFrame
+    besides: Collection[str] = ()
 
 
 @dataclass(frozen=True)
 class Written:
     """What a commit wrote to one table."""
 
-    folder: str
+    folders: list[str]
     rows: DataFrame
     count: int
     highest_id: int
@@ -77,13 +83,16 @@ class Store:
         folders, upserts = ([*map(self._folder.locate, self._entry(name)[kind])] for kind in ("folders", "upserts"))
         return Location(folders=folders, upserts=upserts)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. A declared table that was never written is empty."""
+    def read(self, name: str, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The rows of a table. A declared table that was never written is empty.
+
+        `wanted` picks among the addresses of its folders. Pending upserts are always read.
+        """
         if name not in STORE_TABLES and not self.found_as(name):
             raise FileNotFoundError(f"No table {name} in {self.root}")
         table = STORE_TABLES.get(name) or Table(self._entry(name)["columns"])
         location = self.locate(name) or Location(folders=[], upserts=[])
-        rows = scan(self.spark, table, location["folders"])
+        rows = scan(self.spark, table, [*filter(wanted, location["folders"])])
         batches = [scan(self.spark, table, [folder]) for folder in location["upserts"]]
         if not batches:
             return rows
@@ -93,6 +102,16 @@ class Store:
             newer = last_per_key(numbered, table.key, ["_batch"]).drop("_batch")
         return rows.join(newer, same_key(rows, newer, table.key), "left_anti").unionByName(newer)
 
+    def read_dates(self, name: str, dates: Dates) -> DataFrame:
+        """The rows of a dated table on some dates. The folders of other months are not opened."""
+        table = STORE_TABLES[name]
+        rows = self.read(name, lambda folder: may_hold(folder, dates.spans))
+        return rows.where(dates.cover(table.dated_by, table.columns[table.dated_by]))
+
+    def revision(self, name: str) -> int:
+        """The version in which stored rows of a table last changed. Appends and compaction do not count."""
+        return self._state.get("revisions", {}).get(name, 0)
+
     def highest_id(self, name: str) -> int:
         """The id above which new rows are numbered. It is looked up once; commits then keep it current."""
         known = self._state["highest_ids"]
@@ -106,6 +125,10 @@ class Store:
 
     def commit(self, *writes: Write, notes: Mapping[str, Any] | None = None) -> dict[str, Written]:
         """Make all the writes, one per table, and any small JSON notes visible at once."""
+        for write in writes:
+            # Once rows are gone, their ids could no longer be looked up, and might be given out again.
+            if write.mode == "replace" and write.table in CORE_TABLES and self.found_as(write.table):
+                self.highest_id(write.table)
         state = deepcopy(self._state)
         state["notes"].update(notes or {})
         results = {}
@@ -113,21 +136,39 @@ class Store:
             results[write.table] = written
             name = self.found_as(write.table) or write.table
             if write.mode == "replace" or name not in state["tables"]:
-                state["tables"][name] = dict(columns=dict(written.rows.dtypes), folders=[written.folder], upserts=[])
+                folders = [*write.besides, *written.folders]
+                state["tables"][name] = dict(columns=dict(written.rows.dtypes), folders=folders, upserts=[])
             elif written.count:
-                state["tables"][name]["upserts" if write.mode == "upsert" else "folders"].append(written.folder)
+                state["tables"][name]["upserts" if write.mode == "upsert" else "folders"] += written.folders
+            if write.mode != "append":
+                state.setdefault("revisions", {})[write.table] = state["version"] + 1
             if write.table in state["highest_ids"]:
                 state["highest_ids"][write.table] = max(state["highest_ids"][write.table], written.highest_id)
         self._publish(state)
         log.info("Rows written to %s: %s", self.root, {name: written.count for name, written in results.items()})
         for name in results:
-            if len(self._entry(name)["upserts"]) > MAX_PENDING_UPSERTS:
-                self.compact(name)
+            self._tidy(name)
         return results
 
+    def rewrite(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Write:
+        """A write that passes a table through `change`, which may alter or drop only the `touched` rows.
+
+        Of a table that is laid out by month, only the months of those rows and of pending upserts are rewritten.
+        """
+        folders, besides = self._entry(name)["folders"], []
+        if any(map(month_of, folders)):
+            time = STORE_TABLES[name].dated_by
+            times = touched.select(time).union(self.read(name, lambda _: False).select(time))
+            months = [month for (month,) in times.select(month_name(time)).distinct().collect()]
+            besides = [folder for folder in folders if not may_hold(folder, months)]
+        spared = set(map(self._folder.locate, besides))
+        return Write("replace", name, change(self.read(name, lambda folder: folder not in spared)), besides)
+
     def compact(self, name: str) -> None:
-        """Rewrite a table as one folder."""
-        self.commit(Write("replace", name, self.read(name)))
+        """Rewrite a whole table. This also gives a linked table the layout by month."""
+        rows = self.read(name)
+        if self.found_as(name):
+            self._reorganize(Write("replace", name, rows))
 
     def link(self, source: Tables, names: Iterable[str] = CORE_TABLES) -> Store:
         """Let missing tables start from those of a data folder or store, which are neither copied nor changed."""
@@ -141,17 +182,43 @@ class Store:
     def _entry(self, name: str) -> dict:
         return self._state["tables"][self.found_as(name)]
 
-    def _write_folder(self, write: Write) -> Written:
-        rows = write.rows
-        if write.table in STORE_TABLES:
-            declared = STORE_TABLES[write.table].columns
-            rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
+    def _tidy(self, name: str) -> None:
+        """Keep the number of a table's folders small."""
+        if len(self._entry(name)["upserts"]) > MAX_PENDING_UPSERTS:
+            self._reorganize(self.rewrite(name, self.read(name).limit(0), lambda rows: rows))
+        tier, due = next_merge(self._entry(name)["folders"])
+        if due:
+            rows = self.spark.read.schema(self.read(name).schema).parquet(*map(self._folder.locate, due))
+            others = [folder for folder in self._entry(name)["folders"] if folder not in due]
+            self._reorganize(Write("append", name, rows.hint("rebalance"), others), tier + 1)
+            self._tidy(name)
+
+    def _reorganize(self, write: Write, tier: int = 0) -> None:
+        """Put rows that the table has already into new folders, next to those in `besides`."""
+        state = deepcopy(self._state)
+        entry = state["tables"][self.found_as(write.table)]
+        entry["folders"] = [*write.besides, *self._write_folder(write, tier).folders]
+        if write.mode == "replace":
+            entry["upserts"] = []
+        self._publish(state)
+
+    def _write_folder(self, write: Write, tier: int = 0) -> Written:
+        rows, table = write.rows, STORE_TABLES.get(write.table)
+        if table:
+            rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        schema, by_month = rows.schema, table and table.dated_by and write.mode != "upsert"
+        if by_month:
+            rows = rows.withColumn(MONTH, month_name(table.dated_by)).hint("rebalance", MONTH)
+            rows = rows.sortWithinPartitions(MONTH, day_of(table.dated_by), *NATURAL_KEYS.get(write.table, table.key))
         folder = f"{write.table}/{self._state['version'] + 1:010d}-{uuid4().hex[:8]}"
+        folder += f"-tier{tier}" if write.mode == "append" else ""
         address = self._folder.locate(folder)
         highest_id = _highest_id() if write.table in CORE_TABLES else F.lit(0)
         figures = Observation()
-        rows.observe(figures, F.count("*").alias("count"), highest_id.alias("highest_id")).write.parquet(address)
-        return Written(folder, self.spark.read.schema(rows.schema).parquet(address), **figures.get)
+        observed = rows.observe(figures, F.count("*").alias("count"), highest_id.alias("highest_id"))
+        observed.write.parquet(address, partitionBy=MONTH if by_month else None)
+        folders = [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{MONTH}=*")] if by_month else [folder]
+        return Written(folders, self.spark.read.schema(schema).parquet(address).select(*schema.names), **figures.get)
 
     def _publish(self, state: dict) -> None:
         state["version"] += 1

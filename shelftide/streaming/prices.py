@@ -1,8 +1,8 @@
 """Streams over price observations.
 
 None uses a watermark, because a late or repeated row must count correctly after any delay. Their
-memory is therefore kept in tables of the store, where it grows like any other table, and each
-batch is handled with ordinary joins and windows that cope with a heavily polled product.
+memory is therefore kept in tables of the store, of which a batch reads only its own dates or series.
+Each batch is handled with ordinary joins and windows that cope with a heavily polled product.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from shelftide.operators.prices import complete_updates, first_unseen
 from shelftide.operators.rows import last_per_key, union_all
 from shelftide.plans.ids import numbered_write
 from shelftide.schemas import SERIES, STORE_TABLES
+from shelftide.sources.layout import Dates
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
 from shelftide.streaming.runner import StreamJob
@@ -56,7 +57,8 @@ def unique_prices_job() -> StreamJob:
     """Append the first observation of each product, competitor and time to `unique_prices`."""
 
     def step(store: Store, batch: DataFrame) -> list[Write]:
-        return [Write("append", "unique_prices", first_unseen(complete_updates(batch), store.read("unique_prices")))]
+        seen = store.read_dates("unique_prices", Dates.of(batch, "scraped_at"))
+        return [Write("append", "unique_prices", first_unseen(complete_updates(batch), seen))]
 
     return StreamJob("unique_prices", "price_updates", step)
 
@@ -78,14 +80,16 @@ def daily_prices_job() -> StreamJob:
     day_key = list(STORE_TABLES["daily_prices"].key)
 
     def step(store: Store, batch: DataFrame) -> list[Write]:
-        new = materialize(first_unseen(complete_updates(batch), store.read("daily_price_keys")))
+        dates = Dates.of(batch, "scraped_at")
+        new = materialize(first_unseen(complete_updates(batch), store.read_dates("daily_price_keys", dates)))
         additions = new.select(
             "product_id",
             day_of("scraped_at").alias("scrape_date"),
             F.lit(1).alias("observation_count"),
             *(F.col("price").alias(name) for name in ("price_sum", "lowest_price", "highest_price")),
         )
-        so_far = store.read("daily_prices").join(additions.select(*day_key).distinct(), day_key, "left_semi")
+        so_far = store.read_dates("daily_prices", dates)
+        so_far = so_far.join(additions.select(*day_key).distinct(), day_key, "left_semi")
         days = union_all([so_far, additions]).groupBy(*day_key)
         figures = days.agg(
             F.sum("observation_count").alias("observation_count"),

@@ -1,7 +1,7 @@
 """Product upserts and questions about attribute documents."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
 
@@ -22,17 +22,21 @@ def _overlaid(document, update):
     return as_object(document) | as_object(update)
 
 
-def upserted_products(overwrite, merge, tables):
+def _valid_updates(tables):
     categories, competitors = ({None, *(row["id"] for row in tables[name])} for name in ("categories", "competitors"))
-    products = {
-        row["sku"]: row | dict(stored_id=row["id"], attributes=loads(row["attributes"])) for row in tables["products"]
-    }
     for update in once(tables["product_updates"], "ingest_seq"):
         sku, document = update["sku"], loads(update["attributes"])
         if sku is None or update["name"] is None or not (update["attributes"] is None or isinstance(document, dict)):
             continue
-        if update["category_id"] not in categories or update["source_competitor_id"] not in competitors:
-            continue
+        if update["category_id"] in categories and update["source_competitor_id"] in competitors:
+            yield sku, update, document
+
+
+def upserted_products(overwrite, merge, tables):
+    products = {
+        row["sku"]: row | dict(stored_id=row["id"], attributes=loads(row["attributes"])) for row in tables["products"]
+    }
+    for sku, update, document in _valid_updates(tables):
         if sku in products:
             products[sku] |= pick(update, overwrite) | dict(attributes=merge(products[sku]["attributes"], document))
         else:
@@ -42,6 +46,34 @@ def upserted_products(overwrite, merge, tables):
     return [pick(row | dict(attributes=dumps(row["attributes"])), columns) for row in products.values()]
 
 
+def product_change_log(tables):
+    def fields(row):
+        plain = pick(row, "name category_id source_competitor_id")
+        members = {
+            f"attributes.{key}": dumps([value])[1:-1] for key, value in as_object(loads(row["attributes"])).items()
+        }
+        return {field: None if value is None else str(value) for field, value in plain.items()} | members
+
+    states = {row["sku"]: fields(row) for row in sorted(tables["products"], key=lambda row: row["id"])}
+    for sku, update, _ in _valid_updates(tables):
+        old = states.get(sku, {})
+        for field, value in fields(update).items():
+            if value != old.get(field):
+                change = dict(ingest_seq=update["ingest_seq"], field=field, sku=sku, changed_at=update["received_at"])
+                yield change | dict(is_insert=not old, old_value=old.get(field), new_value=value)
+        states[sku] = old | fields(update)
+
+
+def live_brand_counts(tables):
+    def counts(products):
+        members = ((row["category_id"], as_object(loads(row["attributes"]))) for row in products)
+        return Counter((category, _text(found["brand"]) if "brand" in found else None) for category, found in members)
+
+    before, after = counts(tables["products"]), counts(upserted_products("name source_competitor_id", patched, tables))
+    for key in before | after:
+        yield dict(category_id=key[0], brand=key[1], products_before=before[key], products_after=after[key])
+
+
 def attributes_merge_patch(tables):
     chosen = {row["id"] for row in tables["categories"] if row["name"] == "Audio Gear"}
     for product in tables["products"]:
@@ -156,6 +188,8 @@ EXPECTED = {
     "product_upsert_shallow": partial(upserted_products, "name category_id source_competitor_id", _overlaid),
     "product_upsert_patch": partial(upserted_products, "name source_competitor_id", patched),
     "product_upsert_bulk": partial(upserted_products, "name", patched),
+    "product_change_log": product_change_log,
+    "live_brand_counts": live_brand_counts,
     "attributes_merge_patch": attributes_merge_patch,
     "product_brands": product_brands,
     "product_color_arrays": product_color_arrays,

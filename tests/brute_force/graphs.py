@@ -75,4 +75,24 @@ def price_leader_scores(tables):
         )
 
 
-EXPECTED = {query.__name__: query for query in (similar_product_names, product_match_groups, price_leader_scores)}
+def article_price_comparison(tables):
+    articles = {row["product_id"]: row["group_id"] for row in product_match_groups(tables)}
+    usable = (row for row in tables["price_history"] if row["scraped_at"] and row["product_id"] in articles)
+    in_order = sorted(usable, key=lambda row: (row["scraped_at"], row["id"]))
+    offers = defaultdict(lambda: defaultdict(list))
+    for (product, competitor), row in {(row["product_id"], row["competitor_id"]): row for row in in_order}.items():
+        if row["in_stock"] and row["price"] > 0:
+            offers[articles[product]][competitor].append((row["price"], product, row["scraped_at"]))
+    for article, shops in offers.items():
+        ladder = sorted({min(found)[0] for found in shops.values()})
+        for competitor, found in shops.items():
+            price, product, time = min(found)
+            offer = dict(group_id=article, competitor_id=competitor, product_id=product, price=price, scraped_at=time)
+            rank, premium = ladder.index(price) + 1, float((price - ladder[0]) / ladder[0] * 100)
+            yield offer | dict(offer_count=len(found), best_price=ladder[0], price_rank=rank, premium_pct=premium)
+
+
+EXPECTED = {
+    query.__name__: query
+    for query in (similar_product_names, product_match_groups, price_leader_scores, article_price_comparison)
+}

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from shelftide.functions import documents
 from shelftide.plans.closing import close_history, history_for
 from shelftide.plans.feed_run import FeedRun, run_ledger
-from shelftide.plans.loading import load_records, stage_records
+from shelftide.plans.loading import load_catalog_folder, load_records, stage_records
+from shelftide.plans.summaries import summarized_catalog_load, summarized_feed_load
 from shelftide.queries.loads import feed_run_resume
-from shelftide.sources.catalogs import read_catalog_folder
+from shelftide.sources.catalogs import read_catalog_folder, write_catalog_folder
 from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
 from shelftide.sources.filesystem import Folder
 from shelftide.sources.records import custom_records
 from shelftide.sources.responses import read_response_folder
 from shelftide.sources.store import Store, Write
 from tests.brute_force import loads as by_hand
-from tests.support import assert_same_rows, day, read_data_folder, rows_of, series, table, values_of
+from tests.support import assert_same_rows, day, read_data_folder, rows_of, series, settings, table, values_of
 
 MARCH_FIRST = 1_709_251_200
 
@@ -98,32 +99,76 @@ def test_a_restarted_feed_job_counts_both_attempts(spark, awkward_dir):
     assert ledger.where(F.col("error_message").isNotNull() != (F.col("status") == "failed")).isEmpty()
 
 
-def test_late_pages_join_their_run_unless_it_has_failed(spark, store, caplog):
-    # The cut-off body is made up for this test.
-    pages = [dict(body=flat_body(100, 5)), dict(batch_id=2, body="[{"), dict(source="Other", body=flat_body(1))]
-    late_pages = [dict(body=flat_body(50), fetched_at=day(3)), dict(batch_id=2, body=flat_body(7), fetched_at=day(4))]
-    FeedRun(store, payloads(spark, *pages), ["Zo", "Nobody"]).run()
-    FeedRun(store, payloads(spark, *pages, *late_pages), ["Zo"]).run()
-    outcome = ["status", "products_scraped", "prices_recorded", "alerts_generated"]
-    assert values_of(run_ledger(store), *outcome, by="batch_id") == [("completed", 3, 3, 1), ("failed", 0, 0, 0)]
+def test_late_pages_are_attempts_of_their_own_and_fail_if_any_page_of_their_run_does(spark, store, caplog):
+    def job(*pages):
+        total = FeedRun(store, payloads(spark, *pages), ["Zo", "Nobody"]).run().where("is_total").first()
+        return total.runs, total.products_loaded, total.prices_recorded, total.alerts_generated, total.errors
+
+    def page(batch_id, days, *prices):
+        # The cut-off body is made up for this test.
+        return dict(batch_id=batch_id, fetched_at=day(days), body=flat_body(*prices) if prices else "[{")
+
+    # Batch 1 is good and then good, batch 2 bad and then good, batch 3 good and then bad.
+    pages = [page(1, 0, 100, 5), page(2, 0), page(3, 1, 100), dict(source="Other", body=flat_body(1))]
+    late_pages = [page(1, 3, 50), page(2, 4, 7), page(3, 5)]
+    assert job(*pages) == (3, 3, 3, 0, 1)
+    closed = set(store.read("scrape_runs").collect())
+    assert job(*pages, *late_pages) == (3, 1, 1, 1, 2)
+    assert job(*pages, *late_pages) == (0, 0, 0, 0, 0)
+
+    assert closed < set(store.read("scrape_runs").collect())
+    outcome = ["batch_id", "status", "products_scraped", "prices_recorded", "alerts_generated"]
+    assert values_of(run_ledger(store), *outcome, by=outcome) == [
+        (1, "completed", 1, 1, 1),
+        (1, "completed", 2, 2, 0),
+        *[(2, "failed", 0, 0, 0)] * 2,
+        (3, "completed", 1, 1, 0),
+        (3, "failed", 0, 0, 0),
+    ]
     assert values_of(store.read("competitors"), "name", "base_url", by="id") == [("Zo", "https://zo.example")]
-    assert values_of(store.read("quarantine"), "reason", "content", by="origin_id") == [("unreadable_payload", "[{")]
+    assert values_of(store.read("quarantine"), "reason", "content", by="reason") == [("unreadable_payload", "[{")] * 2
     assert "'Nobody'" in caplog.text and "'Zo'" not in caplog.text
 
 
+def test_summaries_give_mode_time_totals_and_the_addresses_of_new_sources(spark, store, tmp_path):
+    (folder := tmp_path / "catalogs").mkdir()
+    record = dict(source_id="1", name="Lamp", price=5)
+    (folder / "a.json").write_text(json.dumps({"Zo": [record], "Ustrel": [record], "Blank": [record | dict(name=" ")]}))
+    urls = {"Ustrel": "https://ustrel.example"}
+    for _ in range(2):
+        summarized_feed_load(store, payloads(spark, dict(body=flat_body(1, 2))), urls)
+    summarized_catalog_load(store, str(folder), urls | {"Zo": "https://too-late.example"})
+    summaries = store.read("load_summaries")
+    totals = summaries.where("is_total AND elapsed_seconds > 0")
+    assert values_of(totals, "mode", "sources_processed", "prices_recorded", by="load_no") == [
+        ("live", 1, 2),
+        ("live", 0, 0),
+        ("seed", 3, 2),
+    ]
+    assert values_of(summaries.where("load_no = 3"), "base_url", by="source") == [None, "", urls["Ustrel"], ""]
+
+
 def test_closing_prices_stand_in_for_old_history_only_while_that_is_safe(spark, store):
     def write(mode, rows):
         store.commit(Write(mode, "price_history", table(spark, "price_history", rows)))
 
-    def compared_with(time):
-        batch = table(spark, "price_updates", [dict(scraped_at=time)])
-        return values_of(history_for(store, batch), "price", by="price")
+    def history(*times):
+        batch = [dict(product_id=number, competitor_id=1, scraped_at=time) for number, time in enumerate(times, 1)]
+        return history_for(store, table(spark, "price_updates", batch))
 
-    write("append", [*series([1, 2, 3, 4, 5]), *series([11, 12], product_id=2)])
+    def compared_with(*times):
+        return values_of(history(*times).select("price").distinct(), "price", by="price")
+
+    write("append", [*series([1, 2, 3, 4, 5]), *series([11, 12], product_id=2, scraped_at=[day(-40), day(-9)])])
     close_history(store, open_days=1)
-    assert compared_with(day(3)) == [3, 4, 5, 12]
-    assert compared_with(day(2.5)) == [1, 2, 3, 4, 5, 11, 12]
-    write("append", series([13], product_id=2, id=[8], scraped_at=[day(1.5)]))
+    assert compared_with(day(3), day(3)) == [3, 4, 5, 12]
+    assert not any("month=2024-02" in name for name in history(day(3), day(3)).inputFiles())
+    # Only the series with a late row goes the long way.
+    assert compared_with(day(3), day(-20)) == [3, 4, 5, 11, 12]
+    assert compared_with(day(2.5), day(3)) == [1, 2, 3, 4, 5, 12]
+    write("append", series([13], product_id=2, id=[8], scraped_at=[day(-5)]))
+    assert compared_with(day(9)) == [3, 4, 5, 12, 13]
+    store.compact("price_history")
     assert compared_with(day(9)) == [3, 4, 5, 12, 13]
     write("upsert", series([0], id=[3], scraped_at=[day(2)]))
     assert compared_with(day(9)) == [0, 1, 2, 4, 5, 11, 12, 13]
@@ -150,24 +195,54 @@ def test_a_new_feed_shape_needs_only_an_adapter(spark, store):
     assert tuple(store.read("staging_report").first()) == ("Zo", 3, 1, 2)
 
 
-def test_catalog_files_without_a_manifest_are_ordered_and_dated_by_modification_time(spark, tmp_path):
+def test_catalog_files_without_a_manifest_are_ordered_and_dated_by_modification_time(store, tmp_path):
     for name, days in [("a.json", 1), ("b.json", 0)]:
         (tmp_path / name).write_text("{\n}")
         os.utime(tmp_path / name, (0, MARCH_FIRST + days * 86_400))
-    files = read_catalog_folder(spark, str(tmp_path))
+    files = read_catalog_folder(store, str(tmp_path))
     assert values_of(files, "file_name", "loaded_at", "body", by="file_id") == [
         ("b.json", day(0), "{\n}"),
         ("a.json", day(1), "{\n}"),
     ]
 
 
-def test_raw_responses_take_their_run_from_the_folder_names(spark, tmp_path):
+def test_raw_responses_take_their_run_from_the_folder_names(store, tmp_path):
     page = tmp_path / "batch_id=7" / "source=Brimlow Mart" / "feed_format=flat" / "1.json"
     page.parent.mkdir(parents=True)
     page.write_text(flat_body(5, 6))
     os.utime(page, (0, MARCH_FIRST))
-    records = feed_records(read_response_folder(spark, str(tmp_path)))
+    records = feed_records(read_response_folder(store, str(tmp_path)))
     assert values_of(records, "batch_id", "source", "scraped_at", "price", by="position") == [
         (7, "Brimlow Mart", day(0), 5),
         (7, "Brimlow Mart", day(0), 6),
     ]
+
+
+def test_thousands_of_responses_with_one_modification_time_all_load_once(spark, store, tmp_path):
+    run = tmp_path / "landing" / "batch_id=7" / "source=Zo" / "feed_format=flat"
+    run.mkdir(parents=True)
+
+    def land_and_load(numbers):
+        for number in numbers:
+            (run / f"{number}.json").write_text(json.dumps([dict(id=number, title="Lamp", price=5)]))
+            os.utime(run / f"{number}.json", (0, MARCH_FIRST))
+        reopened = Store(spark, store.root)
+        report = FeedRun(reopened, read_response_folder(reopened, str(tmp_path / "landing"))).run()
+        return report.where("is_total").first().products_loaded
+
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        assert [land_and_load(numbers) for numbers in (range(1, 4_001), [], [0])] == [4_000, 0, 1]
+
+
+@pytest.mark.parametrize("listed", [0, 2])
+def test_catalog_files_with_equal_text_all_load(spark, store, tmp_path, listed):
+    folder, body = tmp_path / "the catalogs", json.dumps({"Zo": [dict(source_id="1", name="Lamp", price=5)]})
+    if listed:
+        archived = [dict(file_name="a.json", loaded_at=day(days), body=body) for days in range(listed)]
+        write_catalog_folder(table(spark, "catalog_files", archived), str(folder))
+    (folder / "new").mkdir(parents=True)
+    for days in range(listed, 4):
+        (folder / "new" / f"{days}.json").write_text(f"{body}\n")
+        os.utime(folder / "new" / f"{days}.json", (0, MARCH_FIRST + days * 86_400))
+    recorded = load_catalog_folder(store, str(folder)).recorded
+    assert values_of(recorded, "scraped_at", by="origin_id") == [*map(day, range(4))]

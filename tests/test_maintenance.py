@@ -4,15 +4,20 @@ import json
 
 import pytest
 
+from shelftide.analytics.lookups import latest_prices
+from shelftide.analytics.statements import run_statement
+from shelftide.operators.alerts import detect_alerts
 from shelftide.operators.attribute_merges import patch_documents
 from shelftide.operators.products import UPSERT_RULES, upserted_products
 from shelftide.plans import maintenance
+from shelftide.plans.archive import archive_history
 from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
 from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS
+from shelftide.sources.store import Write
 from tests.awkward import AwkwardData
 from tests.brute_force.catalog import patched
-from tests.support import assert_same_rows, day, rows_of, table, values_of
+from tests.support import assert_same_rows, day, rows_of, series, table, values_of
 
 MANY_DIGITS = '{"a":{"y":0.12345678901234567891}}'
 
@@ -104,3 +109,32 @@ def test_the_audit_quarantines_offenders_but_not_the_first_row_of_a_key(spark, s
         (3, "foreign_key:category_id"),
         (3, "not_null:sku"),
     ]
+
+
+def test_logged_upserts_apply_once_and_statements_see_the_new_brand(spark, store):
+    def skus_of(brand):
+        return values_of(run_statement(store, "SELECT sku FROM products WHERE brand = ?", [brand]), "sku", by="sku")
+
+    versions = [dict(sku="A", name="a", attributes=json.dumps(dict(brand=brand))) for brand in ("O'Neil", None)]
+    assert maintenance.upsert_products_with_log(store, table(spark, "product_updates", versions[:1])).count == 2
+    assert skus_of("O'Neil") == ["A"]
+    updates = table(spark, "product_updates", versions)
+    assert [maintenance.upsert_products_with_log(store, updates).count for _ in range(2)] == [1, 0]
+    assert (skus_of("O'Neil"), skus_of("null")) == ([], ["A"])
+    assert store.read("product_changes").where("ingest_seq = 2").first()[-3:] == (False, '"O\'Neil"', "null")
+
+
+def test_archiving_keeps_newest_prices_later_alerts_and_used_ids(spark, store):
+    rows = [
+        *series([100, 50, 90, 40, 41], id=[99, 2, 3, 4, 5]), *series([7, 8], product_id=2, scraped_at=[day(-50), None])
+    ]
+    history = table(spark, "price_history", rows)
+    store.commit(Write("append", "price_history", history))
+    assert [archive_history(store, day(days)) for days in (2, 2, 3)] == [1, 0, 1]
+    kept = store.read("price_history")
+    assert_same_rows(rows_of(kept.union(store.read("price_archive"))), rows_of(history))
+    assert_same_rows(rows_of(latest_prices(kept)), rows_of(latest_prices(history)))
+    assert rows_of(detect_alerts(kept)) == [
+        row for row in rows_of(detect_alerts(history)) if row["created_at"] >= day(3)
+    ]
+    assert store.highest_id("price_history") == 99

@@ -5,13 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelftide.analytics import history, market, monitoring
 from shelftide.analytics.lookups import with_product
 from shelftide.analytics.monitoring import price_outliers
+from shelftide.operators import integrity
+from shelftide.operators.deletes import with_removal_cause
+from shelftide.operators.ordered import SEGMENT_ROWS_SETTING
 from shelftide.operators.series import history_around
+from shelftide.operators.tiles import tiled_join
 from shelftide.queries import all_queries
 from shelftide.queries.inputs import read_tables
 from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
+from shelftide.sources.tables import DataFolder
 from tests.support import plan_of, settings
 
 # Makes the sample tables count as too large to broadcast, and their busiest product as skewed.
@@ -58,6 +64,79 @@ def test_joins_on_the_product_split_its_partition_when_nothing_can_be_broadcast(
     in_hot_series = {name: F.when(F.col("id") % 3 == 0, 1).otherwise(F.col(name)) for name in SERIES}
     prices = materialize(prices.withColumns(in_hot_series).repartition(8))
     with settings(spark, AS_IF_HUGE):
-        for joined in (with_product(prices, products, "sku"), price_outliers(prices), history_around(prices, prices)):
+        for joined in (
+            with_product(prices, products, "sku"),
+            price_outliers(prices),
+            history_around(prices, prices),
+            with_removal_cause(prices, {"product_id": "products"}, {"products": products}),
+        ):
             joined.collect()
             assert "skew=true" in plan_of(joined)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that a module materializes from now on."""
+
+    def watch(module):
+        frames = []
+        monkeypatch.setattr(module, "materialize", lambda rows: frames.append(rows) or materialize(rows))
+        return frames
+
+    return watch
+
+
+def busiest_share(rows):
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_the_cuts_of_a_hot_product_meet_its_rivals_in_several_tasks(spark, written):
+    columns = ["if(id % 3 = 0, 0, id % 997) AS product_id", "id % 4 AS competitor_id", "abs(hash(id)) % 9999 AS price"]
+    prices = spark.range(60_000).selectExpr("id", *columns, "timestamp_seconds(id)::timestamp_ntz AS scraped_at")
+    frames = written(market)
+    with settings(spark, AS_IF_HUGE):
+        market.undercut_events(prices)
+        assert busiest_share(frames[-1].where("cut IS NOT NULL AND product_id = 0")) < 0.4
+
+
+def test_no_task_gets_all_pairs_of_a_common_key(spark):
+    rows = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    pairs = tiled_join(rows.toDF("key", "a"), rows.toDF("key", "b"), "key")
+    assert pairs.count() == 2_000**2 + 4_000 and busiest_share(pairs) < 0.4
+
+
+@pytest.mark.parametrize("number", ["id", "if(id % 3 = 0, 0, id)"], ids=["distinct rows", "copies"])
+def test_no_task_of_the_audit_gets_all_rows_of_a_repeated_key(spark, data_root, monkeypatch, number):
+    tables = DataFolder(spark, str(data_root / "sf0.001"))
+    first = tables.read("price_history").dropna().limit(1).drop("id")
+    rows = first.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(29_999)))).withColumns(
+        {
+            "ingest_seq": F.expr(number),
+            "scraped_at": F.expr("timestampadd(SECOND, if(id % 3 = 0, 0, id), scraped_at)"),
+            "received_at": F.col("scraped_at"),
+        }
+    )
+    rows, marked, mark = materialize(rows.drop("id")), [], integrity._mark
+    monkeypatch.setattr(integrity, "_mark", lambda *tables: marked.append(mark(*tables)) or marked[-1])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        assert integrity.find_violations("price_updates", rows, tables).agg(F.sum("violations")).first()[0] == 9_999
+        assert busiest_share(marked[0]) < 0.25
+
+
+def test_quartiles_write_no_observations_but_those_at_a_boundary(spark, data_root, written):
+    prices, products = read_tables(spark, str(data_root / "sf0.01"), "price_history", "products")
+    frames = written(history)
+    steps = plan_of(history.price_quartiles(prices, products))
+    assert steps.count("price_history.parquet") == 1 and "Window" not in steps
+    assert sum(plan_of(rows).count("price_history.parquet") for rows in frames) == 2
+    assert sum(rows.count() for rows in frames) < prices.count() / 2
+
+
+def test_alert_revisions_scan_the_history_once_and_again_only_for_cut_series(spark, data_root):
+    prices, updates = read_tables(spark, str(data_root / "sf0.01"), "price_history", "price_updates")
+    assert plan_of(monitoring.alert_revisions(prices, updates)).count("price_history.parquet") == 1
+    with settings(spark, {SEGMENT_ROWS_SETTING: "100", "spark.sql.maxMetadataStringLength": "2000"}):
+        steps = plan_of(monitoring.alert_revisions(prices, updates))
+    scans = re.findall(r"price_history.parquet.*\nPushedFilters: (.*)", steps)
+    assert [bool(re.search(r"(In|EqualTo)\(product_id", filters)) for filters in scans] == [False, True]

@@ -2,10 +2,11 @@
 
 import pytest
 
-from shelftide.analytics.lookups import Selection
+from shelftide.analytics.lookups import ALL, Selection
 from shelftide.plans import transfer
-from shelftide.plans.publishing import expose_as_views, publish_reports, refresh_dashboard
+from shelftide.plans.publishing import expose_as_views, publish_reports, refresh_dashboard, refresh_filtered_panels
 from shelftide.queries import plain_sql
+from shelftide.queries.dashboard import SAVED_PRODUCT
 from shelftide.queries.loads import database_round_trip
 from shelftide.schemas import CORE_TABLES
 from shelftide.sources.database import Database, embedded_database
@@ -90,3 +91,16 @@ def test_the_embedded_database_is_refused_on_a_cluster(spark, awkward_dir, monke
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="cannot reach"):
         database_round_trip(spark, awkward_dir)
+
+
+def test_filtered_panels_follow_all_and_empty_lists_and_replace_each_other(awkward, awkward_dir, store):
+    def sizes(categories, competitors):
+        panels = refresh_filtered_panels(awkward, store, Selection(categories, competitors), SAVED_PRODUCT, "")
+        return {panel: rows.count() for panel, rows in panels.items()}
+
+    whole = sizes(["Audio Gear", ALL], [ALL])
+    for panel in ("product_price_series", "category_distribution", "competitor_comparison"):
+        assert whole[panel] == len(run_sql(awkward_dir, plain_sql(panel))) > 0
+    assert whole["product_explorer"] == awkward.read("products").count()
+    assert sizes([ALL], []) == whole | dict(product_price_series=0, price_histogram=0, competitor_comparison=0)
+    assert sizes([], [ALL]) == dict.fromkeys(whole, 0)

@@ -1,5 +1,6 @@
 """Commits, scratch folders, ids and data folders."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,12 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelftide.operators.rows import with_new_ids
+from shelftide.plans.deletion import apply_deletes
+from shelftide.plans.maintenance import history_on_dates_of
 from shelftide.schemas import CORE_TABLES
 from shelftide.sources import store as store_module
+from shelftide.sources.layout import month_of
 from shelftide.sources.scratch import scratch_folder, scratch_scope
 from shelftide.sources.store import Store, Write, open_tables
 from shelftide.sources.tables import DataFolder
-from tests.support import table, values_of
+from tests.support import day, plan_of, series, table, values_of
 
 
 def categories(spark, mode, **names_by_id):
@@ -91,12 +95,18 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert outer.is_dir() and not inner.exists()
 
 
-def test_a_cluster_must_name_a_shared_scratch_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda _key, default: default)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(spark, "rows")
+def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse_and_leaves_the_context_alone(
+    spark, monkeypatch, tmp_path
+):
+    checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    with monkeypatch.context() as patch:
+        configured = {"spark.sql.warehouse.dir": str(tmp_path / "warehouse")}
+        patch.setattr(spark.conf, "get", configured.get)
+        patch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+        assert str(tmp_path / "warehouse") in scratch_folder(spark, "rows")
+        configured["spark.checkpoint.dir"] = str(tmp_path / "shared")
+        assert str(tmp_path / "shared") in scratch_folder(spark, "rows")
+    assert spark.sparkContext.getCheckpointDir() == checkpoint_dir
 
 
 def test_new_ids_are_unique_higher_and_independent_of_partitioning(spark):
@@ -111,3 +121,48 @@ def test_the_highest_id_follows_commits_and_never_falls(spark, store):
     store.commit(categories(spark, "append", c7="a"))
     store.commit(categories(spark, "replace", c2="b"))
     assert Store(spark, store.root).highest_id("categories") == 7
+
+
+def test_an_id_deleted_before_the_first_insert_is_not_given_out_again(spark, store):
+    store.commit(categories(spark, "append", c1="a", c900000="b"))
+    apply_deletes(store, table(spark, "admin_requests", [dict(request_type="delete_category", category_id=900_000)]))
+    assert names_in(store) == ["a"] and Store(spark, store.root).highest_id("categories") == 900_000
+
+
+def history(spark, mode, *days, first_id=1, **columns):
+    rows = series(
+        [1] * len(days), scraped_at=[day(number) for number in days], id=range(first_id, first_id + len(days))
+    )
+    return Write(mode, "price_history", table(spark, "price_history", [row | columns for row in rows]))
+
+
+def test_the_key_check_of_a_batch_with_one_very_late_row_opens_only_its_dates(spark, store):
+    store.commit(history(spark, "append", *range(-150, 30)))
+    batch = table(spark, "price_updates", [dict(scraped_at=time) for time in (day(20.5), day(21), day(-140), None)])
+    stored = history_on_dates_of(store, batch)
+    assert {re.search("month=([^/]+)", name)[1] for name in stored.inputFiles()} == {"2023-10", "2024-03"}
+    assert values_of(stored, "scraped_at", by="id") == [day(-140), day(20), day(21)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(scraped_at", plan_of(stored))
+
+
+def test_a_hundred_small_appends_leave_few_folders(spark, store):
+    most = 0
+    for number in range(100):
+        store.commit(history(spark, "append", number / 10, first_id=number))
+        most = max(most, len(store.locate("price_history")["folders"]))
+    assert most <= 14 and values_of(store.read("price_history"), "id", by="id") == list(range(100))
+
+
+def test_deletes_and_piled_up_corrections_rewrite_only_their_months(spark, store, monkeypatch):
+    def months_rewritten_by(action):
+        before = store.locate("price_history")["folders"]
+        action()
+        return {month_of(folder) for folder in before if folder not in store.locate("price_history")["folders"]}
+
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 0)
+    store.commit(history(spark, "append", -40, -9, 5), Write("append", "products", table(spark, "products", [{}, {}])))
+    store.commit(history(spark, "append", -8, first_id=4, product_id=2))
+    request = table(spark, "admin_requests", [dict(request_type="delete_product", product_id=2)])
+    assert months_rewritten_by(lambda: apply_deletes(store, request)) == {"2024-02"}
+    assert months_rewritten_by(lambda: store.commit(history(spark, "upsert", -40, price=7))) == {"2024-01"}
+    assert values_of(store.read("price_history"), "id", "price", by="id") == [(1, 7), (2, 1), (3, 1)]
