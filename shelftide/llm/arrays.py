@@ -68,11 +68,15 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive whole texts of about `size` bytes together. Nulls become empty."""
-    texts = texts.fill_null("")
-    bounds = run_offsets(offsets_of(np.asarray(pc.binary_length(texts)))[:-1] // size)
-    return (texts[start:end] for start, end in zip(bounds, bounds[1:]))
+def row_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive whole rows that have about `size` bytes together in a column without nulls."""
+    bounds = run_offsets(offsets_of(np.asarray(pc.binary_length(batch[column])))[:-1] // size)
+    return (batch[start:end] for start, end in zip(bounds, bounds[1:]))
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """`row_slices` for texts alone. Nulls become empty."""
+    return (part["text"] for part in row_slices(pa.record_batch({"text": texts.fill_null("")}), "text"))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -30,9 +30,7 @@ MIN_STRIDE = 64
 # Scores are integers, in which this is the score of an item against its own text.
 FULL_SCORE = 1 << 30
 
-HITS_COLUMN = (
-    "hits array<struct<item: bigint, first_word: bigint, bm25: double, question_overlap: double, answer_overlap: double>>"
-)
+HITS = "array<struct<item bigint, first_word bigint, bm25 double, question_overlap double, answer_overlap double>>"
 
 
 @dataclass(frozen=True)
@@ -99,8 +97,9 @@ def _prepare(items: DataFrame, rule: LeakRule, shard_words: int) -> DataFrame:
 
     columns = "words array<bigint>, terms array<bigint>"
     items = items.select("item_id", "question", F.concat_ws(" ", "question", "answer").alias("text")).distinct()
-    items = with_text_measures(items, "question", split, columns).select("item_id", "text", F.size("words").alias("asked"))
-    items = with_text_measures(materialize(items), "text", split, columns).drop("text")
+    questions = with_text_measures(items, "question", split, columns)
+    items = materialize(questions.select("item_id", "text", F.size("words").alias("asked")))
+    items = with_text_measures(items, "text", split, columns).drop("text")
     length = F.size("words")
     asked = F.when(F.col("asked") < length, F.col("asked")).otherwise(F.ceil(length * 0.75))
     items = items.where(length >= max(rule.min_item_words, TERM_WORDS))
@@ -125,7 +124,7 @@ def _postings(items: DataFrame, count: int, mean_length: float | None) -> DataFr
 def _search_shard(texts: DataFrame, items: DataFrame, postings: DataFrame, stride: int, rule: LeakRule) -> DataFrame:
     items = items.select("item", "words", "asked").toArrow().sort_by("item")
     if not items.num_rows:
-        nothing = F.lit(None).cast(HITS_COLUMN.removeprefix("hits "))
+        nothing = F.lit(None).cast(HITS)
         return texts.limit(0).select("key", F.inline(nothing))
     shard = broadcast_by_value(texts.sparkSession, _Shard(items, postings.toArrow(), stride, rule))
 
@@ -135,7 +134,7 @@ def _search_shard(texts: DataFrame, items: DataFrame, postings: DataFrame, strid
             hits[row].append(hit)
         return {"hits": hits}
 
-    found = materialize(with_text_measures(texts, "text", search, HITS_COLUMN).select("key", F.inline("hits")))
+    found = materialize(with_text_measures(texts, "text", search, f"hits {HITS}").select("key", F.inline("hits")))
     shard.unpersist()
     return found
 

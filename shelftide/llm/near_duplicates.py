@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.llm.arrays import Ragged, hashed_words
+from shelftide.llm.arrays import Ragged, hashed_words, row_slices
 from shelftide.llm.frames import attach, document_key, text_of, unused_name, with_text_measures
 from shelftide.llm.order_minhash import OrderMinHash, common_counts, label_occurrences
 from shelftide.operators.graphs import connected_components
@@ -62,8 +62,8 @@ def find_near_duplicates(
     components = materialize(connected_components(links).select("node", "component"))
     texts = texts.drop("sketches").join(components, "node", "left")
     texts = materialize(texts.withColumn("component", F.coalesce("component", "node")))
-    classes = materialize(texts.groupBy("component").agg(F.min("first")["key"].alias("head"), F.sum("rows").alias("size")))
-    results = texts.join(classes, "component").selectExpr("fingerprint AS key", "head AS class_id", "size AS class_size")
+    classes = texts.groupBy("component").agg(F.min("first")["key"].alias("class_id"), F.sum("rows").alias("class_size"))
+    results = texts.join(materialize(classes), "component").selectExpr("fingerprint AS key", "class_id", "class_size")
     own, head = unused_name(docs, "document"), F.col("class_id")
     judged = attach(docs.withColumn(own, key), F.col(own)["fingerprint"], materialize(results))
     return judged.withColumns({"class_id": head["id"], "is_duplicate": head != F.col(own)}).drop(own)
@@ -133,10 +133,8 @@ def _with_families(words: DataFrame, links: DataFrame) -> DataFrame:
 
 def _remaining_links(members: DataFrame, words: DataFrame, method: OrderMinHash, tile_words: int) -> DataFrame:
     """Links between the families of texts that share a bucket and are similar, as far as they join any."""
-    members = members.join(words.drop("words"), "node").select("node", "bucket", "family", "length")
-    members = materialize(members)
-    mixed = materialize(members.groupBy("bucket").agg((F.min("family") < F.max("family")).alias("mixed")).where("mixed"))
-    unsettled = materialize(words.join(members.join(mixed, "bucket", "left_semi"), "node", "left_semi"))
+    members = materialize(members.join(words, "node").select("node", "bucket", "family", "length"))
+    unsettled = materialize(words.join(_shared_between_families(members, "bucket"), "node", "left_semi"))
     linkable = _linkable(unsettled, method)
     tiles = _tiles(members.join(linkable, "node", "left_semi"), tile_words)
 
@@ -147,20 +145,24 @@ def _remaining_links(members: DataFrame, words: DataFrame, method: OrderMinHash,
     return loaded.groupBy("bucket", "tile").applyInArrow(link, "a bigint, b bigint")
 
 
+def _shared_between_families(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in more than one family."""
+    keys = rows.groupBy(key).agg((F.min("family") < F.max("family")).alias("shared"))
+    return rows.join(materialize(keys.where("shared")), key, "left_semi")
+
+
 def _linkable(words: DataFrame, method: OrderMinHash) -> DataFrame:
     """The nodes of which other families, taken together, hold enough shingles for an alignment."""
 
     def explode(batches):
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            for part in row_slices(batch, "words"):
                 shingles = [label_occurrences(_shingles(packed, method)) for packed in part["words"]]
                 owners = part.select(["node", "family"]).take(np.repeat(np.arange(len(part)), [*map(len, shingles)]))
                 yield owners.append_column("shingle", pa.array(np.concatenate(shingles).view(np.int64)))
 
     shingles = words.mapInArrow(explode, "node bigint, family bigint, shingle bigint")
-    spread = shingles.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("mixed")).where("mixed")
-    shared = shingles.join(materialize(spread), "shingle", "left_semi").groupBy("node").count()
+    shared = _shared_between_families(shingles, "shingle").groupBy("node").count()
     own = F.greatest(F.col("length") - method.shingle_words + 1, F.lit(1))
     enough = F.col("count") >= own * method.similarity - 1e-6
     return materialize(shared.join(words.select("node", "length"), "node").where(enough).select("node"))
@@ -173,9 +175,13 @@ def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
     family with a few outsiders costs work in proportion to its size.
     """
     weight, signature = F.col("length") + TEXT_OVERHEAD, F.xxhash64("node")
-    families = members.groupBy("bucket", "family").agg(F.sum(weight).alias("weight"), F.bit_xor(signature).alias("nodes"))
+    families = members.groupBy("bucket", "family").agg(
+        F.sum(weight).alias("weight"), F.bit_xor(signature).alias("nodes")
+    )
     buckets = families.groupBy("bucket").agg(
-        F.max(F.struct("weight", "family")).alias("main"), F.sum("weight").alias("weight"), F.bit_xor("nodes").alias("nodes")
+        F.max(
+            F.struct("weight", "family")
+        ).alias("main"), F.sum("weight").alias("weight"), F.bit_xor("nodes").alias("nodes")
     )
     # Buckets with the same members would repeat each other's work.
     buckets = first_per_key(buckets.where(F.col("weight") > F.col("main.weight")), ["nodes", "main"], ["bucket"])

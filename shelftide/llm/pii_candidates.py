@@ -83,7 +83,8 @@ CUES = {
 }
 CUE_PATTERNS = [re.compile(rf"(?<![^\W_])(?:{'|'.join(words)})\b") for words in CUES.values()]
 CONTEXT_BEFORE, CONTEXT_AFTER = 32, 16
-DATE = re.compile(r"(?:19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\d\d?[./-]\d\d?[./-](?:19|20)\d\d|(?:1\d|20)\d\d ?- ?(?:1\d|20)\d\d$")
+_YEAR, _DAY_AND_MONTH = r"(?:1\d|20)\d\d", r"\d\d?[./-]\d\d?"
+DATE = re.compile(rf"{_YEAR}[./-]{_DAY_AND_MONTH}\b|{_DAY_AND_MONTH}[./-]{_YEAR}|{_YEAR} ?- ?{_YEAR}$")
 
 
 def suspicious_lines(text: str) -> Iterator[tuple[int, str]]:

@@ -14,6 +14,7 @@ from shelftide.llm.pii_candidates import CUES, TRIGGER
 from shelftide.llm.training import uniform
 
 EXCERPT_LENGTH = 100
+EXAMPLE_COLUMNS = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 # In a format, each of these marks stands for one random character of its set.
 MARKS = {"#": digits, "%": "0123456789abcdef", "~": ascii_lowercase, "*": ascii_letters + digits}
@@ -25,8 +26,8 @@ TELLING = {
         "~~~~~~ at ~~~~~ dot com", "~~~~ @ ~~~~~~~.fr", "~~~[at]~~~~~~~~~(dot)~~", "~~~~~~~~ at ~~~~ dot ~~~~~ dot edu",
     ),
     "ip": (
-        "1##.##.#.1##", "##[.]1##[.]##[.]#", "1##[.]1##[.]#[.]##", "2001:%%%:%%%%::%%%%:%%%", "fe80::%%%%:%%%%:%%%:%%%%",
-        "2a0%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%",
+        "1##.##.#.1##", "##[.]1##[.]##[.]#", "1##[.]1##[.]#[.]##", "2001:%%%:%%%%::%%%%:%%%",
+        "fe80::%%%%:%%%%:%%%:%%%%", "2a0%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%",
     ),
     "card": ("4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "37## ###### #####"),
     "phone": (
@@ -48,7 +49,8 @@ HARMLESS = (
     "20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "20##-1#-0# 1#:3#:0#", "0#:4#:5#", "19##-20##", "18## - 19##",
     "#.###.###", "##.###.###.###", "# ### ###", "#####.##", "#.########", "978-#-###-#####-#", "## ## # ### ##",
     "# # # # # # # #", "#.#.3##.9##", "#" * 7, "#" * 8, "#" * 12, "#" * 13, "#" * 18, "~~~~~ at ~~~~~~~.com",
-    "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~/~~~~~~~~/20##/~~~~~~", "~~~~~~-~~~~-~~~~~~~~-##", "~~~~~~~~_~~~~~~~~~~_v#",
+    "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~/~~~~~~~~/20##/~~~~~~", "~~~~~~-~~~~-~~~~~~~~-##",
+    "~~~~~~~~_~~~~~~~~~~_v#",
 )
 # How a cue and its value are written.
 LAYOUTS = ("{} {}", "{}: {}", '{} = "{}"', "{}={}", "{} is {}", "{} no. {}", "{} number {}", "{} us on {}")
@@ -69,7 +71,7 @@ def plant_surrogates(docs: DataFrame, count: int = 6_000, seed: int = 0, text_co
     contexts = [excerpt for (excerpt,) in excerpts if not re.search(TRIGGER, excerpt)] or [""]
     random = Random(seed)
     examples = [_plant(contexts[number % len(contexts)], random) for number in range(count)]
-    return docs.sparkSession.createDataFrame(examples, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    return docs.sparkSession.createDataFrame(examples, EXAMPLE_COLUMNS)
 
 
 def _plant(context: str, random: Random) -> tuple[str, list[tuple[str, int, int]]]:

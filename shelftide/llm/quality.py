@@ -57,9 +57,10 @@ def apply_quality_rules(
     count as one document, and null ids and null hosts each equal one another. A null or empty text
     has no words and is not kept. The counts shuffle only hashes; texts move only if `clean_text` is used.
     """
-    key = F.struct(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.xxhash64(text_of(text_col)).alias("text"))
+    text = text_of(text_col)
+    key = F.struct(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.xxhash64(text).alias("text"))
     columns = ", ".join([*(f"{name} bigint" for name in MEASURES), "line array<bigint>", "words array<int>"])
-    measured = with_text_measures(docs.select(key.alias("key"), text_of(text_col).alias("text")), "text", _measure, columns)
+    measured = with_text_measures(docs.select(key.alias("key"), text.alias("text")), "text", _measure, columns)
     measured = materialize(measured.drop("text").distinct())
     removals = _removals(measured, limits)
     results = measured.select("key", *MEASURES).join(removals, "key", "left")
@@ -77,7 +78,7 @@ def apply_quality_rules(
         left.alias("n_words_left"),
     )
     judged = attach(docs, key, materialize(results))
-    return judged.withColumn("clean_text", _without_lines(text_of(text_col), F.col("removed_lines")))
+    return judged.withColumn("clean_text", _without_lines(text, F.col("removed_lines")))
 
 
 def _removals(measured: DataFrame, limits: QualityLimits) -> DataFrame:
@@ -85,13 +86,14 @@ def _removals(measured: DataFrame, limits: QualityLimits) -> DataFrame:
     host = F.xxhash64("key.host").alias("host")
     # Each document names a line once, so a plain count, summed within tasks first, counts documents.
     counts = measured.select(host, F.explode(F.array_distinct(F.array_compact("line"))).alias("line"))
-    counts = counts.groupBy("host", "line").count().where(F.col("count") >= min(limits.min_line_documents, limits.max_line_documents))
-    hosts = measured.groupBy(host).agg(F.count("*").alias("documents"))
-    count = F.col("count")
+    count, fewest = F.col("count"), min(limits.min_line_documents, limits.max_line_documents)
+    counts = materialize(counts.groupBy("host", "line").count().where(count >= fewest))
+    hosts = materialize(measured.groupBy(host).agg(F.count("*").alias("documents")))
     widespread = (count >= limits.min_line_documents) & (100 * count > limits.max_line_percent * F.col("documents"))
-    frequent = materialize(counts).join(materialize(hosts), "host").where(widespread | (count > limits.max_line_documents))
+    frequent = counts.join(hosts, "host").where(widespread | (count > limits.max_line_documents))
 
-    lines = measured.select("key", host, F.posexplode(F.arrays_zip("line", "words"))).select("key", "host", "pos", "col.*")
+    lines = measured.select("key", host, F.posexplode(F.arrays_zip("line", "words")))
+    lines = lines.select("key", "host", "pos", "col.*")
     removed = lines.join(materialize(frequent.select("host", "line")), ["host", "line"], "left_semi")
     return removed.groupBy("key").agg(
         F.sort_array(F.collect_list("pos")).alias("removed_lines"), F.sum("words").alias("removed_words")

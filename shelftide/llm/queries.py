@@ -126,7 +126,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = find_leaks(read_corpus_table(spark, data_dir), read_test_items(spark, data_dir))
     names = ("bm25", "question_overlap", "answer_overlap")
     highest = (F.coalesce(F.array_max(F.col("leaks")[name]), F.lit(0.0)).alias(name) for name in names)
-    return checked.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), *highest, F.array_join("leaks.item_id", ",").alias("items"))
+    items = F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items")
+    return checked.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), *highest, items)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftide.llm.arrays import Ragged, offsets_of, slices
+from shelftide.llm.arrays import Ragged, offsets_of, row_slices
 from shelftide.llm.frames import broadcast_by_value, sum_of_earlier, text_of
 from shelftide.llm.range_coder import decode, encode
 from shelftide.llm.tokenizing import TextEncoder
@@ -32,6 +32,12 @@ MAGIC = b"STK1"
 SEAL, HEADER = "<4sI", "<4I"
 SEAL_SIZE, HEADER_SIZE = struct.calcsize(SEAL), struct.calcsize(HEADER)
 BLOCK_COLUMNS = "part int, offset bigint, n_ids bigint, block binary"
+# Blocks are compressed already, and so large that Parquet must check its row group's size after each.
+PARQUET_OPTIONS = {
+    "compression": "uncompressed",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 class CorruptBlockError(ValueError):
@@ -69,9 +75,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     parts = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = parts.mapInArrow(write_part, BLOCK_COLUMNS.removeprefix("part int, "))
-    # Parquet checks the size of a row group only every hundred rows unless told otherwise.
-    options = {"compression": "uncompressed", "parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
-    blocks.select(F.spark_partition_id().alias("part"), "*").write.options(**options).parquet(path)
+    blocks.select(F.spark_partition_id().alias("part"), "*").write.options(**PARQUET_OPTIONS).parquet(path)
     shared_encoder.unpersist()
 
 
@@ -88,7 +92,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 doc_ids, (ids, offsets) = unpack_block(block.as_py())
                 buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)]
                 packed = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)
-                yield pa.record_batch(dict(doc_id=doc_ids, start=start + offsets[:-1], n_tokens=np.diff(offsets), ids=packed))
+                starts, lengths = start + offsets[:-1], np.diff(offsets)
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": packed})
 
     blocks = spark.read.schema(BLOCK_COLUMNS).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
@@ -128,13 +133,11 @@ def unpack_block(block: bytes) -> tuple[pa.Array, Ragged]:
 def _regroup(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     """The same rows in groups of about `block_bytes`, however they were batched."""
     pending, size = [], 0
-    for batch in batches:
-        position = 0
-        for texts in slices(batch["text"], max(block_bytes // 8, 1)):
-            pending.append(batch.slice(position, len(texts)))
-            position, size = position + len(texts), size + pending[-1].nbytes
-            if size >= block_bytes:
-                yield pa.Table.from_batches(pending)
-                pending, size = [], 0
+    for part in (part for batch in batches for part in row_slices(batch, "text", max(block_bytes // 8, 1))):
+        pending.append(part)
+        size += part.nbytes
+        if size >= block_bytes:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
     if pending:
         yield pa.Table.from_batches(pending)

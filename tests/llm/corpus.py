@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that the operators use for their working columns, and one that needs quoting.
-CLASHING = ("key", "id", "node", "count", "range", "group", "others", "_key0", "_RESULTS0", "_measures0", "_cell0", "a.b")
+CLASHING = (
+    "key", "id", "node", "count", "range", "group", "others", "_key0", "_RESULTS0", "_measures0", "_cell0", "a.b"
+)
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:

@@ -58,7 +58,9 @@ def test_leaks_are_found_at_any_place_and_clean_documents_left_alone(spark, shar
     for row in found:
         assert [leak["item_id"] for leak in row["leaks"]] == expected.get(row["text"], [7])
         assert row["contaminated"] == bool(row["leaks"])
-    overlaps = {leak["item_id"]: (leak["question_overlap"], leak["answer_overlap"]) for row in found for leak in row["leaks"]}
+    overlaps = {
+        leak["item_id"]: (leak["question_overlap"], leak["answer_overlap"]) for row in found for leak in row["leaks"]
+    }
     assert (overlaps[0], overlaps[3], overlaps[15]) == ((1, 1), (1, 0), (1, 1))
 
 
@@ -74,7 +76,9 @@ def test_scores_are_bm25_as_a_share_of_the_items_own(spark):
     passage = items[0][:-5]
     table = frame(spark, ITEMS, [(at, " ".join(item)) for at, item in enumerate(items)])
     leak = find_leaks(documents(spark, [" ".join(passage)]), table).first().leaks[0]
-    assert leak.bm25 == pytest.approx(sum(map(weights.get, set(zip(passage, passage[1:])))) / sum(weights.values()), abs=1e-5)
+    assert leak.bm25 == pytest.approx(
+        sum(map(weights.get, set(zip(passage, passage[1:])))) / sum(weights.values()), abs=1e-5
+    )
 
 
 def test_empty_tables(spark):
@@ -84,6 +88,10 @@ def test_empty_tables(spark):
 
 
 def test_the_query_flags_the_sample_documents_that_hold_an_item(spark, data_root):
-    docs, items = (pq.read_table(data_root / f"sf0.01/{name}.parquet").to_pylist() for name in ("documents", "benchmark"))
+    docs, items = (
+        pq.read_table(data_root / f"sf0.01/{name}.parquet").to_pylist() for name in ("documents", "benchmark")
+    )
     expected = {doc["doc_id"]: any(item["text"].upper() in doc["text"].upper() for item in items) for doc in docs}
-    assert dict(benchmark_leaks(spark, str(data_root / "sf0.01")).select("doc_id", "contaminated").collect()) == expected
+    assert dict(
+        benchmark_leaks(spark, str(data_root / "sf0.01")).select("doc_id", "contaminated").collect()
+    ) == expected

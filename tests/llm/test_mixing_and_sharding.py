@@ -46,11 +46,16 @@ def assert_budgets_are_met(rows):
 def test_a_mix_of_odd_rows_meets_every_budget_whatever_the_partitioning(spark):
     chance = Random(15)
     sources = ["hot"] * 200 + ["a", "B", "é", "\uffff", "😀", "", None] * 20
-    rows = [(at, prose(chance, chance.choice([5, 5, 40])).replace(" ", " \n", 2), None, source) for at, source in enumerate(sources)]
+    rows = [
+        (at, prose(chance, chance.choice([5, 5, 40])).replace(" ", " \n", 2), None, source)
+        for at, source in enumerate(sources)
+    ]
     rows += [rows[0], rows[0], (None, "x y", None, "a"), (900, None, None, "void"), (901, "", None, "a")]
     rows.append((902, prose(chance, 20_000), None, "a"))
     docs = with_clashes(documents(spark, rows), "taken", "target", "budget").withColumn("size", word_count("text"))
-    planned, again = (plan_mix(table, cycling_weights(table, (3, 1, 2)), 1.5, 2) for table in (docs, docs.repartition(5)))
+    planned, again = (
+        plan_mix(table, cycling_weights(table, (3, 1, 2)), 1.5, 2) for table in (docs, docs.repartition(5))
+    )
     found = rows_of(planned)
     assert len(found) == len(rows) and clashes_survive(found)
     assert_budgets_are_met(found)
@@ -65,7 +70,9 @@ def test_a_mix_of_odd_rows_meets_every_budget_whatever_the_partitioning(spark):
 
 
 def test_sources_without_weight_get_nothing_and_limits_hold_when_the_budget_is_out_of_reach(spark):
-    docs = frame(spark, "doc_id int, source string, size int", [(1, "a", 10), (2, "b", 90), (3, "c", 5), (4, "a", None)])
+    docs = frame(
+        spark, "doc_id int, source string, size int", [(1, "a", 10), (2, "b", 90), (3, "c", 5), (4, "a", None)]
+    )
     weights = frame(spark, "source string, weight double", [("a", 1.0), ("b", 0.0), ("absent", 9.0)])
     assert dict(plan_mix(docs, weights, 1, 2.5).select("doc_id", "taken").collect()) == {1: 25, 2: 0, 3: 0, 4: 0}
     assert plan_mix(docs.limit(0), weights).isEmpty()
@@ -77,7 +84,9 @@ def test_the_mix_query_meets_the_budgets_of_the_sample(spark, data_root):
 
 def assert_slots_are_gapless(rows):
     counts = Counter(row["shard"] for row in rows)
-    assert {(row["shard"], row["slot"]) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row["shard"], row["slot"]) for row in rows} == {
+        (shard, slot) for shard in counts for slot in range(counts[shard])
+    }
 
 
 def test_differencing_beats_the_greedy_choice_and_fills_given_gaps():
@@ -94,7 +103,9 @@ def test_shards_are_even_around_groups_that_cannot_be_split(spark, batch_groups)
     texts += ["a third of all rows are copies of this" * 2] * 750 + ["é" * 8_000, "y" * 9_000, None, ""]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[4]), (None, texts[4])]
     docs = with_clashes(documents(spark, rows), "size", "shard", "slot")
-    found, again = (rows_of(assign_shards(table, 4, batch_groups=batch_groups)) for table in (docs, docs.repartition(3)))
+    found, again = (
+        rows_of(assign_shards(table, 4, batch_groups=batch_groups)) for table in (docs, docs.repartition(3))
+    )
     assert len(found) == len(rows) and clashes_survive(found)
     assert all(row["size"] == len((row["text"] or "").encode()) + 8 for row in found)
     assert len({(row["text"], row["shard"]) for row in found}) == len(set(texts))
@@ -105,14 +116,18 @@ def test_shards_are_even_around_groups_that_cannot_be_split(spark, batch_groups)
 
 
 def test_few_and_no_documents(spark):
-    assert sorted(row.slot for row in assign_shards(documents(spark, ["a", "b", "c" * 2_000_000]), 24).collect()) == [0, 0, 0]
+    assert sorted(
+        row.slot for row in assign_shards(documents(spark, ["a", "b", "c" * 2_000_000]), 24).collect()
+    ) == [0, 0, 0]
     assert assign_shards(documents(spark, []), 24).isEmpty()
 
 
 def test_the_shard_query_balances_the_sample(spark, data_root):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(data_root / "sf0.1/documents.parquet").to_pylist()}
     found = rows_of(shard_places(spark, str(data_root / "sf0.1")))
-    assert {row["doc_id"]: row["text_crc32"] for row in found} == {key: crc32(text.encode()) for key, text in texts.items()}
+    assert {row["doc_id"]: row["text_crc32"] for row in found} == {
+        key: crc32(text.encode()) for key, text in texts.items()
+    }
     assert_slots_are_gapless(found)
     loads = totals(found, "size", "shard")
     assert sorted(loads) == list(range(24)) and max(loads.values()) <= 1.0001 * min(loads.values())

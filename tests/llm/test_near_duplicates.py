@@ -77,7 +77,9 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_words):
     assert len(found) == len(texts)
     for row in found:
         members = classes.get(row.doc_id, {row.doc_id})
-        assert (row.class_id, row.class_size, row.is_duplicate) == (min(members), len(members), row.doc_id != min(members))
+        assert (row.class_id, row.class_size, row.is_duplicate) == (
+            min(members), len(members), row.doc_id != min(members)
+        )
 
 
 def test_odd_rows_get_classes_and_one_row_of_each_stays(spark):

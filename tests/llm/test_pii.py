@@ -36,7 +36,9 @@ def is_valid(kind, value):
 
 def plain_spans(text):
     matches = ((kind, match) for kind, pattern in FORMATS.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,9 @@ def model(corpus):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._-+ (\né٣019", "255", "256", "1.2.", "b@c.d", "4111111111111111", "+1 555 010 "])))
+@given(
+    st.lists(st.sampled_from([*"a@._-+ (\né٣019", "255", "256", "1.2.", "b@c.d", "4111111111111111", "+1 555 010 "]))
+)
 def test_certain_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     found = [span for offset, line in suspicious_lines(text) for span in certain_spans(line, offset)]
@@ -68,8 +72,17 @@ def test_context_decides_about_candidates_and_certain_spans_always_stay(spark, m
         f'use token = "{digest}" here': 'use token = "[SECRET]" here',
         "to 10.0.0.1@mail.example": "to [EMAIL]",
     }
-    harmless = [None, "", "your order 2025550149 left", f"see commit {digest} too", "on 2024-03-15, version 2.0", "a" * 300_000 + "1" * 300_000]
-    expected |= {text: text for text in harmless} | {"word " * 100_000 + "jo@mail.example": "word " * 100_000 + "[EMAIL]"}
+    harmless = [
+        None,
+        "",
+        "your order 2025550149 left",
+        f"see commit {digest} too",
+        "on 2024-03-15, version 2.0",
+        "a" * 300_000 + "1" * 300_000,
+    ]
+    expected |= {text: text for text in harmless} | {
+        "word " * 100_000 + "jo@mail.example": "word " * 100_000 + "[EMAIL]"
+    }
     docs = with_clashes(documents(spark, [(None, text) for text in [*expected] * 2]), "spans")
     found = rows_of(redact_pii(docs, model))
     assert len(found) == 2 * len(expected) and clashes_survive(found)
@@ -96,7 +109,9 @@ def test_empty_tables_give_a_model_that_keeps_to_certain_spans(spark):
 def test_boosted_trees_learn_an_interaction():
     rows = np.random.default_rng(0).integers(0, 10, (2_000, 4)).astype(float)
     labels = (rows[:, 0] > 6) ^ (rows[:, 2] > 3)
-    assert np.mean((fit_boosted_trees(rows[:1_500], labels[:1_500]).probabilities(rows[1_500:]) > 0.5) == labels[1_500:]) > 0.99
+    assert np.mean(
+        (fit_boosted_trees(rows[:1_500], labels[:1_500]).probabilities(rows[1_500:]) > 0.5) == labels[1_500:]
+    ) > 0.99
 
 
 def test_the_query_digests_the_certain_spans_of_every_sample_document(spark, data_root):

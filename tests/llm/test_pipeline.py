@@ -19,7 +19,9 @@ def write_folder(spark, folder, docs, items):
 def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     chance = Random(17)
     item = prose(chance, 30, ALPHABETS["aa"])
-    clean = [(at, prose(chance, 100, ALPHABETS[lang]), lang, "xy"[at // 20], 0) for at, lang in enumerate([*ALPHABETS] * 20)]
+    clean = [
+        (at, prose(chance, 100, ALPHABETS[lang]), lang, "xy"[at // 20], 0) for at, lang in enumerate([*ALPHABETS] * 20)
+    ]
     clean += [(None, prose(chance, 100, ALPHABETS["bb"])), (41, prose(chance, 20_000, ALPHABETS["bb"]), None, "y")]
     unreadable = [(50, None, "aa", "x"), (51, "", "aa", "x"), (52, "12 34", "bb", "x")]
     copies = [clean[0], (60, clean[1][1], "bb", "y"), (61, f"{clean[2][1]} abc", "aa", "y")]

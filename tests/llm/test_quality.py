@@ -34,7 +34,13 @@ def test_odd_rows_are_measured_exactly(spark):
     chance = Random(2)
     pieces = ["a", "b", "é😀", "#<", " ", " ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\xa0", "\x00", "a b a b a b a b "]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(200)]
-    rows = [*enumerate([*texts, None, "", " \n ", prose(chance, 100_000) * 2]), (None, "x"), (None, "y z"), (1, "q"), (1, "q")]
+    rows = [
+        *enumerate([*texts, None, "", " \n ", prose(chance, 100_000) * 2]),
+        (None, "x"),
+        (None, "y z"),
+        (1, "q"),
+        (1, "q"),
+    ]
     found = rows_of(apply_quality_rules(with_clashes(documents(spark, rows), "kept", "n_words", "line")))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     for row in found:

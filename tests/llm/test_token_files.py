@@ -50,7 +50,9 @@ def test_a_damaged_block_is_refused():
     block = pack_block(pa.array([5, None]), Ragged(np.arange(900, dtype=np.int32) % 77, np.array([0, 1, 900])))
     assert unpack_block(block)[0].to_pylist() == [5, None]
     # These blocks are corrupted on purpose.
-    for damaged in (b"", block[:-1], *(block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in (0, 9, 30, 200))):
+    for damaged in (
+        b"", block[:-1], *(block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in (0, 9, 30, 200))
+    ):
         with pytest.raises(CorruptBlockError):
             unpack_block(damaged)
 
@@ -58,7 +60,9 @@ def test_a_damaged_block_is_refused():
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 500)
     chance, encoder = Random(8), WordEncoder(definition())
-    pieces = [*"aeZİΣé\u0301.,!?'19 \n\t\r\x0b\x1c\x85\xa0\u2003\x00😀中", "'s", "'LL", "the ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = [
+        *"aeZİΣé\u0301.,!?'19 \n\t\r\x0b\x1c\x85\xa0\u2003\x00😀中", "'s", "'LL", "the ", "<|endoftext|>", "<|ENDOFTEXT|>"
+    ]
     for _ in range(4):
         texts = [None, "", " ", *("".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(400))]
         assert encoder.encode(pa.array(texts)).to_arrow().to_pylist() == plain_ids(texts)
