@@ -92,11 +92,11 @@ def _targets(sources: DataFrame, weights: DataFrame, budget_ratio: float, max_ep
     weights = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
     sources = sources.join(weights, F.col("source").eqNullSafe(F.col("weighted")), "left")
     weight, limit = F.col("weight"), F.col("source_size") * float(max_epochs)
-    order = [(limit / weight).asc_nulls_last(), F.col("source")]
-    in_order = Window.orderBy(*order)
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unspent = float(budget_ratio) * F.sum("source_size").over(everything) - sum_of_earlier(limit, [], order)
-    level = unspent / F.sum(weight).over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    order = [limit / weight, F.col("source")]
+    everything = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled_before = sum_of_earlier(F.when(weight.isNotNull(), limit), [], order)
+    weight_from_here = weight + sum_of_earlier(weight, [], [term.desc() for term in order])
+    level = (float(budget_ratio) * F.sum("source_size").over(everything) - filled_before) / weight_from_here
     target = F.least(limit, F.coalesce(weight * F.max("level").over(everything), F.lit(0.0)))
     budget = F.least(F.round("target"), F.floor(limit)).cast("bigint")
     filled = sources.withColumn("level", level).withColumn("target", target)

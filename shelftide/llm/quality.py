@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.functions.documents import using
 from shelftide.llm.arrays import Ragged, hashed_words, ngrams, offsets_of, ranges, scramble
 from shelftide.llm.frames import attach, text_of, with_text_measures
 from shelftide.sources.scratch import materialize
@@ -101,8 +102,11 @@ def _removals(measured: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
-    remaining = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains(numbers, number))
-    return F.when(F.size(numbers) == 0, text).otherwise(F.array_join(remaining, "\n"))
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(F.size(numbers) == 0, text).otherwise(using(F.split(text, "\n"), remaining))
 
 
 def _measure(texts: pa.Array) -> dict:

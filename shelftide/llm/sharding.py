@@ -62,6 +62,15 @@ def assign_shards(
     return attach(docs, member, _first_slots(members)).withColumn("slot", F.col("slot") + turn).drop(member)
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the rows of `assign_shards` to a new folder, with one subfolder `shard=<n>` each.
+
+    A shard is written by as many tasks as it needs; its files, in the order of their names, ascend by slot.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
 def difference(sizes: Sequence[float], loads: Sequence[float]) -> np.ndarray:
     """The shard of each size, given the `loads` that the shards have already."""
     shards, count = len(loads), len(sizes)

@@ -40,8 +40,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", defaul
 
     The host follows the first `://` and ends at `/`, `?` or `#`; only its letters A to Z are
     lower-cased. The path ends at `?` or `#`. A null URL, or one without `://`, has an empty host and
-    path and fits no rule. A rule's null path is empty; rules without a host or verdict are ignored,
-    and repeated ones count once.
+    path and fits no rule. A rule's null path is empty. Rules without a host or verdict are ignored,
+    as are those whose path does not start with `/`, and repeated ones count once.
     """
     url = text_of(url_col)
     address = {"host": _lower(F.regexp_extract(url, HOST_AND_PATH, 1)), "path": F.regexp_extract(url, HOST_AND_PATH, 2)}
@@ -71,7 +71,8 @@ def _sort_key() -> Column:
 
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     rules = rules.select(_lower(text_of("host")).alias("host"), text_of("path").alias("path"), "verdict")
-    usable = rules.where((F.col("host") != "") & ~F.col("host").contains("#") & F.col("verdict").isNotNull())
+    can_fit = F.col("host").rlike(r"^[^/?#]+\z") & F.col("path").rlike(r"^(/|\z)")
+    usable = rules.where(can_fit & F.col("verdict").isNotNull())
     distinct = usable.distinct().withColumn("depth", F.size(_labels()))
     return materialize(distinct.select(_sort_key(), "depth", F.concat("host", "path").alias("rule"), "verdict"))
 

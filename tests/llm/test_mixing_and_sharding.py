@@ -11,7 +11,7 @@ import pytest
 from shelftide.llm.frames import word_count
 from shelftide.llm.mixing import cycling_weights, plan_mix, take_mix
 from shelftide.llm.queries import shard_places, source_mix
-from shelftide.llm.sharding import assign_shards, difference
+from shelftide.llm.sharding import assign_shards, difference, write_shards
 from tests.llm.corpus import clashes_survive, documents, frame, prose, with_clashes
 from tests.support import plan_of, rows_of
 
@@ -115,6 +115,12 @@ def test_shards_are_even_around_groups_that_cannot_be_split(spark, batch_groups)
     assert sorted(map(str, found)) == sorted(map(str, again))
 
 
+def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
+    write_shards(assign_shards(documents(spark, map(str, range(100, 190))), 3), str(tmp_path / "shards"))
+    for shard in range(3):
+        assert pq.read_table(tmp_path / "shards" / f"shard={shard}")["slot"].to_pylist() == list(range(30))
+
+
 def test_few_and_no_documents(spark):
     assert sorted(
         row.slot for row in assign_shards(documents(spark, ["a", "b", "c" * 2_000_000]), 24).collect()

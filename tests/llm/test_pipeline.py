@@ -44,5 +44,5 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, []), []))
-    assert result.isEmpty() and result.columns[-3:] == ["size", "shard", "slot"]
+    corpus_pipeline.main([write_folder(spark, tmp_path, documents(spark, []), []), str(tmp_path / "shards")])
+    assert [path.name for path in (tmp_path / "shards").glob("[!.]*")] == ["_SUCCESS"]
