@@ -8,6 +8,9 @@ ones included, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from shelftide.llm.language import identify_languages, train_language_model
 from shelftide.llm.mixing import cycling_weights, plan_mix, take_mix
 from shelftide.llm.near_duplicates import drop_near_duplicates
 from shelftide.llm.queries import BUDGET_RATIO, MAX_EPOCHS, SHARDS, WEIGHT_PATTERN, read_corpus_table, read_test_items
-from shelftide.llm.sharding import assign_shards
-from shelftide.sources.scratch import materialize
+from shelftide.llm.sharding import assign_shards, write_shards
+from shelftide.session import build_session
+from shelftide.sources.scratch import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write its shards, and remove what the stages left in the checkpoint folder."""
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    with scratch_scope():
+        write_shards(run(build_session("corpus-pipeline"), args.data_dir), args.output)
+
+
 def _aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, with all others packed into one so that no operator's output replaces them."""
     others = (f"`{name.replace('`', '``')}`" for name in docs.columns if name not in needed)
@@ -84,3 +98,7 @@ def _aside(docs: DataFrame, *needed: str) -> DataFrame:
 def _restore(rows: DataFrame, like: DataFrame) -> DataFrame:
     packed = rows.schema["others"].dataType.names
     return rows.select(*(F.col("others")[name].alias(name) if name in packed else name for name in like.columns))
+
+
+if __name__ == "__main__":
+    main()
