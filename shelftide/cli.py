@@ -111,7 +111,9 @@ def load_catalogs(spark: SparkSession, args: Namespace) -> None:
 def load_records(spark: SparkSession, args: Namespace) -> None:
     """Load product records from your own collectors."""
     records = custom_records(read_landed(spark, args.input, "scraped_records", args.format))
-    _show(loading.load_records(Store(spark, args.store), records, _thresholds(args)).report)
+    store = Store(spark, args.store)
+    closing.keep_closed(store)
+    _show(loading.load_records(store, records, _thresholds(args)).report)
 
 
 def upsert_products(spark: SparkSession, args: Namespace) -> None:

@@ -28,18 +28,22 @@ OPEN_DAYS = 7
 def close_history(store: Store, open_days: int = OPEN_DAYS) -> None:
     """Store each series' last observation before the newest `open_days` days. The history itself stays."""
     history = store.read("price_history")
-    (latest,) = history.agg(F.max("scraped_at")).first()
-    if latest is None:
+    if latest := history.agg(F.max("scraped_at")).first()[0]:
+        _close(store, history, latest - timedelta(days=open_days))
+
+
+def keep_closed(store: Store, open_days: int = OPEN_DAYS) -> None:
+    """Close the history if it is not, and move the closing on once twice `open_days` are open.
+
+    Moving it on reads only the closing prices and the open days.
+    """
+    if not is_closed(store):
+        close_history(store, open_days)
         return
-    before = latest - timedelta(days=open_days)
-    closing = newest(history.where(F.col("scraped_at") < moment(before)), "scraped_at", "price", "in_stock")
-    basis = dict(
-        before=before.isoformat(),
-        folders=store.locate("price_history")["folders"],
-        revision=store.revision("price_history"),
-        highest_id=store.highest_id("price_history"),
-    )
-    store.commit(Write("replace", CLOSING_PRICES, closing), notes={CLOSING_PRICES: basis})
+    rows, lateness = _closing_and_open_rows(store), timedelta(days=open_days)
+    (latest,) = rows.agg(F.max("scraped_at")).first()
+    if latest - _closed_before(store) >= 2 * lateness:
+        _close(store, rows, latest - lateness)
 
 
 def is_closed(store: Store) -> bool:
@@ -55,13 +59,32 @@ def history_for(store: Store, batch: DataFrame) -> DataFrame:
     """
     if not is_closed(store):
         return store.read("price_history")
-    basis = store.note(CLOSING_PRICES)
-    is_recent = F.col("scraped_at") >= moment(datetime.fromisoformat(basis["before"]))
-    first_open_month = basis["before"][: len("yyyy-mm")]
-    closed = {folder for folder in basis["folders"] if (month_of(folder) or first_open_month) < first_open_month}
-    recent = store.read("price_history", lambda folder: folder not in closed)
-    needed = [store.read(CLOSING_PRICES), recent.where(is_recent | (F.col("id") > basis["highest_id"]))]
-    late_series = materialize(batch.where(~is_recent).select(*SERIES).distinct())
+    needed, is_old = [_closing_and_open_rows(store)], F.col("scraped_at") < moment(_closed_before(store))
+    late_series = materialize(batch.where(is_old).select(*SERIES).distinct())
     if not late_series.isEmpty():
-        needed.append(store.read("price_history").where(~is_recent).join(late_series, list(SERIES), "left_semi"))
+        needed.append(store.read("price_history").where(is_old).join(late_series, list(SERIES), "left_semi"))
     return union_all(needed)
+
+
+def _close(store: Store, rows: DataFrame, before: datetime) -> None:
+    closing = newest(rows.where(F.col("scraped_at") < moment(before)), "scraped_at", "price", "in_stock")
+    basis = dict(
+        before=before.isoformat(),
+        folders=store.locate("price_history")["folders"],
+        revision=store.revision("price_history"),
+        highest_id=store.highest_id("price_history"),
+    )
+    store.commit(Write("replace", CLOSING_PRICES, closing), notes={CLOSING_PRICES: basis})
+
+
+def _closed_before(store: Store) -> datetime:
+    return datetime.fromisoformat(store.note(CLOSING_PRICES)["before"])
+
+
+def _closing_and_open_rows(store: Store) -> DataFrame:
+    basis, before = store.note(CLOSING_PRICES), _closed_before(store)
+    first_open_month = f"{before:%Y-%m}"
+    closed = {folder for folder in basis["folders"] if (month_of(folder) or first_open_month) < first_open_month}
+    is_open = (F.col("scraped_at") >= moment(before)) | (F.col("id") > basis["highest_id"])
+    open_rows = store.read("price_history", lambda folder: folder not in closed).where(is_open)
+    return union_all([store.read(CLOSING_PRICES), open_rows])

@@ -1,4 +1,8 @@
-"""Loads that time themselves and keep a summary per source and in total, in the table `load_summaries`."""
+"""Loads for a store that lives on from one to the next.
+
+Each keeps the history closed, so that only the first reads all of it, and adds its time and its
+figures per source and in total to the table `load_summaries`.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.plans.closing import keep_closed
 from shelftide.plans.feed_run import COUNTS, FeedRun, with_total_row
 from shelftide.plans.loading import load_catalog_folder
 from shelftide.sources.store import Store, Write
@@ -21,6 +26,7 @@ def summarized_feed_load(
 ) -> DataFrame:
     """Run `FeedRun` with these options, and return the summary of what it newly stored."""
     started = perf_counter()
+    keep_closed(store)
     report = FeedRun(store, payloads, base_urls=base_urls, **options).run()
     return _keep_summary(store, "live", report, started)
 
@@ -30,6 +36,7 @@ def summarized_catalog_load(
 ) -> DataFrame:
     """Run `load_catalog_folder` with these options, and return its summary. Only failed runs are errors."""
     started = perf_counter()
+    keep_closed(store)
     report = load_catalog_folder(store, folder, base_urls=base_urls, **options).report
     sources = report.select("source", F.lit(1).alias("sources_processed"), *COUNTS, F.lit(0).alias("errors"))
     return _keep_summary(store, "seed", with_total_row(sources), started)

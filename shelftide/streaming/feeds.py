@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+
+from pyspark.sql import DataFrame
 
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
-from shelftide.plans.closing import close_history, is_closed
+from shelftide.plans.closing import keep_closed
 from shelftide.plans.feed_run import prepare_payloads
 from shelftide.sources.feeds import ADAPTERS, FeedAdapter
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, Write
 from shelftide.streaming.runner import StreamJob
 
 
@@ -20,12 +21,11 @@ def feed_load_job(
 
     A stream cannot know when a run is complete, so each payload stands alone: an unreadable one is
     quarantined and fails nothing else. Receipts keep a payload that lands twice from loading twice.
-    The history is closed at the start, so that batches do not each read all of it.
+    The history is kept closed, so that batches do not each read all of it.
     """
 
-    def setup(store: Store) -> None:
-        if not is_closed(store):
-            close_history(store)
+    def step(store: Store, payloads: DataFrame) -> list[Write]:
+        keep_closed(store)
+        return prepare_payloads(store, payloads, adapters, thresholds, whole_runs=False)
 
-    step = partial(prepare_payloads, adapters=adapters, thresholds=thresholds, whole_runs=False)
-    return StreamJob("feed_load", "feed_payloads", step, setup)
+    return StreamJob("feed_load", "feed_payloads", step)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents
-from shelftide.plans.closing import close_history, history_for
+from shelftide.plans.closing import close_history, history_for, keep_closed
 from shelftide.plans.feed_run import FeedRun, run_ledger
 from shelftide.plans.loading import load_catalog_folder, load_records, stage_records
 from shelftide.plans.summaries import summarized_catalog_load, summarized_feed_load
@@ -172,6 +172,11 @@ def test_closing_prices_stand_in_for_old_history_only_while_that_is_safe(spark,
     assert compared_with(day(9)) == [3, 4, 5, 12, 13]
     write("upsert", series([0], id=[3], scraped_at=[day(2)]))
     assert compared_with(day(9)) == [0, 1, 2, 4, 5, 11, 12, 13]
+    keep_closed(store, open_days=1)
+    assert compared_with(day(9)) == [0, 4, 5, 13]
+    write("append", series([6], id=[9], scraped_at=[day(8)]))
+    keep_closed(store, open_days=1)
+    assert compared_with(day(9)) == [5, 6, 13]
 
 
 def test_a_new_feed_shape_needs_only_an_adapter(spark, store):
