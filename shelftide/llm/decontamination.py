@@ -65,6 +65,8 @@ def find_leaks(
 
     Repeated items count once, and items with one id give one leak, the best. Null and empty items are
     ignored; null and empty texts are clean, as is every text if there are no items.
+    Long texts are read whole, repeated rows each get their result, and an empty table stays empty.
+    Input columns named like the added ones are replaced; all others pass unchanged.
     """
     items = _prepare(items, rule, shard_words)
     count, mean_length, longest, shards = items.agg(

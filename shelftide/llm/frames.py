@@ -32,6 +32,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable_text_of(name: str) -> Column:
+    """`text_of` for Python, which unlike Spark refuses bytes that are no UTF-8. Those become U+FFFD."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def word_count(name: str) -> Column:
     return F.regexp_count(text_of(name), F.lit(WORD)).cast("bigint")
 
@@ -70,7 +75,7 @@ def with_text_measures(
     # The function is deterministic. Saying otherwise keeps Spark from copying it into later filters.
     function = F.arrow_udf(measure_batch, schema).asNondeterministic()
     name = unused_name(rows, "measures")
-    return unpack(rows.withColumn(name, function(text_of(text_col))), name)
+    return unpack(rows.withColumn(name, function(decodable_text_of(text_col))), name)
 
 
 def broadcast_by_value(spark: SparkSession, value: object) -> Broadcast:

@@ -105,6 +105,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     A text is rejected if its score is below the model's threshold, which happens to very short,
     evenly mixed and unfamiliar texts. One that is null or has no letter is `und`, scores 0 and is
     rejected. Of equally likely languages the first in code point order wins.
+
+    Long texts are read whole, repeated rows each get their result, and an empty table stays empty.
+    Input columns named like the added ones are replaced; all others pass unchanged.
     """
 
     def identify(texts: pa.Array) -> dict:

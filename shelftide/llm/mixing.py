@@ -39,6 +39,7 @@ def plan_mix(
     The null source is a source like any other. A source without a positive weight gets nothing, and
     repeated weights add up. A null or negative size is 0. Rows with equal or null ids draw alike and
     go by size; repeated rows each count. The same rows and `seed` always give the same plan.
+    An empty table stays empty. Input columns named like the added ones are replaced; others pass unchanged.
     """
     size = F.greatest(F.col(size_col).cast("bigint"), F.lit(0))
     draw = F.xxhash64(id_col, size, F.lit(seed))

@@ -41,6 +41,9 @@ def find_near_duplicates(
     The document with the lowest id is the one that is no duplicate; null ids come last, and ties go by
     a hash of the text. Rows equal in id and text are one document and get one result. Words are compared
     without case and punctuation. Texts without words match only their exact copies, null being empty.
+
+    Long texts are read whole, and an empty table stays empty.
+    Input columns named like the added ones are replaced; all others pass unchanged.
     """
     key = document_key(id_col, text_col)
     rows = docs.select(key.alias("key"), text_of(text_col).alias("text"))

@@ -61,6 +61,9 @@ def redact_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> Data
     Those that are `certain` follow a checked format; they always stay, also where they overlap. The
     model adds candidates that reach their threshold, the likeliest and then the longest first, unless
     they overlap a span that is there already. A null or empty text has no spans and stays as it is.
+
+    Long texts are read whole, repeated rows each get their result, and an empty table stays empty.
+    Input columns named like the added ones are replaced; all others pass unchanged.
     """
 
     def redact(texts: pa.Array) -> dict:

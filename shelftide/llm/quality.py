@@ -57,6 +57,9 @@ def apply_quality_rules(
     alike. A line without letters or digits always stays. Rows that are equal in id, host and text
     count as one document, and null ids and null hosts each equal one another. A null or empty text
     has no words and is not kept. The counts shuffle only hashes; texts move only if `clean_text` is used.
+
+    Long texts are read whole, repeated rows each get their result, and an empty table stays empty.
+    Input columns named like the added ones are replaced; all others pass unchanged.
     """
     text = text_of(text_col)
     key = F.struct(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.xxhash64(text).alias("text"))

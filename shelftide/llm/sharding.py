@@ -42,6 +42,7 @@ def assign_shards(
     exceeds a fair shard gets one to itself. Slots follow a hash of group and id, which may be null.
     Repeated rows each count and get slots next to each other. Ties between equal sizes go by a hash
     of the group, so reruns agree. With fewer groups than shards, some shards stay empty.
+    An empty table stays empty. Input columns named like the added ones are replaced; others pass unchanged.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

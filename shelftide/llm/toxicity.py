@@ -75,6 +75,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from a score of 0.5 on and otherwise 0.
 
     The score depends on the text alone. A null or empty text has no n-grams and scores the intercept.
+    Long texts are read whole, repeated rows each get their result, and an empty table stays empty.
+    Input columns named like the added ones are replaced; all others pass unchanged.
     """
 
     def score(texts: pa.Array) -> dict:

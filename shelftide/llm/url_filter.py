@@ -42,6 +42,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", defaul
     lower-cased. The path ends at `?` or `#`. A null URL, or one without `://`, has an empty host and
     path and fits no rule. A rule's null path is empty. Rules without a host or verdict are ignored,
     as are those whose path does not start with `/`, and repeated ones count once.
+
+    Long URLs are read whole, repeated rows each get their result, and an empty table stays empty.
+    Input columns named like the added ones are replaced; all others pass unchanged.
     """
     url = text_of(url_col)
     address = {"host": _lower(F.regexp_extract(url, HOST_AND_PATH, 1)), "path": F.regexp_extract(url, HOST_AND_PATH, 2)}

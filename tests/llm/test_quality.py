@@ -49,6 +49,12 @@ def test_odd_rows_are_measured_exactly(spark):
     assert apply_quality_rules(documents(spark, [])).isEmpty()
 
 
+def test_bytes_that_are_no_utf8_count_as_one_character_each(spark):
+    # This text is corrupted on purpose.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF2062' AS string) AS text, 'a' AS source")
+    assert apply_quality_rules(broken).select("n_words", "word_chars").first() == (2, 3)
+
+
 def test_lines_go_where_their_host_repeats_them_and_depleted_documents_with_them(spark):
     chance = Random(3)
     notice, bodies = prose(chance, 80), [prose(chance, 40) for _ in range(8)]
