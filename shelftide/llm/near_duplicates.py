@@ -178,14 +178,9 @@ def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
     family with a few outsiders costs work in proportion to its size.
     """
     weight, signature = F.col("length") + TEXT_OVERHEAD, F.xxhash64("node")
-    families = members.groupBy("bucket", "family").agg(
-        F.sum(weight).alias("weight"), F.bit_xor(signature).alias("nodes")
-    )
-    buckets = families.groupBy("bucket").agg(
-        F.max(
-            F.struct("weight", "family")
-        ).alias("main"), F.sum("weight").alias("weight"), F.bit_xor("nodes").alias("nodes")
-    )
+    totals = [F.sum("weight").alias("weight"), F.bit_xor("nodes").alias("nodes")]
+    families = members.withColumns({"weight": weight, "nodes": signature}).groupBy("bucket", "family").agg(*totals)
+    buckets = families.groupBy("bucket").agg(F.max(F.struct("weight", "family")).alias("main"), *totals)
     # Buckets with the same members would repeat each other's work.
     buckets = first_per_key(buckets.where(F.col("weight") > F.col("main.weight")), ["nodes", "main"], ["bucket"])
     buckets = buckets.select(

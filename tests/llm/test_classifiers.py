@@ -26,9 +26,8 @@ def insulting(chance, count):
 def test_toxicity_is_learned_despite_odd_rows_and_found_in_long_texts(spark):
     chance = Random(5)
     texts = [insulting(chance, 60) if at % 5 == 0 else prose(chance, 60) for at in range(150)] + [None, ""]
-    labels = [
-        (at, int(at % 5 == 0 and at < 150)) for at in range(152)
-    ] + [(0, 1), (1, None), (None, 1), (999, 1), (2, 7)]
+    labels = [(at, int(at % 5 == 0 and at < 150)) for at in range(152)]
+    labels += [(0, 1), (1, None), (None, 1), (999, 1), (2, 7)]
     model = train_toxicity_model(with_clashes(documents(spark, texts), "label"), frame(spark, LABELS, labels))
     late = f"{prose(chance, 5_000)} {insulting(chance, 50_000)}"
     rows = [*enumerate([None, "", prose(chance, 50_000), prose(chance, 9), late]), *[(5, insulting(chance, 40))] * 2]

@@ -92,6 +92,5 @@ def test_the_query_flags_the_sample_documents_that_hold_an_item(spark, data_root
         pq.read_table(data_root / f"sf0.01/{name}.parquet").to_pylist() for name in ("documents", "benchmark")
     )
     expected = {doc["doc_id"]: any(item["text"].upper() in doc["text"].upper() for item in items) for doc in docs}
-    assert dict(
-        benchmark_leaks(spark, str(data_root / "sf0.01")).select("doc_id", "contaminated").collect()
-    ) == expected
+    found = benchmark_leaks(spark, str(data_root / "sf0.01"))
+    assert dict(found.select("doc_id", "contaminated").collect()) == expected

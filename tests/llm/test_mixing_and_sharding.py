@@ -122,9 +122,8 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
 
 
 def test_few_and_no_documents(spark):
-    assert sorted(
-        row.slot for row in assign_shards(documents(spark, ["a", "b", "c" * 2_000_000]), 24).collect()
-    ) == [0, 0, 0]
+    placed = assign_shards(documents(spark, ["a", "b", "c" * 2_000_000]), 24)
+    assert [row.slot for row in placed.collect()] == [0, 0, 0]
     assert assign_shards(documents(spark, []), 24).isEmpty()
 
 

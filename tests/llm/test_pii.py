@@ -109,9 +109,8 @@ def test_empty_tables_give_a_model_that_keeps_to_certain_spans(spark):
 def test_boosted_trees_learn_an_interaction():
     rows = np.random.default_rng(0).integers(0, 10, (2_000, 4)).astype(float)
     labels = (rows[:, 0] > 6) ^ (rows[:, 2] > 3)
-    assert np.mean(
-        (fit_boosted_trees(rows[:1_500], labels[:1_500]).probabilities(rows[1_500:]) > 0.5) == labels[1_500:]
-    ) > 0.99
+    trees = fit_boosted_trees(rows[:1_500], labels[:1_500])
+    assert np.mean((trees.probabilities(rows[1_500:]) > 0.5) == labels[1_500:]) > 0.99
 
 
 def test_the_query_digests_the_certain_spans_of_every_sample_document(spark, data_root):
