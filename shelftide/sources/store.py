@@ -208,7 +208,9 @@ class Store:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         schema, by_month = rows.schema, table and table.dated_by and write.mode != "upsert"
         if by_month:
-            rows = rows.withColumn(MONTH, month_name(table.dated_by)).hint("rebalance", MONTH)
+            rows = rows.withColumn(MONTH, month_name(table.dated_by))
+            # A new batch has few months. Anything larger is gathered by month first, to avoid small files.
+            rows = rows.hint("rebalance", MONTH) if write.mode == "replace" or tier else rows
             rows = rows.sortWithinPartitions(MONTH, day_of(table.dated_by), *NATURAL_KEYS.get(write.table, table.key))
         folder = f"{write.table}/{self._state['version'] + 1:010d}-{uuid4().hex[:8]}"
         folder += f"-tier{tier}" if write.mode == "append" else ""
