@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.arrays import Ragged, buckets_of, folded_characters, single_gaps, window_hashes
 from shelftide.llm.frames import with_text_measures
-from shelftide.llm.training import labelled_sample, precision_threshold, uniform
+from shelftide.llm.training import labelled_sample, uniform
 
 UNDETERMINED = "und"
 SUBWORD_WIDTHS = (2, 3, 4)
 BUCKET_BITS = 18
 MAX_DIMENSIONS = 16
+# A text is in no known language if this share of its subwords was never seen.
+UNFAMILIAR = 0.9
 
 # Training sees spans of these many characters, so that short texts are learned and calibrated too.
 SHORTEST_SPAN, LONGEST_SPAN = 8, 400
 CALIBRATION_SHARE = 0.2
+# Calibration tries these shares of spans that are not in their document's language, such as quotations.
+LABEL_NOISE = np.geomspace(0.001, 0.5, 10)
 BATCH_SPANS = 32
 LEARNING_RATE = 1.0
 # One batch touches an embedding only now and then, but the output layer with every span.
@@ -39,7 +43,7 @@ class LanguageModel:
     """`embeddings` has a row per dimension and a column per bucket; `output` a column per language.
 
     Logits are multiplied by `sharpness` and by the number of subwords to the power `growth`, since
-    a longer text is more evidence. A prediction below `threshold` is rejected.
+    a longer text is more evidence.
     """
 
     languages: tuple[str, ...]
@@ -47,7 +51,6 @@ class LanguageModel:
     output: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
-    threshold: float = 0.5
 
     def embed(self, subwords: Sequence[Ragged]) -> tuple[np.ndarray, np.ndarray]:
         """The mean embedding of each text, and its number of subwords, at least 1."""
@@ -55,6 +58,12 @@ class LanguageModel:
         sums = [sum(Ragged(row.take(part.values), part.offsets).sums() for part in subwords) for row in self.embeddings]
         return np.transpose(sums) / counts[:, None], counts
 
+    def is_unfamiliar(self, subwords: Sequence[Ragged], counts: np.ndarray) -> np.ndarray:
+        """Whether a text's subwords miss the trained buckets about as often as random ones would."""
+        untrained = self.embeddings[0] == 0
+        misses = sum(Ragged(untrained[part.values].astype(np.int32), part.offsets).sums() for part in subwords)
+        return misses > UNFAMILIAR * untrained.mean() * counts
+
     def probabilities(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
         evidence = np.minimum(counts, LONGEST_SPAN * len(SUBWORD_WIDTHS)) ** self.growth
         logits = np.einsum("td,dl->tl", means, self.output) * (self.sharpness * evidence)[:, None]
@@ -67,7 +76,6 @@ def train_language_model(
     max_rows: int = 5_000,
     spans_per_row: int = 5,
     steps: int = 1_000,
-    precision: float = 0.99,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "lang",
@@ -75,8 +83,7 @@ def train_language_model(
     """Learn the languages from at most `max_rows` documents, drawn evenly across languages.
 
     Each gives `spans_per_row` spans from anywhere in its text; only these are collected. Four fifths
-    of the documents feed `steps` steps of stochastic gradient descent. The others calibrate the
-    probabilities and set the threshold at which accepted spans are right with the given `precision`.
+    of the documents feed `steps` steps of stochastic gradient descent. The others calibrate the probabilities.
     Rows with a null id or label, or without a letter, teach nothing. With no rows left, the model
     knows no language and rejects every text.
     """
@@ -96,26 +103,30 @@ def train_language_model(
     batches = random.choice(np.flatnonzero(~calibrates), (steps, BATCH_SPANS))
     for step, batch in enumerate(batches):
         _descend(model, texts[batch], targets[batch], LEARNING_RATE * (1 - step / steps))
-    return _calibrate(model, texts[calibrates], targets[calibrates], precision) if calibrates.any() else model
+    return _calibrate(model, texts[calibrates], targets[calibrates]) if calibrates.any() else model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.6, text_col: str = "text"
+) -> DataFrame:
     """Add the likeliest language `lang_pred`, its calibrated probability `score`, and `rejected`.
 
-    A text is rejected if its score is below the model's threshold, which happens to very short,
-    evenly mixed and unfamiliar texts. One that is null or has no letter is `und`, scores 0 and is
-    rejected. Of equally likely languages the first in code point order wins.
+    A text is rejected if its score is below `min_score`, which happens to very short and evenly mixed
+    texts. One in a script that training never saw scores 0, as does one that is null or has no letter,
+    whose language is `und`. Of equally likely languages the first in code point order wins.
 
     Long texts are read whole, repeated rows each get their result, and an empty table stays empty.
     Input columns named like the added ones are replaced; all others pass unchanged.
     """
 
     def identify(texts: pa.Array) -> dict:
-        probabilities = model.probabilities(*model.embed(_subwords(texts.to_pylist())))
+        subwords = _subwords(texts.to_pylist())
+        means, counts = model.embed(subwords)
+        probabilities = model.probabilities(means, counts)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         languages = np.where(has_letter, np.array(model.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
-        scores = probabilities.max(axis=1) * (languages != UNDETERMINED)
-        return {"lang_pred": languages.tolist(), "score": scores, "rejected": scores < model.threshold}
+        scores = probabilities.max(axis=1) * (has_letter & ~model.is_unfamiliar(subwords, counts))
+        return {"lang_pred": languages.tolist(), "score": scores, "rejected": (scores < min_score) | (scores == 0)}
 
     return with_text_measures(docs, text_col, identify, "lang_pred string, score double, rejected boolean")
 
@@ -159,14 +170,16 @@ def _descend(model: LanguageModel, texts: Sequence[str], targets: np.ndarray, ra
         np.subtract.at(row, buckets, move[owners])
 
 
-def _calibrate(model: LanguageModel, texts: Sequence[str], targets: np.ndarray, precision: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, texts: Sequence[str], targets: np.ndarray) -> LanguageModel:
+    """Scale the logits so that the labels are likeliest, given that some share of them is random.
+
+    Without that allowance, wrong labels would make the model doubt, and reject, clear texts.
+    """
     embedded = model.embed(_subwords(texts))
 
     def loss(candidate: LanguageModel) -> float:
-        return -np.log(candidate.probabilities(*embedded)[np.arange(len(targets)), targets] + 1e-3).sum()
+        likelihoods = candidate.probabilities(*embedded)[np.arange(len(targets)), targets, None]
+        return -np.log((1 - LABEL_NOISE) * likelihoods + LABEL_NOISE / len(model.languages)).sum(axis=0).max()
 
     settings = product(np.geomspace(0.05, 5, 21), np.linspace(0, 0.75, 7))
-    model = min((replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in settings), key=loss)
-    probabilities = model.probabilities(*embedded)
-    right = probabilities.argmax(axis=1) == targets
-    return replace(model, threshold=precision_threshold(probabilities.max(axis=1), right, precision))
+    return min((replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in settings), key=loss)

@@ -69,6 +69,15 @@ def test_languages_are_told_apart_and_doubtful_texts_rejected(spark):
     assert clashes_survive(found)
 
 
+def test_foreign_passages_and_wrong_labels_do_not_make_the_model_reject_clear_texts(spark):
+    chance, languages = Random(7), [*ALPHABETS] * 100
+    texts = [f"{prose(chance, 20, ALPHABETS['aa'])} {prose(chance, 80, ALPHABETS[lang])}" for lang in languages]
+    labels = [chance.choice(languages) if at % 10 == 0 else lang for at, lang in enumerate(languages)]
+    docs = documents(spark, zip(range(300), texts, labels))
+    found = identify_languages(docs, train_language_model(docs, steps=400)).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.rejected) for row in found] == [(lang, False) for lang in languages]
+
+
 def test_a_model_without_examples_rejects_everything(spark):
     model = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, ["abc"]), model).first()[-3:] == ("und", 0, True)
