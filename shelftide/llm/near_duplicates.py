@@ -25,6 +25,7 @@ from shelftide.operators.graphs import connected_components
 from shelftide.operators.rows import first_per_key
 from shelftide.sources.scratch import materialize
 
+TILE_WORDS = 600_000
 # What a text weighs in a tile besides its words, so that the number of texts is bounded too.
 TEXT_OVERHEAD = 1_000
 
@@ -32,7 +33,7 @@ TEXT_OVERHEAD = 1_000
 def find_near_duplicates(
     docs: DataFrame,
     method: OrderMinHash = OrderMinHash(),
-    tile_words: int = 600_000,
+    tile_words: int = TILE_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -45,8 +46,29 @@ def find_near_duplicates(
     Long texts are read whole, and an empty table stays empty.
     Input columns named like the added ones are replaced; all others pass unchanged.
     """
-    key = document_key(id_col, text_col)
-    rows = docs.select(key.alias("key"), text_of(text_col).alias("text"))
+    texts, classes = _classify(docs, method, tile_words, id_col, text_col)
+    results = texts.join(classes, "component").selectExpr("fingerprint AS key", "head AS class_id", "class_size")
+    own, head = unused_name(docs, "document"), F.col("class_id")
+    docs = docs.withColumn(own, document_key(id_col, text_col))
+    judged = attach(docs, F.col(own)["fingerprint"], materialize(results))
+    return judged.withColumns({"class_id": head["id"], "is_duplicate": head != F.col(own)}).drop(own)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each class of `find_near_duplicates`, with its columns unchanged, also if it was repeated."""
+    _, classes = _classify(docs, method, TILE_WORDS, id_col, text_col)
+    own = unused_name(docs, "document")
+    docs = docs.withColumn(own, document_key(id_col, text_col))
+    return docs.join(classes.select("head").toDF(own), own, "left_semi").dropDuplicates([own]).drop(own)
+
+
+def _classify(
+    docs: DataFrame, method: OrderMinHash, tile_words: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """The `component` of each distinct text, and each component's size and `head`, its first document's key."""
+    rows = docs.select(document_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
 
     def sketch(texts: pa.Array) -> dict:
         return {"sketches": method.sketch(_words(texts)).to_arrow()}
@@ -65,21 +87,8 @@ def find_near_duplicates(
     components = materialize(connected_components(links).select("node", "component"))
     texts = texts.drop("sketches").join(components, "node", "left")
     texts = materialize(texts.withColumn("component", F.coalesce("component", "node")))
-    classes = texts.groupBy("component").agg(F.min("first")["key"].alias("class_id"), F.sum("rows").alias("class_size"))
-    results = texts.join(materialize(classes), "component").selectExpr("fingerprint AS key", "class_id", "class_size")
-    own, head = unused_name(docs, "document"), F.col("class_id")
-    judged = attach(docs.withColumn(own, key), F.col(own)["fingerprint"], materialize(results))
-    return judged.withColumns({"class_id": head["id"], "is_duplicate": head != F.col(own)}).drop(own)
-
-
-def drop_near_duplicates(
-    docs: DataFrame, method: OrderMinHash = OrderMinHash(), id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row of each class of `find_near_duplicates`, with its columns unchanged, also if it was repeated."""
-    name, key = unused_name(docs, "key"), document_key(id_col, text_col)
-    classes = find_near_duplicates(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), method)
-    heads = materialize(classes.where(~F.col("is_duplicate")).select(document_key("doc_id", "text").alias(name)))
-    return docs.withColumn(name, key).join(heads, name, "left_semi").dropDuplicates([name]).drop(name)
+    classes = texts.groupBy("component").agg(F.min("first")["key"].alias("head"), F.sum("rows").alias("class_size"))
+    return texts, materialize(classes)
 
 
 def _words(texts: pa.Array) -> Ragged:
