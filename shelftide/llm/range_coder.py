@@ -47,25 +47,25 @@ class ContextMixer:
     def predict(self) -> None:
         """Look up the contexts; call this once before each position."""
         vote_bits = MAX_VOTES.bit_length()
-        self._entries = [table.take(context) for table, context in zip(self._tables, self._contexts)]
+        self._entries = [_at(table, context) for table, context in zip(self._tables, self._contexts)]
         first, second = self._guesses = [entry >> vote_bits for entry in self._entries]
         self._votes = [entry & MAX_VOTES for entry in self._entries]
         self._state = ((self._votes[0] << vote_bits | self._votes[1]) << 1 | (first == second)).astype(np.int64)
-        self._base, *self._lumps = (weights.take(self._state) for weights in self._weights)
+        self._base, *self._lumps = (_at(weights, self._state) for weights in self._weights)
 
     def find(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points."""
         first, second = self._guesses
-        first_starts = self._base * self._starts.take(first) + self._lumps[1] * (second < first)
-        second_starts = self._base * self._starts.take(second) + self._lumps[0] * (first <= second)
-        passed = np.minimum(np.maximum(points - first_starts, 0), self._lumps[0])
-        passed += np.minimum(np.maximum(points - second_starts, 0), self._lumps[1])
-        return self._symbol_at.take((points - passed).astype(np.uint32) // self._base.astype(np.uint32))
+        first_starts = self._base * _at(self._starts, first) + self._lumps[1] * (second < first)
+        second_starts = self._base * _at(self._starts, second) + self._lumps[0] * (first <= second)
+        passed = np.minimum(np.maximum(points, first_starts) - first_starts, self._lumps[0])
+        passed += np.minimum(np.maximum(points, second_starts) - second_starts, self._lumps[1])
+        return _at(self._symbol_at, (points - passed).astype(np.uint32) // self._base.astype(np.uint32))
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each symbol's interval. The model then learns the symbols."""
         places = symbols.astype(np.int64)
-        start, width = self._base * self._starts.take(places), self._base * self._widths.take(places)
+        start, width = self._base * _at(self._starts, places), self._base * _at(self._widths, places)
         outcome = self._state
         for order, (guess, votes, entry) in enumerate(zip(self._guesses, self._votes, self._entries)):
             right = guess == symbols
@@ -111,8 +111,8 @@ def encode(symbols: np.ndarray, alphabet: int) -> bytes:
     words, heads = np.zeros((steps + 2, lanes), np.uint64), np.arange(lanes)
 
     def emit(full: np.ndarray) -> None:
-        places, bits = heads.take(full), low.take(full)
-        words.put(places, bits >> WORD_BITS | carry.take(full) * WORD)
+        places, bits = _at(heads, full), _at(low, full)
+        words.reshape(-1)[places] = bits >> WORD_BITS | _at(carry, full) * WORD
         heads[full], low[full], carry[full] = places + lanes, bits << WORD_BITS, False
         span[full] <<= WORD_BITS
 
@@ -153,8 +153,8 @@ def decode(data: bytes, count: int, alphabet: int) -> np.ndarray:
         above_low -= start * span
         span *= width
         spent = np.flatnonzero(span < WORD)
-        places = heads.take(spent)
-        heads[spent], above_low[spent] = places + lanes, above_low.take(spent) << WORD_BITS | words.take(places)
+        places = _at(heads, spent)
+        heads[spent], above_low[spent] = places + lanes, _at(above_low, spent) << WORD_BITS | _at(words, places)
         span[spent] <<= WORD_BITS
     return symbols.T.reshape(-1)[:count]
 
@@ -163,3 +163,8 @@ def _layout(count: int) -> tuple[int, int]:
     """The number of lanes, and the symbols in each."""
     lanes = min(max(count // MIN_LANE_LENGTH, 1), MAX_LANES)
     return lanes, -(-count // lanes)
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places that are known to be in range; this mode is twice as fast as the checked one."""
+    return values.take(places, mode="wrap")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.llm.arrays import Ragged, offsets_of, row_slices
-from shelftide.llm.frames import broadcast_by_value, sum_of_earlier, text_of
+from shelftide.llm.frames import broadcast_by_value, decodable_text_of, sum_of_earlier
 from shelftide.llm.range_coder import decode, encode
 from shelftide.llm.tokenizing import TextEncoder
 from shelftide.sources.scratch import materialize
@@ -49,7 +49,7 @@ def write_token_files(
     path: str,
     encoder: TextEncoder,
     end_id: int,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 5 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> None:
@@ -57,7 +57,7 @@ def write_token_files(
 
     A block takes about `block_bytes` of text, or one longer document. A null or empty text gives
     only the end id. Null ids come first; rows with equal ids are all written, in the order of a
-    hash of their texts. An empty table gives a folder without blocks.
+    hash of their texts. Other columns are ignored. An empty table gives a folder without blocks.
     """
     # A vocabulary file is a few megabytes. As a broadcast, the encoder lasts from task to task.
     shared_encoder = broadcast_by_value(docs.sparkSession, encoder)
@@ -71,7 +71,7 @@ def write_token_files(
             yield pa.record_batch({"offset": [offset], "n_ids": [len(ended.values)], "block": [block]})
             offset += len(ended.values)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), decodable_text_of(text_col).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     parts = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = parts.mapInArrow(write_part, BLOCK_COLUMNS.removeprefix("part int, "))

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelftide.llm.arrays import Ragged, offsets_of, slices
+from shelftide.llm.arrays import Ragged
 
 MAX_REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 256
-# Separates words that are encoded in one call. It holds white space, so no word can hold it.
-WORD_BREAK = "\n"
+WORDS_PER_CALL = 64
+WORD_MARK, END_OF_WORD = "~", -1
 FINAL_PUNCTUATION = r"([A-Za-z])([.,;:!?]+)$"
 
 
@@ -34,13 +32,12 @@ class TextEncoder:
         return tokenizer
 
     def encode(self, texts: pa.Array) -> Ragged:
-        parts = [self._encode_each(part.to_pylist()).to_arrow() for part in slices(texts)]
-        return Ragged.from_arrow(pa.chunked_array(parts, pa.list_(pa.int32())))
+        rows = [np.array(self._ids_of(text or ""), np.int32) for text in texts.to_pylist()]
+        return Ragged.from_arrow(pa.array(rows, pa.list_(pa.int32())))
 
-    def _encode_each(self, texts: list[str]) -> Ragged:
+    def _ids_of(self, text: str) -> list[int]:
         # One text per call keeps the library from starting threads of its own inside a task.
-        ids = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([len(row) for row in ids]))
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class WordEncoder(TextEncoder):
@@ -75,17 +72,23 @@ class WordEncoder(TextEncoder):
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
-    @cached_property
-    def _break_id(self) -> int:
-        self.tokenizer.add_special_tokens([WORD_BREAK])
-        return self.tokenizer.token_to_id(WORD_BREAK)
-
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        break_id = self._break_id
-        calls = range(0, len(words), WORDS_PER_CALL)
-        ids = self._encode_each([WORD_BREAK.join([*words[at : at + WORDS_PER_CALL], ""]) for at in calls]).values
-        breaks = np.flatnonzero(ids == break_id)
-        return Ragged(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(breaks)))).to_arrow()
+        calls = [words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL)]
+        ids = np.concatenate([self._ids_with_ends(call) for call in calls or [[]]])
+        ends = np.flatnonzero(ids == END_OF_WORD)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_arrow()
+
+    def _ids_with_ends(self, words: list[str]) -> np.ndarray:
+        """Encode words in one call, with a mark after each. If a word also gives the mark's id, go one by one."""
+        ids = np.array(self._ids_of(f" {WORD_MARK} ".join([*words, ""])), np.int32)
+        if len(self._mark_ids) == 1 and np.count_nonzero(marks := ids == self._mark_ids[0]) == len(words):
+            ids[marks] = END_OF_WORD
+            return ids
+        return np.array([token for word in words for token in (*self._ids_of(word), END_OF_WORD)], np.int32)
+
+    @cached_property
+    def _mark_ids(self) -> list[int]:
+        return self._ids_of(WORD_MARK)
 
 
 def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> Ragged:

@@ -61,7 +61,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 500)
     chance, encoder = Random(8), WordEncoder(definition())
     pieces = [
-        *"aeZİΣé\u0301.,!?'19 \n\t\r\x0b\x1c\x85\xa0\u2003\x00😀中", "'s", "'LL", "the ", "<|endoftext|>", "<|ENDOFTEXT|>"
+        *"~aeZİΣé\u0301.,!?'19 \n\t\r\x0b\x1c\x85\xa0\u2003\x00😀中", "'s", "'LL", "the ", "<|endoftext|>", "<|ENDOFTEXT|>"
     ]
     for _ in range(4):
         texts = [None, "", " ", *("".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(400))]
