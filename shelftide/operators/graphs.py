@@ -21,7 +21,14 @@ def star_edges(members: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges `a`, `b`, with its `component` (the lowest node) and that one's `size`.
+    """Each `node` of the edges `a`, `b`, with its `component` (the lowest node) and that one's `size`."""
+    labels = component_labels(edges)
+    groups = materialize(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
+    return labels.join(groups, "label").drop("label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` of the edges `a`, `b`, with a `label`: some node of its component, the same for all of them.
 
     The first pass folds stars into their `a` ends. The others use randomised contraction (Bögeholz,
     Brand and Todor, 2020): each node merges into the neighbour with the lowest hash. Every pass
@@ -40,8 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = materialize(
             merge.join(later, "label", "left").select("node", F.coalesce("_final", "label").alias("label"))
         )
-    groups = materialize(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
-    return labels.join(groups, "label").drop("label")
+    return labels
 
 
 def _choose_representatives(edges: DataFrame, pass_number: int) -> DataFrame:
