@@ -87,7 +87,7 @@ def rolling_price_averages(prices: DataFrame, lengths: Sequence[int] = ROLLING_L
     They count rows, which are days only for a series that is polled daily. Each is the difference
     of two exact running sums, so a long average costs no more than a short one.
     """
-    return _with_averages(prices, lengths)
+    return _with_averages(prices.select(*POINT), lengths)
 
 
 def _with_averages(prices: DataFrame, lengths: Sequence[int], **measures: Measure) -> DataFrame:
@@ -100,13 +100,13 @@ def _with_averages(prices: DataFrame, lengths: Sequence[int], **measures: Measur
             summed = summed.withColumn(f"rolling_{length}d_avg", spent / (F.least("_count", F.lit(length)) * 100))
         return summed.drop("_cents", "_count")
 
-    return in_time_order(prices.select(*POINT), lookback=max(lengths) - 1).with_frames(averages, **measures)
+    return in_time_order(prices, lookback=max(lengths) - 1).with_frames(averages, **measures)
 
 
-def prices_in_context(prices: DataFrame) -> DataFrame:
-    """The columns of `price_changes`, `next_price` and `rolling_price_averages`, from a single shuffle."""
+def prices_in_context(prices: DataFrame, **measures: Measure) -> DataFrame:
+    """Add the columns of `price_changes`, `next_price`, `rolling_price_averages` and any measures in one shuffle."""
     neighbours = dict(previous_price=previous("price"), next_price=following("price"))
-    return _with_difference(_with_averages(prices, ROLLING_LENGTHS, **neighbours))
+    return _with_difference(_with_averages(prices, ROLLING_LENGTHS, **neighbours, **measures))
 
 
 def daily_price_timeline(prices: DataFrame, as_of: date, days_back: int = 30) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.ordered import with_position
-from shelftide.operators.series import newest
+from shelftide.operators.series import dated, newest, newest_values
+from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
 
 # The picker entry that switches a filter off.
@@ -109,7 +110,9 @@ def product_price_series(products: DataFrame, prices: DataFrame, competitors: Da
 
 def latest_prices(prices: DataFrame) -> DataFrame:
     """The newest dated observation of each product at each competitor."""
-    return newest(prices, "price", "currency", "in_stock", "scraped_at")
+    # Picking a text needs a sort. With the currency as a key first, only a few rows per series are sorted.
+    per_currency = dated(prices).groupBy(*SERIES, "currency").agg(*newest_values("price", "in_stock", "scraped_at"))
+    return newest(per_currency, "price", "currency", "in_stock", "scraped_at")
 
 
 def product_summary(products: DataFrame, categories: DataFrame, prices: DataFrame) -> DataFrame:

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_product
 from shelftide.functions.dates import SECONDS_PER_HOUR, seconds_between
-from shelftide.operators.ordered import following, previous, sum_before, total
+from shelftide.operators.ordered import Measure, following, previous, sum_before, total
 from shelftide.operators.series import TIME_ORDER, dated, in_time_order, with_previous
 from shelftide.schemas import SERIES
 
 
 def out_of_stock_streaks(prices: DataFrame) -> DataFrame:
     """Each unbroken run of out-of-stock observations. It ends at the last one, not at the restock."""
-    is_out = F.col("in_stock").eqNullSafe(False)
-    # The rows of one streak have in common the last row before them that was not out of stock.
-    marked = in_time_order(prices).annotate(after=previous(F.when(~is_out, F.col("id"))))
-    streaks = marked.where(is_out).groupBy(*SERIES, "after")
+    return marked_streaks(in_time_order(prices).annotate(streak=streak_mark()))
+
+
+def streak_mark() -> Measure:
+    """What the rows of one streak have in common: the last row before them that was not out of stock."""
+    return previous(F.when(~F.col("in_stock").eqNullSafe(False), F.col("id")))
+
+
+def marked_streaks(marked: DataFrame) -> DataFrame:
+    """`out_of_stock_streaks` of observations that have their `streak_mark` as the column `streak`."""
+    streaks = marked.where(~F.col("in_stock")).groupBy(*SERIES, "streak")
     return streaks.agg(
         F.min_by("id", F.struct(*TIME_ORDER)).alias("first_id"),
         F.min("scraped_at").alias("status_started_at"),

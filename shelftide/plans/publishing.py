@@ -29,9 +29,9 @@ def _publish(output: Store, builders: Mapping[str, Callable[[], DataFrame]]) ->
 
 def _price_reports(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     prices, products, categories = map(tables.read, ["price_history", "products", "categories"])
-    # Six reports derive from these two, which saves four shuffles of the history.
-    shared = [history.prices_in_context(prices), aggregates.daily_avg_price(prices)]
-    points, daily = concurrently(tables.spark, materialize, shared)
+    # Seven reports derive from these two, so the series are cut and put in order only once.
+    in_context = history.prices_in_context(prices.select(*history.POINT, "in_stock"), streak=spells.streak_mark())
+    points, daily = concurrently(tables.spark, materialize, [in_context, aggregates.daily_avg_price(prices)])
     return {
         "price_changes": lambda: points.select(*history.POINT, "previous_price", "price_diff"),
         "next_price": lambda: points.select(*history.POINT, "next_price"),
@@ -39,7 +39,7 @@ def _price_reports(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFr
         "top_price_drops": lambda: history.top_price_drops(points),
         "price_quartiles": lambda: history.price_quartiles(prices, products),
         "rolling_price_averages": lambda: points.select(*history.POINT, "rolling_7d_avg", "rolling_30d_avg"),
-        "out_of_stock_streaks": lambda: spells.out_of_stock_streaks(prices),
+        "out_of_stock_streaks": lambda: spells.marked_streaks(points),
         "daily_avg_price": lambda: daily,
         "weekly_avg_price": lambda: aggregates.weekly_avg_price(daily),
         "price_gap": lambda: aggregates.price_gap(prices),

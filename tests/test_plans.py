@@ -1,24 +1,26 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelftide.analytics import history, market, monitoring
+from shelftide.analytics import history, market, monitoring, spells
 from shelftide.analytics.lookups import with_product
 from shelftide.analytics.monitoring import price_outliers
 from shelftide.operators import integrity
 from shelftide.operators.deletes import with_removal_cause
-from shelftide.operators.ordered import SEGMENT_ROWS_SETTING
+from shelftide.operators.ordered import SEGMENT_ROWS_SETTING, OrderedGroups
 from shelftide.operators.series import history_around
 from shelftide.operators.tiles import tiled_join
+from shelftide.plans import publishing
 from shelftide.queries import all_queries
 from shelftide.queries.inputs import read_tables
 from shelftide.schemas import SERIES
 from shelftide.sources.scratch import materialize
 from shelftide.sources.tables import DataFolder
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 # Makes the sample tables count as too large to broadcast, and their busiest product as skewed.
 AS_IF_HUGE = {
@@ -52,6 +54,20 @@ def test_summaries_aggregate_before_they_shuffle(plan, name):
     assert steps.index("partial_") < steps.index("hashpartitioning")
 
 
+def test_latest_prices_shrink_the_history_before_any_sort(plan):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan("latest_prices"), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
+
+
+def test_published_reports_put_the_series_in_order_once(spark, awkward, tiny_segments, monkeypatch):
+    groupings, find_cuts = [], OrderedGroups._find_cuts
+    with monkeypatch.context() as patch:
+        patch.setattr(OrderedGroups, "_find_cuts", lambda own, rows: groupings.append(own._keys) or find_cuts(own, rows))
+        streaks = publishing._price_reports(awkward, date(2024, 3, 31))["out_of_stock_streaks"]()
+    assert groupings == [list(SERIES)]
+    assert_same_rows(rows_of(streaks), rows_of(spells.out_of_stock_streaks(awkward.read("price_history"))))
+
+
 @pytest.mark.parametrize("name", ["rich_feed_records", "product_typed_attributes", "attribute_rich_products"])
 def test_json_is_parsed_once_and_without_python(plan, name):
     steps = plan(name)
