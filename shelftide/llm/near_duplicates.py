@@ -9,6 +9,7 @@ bucket is capped, yet its pairs are never listed:
    leave. This empties the buckets that a common passage fills.
 4. What is left of a bucket is compared across families, in tiles of bounded size. A tile returns only
    the links that join something new.
+5. Components are sought among the families, of which few have any link, and not among the texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from shelftide.llm.arrays import Ragged, hashed_words, row_slices
 from shelftide.llm.frames import attach, document_key, text_of, unused_name, with_text_measures
 from shelftide.llm.order_minhash import OrderMinHash, common_counts, label_occurrences
-from shelftide.operators.graphs import connected_components
+from shelftide.operators.graphs import component_labels
 from shelftide.operators.rows import first_per_key
 from shelftide.sources.scratch import materialize
 
@@ -46,8 +47,9 @@ def find_near_duplicates(
     Long texts are read whole, and an empty table stays empty.
     Input columns named like the added ones are replaced; all others pass unchanged.
     """
-    texts, classes = _classify(docs, method, tile_words, id_col, text_col)
-    results = texts.join(classes, "component").selectExpr("fingerprint AS key", "head AS class_id", "class_size")
+    texts = materialize(_distinct_texts(docs, method, tile_words, id_col, text_col))
+    results = texts.join(_classes(texts), "component")
+    results = results.selectExpr("first.key.fingerprint AS key", "head AS class_id", "class_size")
     own, head = unused_name(docs, "document"), F.col("class_id")
     docs = docs.withColumn(own, document_key(id_col, text_col))
     judged = attach(docs, F.col(own)["fingerprint"], materialize(results))
@@ -58,16 +60,14 @@ def drop_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row of each class of `find_near_duplicates`, with its columns unchanged, also if it was repeated."""
-    _, classes = _classify(docs, method, TILE_WORDS, id_col, text_col)
+    classes = _classes(_distinct_texts(docs, method, TILE_WORDS, id_col, text_col))
     own = unused_name(docs, "document")
     docs = docs.withColumn(own, document_key(id_col, text_col))
     return docs.join(classes.select("head").toDF(own), own, "left_semi").dropDuplicates([own]).drop(own)
 
 
-def _classify(
-    docs: DataFrame, method: OrderMinHash, tile_words: int, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """The `component` of each distinct text, and each component's size and `head`, its first document's key."""
+def _distinct_texts(docs: DataFrame, method: OrderMinHash, tile_words: int, id_col: str, text_col: str) -> DataFrame:
+    """Each distinct text's `first` document, its number of `rows` and its `component`."""
     rows = docs.select(document_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
 
     def sketch(texts: pa.Array) -> dict:
@@ -77,18 +77,22 @@ def _classify(
     texts = with_text_measures(rows, "text", sketch, "sketches array<bigint>").groupBy("key.fingerprint")
     texts = texts.agg(F.min(first).alias("first"), F.count("*").alias("rows"), F.first("sketches").alias("sketches"))
     # The numbers are arbitrary but fixed once written, and no result depends on their order.
-    texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+    texts = materialize(texts.drop("fingerprint").withColumn("node", F.monotonically_increasing_id()))
 
     members = _shared_buckets(texts)
     words = _words_of_members(rows, texts, members)
-    links = _link_to_centres(members, words, method)
-    links = links.unionByName(_remaining_links(members, _with_families(words, links), method, tile_words))
+    families = _families(_link_to_centres(members, words, method))
+    links = _remaining_links(members, _with_family(words, families), method, tile_words)
 
-    components = materialize(connected_components(links).select("node", "component"))
-    texts = texts.drop("sketches").join(components, "node", "left")
-    texts = materialize(texts.withColumn("component", F.coalesce("component", "node")))
-    classes = texts.groupBy("component").agg(F.min("first")["key"].alias("head"), F.sum("rows").alias("class_size"))
-    return texts, materialize(classes)
+    labels = component_labels(links.unionByName(_chained_families(families))).withColumnRenamed("node", "family")
+    labelled = _with_family(texts, families).join(labels, "family", "left")
+    return labelled.select("first", "rows", F.coalesce("label", "family").alias("component"))
+
+
+def _classes(texts: DataFrame) -> DataFrame:
+    """Each component's size and `head`, the key of its first document."""
+    totals = [F.min("first")["key"].alias("head"), F.sum("rows").alias("class_size")]
+    return materialize(texts.groupBy("component").agg(*totals))
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -136,11 +140,22 @@ def _link_to_centres(members: DataFrame, words: DataFrame, method: OrderMinHash)
     return materialize(verified.selectExpr("a", "node AS b"))
 
 
-def _with_families(words: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `family`: the text reached by up to two links towards the centre. A family lies within one class."""
+def _families(links: DataFrame) -> DataFrame:
+    """Each linked `node`, its `centre`, and its `family`: the text that up to two links lead to, in its class."""
     upward = links.join(links.selectExpr("b AS a", "a AS above"), "a", "left")
-    upward = materialize(upward.select(F.col("b").alias("node"), F.coalesce("above", "a").alias("family")))
-    return words.join(upward, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    return materialize(upward.selectExpr("b AS node", "a AS centre", "coalesce(above, a) AS family"))
+
+
+def _with_family(nodes: DataFrame, families: DataFrame) -> DataFrame:
+    """Add `family`. A text without a link to a centre heads its own."""
+    joined = nodes.join(families.drop("centre"), "node", "left")
+    return joined.withColumn("family", F.coalesce("family", "node"))
+
+
+def _chained_families(families: DataFrame) -> DataFrame:
+    """Links between the families of a text and its centre, which differ along chains of more than two links."""
+    above = families.selectExpr("node AS centre", "family AS a")
+    return families.join(above, "centre").where(F.col("a") != F.col("family")).selectExpr("a", "family AS b")
 
 
 def _remaining_links(members: DataFrame, words: DataFrame, method: OrderMinHash, tile_words: int) -> DataFrame:

@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelftide.llm import near_duplicates
 from shelftide.llm.arrays import hashed_words
 from shelftide.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from shelftide.llm.order_minhash import OrderMinHash, within_distance
 from tests.brute_force.graphs import components
-from tests.llm.corpus import clashes_survive, documents, prose, with_clashes, words
+from tests.llm.corpus import clashes_survive, documents, frame, prose, with_clashes, words
 from tests.support import rows_of
 
 
@@ -82,6 +83,15 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_words):
         )
 
 
+def test_families_stay_connected_along_long_chains_of_centres(spark):
+    chance = Random(15)
+    links = [(node - chance.randint(1, min(node % 40, 3)), node) for node in range(120) if node % 40]
+    families = near_duplicates._families(frame(spark, "a bigint, b bigint", links))
+    family = dict(near_duplicates._with_family(spark.range(120).toDF("node"), families).collect())
+    joined = components([tuple(row) for row in near_duplicates._chained_families(families).collect()])
+    assert [min(joined[family[node]]) for node in range(120)] == [node // 40 * 40 for node in range(120)]
+
+
 def test_odd_rows_get_classes_and_one_row_of_each_stays(spark):
     chance = Random(14)
     long = words(chance, 30_000)
