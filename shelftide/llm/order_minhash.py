@@ -59,9 +59,18 @@ class OrderMinHash:
         """Whether two sequences of shingles reach the similarity."""
         longer, shorter = sorted((first, second), key=len, reverse=True)
         limit = int(self.allowed_edits(len(longer)))
+        longer, shorter = _without_common_ends(longer, shorter)
         if len(longer) - len(shorter) > limit or np.isin(longer, shorter, invert=True).sum() > limit:
             return False
-        return within_distance(longer.tolist(), shorter.tolist(), limit)
+        return within_distance(longer.tolist(), shorter.tolist(), min(limit, len(longer)))
+
+
+def _without_common_ends(longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out the equal start and end, which align at no cost and so do not change the edit distance."""
+    for _ in ("start", "end"):
+        equal = np.append(longer[: len(shorter)] == shorter, False).argmin()
+        longer, shorter = longer[equal:][::-1], shorter[equal:][::-1]
+    return longer, shorter
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
