@@ -60,11 +60,11 @@ def test_latest_prices_shrink_the_history_before_any_sort(plan):
 
 
 def test_published_reports_put_the_series_in_order_once(spark, awkward, tiny_segments, monkeypatch):
-    groupings, find_cuts = [], OrderedGroups._find_cuts
+    keys, find_cuts = [], OrderedGroups._find_cuts
     with monkeypatch.context() as patch:
-        patch.setattr(OrderedGroups, "_find_cuts", lambda own, rows: groupings.append(own._keys) or find_cuts(own, rows))
+        patch.setattr(OrderedGroups, "_find_cuts", lambda own, rows: keys.append(own._keys) or find_cuts(own, rows))
         streaks = publishing._price_reports(awkward, date(2024, 3, 31))["out_of_stock_streaks"]()
-    assert groupings == [list(SERIES)]
+    assert keys == [list(SERIES)]
     assert_same_rows(rows_of(streaks), rows_of(spells.out_of_stock_streaks(awkward.read("price_history"))))
 
 
