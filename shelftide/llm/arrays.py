@@ -79,6 +79,27 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (part["text"] for part in row_slices(pa.record_batch({"text": texts.fill_null("")}), "text"))
 
 
+def utf8_bytes(texts: pa.Array) -> Ragged:
+    """The bytes of texts without nulls, where Arrow holds them."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1] if len(texts) else offsets_of([])
+    return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
+def strings_of(data: Ragged) -> pa.Array:
+    """The inverse of `utf8_bytes`."""
+    buffers = [None, pa.py_buffer(data.offsets.astype(np.int32)), pa.py_buffer(data.values)]
+    return pa.Array.from_buffers(pa.string(), len(data.offsets) - 1, buffers)
+
+
+def split_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All runs of anything but ASCII white space, and where those of each text start."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return words.flatten(), offsets_of(np.asarray(pc.list_value_length(words).fill_null(0)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers."""
     values = values.astype(np.uint64) + np.uint64(GOLDEN)

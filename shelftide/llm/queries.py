@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators over a data folder, with the team's standing parameters.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url), `labels`
-(doc_id, toxic) and `benchmark` (item_id, text). Each query reports on every row of its table.
+(doc_id, quality, toxic) and `benchmark` (item_id, text). Each query reports on every row of its table.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.llm.decontamination import find_leaks
+from shelftide.llm.filter_audit import audit_filter_orders, count_failure_masks, with_text_profile
 from shelftide.llm.frames import text_of, word_count
 from shelftide.llm.language import identify_languages, train_language_model
+from shelftide.llm.lexical_search import search_documents
 from shelftide.llm.mixing import cycling_weights, plan_mix
 from shelftide.llm.near_duplicates import find_near_duplicates
 from shelftide.llm.pii import redact_pii, train_pii_model
@@ -22,6 +24,7 @@ from shelftide.llm.pii_candidates import CERTAIN
 from shelftide.llm.pii_surrogates import plant_surrogates
 from shelftide.llm.quality import MEASURES, apply_quality_rules
 from shelftide.llm.sharding import assign_shards
+from shelftide.llm.token_counts import count_tokens
 from shelftide.llm.token_files import read_token_files, write_token_files
 from shelftide.llm.tokenizing import WordEncoder
 from shelftide.llm.toxicity import score_toxicity, train_toxicity_model
@@ -39,6 +42,15 @@ URL_RULES = [
 VOCABULARY, END_ID = "word_bpe_49k.json", 1
 WEIGHT_PATTERN, BUDGET_RATIO, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 SHARDS = 24
+COUNTING_VOCABULARY, TOKEN_LIMIT = "byte_bpe_50k.json", 512
+# When a document fails each of the audited filters. The filter named last, E, removes exact duplicates.
+FILTER_RULES = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_code_points",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+FILTER_NAMES = (*FILTER_RULES, "E")
 
 # `url_verdicts` as plain DuckDB SQL, which tries every rule on every page.
 URL_VERDICTS_SQL = f"""
@@ -56,6 +68,68 @@ LEFT JOIN rules ON ends_with('.' || page.host, '.' || rules.host) AND starts_wit
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC) = 1
 """
 
+# `benchmark_matches` as plain DuckDB SQL, which scores every document that shares a term with an item.
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id AS id, true AS is_document, text FROM documents UNION ALL SELECT item_id, false, text FROM benchmark
+), uses AS (
+    SELECT id, is_document,
+           unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM uses WHERE is_document GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS factor FROM postings GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings GROUP BY term
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * factor)))::BIGINT AS score
+    FROM uses JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    WHERE NOT is_document GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+# `filter_interactions` as plain DuckDB SQL, which walks through every order.
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, letter, strpos(filter_order, letter)::INTEGER AS step
+    FROM orders JOIN letters ON length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), failures AS (
+    SELECT doc_id, part,
+           concat(if(len(words) < 200, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts
+), walks AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM failures LEFT JOIN labels USING (doc_id), steps
+), counts AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT fails AND NOT gone) AS kept,
+           count(*) FILTER (fails AND NOT gone) AS removed,
+           count(*) FILTER (fails AND gone) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+           count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost
+    FROM walks GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley FROM counts
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -108,7 +182,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back."""
-    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY).read_text(encoding="utf-8")
+    definition = _read_tokenizer(VOCABULARY, tokenizer_dir)
     path = f"{scratch_folder(spark, 'tokens')}/files"
     write_token_files(read_corpus_table(spark, data_dir), path, WordEncoder(definition), END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -157,5 +231,28 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "class_size", "is_duplicate")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each item of the benchmark best, by BM25."""
+    return search_documents(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove per language in each of their orders, and how many good and toxic texts with it."""
+    docs = with_text_profile(read_corpus_table(spark, data_dir))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filter_orders(count_failure_masks(docs, [*map(F.expr, FILTER_RULES.values())], marks), FILTER_NAMES)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds the model's context."""
+    counted = count_tokens(read_corpus_table(spark, data_dir), _read_tokenizer(COUNTING_VOCABULARY, tokenizer_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def _read_tokenizer(name: str, folder: str | None) -> str:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,15 @@ def documents(spark: SparkSession, rows: Iterable[tuple | str | None]) -> DataFr
     return frame(spark, DOCUMENTS, [row if isinstance(row, tuple) else (at, row) for at, row in enumerate(rows)])
 
 
+def run_corpus_sql(folder: Path, statement: str) -> list[dict]:
+    """Run DuckDB SQL over the corpus tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        result = connection.sql(statement)
+        return [dict(zip(result.columns, values)) for values in result.fetchall()]
+
+
 def with_clashes(rows: DataFrame, *outputs: str) -> DataFrame:
     """Add columns named like the operators' working columns and like the given outputs."""
     return rows.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, *outputs)))
