@@ -2,8 +2,9 @@
 
 They share these rules, and each docstring adds its own:
 
-- A null text is an empty text, and texts of any length are read whole; a task needs about fifty
-  bytes per character of its longest one. Bytes that are no UTF-8 count as U+FFFD.
+- A null text is an empty text, and texts of any length are read whole. Long ones are taken
+  apart piece by piece, so a task holds only the text and some arrays of one number per word.
+  Bytes that are no UTF-8 count as U+FFFD.
 - An operator that judges documents returns its input rows, repeated ones included, with its own
   columns added. These replace input columns of the same name; all other columns pass unchanged.
 - An empty table gives an empty result with the same columns.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,12 @@ import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this size, so that the temporary arrays stay small.
 SLICE_BYTES = 1 << 19
+# Where a longer text is cut into pieces. None of these characters can be part of a word.
+GAP = re.compile(r"[\s.,。，、]")
+# Where the scripts that use no spaces begin and end: Thai and Lao, Burmese, Khmer, kana, and three blocks of Han.
+UNSPACED = (
+    0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000
+)
 
 # The increment and the two multipliers of SplitMix64.
 GOLDEN, FIRST_MULTIPLIER, SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -79,6 +86,28 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (part["text"] for part in row_slices(pa.record_batch({"text": texts.fill_null("")}), "text"))
 
 
+def in_pieces(texts: Sequence[str]) -> Iterator[tuple[slice, list[str]]]:
+    """Some rows and a piece of each, with long texts cut at gaps. Each further list continues the last one's end."""
+    first, pieces = 0, []
+    for row, text in enumerate(texts):
+        start = 0
+        while gap := GAP.search(text, start + SLICE_BYTES):
+            yield slice(first, row + 1), [*pieces, text[start : gap.start()]]
+            first, pieces, start = row, [], gap.start()
+        pieces.append(text[start:])
+    yield slice(first, len(texts)), pieces
+
+
+def tally(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of one or more arrays and their counts, without holding all arrays at once."""
+    counted = (np.unique(part, return_counts=True) for part in parts)
+    values, counts = next(counted)
+    for more, more_counts in counted:
+        values, places = np.unique(np.concatenate([values, more]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts])).astype(np.int64)
+    return values, counts
+
+
 def utf8_bytes(texts: pa.Array) -> Ragged:
     """The bytes of texts without nulls, where Arrow holds them."""
     texts = texts.cast(pa.large_string())
@@ -132,10 +161,24 @@ def single_gaps(characters: Ragged) -> Ragged:
 
 
 def hashed_words(texts: Sequence[str]) -> Ragged:
-    """A 64-bit hash per word. Words are runs of letters, marks and numbers, and their case is ignored."""
+    """A 64-bit hash per word. Words are runs of letters, marks and numbers, and their case is ignored.
+
+    In scripts without spaces, every character is a word.
+    """
+    hashes, lengths = [], np.zeros(len(texts), np.int64)
+    for rows, pieces in in_pieces(texts):
+        words = _hashed_words(pieces)
+        hashes.append(words.values)
+        lengths[rows] += words.lengths
+    return Ragged(np.concatenate(hashes), offsets_of(lengths))
+
+
+def _hashed_words(texts: Sequence[str]) -> Ragged:
     points, offsets = folded_characters(texts)
-    inside = points != 0
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    inside = joins = points != 0
+    if points.max(initial=0) >= UNSPACED[0]:
+        joins = inside & (np.searchsorted(UNSPACED, points.view(np.int64), side="right") & 1 == 0)
+    starts = np.flatnonzero(inside[1:] & ~(joins[1:] & joins[:-1])) + 1
     # One polynomial runs over the whole batch; each word's part is then shifted back to degree 0.
     powers = np.cumprod(np.full(len(points), GOLDEN, np.uint64))
     parts = np.add.reduceat(points * powers, starts) * powers[len(points) - starts]
