@@ -25,12 +25,6 @@ def _with_value(products: DataFrame, path: str = "$") -> DataFrame:
     return computed_once(spread(products), value=document if path == "$" else documents.at_path(document, path))
 
 
-def with_brand(products: DataFrame) -> DataFrame:
-    """Add `brand`, the text of that attribute. It is computed on reading, and only where it is used."""
-    value = documents.at_path(documents.parse("attributes"), "$.brand")
-    return products.withColumn("brand", documents.using(value, documents.as_text))
-
-
 def color_arrays(products: DataFrame, path: str = "$.colors") -> DataFrame:
     """The products that have an array of colors, with that array as JSON text."""
     arrays = _with_value(products, path).where(F.col("value").try_cast(documents.ARRAY).isNotNull())

@@ -1,4 +1,7 @@
-"""The data behind a dashboard's figures, pickers, charts and tables. Pass filtered rows to filter them."""
+"""The data behind a dashboard's figures, pickers, charts and tables. Pass filtered rows to filter them.
+
+Prices may be observations, or the rows of a rollup that each stand for their `observation_count`.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +18,14 @@ from shelftide.operators.rows import union_all
 from shelftide.sources.scratch import materialize
 
 
+def _weight(prices: DataFrame) -> Column:
+    return F.col("observation_count") if "observation_count" in prices.columns else F.lit(1)
+
+
 def headline_figures(products: DataFrame, prices: DataFrame, alerts: DataFrame, as_of: date) -> DataFrame:
     """One row: the number of products, their mean price (0 without any), today's drops and all alerts."""
-    per_product = prices.groupBy("product_id").agg(F.count("*").alias("rows"), F.sum("price").alias("price_sum"))
+    sums = [F.sum(_weight(prices)).alias("rows"), F.sum(F.col("price") * _weight(prices)).alias("price_sum")]
+    per_product = prices.groupBy("product_id").agg(*sums)
     mean = F.coalesce(mean_price(F.sum("price_sum"), F.sum("rows")), F.lit(0.0))
     dropped_today = (F.col("alert_type") == "price_drop") & (day_of("created_at") == as_of)
     figures = union_all(
@@ -74,7 +82,7 @@ def price_histogram(prices: DataFrame, bins: int = 30) -> DataFrame:
         bins = 1
     span = highest - lowest
     index = F.call_function("div", (to_cents("price") - lowest) * bins, F.lit(max(span, 1)))
-    counts = prices.groupBy(F.least(index + 1, F.lit(bins)).alias("id")).count()
+    counts = prices.groupBy(F.least(index + 1, F.lit(bins)).alias("id")).agg(F.sum(_weight(prices)).alias("count"))
 
     def edge(steps: Column) -> Column:
         return (lowest + steps * span / max(bins, 1)) / 100

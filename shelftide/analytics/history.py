@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from shelftide.analytics.lookups import with_product
 from shelftide.functions.dates import day_of
 from shelftide.functions.money import to_cents
-from shelftide.operators.ordered import Measure, OrderedGroups, following, previous, sum_before, total, with_position
+from shelftide.operators.ordered import Measure, following, previous
+from shelftide.operators.selection import price_bin, tile_starts
 from shelftide.operators.series import TIME_ORDER, dated, in_time_order, newest_values
 from shelftide.schemas import SERIES
-from shelftide.sources.scratch import materialize
 
 POINT = ("id", *SERIES, "scraped_at", "price")
 ROLLING_LENGTHS = (7, 30)
@@ -58,27 +58,14 @@ def price_quartiles(prices: DataFrame, products: DataFrame) -> DataFrame:
     The history is never sorted: each row is compared with the three at which its category's later
     quartiles begin.
     """
-    catalog = products.join(_quartile_starts(prices, products), F.struct("category_id") == F.col("section"), "left")
-    observations = with_product(prices, catalog, "name", "category_id", "starts")
+    observations = with_product(prices.select("id", "product_id", "price"), products, "name", "category_id")
+    sketch = with_product(prices.groupBy("product_id", price_bin()).count(), products, "category_id")
+    starts = tile_starts(observations, sketch, "category_id", ["product_id", "id"], tiles=4)
     place = F.struct("price", "product_id", "id")
     passed = (F.coalesce((place >= F.get("starts", index)).cast("int"), F.lit(0)) for index in range(3))
     quartile = sum(passed, F.lit(1)).alias("price_quartile")
-    ranked = observations.select("id", "product_id", "name", "category_id", "price", quartile)
-    return ranked.withColumnRenamed("id", "observation_id")
-
-
-def _quartile_starts(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """Find the boundaries in running counts per price and product, then among the ids that tie there."""
-    cell = ["price", "product_id"]
-    cells = materialize(with_product(prices.groupBy(*cell).count(), products, "category_id"))
-    cells = OrderedGroups(cells, ["category_id"], cell).annotate(before=sum_before("count"), size=total("count"))
-    # As with `ntile`, the first quartiles take the remainder.
-    ranks = F.expr("transform(array(1, 2, 3), n -> n * (size DIV 4) + least(n, size % 4) - before + 1)")
-    cells = cells.withColumn("ranks", F.filter(ranks, lambda rank: rank.between(1, F.col("count"))))
-    boundaries = materialize(cells.where(F.size("ranks") > 0).select(*cell, "category_id", "ranks"))
-    tied = with_position(materialize(prices.select(*cell, "id").join(boundaries, cell)), "rank", ["id"], cell)
-    starts = tied.where(F.array_contains("ranks", F.col("rank"))).groupBy(F.struct("category_id").alias("section"))
-    return materialize(starts.agg(F.collect_list(F.struct(*cell, "id")).alias("starts")))
+    ranked = observations.join(starts, F.struct("category_id") == F.col("section"), "left")
+    return ranked.select(F.col("id").alias("observation_id"), "product_id", "name", "category_id", "price", quartile)
 
 
 def rolling_price_averages(prices: DataFrame, lengths: Sequence[int] = ROLLING_LENGTHS) -> DataFrame:

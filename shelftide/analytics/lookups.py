@@ -98,9 +98,14 @@ def explore_products(
     return with_category(found, categories).select(*products.columns, "category")
 
 
+def product_named(products: DataFrame, name: str) -> DataFrame:
+    """One row with the lowest `product_id` that has the name, or null."""
+    return products.where(F.col("name") == name).agg(F.min("id").alias("product_id"))
+
+
 def product_price_series(products: DataFrame, prices: DataFrame, competitors: DataFrame, name: str) -> DataFrame:
     """The trend chart of the lowest-numbered product with that name: all points, per competitor."""
-    product_id = products.where(F.col("name") == name).agg(F.min("id")).scalar()
+    product_id = product_named(products, name).scalar()
     points = with_competitor(prices.where(F.col("product_id") == product_id), competitors, "inner")
     points = materialize(points.select("competitor_name", "product_id", "scraped_at", "price", "id"))
     undated_last = [F.col("scraped_at").isNull(), "scraped_at", "id"]

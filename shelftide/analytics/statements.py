@@ -9,8 +9,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelftide.analytics import attributes, history, lookups
+from shelftide.analytics import history, lookups
 from shelftide.schemas import CORE_TABLES
+from shelftide.sources.reading import read_shredded
 from shelftide.sources.tables import Tables
 
 VIEWS: Mapping[str, Callable[[Tables], DataFrame]] = {
@@ -22,7 +23,7 @@ VIEWS: Mapping[str, Callable[[Tables], DataFrame]] = {
 }
 RELATIONS = {
     **{name: methodcaller("read", name) for name in CORE_TABLES},
-    "products": lambda tables: attributes.with_brand(tables.read("products")),
+    "products": lambda tables: read_shredded(tables, "products"),
     **VIEWS,
     **{f"v_{name}": build for name, build in VIEWS.items()},
 }

@@ -7,24 +7,28 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from inspect import signature
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import ALL, Selection
 from shelftide.analytics.statements import run_statement
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from shelftide.operators.products import UPSERT_RULES
-from shelftide.plans import archive, closing, loading, maintenance, publishing, summaries, transfer
+from shelftide.plans import archive, closing, loading, lookups, maintenance, migration, publishing, summaries, transfer
 from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
+from shelftide.plans.notifications import QUIET_PERIOD, fill_outbox
+from shelftide.plans.rollups import MONTHLY_PRICES
 from shelftide.queries import all_queries
 from shelftide.schemas import CORE_TABLES
 from shelftide.session import build_session
 from shelftide.sources.database import Database
+from shelftide.sources.feeds import ADAPTERS
 from shelftide.sources.records import custom_records
 from shelftide.sources.responses import read_response_folder
 from shelftide.sources.scratch import scratch_scope
@@ -91,7 +95,8 @@ def load_feeds(spark: SparkSession, args: Namespace) -> bool:
     """Load landed feed payloads, raise alerts and log the runs. Start it again to resume."""
     store = Store(spark, args.store)
     if args.responses:
-        payloads = read_response_folder(store, args.input)
+        wanted = F.col("feed_format").isin(*ADAPTERS) & (F.col("source").isin(args.source) if args.source else True)
+        payloads = read_response_folder(store, args.input, wanted)
     else:
         payloads = read_landed(spark, args.input, "feed_payloads", args.format)
     report = summaries.summarized_feed_load(
@@ -102,7 +107,7 @@ def load_feeds(spark: SparkSession, args: Namespace) -> bool:
 
 
 def load_catalogs(spark: SparkSession, args: Namespace) -> None:
-    """Load a folder of JSON catalog files."""
+    """Load the JSON catalog files of a folder that were not loaded yet."""
     store = Store(spark, args.store)
     report = summaries.summarized_catalog_load(store, args.folder, args.base_urls, thresholds=_thresholds(args))
     _show(report.orderBy("is_total", "source"))
@@ -167,10 +172,40 @@ def archive_history(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a whole table, which also lays a linked one out by month."""
+    """Rewrite a whole table, which also lays a linked one out by month and bucket."""
     Store(spark, args.store).compact(args.table)
 
 
+def look_up(spark: SparkSession, args: Namespace) -> None:
+    """Show products by sku or id, with their last prices and their alerts."""
+    column, values = ("sku", args.sku) if args.sku else ("id", args.id)
+    requests = spark.tvf.explode(F.lit(values)).toDF(column)
+    _show(lookups.look_up_products(open_tables(spark, args.store), requests), args.output)
+
+
+def brand_coverage(spark: SparkSession, args: Namespace) -> None:
+    """Show how much of some brands' ranges each competitor carries, offers and sells cheapest."""
+    _show(lookups.brand_coverage(open_tables(spark, args.store), args.brands), args.output)
+
+
+def refresh_rollup(spark: SparkSession, args: Namespace) -> None:
+    """Bring the monthly price figures up to date, reading only the months that changed."""
+    store = Store(spark, args.store)
+    MONTHLY_PRICES.refresh(store, store)
+
+
+def notify(spark: SparkSession, args: Namespace) -> None:
+    """Fold the stored alerts into the outbox of notifications. Nothing is delivered."""
+    written = fill_outbox(Store(spark, args.store), timedelta(hours=args.quiet_hours))
+    print(f"{written.count} notifications written")
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Write the core tables as the production schema accepts them, and count what was held back."""
+    id_map = migration.migrate(open_tables(spark, args.store), Store(spark, args.output))
+    _show(id_map.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     job = _stream_jobs(_thresholds(args))[args.job]
@@ -294,6 +329,13 @@ def build_parser() -> ArgumentParser:
     add(close_history).add_argument("--open-days", type=int, default=closing.OPEN_DAYS)
     add(archive_history).add_argument("before", type=datetime.fromisoformat)
     add(compact).add_argument("table")
+    wanted = add(look_up, result).add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--sku", nargs="+")
+    wanted.add_argument("--id", nargs="+", type=int)
+    add(brand_coverage, result).add_argument("brands", nargs="+")
+    add(refresh_rollup)
+    add(notify).add_argument("--quiet-hours", type=float, default=QUIET_PERIOD / timedelta(hours=1))
+    add(migrate).add_argument("output", help="root folder of the migrated tables")
     command = add(stream, landed, alerting)
     command.add_argument("job", choices=_stream_jobs(DEFAULT_THRESHOLDS))
     command.add_argument("--interval", help='such as "1 minute"; without it, stop when the folder is drained')

@@ -15,11 +15,14 @@ SECONDS_PER_HOUR = 3_600
 _EPOCH = datetime(1970, 1, 1)
 
 
+def without_zone(at: datetime) -> datetime:
+    """A time in UTC. A value without a zone is taken to be that already."""
+    return at.astimezone(timezone.utc).replace(tzinfo=None) if at.tzinfo else at
+
+
 def moment(at: datetime) -> Column:
-    """A time literal. A value without a zone is taken as UTC."""
-    if at.tzinfo:
-        at = at.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(at.isoformat()).cast(TIME)
+    """A time literal."""
+    return F.lit(without_zone(at).isoformat()).cast(TIME)
 
 
 def now() -> Column:

@@ -20,8 +20,13 @@ ARRAY = "array<variant>"
 
 _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 _NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
-_STRING_OR_BRACE = r'"(?:[^"\\]++|\\.)*+"|[{}]'
-_STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-"0-9]++'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_OR_BRACE = _STRING + "|[{}]"
+_STRING_NUMBER_OR_REST = _STRING + '|[-0-9][-0-9.E]*+|[^-"0-9]++'
+# A number of more digits than a decimal has, or with an exponent at which doubles give out.
+_OUTSIZED_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{40}|[0-9.]++[eE][-+]?0*+(?:30[89]|3[1-9][0-9]|[4-9][0-9]{2}|[0-9]{4}))"
+# Spark's parser refuses documents a little deeper or larger than this.
+_PARSER_LEVELS, _PARSER_BYTES = 990, 8_000_000
 # Spark prints a double as 100.0 or 1.0E7, where it prints the equal decimal as 100 or 10000000.
 _DOUBLE_TOKEN = r"^-?[0-9]+\.(0|[0-9]+E-?[0-9]+)$"
 _HOLDS_DOUBLE = r"\.(0|[0-9]+E-?[0-9]+)([,}\]]|$)"
@@ -48,6 +53,24 @@ def parse(text: ColumnOrName, as_type: str = "variant") -> Column:
     return using(sealed, unseal)
 
 
+def nesting(text: ColumnOrName, brackets: str = "{}[]") -> Column:
+    """How deep the given pairs of brackets nest outside the strings of a JSON text; 0 for null."""
+    kept = F.regexp_replace(text, f"{_STRING}?|[^{re.escape(brackets)}\"]++", "")
+
+    def follow(state: Column, bracket: Column) -> Column:
+        level = state[0] + F.when(bracket.isin(*brackets[::2]), 1).otherwise(-1)
+        return F.array(level, F.greatest(state[1], level))
+
+    return F.coalesce(F.aggregate(F.split(kept, ""), F.lit([0, 0]).cast("array<int>"), follow)[1], F.lit(0))
+
+
+def is_outsized(text: ColumnOrName) -> Column:
+    """Whether `parse` may refuse a text although it is valid, or change one of its numbers. Never null."""
+    size = F.octet_length(text)
+    too_deep = F.when(size > 2 * _PARSER_LEVELS, nesting(text) > _PARSER_LEVELS)
+    return F.coalesce((size > _PARSER_BYTES) | too_deep | column(text).rlike(_OUTSIZED_NUMBER), F.lit(False))
+
+
 def to_text(value: ColumnOrName) -> Column:
     """Canonical JSON: compact, keys sorted, non-ASCII unescaped, 3.0 written as 3 and 1e7 as 10000000.
 
@@ -141,6 +164,11 @@ def as_text(value: ColumnOrName) -> Column:
     return F.coalesce(as_string(value), to_text(value))
 
 
+def text_at(text: ColumnOrName, path: str) -> Column:
+    """`as_text` of the value at a path of a JSON text; null if there is none."""
+    return using(at_path(parse(text), path), as_text)
+
+
 def as_scalar_text(value: ColumnOrName) -> Column:
     """`as_text` for strings, numbers and booleans; null for anything else."""
     return F.when(_has_type(value, f"STRING|BOOLEAN|{_NUMBER_TYPES}"), as_text(value))

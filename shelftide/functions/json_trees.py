@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from decimal import Context, Decimal, InvalidOperation
 from typing import Any
 
 _TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]|[^"\[\]{}]+|"', re.DOTALL)
@@ -21,19 +22,20 @@ def load(text: str) -> Any:
         return _load_by_levels(text)
 
 
-def dump(document: Any) -> str:
-    """Compact JSON text of what `load` returned."""
+def dump(document: Any, canonical: bool = False) -> str:
+    """Compact JSON text of what `load` returned. The canonical one sorts keys and spells values out plainly."""
+    spell = _plainly if canonical else lambda value: value if isinstance(value, Number) else json.dumps(value)
     pieces, pending = [], [("", document)]
     while pending:
         prefix, *rest = pending.pop()
         pieces.append(prefix)
         for value in rest:
             if isinstance(value, dict):
-                brackets, parts = "{}", [(f"{json.dumps(key)}:", part) for key, part in value.items()]
+                brackets, parts = "{}", [(f"{spell(key)}:", value[key]) for key in (sorted if canonical else iter)(value)]
             elif isinstance(value, list):
                 brackets, parts = "[]", [("", part) for part in value]
             else:
-                pieces.append(value if isinstance(value, Number) else json.dumps(value))
+                pieces.append(spell(value))
                 continue
             separated = [("," * bool(place) + label, part) for place, (label, part) in enumerate(parts)]
             pending += [(brackets[1],), *reversed(separated), (brackets[0],)]
@@ -45,6 +47,18 @@ def printable(text: str) -> str:
     return text.encode(errors="replace").decode()
 
 
+def _plainly(scalar: Any) -> str:
+    """Text without needless escapes, and a number without exponent or final zeros if 38 digits can hold it."""
+    if not isinstance(scalar, Number):
+        return printable(json.dumps(scalar, ensure_ascii=False))
+    try:
+        exact = Decimal(scalar)
+    except InvalidOperation:
+        return scalar
+    short = Context(prec=38).normalize(exact) if abs(exact.adjusted()) < 38 else None
+    return f"{short:f}" if short == exact else scalar
+
+
 def _decode(text: str) -> Any:
     return json.loads(text, parse_float=Number, parse_int=Number, parse_constant=_refuse, object_pairs_hook=_members)
 

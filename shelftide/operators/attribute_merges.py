@@ -1,21 +1,28 @@
 """Two ways to merge the successive attribute documents of a sku.
 
-Both take rows of `sku`, `arrival` and `attributes` and return one row of `sku` and `attributes`.
-Neither gathers the versions of a sku in one place, so one sku may have any number of them.
+Both take rows of `sku`, `arrival` and `attributes` and return one row of `sku` and `attributes`. Both
+take the documents apart and let the last writer of each part win. That is an aggregate, so one sku may
+have any number of versions. Only skus with a document that column expressions cannot take apart without
+loss are folded in Python, and no Python worker starts unless there is one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from typing import Any
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents
-from shelftide.functions.json_trees import dump, load
-from shelftide.operators.ordered import SEGMENT, OrderedGroups, sweep_segments, total
+from shelftide.operators.outsized_documents import fold_overlays, fold_patches
+from shelftide.operators.rows import spread
+from shelftide.sources.scratch import materialize
+
+# Every level of objects is one more step in the plan.
+MAX_LEVELS = 16
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def overlay_documents(versions: DataFrame) -> DataFrame:
@@ -23,9 +30,34 @@ def overlay_documents(versions: DataFrame) -> DataFrame:
 
     A null, invalid or non-object document counts as an empty object.
     """
+    outsized = documents.is_outsized("attributes")
+    if versions.where(outsized).isEmpty():
+        return _overlay_members(versions)
+    return _merge_apart(versions, outsized, _overlay_members, fold_overlays)
+
+
+def patch_documents(versions: DataFrame) -> DataFrame:
+    """Apply each later version to the first as an RFC 7396 merge patch. A null or invalid version gives null."""
+    levels = documents.nesting("attributes", "{}")
+    shapes = versions.select(F.when(~documents.is_outsized("attributes"), levels).alias("levels"))
+    fits = F.coalesce(F.col("levels") <= MAX_LEVELS, F.lit(False))
+    deepest, misfits = shapes.agg(F.max(F.when(fits, F.col("levels"))), F.count_if(~fits)).first()
+    by_paths = partial(_patch_paths, levels=deepest or 0)
+    if not misfits:
+        return by_paths(versions)
+    return _merge_apart(versions, documents.is_outsized("attributes") | (levels > MAX_LEVELS), by_paths, fold_patches)
+
+
+def _merge_apart(versions: DataFrame, is_misfit: Column, merge: Merge, fold: Merge) -> DataFrame:
+    skus = materialize(versions.where(is_misfit).select("sku").distinct())
+    return merge(versions.join(skus, "sku", "left_anti")).union(fold(materialize(versions.join(skus, "sku"))))
+
+
+def _overlay_members(versions: DataFrame) -> DataFrame:
     members = F.explode_outer(documents.parse("attributes", documents.OBJECT))
     winners = (
-        versions.select("sku", "arrival", members)
+        spread(versions)
+        .select("sku", "arrival", members)
         .groupBy("sku", "key")
         .agg(F.max_by("value", "arrival").alias("value"))
     )
@@ -33,69 +65,74 @@ def overlay_documents(versions: DataFrame) -> DataFrame:
     return winners.groupBy("sku").agg(documents.members_to_text(F.map_from_entries(entries)).alias("attributes"))
 
 
-def patch_documents(versions: DataFrame) -> DataFrame:
-    """Apply each later version to the first as an RFC 7396 merge patch. A null version gives null.
+def _patch_paths(versions: DataFrame, levels: int) -> DataFrame:
+    """Every path has the value of its last writer, where an object only says that the path holds one.
 
-    Patches do not commute, so they are folded in order, in Python. A sku with very many of them is
-    folded in segments, each of which shrinks to two patches, and then those few are folded. A sku with
-    one version has nothing to fold and stays in the JVM.
+    A path is gone if a patch wrote null there last, or if something other than an object was written above it
+    later on. The first version is no patch, so its nulls are values.
     """
-    valid = F.when(documents.parse("attributes").isNotNull(), F.col("attributes"))
-    groups = OrderedGroups(versions.select("sku", "arrival", valid.alias("attributes")), ["sku"], ["arrival"])
-    counted, alone = groups.annotate_segments(versions=total(F.lit(1))), F.col("versions") == 1
-    outputs = "arrival bigint, attributes string"
-    folded = sweep_segments(counted.where(~alone), ["sku"], ["arrival"], ["attributes"], _fold_segment, outputs)
-    if groups.is_split:
-        rejoined = folded.withColumn(SEGMENT, F.lit(0))
-        folded = sweep_segments(rejoined, ["sku"], ["arrival"], ["attributes"], _fold_segment, outputs)
-    return folded.select("sku", "attributes").union(counted.where(alone).select("sku", "attributes"))
-
-
-def _fold_segment(segment: int, rows: Iterator[tuple]) -> list[tuple[int, str | None]]:
-    """Reduce the first segment to a document, and a later one to two patches with the same effect:
-    one that erases every path the segment overwrites, and one that writes what is left at its end.
+    is_object = F.col("text").isNull()
+    paths = _paths(spread(versions), levels).groupBy("sku", "path", "label", "depth")
+    paths = paths.agg(
+        F.min("arrival").alias("first"),
+        F.max("arrival").alias("last"),
+        F.max_by("text", "arrival").alias("text"),
+        F.when(F.bool_or(is_object), F.max(F.when(~is_object, F.col("arrival")))).alias("emptied"),
+    )
+    gathered = paths.groupBy("sku").agg(
+        F.min("first").alias("first"),
+        F.sort_array(F.collect_list(F.struct("path", "label", "depth", "text", "last"))).alias("paths"),
+        F.collect_list(F.when(F.col("emptied").isNotNull(), F.struct("path", "emptied"))).alias("cuts"),
+    )
+
+    def stays(node: Column) -> Column:
+        deleted = node["text"].eqNullSafe("null") & ((node["last"] > F.col("first")) | (node["depth"] == 0))
+        cut_off = F.exists("cuts", lambda cut: (cut["emptied"] > node["last"]) & node["path"].startswith(cut["path"]))
+        return ~deleted & ~cut_off
+
+    return gathered.select("sku", documents.using(F.filter("paths", stays), _printed).alias("attributes"))
+
+
+def _paths(versions: DataFrame, levels: int) -> DataFrame:
+    """One row for each value in each version, outside of arrays. Its JSON `text` is null for an object.
+
+    A `label` is a quoted key and a colon, and a `path` all labels from the top. No label begins with another,
+    so sorting by path puts every object right before its own members.
     """
-    versions = (_load(text) for (text,) in rows)
-    if segment == 0:
-        return [(0, _dump(reduce(_apply, versions)))]
-    erased: Any = {}
-    written: Any = {}
-    for patch in versions:
-        erased, written = _erase(erased, patch), _apply(written, patch)
-    return [(2 * segment, _dump(erased)), (2 * segment + 1, _dump(written))]
-
-
-def _apply(target: Any, patch: Any) -> Any:
-    root = {"": target}
-    pending = [(root, "", patch)]
-    while pending:
-        parent, key, value = pending.pop()
-        if value is None:
-            parent.pop(key, None)
-        elif not isinstance(value, dict):
-            parent[key] = value
-        else:
-            if not isinstance(parent.get(key), dict):
-                parent[key] = {}
-            pending += ((parent[key], *member) for member in value.items())
-    return root.get("")
-
-
-def _erase(erased: dict | None, patch: Any) -> dict | None:
-    root = {"": erased}
-    pending = [(root, "", patch)]
-    while pending:
-        parent, key, value = pending.pop()
-        if isinstance(value, dict) and parent.setdefault(key, {}) is not None:
-            pending += ((parent[key], *member) for member in value.items())
-        else:
-            parent[key] = None
-    return root[""]
-
-
-def _load(text: str | None) -> Any:
-    return None if text is None else load(text)
-
-
-def _dump(document: Any) -> str | None:
-    return None if document is None else dump(document)
+    rows = versions.select(
+        "sku",
+        "arrival",
+        *(F.lit(value).alias(name) for name, value in dict(path="", label="", depth=0).items()),
+        F.lit(None).cast("string").alias("text"),
+        F.coalesce(documents.parse("attributes"), documents.literal(None)).alias("unopened"),
+    )
+    member = F.col("member")
+    label = F.concat(F.to_json(member["key"].cast("variant")), F.lit(":"))
+    for _ in range(levels):
+        # An object gives a row for each member and, through the appended null, one for itself.
+        rows = rows.withColumn("members", F.map_entries(F.col("unopened").try_cast(documents.OBJECT)))
+        text = F.coalesce("text", F.when(F.col("members").isNull(), F.to_json("unopened"))).alias("text")
+        each = F.explode_outer(F.array_append("members", F.lit(None))).alias("member")
+        rows = rows.select("sku", "arrival", "path", "label", "depth", text, each).withColumn("step", label)
+        rows = rows.select(
+            "sku",
+            "arrival",
+            F.concat_ws("", "path", "step").alias("path"),
+            F.coalesce("step", "label").alias("label"),
+            (F.col("depth") + member.isNotNull().cast("int")).alias("depth"),
+            "text",
+            member["value"].alias("unopened"),
+        )
+    return rows.withColumn("text", F.coalesce("text", F.to_json("unopened")))
+
+
+def _printed(nodes: Column) -> Column:
+    """The JSON text of sorted paths; null if there are none."""
+
+    def piece(node: Column, index: Column) -> Column:
+        next_depth = F.coalesce(F.get(nodes, index + 1)["depth"], F.lit(0))
+        closed = node["depth"] + node["text"].isNull().cast("int") - next_depth
+        comma = F.when(next_depth.between(1, node["depth"]), ",").otherwise("")
+        return F.concat(node["label"], F.coalesce(node["text"], F.lit("{")), F.repeat(F.lit("}"), closed), comma)
+
+    return F.when(F.size(nodes) > 0, F.array_join(F.transform(nodes, piece), ""))

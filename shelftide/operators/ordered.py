@@ -82,6 +82,16 @@ def highest_before(value: ColumnOrName) -> Measure:
     )
 
 
+def lowest_before(value: ColumnOrName) -> Measure:
+    """The least value among all earlier rows."""
+    return Measure(
+        value,
+        over=lambda values, window: F.min(values).over(_before(window)),
+        summarize=lambda values, _: F.min(values),
+        combine=F.least,
+    )
+
+
 def sum_before(value: ColumnOrName) -> Measure:
     """The sum over all earlier rows, 0 for the first."""
     return Measure(
@@ -185,11 +195,11 @@ class OrderedGroups:
         row_count = rows.count()
         # A table-wide order is cut even when it is short, so that no window goes unpartitioned.
         floor = MIN_SEGMENT_ROWS if self._keys else 1
-        segment_rows = _segment_rows(rows.sparkSession, row_count, floor)
-        if row_count < 2 * segment_rows:
+        length = segment_rows(rows.sparkSession, row_count, floor)
+        if row_count < 2 * length:
             return None, 0, F.lit(False)
-        fraction = min(1.0, SAMPLES_PER_SEGMENT / segment_rows)
-        stride = max(round(fraction * segment_rows), self._lookback)
+        fraction = min(1.0, SAMPLES_PER_SEGMENT / length)
+        stride = max(round(fraction * length), self._lookback)
         every_stride = F.filter("_points", lambda _, index: (index > 0) & (index % stride == 0))
         cuts = (
             rows.select(*self._keys, self._sort_key.alias("_point"))
@@ -224,7 +234,8 @@ class OrderedGroups:
         return rows.drop("_cuts")
 
 
-def _segment_rows(spark: SparkSession, row_count: int, floor: int) -> int:
+def segment_rows(spark: SparkSession, row_count: int, floor: int = MIN_SEGMENT_ROWS) -> int:
+    """How many of so many rows a segment should have. Groups of less than twice that are not cut."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fair_share = max(floor, row_count // (partitions * SEGMENTS_PER_PARTITION))
     wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(fair_share)))

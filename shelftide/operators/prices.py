@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import first_reason
+from shelftide.operators.bloom import possible_matches
 from shelftide.operators.ordered import OrderedGroups, previous
 from shelftide.operators.rows import first_per_key, flag_unknown, union_all
 from shelftide.operators.series import history_around
@@ -44,9 +45,10 @@ def _stored_twins(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored rows that share a key with an update.
 
     The semi join has the updates on the side that Spark can broadcast, so a small batch never
-    shuffles the stored table. With `Store.read_dates`, it does not scan all of it either.
+    shuffles the stored table. A large one lets only possible twins into the shuffle.
     """
-    return stored.join(updates.select(*OBSERVATION_KEY).distinct(), list(OBSERVATION_KEY), "left_semi")
+    keys = updates.select(*OBSERVATION_KEY)
+    return possible_matches(stored, keys).join(keys.distinct(), list(OBSERVATION_KEY), "left_semi")
 
 
 def first_unseen(updates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def first_unseen(updates: DataFrame, stored: DataFrame) -> DataFrame:
 def upserted_prices(updates: DataFrame, history: DataFrame) -> DataFrame:
     """Each updated key as it stands afterwards: the last price and stock, and the first currency.
 
-    A stored row counts as first and gives its `id`, which is null for a new key.
+    A stored row counts as first and gives its `id` and `is_archived`, which are null for a new key.
     """
     merged = updates.groupBy(*OBSERVATION_KEY).agg(
         F.max_by("price", "ingest_seq").alias("price"),
@@ -66,7 +68,8 @@ def upserted_prices(updates: DataFrame, history: DataFrame) -> DataFrame:
         F.max_by("in_stock", "ingest_seq").alias("in_stock"),
     )
     stored = _stored_twins(history, updates).groupBy(*OBSERVATION_KEY)
-    stored = stored.agg(F.min("id").alias("id"), F.min_by("currency", "id").alias("_currency"))
+    kept = {"id": "id", "_currency": "currency", "is_archived": "is_archived"}
+    stored = stored.agg(*(F.min_by(source, "id").alias(name) for name, source in kept.items()))
     currency = F.when(F.col("id").isNull(), F.col("currency")).otherwise(F.col("_currency"))
     return merged.join(stored, list(OBSERVATION_KEY), "left").withColumn("currency", currency).drop("_currency")
 

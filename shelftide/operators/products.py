@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
 from shelftide.operators.attribute_merges import overlay_documents, patch_documents
+from shelftide.operators.outsized_documents import has_object_attributes
 from shelftide.operators.rows import computed_once, flag_unknown, spread, union_all
 
 PLAIN_COLUMNS = ("name", "category_id", "source_competitor_id")
@@ -35,13 +36,12 @@ def screen_product_updates(updates: DataFrame, categories: DataFrame, competitor
     """The updates, copies once, with a `reason` on those that would break a rule of the table."""
     flagged = flag_unknown(updates.dropDuplicates(["ingest_seq"]), "category_id", categories)
     flagged = flag_unknown(flagged, "source_competitor_id", competitors)
-    no_object = documents.parse("attributes", documents.OBJECT).isNull()
     reason = first_reason(
         no_sku=F.col("sku").isNull(),
         no_name=F.col("name").isNull(),
         unknown_category=F.col("unknown_category_id"),
         unknown_competitor=F.col("unknown_source_competitor_id"),
-        attributes_not_object=F.col("attributes").isNotNull() & no_object,
+        attributes_not_object=F.col("attributes").isNotNull() & ~has_object_attributes(updates),
     )
     return flagged.select(*updates.columns, reason.alias("reason"))
 
@@ -62,7 +62,7 @@ def upserted_products(touched: DataFrame, updates: DataFrame, rule: UpsertRule,
         F.col(order).alias("arrival"),
     )
     # Inside a struct, the stored row's null arrival sorts first instead of being ignored.
-    versions = union_all([spread(touched), incoming]).withColumn("arrival", F.struct("arrival", "id"))
+    versions = union_all([touched, incoming]).withColumn("arrival", F.struct("arrival", "id"))
     newest = (*rule.overwrite, "updated_at")
     settled = versions.groupBy("sku").agg(
         *(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.operators.bloom import possible_matches
 from shelftide.operators.ordered import OrderedGroups, previous
 from shelftide.operators.rows import union_all
 from shelftide.schemas import SERIES
@@ -57,11 +58,13 @@ def history_around(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored observations that the rows of a batch can equal or directly follow in time.
 
     Per series of the batch, these are the rows within the batch's time span and the last one
-    before it. The rest of the history, which is nearly all of it, is never sorted.
+    before it. The rest of the history, which is nearly all of it, is never sorted, and that of
+    other series is not shuffled.
     """
     spans = dated(batch).groupBy(*SERIES)
     spans = materialize(spans.agg(F.min("scraped_at").alias("_from"), F.max("scraped_at").alias("_to")))
-    nearby = history.join(spans, list(SERIES)).where(F.col("scraped_at") <= F.col("_to"))
+    nearby = possible_matches(history, spans.select(*SERIES)).join(spans, list(SERIES))
+    nearby = nearby.where(F.col("scraped_at") <= F.col("_to"))
     slot = F.when(F.col("scraped_at") >= F.col("_from"), F.col("scraped_at")).alias("_slot")
     # Grouping on the join's own columns would keep its partitions, and Spark would not split a hot one.
     slots = nearby.groupBy(F.struct(*SERIES).alias("_series"), slot)

@@ -7,20 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions.dates import moment
+from shelftide.functions.dates import moment, without_zone
 from shelftide.operators.rows import union_all
 from shelftide.operators.series import TIME_ORDER
-from shelftide.schemas import SERIES
+from shelftide.schemas import ARCHIVES, SERIES
 from shelftide.sources.scratch import materialize, scratch_scope
 from shelftide.sources.store import Store, Write
 
+ARCHIVE = ARCHIVES["price_history"]
+
 
 def archive_history(store: Store, cutoff: datetime) -> int:
     """Move the observations before a time to `price_archive` in one commit, and return how many moved.
 
     The last of them stays in each series, because newest prices and later alerts depend on it.
-    Undated rows stay too. Loads do not look into the archive, so choose a time that no late price
-    will precede.
+    Undated rows stay too. For loads, archived rows still count as stored: they keep their keys taken,
+    take corrections, and precede late prices.
     """
     is_old = F.col("scraped_at") < moment(cutoff)
     history = store.read("price_history")
@@ -34,14 +36,22 @@ def archive_history(store: Store, cutoff: datetime) -> int:
         def staying(rows: DataFrame) -> DataFrame:
             return union_all([rows.where(is_old.isNull() | ~is_old), rows.where(is_old).join(last, "id", "left_semi")])
 
-        writes = [Write("append", "price_archive", moving), store.rewrite("price_history", moving, staying)]
-        return store.commit(*writes)["price_archive"].count
+        writes = [Write("append", ARCHIVE, moving), store.rewrite("price_history", moving, staying)]
+        horizon = max(without_zone(cutoff), archived_before(store) or datetime.min)
+        return store.commit(*writes, notes={ARCHIVE: horizon.isoformat()})[ARCHIVE].count
+
+
+def archived_before(store: Store) -> datetime | None:
+    """A time that all archived observations precede; None if there are none. A linked archive may hold any."""
+    if not store.found_as(ARCHIVE):
+        return None
+    return datetime.fromisoformat(store.note(ARCHIVE, datetime.max.isoformat()))
 
 
 def archive_report(store: Store) -> DataFrame:
     """How many rows each series has in the history and in the archive, and where the two meet."""
     kept = store.read("price_history").select(*SERIES, F.lit(1).alias("kept"), "scraped_at")
-    archived = store.read("price_archive").select(*SERIES, F.col("scraped_at").alias("archived_at"))
+    archived = store.read(ARCHIVE).select(*SERIES, F.col("scraped_at").alias("archived_at"))
     return union_all([kept, archived]).groupBy(*SERIES).agg(
         F.count("kept").alias("kept_rows"),
         F.count("archived_at").alias("archived_rows"),

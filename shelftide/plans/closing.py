@@ -2,21 +2,27 @@
 
 A new price is compared with the one before it, however old. Of everything before some date, only
 the last observation of each series can be that predecessor for later prices. Once those are
-stored, a load reads them and the recent rows instead of all years of history.
+stored, a load reads them and the recent rows instead of all years of history, and of both only
+the buckets of its own products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions.dates import moment
+from shelftide.operators.bloom import possible_matches
 from shelftide.operators.rows import union_all
 from shelftide.operators.series import newest
+from shelftide.plans.archive import ARCHIVE, archived_before
 from shelftide.schemas import SERIES
+from shelftide.sources.buckets import Keys
 from shelftide.sources.layout import month_of
+from shelftide.sources.reading import read_matching, read_near
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
 
@@ -40,10 +46,11 @@ def keep_closed(store: Store, open_days: int = OPEN_DAYS) -> None:
     if not is_closed(store):
         close_history(store, open_days)
         return
-    rows, lateness = _closing_and_open_rows(store), timedelta(days=open_days)
-    (latest,) = rows.agg(F.max("scraped_at")).first()
-    if latest - _closed_before(store) >= 2 * lateness:
-        _close(store, rows, latest - lateness)
+    (opens, is_open), lateness = _open_part(store), timedelta(days=open_days)
+    open_rows = store.read("price_history", opens).where(is_open)
+    overdue = open_rows.where(F.col("scraped_at") >= moment(_closed_before(store) + 2 * lateness))
+    if latest := overdue.agg(F.max("scraped_at")).first()[0]:
+        _close(store, union_all([store.read(CLOSING_PRICES), open_rows]), latest - lateness)
 
 
 def is_closed(store: Store) -> bool:
@@ -55,17 +62,33 @@ def history_for(store: Store, batch: DataFrame) -> DataFrame:
     """The stored observations that a batch must be compared with; some may come twice.
 
     Recent rows need the closing prices, the open days and what was appended since. Only the series
-    that have a row from before the open days also get their older history.
+    that have a row from before the open days also get their older history, and likewise their archive.
     """
-    if not is_closed(store):
-        return store.read("price_history")
-    needed, is_old = [_closing_and_open_rows(store)], F.col("scraped_at") < moment(_closed_before(store))
-    late_series = materialize(batch.where(is_old).select(*SERIES).distinct())
-    if not late_series.isEmpty():
-        needed.append(store.read("price_history").where(is_old).join(late_series, list(SERIES), "left_semi"))
+    products = Keys(batch, "product_id")
+    if is_closed(store):
+        opens, is_open = _open_part(store)
+        needed = [
+            read_matching(store, CLOSING_PRICES, products),
+            read_near(store, "price_history", products, opens).where(is_open),
+            *_for_late_series(store, "price_history", batch, _closed_before(store)),
+        ]
+    else:
+        needed = [read_near(store, "price_history", products)]
+    if horizon := archived_before(store):
+        needed += _for_late_series(store, ARCHIVE, batch, horizon)
     return union_all(needed)
 
 
+def _for_late_series(store: Store, name: str, batch: DataFrame, before: datetime) -> list[DataFrame]:
+    """A table's rows before a time, for the series that have such a row in the batch, if any do."""
+    is_old = F.col("scraped_at") < moment(before)
+    late = materialize(batch.where(is_old).select(*SERIES).distinct())
+    if late.isEmpty():
+        return []
+    old_rows = read_near(store, name, Keys(late, "product_id")).where(is_old)
+    return [possible_matches(old_rows, late).join(late, list(SERIES), "left_semi")]
+
+
 def _close(store: Store, rows: DataFrame, before: datetime) -> None:
     closing = newest(rows.where(F.col("scraped_at") < moment(before)), "scraped_at", "price", "in_stock")
     basis = dict(
@@ -81,10 +104,10 @@ def _closed_before(store: Store) -> datetime:
     return datetime.fromisoformat(store.note(CLOSING_PRICES)["before"])
 
 
-def _closing_and_open_rows(store: Store) -> DataFrame:
+def _open_part(store: Store) -> tuple[Callable[[str], bool], Column]:
+    """Which folders may hold rows that the closing prices do not stand for, and which rows those are."""
     basis, before = store.note(CLOSING_PRICES), _closed_before(store)
     first_open_month = f"{before:%Y-%m}"
     closed = {folder for folder in basis["folders"] if (month_of(folder) or first_open_month) < first_open_month}
     is_open = (F.col("scraped_at") >= moment(before)) | (F.col("id") > basis["highest_id"])
-    open_rows = store.read("price_history", lambda folder: folder not in closed).where(is_open)
-    return union_all([store.read(CLOSING_PRICES), open_rows])
+    return lambda folder: folder not in closed, is_open

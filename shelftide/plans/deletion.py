@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from shelftide.operators.deletes import ROW_NOUNS, requested_ids, with_cleared_keys, with_removal_cause
 from shelftide.operators.rows import union_all
-from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS, ForeignKey, Table
+from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS, ForeignKey, Table, with_archives
 from shelftide.session import concurrently
+from shelftide.sources.buckets import Keys
+from shelftide.sources.reading import read_near
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
 from shelftide.sources.tables import empty_table
@@ -38,7 +40,8 @@ def apply_deletes(
     """Carry out the delete requests for the `parents` tables in one commit.
 
     Prices and alerts go with their product, and prices with their competitor. Other rows stay and
-    lose only the id. `actions` limits the job to one of these two effects.
+    lose only the id. `actions` limits the job to one of these two effects. Archived prices go like
+    the others. Deleting only products reads and rewrites only their buckets.
     """
     requested = [requested_ids(requests, table, store.read(table)) for table in parents]
     found = zip(parents, concurrently(store.spark, materialize, requested))
@@ -46,13 +49,14 @@ def apply_deletes(
     followed = [key for key in FOREIGN_KEYS if key.parent in doomed and key.on_delete in actions]
     removed, cleared = [empty_table(store.spark, _REMOVED)], [empty_table(store.spark, _CLEARED)]
     writes = []
-    for table in filter(store.found_as, CORE_TABLES):
-        keys = [key for key in followed if key.table == table]
+    for table in filter(store.found_as, with_archives(CORE_TABLES)):
+        keys = [key for key in followed if table in with_archives([key.table])]
         clearing = [key for key in keys if key.on_delete == "set_null"]
         removing = {key.column: key.parent for key in keys if key.on_delete == "cascade"}
         if table in doomed:
             removing["id"] = table
-        rows, touched = store.read(table).withColumn("table_name", F.lit(table)), []
+        links = removing | {key.column: key.parent for key in clearing}
+        rows, touched = _rows_at_risk(store, table, links, doomed).withColumn("table_name", F.lit(table)), []
         if removing:
             marked = with_removal_cause(rows, removing, doomed)
             touched.append(marked.where(F.col("cause").isNotNull()))
@@ -71,6 +75,14 @@ def apply_deletes(
     return Deletion(union_all(removed), union_all(cleared))
 
 
+def _rows_at_risk(store: Store, table: str, links: Mapping[str, str], doomed: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of a table, or fewer if a single column links them to what is deleted."""
+    if len(links) != 1:
+        return store.read(table)
+    ((column, parent),) = links.items()
+    return read_near(store, table, Keys(doomed[parent].toDF(column), column))
+
+
 def _survivors(
     rows: DataFrame, removing: Mapping[str, str], clearing: Sequence[ForeignKey], doomed: Mapping[str, DataFrame]
 ) -> DataFrame:

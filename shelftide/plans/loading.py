@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from shelftide.functions import dates
 from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, alert_rows, classify_changes
 from shelftide.operators.cleaning import clean_rows, cleaning_counts, screen_records
+from shelftide.operators.dimensions import get_or_create
 from shelftide.operators.prices import unseen_with_previous
 from shelftide.operators.products import UPSERT_RULES, upserted_products
 from shelftide.plans.closing import history_for
 from shelftide.plans.ids import numbered_write, resolve_ids
 from shelftide.schemas import OBSERVATION_KEY
-from shelftide.session import concurrently
-from shelftide.sources.catalogs import catalog_records, read_catalog_folder
+from shelftide.session import side_by_side
+from shelftide.sources.buckets import Keys
+from shelftide.sources.catalogs import CATALOG_RECEIPTS, catalog_records, read_catalog_folder
 from shelftide.sources.quarantine import quarantine_records
+from shelftide.sources.reading import read_matching
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
 
@@ -55,31 +58,31 @@ def prepare_load(
     product, competitor and time is taken, and only recorded prices raise alerts, so loading the
     same records again adds nothing. A back-filled price does not revise earlier alerts.
     `shops` may hold more records than the clean ones, whose sources then become competitors too.
+
+    Stored products are looked up once, and like prices only in the buckets that the records fall into.
     """
     received = {"arrival": F.struct("origin_id", "source", "position"), "received_at": dates.now()}
     records = clean.withColumns(received)
     shops = records if shops is None else shops.withColumns(received)
-    wanted = {
-        "competitors": shops.selectExpr("source AS name", "base_url", "received_at AS created_at", "arrival"),
-        "categories": records.selectExpr("category AS name", "arrival"),
-        "products": records.select("sku", "arrival"),
-    }
-    competitors, categories, skus = concurrently(
-        store.spark, lambda table: materialize(resolve_ids(store, table, wanted[table], "arrival")), wanted
+    shops = shops.selectExpr("source AS name", "base_url", "received_at AS created_at", "arrival")
+    sections = records.selectExpr("category AS name", "arrival")
+    competitors, categories, (touched, skus) = side_by_side(
+        store.spark,
+        lambda: materialize(resolve_ids(store, "competitors", shops, "arrival")),
+        lambda: materialize(resolve_ids(store, "categories", sections, "arrival")),
+        lambda: _resolve_products(store, records.select("sku", "arrival")),
     )
     records = records.join(competitors.selectExpr("name AS source", "id AS competitor_id"), "source")
-
     updates = records.join(categories.selectExpr("name AS category", "id AS category_id"), "category")
     updates = updates.withColumnRenamed("competitor_id", "source_competitor_id")
-    touched = store.read("products").join(skus, "id", "left_semi")
-    products = upserted_products(touched, updates, UPSERT_RULES["shallow"], "arrival")
-
     observations = records.join(skus.selectExpr("sku", "id AS product_id"), "sku").select(
         *OBSERVATION_KEY, "price", "currency", "in_stock", "sku", "source", "origin_id", "arrival"
     )
-    unseen = unseen_with_previous(observations, history_for(store, observations), "arrival")
-    recorded = materialize(classify_changes(unseen, thresholds))
-
+    products, recorded = side_by_side(
+        store.spark,
+        lambda: upserted_products(touched, updates, UPSERT_RULES["shallow"], "arrival"),
+        lambda: _record_prices(store, observations, thresholds),
+    )
     writes = [
         Write("append", "competitors", competitors.where("is_new")),
         Write("append", "categories", categories.where("is_new")),
@@ -90,6 +93,18 @@ def prepare_load(
     return PreparedLoad(writes, recorded)
 
 
+def _resolve_products(store: Store, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored products that have the wanted skus, and the stored or new `id` of each sku."""
+    stored = materialize(read_matching(store, "products", Keys(wanted, "sku")))
+    skus = materialize(get_or_create(stored, wanted, "sku", "arrival", store.highest_id("products")))
+    return stored.join(skus, "id", "left_semi"), skus
+
+
+def _record_prices(store: Store, observations: DataFrame, thresholds: Thresholds) -> DataFrame:
+    unseen = unseen_with_previous(observations, history_for(store, observations), "arrival")
+    return materialize(classify_changes(unseen, thresholds))
+
+
 def recorded_counts() -> list[Column]:
     """Aggregates that count the prices and alerts among recorded observations."""
     alerts = F.count("price_alert") + F.count("stock_alert")
@@ -97,9 +112,13 @@ def recorded_counts() -> list[Column]:
 
 
 def load_records(
-    store: Store, records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, all_sources: bool = False
+    store: Store,
+    records: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    all_sources: bool = False,
+    receipts: Sequence[Write] = (),
 ) -> LoadResult:
-    """Clean and load the records of any adapter in one commit.
+    """Clean and load the records of any adapter in one commit, together with any `receipts` for them.
 
     A bad record is quarantined and counted in `errors`, and the rest continue. The counts per
     source are also kept as the table `last_load_report`. With `all_sources`, a source becomes a
@@ -111,21 +130,22 @@ def load_records(
         "source", "records_read", "records_skipped AS errors", "records_kept AS products_loaded"
     )
     report = counts.join(load.recorded.groupBy("source").agg(*recorded_counts()), "source", "left").fillna(0)
-    store.commit(*load.writes, quarantine_records(screened), Write("replace", "last_load_report", report))
+    store.commit(*load.writes, quarantine_records(screened), Write("replace", "last_load_report", report), *receipts)
     return LoadResult(load.recorded, store.read("last_load_report"))
 
 
 def load_catalog_folder(
     store: Store, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, base_urls: Mapping[str, str] | None = None
 ) -> LoadResult:
-    """Load a folder of catalog files. Nothing was fetched, so no runs are logged.
+    """Load the catalog files of a folder that were not loaded yet. Nothing was fetched, so no runs are logged.
 
     Catalogs name no addresses; new competitors take theirs from `base_urls`.
     """
-    records = catalog_records(read_catalog_folder(store, folder))
+    files = read_catalog_folder(store, folder)
+    records = catalog_records(files)
     if base_urls is not None:
         records = records.withColumn("base_url", given_base_url(base_urls))
-    return load_records(store, records, thresholds, all_sources=True)
+    return load_records(store, records, thresholds, all_sources=True, receipts=[Write("append", CATALOG_RECEIPTS, files)])
 
 
 def stage_records(store: Store, records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
-from typing import Any, Literal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,14 @@ from shelftide.operators.products import (
     screen_product_updates,
     upserted_products,
 )
+from shelftide.operators.rows import union_all
+from shelftide.plans.archive import ARCHIVE
 from shelftide.plans.ids import numbered_write, resolve_ids
-from shelftide.schemas import ALERT_KEY
+from shelftide.schemas import ALERT_KEY, TIME
+from shelftide.sources.buckets import Keys
 from shelftide.sources.layout import Dates
 from shelftide.sources.quarantine import quarantine_updates
+from shelftide.sources.reading import read_matching, read_near
 from shelftide.sources.scratch import materialize, scratch_scope
 from shelftide.sources.store import Store, Write, Written
 
@@ -75,7 +79,7 @@ def _screen_products(store: Store, updates: DataFrame) -> tuple[DataFrame, DataF
     """The stored products that valid updates touch, those updates, and the write that sets the others aside."""
     screened = materialize(screen_product_updates(updates, store.read("categories"), store.read("competitors")))
     valid = screened.where(F.col("reason").isNull())
-    touched = materialize(store.read("products").join(valid.select("sku").distinct(), "sku", "left_semi"))
+    touched = materialize(read_matching(store, "products", Keys(valid, "sku")))
     return touched, valid, quarantine_updates("product_updates", screened)
 
 
@@ -86,38 +90,48 @@ def patch_attributes(store: Store, patch: Mapping[str, Any], condition: Column |
 
 
 def insert_prices(store: Store, updates: DataFrame) -> Written:
-    """Append observations to the history. Where a key is taken, the first row stays.
+    """Append observations to the history. Where a key is taken, there or in the archive, the first row stays.
 
     The returned rows are the updates that were appended.
     """
-    screened = _screen_prices(store, updates)
-    unseen = first_unseen(valid_updates(screened), history_on_dates_of(store, screened))
-    return _write_prices(store, "append", unseen, screened)
+    valid, rejects = _screen_prices(store, updates)
+    unseen = materialize(first_unseen(valid, history_on_dates_of(store, valid)))
+    written = store.commit(numbered_write(store, "append", "price_history", unseen), rejects)
+    return replace(written["price_history"], rows=unseen)
 
 
 def upsert_prices(store: Store, updates: DataFrame) -> Written:
     """Merge observations into the history. Where a key is taken, price and stock are corrected.
 
-    The returned rows have their earlier `id`, which is null for new keys.
+    An archived row is corrected in the archive. The returned rows have their earlier `id`, null for new keys.
     """
-    screened = _screen_prices(store, updates)
-    merged = upserted_prices(valid_updates(screened), history_on_dates_of(store, screened))
-    return _write_prices(store, "upsert", merged, screened)
+    valid, rejects = _screen_prices(store, updates)
+    merged = materialize(upserted_prices(valid, history_on_dates_of(store, valid)))
+    writes = [numbered_write(store, "upsert", "price_history", merged.where("is_archived IS NOT TRUE"))]
+    if store.found_as(ARCHIVE):
+        writes.append(Write("upsert", ARCHIVE, merged.where("is_archived")))
+    written = store.commit(*writes, rejects)
+    return replace(written["price_history"], rows=merged, count=sum(written[write.table].count for write in writes))
 
 
 def history_on_dates_of(store: Store, updates: DataFrame) -> DataFrame:
-    """The stored observations that can share a key with an update. One very late row adds only its own day."""
-    return store.read_dates("price_history", Dates.of(updates, "scraped_at"))
+    """The observations that can share a key with an update, and whether each `is_archived`.
 
-
-def _write_prices(store: Store, mode: Literal["append", "upsert"], rows: DataFrame, screened: DataFrame) -> Written:
-    rows = materialize(rows)
-    writes = [numbered_write(store, mode, "price_history", rows), quarantine_updates("price_updates", screened)]
-    return replace(store.commit(*writes)["price_history"], rows=rows)
-
-
-def _screen_prices(store: Store, updates: DataFrame) -> DataFrame:
-    return materialize(screen_price_updates(updates, store.read("products"), store.read("competitors")))
+    Only the buckets of the updates' products are opened, and one very late row adds only its own day.
+    """
+    days, products = Dates.of(updates, "scraped_at"), Keys(updates, "product_id")
+    stored = union_all(
+        read_near(store, name, products, days.opens).withColumn("is_archived", F.lit(name == ARCHIVE))
+        for name in ("price_history", ARCHIVE)
+    )
+    return stored.where(days.cover("scraped_at", TIME))
+
+
+def _screen_prices(store: Store, updates: DataFrame) -> tuple[DataFrame, Write]:
+    """The valid updates, and the write that sets the others aside."""
+    products = read_near(store, "products", Keys(updates.selectExpr("product_id AS id"), "id"))
+    screened = materialize(screen_price_updates(updates, products, store.read("competitors")))
+    return valid_updates(screened), quarantine_updates("price_updates", screened)
 
 
 def backfill_alerts(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Written:

@@ -16,15 +16,20 @@ from shelftide.analytics import aggregates, dashboard, history, lookups, market,
 from shelftide.analytics.lookups import Selection
 from shelftide.matching.codes import match_groups
 from shelftide.operators.rows import union_all
+from shelftide.plans.rollups import PRICE_LEVELS
 from shelftide.schemas import CORE_TABLES
-from shelftide.session import concurrently
+from shelftide.session import concurrently, side_by_side
 from shelftide.sources.scratch import materialize, scratch_scope
 from shelftide.sources.store import Store, Write
 from shelftide.sources.tables import Tables
 
 
+def _replacements(output: Store, builders: Mapping[str, Callable[[], DataFrame]]) -> list[Write]:
+    return concurrently(output.spark, lambda name: Write("replace", name, builders[name]()), builders)
+
+
 def _publish(output: Store, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-    output.commit(*concurrently(output.spark, lambda name: Write("replace", name, builders[name]()), builders))
+    output.commit(*_replacements(output, builders))
 
 
 def _price_reports(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
@@ -66,25 +71,34 @@ def publish_reports(tables: Tables, output: Store, as_of: date) -> DataFrame:
 
 
 def refresh_dashboard(tables: Tables, output: Store, selections: Mapping[str, Selection], as_of: date) -> DataFrame:
-    """Publish the unfiltered panels and the headline figures of each selection; return the latter."""
-    competitors, categories, products, prices, alerts, scrape_runs = map(tables.read, CORE_TABLES)
+    """Publish the unfiltered panels and the headline figures of each selection; return the latter.
+
+    All price figures come from a rollup that is published with them, so of a store's history only the months
+    that changed since the last refresh are read, once.
+    """
+    competitors, categories, products, _, alerts, scrape_runs = map(tables.read, CORE_TABLES)
 
     def headline(name: str, selection: Selection) -> DataFrame:
         chosen = selection.products(products, categories)
-        figures = dashboard.headline_figures(chosen, selection.prices(prices, competitors), alerts, as_of)
+        figures = dashboard.headline_figures(chosen, selection.prices(levels.rows, competitors), alerts, as_of)
         return figures.select(F.lit(name).alias("selection"), "*")
 
-    panels = {
-        "headline_figures": lambda: union_all(headline(*entry) for entry in selections.items()),
-        "filter_options": lambda: dashboard.filter_options(products, categories, prices, competitors),
-        "price_histogram": lambda: dashboard.price_histogram(prices),
+    without_prices = {
         "category_distribution": lambda: dashboard.category_distribution(products, categories),
-        "competitor_comparison": lambda: dashboard.competitor_comparison(prices, products, competitors),
         "alerts_feed": lambda: dashboard.alerts_feed(alerts),
         "run_history": lambda: dashboard.run_history(scrape_runs),
     }
+    with_prices = {
+        "headline_figures": lambda: union_all(headline(*entry) for entry in selections.items()),
+        "filter_options": lambda: dashboard.filter_options(products, categories, levels.rows, competitors),
+        "price_histogram": lambda: dashboard.price_histogram(levels.rows),
+        "competitor_comparison": lambda: dashboard.competitor_comparison(levels.rows, products, competitors),
+    }
     with scratch_scope():
-        _publish(output, panels)
+        levels, writes = side_by_side(
+            output.spark, lambda: PRICE_LEVELS.prepare(tables, output), lambda: _replacements(output, without_prices)
+        )
+        output.commit(*levels.writes, *writes, *_replacements(output, with_prices), notes=levels.notes)
     return output.read("headline_figures")
 
 
@@ -122,7 +136,7 @@ def publish_article_prices(tables: Tables, output: Store) -> DataFrame:
 
 def expose_as_views(output: Store, database: str) -> None:
     """Point a catalog view at the current folder of each published table, so that tools see fixed names."""
-    for name in output.table_names():
+    for name in set(output.table_names()) - {PRICE_LEVELS.table}:
         (folder,) = output.locate(name)["folders"]
         files = "parquet.`" + folder.replace("`", "``") + "`"
         output.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {files}")

@@ -13,7 +13,9 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-TOPICS = ("feeds", "loads", "maintenance", "history", "attributes", "dashboard", "market", "streams", "learning")
+TOPICS = (
+    "feeds", "loads", "maintenance", "operations", "history", "attributes", "dashboard", "market", "streams", "learning"
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

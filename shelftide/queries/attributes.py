@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.analytics import attribute_paths, attributes
-from shelftide.operators.rows import spread
-from shelftide.queries.inputs import empty_store, read_table, read_tables
-from shelftide.sources.store import Write
+from shelftide.plans.lookups import find_by_attribute
+from shelftide.queries.inputs import laid_out_store, read_table, read_tables
+from shelftide.sources.reading import read_shredded
+from shelftide.sources.store import open_tables
 
 SAVED_LOOKUPS = (("$.brand", "Velmora"), ("$.origin.plant.line", "3"))
 
 
 def product_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all products with their brand as a column, and list those that have one."""
-    branded = attributes.with_brand(spread(read_table(spark, data_dir, "products")))
-    written = empty_store(spark).commit(Write("replace", "branded_products", branded))["branded_products"]
-    return written.rows.where(F.col("brand").isNotNull()).select("id", "name", "category_id", "brand")
+    products = read_shredded(laid_out_store(spark, data_dir, "products"), "products")
+    return products.where(F.col("brand").isNotNull()).select("id", "name", "category_id", "brand")
 
 
 def product_color_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def products_by_attribute(
     spark: SparkSession, data_dir: str, lookups: Sequence[tuple[str, str]] = SAVED_LOOKUPS
 ) -> DataFrame:
     """The products whose attribute at a path equals a text, for each pair of path and text."""
-    return attributes.products_by_attribute(read_table(spark, data_dir, "products"), lookups)
+    return find_by_attribute(open_tables(spark, data_dir), lookups)
 
 
 def attribute_keys(spark: SparkSession, data_dir: str) -> DataFrame:

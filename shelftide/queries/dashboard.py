@@ -16,6 +16,8 @@ from shelftide.analytics.statements import run_statement
 from shelftide.operators.rows import union_all
 from shelftide.plans.publishing import refresh_dashboard, refresh_filtered_panels
 from shelftide.queries.inputs import AS_OF, empty_store, read_table, read_tables
+from shelftide.sources.buckets import Keys
+from shelftide.sources.reading import read_near
 from shelftide.sources.store import open_tables
 
 SAVED_SELECTION = Selection(
@@ -104,8 +106,10 @@ def product_explorer(
 
 def product_price_series(spark: SparkSession, data_dir: str, name: str = SAVED_PRODUCT) -> DataFrame:
     """One product's whole price history per competitor, numbered in time order."""
-    tables = read_tables(spark, data_dir, "products", "price_history", "competitors")
-    return lookups.product_price_series(*tables, name)
+    tables = open_tables(spark, data_dir)
+    products = tables.read("products")
+    prices = read_near(tables, "price_history", Keys(lookups.product_named(products, name), "product_id"))
+    return lookups.product_price_series(products, prices, tables.read("competitors"), name)
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftide.analytics import aggregates, history, lookups, recovery, spells
+from shelftide.analytics import aggregates, history, listings, lookups, recovery, spells
 from shelftide.operators.alerts import classify_history
 from shelftide.plans.publishing import publish_reports
 from shelftide.queries.inputs import AS_OF, empty_store, read_table, read_tables
@@ -114,3 +114,13 @@ def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_report_publish(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the fourteen standard reports, and count the rows and products of each."""
     return publish_reports(open_tables(spark, data_dir), empty_store(spark), as_of)
+
+
+def listing_lifecycle_events(spark: SparkSession, data_dir: str, missed_days: int = listings.MISSED_DAYS) -> DataFrame:
+    """When each competitor started, stopped and resumed listing each product."""
+    return listings.lifecycle_events(read_table(spark, data_dir, "price_history"), missed_days)
+
+
+def discount_reality_check(spark: SparkSession, data_dir: str, look_back_hours: int = 720) -> DataFrame:
+    """Each price drop against the lowest price of the weeks before it, and against the lowest ever."""
+    return listings.discount_checks(read_table(spark, data_dir, "price_history"), timedelta(hours=look_back_hours))

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftide.schemas import CORE_TABLES
+from shelftide.plans.transfer import import_tables
+from shelftide.schemas import CORE_TABLES, with_archives
 from shelftide.sources.scratch import scratch_folder
 from shelftide.sources.store import Store, open_tables
 
@@ -33,3 +34,10 @@ def empty_store(spark: SparkSession) -> Store:
 def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A new store in the shared scratch folder that starts from the named tables, or all core tables."""
     return empty_store(spark).link(open_tables(spark, data_dir), tables or CORE_TABLES)
+
+
+def laid_out_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
+    """A trial store with copies of the named tables, by month and bucket. The other core tables are linked."""
+    source, store = open_tables(spark, data_dir), empty_store(spark)
+    import_tables(store, {name: source.read(name) for name in with_archives(tables) if source.locate(name)})
+    return store.link(source)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.analytics.statements import run_statement
-from shelftide.functions import documents
+from shelftide.operators.outsized_documents import canonical_attributes
 from shelftide.operators.products import UPSERT_RULES
 from shelftide.operators.rows import spread, stored_id, union_all
 from shelftide.operators.series import with_last_stored_price
@@ -20,6 +20,9 @@ from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
 from shelftide.queries.inputs import read_table, trial_store
 from shelftide.schemas import OBSERVATION_KEY
+from shelftide.sources.buckets import Keys
+from shelftide.sources.reading import read_near
+from shelftide.sources.store import open_tables
 
 WARRANTY_PATCH = {"warranty": "2 years"}
 ARCHIVE_BEFORE = datetime(2024, 1, 1)
@@ -29,7 +32,8 @@ PRODUCTS_BY_BRAND = "SELECT category_id, brand, count(*) AS product_count FROM p
 def last_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming observation with the stored price and stock just before it."""
     updates = read_table(spark, data_dir, "price_updates").select("ingest_seq", *OBSERVATION_KEY, "price")
-    return with_last_stored_price(updates.distinct(), read_table(spark, data_dir, "price_history"))
+    history = read_near(open_tables(spark, data_dir), "price_history", Keys(updates, "product_id"))
+    return with_last_stored_price(updates.distinct(), history)
 
 
 def competitor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +60,13 @@ def _upsert_products(spark: SparkSession, data_dir: str, rule: str) -> DataFrame
     store = trial_store(spark, data_dir, "products", "categories", "competitors")
     earlier = store.highest_id("products")
     maintenance.upsert_products(store, read_table(spark, data_dir, "product_updates"), UPSERT_RULES[rule])
-    return spread(store.read("products")).select(
+    products = store.read("products")
+    return spread(products).select(
         "sku",
         stored_id(earlier),
         "name",
         "category_id",
-        documents.canonical("attributes").alias("attributes"),
+        canonical_attributes(products).alias("attributes"),
         "source_competitor_id",
         "first_seen_at",
         "updated_at",
@@ -130,7 +135,7 @@ def attributes_merge_patch(
     store = trial_store(spark, data_dir, "products", "categories")
     patched = maintenance.patch_attributes(store, patch, condition).rows.select("id", F.lit(True).alias("patched"))
     products = store.read("products").join(patched, "id", "left").fillna({"patched": False})
-    return spread(products).select("id", "sku", "patched", documents.canonical("attributes").alias("attributes"))
+    return spread(products).select("id", "sku", "patched", canonical_attributes(products).alias("attributes"))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ Times are UTC without a zone, JSON is held as text, and text compares exactly.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 MONEY = "decimal(10,2)"
@@ -25,18 +25,26 @@ DEFAULT_CATEGORY = "Uncategorized"
 ALERT_TYPES = ("price_drop", "price_increase", "back_in_stock", "out_of_stock")
 RUN_STATUSES = ("running", "completed", "failed")
 
+# The attributes that stored products also have as columns, and their JSON paths.
+SHREDDED_ATTRIBUTES = {"brand": "$.brand"}
+
 
 @dataclass(frozen=True)
 class Table:
     """Column types by name, the columns that identify a row, and the name of older installations.
 
-    A store lays a table out by the month of its `dated_by` column, which no upsert may change.
+    A store lays a table out by the month of its `dated_by` column and the hash of its `bucketed_by` column,
+    neither of which an upsert may change. Its files get Bloom filters for the columns in `looked_up_by`, and
+    every write adds the `shredded` attributes as columns.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ("id",)
     former_name: str | None = None
     dated_by: str | None = None
+    bucketed_by: str | None = None
+    looked_up_by: tuple[str, ...] = ()
+    shredded: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -68,8 +76,13 @@ _PRODUCT = dict(
 CORE_TABLES = {
     "competitors": Table(dict(id="bigint", name="string", base_url="string", created_at=TIME)),
     "categories": Table(dict(id="bigint", name="string")),
-    "products": Table(dict(id="bigint", **_PRODUCT, first_seen_at=TIME, updated_at=TIME)),
-    "price_history": Table(dict(id="bigint", **_OBSERVATION), dated_by="scraped_at"),
+    "products": Table(
+        dict(id="bigint", **_PRODUCT, first_seen_at=TIME, updated_at=TIME),
+        bucketed_by="sku",
+        looked_up_by=("id", "sku"),
+        shredded=SHREDDED_ATTRIBUTES,
+    ),
+    "price_history": Table(dict(id="bigint", **_OBSERVATION), dated_by="scraped_at", bucketed_by="product_id"),
     "price_alerts": Table(
         dict(
             id="bigint",
@@ -82,6 +95,7 @@ CORE_TABLES = {
         ),
         former_name="alerts",
         dated_by="created_at",
+        bucketed_by="product_id",
     ),
     "scrape_runs": Table(
         dict(
@@ -179,6 +193,7 @@ WORKING_TABLES = {
         key=("payload_id",),
     ),
     "landed_files": Table(dict(file_id="bigint", path="string", modified_at=TIME), key=("file_id",)),
+    "catalog_receipts": Table(dict(modified_at=TIME, path="string"), key=("modified_at", "path")),
     "load_summaries": Table(
         dict(
             load_no="int",
@@ -211,9 +226,52 @@ WORKING_TABLES = {
         dated_by="changed_at",
     ),
     "unique_prices": Table(dict(ingest_seq="bigint", **_OBSERVATION), key=OBSERVATION_KEY, dated_by="scraped_at"),
-    "current_prices": Table(_OBSERVATION, key=SERIES),
-    "alert_baselines": Table(_OBSERVATION, key=SERIES),
-    "streak_baselines": Table(_OBSERVATION, key=SERIES),
+    "closing_prices": Table(
+        dict(product_id="bigint", competitor_id="bigint", scraped_at=TIME, price=MONEY, in_stock="boolean"),
+        key=SERIES,
+        bucketed_by="product_id",
+    ),
+    "monthly_prices": Table(
+        dict(
+            product_id="bigint",
+            competitor_id="bigint",
+            month_start="date",
+            observation_count="bigint",
+            price_sum="decimal(20,2)",
+            lowest_price=MONEY,
+            highest_price=MONEY,
+            closing_price=MONEY,
+        ),
+        key=(*SERIES, "month_start"),
+        dated_by="month_start",
+    ),
+    "price_levels": Table(
+        dict(
+            product_id="bigint",
+            competitor_id="bigint",
+            month_start="date",
+            price=MONEY,
+            in_stock="boolean",
+            observation_count="bigint",
+            scraped_at=TIME,
+            id="bigint",
+        ),
+        key=(*SERIES, "month_start", "price", "in_stock"),
+        dated_by="month_start",
+    ),
+    "alert_outbox": Table(
+        dict(
+            alert_id="bigint",
+            product_id="bigint",
+            alert_type="string",
+            created_at=TIME,
+            alert_count="bigint",
+            last_alert_at=TIME,
+            last_price=MONEY,
+        ),
+        key=("alert_id",),
+    ),
+    "current_prices": Table(_OBSERVATION, key=SERIES, bucketed_by="product_id"),
     "stock_out_streaks": Table(
         dict(
             product_id="bigint",
@@ -264,6 +322,9 @@ STORE_TABLES = {
     **WORKING_TABLES,
 }
 
+# Where the old rows of a table go. They keep their keys and ids taken.
+ARCHIVES = {"price_history": "price_archive"}
+
 NATURAL_KEYS = {
     "competitors": ("name",),
     "categories": ("name",),
@@ -287,3 +348,8 @@ def names_of(table: str) -> list[str]:
     """The names under which a table may be found, the current one first."""
     former = CORE_TABLES[table].former_name if table in CORE_TABLES else None
     return [table, former] if former else [table]
+
+
+def with_archives(tables: Iterable[str]) -> list[str]:
+    """The tables, each followed by its archive if it has one."""
+    return [name for table in tables for name in (table, ARCHIVES.get(table)) if name]

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts, and a class loader per session makes every stream compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -49,3 +51,8 @@ def concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`concurrently`, for actions that have nothing in common."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -13,30 +13,37 @@ from shelftide.operators.rows import computed_once, spread, union_all
 from shelftide.schemas import DEFAULT_CURRENCY, TIME
 from shelftide.sources.feeds import WHOLE_DOCUMENT, member, text_member
 from shelftide.sources.filesystem import Folder
-from shelftide.sources.responses import file_identity, number_files
+from shelftide.sources.responses import FILE_IDENTITY, due_files, file_identity, number_files
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 
+CATALOG_RECEIPTS = "catalog_receipts"
 MANIFEST = "_manifest/files"
 MANIFEST_COLUMNS = f"file_id bigint, file_name string, loaded_at {TIME}, sha256 string, saved_as string"
 
 
 def read_catalog_folder(store: Store, path: str) -> DataFrame:
-    """Each file of a folder as a row of `file_id`, `file_name`, `loaded_at` and `body`.
+    """Each file of a folder that has no receipt yet: `file_id`, `file_name`, `loaded_at`, `body` and its identity.
 
     Files are dated by their modification time and numbered by the store. Since copying changes that
     time, a folder may carry a manifest that lists files by name and checksum, with their own numbers
-    and times. Files that it does not list come after those that it does.
+    and times. Files that it does not list come after those that it does. Loaded files are not opened.
     """
     spark, folder = store.spark, Folder(store.spark, path).require()
-    files = materialize(_read_files(spark, folder))
-    described = ["file_id", "file_name", "loaded_at", "body"]
+    files = _whole_texts(spark, folder).select("body", *file_identity())
+    if store.found_as(CATALOG_RECEIPTS):
+        present = spark.read.format("binaryFile").load(folder.uri, recursiveFileLookup=True).select(*file_identity())
+        receipts = store.read(CATALOG_RECEIPTS).withColumn("is_due", F.lit(False))
+        present = materialize(present.join(receipts, FILE_IDENTITY, "left").fillna(True))
+        files = due_files(_whole_texts(spark, folder), present)
+    files = materialize(_with_name_and_checksum(files, folder))
+    described = ["file_id", "file_name", "loaded_at", "body", *FILE_IDENTITY]
     listed = []
     if folder.exists(MANIFEST):
         manifest = spark.read.schema(MANIFEST_COLUMNS).parquet(folder.locate(MANIFEST))
         listed.append(files.join(manifest, ["saved_as", "sha256"]).select(*described))
         files = files.join(manifest, ["saved_as", "sha256"], "left_anti")
-    unlisted = number_files(store, files).withColumnsRenamed({"saved_as": "file_name", "modified_at": "loaded_at"})
+    unlisted = number_files(store, files).selectExpr("*", "saved_as AS file_name", "modified_at AS loaded_at")
     return union_all([*listed, unlisted.select(*described)])
 
 
@@ -45,19 +52,24 @@ def write_catalog_folder(catalogs: DataFrame, path: str) -> None:
     spark = catalogs.sparkSession
     spread(catalogs.select("body")).write.option("maxRecordsPerFile", 1).text(path)
     # Spark names the files, so the nth catalog with some text is matched with the nth file that has it.
-    saved = materialize(_read_files(spark, Folder(spark, path)).select("saved_as", "sha256"))
+    folder = Folder(spark, path)
+    saved = _with_name_and_checksum(_whole_texts(spark, folder).select("body", *file_identity()), folder)
+    saved = materialize(saved.select("saved_as", "sha256"))
     listed = materialize(catalogs.withColumn("sha256", F.sha2(F.concat("body", F.lit("\n")), 256)).drop("body"))
     saved = with_position(saved, "turn", ["saved_as"], keys=["sha256"])
     listed = with_position(listed, "turn", ["file_id"], keys=["sha256"])
     listed.join(saved, ["sha256", "turn"]).drop("turn").write.parquet(f"{path}/{MANIFEST}")
 
 
-def _read_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Each file's `body`, `sha256` and identity, and its path within the folder as `saved_as`."""
-    files = spark.read.schema("body string").text(folder.uri, wholetext=True, recursiveFileLookup=True)
-    steps = F.split("_metadata.file_path", "/+")
+def _whole_texts(spark: SparkSession, folder: Folder) -> DataFrame:
+    return spark.read.schema("body string").text(folder.uri, wholetext=True, recursiveFileLookup=True)
+
+
+def _with_name_and_checksum(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add each file's `sha256`, and its path within the folder as `saved_as`."""
+    steps = F.split("path", "/+")
     saved_as = F.array_join(F.slice(steps, len(re.split("/+", folder.uri.rstrip("/"))) + 1, F.size(steps)), "/")
-    return files.select("body", F.sha2("body", 256).alias("sha256"), saved_as.alias("saved_as"), *file_identity())
+    return files.withColumns({"sha256": F.sha2("body", 256), "saved_as": saved_as})
 
 
 def catalog_records(catalogs: DataFrame) -> DataFrame:

@@ -41,6 +41,10 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._path(pattern)) or []]
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._files.globStatus(self._path(pattern)) or [])
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))

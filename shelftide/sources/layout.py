@@ -1,26 +1,35 @@
-"""How the folders of a stored table are named, and which of them a read of some dates can skip.
+"""How the rows of a stored table are arranged in folders and files, and what a folder's name tells about them.
 
 A table with a `dated_by` column is written as one subfolder per month, sorted by day. A read of some
-dates thus opens only their months, and within those only the row groups of their days.
+dates thus opens only their months, and within those only the row groups of their days. A `bucketed_by`
+column deals each folder's rows into files by its hash. `shredded` attributes are written as columns of their
+own and lead the sort order, so a filter on one reads no documents and skips the pages of other values.
 """
 
 from __future__ import annotations
 
 import re
+from calendar import monthrange
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.functions import documents
 from shelftide.functions.dates import day_of
+from shelftide.schemas import NATURAL_KEYS, Table
+from shelftide.sources.buckets import bucket_of, write_bucketed
 
 MONTH = "month"
 UNDATED = "none"
 # This many appended folders of one month and tier are merged into one of the next tier. A row is thus
 # rewritten, and a table holds folders, in proportion to the logarithm of the number of appends.
 MERGED_AT_ONCE = 8
+# Parquet tries this many sizes of Bloom filter, halving from 1 MB, and keeps the smallest that is good enough.
+BLOOM_FILTER_SIZES = 10
 
 
 def month_name(time: str) -> Column:
@@ -37,6 +46,69 @@ def may_hold(folder: str, months: Collection[str]) -> bool:
     return month_of(folder) in (None, *months)
 
 
+def folder_tags(table: Table, buckets: int | None) -> str:
+    """The part of a new folder's name that `buckets_of` and `is_shredded` read."""
+    return (f"-buckets{buckets}" if buckets else "") + _paths_tag(table)
+
+
+def buckets_of(folder: str) -> int | None:
+    """How many buckets a folder was written with, if any."""
+    found = re.search(r"/\d{10}-\w{8}-buckets(\d+)", folder)
+    return found and int(found[1])
+
+
+def is_shredded(folder: str, table: Table) -> bool:
+    """Whether a folder has columns for the attributes that the table now declares as `shredded`."""
+    return _paths_tag(table) in folder
+
+
+def _paths_tag(table: Table) -> str:
+    return f"-paths{crc32(repr(sorted(table.shredded.items())).encode()):08x}" if table.shredded else ""
+
+
+def with_shredded(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the text at each shredded path of the attributes."""
+    for name, path in table.shredded.items():
+        rows = rows.withColumn(name, documents.text_at("attributes", path))
+    return rows
+
+
+def arrange(
+    rows: DataFrame, name: str, table: Table, by_month: bool, buckets: int | None, is_large: bool
+) -> DataFrame:
+    """Gather and sort rows for `write_arranged`. Rebalancing splits the share of a heavily polled product."""
+    rows, cell = with_shredded(rows, table), []
+    if by_month:
+        rows, cell = rows.withColumn(MONTH, month_name(table.dated_by)), [MONTH]
+    if buckets:
+        rows, cell = rows.withColumn("_bucket", bucket_of(table.bucketed_by, buckets)), [*cell, "_bucket"]
+    if not cell:
+        return rows
+    # A new batch has few months, so only buckets or more months call for a shuffle against small files.
+    rows = rows.hint("rebalance", *cell) if buckets or is_large else rows
+    day = [day_of(table.dated_by)] if table.dated_by else []
+    return rows.sortWithinPartitions(*cell, *day, *table.shredded, *NATURAL_KEYS.get(name, table.key)).drop("_bucket")
+
+
+def write_arranged(rows: DataFrame, table: Table, by_month: bool, buckets: int | None, address: str) -> None:
+    """Write a new folder. Files get a Bloom filter for each column that single rows are looked up by."""
+    writer = rows.write.partitionBy(MONTH) if by_month else rows.write
+    for name in table.looked_up_by:
+        settings = {"adaptive.enabled": True, f"enabled#{name}": True, f"candidates.number#{name}": BLOOM_FILTER_SIZES}
+        writer = writer.options(**{f"parquet.bloom.filter.{key}": value for key, value in settings.items()})
+    if buckets:
+        write_bucketed(rows.sparkSession, writer, table.bucketed_by, buckets, address)
+    else:
+        writer.parquet(address)
+
+
+def cells_of(rows: DataFrame, table: Table, buckets: int) -> set[tuple[str, int]]:
+    """The months and buckets that some rows fall into."""
+    month = month_name(table.dated_by) if table.dated_by else F.lit(UNDATED)
+    bucket = bucket_of(table.bucketed_by, buckets) if table.bucketed_by else F.lit(0)
+    return {(name, slot) for name, slots in rows.groupBy(month).agg(F.collect_set(bucket)).collect() for slot in slots}
+
+
 def next_merge(folders: Iterable[str]) -> tuple[int, list[str]]:
     """The lowest tier in which folders are due to be merged, and those folders. Only appends have a tier."""
     piles = defaultdict(list)
@@ -50,9 +122,9 @@ def next_merge(folders: Iterable[str]) -> tuple[int, list[str]]:
 
 @dataclass(frozen=True)
 class Dates:
-    """The first and last day that some rows have in each month."""
+    """The first and last day that some rows have in each month. The undated rows count as a month without days."""
 
-    spans: dict[str, tuple[str, str]]
+    spans: dict[str, tuple[str, str] | None]
 
     @staticmethod
     def of(rows: DataFrame, time: str) -> Dates:
@@ -60,10 +132,18 @@ class Dates:
         months = rows.dropna(subset=[time]).groupBy(month_name(time)).agg(*ends)
         return Dates({month: (first, last) for month, first, last in months.collect()})
 
+    @staticmethod
+    def whole(months: Iterable[str]) -> Dates:
+        def span(month: str) -> tuple[str, str]:
+            return f"{month}-01", f"{month}-{monthrange(*map(int, month.rsplit('-', 1)))[1]}"
+
+        return Dates({month: None if month == UNDATED else span(month) for month in months})
+
+    def opens(self, folder: str) -> bool:
+        return may_hold(folder, self.spans)
+
     def cover(self, time: str, kind: str) -> Column:
         """A filter for these days on a column of that type, in a form that Parquet can use."""
-        spans = (
-            f"{time} >= CAST(DATE '{first}' AS {kind}) AND {time} < CAST(DATE '{last}' + 1 AS {kind})"
-            for first, last in self.spans.values()
-        )
+        between = f"{time} >= CAST(DATE '{{}}' AS {kind}) AND {time} < CAST(DATE '{{}}' + 1 AS {kind})"
+        spans = (between.format(*span) if span else f"{time} IS NULL" for span in self.spans.values())
         return F.expr(" OR ".join(spans) or "false")

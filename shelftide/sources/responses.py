@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.functions.dates import moment
 from shelftide.operators.ordered import with_position
 from shelftide.sources.filesystem import Folder
 from shelftide.sources.scratch import materialize, scratch_scope
@@ -14,6 +15,9 @@ LANDED_FILES = "landed_files"
 FILE_IDENTITY = ["modified_at", "path"]
 # File numbers start far above those that landed rows bring along, so a store can take both.
 NUMBERS_ABOVE = 2**62
+STRAGGLER_SLOTS = 2**15
+# The columns of Spark's binary file source, which opens no file unless `content` is asked for.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_identity() -> list[Column]:
@@ -37,16 +41,41 @@ def number_files(store: Store, files: DataFrame) -> DataFrame:
     return files.join(store.read(LANDED_FILES), FILE_IDENTITY)
 
 
-def read_response_folder(store: Store, path: str) -> DataFrame:
+def due_files(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The `body` and identity of the `listed` files that are marked `is_due`, from a whole-text scan of their folder.
+
+    Spark applies a filter on path and time while it lists files. This one passes whatever is newer than all other
+    files, and names stragglers by a hash of bounded range; an old file is opened only if it shares such a hash.
+    """
+    modified_at, path = file_identity()
+    due = listed.where("is_due").select(*FILE_IDENTITY)
+    if newest_other := listed.where("NOT is_due").agg(F.max("modified_at")).first()[0]:
+        stragglers = due.where(F.col("modified_at") <= moment(newest_other))
+        (slots,) = stragglers.agg(F.collect_set(F.xxhash64("path") % STRAGGLER_SLOTS)).first()
+        texts = texts.where((modified_at > moment(newest_other)) | (F.xxhash64(path) % STRAGGLER_SLOTS).isin(slots))
+    return texts.select("body", modified_at, path).join(due, FILE_IDENTITY, "left_semi")
+
+
+def read_response_folder(store: Store, path: str, wanted: Column | None = None) -> DataFrame:
     """Feed payloads from files laid out as `batch_id=7/source=Norvexa/feed_format=flat/<page>.json`.
 
     Files are dated by their modification time and numbered by the store. That suits a collector which
     only saves responses; at high volume, land rows of `feed_payloads`, which carry their own numbers.
+
+    Only the files that a load still needs are opened: those without a receipt that meet `wanted`, a condition on
+    the three folder names. The others are listed with a null `body`, so that a resumed job finds their runs.
     """
-    layout = "body string, batch_id bigint, source string, feed_format string"
-    files = store.spark.read.schema(layout).text(Folder(store.spark, path).require().uri, wholetext=True)
+    spark, folder = store.spark, Folder(store.spark, path).require().uri
+    runs = "batch_id bigint, source string, feed_format string"
+    listed = spark.read.format("binaryFile").schema(f"{BINARY_FILE}, {runs}").load(folder)
+    listed = number_files(store, materialize(listed.select("batch_id", "source", "feed_format", *file_identity())))
+    receipts = store.read("payload_receipts").where(F.col("payload_id") > NUMBERS_ABOVE)
+    listed = listed.join(receipts.select("payload_id"), F.col("file_id") == F.col("payload_id"), "left")
+    is_due = F.isnull("payload_id") & (F.lit(True) if wanted is None else wanted.eqNullSafe(True))
+    listed = materialize(listed.withColumn("is_due", is_due).drop("payload_id"))
     # A load reads its payloads several times, and small files are slow to open.
-    return number_files(store, materialize(files.select("*", *file_identity()))).select(
+    bodies = materialize(due_files(spark.read.schema(f"body string, {runs}").text(folder, wholetext=True), listed))
+    return listed.join(bodies, FILE_IDENTITY, "left").select(
         F.col("file_id").alias("payload_id"),
         "batch_id",
         "source",

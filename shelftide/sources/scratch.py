@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftide.session import is_local
 from shelftide.sources.filesystem import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,9 +17,13 @@ _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope",
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or else a folder in its warehouse, which executors share as well."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return root or f"{spark.conf.get('spark.sql.warehouse.dir')}/shelftide-scratch"
+    """The session's checkpoint folder, or else a folder in its warehouse, provided that executors share it."""
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return root
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.uri.startswith("file:") and not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return warehouse.locate("shelftide-scratch")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -20,31 +20,37 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelftide.functions.dates import day_of
-from shelftide.operators.rows import last_per_key, same_key, union_all
-from shelftide.schemas import CORE_TABLES, NATURAL_KEYS, STORE_TABLES, Table, names_of
+from shelftide.operators.rows import union_all
+from shelftide.schemas import CORE_TABLES, STORE_TABLES, Table, names_of, with_archives
 from shelftide.session import concurrently
+from shelftide.sources import layout
+from shelftide.sources.buckets import ALL_FILES, file_pattern, wanted_buckets
 from shelftide.sources.filesystem import Folder
-from shelftide.sources.layout import MONTH, Dates, may_hold, month_name, month_of, next_merge
-from shelftide.sources.tables import DataFolder, Location, Tables, scan
+from shelftide.sources.layout import MONTH, Dates, buckets_of, may_hold, month_of
+from shelftide.sources.reading import read_location
+from shelftide.sources.tables import NOWHERE, DataFolder, Location, Tables
 
 log = logging.getLogger(__name__)
 
 # Upserted rows are merged in when a table is read. Beyond this many batches they are folded into it.
 MAX_PENDING_UPSERTS = 8
+ANY_MONTH = "*"
 
 
 @dataclass(frozen=True)
 class Write:
     """Rows for one table: new rows, rows that supersede those with their key, or its whole content.
 
-    A replacement leaves the folders in `besides` in place; `Store.rewrite` works them out.
+    A replacement leaves the folders in `besides` in place, except for the files that it `retires`, and changes
+    only some `months`. `Store.rewrite` and `Store.replace_months` work these out.
     """
 
     mode: Literal["append", "upsert", "replace"]
     table: str
     rows: DataFrame
     besides: Collection[str] = ()
+    retires: Collection[str] = ()
+    months: Collection[str] = (ANY_MONTH,)
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,7 @@ class Written:
     rows: DataFrame
     count: int
     highest_id: int
+    months: list[str]
 
 
 class Store:
@@ -64,9 +71,13 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        self._state = {"version": 0, "tables": {}, "highest_ids": {}, "notes": {}}
+        self._state = {"version": 0, "tables": {}, "highest_ids": {}, "notes": {}, "revisions": {}, "changes": {}}
         if newest := self._folder.last_name("_versions/*.json"):
-            self._state = json.loads(self._folder.read_text(f"_versions/{newest}"))
+            self._state |= json.loads(self._folder.read_text(f"_versions/{newest}"))
+
+    @property
+    def version(self) -> int:
+        return self._state["version"]
 
     def table_names(self) -> list[str]:
         """The names of all tables that were written or linked."""
@@ -77,11 +88,10 @@ class Store:
         return next((found for found in names_of(name) if found in self._state["tables"]), None)
 
     def locate(self, name: str) -> Location | None:
-        """The full addresses of a table's current Parquet folders, for tools that read them directly."""
+        """The full addresses of a table's current Parquet data, for tools that read it directly."""
         if not self.found_as(name):
             return None
-        folders, upserts = ([*map(self._folder.locate, self._entry(name)[kind])] for kind in ("folders", "upserts"))
-        return Location(folders=folders, upserts=upserts)
+        return Location(**{kind: [*map(self._folder.locate, self._entry(name)[kind])] for kind in NOWHERE})
 
     def read(self, name: str, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows of a table. A declared table that was never written is empty.
@@ -90,33 +100,27 @@ class Store:
         """
         if name not in STORE_TABLES and not self.found_as(name):
             raise FileNotFoundError(f"No table {name} in {self.root}")
-        table = STORE_TABLES.get(name) or Table(self._entry(name)["columns"])
-        location = self.locate(name) or Location(folders=[], upserts=[])
-        rows = scan(self.spark, table, [*filter(wanted, location["folders"])])
-        batches = [scan(self.spark, table, [folder]) for folder in location["upserts"]]
-        if not batches:
-            return rows
-        newer = batches[0]
-        if len(batches) > 1:
-            numbered = union_all(batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches))
-            newer = last_per_key(numbered, table.key, ["_batch"]).drop("_batch")
-        return rows.join(newer, same_key(rows, newer, table.key), "left_anti").unionByName(newer)
+        return self._read_parts(name, wanted)
 
     def read_dates(self, name: str, dates: Dates) -> DataFrame:
         """The rows of a dated table on some dates. The folders of other months are not opened."""
         table = STORE_TABLES[name]
-        rows = self.read(name, lambda folder: may_hold(folder, dates.spans))
-        return rows.where(dates.cover(table.dated_by, table.columns[table.dated_by]))
+        return self.read(name, dates.opens).where(dates.cover(table.dated_by, table.columns[table.dated_by]))
 
     def revision(self, name: str) -> int:
         """The version in which stored rows of a table last changed. Appends and compaction do not count."""
-        return self._state.get("revisions", {}).get(name, 0)
+        return self._state["revisions"].get(name, 0)
+
+    def changed_months(self, name: str, since: int) -> list[str] | None:
+        """The months of a dated table that were written to after a version; None if that may be all of them."""
+        months = [month for month, version in self._state["changes"].get(name, {}).items() if version > since]
+        return None if ANY_MONTH in months else months
 
     def highest_id(self, name: str) -> int:
         """The id above which new rows are numbered. It is looked up once; commits then keep it current."""
         known = self._state["highest_ids"]
         if name not in known:
-            known[name] = self.read(name).agg(_highest_id()).first()[0]
+            known[name] = union_all(map(self.read, with_archives([name]))).agg(_highest_id()).first()[0]
         return known[name]
 
     def note(self, key: str, default: Any = None) -> Any:
@@ -129,21 +133,20 @@ class Store:
             # Once rows are gone, their ids could no longer be looked up, and might be given out again.
             if write.mode == "replace" and write.table in CORE_TABLES and self.found_as(write.table):
                 self.highest_id(write.table)
-        state = deepcopy(self._state)
+        state, version = deepcopy(self._state), self.version + 1
         state["notes"].update(notes or {})
-        results = {}
-        for write, written in zip(writes, concurrently(self.spark, self._write_folder, writes)):
-            results[write.table] = written
-            name = self.found_as(write.table) or write.table
-            if write.mode == "replace" or name not in state["tables"]:
-                folders = [*write.besides, *written.folders]
-                state["tables"][name] = dict(columns=dict(written.rows.dtypes), folders=folders, upserts=[])
+        results = dict(zip((write.table for write in writes), concurrently(self.spark, self._write_folder, writes)))
+        for write, (name, written) in zip(writes, results.items()):
+            if write.mode == "replace" or not self.found_as(name):
+                state["tables"][self.found_as(name) or name] = self._entry_after(write, written)
             elif written.count:
-                state["tables"][name]["upserts" if write.mode == "upsert" else "folders"] += written.folders
+                state["tables"][self.found_as(name)]["upserts" if write.mode == "upsert" else "folders"] += written.folders
             if write.mode != "append":
-                state.setdefault("revisions", {})[write.table] = state["version"] + 1
-            if write.table in state["highest_ids"]:
-                state["highest_ids"][write.table] = max(state["highest_ids"][write.table], written.highest_id)
+                state["revisions"][name] = version
+            months = write.months if write.mode == "replace" else written.months
+            state["changes"].setdefault(name, {}).update(dict.fromkeys(months, version))
+            if name in state["highest_ids"] or (name in CORE_TABLES and not self.found_as(name)):
+                state["highest_ids"][name] = max(state["highest_ids"].get(name, 0), written.highest_id)
         self._publish(state)
         log.info("Rows written to %s: %s", self.root, {name: written.count for name, written in results.items()})
         for name in results:
@@ -153,19 +156,25 @@ class Store:
     def rewrite(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Write:
         """A write that passes a table through `change`, which may alter or drop only the `touched` rows.
 
-        Of a table that is laid out by month, only the months of those rows and of pending upserts are rewritten.
+        Of a table that is laid out, only the months and buckets of those rows and of pending upserts are rewritten.
         """
-        folders, besides = self._entry(name)["folders"], []
-        if any(map(month_of, folders)):
-            time = STORE_TABLES[name].dated_by
-            times = touched.select(time).union(self.read(name, lambda _: False).select(time))
-            months = [month for (month,) in times.select(month_name(time)).distinct().collect()]
-            besides = [folder for folder in folders if not may_hold(folder, months)]
-        spared = set(map(self._folder.locate, besides))
-        return Write("replace", name, change(self.read(name, lambda folder: folder not in spared)), besides)
+        table, entry = STORE_TABLES.get(name), self._entry(name)
+        if not any(month_of(folder) or buckets_of(folder) for folder in entry["folders"]):
+            return Write("replace", name, change(self.read(name)))
+        buckets = max(buckets_of(folder) or 1 for folder in entry["folders"])
+        changed, pending = (layout.cells_of(rows, table, buckets) for rows in (touched, self.read(name, lambda _: False)))
+        stale = [part for folder in entry["folders"] for part in self._parts_in(changed | pending, folder, entry)]
+        besides = [folder for folder in entry["folders"] if folder not in stale]
+        rows = change(self._read_parts(name, folders=stale))
+        return Write("replace", name, rows, besides, retires=stale, months={month for month, _ in changed})
+
+    def replace_months(self, name: str, months: Collection[str], rows: DataFrame) -> Write:
+        """A write that gives whole months of a table new rows. The table must be laid out and never upserted."""
+        besides = [folder for folder in self._entry(name)["folders"] if not may_hold(folder, months)]
+        return Write("replace", name, rows, besides, months=months)
 
     def compact(self, name: str) -> None:
-        """Rewrite a whole table. This also gives a linked table the layout by month."""
+        """Rewrite a whole table. This lays a linked table out, and applies the current number of buckets."""
         rows = self.read(name)
         if self.found_as(name):
             self._reorganize(Write("replace", name, rows))
@@ -173,22 +182,49 @@ class Store:
     def link(self, source: Tables, names: Iterable[str] = CORE_TABLES) -> Store:
         """Let missing tables start from those of a data folder or store, which are neither copied nor changed."""
         state = deepcopy(self._state)
-        for name in names:
-            if not self.found_as(name) and (location := source.locate(name)):
-                state["tables"][name] = location
+        for name in with_archives(name for name in names if not self.found_as(name)):
+            if location := source.locate(name):
+                state["tables"][name], state["changes"][name] = location, {ANY_MONTH: self.version + 1}
         self._publish(state)
         return self
 
     def _entry(self, name: str) -> dict:
-        return self._state["tables"][self.found_as(name)]
+        return NOWHERE | self._state["tables"].get(self.found_as(name), {})
+
+    def _entry_after(self, write: Write, written: Written) -> dict:
+        retired = [*self._entry(write.table)["retired"], *write.retires]
+        return dict(
+            columns=dict(written.rows.dtypes),
+            folders=[*write.besides, *written.folders],
+            upserts=[] if write.mode == "replace" else [*self._entry(write.table)["upserts"]],
+            retired=[file for file in retired if file.rpartition("/")[0] in write.besides],
+        )
+
+    def _read_parts(self, name: str, wanted: Callable[[str], bool] | None = None, **parts: list[str]) -> DataFrame:
+        """A table as if it had only the given `folders` or `upserts`."""
+        table = STORE_TABLES.get(name) or Table(self._entry(name)["columns"])
+        given = {kind: [*map(self._folder.locate, paths)] for kind, paths in parts.items()}
+        rows = read_location(self.spark, table, (self.locate(name) or NOWHERE) | given, wanted)
+        return rows.drop(*table.shredded) if table.shredded else rows
+
+    def _parts_in(self, cells: Collection[tuple[str, int]], folder: str, entry: dict) -> list[str]:
+        """The files of a folder that lie in the cells, or the folder itself if nothing else is left of it."""
+        own_month = month_of(folder)
+        if not (slots := [slot for month, slot in cells if own_month in (None, month)]):
+            return []
+        if (pattern := file_pattern(slots, buckets_of(folder) or 1)) == ALL_FILES:
+            return [folder]
+        gone = {file for file in entry["retired"] if file.startswith(f"{folder}/")}
+        files = sorted({f"{folder}/{name}" for name in self._folder.names(f"{folder}/{pattern}")} - gone)
+        return [folder] if len(gone) + len(files) == self._folder.count(f"{folder}/*.parquet") else files
 
     def _tidy(self, name: str) -> None:
         """Keep the number of a table's folders small."""
         if len(self._entry(name)["upserts"]) > MAX_PENDING_UPSERTS:
             self._reorganize(self.rewrite(name, self.read(name).limit(0), lambda rows: rows))
-        tier, due = next_merge(self._entry(name)["folders"])
+        tier, due = layout.next_merge(self._entry(name)["folders"])
         if due:
-            rows = self.spark.read.schema(self.read(name).schema).parquet(*map(self._folder.locate, due))
+            rows = self._read_parts(name, folders=due, upserts=[])
             others = [folder for folder in self._entry(name)["folders"] if folder not in due]
             self._reorganize(Write("append", name, rows.hint("rebalance"), others), tier + 1)
             self._tidy(name)
@@ -196,29 +232,31 @@ class Store:
     def _reorganize(self, write: Write, tier: int = 0) -> None:
         """Put rows that the table has already into new folders, next to those in `besides`."""
         state = deepcopy(self._state)
-        entry = state["tables"][self.found_as(write.table)]
-        entry["folders"] = [*write.besides, *self._write_folder(write, tier).folders]
-        if write.mode == "replace":
-            entry["upserts"] = []
+        state["tables"][self.found_as(write.table)] = self._entry_after(write, self._write_folder(write, tier))
         self._publish(state)
 
+    def _buckets_for(self, write: Write) -> int:
+        """As many as the folders that stay have, so that they can be read as one bucketed table."""
+        entry = self._entry(write.table)
+        staying = write.besides if write.mode == "replace" else [*entry["folders"], *entry["upserts"]]
+        return next(filter(None, map(buckets_of, staying)), None) or wanted_buckets(self.spark)
+
     def _write_folder(self, write: Write, tier: int = 0) -> Written:
-        rows, table = write.rows, STORE_TABLES.get(write.table)
-        if table:
+        rows, table = write.rows, STORE_TABLES.get(write.table, Table({}))
+        if table.columns:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        schema, by_month = rows.schema, table and table.dated_by and write.mode != "upsert"
-        if by_month:
-            rows = rows.withColumn(MONTH, month_name(table.dated_by))
-            # A new batch has few months. Anything larger is gathered by month first, to avoid small files.
-            rows = rows.hint("rebalance", MONTH) if write.mode == "replace" or tier else rows
-            rows = rows.sortWithinPartitions(MONTH, day_of(table.dated_by), *NATURAL_KEYS.get(write.table, table.key))
-        folder = f"{write.table}/{self._state['version'] + 1:010d}-{uuid4().hex[:8]}"
+        schema, by_month = rows.schema, bool(table.dated_by) and write.mode != "upsert"
+        buckets = table.bucketed_by and self._buckets_for(write)
+        folder = f"{write.table}/{self.version + 1:010d}-{uuid4().hex[:8]}{layout.folder_tags(table, buckets)}"
         folder += f"-tier{tier}" if write.mode == "append" else ""
-        address = self._folder.locate(folder)
-        highest_id = _highest_id() if write.table in CORE_TABLES else F.lit(0)
-        figures = Observation()
-        observed = rows.observe(figures, F.count("*").alias("count"), highest_id.alias("highest_id"))
-        observed.write.parquet(address, partitionBy=MONTH if by_month else None)
+        address, figures = self._folder.locate(folder), Observation()
+        rows = layout.arrange(rows, write.table, table, by_month, buckets, write.mode == "replace" or tier > 0).observe(
+            figures,
+            F.count("*").alias("count"),
+            (_highest_id() if write.table in CORE_TABLES else F.lit(0)).alias("highest_id"),
+            (F.collect_set(layout.month_name(table.dated_by)) if table.dated_by else F.array()).alias("months"),
+        )
+        layout.write_arranged(rows, table, by_month, buckets, address)
         folders = [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{MONTH}=*")] if by_month else [folder]
         return Written(folders, self.spark.read.schema(schema).parquet(address).select(*schema.names), **figures.get)
 

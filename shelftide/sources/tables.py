@@ -11,10 +11,14 @@ from shelftide.sources.filesystem import Folder
 
 
 class Location(TypedDict):
-    """The folders with a table's rows, and those with rows that supersede others, oldest first."""
+    """The folders with a table's rows, those whose rows supersede others, oldest first, and the files to leave out."""
 
     folders: list[str]
     upserts: list[str]
+    retired: list[str]
+
+
+NOWHERE = Location(folders=[], upserts=[], retired=[])
 
 
 class Tables(Protocol):
@@ -54,7 +58,7 @@ class DataFolder:
     def locate(self, name: str) -> Location | None:
         for candidate in names_of(name):
             if self._folder.exists(f"{candidate}.parquet"):
-                return Location(folders=[self._folder.locate(f"{candidate}.parquet")], upserts=[])
+                return Location(folders=[self._folder.locate(f"{candidate}.parquet")], upserts=[], retired=[])
         return None
 
     def read(self, name: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Streams over price observations.
 
-None uses a watermark, because a late or repeated row must count correctly after any delay. Their
-memory is therefore kept in tables of the store, of which a batch reads only its own dates or series.
-Each batch is handled with ordinary joins and windows that cope with a heavily polled product.
+None uses a watermark, because a late or repeated row must count correctly after any delay. What they
+know of each series is kept in Spark's state store, and seen keys in tables of which a batch reads only its
+own dates. Each batch is handled with joins and windows that cope with a heavily polled product.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +17,17 @@ from shelftide.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, alert_row
 from shelftide.operators.ordered import OrderedGroups, highest_before, previous
 from shelftide.operators.prices import complete_updates, first_unseen
 from shelftide.operators.rows import last_per_key, union_all
+from shelftide.operators.series import newest
 from shelftide.plans.ids import numbered_write
-from shelftide.schemas import SERIES, STORE_TABLES
+from shelftide.schemas import MONEY, SERIES, STORE_TABLES, TIME
 from shelftide.sources.layout import Dates
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
+from shelftide.streaming.memory import SeriesMemory, arrivals, recalled, remember
 from shelftide.streaming.runner import StreamJob
 
-
-def _of_same_series(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return stored.join(updates.select(*SERIES).distinct(), list(SERIES), "left_semi")
+LAST_SEEN = dict(price=MONEY, in_stock="boolean")
+OPEN_STREAK = dict(status_started_at=TIME, consecutive_events="bigint")
 
 
 def _newest_first_to_arrive() -> list[Column]:
@@ -37,20 +36,23 @@ def _newest_first_to_arrive() -> list[Column]:
     return [F.col("scraped_at"), arrival.isNull().alias("is_stored"), F.bitwise_not(arrival).alias("earliness")]
 
 
-def _start_from_history(table: str, store: Store) -> None:
-    """On the first start, fill a table with the newest stored observation of each series."""
-    if not store.found_as(table):
-        store.commit(Write("replace", table, latest_prices(store.read("price_history"))))
+def _newest_stored(store: Store) -> DataFrame:
+    return latest_prices(store.read("price_history"))
 
 
-def _accepted(baselines: DataFrame, batch: DataFrame) -> DataFrame:
+def _accepted(batch: DataFrame) -> DataFrame:
     """The updates that are newer than all their series has seen, with the one before as `previous`."""
-    updates = complete_updates(batch)
-    baselines_first = union_all([_of_same_series(baselines, updates), updates.distinct()])
-    arrivals = OrderedGroups(baselines_first, SERIES, ["ingest_seq"], shaped_like=updates)
-    paired = arrivals.annotate(previous=highest_before(F.struct(*_newest_first_to_arrive(), "price", "in_stock")))
+    updates = complete_updates(arrivals(batch))
+    in_order = OrderedGroups(recalled(batch).union(updates.distinct()), SERIES, ["ingest_seq"], shaped_like=updates)
+    paired = in_order.annotate(previous=highest_before(F.struct(*_newest_first_to_arrive(), "price", "in_stock")))
     is_newer = F.col("previous").isNull() | (F.col("scraped_at") > F.col("previous.scraped_at"))
-    return materialize(paired.where(F.col("ingest_seq").isNotNull() & is_newer))
+    return paired.where(F.col("ingest_seq").isNotNull() & is_newer)
+
+
+def _newest_accepted(batch: DataFrame) -> DataFrame:
+    """The last of each series' accepted updates, which an aggregate finds without putting them in order."""
+    rivals = recalled(batch).union(complete_updates(arrivals(batch)))
+    return last_per_key(rivals, SERIES, _newest_first_to_arrive()).where(F.col("ingest_seq").isNotNull())
 
 
 def unique_prices_job() -> StreamJob:
@@ -67,12 +69,15 @@ def current_prices_job() -> StreamJob:
     """Keep the newest observation of each series in `current_prices`. Late rows change nothing."""
 
     def step(store: Store, batch: DataFrame) -> list[Write]:
-        updates = complete_updates(batch)
-        rivals = union_all([_of_same_series(store.read("current_prices"), updates), updates])
-        winners = last_per_key(rivals, SERIES, _newest_first_to_arrive())
-        return [Write("upsert", "current_prices", winners.where(F.col("ingest_seq").isNotNull()))]
+        winners = _newest_accepted(batch)
+        return [Write("upsert", "current_prices", winners), remember(winners)]
+
+    def first_notes(store: Store) -> DataFrame:
+        if not store.found_as("current_prices"):
+            store.commit(Write("replace", "current_prices", _newest_stored(store)))
+        return store.read("current_prices")
 
-    return StreamJob("current_prices", "price_updates", step, partial(_start_from_history, "current_prices"))
+    return StreamJob("current_prices", "price_updates", step, SeriesMemory("current_times", {}, first_notes))
 
 
 def daily_prices_job() -> StreamJob:
@@ -107,20 +112,17 @@ def price_alerts_job(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> StreamJob:
     """Append alerts to `price_alerts` as observations arrive. Late and repeated rows raise none."""
 
     def step(store: Store, batch: DataFrame) -> list[Write]:
-        accepted = _accepted(store.read("alert_baselines"), batch)
-        return [
-            numbered_write(store, "append", "price_alerts", alert_rows(classify_changes(accepted, thresholds))),
-            Write("upsert", "alert_baselines", last_per_key(accepted, SERIES, ["scraped_at"])),
-        ]
+        alerts = alert_rows(classify_changes(_accepted(batch), thresholds))
+        return [numbered_write(store, "append", "price_alerts", alerts), remember(_newest_accepted(batch))]
 
-    return StreamJob("price_alerts", "price_updates", step, partial(_start_from_history, "alert_baselines"))
+    return StreamJob("price_alerts", "price_updates", step, SeriesMemory("alert_baselines", LAST_SEEN, _newest_stored))
 
 
 def stock_out_streaks_job() -> StreamJob:
     """Keep open and closed stock-outs in `stock_out_streaks`. Late and repeated rows are ignored."""
 
     def step(store: Store, batch: DataFrame) -> list[Write]:
-        accepted = _accepted(store.read("streak_baselines"), batch)
+        accepted = materialize(_accepted(batch))
         in_stock, time = F.col("in_stock"), F.col("scraped_at")
         # A streak and its restock share the last in-stock time before them. Where the batch has no
         # such time, they continue the streak that earlier batches left open.
@@ -133,17 +135,17 @@ def stock_out_streaks_job() -> StreamJob:
             (~in_stock).cast("bigint").alias("consecutive_events"),
             F.when(in_stock, time).alias("restocked_at"),
         )
-        still_open = store.read("stock_out_streaks").where(F.col("restocked_at").isNull())
-        streaks = union_all([_of_same_series(still_open, accepted), pieces]).groupBy(*SERIES, "after")
+        still_open = recalled(batch).where(~in_stock).select(*SERIES, *OPEN_STREAK, time.alias("status_ended_at"))
+        streaks = union_all([still_open, pieces]).groupBy(*SERIES, "after")
         streaks = streaks.agg(
             F.min("status_started_at").alias("status_started_at"),
             F.max("status_ended_at").alias("status_ended_at"),
             F.sum("consecutive_events").alias("consecutive_events"),
             F.max("restocked_at").alias("restocked_at"),
         )
-        return [
-            Write("upsert", "stock_out_streaks", streaks.where(F.col("consecutive_events") > 0)),
-            Write("upsert", "streak_baselines", last_per_key(accepted, SERIES, ["scraped_at"])),
-        ]
+        streaks = materialize(streaks.where(F.col("consecutive_events") > 0))
+        left_open = streaks.where(F.col("restocked_at").isNull()).select(*SERIES, *OPEN_STREAK)
+        notes = newest(accepted, "scraped_at", *LAST_SEEN).join(left_open, list(SERIES), "left")
+        return [Write("upsert", "stock_out_streaks", streaks), remember(notes)]
 
-    return StreamJob("stock_out_streaks", "price_updates", step)
+    return StreamJob("stock_out_streaks", "price_updates", step, SeriesMemory("open_streaks", LAST_SEEN | OPEN_STREAK))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -11,23 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftide.schemas import INPUT_TABLES
+from shelftide.session import side_by_side
 from shelftide.sources.filesystem import Folder
 from shelftide.sources.scratch import scratch_folder, scratch_scope
 from shelftide.sources.store import Store, Write
+from shelftide.streaming.memory import NOTES, SeriesMemory, stateful_session
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A job over arriving files with the layout of the table `reads`.
 
-    `setup` runs at each start. `step` turns one micro-batch into writes. They are committed together
-    with the batch number, so a batch that Spark delivers again after a failure is skipped.
+    `step` turns one micro-batch into writes. They are committed together with the batch number, so
+    a batch that Spark delivers again after a failure is skipped. A job with a `memory` finds the notes
+    on its series among the rows of a batch, and returns new ones among its writes.
     """
 
     name: str
     reads: str
     step: Callable[[Store, DataFrame], list[Write]]
-    setup: Callable[[Store], None] | None = None
+    memory: SeriesMemory | None = None
 
     def start(
         self, store: Store, inbox: str, interval: str | None = None, file_format: str = "parquet"
@@ -37,25 +41,34 @@ class StreamJob:
         A micro-batch takes all files that have landed, so no file overtakes an earlier one. Files
         must appear whole, for example by being renamed into the folder.
         """
-        spark = store.spark
+        spark = stateful_session(store.spark) if self.memory else store.spark
         inbox = Folder(spark, inbox).require().uri
         identity = f"{self.name}-{sha256(inbox.encode()).hexdigest()[:12]}"
-
-        def commit_batch(batch: DataFrame, number: int) -> None:
-            if number > store.note(identity, default=-1):
-                with scratch_scope():
-                    store.commit(*self.step(store, batch), notes={identity: number})
-
-        if self.setup:
-            self.setup(store)
+        checkpoint = Folder(spark, f"{store.root}/_streams/{identity}")
         reader = spark.readStream.format(file_format).schema(INPUT_TABLES[self.reads].ddl)
         arriving = reader.options(recursiveFileLookup=True, mode="FAILFAST").load(inbox)
-        return (
-            arriving.writeStream.foreachBatch(commit_batch)
-            .option("checkpointLocation", f"{store.root}/_streams/{identity}")
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
-        )
+        if self.memory:
+            arriving = self.memory.recall(store, arriving)
+        writer = arriving.writeStream.foreachBatch(partial(self._handle, store, identity))
+        writer = writer.outputMode("update").option("checkpointLocation", checkpoint.uri)
+        if interval:
+            return writer.trigger(processingTime=interval).start()
+        if self.memory and checkpoint.count("offsets/[0-9]*") != checkpoint.count("commits/[0-9]*"):
+            # What is available is settled at the start, and must include the notes of an interrupted batch.
+            writer.trigger(once=True).start().awaitTermination()
+        return writer.trigger(availableNow=True).start()
+
+    def _handle(self, store: Store, identity: str, batch: DataFrame, number: int) -> None:
+        """Notes can be saved twice without harm, so a batch that comes again repeats them but not its commit."""
+        is_new = number > store.note(identity, default=-1)
+        with scratch_scope():
+            if self.memory:
+                writes = {write.table: write for write in self.step(store, self.memory.settle(store, batch))}
+                save = partial(self.memory.save, store, writes.pop(NOTES).rows)
+                commit = partial(store.commit, *writes.values(), notes={identity: number})
+                side_by_side(store.spark, save, *[commit] * is_new)
+            elif is_new:
+                store.commit(*self.step(store, batch), notes={identity: number})
 
 
 def replay(job: StreamJob, store: Store, archive: DataFrame, deliveries: int = 3) -> None:

@@ -98,6 +98,7 @@ class AwkwardData:
 
     def product(self, number):
         codes = {"barcode": self.mostly(f"B{number // 2}", "000", " ", 7), "sku_original": f"B{(number + 1) // 2}"}
+        codes["brand"] = ("Velmora", "Arvanto", "velmora")[number % 3]
         documents = [*DOCUMENTS, *BROKEN, *NO_OBJECTS]
         suffix = self.one_of("", "", " XL", " xl  XL", " Set", " 2-Pack Set")
         return dict(

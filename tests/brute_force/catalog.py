@@ -4,8 +4,11 @@ import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
+from operator import itemgetter
+from statistics import fmean
 
 from shelftide.queries.attributes import SAVED_LOOKUPS
+from shelftide.queries.operations import WATCHED_BRANDS
 from tests.brute_force.values import INVALID, as_object, dumps, is_numeric, json_type, loads, once, pick, typed
 
 
@@ -74,6 +77,31 @@ def live_brand_counts(tables):
         yield dict(category_id=key[0], brand=key[1], products_before=before[key], products_after=after[key])
 
 
+def brand_coverage_report(tables):
+    newest = {}
+    for row in sorted((row for row in tables["price_history"] if row["scraped_at"]), key=itemgetter("scraped_at", "id")):
+        offer = row["price"] if row["in_stock"] and row["price"] > 0 else None
+        newest.setdefault(row["product_id"], {})[row["competitor_id"]] = offer
+    ranges = defaultdict(list)
+    for product in upserted_products("name source_competitor_id", patched, tables):
+        if (brand := as_object(loads(product["attributes"])).get("brand")) in WATCHED_BRANDS:
+            ranges[brand, product["category_id"]].append(newest.get(product["stored_id"], {}))
+    for (brand, category), products in ranges.items():
+        for competitor in set().union(*products):
+            carried = [prices for prices in products if competitor in prices]
+            offered = [prices for prices in carried if prices[competitor]]
+            yield dict(
+                brand=brand,
+                category_id=category,
+                competitor_id=competitor,
+                brand_products=len(products),
+                carried_products=len(carried),
+                offer_count=len(offered),
+                cheapest_count=sum(prices[competitor] == min(filter(None, prices.values())) for prices in offered),
+                avg_offer_price=fmean(prices[competitor] for prices in offered) if offered else None,
+            )
+
+
 def attributes_merge_patch(tables):
     chosen = {row["id"] for row in tables["categories"] if row["name"] == "Audio Gear"}
     for product in tables["products"]:
@@ -189,6 +217,7 @@ EXPECTED = {
     "product_upsert_patch": partial(upserted_products, "name source_competitor_id", patched),
     "product_upsert_bulk": partial(upserted_products, "name", patched),
     "product_change_log": product_change_log,
+    "brand_coverage_report": brand_coverage_report,
     "live_brand_counts": live_brand_counts,
     "attributes_merge_patch": attributes_merge_patch,
     "product_brands": product_brands,

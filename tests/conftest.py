@@ -5,7 +5,8 @@ import pytest
 
 from shelftide.operators.ordered import SEGMENT_ROWS_SETTING
 from shelftide.session import build_session
-from shelftide.sources.scratch import scratch_scope
+from shelftide.sources.buckets import BUCKETS_SETTING
+from shelftide.sources.scratch import materialize, scratch_scope
 from shelftide.sources.store import Store
 from shelftide.sources.tables import DataFolder
 from tests.awkward import AwkwardData
@@ -14,6 +15,7 @@ from tests.support import settings, write_data_folder
 # The tests run thousands of tiny plans, so compiling them takes longer than running them.
 QUICK_START = {
     "spark.sql.shuffle.partitions": "8",
+    BUCKETS_SETTING: "2",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "4g",
@@ -56,6 +58,18 @@ def tiny_segments(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that a module materializes from now on."""
+
+    def watch(module):
+        frames = []
+        monkeypatch.setattr(module, "materialize", lambda rows: frames.append(rows) or materialize(rows))
+        return frames
+
+    return watch
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

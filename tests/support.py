@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -93,6 +94,29 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_scans(frame: DataFrame) -> list[str]:
+    """Run a query, and give the location of each scan whose rows passed through any exchange."""
+
+    def below(step, moved: bool) -> list[str]:
+        kind = step.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return [step.relation().location().rootPaths().toString()] * moved
+        if kind == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan(), moved)
+        if kind.endswith("QueryStageExec"):
+            return below(step.plan(), moved)
+        children = step.children()
+        return [path for at in range(children.size()) for path in below(children.apply(at), moved or "Exchange" in kind)]
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan(), False)
+
+
+def buckets_read(frame: DataFrame, name: str) -> set[str]:
+    """The buckets of a stored table whose files a query lists."""
+    return {re.search(r"_(\d{5})\.", path)[1] for path in frame.inputFiles() if f"/{name}/" in path}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

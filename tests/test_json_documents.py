@@ -8,7 +8,10 @@ from hypothesis import strategies as st
 
 from shelftide.analytics.attribute_paths import path_profile, search_values
 from shelftide.functions import documents, json_trees
+from shelftide.operators.outsized_documents import canonical_attributes
 from shelftide.operators.products import UPSERT_RULES, upserted_products
+from shelftide.plans.maintenance import upsert_products
+from shelftide.sources.store import Write
 from tests.support import table, values_of
 
 
@@ -45,6 +48,26 @@ def test_a_patch_reaches_six_hundred_levels_down(spark):
     assert merged.first().attributes == nested(600, '{"y":2,"z":3}')
 
 
+@pytest.mark.parametrize("rule", UPSERT_RULES)
+def test_documents_that_spark_cannot_parse_survive_every_upsert(spark, store, rule):
+    deep, exact = nested(1_100, "1"), f'{{"huge":1e400,"long":0.{"123456789" * 5}}}'
+    stored = dict(A=f'{{"brand":"Acme","d":{deep}}}', B=deep[:-1], C=exact, D='{"y":2.0}', E='{"y":2}')
+    sent = dict.fromkeys(stored, '{"x":1}') | dict(D=deep)
+
+    def rows(name, texts):
+        return table(spark, name, [dict(sku=sku, name="a", attributes=text) for sku, text in texts.items()])
+
+    store.commit(Write("append", "products", rows("products", stored)))
+    upserted = upsert_products(store, rows("product_updates", sent), UPSERT_RULES[rule]).rows
+    assert values_of(upserted.withColumn("attributes", canonical_attributes(upserted)), "attributes", by="sku") == [
+        stored["A"][:-1] + ',"x":1}',
+        '{"x":1}',
+        exact[:-1] + ',"x":1}',
+        deep[:-1] + ',"y":2}',
+        '{"x":1,"y":2}',
+    ]
+
+
 def test_equal_numbers_have_one_spelling(spark):
     text = '[1e7, 10000000.0, 1E2, -2.5e10, 1e-7, 0.0000001, 1e25, 1.5e0, 1e300, "1.0E7]", {"1.0": 3.0}]'
     spelled = f'[10000000,10000000,100,-25000000000,0.0000001,0.0000001,{10**25},1.5,1.0E300,"1.0E7]",{{"1.0":3}}]'

@@ -1,5 +1,6 @@
 """What the load jobs leave in the tables, also when they are stopped or run again."""
 
+import gzip
 import json
 import os
 
@@ -167,16 +168,17 @@ def test_closing_prices_stand_in_for_old_history_only_while_that_is_safe(spark,
     assert compared_with(day(3), day(-20)) == [3, 4, 5, 11, 12]
     assert compared_with(day(2.5), day(3)) == [1, 2, 3, 4, 5, 12]
     write("append", series([13], product_id=2, id=[8], scraped_at=[day(-5)]))
-    assert compared_with(day(9)) == [3, 4, 5, 12, 13]
+    assert compared_with(day(9), day(9)) == [3, 4, 5, 12, 13]
     store.compact("price_history")
-    assert compared_with(day(9)) == [3, 4, 5, 12, 13]
+    assert compared_with(day(9), day(9)) == [3, 4, 5, 12, 13]
     write("upsert", series([0], id=[3], scraped_at=[day(2)]))
-    assert compared_with(day(9)) == [0, 1, 2, 4, 5, 11, 12, 13]
+    assert compared_with(day(9), day(9)) == [0, 1, 2, 4, 5, 11, 12, 13]
     keep_closed(store, open_days=1)
-    assert compared_with(day(9)) == [0, 4, 5, 13]
+    assert compared_with(day(9), day(9)) == [0, 4, 5, 13]
     write("append", series([6], id=[9], scraped_at=[day(8)]))
     keep_closed(store, open_days=1)
-    assert compared_with(day(9)) == [5, 6, 13]
+    assert compared_with(day(9), day(9)) == [5, 6, 13]
+    assert compared_with(day(9)) == [5, 6]
 
 
 def test_a_new_feed_shape_needs_only_an_adapter(spark, store):
@@ -223,6 +225,30 @@ def test_raw_responses_take_their_run_from_the_folder_names(store, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("kind", ["responses", "catalogs"])
+def test_a_second_load_opens_no_old_file_but_finds_stragglers(store, tmp_path, kind):
+    root = tmp_path / "the landing"
+    (folder := root / "batch_id=7" / "source=Zo" / "feed_format=flat").mkdir(parents=True)
+
+    def land(number, days, damaged=False):
+        item = dict(id=number, title="Lamp", source_id=str(number), name="Lamp", price=5)
+        body = gzip.compress(json.dumps([item] if kind == "responses" else {"Zo": [item]}).encode())
+        # The damaged archive is made up for this test: opening it would fail the job.
+        (folder / f"{number}.json.gz").write_bytes(b"no archive" if damaged else body)
+        os.utime(folder / f"{number}.json.gz", (0, MARCH_FIRST + days * 86_400))
+
+    def load():
+        if kind == "responses":
+            return FeedRun(store, read_response_folder(store, str(root))).run().first().products_loaded
+        return load_catalog_folder(store, str(root)).report.first().products_loaded
+
+    land(1, days=5)
+    assert load() == 1
+    for arguments in [(1, 5, True), (2, 9), (3, 1)]:
+        land(*arguments)
+    assert load() == 2
+
+
 def test_thousands_of_responses_with_one_modification_time_all_load_once(spark, store, tmp_path):
     run = tmp_path / "landing" / "batch_id=7" / "source=Zo" / "feed_format=flat"
     run.mkdir(parents=True)

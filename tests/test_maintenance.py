@@ -1,6 +1,7 @@
 """What upserts, patches, deletes and audits leave in the tables."""
 
 import json
+from functools import reduce
 
 import pytest
 
@@ -8,16 +9,18 @@ from shelftide.analytics.lookups import latest_prices
 from shelftide.analytics.statements import run_statement
 from shelftide.operators.alerts import detect_alerts
 from shelftide.operators.attribute_merges import patch_documents
-from shelftide.operators.products import UPSERT_RULES, upserted_products
+from shelftide.operators.outsized_documents import fold_patches
+from shelftide.operators.products import UPSERT_RULES, screen_product_updates, upserted_products
 from shelftide.plans import maintenance
 from shelftide.plans.archive import archive_history
 from shelftide.plans.audit import audit
 from shelftide.plans.deletion import apply_deletes
+from shelftide.queries.inputs import read_tables
 from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS
 from shelftide.sources.store import Write
 from tests.awkward import AwkwardData
 from tests.brute_force.catalog import patched
-from tests.support import assert_same_rows, day, rows_of, series, table, values_of
+from tests.support import assert_same_rows, day, plan_of, rows_of, series, table, values_of
 
 MANY_DIGITS = '{"a":{"y":0.12345678901234567891}}'
 
@@ -36,22 +39,42 @@ def test_how_attributes_merge(spark, rule, versions, merged):
     assert products.first().attributes == merged
 
 
-def test_patches_folded_in_segments_equal_patches_folded_one_by_one(spark, tiny_segments):
+@pytest.mark.parametrize("merge", [patch_documents, fold_patches])
+def test_patches_merged_by_path_or_in_segments_equal_patches_folded_one_by_one(spark, tiny_segments, merge):
     data = AwkwardData(seed=7)
     histories = {f"sku{n}": [data.mostly(data.patch(), *[{}] * 9, None) for _ in range(40)] for n in range(30)}
+    histories |= {f"short{n}": [data.patch(depth=4) for _ in range(n % 4 + 1)] for n in range(100)}
     rows = [
         dict(sku=sku, attributes=None if patch is None else json.dumps(patch))
         for sku, patches in histories.items()
         for patch in patches
     ]
     versions = table(spark, "product_updates", rows).withColumnRenamed("ingest_seq", "arrival")
-    merged = dict(patch_documents(versions).collect())
+    merged = dict(merge(versions).collect())
     for sku, (document, *patches) in histories.items():
         for patch in patches:
             document = patched(document, patch)
         assert json.loads(merged[sku] or "null") == document
 
 
+def test_paths_keep_keys_apart_that_quote_or_extend_each_other(spark):
+    keys = ["", "a", 'a":"b', "a\\", "ab", "{", "é😀"]
+    first = {key: {inner: None for inner in keys} for key in keys}
+    patches = [{"a": 1, "": {"": {"": None}}}, {"a": {"b": [None, {"c": None}]}, 'a":"b': None, "{": {"{": "null"}}]
+    rows = [dict(sku="A", attributes=json.dumps(version)) for version in (first, *patches)]
+    merged = patch_documents(table(spark, "product_updates", rows).withColumnRenamed("ingest_seq", "arrival"))
+    assert json.loads(merged.first().attributes) == reduce(patched, patches, first)
+
+
+@pytest.mark.parametrize("rule", ["shallow", "patch"])
+def test_the_sample_updates_are_screened_and_merged_without_python(spark, data_root, rule):
+    names = ["products", "product_updates", "categories", "competitors"]
+    products, *others = read_tables(spark, str(data_root / "sf0.1"), *names)
+    valid = screen_product_updates(*others).where("reason IS NULL")
+    steps = plan_of(upserted_products(products, valid, UPSERT_RULES[rule], "ingest_seq"))
+    assert "Python" not in steps and "Arrow" not in steps
+
+
 def test_the_first_price_of_a_key_is_inserted_and_the_last_is_upserted(spark, awkward_store):
     key = dict(product_id=1, competitor_id=1, scraped_at=day(100))
     updates = table(spark, "price_updates", [key | dict(price=10), key | dict(price=12, currency="EUR"), dict(price=1)])

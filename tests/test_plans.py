@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelftide.analytics import history, market, monitoring, spells
 from shelftide.analytics.lookups import with_product
 from shelftide.analytics.monitoring import price_outliers
-from shelftide.operators import integrity
+from shelftide.operators import integrity, selection
 from shelftide.operators.deletes import with_removal_cause
 from shelftide.operators.ordered import SEGMENT_ROWS_SETTING, OrderedGroups
 from shelftide.operators.series import history_around
@@ -90,18 +90,6 @@ def test_joins_on_the_product_split_its_partition_when_nothing_can_be_broadcast(
             assert "skew=true" in plan_of(joined)
 
 
-@pytest.fixture
-def written(monkeypatch):
-    """The DataFrames that a module materializes from now on."""
-
-    def watch(module):
-        frames = []
-        monkeypatch.setattr(module, "materialize", lambda rows: frames.append(rows) or materialize(rows))
-        return frames
-
-    return watch
-
-
 def busiest_share(rows):
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
@@ -142,7 +130,7 @@ def test_no_task_of_the_audit_gets_all_rows_of_a_repeated_key(spark, data_root,
 
 def test_quartiles_write_no_observations_but_those_at_a_boundary(spark, data_root, written):
     prices, products = read_tables(spark, str(data_root / "sf0.01"), "price_history", "products")
-    frames = written(history)
+    frames = written(selection)
     steps = plan_of(history.price_quartiles(prices, products))
     assert steps.count("price_history.parquet") == 1 and "Window" not in steps
     assert sum(plan_of(rows).count("price_history.parquet") for rows in frames) == 2

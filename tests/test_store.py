@@ -109,6 +109,13 @@ def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse_and_leaves_
     assert spark.sparkContext.getCheckpointDir() == checkpoint_dir
 
 
+def test_a_cluster_refuses_to_fall_back_on_a_local_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "rows")
+
+
 def test_new_ids_are_unique_higher_and_independent_of_partitioning(spark):
     new = spark.range(200_000).selectExpr("id AS key")
     ids = with_new_ids(new, 999, ["key"])
@@ -138,7 +145,7 @@ def history(spark, mode, *days, first_id=1, **columns):
 
 def test_the_key_check_of_a_batch_with_one_very_late_row_opens_only_its_dates(spark, store):
     store.commit(history(spark, "append", *range(-150, 30)))
-    batch = table(spark, "price_updates", [dict(scraped_at=time) for time in (day(20.5), day(21), day(-140), None)])
+    batch = table(spark, "price_updates", series([1] * 4, scraped_at=[day(20.5), day(21), day(-140), None]))
     stored = history_on_dates_of(store, batch)
     assert {re.search("month=([^/]+)", name)[1] for name in stored.inputFiles()} == {"2023-10", "2024-03"}
     assert values_of(stored, "scraped_at", by="id") == [day(-140), day(20), day(21)]

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelftide.queries import plain_sql
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, Write
 from shelftide.streaming import prices
 from shelftide.streaming.alert_counts import alert_counts_job
 from shelftide.streaming.feeds import feed_load_job
+from shelftide.streaming.memory import SeriesMemory, recalled
 from shelftide.streaming.runner import StreamJob, replay
-from tests.support import arrow_table, assert_same_rows, day, plan_of, rows_of, run_sql, series, values_of
+from tests.support import arrow_table, assert_same_rows, day, plan_of, rows_of, run_sql, series, table, values_of
 
 
 @pytest.fixture
@@ -45,6 +46,49 @@ def test_a_series_is_remembered_across_a_failed_batch_and_a_restart(deliver):
     assert values_of(alerts, "alert_type", "old_price", by="id") == [("price_drop", 100)]
 
 
+def test_a_batch_gets_the_state_of_only_its_own_series_from_rocksdb(spark, store, deliver, tmp_path):
+    history = [row for product in range(50) for row in series([100], product_id=product)]
+    store.commit(Write("append", "price_history", table(spark, "price_history", history)))
+    job, seen = prices.price_alerts_job(), []
+
+    def step(opened, batch):
+        seen.append(values_of(recalled(batch), "product_id", "price", by="product_id"))
+        return job.step(opened, batch)
+
+    for price, days in [(80, 400), (40, 900)]:
+        opened = deliver(dataclasses.replace(job, step=step), series([price], product_id=7, scraped_at=[day(days)]))
+    # The first batch also brings the whole history's notes into the state store.
+    assert len(seen[0]) == 50 and seen[1] == [(7, 80)] and opened.read("price_alerts").count() == 2
+    assert list(tmp_path.glob("store/_streams/*/state/0/*/*.changelog"))
+
+
+def test_files_that_land_during_an_outage_see_the_notes_of_the_interrupted_batch(deliver, monkeypatch):
+    job, (first, second, third) = prices.price_alerts_job(), series([100, 80, 60])
+
+    def crash(*_):
+        raise InterruptedError
+
+    deliver(job, [first])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SeriesMemory, "save", crash)
+        deliver(job, [second])
+    alerts = deliver(job, [third]).read("price_alerts")
+    assert values_of(alerts, "old_price", "new_price", by="created_at") == [(100, 80), (80, 60)]
+
+
+def test_a_running_stream_takes_up_its_own_notes_and_then_rests(store, tmp_path):
+    (inbox := tmp_path / "live").mkdir()
+    query = prices.price_alerts_job().start(store, str(inbox), interval="100 milliseconds")
+    try:
+        for number, row in enumerate(series([100, 80])):
+            pq.write_table(arrow_table("price_updates", [row]), tmp_path / "landing.parquet")
+            (tmp_path / "landing.parquet").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(store.read("price_alerts"), "old_price", by="id") == [100]
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(deliver, monkeypatch):
     job, alert, commit = alert_counts_job(), dict(product_id=1, alert_type="price_drop"), Store.commit
 
