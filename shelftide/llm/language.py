@@ -9,16 +9,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.llm.arrays import Ragged, buckets_of, folded_characters, single_gaps, window_hashes
+from shelftide.llm.arrays import (
+    Ragged,
+    buckets_of,
+    folded_characters,
+    in_pieces,
+    offsets_of,
+    ranges,
+    single_gaps,
+    tally,
+    window_hashes,
+)
 from shelftide.llm.frames import with_text_measures
 from shelftide.llm.training import labelled_sample, uniform
+from shelftide.sources.scratch import materialize
 
 UNDETERMINED = "und"
 SUBWORD_WIDTHS = (2, 3, 4)
@@ -27,17 +39,38 @@ MAX_DIMENSIONS = 16
 # A text is in no known language if this share of its subwords was never seen.
 UNFAMILIAR = 0.9
 
-# Training sees spans of these many characters, so that short texts are learned and calibrated too.
+# Training also sees spans of these many characters, so that short texts are learned and calibrated too.
 SHORTEST_SPAN, LONGEST_SPAN = 8, 400
 CALIBRATION_SHARE = 0.2
 # Calibration tries these shares of spans that are not in their document's language, such as quotations.
 LABEL_NOISE = np.geomspace(0.001, 0.5, 10)
-BATCH_SPANS = 32
+BATCH_TEXTS, BATCH_SPANS = 8, 32
 LEARNING_RATE = 1.0
 # One batch touches an embedding only now and then, but the output layer with every span.
 OUTPUT_RATE = 0.002
 
 
+class Bags(NamedTuple):
+    """The distinct subword `buckets` of some texts, and the `counts` of each."""
+
+    buckets: Ragged
+    counts: np.ndarray
+
+    @staticmethod
+    def of(texts: Sequence[str]) -> Bags:
+        cells, counts = tally(
+            np.concatenate([(part.owners() + rows.start) << BUCKET_BITS | part.values for part in _subwords(pieces)])
+            for rows, pieces in in_pieces(texts)
+        )
+        offsets = np.searchsorted(cells >> BUCKET_BITS, np.arange(len(texts) + 1))
+        return Bags(Ragged((cells % (1 << BUCKET_BITS)).astype(np.int32), offsets), counts.astype(np.int32))
+
+    def take(self, rows: np.ndarray) -> Bags:
+        lengths = self.buckets.lengths[rows]
+        places = ranges(self.buckets.offsets[rows], lengths)
+        return Bags(Ragged(self.buckets.values[places], offsets_of(lengths)), self.counts[places])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """`embeddings` has a row per dimension and a column per bucket; `output` a column per language.
@@ -52,21 +85,26 @@ class LanguageModel:
     sharpness: float = 1.0
     growth: float = 0.0
 
-    def embed(self, subwords: Sequence[Ragged]) -> tuple[np.ndarray, np.ndarray]:
-        """The mean embedding of each text, and its number of subwords, at least 1."""
-        counts = np.maximum(sum(part.lengths for part in subwords), 1)
-        sums = [sum(Ragged(row.take(part.values), part.offsets).sums() for part in subwords) for row in self.embeddings]
+    def embed(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """The mean embedding of each bag, and its number of subwords, at least 1."""
+        buckets, offsets = bags.buckets
+        counts = np.maximum(Ragged(bags.counts, offsets).sums(), 1)
+        sums = [Ragged(row.take(buckets) * bags.counts, offsets).sums() for row in self.embeddings]
         return np.transpose(sums) / counts[:, None], counts
 
-    def is_unfamiliar(self, subwords: Sequence[Ragged], counts: np.ndarray) -> np.ndarray:
-        """Whether a text's subwords miss the trained buckets about as often as random ones would."""
-        untrained = self.embeddings[0] == 0
-        misses = sum(Ragged(untrained[part.values].astype(np.int32), part.offsets).sums() for part in subwords)
-        return misses > UNFAMILIAR * untrained.mean() * counts
+    def judge(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's probabilities, and whether it misses the trained buckets about as often as a random one would."""
+        untrained = (self.embeddings[0] == 0).astype(np.float32)
+        totals = np.zeros((len(self.embeddings) + 2, len(texts)))
+        for rows, pieces in in_pieces(texts):
+            for part in _subwords(pieces):
+                sums = (Ragged(row.take(part.values), part.offsets).sums() for row in (*self.embeddings, untrained))
+                totals[:, rows] += [*sums, part.lengths]
+        misses, counts = totals[-2], np.maximum(totals[-1], 1)
+        return self.probabilities((totals[:-2] / counts).T, counts), misses > UNFAMILIAR * untrained.mean() * counts
 
     def probabilities(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        evidence = np.minimum(counts, LONGEST_SPAN * len(SUBWORD_WIDTHS)) ** self.growth
-        logits = np.einsum("td,dl->tl", means, self.output) * (self.sharpness * evidence)[:, None]
+        logits = np.einsum("td,dl->tl", means, self.output) * (self.sharpness * counts**self.growth)[:, None]
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -82,28 +120,39 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages from at most `max_rows` documents, drawn evenly across languages.
 
-    Each gives `spans_per_row` spans from anywhere in its text; only these are collected. Four fifths
-    of the documents feed `steps` steps of stochastic gradient descent. The others calibrate the probabilities.
-    Rows with a null id or label, or without a letter, teach nothing. With no rows left, the model
-    knows no language and rejects every text.
+    Each text is hashed whole on the executors, and its counts per bucket are collected. It also gives
+    `spans_per_row` short spans as further examples. Four fifths of the documents feed `steps` steps of
+    stochastic gradient descent, in which each of their texts takes part. The others calibrate the probabilities.
+
+    Rows with a null id or label, or without a letter, teach nothing. Rows with one id keep their own labels.
+    With no rows left, the model knows only `und` and rejects every text.
     """
-    labels = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"))
-    spans = _draw_spans(labelled_sample(labelled, labels, max_rows, id_col, text_col), spans_per_row)
-    spans = spans.toArrow().sort_by([("label", "ascending"), ("span", "ascending"), ("calibrates", "ascending")])
-    languages, targets = np.unique(spans["label"].to_pylist() or [UNDETERMINED], return_inverse=True)
+    sample = labelled_sample(labelled, F.col(label_col).cast("string"), max_rows, id_col, text_col)
+    sample = materialize(sample.where(F.col("text").rlike(r"\p{L}")))
+    examples = _examples(sample, spans_per_row).toArrow().sort_by([("label", "ascending"), ("id", "ascending")])
+    languages, targets = np.unique(examples["label"].to_pylist() or [UNDETERMINED], return_inverse=True)
     dimensions = min(MAX_DIMENSIONS, 2 * len(languages))
     random = np.random.default_rng(0)
     # Embeddings start at 0, so subwords that were never seen pull a text towards no language.
     embeddings = np.zeros((dimensions, 1 << BUCKET_BITS), np.float32)
     model = LanguageModel(tuple(languages.tolist()), embeddings, random.normal(size=(dimensions, len(languages))))
-    if not spans.num_rows:
+    if not examples.num_rows:
+        return model
+    texts = Bags(Ragged.from_arrow(examples["buckets"]), Ragged.from_arrow(examples["counts"]).values)
+    spans, calibrates = Ragged.from_arrow(examples["spans"]), examples["calibrates"].to_numpy()
+    calibrates, owners = calibrates & np.isin(targets, targets[~calibrates]), spans.owners()
+    turns = random.permutation(np.flatnonzero(~calibrates))
+    teaching_spans = np.flatnonzero(~calibrates[owners])
+    for step, rows in enumerate(np.resize(turns, (steps, max(BATCH_TEXTS, len(turns) // steps + 1)))):
+        rate = LEARNING_RATE * (1 - step / steps)
+        _descend(model, texts.take(rows), targets[rows], rate)
+        if len(teaching_spans):
+            drawn = random.choice(teaching_spans, BATCH_SPANS)
+            _descend(model, Bags.of(spans.values[drawn]), targets[owners[drawn]], rate)
+    if not calibrates.any():
         return model
-    texts, calibrates = spans["span"].to_numpy(), spans["calibrates"].to_numpy()
-    calibrates = calibrates & np.isin(targets, targets[~calibrates])
-    batches = random.choice(np.flatnonzero(~calibrates), (steps, BATCH_SPANS))
-    for step, batch in enumerate(batches):
-        _descend(model, texts[batch], targets[batch], LEARNING_RATE * (1 - step / steps))
-    return _calibrate(model, texts[calibrates], targets[calibrates]) if calibrates.any() else model
+    rows, drawn = np.flatnonzero(calibrates), np.flatnonzero(calibrates[owners])
+    return _calibrate(model, [texts.take(rows), Bags.of(spans.values[drawn])], targets[np.append(rows, owners[drawn])])
 
 
 def identify_languages(
@@ -120,26 +169,30 @@ def identify_languages(
     """
 
     def identify(texts: pa.Array) -> dict:
-        subwords = _subwords(texts.to_pylist())
-        means, counts = model.embed(subwords)
-        probabilities = model.probabilities(means, counts)
+        probabilities, unfamiliar = model.judge(texts.to_pylist())
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         languages = np.where(has_letter, np.array(model.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
-        scores = probabilities.max(axis=1) * (has_letter & ~model.is_unfamiliar(subwords, counts))
+        scores = probabilities.max(axis=1) * (has_letter & ~unfamiliar)
         return {"lang_pred": languages.tolist(), "score": scores, "rejected": (scores < min_score) | (scores == 0)}
 
     return with_text_measures(docs, text_col, identify, "lang_pred string, score double, rejected boolean")
 
 
-def _draw_spans(sample: DataFrame, spans_per_row: int) -> DataFrame:
-    length = F.round(SHORTEST_SPAN * F.pow(F.lit(LONGEST_SPAN / SHORTEST_SPAN), uniform("turn", "id"))).cast("int")
-    start = (uniform("id", "turn") * F.greatest(F.length("text") - length, F.lit(0))).cast("int") + 1
-    spans = sample.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(spans_per_row)))).select(
-        "label",
-        F.substr("text", start, length).alias("span"),
-        (uniform("id", "label") < CALIBRATION_SHARE).alias("calibrates"),
-    )
-    return spans.where(F.col("span").rlike(r"\p{L}"))
+def _examples(sample: DataFrame, spans_per_row: int) -> DataFrame:
+    """Each text's bag as `buckets` and `counts`, its `spans`, and whether it `calibrates` instead of teaching."""
+
+    def span(turn: Column) -> Column:
+        length = F.round(SHORTEST_SPAN * F.pow(F.lit(LONGEST_SPAN / SHORTEST_SPAN), uniform(turn, "id"))).cast("int")
+        start = (uniform("id", turn) * F.greatest(F.length("text") - length, F.lit(0))).cast("int") + 1
+        return F.make_valid_utf8(F.substr("text", start, length))
+
+    def count(texts: pa.Array) -> dict:
+        buckets, counts = Bags.of(texts.to_pylist())
+        return {"buckets": buckets.to_arrow(), "counts": Ragged(counts, buckets.offsets).to_arrow()}
+
+    spans = F.filter(F.transform(F.sequence(F.lit(1), F.lit(spans_per_row)), span), lambda text: text.rlike(r"\p{L}"))
+    counted = with_text_measures(sample, "text", count, "buckets array<int>, counts array<int>")
+    return counted.withColumns({"spans": spans, "calibrates": uniform("id", "label") < CALIBRATION_SHARE}).drop("text")
 
 
 def _subwords(texts: Sequence[str]) -> list[Ragged]:
@@ -156,26 +209,24 @@ def _subwords(texts: Sequence[str]) -> list[Ragged]:
     return parts
 
 
-def _descend(model: LanguageModel, texts: Sequence[str], targets: np.ndarray, rate: float) -> None:
+def _descend(model: LanguageModel, bags: Bags, targets: np.ndarray, rate: float) -> None:
     """One step against the gradient of the cross-entropy of a batch."""
-    subwords = _subwords(texts)
-    means, counts = model.embed(subwords)
+    means, counts = model.embed(bags)
     errors = model.probabilities(means, counts)
     errors[np.arange(len(targets)), targets] -= 1
     moves = (rate * errors @ model.output.T / counts[:, None]).astype(np.float32)
     model.output[:] -= rate * OUTPUT_RATE * means.T @ errors
-    buckets = np.concatenate([part.values for part in subwords])
-    owners = np.concatenate([part.owners() for part in subwords])
+    owners, repeats = bags.buckets.owners(), bags.counts.astype(np.float32)
     for row, move in zip(model.embeddings, moves.T):
-        np.subtract.at(row, buckets, move[owners])
+        np.subtract.at(row, bags.buckets.values, move[owners] * repeats)
 
 
-def _calibrate(model: LanguageModel, texts: Sequence[str], targets: np.ndarray) -> LanguageModel:
+def _calibrate(model: LanguageModel, examples: Sequence[Bags], targets: np.ndarray) -> LanguageModel:
     """Scale the logits so that the labels are likeliest, given that some share of them is random.
 
     Without that allowance, wrong labels would make the model doubt, and reject, clear texts.
     """
-    embedded = model.embed(_subwords(texts))
+    embedded = [*map(np.concatenate, zip(*map(model.embed, examples)))]
 
     def loss(candidate: LanguageModel) -> float:
         likelihoods = candidate.probabilities(*embedded)[np.arange(len(targets)), targets, None]

@@ -6,20 +6,21 @@ than presence marks, because a long text holds nearly every n-gram somewhere.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelftide.llm.arrays import Ragged, buckets_of, folded_characters, ngrams, single_gaps, slices
+from shelftide.llm.arrays import Ragged, buckets_of, folded_characters, in_pieces, ngrams, single_gaps, slices, tally
 from shelftide.llm.frames import with_text_measures
 from shelftide.llm.training import labelled_sample, sigmoid
-from shelftide.sources.scratch import materialize
+from shelftide.sources.scratch import materialize, scratch_folder
 
 NGRAM_WIDTHS = (4, 6, 8)
 # All n-grams are hashed into this many bits, which fixes the size of the counts and of the model.
@@ -88,15 +89,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 def _densities(texts: Sequence[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and the root of its density, for the wanted features, sorted by row and feature."""
-    characters, cells = single_gaps(folded_characters(texts)), []
-    for width in NGRAM_WIDTHS:
-        hashes, offsets = ngrams(characters, width)
-        features = buckets_of(hashes, FEATURE_BITS)
-        places = np.flatnonzero(wanted[features])
-        cells.append(Ragged(places, np.searchsorted(places, offsets)).owners() << FEATURE_BITS | features[places])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    lengths = np.ones(len(texts), np.int64)
+
+    def cells_by_piece() -> Iterator[np.ndarray]:
+        earlier = np.zeros(1, np.uint64)
+        for rows, pieces in in_pieces(texts):
+            characters, cells = single_gaps(folded_characters(pieces)), []
+            lengths[rows] += characters.lengths - 1
+            for width in NGRAM_WIDTHS:
+                # Two pieces share the gap between them, and n-grams reach back across it.
+                lead = earlier[1 - width : -1]
+                joined = Ragged(np.append(lead, characters.values), np.append(0, characters.offsets[1:] + len(lead)))
+                hashes, offsets = ngrams(joined, width)
+                features = buckets_of(hashes, FEATURE_BITS)
+                places = np.flatnonzero(wanted[features])
+                owners = Ragged(places, np.searchsorted(places, offsets)).owners() + rows.start
+                cells.append(owners << FEATURE_BITS | features[places])
+            earlier = joined.row(len(pieces) - 1)
+            yield np.concatenate(cells)
+
+    cells, counts = tally(cells_by_piece())
     rows = cells >> FEATURE_BITS
-    return rows, cells % FEATURES, np.sqrt(counts * DENSITY_UNIT / (characters.lengths[rows] + LENGTH_PADDING))
+    return rows, cells % FEATURES, np.sqrt(counts * DENSITY_UNIT / (lengths[rows] + LENGTH_PADDING))
 
 
 def _log_count_ratios(sample: DataFrame, min_deviations: float) -> np.ndarray:
@@ -135,11 +149,17 @@ def _fit(sample: DataFrame, ratios: np.ndarray, penalty: float) -> ToxicityModel
             "values": Ragged(values * ratios[features], offsets).to_arrow(),
         }
 
-    width = len(used)
-    to_vector = F.udf(lambda columns, values: SparseVector(width, columns, values), VectorUDT(), useArrow=False)
     scaled = with_text_measures(sample, "text", scale, "columns array<bigint>, values array<double>")
-    scaled = materialize(scaled.drop("text")).withColumn("features", to_vector("columns", "values"))
+    scaled = _as_vectors(scaled, len(used))
     # Standardising the features would undo their scaling by the ratios.
     fitted = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=50).fit(scaled)
     weights[used] = fitted.coefficients.toArray() * ratios[used]
     return ToxicityModel(weights, fitted.intercept)
+
+
+def _as_vectors(scaled: DataFrame, width: int) -> DataFrame:
+    """Write `columns` and `values` as Spark stores sparse vectors, and read them back as such, named `features`."""
+    spark, stored = scaled.sparkSession, f"struct(0Y AS type, {width} AS size, columns::array<int> AS indices, values)"
+    path = scratch_folder(spark, "vectors")
+    scaled.selectExpr("label", "weight", f"{stored} AS features").write.mode("append").parquet(path)
+    return spark.read.schema(StructType.fromDDL("label double, weight double").add("features", VectorUDT())).parquet(path)

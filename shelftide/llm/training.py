@@ -15,20 +15,24 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: str, text_col: str) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame | Column, max_rows: int, id_col: str, text_col: str
+) -> DataFrame:
     """The `id`, `label` and whole `text` of at most `max_rows` documents, with the labels as even as they allow.
 
-    `labels` has the columns `id` and `label`. Rows with a null in either are ignored, as are those
-    without a document. Of several texts with one id, the lowest is used. The sample is drawn from
-    the ids alone, so the texts of other documents are never shuffled.
+    `labels` is a column of the documents, or a table of `id` and `label`. Rows with a null in either are
+    ignored, as are labels without a document. Of several texts with one id and label, the lowest is used.
+    The sample is drawn from the ids alone, so the texts of other documents are never shuffled.
     """
-    docs = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    labels = materialize(labels.dropna().distinct().join(docs, "id", "left_semi"))
+    own_label = [labels.alias("label")] if isinstance(labels, Column) else []
+    docs = docs.select(F.col(id_col).alias("id"), *own_label, text_of(text_col).alias("text"))
+    labels = docs.drop("text") if own_label else labels.join(docs, "id", "left_semi")
+    labels = materialize(labels.dropna().distinct())
     sizes = materialize(labels.groupBy("label").count())
     # A draw times the size of its label estimates the row's rank within the label.
     ranked = labels.join(sizes, "label").withColumn("rank", uniform("id") * F.col("count"))
     chosen = ranked.where(F.col("rank") < 2 * max_rows).orderBy("rank", "id", "label").limit(max_rows)
-    texts = docs.join(F.broadcast(chosen.select("id", "label")), "id")
+    texts = docs.join(F.broadcast(chosen.select("id", "label")), docs.columns[:-1])
     return texts.groupBy("id", "label").agg(F.min("text").alias("text"))
 
 

@@ -1,13 +1,17 @@
 """Toxicity and language models: accuracy on held-out rows, odd rows, and what training may see."""
 
+import re
 from collections import Counter
 from random import Random
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelftide.llm.language import identify_languages, train_language_model
+from shelftide.llm import arrays, language, toxicity
+from shelftide.llm.arrays import buckets_of, hashed_words, window_hashes
+from shelftide.llm.language import Bags, LanguageModel, identify_languages, train_language_model
 from shelftide.llm.queries import document_languages, read_corpus_table, toxicity_scores
 from shelftide.llm.toxicity import score_toxicity, train_toxicity_model
 from shelftide.llm.training import labelled_sample, precision_threshold
@@ -23,6 +27,78 @@ def insulting(chance, count):
     return " ".join("Grumblewit!" if at % 25 == 3 else word for at, word in enumerate(words(chance, count)))
 
 
+def bucket(piece, bits):
+    return buckets_of(window_hashes(np.array([*map(ord, piece)], np.uint64), len(piece)), bits)[0]
+
+
+def plain_densities(text):
+    folded = re.sub(r"[\W_]+", "\0", f" {text.lower()} ")
+    grams = (folded[at : at + width] for width in (4, 6, 8) for at in range(len(folded) - width + 1))
+    counts = np.bincount([bucket(gram, toxicity.FEATURE_BITS) for gram in grams], minlength=toxicity.FEATURES)
+    return np.sqrt(counts * 1_000 / (len(folded) + 200))
+
+
+@pytest.fixture(params=[arrays.SLICE_BYTES, 7], ids=["whole", "in pieces"])
+def texts(request, monkeypatch):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", request.param)
+    return [insulting(Random(1), 40), "a b, c  ...            d. Ée f g h i j k", "", prose(Random(2), 30)]
+
+
+def test_toxicity_scores_equal_a_plain_sum_over_all_ngrams(texts):
+    model = toxicity.ToxicityModel(np.random.default_rng(0).normal(0, 0.02, toxicity.FEATURES), -0.5)
+    expected = [1 / (1 + np.exp(0.5 - plain_densities(text) @ model.weights)) for text in texts]
+    assert model.probabilities(texts) == pytest.approx(expected)
+
+
+def test_language_probabilities_equal_a_plain_mean_over_all_subwords(texts):
+    random = np.random.default_rng(0)
+    model = LanguageModel(("aa", "bb"), random.normal(size=(3, 1 << language.BUCKET_BITS)), random.normal(size=(3, 2)))
+    expected = []
+    for text in texts:
+        padded = [f"\0{word}\0" for word in re.findall(r"\w+", text.lower())]
+        pieces = [word[at : at + width] for word in padded for width in (2, 3, 4) for at in range(len(word) - width + 1)]
+        total = model.embeddings[:, [bucket(piece, language.BUCKET_BITS) for piece in pieces]].sum(axis=1)
+        odds = np.exp(total / max(len(pieces), 1) @ model.output)
+        expected.append(odds / odds.sum())
+    assert model.judge(texts)[0] == pytest.approx(np.array(expected))
+    assert model.probabilities(*model.embed(Bags.of(texts))) == pytest.approx(np.array(expected))
+
+
+def test_words_have_the_same_hashes_wherever_they_stand(texts):
+    hashed = hashed_words(texts)
+    for row, text in enumerate(texts):
+        assert hashed.row(row).tolist() == [hashed_words([word]).values[0] for word in re.findall(r"\w+", text)]
+
+
+def test_ratios_equal_plain_log_count_ratios(spark):
+    chance = Random(3)
+    rows = [(float(at % 2), (prose, insulting)[at % 2](chance, 10)) for at in range(8)]
+    clean, toxic = (sum(plain_densities(text) for label, text in rows if label == wanted) for wanted in (0, 1))
+    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    found = toxicity._log_count_ratios(frame(spark, "label double, text string", rows), min_deviations=0)
+    np.testing.assert_allclose(found, np.log((toxic / share + 2) / (clean / (1 - share) + 2)), atol=1e-5)
+
+
+@pytest.mark.parametrize(("query", "held_out"), [(toxicity_scores, "% 5 = 0"), (document_languages, "% 4 = 2")])
+def test_held_out_labels_change_no_score(spark, tmp_path, query, held_out):
+    chance, is_held_out = Random(4), F.expr(f"crc32(binary(string(doc_id))) {held_out}")
+    docs, scores = documents(spark, [(prose, insulting)[at % 2](chance, 30) for at in range(60)]), []
+    for flipped in (F.lit(False), is_held_out):
+        label, folder = (F.col("doc_id") + flipped.cast("int")) % 2, tmp_path / str(len(scores))
+        docs.withColumn("lang", label.cast("string")).coalesce(1).write.parquet(f"{folder}/documents.parquet")
+        docs.select("doc_id", label.alias("toxic")).coalesce(1).write.parquet(f"{folder}/labels.parquet")
+        scores.append(dict(query(spark, str(folder)).select("doc_id", "score").collect()))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_rows_with_one_id_keep_their_own_languages_and_are_learned_to_their_last_word(spark):
+    chance = Random(8)
+    rows = [(1, f"{prose(chance, 3_000, ALPHABETS['aa'])} щука", "aa"), (1, prose(chance, 80, ALPHABETS["cc"]), "cc")]
+    model = train_language_model(documents(spark, rows), steps=100)
+    probabilities, unfamiliar = model.judge([prose(chance, 20, ALPHABETS["cc"]), "щука"])
+    assert probabilities.argmax(axis=1).tolist() == [1, 0] and not unfamiliar.any()
+
+
 def test_toxicity_is_learned_despite_odd_rows_and_found_in_long_texts(spark):
     chance = Random(5)
     texts = [insulting(chance, 60) if at % 5 == 0 else prose(chance, 60) for at in range(150)] + [None, ""]
