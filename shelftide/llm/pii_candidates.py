@@ -56,7 +56,9 @@ CERTAIN = {
 }
 
 # Loose formats, which miss little and propose much that is harmless. Their spans may overlap.
+# Where a pattern has a group, only that is proposed.
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_SECRET_CUE = r"""(?:(?:pass(?:word|wd|phrase)|pwd|secret|token|key)["']?(?: ?[=:] ?| is )|bearer )"""
 GENERATORS = [
     ("email", re.compile(rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}{_AT}(?:[\w-]{{1,63}}{_DOT}){{1,8}}[a-z]{{2,24}}\b")),
     ("ip", re.compile(r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}")),
@@ -65,10 +67,11 @@ GENERATORS = [
     ("phone", re.compile(r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])")),
     ("national_id", re.compile(r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])")),
     ("secret", re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}")),
+    ("secret", re.compile(rf"""(?i){_SECRET_CUE}["']?([^\s"']+)""")),
 ]
 
 # Only lines with one of these can hold a span. The pattern suits both Python and RE2.
-TRIGGER = r"(?i)[0-9@]|[\[(]at[\])]|\bdot\b|:[a-f]{0,4}:"
+TRIGGER = r"(?i)[0-9@]|[\[(]at[\])]|\bdot\b|:[a-f]{0,4}:| at [^ .]+\.|" + _SECRET_CUE
 
 # Words that tell what the value next to them is: one group per kind, then two for harmless values.
 CUES = {
@@ -111,9 +114,10 @@ def candidates(line: str, offset: int = 0) -> Iterator[tuple[Span, list[float]]]
     for generator, (kind, pattern) in enumerate(GENERATORS):
         origin = [number == generator for number in range(len(GENERATORS))]
         for match in pattern.finditer(line):
-            start, end = match.span()
-            context = _context_features(line[max(start - CONTEXT_BEFORE, 0) : start], line[end : end + CONTEXT_AFTER])
-            yield Span(kind, offset + start, offset + end), [*origin, *_format_features(match[0]), *context]
+            start, end = match.span(pattern.groups)
+            before, after = line[max(start - CONTEXT_BEFORE, 0) : start], line[end : end + CONTEXT_AFTER]
+            context = _context_features(kind, before, after)
+            yield Span(kind, offset + start, offset + end), [*origin, *_format_features(line[start:end]), *context]
 
 
 def _format_features(value: str) -> list[float]:
@@ -140,12 +144,14 @@ def _format_features(value: str) -> list[float]:
     ]
 
 
-def _context_features(before: str, after: str) -> list[float]:
-    """How near the last cue of each group stands before the value, and whether the value goes on at either end."""
+def _context_features(kind: str, before: str, after: str) -> list[float]:
+    """How near the last cue of each group and of its own kind stands before a value, and whether the value goes on."""
     before = before.lower()
     ends = (max((match.end() for match in cue.finditer(before)), default=None) for cue in CUE_PATTERNS)
+    distances = {group: CONTEXT_BEFORE if end is None else len(before) - end for group, end in zip(CUES, ends)}
     return [
-        *(CONTEXT_BEFORE if end is None else len(before) - end for end in ends),
+        *distances.values(),
+        distances[kind],
         re.search(r"(?:\w|[0-9][ ()./:-]{1,2}|[+(])$", before) is not None,
         re.match(r"\w|[ ()./:-]{1,2}[0-9]|-\w", after) is not None,
         re.search(r"[=:] ?[\"']?$", before) is not None,

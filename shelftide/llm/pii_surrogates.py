@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from random import Random
-from string import ascii_letters, ascii_lowercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ EXCERPT_LENGTH = 100
 EXAMPLE_COLUMNS = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 # In a format, each of these marks stands for one random character of its set.
-MARKS = {"#": digits, "%": "0123456789abcdef", "~": ascii_lowercase, "*": ascii_letters + digits}
+MARKS = {"#": digits, "%": "0123456789abcdef", "~": ascii_lowercase, "^": ascii_uppercase, "*": ascii_letters + digits}
 
 # Formats that are personal data in any context.
 TELLING = {
@@ -39,6 +39,7 @@ TELLING = {
 }
 # Formats that are personal data after a cue of their kind, and harmless elsewhere.
 AMBIGUOUS = {
+    "email": ("~~~~~ at ~~~~~~~.com", "~~~~~~~ at ~~~~~~.org", "~~~~ at ~~~~~~~~~.de"),
     "card": ("#" * 16, "#" * 15),
     "phone": ("#" * 10, "#" * 11, "###-####", "### ### ###"),
     "national_id": ("#" * 9, "### ## ####"),
@@ -48,10 +49,15 @@ AMBIGUOUS = {
 HARMLESS = (
     "20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "20##-1#-0# 1#:3#:0#", "0#:4#:5#", "19##-20##", "18## - 19##",
     "#.###.###", "##.###.###.###", "# ### ###", "#####.##", "#.########", "978-#-###-#####-#", "## ## # ### ##",
-    "# # # # # # # #", "#.#.3##.9##", "#" * 7, "#" * 8, "#" * 12, "#" * 13, "#" * 18, "~~~~~ at ~~~~~~~.com",
+    "# # # # # # # #", "#.#.3##.9##", "#" * 7, "#" * 8, "#" * 12, "#" * 13, "#" * 18,
     "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~/~~~~~~~~/20##/~~~~~~", "~~~~~~-~~~~-~~~~~~~~-##",
     "~~~~~~~~_~~~~~~~~~~_v#",
 )
+# What may be assigned to a password or key: secrets that people choose, and plain words of a sentence.
+CHOSEN_SECRETS = ("~~~~~~~#!", "^~~~~####", "~~~~" + "^~~~~" * 2, "~~~~" + "^~~~~" * 4, "^~$$~#~~", "#" + "*" * 11)
+PLAIN_WORDS = ("~~~", "~~~~~", "~~~~~~,", "~~~~~~~~.", "^~~~~", "~~~~~~~~~~~")
+SECRET_NAMES = ("password", "Password", "passwd", "pwd", "secret", "token", "api_key", "key")
+ASSIGNMENTS = ("{}: {}", '{} = "{}"', "{}={}", "{} is {}", '"{}": "{}"')
 # How a cue and its value are written.
 LAYOUTS = ("{} {}", "{}: {}", '{} = "{}"', "{}={}", "{} is {}", "{} no. {}", "{} number {}", "{} us on {}")
 
@@ -75,17 +81,33 @@ def plant_surrogates(docs: DataFrame, count: int = 6_000, seed: int = 0, text_co
 
 
 def _plant(context: str, random: Random) -> tuple[str, list[tuple[str, int, int]]]:
+    kind, personal, value, phrase = (_assignment if random.random() < 0.1 else _formatted_value)(random)
+    words = context.split(" ")
+    cut = random.randint(0, len(words))
+    before = " ".join([*words[:cut], ""])
+    start = len(before) + phrase.rindex(value)
+    return " ".join([before + phrase, *words[cut:]]), [(kind, start, start + len(value))] if personal else []
+
+
+def _formatted_value(random: Random) -> tuple[str, bool, str, str]:
+    """A kind, whether the value is personal data of it, the value, and the phrase that holds the value."""
     telling, ambiguous, harmless = range(3)
     sort = random.choice([telling, ambiguous, harmless])
     kind, formats = random.choice(list((TELLING if sort == telling else AMBIGUOUS).items()))
     personal = sort == telling or (sort == ambiguous and random.random() < 0.4)
-    template = random.choice(HARMLESS if sort == harmless else formats)
-    value = phrase = "".join(random.choice(MARKS.get(mark, mark)) for mark in template)
+    value = phrase = _fill(random.choice(HARMLESS if sort == harmless else formats), random)
     if (personal and sort == ambiguous) or random.random() < 0.4:
         cues = CUES[kind if personal else random.choice(["reference", "digest"])]
         phrase = random.choice(LAYOUTS).format(random.choice(cues), value)
-    words = context.split(" ")
-    cut = random.randint(0, len(words))
-    before = " ".join([*words[:cut], ""])
-    start = len(before) + phrase.rindex(value)
-    return " ".join([before + phrase, *words[cut:]]), [(kind, start, start + len(value))] if personal else []
+    return kind, personal, value, phrase
+
+
+def _assignment(random: Random) -> tuple[str, bool, str, str]:
+    """Like `_formatted_value`, for a value that only the name before it gives away."""
+    personal = random.random() < 0.5
+    value = _fill(random.choice(CHOSEN_SECRETS if personal else PLAIN_WORDS), random)
+    return "secret", personal, value, random.choice(ASSIGNMENTS).format(random.choice(SECRET_NAMES), value)
+
+
+def _fill(template: str, random: Random) -> str:
+    return "".join(random.choice(MARKS.get(mark, mark)) for mark in template)

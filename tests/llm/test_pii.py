@@ -5,6 +5,7 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from shelftide.llm.boosting import fit_boosted_trees
 from shelftide.llm.pii import redact_pii, train_pii_model
-from shelftide.llm.pii_candidates import certain_spans, suspicious_lines
+from shelftide.llm.pii_candidates import TRIGGER, candidates, certain_spans, suspicious_lines
 from shelftide.llm.pii_surrogates import plant_surrogates
 from shelftide.llm.queries import personal_data_spans
 from tests.llm.corpus import clashes_survive, documents, prose, with_clashes
@@ -62,6 +63,16 @@ def test_certain_spans_are_those_of_the_plain_patterns(pieces):
     assert sorted(found) == sorted(plain_spans(text))
 
 
+LOOSE_PIECES = [*"afé .:=-'", " at ", "(AT)", " dot ", "[dot]", "org", "Password", "key", " is ", "bearer ", "x" * 20]
+
+
+@settings(max_examples=2_000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(LOOSE_PIECES), max_size=12).map("".join))
+def test_every_line_with_a_candidate_passes_the_trigger_in_both_engines(line):
+    if any(candidates(line)):
+        assert any(suspicious_lines(line)) and pc.match_substring_regex(line, TRIGGER).as_py()
+
+
 def test_context_decides_about_candidates_and_certain_spans_always_stay(spark, model):
     digest = "9f2c4e7a1b8d3f6c0e5a7b9d2f4c6e8a0b1d3f5c"
     expected = {
@@ -71,11 +82,15 @@ def test_context_decides_about_candidates_and_certain_spans_always_stay(spark, m
         "my phone: 2025550149 thanks": "my phone: [PHONE] thanks",
         f'use token = "{digest}" here': 'use token = "[SECRET]" here',
         "to 10.0.0.1@mail.example": "to [EMAIL]",
+        "write to joanna at example.org": "write to [EMAIL]",
+        "password: hunter2!x": "password: [SECRET]",
+        'password = "correctHorseBatteryStapleXyz"': 'password = "[SECRET]"',
     }
     harmless = [
         None,
         "",
         "your order 2025550149 left",
+        "the key is simple, as shown at example.org",
         f"see commit {digest} too",
         "on 2024-03-15, version 2.0",
         "a" * 300_000 + "1" * 300_000,
