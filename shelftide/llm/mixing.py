@@ -67,6 +67,7 @@ def take_mix(planned: DataFrame, text_col: str = "text", size_col: str = "size")
 
     A document that is taken in part ends after that many words, and `taken` becomes the words of
     the row. Documents of which nothing is taken, such as null and empty texts, give no row.
+    An input column `epoch` is replaced; all others pass unchanged.
     """
     taken, size = F.col("taken"), F.col(size_col)
     epochs = F.sequence(F.lit(0), F.ceil(taken / size).cast("int") - 1)

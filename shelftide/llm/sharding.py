@@ -3,15 +3,17 @@
 Every group starts as a partial partition that fills one shard. The two partial partitions with the
 largest spread are combined, the fullest part of one with the emptiest of the other, until one is left.
 
-To run in parallel, the groups are dealt into batches of bounded size. Groups too heavy for a batch to
-balance are placed first, in the same way. Each batch then starts from its share of their loads as one
-more partial partition, so that the batches together fill the gaps that the heavy groups left.
+To run in parallel, the partial partitions are dealt into batches of bounded size. Each batch combines its
+own into one, and those are dealt and combined in turn, up to a single one. Groups too heavy for a batch to
+balance are placed first, in the same way. Each batch then starts from its share of their loads as one more
+partial partition, so that its own takes the shape of the gaps that the heavy groups left.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -72,14 +74,23 @@ def write_shards(placed: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def difference(sizes: Sequence[float], loads: Sequence[float]) -> np.ndarray:
-    """The shard of each size, given the `loads` that the shards have already."""
-    shards, count = len(loads), len(sizes)
+def difference(sizes: Sequence[float], loads: Sequence[float], owners: Sequence | None = None) -> np.ndarray:
+    """The shard of each size, given the `loads` that the shards have already.
+
+    Sizes that have one owner are the parts of a partial partition, and go to different shards.
+    """
+
+    def ranked(age: int, parts: list[tuple[float, int]]) -> tuple:
+        parts.sort(reverse=True)
+        return (parts[-1][0] if len(parts) == shards else 0) - parts[0][0], age, parts
+
+    shards, count, partials = len(loads), len(sizes), defaultdict(list)
     # A partial partition lists its filled parts, fullest first, as a load and one of the part's items.
     # Items from `count` on stand for the shards themselves.
-    start = sorted(((load, count + shard) for shard, load in enumerate(loads)), reverse=True)
-    heap = [(-size, item, [(size, item)]) for item, size in enumerate(sizes)]
-    heap.append((start[-1][0] - start[0][0], count, start))
+    for item, (size, owner) in enumerate(zip(sizes, owners or range(count))):
+        partials[owner].append((size, item))
+    start = [(load, count + shard) for shard, load in enumerate(loads)]
+    heap = [ranked(*entry) for entry in enumerate([*partials.values(), start])]
     heapq.heapify(heap)
     joined_to = list(range(count + shards))
     while len(heap) > 1:
@@ -90,9 +101,7 @@ def difference(sizes: Sequence[float], loads: Sequence[float]) -> np.ndarray:
         for (load, item), (other_load, other) in zip(first[alone_first:], reversed(second[alone_second:])):
             joined_to[min(item, other)] = max(item, other)
             parts.append((load + other_load, max(item, other)))
-        parts.sort(reverse=True)
-        emptiest = parts[-1][0] if len(parts) == shards else 0
-        heapq.heappush(heap, (emptiest - parts[0][0], age, parts))
+        heapq.heappush(heap, ranked(age, parts))
     for item in reversed(range(count)):
         joined_to[item] = joined_to[joined_to[item]]
     return np.array(joined_to[:count], np.int32) - count
@@ -110,15 +119,29 @@ def _place(groups: DataFrame, shards: int, batch_groups: int) -> DataFrame:
             loads[shard] = load
         groups = groups.where(F.col("size") <= light_limit)
     loads_per_byte = loads / max((total or 0) - loads.sum(), 1)
+    light = _combine(groups.withColumn("part", F.lit(0)), count, loads_per_byte, batch_groups).drop("part")
+    return light if heavy is None else light.unionByName(heavy)
+
+
+def _combine(parts: DataFrame, count: int, loads_per_byte: np.ndarray, batch_parts: int) -> DataFrame:
+    """Add the `shard` of about `count` rows, each a `part` of the partial partition that `group` names."""
+    batches = max(math.ceil(count / batch_parts), 1)
+    dealt = parts.select("group", "part", "size", F.pmod(F.xxhash64("group"), F.lit(batches)).alias("batch"))
 
     def balance(batch):
-        batch = batch.select(["group", "size"]).sort_by("group")
+        batch = batch.sort_by([("group", "ascending"), ("part", "ascending")])
         sizes = batch["size"].to_pylist()
-        return batch.append_column("shard", pa.array(difference(sizes, (loads_per_byte * sum(sizes)).tolist())))
-
-    dealt = groups.groupBy(F.pmod(F.xxhash64("group"), F.lit(batches)))
-    light = materialize(dealt.applyInArrow(balance, "group binary, size bigint, shard int"))
-    return light if heavy is None else light.unionByName(heavy)
+        shards = difference(sizes, (loads_per_byte * sum(sizes)).tolist(), batch["group"].to_pylist())
+        return batch.append_column("shard", pa.array(shards))
+
+    columns = ", ".join([*map(" ".join, dealt.dtypes), "shard int"])
+    placed = materialize(dealt.groupBy("batch").applyInArrow(balance, columns))
+    if batches == 1:
+        return placed.drop("batch")
+    combined = placed.groupBy("batch", "shard").sum("size").toDF("group", "part", "size")
+    final = _combine(combined, batches * len(loads_per_byte), loads_per_byte, batch_parts)
+    final = final.selectExpr("group AS batch", "part AS shard", "shard AS final")
+    return placed.join(final, ["batch", "shard"]).selectExpr("group", "part", "size", "final AS shard")
 
 
 def _first_slots(members: DataFrame) -> DataFrame:

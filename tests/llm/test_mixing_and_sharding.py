@@ -7,6 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelftide.llm.frames import word_count
 from shelftide.llm.mixing import cycling_weights, plan_mix, take_mix
@@ -69,6 +70,21 @@ def test_a_mix_of_odd_rows_meets_every_budget_whatever_the_partitioning(spark):
     assert all(originals[row["doc_id"]].startswith(row["text"]) for row in copies)
 
 
+def test_documents_are_taken_in_the_order_of_their_draws_until_the_budget_is_spent(spark):
+    chance = Random(20)
+    docs = documents(spark, [(at, prose(chance, chance.randint(0, 30)), None, "aab"[at % 3]) for at in range(200)])
+    docs = docs.withColumns({"size": word_count("text"), "epoch": F.lit("mine")})
+    planned = plan_mix(docs, cycling_weights(docs, (3, 1)), 1.5, 2)
+    rows = rows_of(planned.orderBy(F.xxhash64("doc_id", "size", F.lit(0))))
+    left, taken = {row["source"]: int(row["target"] + 0.5) for row in rows}, Counter()
+    for row in rows * 2:
+        share = min(row["size"], left[row["source"]])
+        taken[row["doc_id"]] += share
+        left[row["source"]] -= share
+    assert totals(rows, "taken", "doc_id") == taken
+    assert {row.epoch for row in take_mix(planned).collect()} == {0, 1}
+
+
 def test_sources_without_weight_get_nothing_and_limits_hold_when_the_budget_is_out_of_reach(spark):
     docs = frame(
         spark, "doc_id int, source string, size int", [(1, "a", 10), (2, "b", 90), (3, "c", 5), (4, "a", None)]
@@ -96,6 +112,26 @@ def test_differencing_beats_the_greedy_choice_and_fills_given_gaps():
     assert np.bincount(difference([1] * 9, [0, 50, 3]), minlength=3).tolist() == [6, 0, 3]
 
 
+def plain_differencing(sizes, shards):
+    partials = [[size] + [0] * (shards - 1) for size in sizes]
+    while len(partials) > 1:
+        partials.sort(key=lambda loads: max(loads) - min(loads))
+        partials.append([*map(sum, zip(sorted(partials.pop()), sorted(partials.pop(), reverse=True)))])
+    return sorted(partials[0])
+
+
+@pytest.mark.parametrize("shards", [2, 5, 24])
+def test_differencing_equals_its_plain_version(shards):
+    sizes = Random(shards).sample(range(10**12), 200)
+    assert sorted(np.bincount(difference(sizes, [0] * shards), sizes)) == plain_differencing(sizes, shards)
+
+
+def test_the_errors_of_batches_do_not_add_up_over_three_levels(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "lpad(id, 92, '0') AS text")
+    counts = [count for _, count in assign_shards(docs, 24, batch_groups=1).groupBy("shard").count().collect()]
+    assert len(counts) == 24 and max(counts) - min(counts) == 1
+
+
 @pytest.mark.parametrize("batch_groups", [1, 4_096])
 def test_shards_are_even_around_groups_that_cannot_be_split(spark, batch_groups):
     chance = Random(16)
