@@ -1,8 +1,9 @@
 """Finding test items in training documents: BM25 retrieval for every passage, then a check of word overlap.
 
 Spark builds the index. Its terms are pairs of adjacent words, which are rare enough for WAND to
-dismiss nearly every passage at once. The index travels to the documents in shards of bounded size,
-one pass over the corpus each, so that no text is shuffled for the search.
+dismiss nearly every passage at once. Question and answer are separate entries, so that neither can
+hide the other. The index travels to the documents in shards of bounded size, one pass over the corpus
+each, so that no text is shuffled for the search.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from shelftide.sources.scratch import materialize
 K1, B = 1.2, 0.75
 TERM_WORDS = 2
 OVERLAP_WORDS = 4
-MIN_STRIDE = 64
-# Scores are integers, in which this is the score of an item against its own text.
+# Items are searched for in passages of their own length class. Classes begin here and grow by this factor.
+MIN_STRIDE, STRIDE_GROWTH = 64, 4
+# Scores are integers, in which this is the score of an entry against its own text.
 FULL_SCORE = 1 << 30
 
 HITS = "array<struct<item bigint, first_word bigint, bm25 double, question_overlap double, answer_overlap double>>"
@@ -37,14 +39,15 @@ HITS = "array<struct<item bigint, first_word bigint, bm25 double, question_overl
 class LeakRule:
     """When a passage counts as a leak of an item.
 
-    It is retrieved with `min_score` of the BM25 score that the item's own text has. It then must
-    cover `min_overlap` of the question, or that much of the answer and half as much of the question.
-    Items of fewer than `min_item_words` words occur by chance and are not searched for.
+    It is retrieved with `min_score` of the BM25 score that the question or the answer itself has. It then
+    must cover `min_overlap` of the question, or that much of the answer and half as much of the question.
+    Fewer than `telling_words` words often match by chance. A shorter question or answer therefore borrows
+    words from the other, and a shorter item must occur in full.
     """
 
     min_score: float = 0.4
     min_overlap: float = 0.6
-    min_item_words: int = 6
+    telling_words: int = 6
 
 
 def find_leaks(
@@ -59,25 +62,24 @@ def find_leaks(
 
     `items` has the columns `item_id`, `question` and `answer`. Where the answer is null or has no
     words, the last quarter of the question takes its place. A leak holds the `first_word` of the best
-    passage, its `bm25` score as a share of the item's own, and the shares of question and answer that
-    lie in four-word runs of the passage. Case, punctuation and spacing are ignored. Passages overlap by
-    at least the longest item, so no cut can hide one. A shard of the index holds `shard_words` words.
+    passage, its `bm25` score as a share of the question's or answer's own, and the shares of the two that
+    lie in four-word runs of the passage. Case, punctuation and spacing are ignored, and in scripts without
+    spaces every character is a word. Passages overlap by at least an item's length, so no cut can hide it.
+    A shard of the index holds `shard_words` words.
 
-    Repeated items count once, and items with one id give one leak, the best. Null and empty items are
+    Repeated items count once, and items with one id give one leak, the best. Items without a word are
     ignored; null and empty texts are clean, as is every text if there are no items.
     Long texts are read whole, repeated rows each get their result, and an empty table stays empty.
     Input columns named like the added ones are replaced; all others pass unchanged.
     """
     items = _prepare(items, rule, shard_words)
-    count, mean_length, longest, shards = items.agg(
-        F.count("*"), F.avg(F.size("terms")), F.max(F.size("words")), F.collect_set("shard")
-    ).first()
-    postings = _postings(items, count, mean_length)
+    entries = _entries(items, rule)
+    count, mean_length, shards = entries.agg(F.count("*"), F.avg(F.size("terms")), F.collect_set("shard")).first()
+    postings = _postings(entries, count, mean_length)
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), text_of(text_col).alias("text"))
-    stride = max(MIN_STRIDE, longest or 0)
     hits = union_all(
-        _search_shard(texts, *(rows.where(F.col("shard") == shard) for rows in (items, postings)), stride, rule)
+        _search_shard(texts, *(rows.where(F.col("shard") == shard) for rows in (items, postings)), rule)
         for shard in shards or [0]
     )
     evidence = F.struct("item_id", "first_word", "bm25", "question_overlap", "answer_overlap")
@@ -94,41 +96,53 @@ def _prepare(items: DataFrame, rule: LeakRule, shard_words: int) -> DataFrame:
 
     def split(texts: pa.Array) -> dict:
         words = hashed_words(texts.to_pylist())
-        parts = {"words": words, "terms": ngrams(words, TERM_WORDS)}
+        parts = {"words": words, "terms": ngrams(words, TERM_WORDS), "singles": ngrams(words, 1)}
         return {name: Ragged(values.view(np.int64), offsets).to_arrow() for name, (values, offsets) in parts.items()}
 
-    columns = "words array<bigint>, terms array<bigint>"
+    columns = "words array<bigint>, terms array<bigint>, singles array<bigint>"
     items = items.select("item_id", "question", F.concat_ws(" ", "question", "answer").alias("text")).distinct()
     questions = with_text_measures(items, "question", split, columns)
     items = materialize(questions.select("item_id", "text", F.size("words").alias("asked")))
     items = with_text_measures(items, "text", split, columns).drop("text")
     length = F.size("words")
     asked = F.when(F.col("asked") < length, F.col("asked")).otherwise(F.ceil(length * 0.75))
-    items = items.where(length >= max(rule.min_item_words, TERM_WORDS))
+    asked = F.least(F.greatest(asked, F.lit(max(rule.telling_words, TERM_WORDS))), length).cast("int")
+    terms = F.when(length < TERM_WORDS, F.col("singles")).otherwise(F.col("terms"))
+    items = items.where(length > 0).withColumn("terms", terms).drop("singles")
     # The numbers are arbitrary but fixed once written, and no result depends on their order.
     items = materialize(items.withColumns({"asked": asked, "item": F.monotonically_increasing_id()}))
     items = OrderedGroups(items, [], ["item"]).annotate(shard=sum_before(length))
     return materialize(items.withColumn("shard", F.floor(F.col("shard") / shard_words)))
 
 
-def _postings(items: DataFrame, count: int, mean_length: float | None) -> DataFrame:
-    """The BM25 weight of each term of an item, as its share of all the item's weights."""
-    terms = items.select("item", "shard", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-    terms = terms.groupBy("item", "shard", "length", "term").agg(F.count("*").alias("times"))
-    spread = materialize(terms.groupBy("term").agg(F.count("*").alias("items")))
-    rarity = F.log1p((count - F.col("items") + 0.5) / (F.col("items") + 0.5))
+def _entries(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The `terms` of each item's question and, if it has one, its answer. An `entry` is twice the item, plus 0 or 1."""
+    length, asked = F.size("words"), F.col("asked")
+    answer_start = F.least(asked, length - max(rule.telling_words, TERM_WORDS)) + 1
+    question = F.slice("terms", 1, F.greatest(asked - TERM_WORDS + 1, F.lit(1)))
+    parts = F.array(question, F.when(asked < length, F.slice("terms", answer_start, length)))
+    entries = items.select("item", "shard", F.posexplode(parts).alias("part", "terms")).dropna()
+    return entries.selectExpr("2 * item + part AS entry", "shard", "terms")
+
+
+def _postings(entries: DataFrame, count: int, mean_length: float | None) -> DataFrame:
+    """The BM25 weight of each term of an entry, as its share of all the entry's weights."""
+    terms = entries.select("entry", "shard", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+    terms = terms.groupBy("entry", "shard", "length", "term").agg(F.count("*").alias("times"))
+    spread = materialize(terms.groupBy("term").agg(F.count("*").alias("entries")))
+    rarity = F.log1p((count - F.col("entries") + 0.5) / (F.col("entries") + 0.5))
     saturation = F.col("times") + K1 * (1 - B + B * F.col("length") / F.lit(mean_length))
     weighted = terms.join(spread, "term").withColumn("weight", rarity * F.col("times") * (K1 + 1) / saturation)
-    impact = F.ceil(FULL_SCORE * F.col("weight") / F.expr("sum(weight) OVER (PARTITION BY item)"))
-    return materialize(weighted.select("shard", "term", "item", impact.alias("impact")))
+    impact = F.ceil(FULL_SCORE * F.col("weight") / F.expr("sum(weight) OVER (PARTITION BY entry)"))
+    return materialize(weighted.select("shard", "term", "entry", impact.alias("impact")))
 
 
-def _search_shard(texts: DataFrame, items: DataFrame, postings: DataFrame, stride: int, rule: LeakRule) -> DataFrame:
+def _search_shard(texts: DataFrame, items: DataFrame, postings: DataFrame, rule: LeakRule) -> DataFrame:
     items = items.select("item", "words", "asked").toArrow().sort_by("item")
     if not items.num_rows:
         nothing = F.lit(None).cast(HITS)
         return texts.limit(0).select("key", F.inline(nothing))
-    shard = broadcast_by_value(texts.sparkSession, _Shard(items, postings.toArrow(), stride, rule))
+    shard = broadcast_by_value(texts.sparkSession, _Shard(items, postings.toArrow(), rule))
 
     def search(batch: pa.Array) -> dict:
         hits = [[] for _ in range(len(batch))]
@@ -142,38 +156,52 @@ def _search_shard(texts: DataFrame, items: DataFrame, postings: DataFrame, strid
 
 
 class _Shard:
-    """Some items with their postings, as a task searches them."""
+    """Some items as a task searches them, with one index for each width of terms and stride of passages."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table, stride: int, rule: LeakRule):
+    def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule):
         self._numbers, self._asked = items["item"].to_numpy(), items["asked"].to_numpy()
-        self._words = Ragged.from_arrow(items["words"])
-        places = np.searchsorted(self._numbers, postings["item"].to_numpy())
-        self._index = BlockMaxIndex(postings["term"].to_numpy().view(np.uint64), places, postings["impact"].to_numpy())
-        self._stride, self._rule = stride, rule
+        self._words, self._rule = Ragged.from_arrow(items["words"]), rule
+        terms, entries, impacts = (postings[name].to_numpy() for name in ("term", "entry", "impact"))
+        places = np.searchsorted(self._numbers, entries // 2)
+        lengths, strides = self._words.lengths[places], MIN_STRIDE * STRIDE_GROWTH ** np.arange(16)
+        widths, strides = np.minimum(lengths, TERM_WORDS), strides[np.searchsorted(strides, lengths)]
+        self._indexes = {
+            (width, stride): BlockMaxIndex(terms[own].view(np.uint64), (2 * places + entries % 2)[own], impacts[own])
+            for width, stride in set(zip(widths.tolist(), strides.tolist()))
+            for own in [(widths == width) & (strides == stride)]
+        }
 
     def leaks(self, words: Ragged) -> Iterator[tuple[int, tuple]]:
-        """The row and evidence of each verified hit. A passage is two strides long and starts at every stride."""
-        terms = ngrams(words, TERM_WORDS)
-        places, numbers = self._index.find_terms(terms.values)
+        """The row and evidence of each verified hit."""
+        needed = self._rule.min_overlap
+        for width, stride in self._indexes:
+            for (row, start, item), score in self._retrieve(words, width, stride).items():
+                seen, own = words.row(row)[start : start + 2 * stride], self._words.row(item).view(np.uint64)
+                run = len(own) if len(own) < self._rule.telling_words else OVERLAP_WORDS
+                question, answer = (_overlap(part, seen, run) for part in np.split(own, [self._asked[item]]))
+                if question >= (needed / 2 if answer >= needed else needed):
+                    yield row, (self._numbers[item], start, round(min(score / FULL_SCORE, 1), 6), question, answer)
+
+    def _retrieve(self, words: Ragged, width: int, stride: int) -> dict[tuple[int, int, int], int]:
+        """The better entry's score by row, first word and item. Passages are two strides long and one apart."""
+        terms, index = ngrams(words, width), self._indexes[width, stride]
+        places, numbers = index.find_terms(terms.values)
         rows = np.searchsorted(terms.offsets, places, side="right") - 1
-        firsts = offsets_of(np.maximum(-(-words.lengths // self._stride) - 1, 1))
-        own = firsts[rows] + (places - terms.offsets[rows]) // self._stride
+        firsts = offsets_of(np.maximum(-(-words.lengths // stride) - 1, 1))
+        own = firsts[rows] + (places - terms.offsets[rows]) // stride
         passages = np.concatenate([np.minimum(own, firsts[rows + 1] - 1), np.maximum(own - 1, firsts[rows])])
-        threshold, needed = max(round(self._rule.min_score * FULL_SCORE), 1), self._rule.min_overlap
-        for passage, item, score in self._index.search(passages, np.tile(numbers, 2), threshold):
+        threshold, scores = max(round(self._rule.min_score * FULL_SCORE), 1), {}
+        for passage, entry, score in index.search(passages, np.tile(numbers, 2), threshold):
             row = np.searchsorted(firsts, passage, side="right") - 1
-            start = (passage - firsts[row]) * self._stride
-            seen = words.row(row)[start : start + 2 * self._stride]
-            parts = np.split(self._words.row(item).view(np.uint64), [self._asked[item]])
-            question, answer = (_overlap(part, seen) for part in parts)
-            if question >= (needed / 2 if answer >= needed else needed):
-                yield row, (self._numbers[item], start, round(min(score / FULL_SCORE, 1), 6), question, answer)
+            hit = row, (passage - firsts[row]) * stride, entry // 2
+            scores[hit] = max(score, scores.get(hit, 0))
+        return scores
 
 
-def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
+def _overlap(part: np.ndarray, passage: np.ndarray, run: int) -> float:
     """The share of a part's words that lie in runs which the passage has too. An empty part is covered."""
     if not len(part):
         return 1.0
-    width = min(OVERLAP_WORDS, len(part))
+    width = min(run, len(part))
     shared = np.isin(window_hashes(part, width), window_hashes(passage, width))
     return float(np.mean(np.convolve(shared, np.ones(width)) > 0))

@@ -40,6 +40,7 @@ def test_leaks_are_found_at_any_place_and_clean_documents_left_alone(spark, shar
     whole = [f"{question} {answer or ''}" for _, question, answer in items]
     edited = [word if at % 13 else "changed" for at, word in enumerate(whole[2].split())]
     expected = {f"{prose(chance, at)} {whole[15]} {prose(chance, at % 7)}": [15] for at in range(0, 280, 9)}
+    long_answered = (25, prose(chance, 30), prose(chance, 700))
     expected |= {
         f"{prose(chance, 60_000)} {whole[0]}": [0],
         whole[1].upper().replace(" ", ",\n") + f" {whole[5]}": [1, 5],
@@ -47,11 +48,17 @@ def test_leaks_are_found_at_any_place_and_clean_documents_left_alone(spark, shar
         f"{items[3][1]} {prose(chance, 50)}": [3],
         f"{prose(chance, 50)} {items[4][2]}": [],
         " ".join(chance.sample(whole[6].split(), 40)): [],
-        "too short to count": [],
+        "Who wrote the first opera?": [22],
+        "who wrote the first letter": [],
+        f"{prose(chance, 70)} Xylophonist": [23],
+        "前言。世界上最高的山峰叫什么名字呢": [24],
+        f"{prose(chance, 9)} {long_answered[1]}": [25],
+        "why": [],
         "": [],
         None: [],
     }
-    odd_items = [items[0], (20, None, None), (21, "", ""), (22, "too short to count", None)]
+    odd_items = [items[0], (20, None, None), (21, "", ""), (22, "who wrote the first opera"), (23, "xylophonist")]
+    odd_items += [(24, "世界上最高的山峰叫什么名字？"), long_answered, (26, "Why?", prose(chance, 30))]
     docs = with_clashes(documents(spark, [*expected, (None, whole[7]), (None, whole[7])]), "leaks", "contaminated")
     found = rows_of(find_leaks(docs, frame(spark, ITEMS, items + odd_items), shard_words=shard_words))
     assert len(found) == len(expected) + 2 and clashes_survive(found)
@@ -64,17 +71,44 @@ def test_leaks_are_found_at_any_place_and_clean_documents_left_alone(spark, shar
     assert (overlaps[0], overlaps[3], overlaps[15]) == ((1, 1), (1, 0), (1, 1))
 
 
-def test_scores_are_bm25_as_a_share_of_the_items_own(spark):
+def covered(part, passage):
+    runs = {tuple(passage[at : at + 4]) for at in range(len(passage))}
+    found = [range(at, at + 4) for at in range(len(part) - 3) if tuple(part[at : at + 4]) in runs]
+    return len(set().union(*found)) / len(part)
+
+
+def test_leaks_equal_those_of_checking_every_passage_against_every_item(spark):
+    chance = Random(19)
+    items = [(words(chance, chance.randint(8, 40)), words(chance, chance.randint(6, 24))) for _ in range(25)]
+
+    def excerpt():
+        whole = sum(chance.choice(items), [])
+        return words(chance, chance.randint(0, 150)) + whole[chance.randint(0, 15) : chance.randint(15, 64)]
+
+    def leaks(passage, question, answer):
+        return covered(question, passage) >= (0.3 if covered(answer, passage) >= 0.6 else 0.6)
+
+    texts = [excerpt() + excerpt() for _ in range(120)]
+    expected = [
+        [at for at, item in enumerate(items) if any(leaks(text[n : n + 128], *item) for n in range(0, len(text), 64))]
+        for text in texts
+    ]
+    table = frame(spark, ITEMS, [(at, *map(" ".join, item)) for at, item in enumerate(items)])
+    found = find_leaks(documents(spark, map(" ".join, texts)), table).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == expected and [] in expected
+
+
+def test_scores_are_bm25_as_a_share_of_the_questions_own(spark):
     chance = Random(11)
     vocabulary = words(chance, 7)
     items = [chance.choices(vocabulary, k=chance.randint(20, 50)) for _ in range(12)]
-    terms = [Counter(zip(item, item[1:])) for item in items]
+    terms = [Counter(zip(part, part[1:])) for item in items for part in (item, ["answer"] * 6)]
     stretch = 1.2 * (0.25 + 0.75 * terms[0].total() / np.mean([counts.total() for counts in terms]))
     spread = Counter(term for counts in terms for term in counts)
-    rarity = {term: math.log(1 + (12.5 - count) / (count + 0.5)) for term, count in spread.items()}
+    rarity = {term: math.log(1 + (24.5 - count) / (count + 0.5)) for term, count in spread.items()}
     weights = {term: rarity[term] * times / (times + stretch) for term, times in terms[0].items()}
     passage = items[0][:-5]
-    table = frame(spark, ITEMS, [(at, " ".join(item)) for at, item in enumerate(items)])
+    table = frame(spark, ITEMS, [(at, " ".join(item), "answer " * 6) for at, item in enumerate(items)])
     leak = find_leaks(documents(spark, [" ".join(passage)]), table).first().leaks[0]
     assert leak.bm25 == pytest.approx(
         sum(map(weights.get, set(zip(passage, passage[1:])))) / sum(weights.values()), abs=1e-5
