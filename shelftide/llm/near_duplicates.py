@@ -5,7 +5,7 @@ bucket is capped, yet its pairs are never listed:
 
 1. Exact copies shrink to one text each.
 2. Every text is aligned with one central text of its buckets, which gathers most of each family.
-3. Texts that share too few shingles with all other families together cannot link any further, and
+3. Texts that all other families together do not anchor cannot link any further, and
    leave. This empties the buckets that a common passage fills.
 4. What is left of a bucket is compared across families, in tiles of bounded size. A tile returns only
    the links that join something new.
@@ -16,14 +16,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.llm.arrays import Ragged, hashed_words, row_slices
+from shelftide.llm.arrays import Ragged, hashed_words, ranges, row_slices, scramble
 from shelftide.llm.frames import attach, document_key, text_of, unused_name, with_text_measures
 from shelftide.llm.order_minhash import OrderMinHash, common_counts, label_occurrences
+from shelftide.operators.bloom import may_be_among
 from shelftide.operators.graphs import component_labels
-from shelftide.operators.rows import first_per_key
+from shelftide.operators.rows import computed_once, first_per_key
 from shelftide.sources.scratch import materialize
 
 TILE_WORDS = 600_000
@@ -42,7 +43,8 @@ def find_near_duplicates(
 
     The document with the lowest id is the one that is no duplicate; null ids come last, and ties go by
     a hash of the text. Rows equal in id and text are one document and get one result. Words are compared
-    without case and punctuation. Texts without words match only their exact copies, null being empty.
+    without case and punctuation, and in scripts without spaces every character is one. Texts without words
+    match only their exact copies, null being empty.
 
     Long texts are read whole, and an empty table stays empty.
     Input columns named like the added ones are replaced; all others pass unchanged.
@@ -59,11 +61,21 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row of each class of `find_near_duplicates`, with its columns unchanged, also if it was repeated."""
-    classes = _classes(_distinct_texts(docs, method, TILE_WORDS, id_col, text_col))
-    own = unused_name(docs, "document")
-    docs = docs.withColumn(own, document_key(id_col, text_col))
-    return docs.join(classes.select("head").toDF(own), own, "left_semi").dropDuplicates([own]).drop(own)
+    """One row of each class of `find_near_duplicates`, with its columns unchanged, also if it was repeated.
+
+    Rows equal in id and text go by a hash of all their columns. A Bloom filter lets nearly all documents
+    that are alone in their class pass without a shuffle.
+    """
+    texts = materialize(_distinct_texts(docs, method, TILE_WORDS, id_col, text_col))
+    crowded = texts.join(_classes(texts).where("class_size > 1"), "component")
+    crowded = materialize(crowded.select("first.key.fingerprint", "head"))
+    may_be_crowded = may_be_among(crowded.select("fingerprint"), crowded.count())
+    rows = computed_once(docs.select(F.struct("*").alias("row")), key=document_key(f"row.{id_col}", f"row.{text_col}"))
+    rows = rows.withColumn("fingerprint", F.col("key.fingerprint"))
+    rivals = rows.where(may_be_crowded).join(crowded.hint("merge"), "fingerprint", "left")
+    heads = rivals.where("head IS NULL OR head = key").groupBy("key")
+    chosen = heads.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return rows.where(~may_be_crowded).select("row").union(chosen.select("row")).select("row.*")
 
 
 def _distinct_texts(docs: DataFrame, method: OrderMinHash, tile_words: int, id_col: str, text_col: str) -> DataFrame:
@@ -101,8 +113,8 @@ def _words(texts: pa.Array) -> Ragged:
     return Ragged(values.astype(np.uint32), offsets)
 
 
-def _shingles(packed: pa.Scalar, method: OrderMinHash) -> np.ndarray:
-    return method.shingles(np.frombuffer(packed.as_buffer(), np.uint32))
+def _unpacked(words: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(words.as_buffer(), np.uint32)
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
@@ -119,7 +131,8 @@ def _words_of_members(rows: DataFrame, texts: DataFrame, members: DataFrame) ->
         return {"words": [words.row(row).tobytes() for row in range(len(batch))], "length": words.lengths}
 
     wanted = materialize(texts.join(members, "node", "left_semi").select("first.key", "node"))
-    # The wanted keys grow with the corpus, so they are never broadcast. One sort serves the join and the repeats.
+    # The wanted keys grow with the corpus, so only a filter of bounded size travels to the texts.
+    rows = rows.withColumn("id", F.col("key.id")).where(may_be_among(wanted.select("key.id"), wanted.count())).drop("id")
     chosen = rows.join(wanted.hint("merge"), "key").dropDuplicates(["key"])
     return materialize(with_text_measures(chosen, "text", pack, "words binary, length bigint").drop("key", "text"))
 
@@ -128,8 +141,7 @@ def _link_to_centres(members: DataFrame, words: DataFrame, method: OrderMinHash)
     """Verified links from `b` to `a`, the text that is the most central of the most of its buckets."""
 
     def verify(firsts, seconds):
-        pairs = zip(firsts, seconds)
-        return pa.array([method.similar(_shingles(a, method), _shingles(b, method)) for a, b in pairs], pa.bool_())
+        return pa.array([*map(method.are_near_copies, map(_unpacked, firsts), map(_unpacked, seconds))], pa.bool_())
 
     centres = materialize(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre")))
     offers = members.join(centres, "bucket").where(F.col("node") != F.col("centre.node"))
@@ -179,20 +191,28 @@ def _shared_between_families(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _linkable(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes of which other families, taken together, hold enough shingles for an alignment."""
+    """The nodes that the shingles of all other families, taken together, anchor."""
 
     def explode(batches):
         for batch in batches:
             for part in row_slices(batch, "words"):
-                shingles = [label_occurrences(_shingles(packed, method)) for packed in part["words"]]
-                owners = part.select(["node", "family"]).take(np.repeat(np.arange(len(part)), [*map(len, shingles)]))
+                shingles = [label_occurrences(method.shingles(_unpacked(packed))) for packed in part["words"]]
+                counts = np.array([*map(len, shingles)])
+                owners = part.select(["node", "family"]).take(np.repeat(np.arange(len(part)), counts))
+                owners = owners.append_column("place", pa.array(ranges(np.zeros_like(counts), counts)))
                 yield owners.append_column("shingle", pa.array(np.concatenate(shingles).view(np.int64)))
 
-    shingles = words.mapInArrow(explode, "node bigint, family bigint, shingle bigint")
-    shared = _shared_between_families(shingles, "shingle").groupBy("node").count()
-    own = F.greatest(F.col("length") - method.shingle_words + 1, F.lit(1))
-    enough = F.col("count") >= own * method.similarity - 1e-6
-    return materialize(shared.join(words.select("node", "length"), "node").where(enough).select("node"))
+    def cover(so_far: Column, place: Column) -> Column:
+        """From the words that are covered and where they end, to the same after one more anchor."""
+        end = F.least(place + method.shingle_words + method.reach, F.col("length"))
+        return F.array(so_far[0] + end - F.greatest(place - method.reach, so_far[1]), end)
+
+    shingles = words.mapInArrow(explode, "node bigint, family bigint, place bigint, shingle bigint")
+    shared = _shared_between_families(shingles, "shingle").groupBy("node")
+    anchors = shared.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    covered = F.aggregate("places", F.expr("array(0L, 0L)"), cover)[0]
+    anchors = anchors.join(words.select("node", "length"), "node")
+    return materialize(anchors.where(covered >= F.col("length") * method.similarity - 1e-6).select("node"))
 
 
 def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
@@ -226,13 +246,13 @@ def _link_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
     families, links = tile["family"].to_numpy().copy(), []
     if len(left) and len(right) and families.min() < families.max():
-        shingles = [_shingles(packed, method) for packed in tile["words"]]
-        labelled, lengths = [*map(label_occurrences, shingles)], np.array([*map(len, shingles)])
+        words = [*map(_unpacked, tile["words"])]
+        labelled, lengths = [label_occurrences(scramble(text)) for text in words], np.array([*map(len, words)])
         longer = np.maximum.outer(lengths[left], lengths[right])
         common = common_counts(*([labelled[row] for row in side] for side in (left, right)))
         for row, possible in zip(left, longer - common <= method.allowed_edits(longer)):
             for other in right[possible & (families[right] != families[row])]:
-                if families[other] != families[row] and method.similar(shingles[row], shingles[other]):
+                if families[other] != families[row] and method.are_near_copies(words[row], words[other]):
                     links.append((families[other], families[row]))
                     families[families == families[row]] = families[other]
     return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))

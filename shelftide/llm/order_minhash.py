@@ -1,7 +1,7 @@
 """Order MinHash sketches of texts, and the banded alignment that verifies their matches.
 
-A text is its sequence of word shingles. Two are similar by 1 minus the edit distance of these
-sequences over the longer length. The sketch follows Marçais et al. (2019), "Locality-sensitive hashing
+Texts are sketched by their word shingles. Two are similar by 1 minus the edit distance of their
+words over the longer length. The sketch follows Marçais et al. (2019), "Locality-sensitive hashing
 for the edit distance"; the alignment is the diagonal band of Hyyrö (2003) in Myers' bit-vector method.
 """
 
@@ -15,20 +15,27 @@ import numpy as np
 from shelftide.llm.arrays import Ragged, offsets_of, ranges, run_offsets, scramble, window_hashes
 
 OVERLAP_COLUMNS = 4_096
+# A long text is ranked for only so many sketches at a time that the table of ranks stays below this size.
+MAX_RANKS = 1 << 23
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """The measure of similarity, and `sketches` sketches of `minima` shingles each to find candidates.
 
-    At a similarity of 0.8, two thirds or more of a pair's shingles are common and in order. One
-    sketch of three then agrees with a chance of 0.3, and all 32 fail about once in 80,000 pairs.
+    One changed word spoils five shingles. With a tenth of the words changed at random, a sketch of two agrees
+    with a chance of 0.18, and all 48 fail once in 10,000 pairs; with 15% once in 60, and with 20% once in 7.
+    Edits that lie together spoil far fewer.
+
+    Near copies must also be anchored: that same share of each text's words lies within `reach` words of a common
+    shingle. This can be tested against many texts at once, and rules out those that only quote one passage.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    minima: int = 3
-    sketches: int = 32
+    minima: int = 2
+    sketches: int = 48
+    reach: int = 5
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
         """The hashed shingles of hashed words. Fewer words than a shingle has make one shingle."""
@@ -37,16 +44,18 @@ class OrderMinHash:
     def sketch(self, words: Ragged) -> Ragged:
         """For each text with words, one hash per sketch: of its lowest labelled shingles, in text order."""
         seeds = scramble(np.arange(self.sketches))
-        multipliers, lanes = seeds.astype(np.uint32)[:, None] | np.uint32(1), np.arange(self.sketches)
+        multipliers = seeds.astype(np.uint32)[:, None] | np.uint32(1)
         rows = np.flatnonzero(words.lengths)
         samples = np.zeros((self.minima, len(rows), self.sketches), np.uint64)
         for number, row in enumerate(rows):
             labelled = label_occurrences(self.shingles(words.row(row)))
-            ranks, lowest = labelled.astype(np.uint32) * multipliers, []
-            for _ in range(min(self.minima, len(labelled))):
-                lowest.append(ranks.argmin(axis=1))
-                ranks[lanes, lowest[-1]] = 2**32 - 1
-            samples[: len(lowest), number] = labelled[np.sort(lowest, axis=0)]
+            step = max(MAX_RANKS // len(labelled), 1)
+            for lane in range(0, self.sketches, step):
+                ranks, lowest = labelled.astype(np.uint32) * multipliers[lane : lane + step], []
+                for _ in range(min(self.minima, len(labelled))):
+                    lowest.append(ranks.argmin(axis=1))
+                    ranks[np.arange(len(ranks)), lowest[-1]] = 2**32 - 1
+                samples[: len(lowest), number, lane : lane + step] = labelled[np.sort(lowest, axis=0)]
         hashes = seeds
         for sample in samples:
             hashes = scramble(hashes ^ sample)
@@ -55,8 +64,20 @@ class OrderMinHash:
     def allowed_edits(self, longer: np.ndarray | int) -> np.ndarray:
         return np.floor((1 - self.similarity) * longer + 1e-9).astype(np.int64)
 
+    def are_near_copies(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether two texts of hashed words are anchored and similar."""
+        labelled = [label_occurrences(self.shingles(words)) for words in (first, second)]
+        _, *anchors = np.intersect1d(*labelled, assume_unique=True, return_indices=True)
+        return all(map(self._is_anchored, (len(first), len(second)), anchors)) and self.similar(first, second)
+
+    def _is_anchored(self, length: int, anchors: np.ndarray) -> bool:
+        anchors = np.sort(anchors)
+        ends = np.minimum(anchors + self.shingle_words + self.reach, length)
+        starts = np.maximum(anchors - self.reach, np.append(0, ends)[:-1])
+        return (ends - starts).sum() >= length * self.similarity - 1e-6
+
     def similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two sequences of shingles reach the similarity."""
+        """Whether two sequences reach the similarity."""
         longer, shorter = sorted((first, second), key=len, reverse=True)
         limit = int(self.allowed_edits(len(longer)))
         longer, shorter = _without_common_ends(longer, shorter)
@@ -84,7 +105,7 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
 
 
 def common_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
-    """How many labelled shingles each left text shares with each right one, which bounds what can align."""
+    """How many labelled words each left text shares with each right one, which bounds what can align."""
     sides = [Ragged(np.concatenate(side), offsets_of([*map(len, side)])) for side in (left, right)]
     common = np.intersect1d(sides[0].values, sides[1].values)
     entries = []

@@ -1,6 +1,6 @@
 """Sketches, alignment and classes, against full edit distances between all texts."""
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -26,12 +26,27 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def are_similar(*texts):
-    first, second = ([tuple(text[at : at + 5]) for at in range(max(len(text) - 4, 1))] for text in texts)
+def are_similar(first, second):
     allowed = max(len(first), len(second)) // 5
     return len(set(first) - set(second)) <= allowed and edit_distance(first, second) <= allowed
 
 
+def is_anchored(text, other):
+    shingles = {tuple(other[at : at + 5]) for at in range(len(other) - 4)}
+    anchors = [at for at in range(len(text) - 4) if tuple(text[at : at + 5]) in shingles]
+    return 5 * sum(any(-5 <= word - at < 10 for at in anchors) for word in range(len(text))) >= 4 * len(text)
+
+
+def classes_of(texts):
+    """Each text's class, from comparing all pairs that are not in one yet."""
+    classes = {at: {at} for at in range(len(texts))}
+    for (a, first), (b, second) in combinations(enumerate(texts), 2):
+        if b not in classes[a] and are_similar(first, second):
+            if is_anchored(first, second) and is_anchored(second, first):
+                classes |= dict.fromkeys(joined := classes[a] | classes[b], joined)
+    return classes
+
+
 def edit(chance, text, count):
     text = list(text)
     for _ in range(count):
@@ -53,9 +68,33 @@ def test_sketches_see_order_and_repeats():
     chance = Random(12)
     parts = [prose(chance, 200) for _ in range(8)]
     texts = [" ".join(parts), " ".join(parts).upper(), " ".join(parts[::-1]), " ".join(parts * 3)]
-    sketches = OrderMinHash(sketches=200).sketch(hashed_words(texts))
-    same, reordered, repeated = (np.mean(sketches.row(0) == sketches.row(other)) for other in (1, 2, 3))
-    assert same == 1 and reordered < 0.1 and repeated < 0.1
+    for minima in (2, 3):
+        sketches = OrderMinHash(minima=minima, sketches=2_000).sketch(hashed_words(texts))
+        agreeing = [np.mean(sketches.row(0) == sketches.row(other)) for other in (1, 2, 3)]
+        # All minima must fall into one of the eight parts, or into the first of the three repeats.
+        assert agreeing[0] == 1 and agreeing[1:] == pytest.approx([8 ** (1 - minima), 3**-minima], abs=0.025)
+
+
+def test_recall_against_the_edit_distance_of_words(spark):
+    chance, pairs = Random(18), []
+    for length, percent, _ in product((25, 60, 200), range(0, 21, 2), range(10)):
+        text = words(chance, length)
+        changed = set(chance.sample(range(length), max(length * percent // 100, 1)))
+        pairs.append((percent, text, [f"{word}x" if at in changed else word for at, word in enumerate(text)]))
+    assert all(are_similar(text, copy) for _, text, copy in pairs)
+    found = find_near_duplicates(documents(spark, [" ".join(text) for _, *texts in pairs for text in texts]))
+    classes = dict(found.select("doc_id", "class_id").collect())
+    assert all(class_id // 2 == doc_id // 2 for doc_id, class_id in classes.items())
+    joined = [(percent, classes[2 * at + 1] == 2 * at) for at, (percent, *_) in enumerate(pairs)]
+    assert np.mean([is_joined for _, is_joined in joined]) >= 0.9
+    assert np.mean([is_joined for percent, is_joined in joined if percent <= 10]) >= 0.98
+
+
+def test_the_same_row_survives_in_any_order_and_an_empty_table_stays_empty(spark):
+    rows = [(1, "one text from many sources", "en", source) for source in "abcdef"]
+    survivors = [drop_near_duplicates(documents(spark, order)).collect() for order in (rows, rows[::-1])]
+    assert survivors[0] == survivors[1] and len(survivors[0]) == 1
+    assert find_near_duplicates(documents(spark, [])).isEmpty()
 
 
 @pytest.mark.parametrize("tile_words", [8_000, 600_000])
@@ -73,11 +112,11 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_words):
         base[40:] + base[:40],
     ]
     chance.shuffle(texts)
-    classes = components([(a, b) for a, b in combinations(range(len(texts)), 2) if are_similar(texts[a], texts[b])])
+    classes = classes_of(texts)
     found = find_near_duplicates(documents(spark, map(" ".join, texts)), tile_words=tile_words).collect()
     assert len(found) == len(texts)
     for row in found:
-        members = classes.get(row.doc_id, {row.doc_id})
+        members = classes[row.doc_id]
         assert (row.class_id, row.class_size, row.is_duplicate) == (
             min(members), len(members), row.doc_id != min(members)
         )

@@ -1,4 +1,4 @@
-"""The verdict on a pair of shingle sequences, against their full edit distance."""
+"""The verdict on a pair of word sequences, against their full edit distance."""
 
 import numpy as np
 from hypothesis import given, settings
