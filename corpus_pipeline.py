@@ -3,11 +3,12 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet to the checkpoint folder and read again, so a lost executor never sends the
 job back further than one stage. All stages but the last return the columns that they were given, extra
-ones included, and an empty table stays empty.
+ones included. In all of them texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.decontamination import find_leaks
 from shelftide.llm.frames import word_count
-from shelftide.llm.language import identify_languages, train_language_model
+from shelftide.llm.language import UNDETERMINED, LanguageModel, identify_languages, train_language_model
 from shelftide.llm.mixing import cycling_weights, plan_mix, take_mix
 from shelftide.llm.near_duplicates import drop_near_duplicates
 from shelftide.llm.queries import BUDGET_RATIO, MAX_EPOCHS, SHARDS, WEIGHT_PATTERN, read_corpus_table, read_test_items
@@ -24,23 +25,40 @@ from shelftide.llm.sharding import assign_shards, write_shards
 from shelftide.session import build_session
 from shelftide.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that the model rejects.
 
-    Null texts and texts without a letter go. A document without a label is judged like any other.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts that the model rejects. Without one, it is learned from the documents' own labels.
+
+    Null texts and texts without a letter go. A document with a null id or label is judged like any other, as
+    is each of repeated rows, and a long text by all of its words. If there is no model and no label to learn
+    from, nothing can be judged: all texts with a letter stay, and a warning says so.
     """
-    identified = identify_languages(_aside(docs, "text"), train_language_model(docs))
+    model = model or train_language_model(docs)
+    if model.languages == (UNDETERMINED,):
+        log.warning("No document has a language to learn from, so all texts with a letter are kept.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_aside(docs, "text"), model)
     return identified.where(~F.col("rejected")).transform(_restore, docs)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies, once."""
+    """Keep the document with the lowest id of each class of exact and near copies, once.
+
+    Null ids come last, and null and empty texts form one class. Long texts are aligned over their whole length.
+    Of rows equal in id and text, a hash of their other columns picks the one that stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark, however far into a long text.
+
+    Null and empty texts stay. Rows with null or repeated ids are each judged by their own text.
+    """
     checked = find_leaks(_aside(docs, "doc_id", "text"), read_test_items(spark, sf_dir))
     return checked.where(~F.col("contaminated")).transform(_restore, docs)
 
@@ -49,7 +67,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its share of the words.
 
     A repeated document keeps its id. At most one row per source is cut short, and its `n_chars` follows.
-    Documents without words go.
+    Documents without words go, a null source is a source, and repeated rows each count. A long text is taken
+    in part if its source's budget ends within it.
     """
     sized = _aside(docs, "doc_id", "text", "source", "n_chars").withColumn("size", word_count("text"))
     mixed = take_mix(plan_mix(sized, cycling_weights(docs, WEIGHT_PATTERN), BUDGET_RATIO, MAX_EPOCHS))
@@ -58,7 +77,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's `size`, `shard` and `slot`. The repeats of a document share a shard."""
+    """Add every row's `size`, `shard` and `slot`. These replace input columns of the same names.
+
+    Equal texts, and so the repeats of a document, share a shard. A null text counts as empty, a null id is
+    placed like any other, and a text longer than a fair shard gets one to itself.
+    """
     return assign_shards(docs, SHARDS)
 
 

@@ -3,6 +3,7 @@
 from random import Random
 
 import corpus_pipeline
+from shelftide.llm.language import train_language_model
 from shelftide.sources.scratch import materialize
 from tests.llm.corpus import clashes_survive, documents, frame, prose, with_clashes
 from tests.support import rows_of
@@ -46,3 +47,13 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     corpus_pipeline.main([write_folder(spark, tmp_path, documents(spark, []), []), str(tmp_path / "shards")])
     assert [path.name for path in (tmp_path / "shards").glob("[!.]*")] == ["_SUCCESS"]
+
+
+def test_a_corpus_without_labels_is_judged_by_a_given_model_or_else_kept_with_a_warning(spark, caplog):
+    chance = Random(18)
+    docs = documents(spark, [prose(chance, 50, ALPHABETS["aa"]), prose(chance, 50, "αβγδεζηθ"), "12", None])
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1]
+    assert "No document has a language" in caplog.text
+    labelled = documents(spark, [(at, prose(chance, 99, ALPHABETS[lang]), lang) for at, lang in enumerate(ALPHABETS)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "", train_language_model(labelled, steps=300))
+    assert [row.doc_id for row in kept.collect()] == [0]
