@@ -56,7 +56,7 @@ def _merge_apart(versions: DataFrame, is_misfit: Column, merge: Merge, fold: Mer
 def _overlay_members(versions: DataFrame) -> DataFrame:
     members = F.explode_outer(documents.parse("attributes", documents.OBJECT))
     winners = (
-        spread(versions)
+        spread(versions, "sku")
         .select("sku", "arrival", members)
         .groupBy("sku", "key")
         .agg(F.max_by("value", "arrival").alias("value"))
@@ -72,7 +72,7 @@ def _patch_paths(versions: DataFrame, levels: int) -> DataFrame:
     later on. The first version is no patch, so its nulls are values.
     """
     is_object = F.col("text").isNull()
-    paths = _paths(spread(versions), levels).groupBy("sku", "path", "label", "depth")
+    paths = _paths(spread(versions, "sku"), levels).groupBy("sku", "path", "label", "depth")
     paths = paths.agg(
         F.min("arrival").alias("first"),
         F.max("arrival").alias("last"),

@@ -64,7 +64,7 @@ def upserted_products(touched: DataFrame, updates: DataFrame, rule: UpsertRule,
     # Inside a struct, the stored row's null arrival sorts first instead of being ignored.
     versions = union_all([touched, incoming]).withColumn("arrival", F.struct("arrival", "id"))
     newest = (*rule.overwrite, "updated_at")
-    settled = versions.groupBy("sku").agg(
+    settled = spread(versions, "sku").groupBy("sku").agg(
         *(
             (F.max_by if name in newest else F.min_by)(name, "arrival").alias(name)
             for name in ("id", *PLAIN_COLUMNS, "first_seen_at", "updated_at")

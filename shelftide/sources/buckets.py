@@ -1,7 +1,8 @@
 """Spark's bucketing for the folders of a store, so that a batch costs what its own keys cost.
 
 All rows with one value of a table's `bucketed_by` column lie in files of one bucket. A lookup opens only the
-buckets of its keys, and a join on that column moves only the other side.
+buckets of its keys, and a join on that column moves only the other side. A small batch is written with
+fewer buckets than its table, down to one, so that it does not turn into thousands of tiny files.
 
 Spark keeps bucketing in its catalog rather than in the files. An external table is therefore declared for the
 moment in which a folder is written or a scan is planned; dropping it leaves the files alone.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 BUCKETS_SETTING = "spark.shelftide.buckets"
+BUCKET_BYTES_SETTING, BUCKET_BYTES = "spark.shelftide.bucketBytes", 32 << 20
 # Bucket counts are powers of two, so a key's bucket among this many tells its bucket among any fewer.
 MAX_BUCKETS = 2**14
 # Up to this many keys are also named to Parquet, which then skips row groups and pages inside the files.
@@ -30,8 +32,18 @@ ALL_FILES = "*"
 
 def wanted_buckets(spark: SparkSession) -> int:
     """How many buckets a newly laid out table gets: the setting, or else the cores, rounded down to a power of two."""
-    wanted = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-    return min(1 << max(wanted.bit_length() - 1, 0), MAX_BUCKETS)
+    return _power_of_two(int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))))
+
+
+def buckets_filled_by(rows: DataFrame) -> int:
+    """How many buckets a batch is worth, judging by the size of the tables that it is computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return _power_of_two(size // int(rows.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES))))
+
+
+def _power_of_two(buckets: int) -> int:
+    return min(1 << max(buckets.bit_length() - 1, 0), MAX_BUCKETS)
 
 
 def bucket_of(column: str, buckets: int) -> Column:

@@ -46,9 +46,9 @@ def may_hold(folder: str, months: Collection[str]) -> bool:
     return month_of(folder) in (None, *months)
 
 
-def folder_tags(table: Table, buckets: int | None) -> str:
+def folder_tags(table: Table, buckets: int) -> str:
     """The part of a new folder's name that `buckets_of` and `is_shredded` read."""
-    return (f"-buckets{buckets}" if buckets else "") + _paths_tag(table)
+    return (f"-buckets{buckets}" if table.bucketed_by else "") + _paths_tag(table)
 
 
 def buckets_of(folder: str) -> int | None:
@@ -73,30 +73,28 @@ def with_shredded(rows: DataFrame, table: Table) -> DataFrame:
     return rows
 
 
-def arrange(
-    rows: DataFrame, name: str, table: Table, by_month: bool, buckets: int | None, is_large: bool
-) -> DataFrame:
+def arrange(rows: DataFrame, name: str, table: Table, by_month: bool, buckets: int, is_large: bool) -> DataFrame:
     """Gather and sort rows for `write_arranged`. Rebalancing splits the share of a heavily polled product."""
+    if not (table.dated_by or table.bucketed_by):
+        return rows
     rows, cell = with_shredded(rows, table), []
     if by_month:
         rows, cell = rows.withColumn(MONTH, month_name(table.dated_by)), [MONTH]
-    if buckets:
+    if buckets > 1:
         rows, cell = rows.withColumn("_bucket", bucket_of(table.bucketed_by, buckets)), [*cell, "_bucket"]
-    if not cell:
-        return rows
-    # A new batch has few months, so only buckets or more months call for a shuffle against small files.
-    rows = rows.hint("rebalance", *cell) if buckets or is_large else rows
+    # A small batch is written by few tasks. Anything larger is gathered first, to avoid small files.
+    rows = rows.hint("rebalance", *cell) if buckets > 1 or is_large else rows
     day = [day_of(table.dated_by)] if table.dated_by else []
     return rows.sortWithinPartitions(*cell, *day, *table.shredded, *NATURAL_KEYS.get(name, table.key)).drop("_bucket")
 
 
-def write_arranged(rows: DataFrame, table: Table, by_month: bool, buckets: int | None, address: str) -> None:
+def write_arranged(rows: DataFrame, table: Table, by_month: bool, buckets: int, address: str) -> None:
     """Write a new folder. Files get a Bloom filter for each column that single rows are looked up by."""
     writer = rows.write.partitionBy(MONTH) if by_month else rows.write
     for name in table.looked_up_by:
         settings = {"adaptive.enabled": True, f"enabled#{name}": True, f"candidates.number#{name}": BLOOM_FILTER_SIZES}
         writer = writer.options(**{f"parquet.bloom.filter.{key}": value for key, value in settings.items()})
-    if buckets:
+    if buckets > 1:
         write_bucketed(rows.sparkSession, writer, table.bucketed_by, buckets, address)
     else:
         writer.parquet(address)

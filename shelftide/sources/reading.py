@@ -99,7 +99,7 @@ def _scan_buckets(
     spark: SparkSession, table: Table, folders: Sequence[str], buckets: int, retired: Sequence[str], keys: Keys | None
 ) -> DataFrame:
     files = keys.files(buckets) if keys and keys.column == table.bucketed_by else ALL_FILES
-    if _joins_in_place(table):
+    if _joins_in_place(table) and buckets > 1:
         rows = scan_bucketed(spark, table.ddl, table.bucketed_by, buckets, folders, files)
     else:
         rows = spark.read.schema(table.ddl).parquet(*folders, pathGlobFilter=files)

@@ -24,7 +24,7 @@ from shelftide.operators.rows import union_all
 from shelftide.schemas import CORE_TABLES, STORE_TABLES, Table, names_of, with_archives
 from shelftide.session import concurrently
 from shelftide.sources import layout
-from shelftide.sources.buckets import ALL_FILES, file_pattern, wanted_buckets
+from shelftide.sources.buckets import ALL_FILES, buckets_filled_by, file_pattern, wanted_buckets
 from shelftide.sources.filesystem import Folder
 from shelftide.sources.layout import MONTH, Dates, buckets_of, may_hold, month_of
 from shelftide.sources.reading import read_location
@@ -236,17 +236,17 @@ class Store:
         self._publish(state)
 
     def _buckets_for(self, write: Write) -> int:
-        """As many as the folders that stay have, so that they can be read as one bucketed table."""
-        entry = self._entry(write.table)
-        staying = write.besides if write.mode == "replace" else [*entry["folders"], *entry["upserts"]]
-        return next(filter(None, map(buckets_of, staying)), None) or wanted_buckets(self.spark)
+        """No fewer than the folders that stay have, so that they are read together, unless a batch is small."""
+        staying = write.besides if write.mode == "replace" else self._entry(write.table)["folders"]
+        full = max([wanted_buckets(self.spark), *filter(None, map(buckets_of, staying))])
+        return full if write.mode == "replace" else min(full, buckets_filled_by(write.rows))
 
     def _write_folder(self, write: Write, tier: int = 0) -> Written:
         rows, table = write.rows, STORE_TABLES.get(write.table, Table({}))
         if table.columns:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         schema, by_month = rows.schema, bool(table.dated_by) and write.mode != "upsert"
-        buckets = table.bucketed_by and self._buckets_for(write)
+        buckets = self._buckets_for(write) if table.bucketed_by else 1
         folder = f"{write.table}/{self.version + 1:010d}-{uuid4().hex[:8]}{layout.folder_tags(table, buckets)}"
         folder += f"-tier{tier}" if write.mode == "append" else ""
         address, figures = self._folder.locate(folder), Observation()

@@ -17,7 +17,8 @@ from shelftide.plans.closing import close_history, history_for
 from shelftide.plans.deletion import apply_deletes
 from shelftide.queries.inputs import laid_out_store
 from shelftide.schemas import OBSERVATION_KEY
-from shelftide.sources.buckets import BUCKETS_SETTING, Keys
+from shelftide.sources.buckets import BUCKET_BYTES_SETTING, BUCKETS_SETTING, Keys
+from shelftide.sources.layout import buckets_of
 from shelftide.sources.reading import read_matching, read_near
 from shelftide.sources.records import custom_records
 from shelftide.sources.scratch import materialize
@@ -25,6 +26,7 @@ from shelftide.sources.store import Store, Write
 from tests.support import buckets_read, day, plan_of, settings, shuffled_scans, table, values_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {BUCKET_BYTES_SETTING: "1"}
 
 
 @pytest.fixture(scope="module")
@@ -49,12 +51,12 @@ def rebrand(store, sku, brand):
     maintenance.upsert_products(store, table(store.spark, "product_updates", [update]), UPSERT_RULES["patch"])
 
 
-def test_a_large_batch_meets_products_and_closing_prices_where_they_lie(spark, laid_out, store, product):
+def test_a_large_batch_meets_products_and_closing_prices_where_they_lie(spark, laid_out, store):
     skus = materialize(store.read("products").select("sku"))
     batch = materialize(store.read("price_history").withColumn("scraped_at", F.lit(day(40)).cast("timestamp_ntz")))
-    rebrand(store, product.sku, "First")
     close_history(store)
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, NO_BROADCAST | AS_IF_LARGE):
+        store.commit(Write("upsert", "products", store.read("products").limit(2)))
         for stored in (read_matching(store, "products", Keys(skus, "sku")), history_for(store, batch)):
             assert not [path for path in shuffled_scans(stored) if "shelftide-rows" not in path]
         # Several pending upserts are shuffled to find the last of each product, but the table itself is not.
@@ -127,14 +129,18 @@ def test_deleting_products_one_by_one_rewrites_only_their_buckets(spark, store,
     assert values_of(store.read("price_history"), "id", by="id") == left and not store.locate("price_history")["retired"]
 
 
-def test_a_table_keeps_its_number_of_buckets_until_it_is_compacted(store):
-    def counts():
-        return {re.search(r"buckets(\d+)", folder)[1] for folder in store.locate("products")["folders"]}
+def test_large_batches_get_the_buckets_of_their_table_and_small_ones_a_single_one(spark, store):
+    def append(sku):
+        store.commit(Write("append", "products", store.read("products").limit(1).withColumn("sku", F.lit(sku))))
 
-    store.commit(Write("append", "products", store.read("products").limit(1).withColumn("sku", F.lit("NEW-1"))))
-    assert counts() == {"8"}
+    append("NEW-1")
+    with settings(spark, AS_IF_LARGE):
+        append("NEW-2")
+    assert [*map(buckets_of, store.locate("products")["folders"])] == [8, 1, 8]
+    wanted = table(spark, "product_updates", [dict(sku=sku) for sku in ("NEW-1", "NEW-2", "QUI-1006", "NEW-3", None)])
+    assert read_matching(store, "products", Keys(wanted, "sku")).count() == 3
     store.compact("products")
-    assert counts() == {store.spark.conf.get(BUCKETS_SETTING)}
+    assert [*map(buckets_of, store.locate("products")["folders"])] == [int(spark.conf.get(BUCKETS_SETTING))]
 
 
 def test_only_possible_twins_of_a_large_batch_reach_the_join(spark, store):
