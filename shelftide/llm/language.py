@@ -6,6 +6,7 @@ the mean of its subwords' embeddings, and a linear softmax turns that into a lan
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -14,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.llm.arrays import (
@@ -33,6 +34,7 @@ from shelftide.llm.training import labelled_sample, uniform
 from shelftide.sources.scratch import materialize
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 SUBWORD_WIDTHS = (2, 3, 4)
 BUCKET_BITS = 18
 MAX_DIMENSIONS = 16
@@ -41,7 +43,8 @@ UNFAMILIAR = 0.9
 
 # Training also sees spans of these many characters, so that short texts are learned and calibrated too.
 SHORTEST_SPAN, LONGEST_SPAN = 8, 400
-CALIBRATION_SHARE = 0.2
+CALIBRATION_EVERY = 5
+GROUP_ROWS = 1_250
 # Calibration tries these shares of spans that are not in their document's language, such as quotations.
 LABEL_NOISE = np.geomspace(0.001, 0.5, 10)
 BATCH_TEXTS, BATCH_SPANS = 8, 32
@@ -120,39 +123,24 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages from at most `max_rows` documents, drawn evenly across languages.
 
-    Each text is hashed whole on the executors, and its counts per bucket are collected. It also gives
-    `spans_per_row` short spans as further examples. Four fifths of the documents feed `steps` steps of
-    stochastic gradient descent, in which each of their texts takes part. The others calibrate the probabilities.
+    Four fifths of the documents are dealt into groups of about a thousand. A task for each takes `steps` steps of
+    stochastic gradient descent from the same start, on all its whole texts and on `spans_per_row` short spans of
+    each. Only their weights are collected, and averaged. The other documents calibrate the probabilities.
 
     Rows with a null id or label, or without a letter, teach nothing. Rows with one id keep their own labels.
     With no rows left, the model knows only `und` and rejects every text.
     """
     sample = labelled_sample(labelled, F.col(label_col).cast("string"), max_rows, id_col, text_col)
-    sample = materialize(sample.where(F.col("text").rlike(r"\p{L}")))
-    examples = _examples(sample, spans_per_row).toArrow().sort_by([("label", "ascending"), ("id", "ascending")])
-    languages, targets = np.unique(examples["label"].to_pylist() or [UNDETERMINED], return_inverse=True)
-    dimensions = min(MAX_DIMENSIONS, 2 * len(languages))
-    random = np.random.default_rng(0)
-    # Embeddings start at 0, so subwords that were never seen pull a text towards no language.
-    embeddings = np.zeros((dimensions, 1 << BUCKET_BITS), np.float32)
-    model = LanguageModel(tuple(languages.tolist()), embeddings, random.normal(size=(dimensions, len(languages))))
-    if not examples.num_rows:
-        return model
-    texts = Bags(Ragged.from_arrow(examples["buckets"]), Ragged.from_arrow(examples["counts"]).values)
-    spans, calibrates = Ragged.from_arrow(examples["spans"]), examples["calibrates"].to_numpy()
-    calibrates, owners = calibrates & np.isin(targets, targets[~calibrates]), spans.owners()
-    turns = random.permutation(np.flatnonzero(~calibrates))
-    teaching_spans = np.flatnonzero(~calibrates[owners])
-    for step, rows in enumerate(np.resize(turns, (steps, max(BATCH_TEXTS, len(turns) // steps + 1)))):
-        rate = LEARNING_RATE * (1 - step / steps)
-        _descend(model, texts.take(rows), targets[rows], rate)
-        if len(teaching_spans):
-            drawn = random.choice(teaching_spans, BATCH_SPANS)
-            _descend(model, Bags.of(spans.values[drawn]), targets[owners[drawn]], rate)
-    if not calibrates.any():
-        return model
-    rows, drawn = np.flatnonzero(calibrates), np.flatnonzero(calibrates[owners])
-    return _calibrate(model, [texts.take(rows), Bags.of(spans.values[drawn])], targets[np.append(rows, owners[drawn])])
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(uniform("id", "label"), "id"))
+    sample = sample.where(F.col("text").rlike(LETTER)).withColumns({"turn": turn, "spans": _spans(spans_per_row)})
+    sample, calibrates = materialize(sample), F.col("turn") % CALIBRATION_EVERY == 0
+    sizes = dict(sample.groupBy("label").count().collect())
+    languages = tuple(sorted(sizes)) or (UNDETERMINED,)
+    if not sizes:
+        return _untrained(languages)
+    group = F.floor(F.col("turn") / CALIBRATION_EVERY) % math.ceil(sum(sizes.values()) / GROUP_ROWS)
+    model = _train_in_groups(sample.where(~calibrates).withColumn("group", group), languages, steps)
+    return _calibrate(model, sample.where(calibrates))
 
 
 def identify_languages(
@@ -170,7 +158,7 @@ def identify_languages(
 
     def identify(texts: pa.Array) -> dict:
         probabilities, unfamiliar = model.judge(texts.to_pylist())
-        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+        has_letter = np.asarray(pc.match_substring_regex(texts, LETTER))
         languages = np.where(has_letter, np.array(model.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
         scores = probabilities.max(axis=1) * (has_letter & ~unfamiliar)
         return {"lang_pred": languages.tolist(), "score": scores, "rejected": (scores < min_score) | (scores == 0)}
@@ -178,21 +166,62 @@ def identify_languages(
     return with_text_measures(docs, text_col, identify, "lang_pred string, score double, rejected boolean")
 
 
-def _examples(sample: DataFrame, spans_per_row: int) -> DataFrame:
-    """Each text's bag as `buckets` and `counts`, its `spans`, and whether it `calibrates` instead of teaching."""
+def _spans(count: int) -> Column:
+    """Up to `count` spans from anywhere in a row's text; those without a letter are left out."""
 
-    def span(turn: Column) -> Column:
-        length = F.round(SHORTEST_SPAN * F.pow(F.lit(LONGEST_SPAN / SHORTEST_SPAN), uniform(turn, "id"))).cast("int")
-        start = (uniform("id", turn) * F.greatest(F.length("text") - length, F.lit(0))).cast("int") + 1
+    def span(number: Column) -> Column:
+        length = F.round(SHORTEST_SPAN * F.pow(F.lit(LONGEST_SPAN / SHORTEST_SPAN), uniform(number, "id"))).cast("int")
+        start = (uniform("id", number) * F.greatest(F.length("text") - length, F.lit(0))).cast("int") + 1
         return F.make_valid_utf8(F.substr("text", start, length))
 
+    return F.filter(F.transform(F.sequence(F.lit(1), F.lit(count)), span), lambda text: text.rlike(LETTER))
+
+
+def _untrained(languages: tuple[str, ...]) -> LanguageModel:
+    """Embeddings start at 0, so subwords that were never seen pull a text towards no language."""
+    dimensions = min(MAX_DIMENSIONS, 2 * len(languages))
+    output = np.random.default_rng(0).normal(size=(dimensions, len(languages)))
+    return LanguageModel(languages, np.zeros((dimensions, 1 << BUCKET_BITS), np.float32), output)
+
+
+def _train_in_groups(examples: DataFrame, languages: tuple[str, ...], steps: int) -> LanguageModel:
     def count(texts: pa.Array) -> dict:
         buckets, counts = Bags.of(texts.to_pylist())
         return {"buckets": buckets.to_arrow(), "counts": Ragged(counts, buckets.offsets).to_arrow()}
 
-    spans = F.filter(F.transform(F.sequence(F.lit(1), F.lit(spans_per_row)), span), lambda text: text.rlike(r"\p{L}"))
-    counted = with_text_measures(sample, "text", count, "buckets array<int>, counts array<int>")
-    return counted.withColumns({"spans": spans, "calibrates": uniform("id", "label") < CALIBRATION_SHARE}).drop("text")
+    def train(group):
+        own = _train(group.sort_by([("label", "ascending"), ("turn", "ascending")]), languages, steps)
+        buckets = np.flatnonzero(own.embeddings.any(axis=0))
+        weights = dict(buckets=[buckets], embeddings=[own.embeddings[:, buckets].ravel()], output=[own.output.ravel()])
+        return pa.table({"group": group["group"][:1], **weights})
+
+    counted = with_text_measures(examples, "text", count, "buckets array<int>, counts array<int>").drop("text")
+    columns = "group bigint, buckets array<bigint>, embeddings array<float>, output array<double>"
+    trained = counted.groupBy("group").applyInArrow(train, columns).toArrow().sort_by("group")
+    model = _untrained(languages)
+    for weights in zip(trained["buckets"], trained["embeddings"]):
+        buckets, embeddings = (np.asarray(part.values) for part in weights)
+        model.embeddings[:, buckets] += embeddings.reshape(len(model.embeddings), len(buckets)) / len(trained)
+    return replace(model, output=np.mean(trained["output"].to_pylist(), axis=0).reshape(model.output.shape))
+
+
+def _train(examples: pa.Table, languages: tuple[str, ...], steps: int) -> LanguageModel:
+    """Every step descends on the next few whole texts, and then on some spans drawn at random."""
+    model, random = _untrained(languages), np.random.default_rng(0)
+    texts = Bags(Ragged.from_arrow(examples["buckets"]), Ragged.from_arrow(examples["counts"]).values)
+    targets, spans = _targets(examples, languages), Ragged.from_arrow(examples["spans"])
+    span_targets, batch = targets[spans.owners()], max(BATCH_TEXTS, math.ceil(len(targets) / steps))
+    for step, rows in enumerate(np.resize(random.permutation(len(targets)), (steps, batch))):
+        rate = LEARNING_RATE * (1 - step / steps)
+        _descend(model, texts.take(rows), targets[rows], rate)
+        if len(span_targets):
+            drawn = random.integers(len(span_targets), size=BATCH_SPANS)
+            _descend(model, Bags.of(spans.values[drawn]), span_targets[drawn], rate)
+    return model
+
+
+def _targets(examples: pa.Table, languages: tuple[str, ...]) -> np.ndarray:
+    return np.asarray(pc.index_in(examples["label"], pa.array(languages)))
 
 
 def _subwords(texts: Sequence[str]) -> list[Ragged]:
@@ -221,12 +250,23 @@ def _descend(model: LanguageModel, bags: Bags, targets: np.ndarray, rate: float)
         np.subtract.at(row, bags.buckets.values, move[owners] * repeats)
 
 
-def _calibrate(model: LanguageModel, examples: Sequence[Bags], targets: np.ndarray) -> LanguageModel:
+def _calibrate(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     """Scale the logits so that the labels are likeliest, given that some share of them is random.
 
     Without that allowance, wrong labels would make the model doubt, and reject, clear texts.
     """
-    embedded = [*map(np.concatenate, zip(*map(model.embed, examples)))]
+
+    def embed(texts: pa.Array) -> dict:
+        means, counts = model.embed(Bags.of(texts.to_pylist()))
+        return {"mean": means.tolist(), "count": counts}
+
+    texts = examples.select("label", "turn", F.posexplode(F.array_append("spans", F.col("text"))).alias("at", "text"))
+    found = with_text_measures(texts, "text", embed, "mean array<double>, count bigint").drop("text").toArrow()
+    if not found.num_rows:
+        return model
+    found = found.sort_by([(name, "ascending") for name in ("label", "turn", "at")])
+    embedded = np.array(found["mean"].to_pylist()), found["count"].to_numpy()
+    targets = _targets(found, model.languages)
 
     def loss(candidate: LanguageModel) -> float:
         likelihoods = candidate.probabilities(*embedded)[np.arange(len(targets)), targets, None]

@@ -1,6 +1,7 @@
 """Toxicity and language models: accuracy on held-out rows, odd rows, and what training may see."""
 
 import re
+import tracemalloc
 from collections import Counter
 from random import Random
 from zlib import crc32
@@ -70,6 +71,23 @@ def test_words_have_the_same_hashes_wherever_they_stand(texts):
         assert hashed.row(row).tolist() == [hashed_words([word]).values[0] for word in re.findall(r"\w+", text)]
 
 
+def test_a_long_text_is_worked_through_in_pieces_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 20_000)
+    text = f"{prose(Random(9), 300)}\n" * 2_500
+    scorer = toxicity.ToxicityModel(np.ones(toxicity.FEATURES, np.float32), 0.0)
+    for work in (hashed_words, Bags.of, language._untrained(("aa", "bb")).judge, scorer.probabilities):
+        tracemalloc.start()
+        work([text])
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 4 * len(text)
+
+
+def test_of_equally_likely_languages_the_first_wins_and_is_rejected(spark):
+    undecided = LanguageModel(("aa", "bb"), np.ones((1, 1 << language.BUCKET_BITS), np.float32), np.ones((1, 2)))
+    assert identify_languages(documents(spark, ["abc"]), undecided).first()[-3:] == ("aa", 0.5, True)
+
+
 def test_ratios_equal_plain_log_count_ratios(spark):
     chance = Random(3)
     rows = [(float(at % 2), (prose, insulting)[at % 2](chance, 10)) for at in range(8)]
