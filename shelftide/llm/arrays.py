@@ -88,13 +88,16 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 def in_pieces(texts: Sequence[str]) -> Iterator[tuple[slice, list[str]]]:
     """Some rows and a piece of each, with long texts cut at gaps. Each further list continues the last one's end."""
-    first, pieces = 0, []
+    first, pieces, size = 0, [], 0
     for row, text in enumerate(texts):
         start = 0
         while gap := GAP.search(text, start + SLICE_BYTES):
             yield slice(first, row + 1), [*pieces, text[start : gap.start()]]
-            first, pieces, start = row, [], gap.start()
+            first, pieces, size, start = row, [], 0, gap.start()
         pieces.append(text[start:])
+        if (size := size + len(pieces[-1]) + 1) > 2 * SLICE_BYTES:
+            yield slice(first, row + 1), pieces
+            first, pieces, size = row, [""], 0
     yield slice(first, len(texts)), pieces
 
 
