@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.decontamination import find_leaks
 from shelftide.llm.frames import word_count
-from shelftide.llm.language import UNDETERMINED, LanguageModel, identify_languages, train_language_model
+from shelftide.llm.language import LETTER, UNDETERMINED, LanguageModel, identify_languages, train_language_model
 from shelftide.llm.mixing import cycling_weights, plan_mix, take_mix
 from shelftide.llm.near_duplicates import drop_near_duplicates
 from shelftide.llm.queries import BUDGET_RATIO, MAX_EPOCHS, SHARDS, WEIGHT_PATTERN, read_corpus_table, read_test_items
@@ -40,7 +40,7 @@ def keep_known_languages(
     model = model or train_language_model(docs)
     if model.languages == (UNDETERMINED,):
         log.warning("No document has a language to learn from, so all texts with a letter are kept.")
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(F.col("text").rlike(LETTER))
     identified = identify_languages(_aside(docs, "text"), model)
     return identified.where(~F.col("rejected")).transform(_restore, docs)
 
