@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -26,6 +27,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A local session does batch work in one JVM, and Hadoop starts a process for every local file that it writes.
+LOCAL_LINUX_SETTINGS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+}
+
 CONCURRENT_JOBS = 8
 
 
@@ -33,7 +41,8 @@ def build_session(
     name: str = "shelftide", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit chooses it."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    tuning = LOCAL_LINUX_SETTINGS if sys.platform == "linux" and (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
