@@ -132,7 +132,7 @@ def _words_of_members(rows: DataFrame, texts: DataFrame, members: DataFrame) ->
 
     wanted = materialize(texts.join(members, "node", "left_semi").select("first.key", "node"))
     # The wanted keys grow with the corpus, so only a filter of bounded size travels to the texts.
-    rows = rows.withColumn("id", F.col("key.id")).where(may_be_among(wanted.select("key.id"), wanted.count())).drop("id")
+    rows = rows.select("*", "key.id").where(may_be_among(wanted.select("key.id"), wanted.count())).drop("id")
     chosen = rows.join(wanted.hint("merge"), "key").dropDuplicates(["key"])
     return materialize(with_text_measures(chosen, "text", pack, "words binary, length bigint").drop("key", "text"))
 

@@ -162,4 +162,5 @@ def _as_vectors(scaled: DataFrame, width: int) -> DataFrame:
     spark, stored = scaled.sparkSession, f"struct(0Y AS type, {width} AS size, columns::array<int> AS indices, values)"
     path = scratch_folder(spark, "vectors")
     scaled.selectExpr("label", "weight", f"{stored} AS features").write.mode("append").parquet(path)
-    return spark.read.schema(StructType.fromDDL("label double, weight double").add("features", VectorUDT())).parquet(path)
+    schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)

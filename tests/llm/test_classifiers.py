@@ -57,7 +57,7 @@ def test_language_probabilities_equal_a_plain_mean_over_all_subwords(texts):
     expected = []
     for text in texts:
         padded = [f"\0{word}\0" for word in re.findall(r"\w+", text.lower())]
-        pieces = [word[at : at + width] for word in padded for width in (2, 3, 4) for at in range(len(word) - width + 1)]
+        pieces = [word[at : at + size] for word in padded for size in (2, 3, 4) for at in range(len(word) - size + 1)]
         total = model.embeddings[:, [bucket(piece, language.BUCKET_BITS) for piece in pieces]].sum(axis=1)
         odds = np.exp(total / max(len(pieces), 1) @ model.output)
         expected.append(odds / odds.sum())
