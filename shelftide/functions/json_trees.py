@@ -31,7 +31,8 @@ def dump(document: Any, canonical: bool = False) -> str:
         pieces.append(prefix)
         for value in rest:
             if isinstance(value, dict):
-                brackets, parts = "{}", [(f"{spell(key)}:", value[key]) for key in (sorted if canonical else iter)(value)]
+                keys = sorted(value) if canonical else value
+                brackets, parts = "{}", [(f"{spell(key)}:", value[key]) for key in keys]
             elif isinstance(value, list):
                 brackets, parts = "[]", [("", part) for part in value]
             else:

@@ -145,7 +145,8 @@ def load_catalog_folder(
     records = catalog_records(files)
     if base_urls is not None:
         records = records.withColumn("base_url", given_base_url(base_urls))
-    return load_records(store, records, thresholds, all_sources=True, receipts=[Write("append", CATALOG_RECEIPTS, files)])
+    receipts = [Write("append", CATALOG_RECEIPTS, files)]
+    return load_records(store, records, thresholds, all_sources=True, receipts=receipts)
 
 
 def stage_records(store: Store, records: DataFrame) -> DataFrame:

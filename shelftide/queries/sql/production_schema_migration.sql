@@ -1,6 +1,7 @@
 -- "own" is the reason that a row gives by itself, before duplicates are sought among the rows without one.
 WITH judged_names AS (
-    SELECT 'competitors' AS table_name, id, name, if(length(name) > 100 OR length(base_url) > 255, 'too_long', NULL) AS own
+    SELECT 'competitors' AS table_name, id, name,
+           if(length(name) > 100 OR length(base_url) > 255, 'too_long', NULL) AS own
     FROM competitors
     UNION ALL
     SELECT 'categories', id, name, if(length(name) > 100, 'too_long', NULL) FROM categories
@@ -17,7 +18,8 @@ WITH judged_names AS (
                             'duplicate', NULL)) AS reason
     FROM judged_names
 ), parents AS (
-    SELECT table_name AS parent, id AS parent_id, row_number() OVER (PARTITION BY table_name ORDER BY id)::INTEGER AS new
+    SELECT table_name AS parent, id AS parent_id,
+           row_number() OVER (PARTITION BY table_name ORDER BY id)::INTEGER AS new
     FROM named WHERE reason IS NULL
 ), judged_prices AS (
     SELECT *, CASE WHEN length(currency) > 3 THEN 'too_long'

@@ -90,7 +90,10 @@ def _scan_folders(
     scans = []
     for (buckets, shredded, _), members in alike.items():
         stored = widened if shredded else table
-        rows = _scan_buckets(spark, stored, members, buckets, retired, keys) if buckets else scan(spark, stored, members)
+        if buckets:
+            rows = _scan_buckets(spark, stored, members, buckets, retired, keys)
+        else:
+            rows = scan(spark, stored, members)
         scans.append(rows if shredded else with_shredded(rows, table))
     return union_all(scans or [empty_table(spark, widened)])
 

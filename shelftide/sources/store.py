@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.operators.rows import union_all
-from shelftide.schemas import CORE_TABLES, STORE_TABLES, Table, names_of, with_archives
+from shelftide.schemas import ARCHIVES, CORE_TABLES, STORE_TABLES, Table, names_of, with_archives
 from shelftide.session import concurrently
 from shelftide.sources import layout
 from shelftide.sources.buckets import ALL_FILES, buckets_filled_by, file_pattern, wanted_buckets
@@ -137,15 +137,16 @@ class Store:
         state["notes"].update(notes or {})
         results = dict(zip((write.table for write in writes), concurrently(self.spark, self._write_folder, writes)))
         for write, (name, written) in zip(writes, results.items()):
-            if write.mode == "replace" or not self.found_as(name):
-                state["tables"][self.found_as(name) or name] = self._entry_after(write, written)
+            found = self.found_as(name)
+            if write.mode == "replace" or not found:
+                state["tables"][found or name] = self._entry_after(write, written)
             elif written.count:
-                state["tables"][self.found_as(name)]["upserts" if write.mode == "upsert" else "folders"] += written.folders
+                state["tables"][found]["upserts" if write.mode == "upsert" else "folders"] += written.folders
             if write.mode != "append":
                 state["revisions"][name] = version
             months = write.months if write.mode == "replace" else written.months
             state["changes"].setdefault(name, {}).update(dict.fromkeys(months, version))
-            if name in state["highest_ids"] or (name in CORE_TABLES and not self.found_as(name)):
+            if name in state["highest_ids"] or (not found and name in CORE_TABLES.keys() - ARCHIVES):
                 state["highest_ids"][name] = max(state["highest_ids"].get(name, 0), written.highest_id)
         self._publish(state)
         log.info("Rows written to %s: %s", self.root, {name: written.count for name, written in results.items()})
@@ -162,7 +163,8 @@ class Store:
         if not any(month_of(folder) or buckets_of(folder) for folder in entry["folders"]):
             return Write("replace", name, change(self.read(name)))
         buckets = max(buckets_of(folder) or 1 for folder in entry["folders"])
-        changed, pending = (layout.cells_of(rows, table, buckets) for rows in (touched, self.read(name, lambda _: False)))
+        changed = layout.cells_of(touched, table, buckets)
+        pending = layout.cells_of(self._read_parts(name, folders=[]), table, buckets)
         stale = [part for folder in entry["folders"] for part in self._parts_in(changed | pending, folder, entry)]
         besides = [folder for folder in entry["folders"] if folder not in stale]
         rows = change(self._read_parts(name, folders=stale))

@@ -9,9 +9,11 @@ ordinary joins and windows, and writes new notes to a folder that the same strea
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,5 +97,7 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     wanted = {**spark.conf.getAll, **STATE_SETTINGS, "spark.sql.shuffle.partitions": str(wanted_buckets(spark))}
     for key, value in wanted.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the whole application are refused, and hold anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session

@@ -78,8 +78,8 @@ def live_brand_counts(tables):
 
 
 def brand_coverage_report(tables):
-    newest = {}
-    for row in sorted((row for row in tables["price_history"] if row["scraped_at"]), key=itemgetter("scraped_at", "id")):
+    newest, dated = {}, [row for row in tables["price_history"] if row["scraped_at"]]
+    for row in sorted(dated, key=itemgetter("scraped_at", "id")):
         offer = row["price"] if row["in_stock"] and row["price"] > 0 else None
         newest.setdefault(row["product_id"], {})[row["competitor_id"]] = offer
     ranges = defaultdict(list)

@@ -105,8 +105,8 @@ def shuffled_scans(frame: DataFrame) -> list[str]:
             return below(step.executedPlan(), moved)
         if kind.endswith("QueryStageExec"):
             return below(step.plan(), moved)
-        children = step.children()
-        return [path for at in range(children.size()) for path in below(children.apply(at), moved or "Exchange" in kind)]
+        children, moved = step.children(), moved or "Exchange" in kind
+        return [path for at in range(children.size()) for path in below(children.apply(at), moved)]
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan(), False)

@@ -126,7 +126,8 @@ def test_deleting_products_one_by_one_rewrites_only_their_buckets(spark, store,
     assert values_of(Store(spark, store.root).read("price_history"), "id", by="id") == left
     assert store.read("products").where(F.col("id").isin(doomed)).isEmpty()
     store.compact("price_history")
-    assert values_of(store.read("price_history"), "id", by="id") == left and not store.locate("price_history")["retired"]
+    assert values_of(store.read("price_history"), "id", by="id") == left
+    assert not store.locate("price_history")["retired"]
 
 
 def test_large_batches_get_the_buckets_of_their_table_and_small_ones_a_single_one(spark, store):

@@ -149,7 +149,8 @@ def test_the_migration_publishes_nothing_if_ids_run_out(spark, shop, tmp_path, m
 
 
 def test_an_outage_of_the_scraper_is_no_delisting(spark):
-    steady, paused = series([1] * 4, scraped_at=map(day, (0, 1, 2, 50))), series([1, 1], 2, scraped_at=[day(0), day(50)])
+    steady = series([1] * 4, scraped_at=map(day, (0, 1, 2, 50)))
+    paused = series([1, 1], 2, scraped_at=[day(0), day(50)])
     events = lifecycle_events(table(spark, "price_history", [*steady, *paused]), missed_days=2)
     expected = [(1, "listed", None), (5, "delisted", 2), (5, "listed", None), (6, "relisted", 2)]
     assert values_of(events, "id", "event", "missed_days", by=["id", "event"]) == expected
