@@ -36,10 +36,14 @@ def read_near(tables: Tables, name: str, keys: Keys, wanted: Callable[[str], boo
 
 def read_matching(tables: Tables, name: str, keys: Keys) -> DataFrame:
     """Exactly the rows with these keys. Stored rows stay in their buckets, or only possible matches move."""
-    rows, table = read_near(tables, name, keys), STORE_TABLES[name]
-    if not (_joins_in_place(table) and keys.column == table.bucketed_by):
+    rows, table, wanted = read_near(tables, name, keys), STORE_TABLES[name], keys.rows.distinct()
+    buckets = max((buckets_of(folder) or 1 for folder in (tables.locate(name) or NOWHERE)["folders"]), default=1)
+    if _joins_in_place(table) and keys.column == table.bucketed_by and buckets > 1:
+        # Left to itself, Spark would shuffle the table whenever it has fewer buckets than there are partitions.
+        wanted = wanted.repartition(buckets, keys.column)
+    else:
         rows = possible_matches(rows, keys.rows)
-    return rows.join(keys.rows.distinct(), keys.column, "left_semi").select(*table.columns)
+    return rows.join(wanted, keys.column, "left_semi").select(*table.columns)
 
 
 def read_location(
