@@ -68,13 +68,14 @@ def read_response_folder(store: Store, path: str, wanted: Column | None = None)
     spark, folder = store.spark, Folder(store.spark, path).require().uri
     runs = "batch_id bigint, source string, feed_format string"
     listed = spark.read.format("binaryFile").schema(f"{BINARY_FILE}, {runs}").load(folder)
+    texts = spark.read.schema(f"body string, {runs}").text(folder, wholetext=True)
     listed = number_files(store, materialize(listed.select("batch_id", "source", "feed_format", *file_identity())))
     receipts = store.read("payload_receipts").where(F.col("payload_id") > NUMBERS_ABOVE)
     listed = listed.join(receipts.select("payload_id"), F.col("file_id") == F.col("payload_id"), "left")
     is_due = F.isnull("payload_id") & (F.lit(True) if wanted is None else wanted.eqNullSafe(True))
     listed = materialize(listed.withColumn("is_due", is_due).drop("payload_id"))
     # A load reads its payloads several times, and small files are slow to open.
-    bodies = materialize(due_files(spark.read.schema(f"body string, {runs}").text(folder, wholetext=True), listed))
+    bodies = materialize(due_files(texts, listed))
     return listed.join(bodies, FILE_IDENTITY, "left").select(
         F.col("file_id").alias("payload_id"),
         "batch_id",

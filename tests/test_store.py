@@ -109,7 +109,8 @@ def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse_and_leaves_
     assert spark.sparkContext.getCheckpointDir() == checkpoint_dir
 
 
-def test_a_cluster_refuses_to_fall_back_on_a_local_warehouse(spark, monkeypatch):
+def test_a_cluster_refuses_to_fall_back_on_a_local_warehouse(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": str(tmp_path)}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
