@@ -17,6 +17,8 @@ from shelftide.llm.frames import attach, hash_range, sum_of_earlier, unpack, unu
 from shelftide.sources.scratch import materialize
 
 END_OF_WORD = r"(?<=\S)(?=\s)"
+# Decimals add up alike in every order, which doubles do not.
+WEIGHT = "decimal(38,18)"
 
 
 def plan_mix(
@@ -37,8 +39,8 @@ def plan_mix(
     target exactly, because the document at which the budget ends is taken in part.
 
     The null source is a source like any other. A source without a positive weight gets nothing, and
-    repeated weights add up. A null or negative size is 0. Rows with equal or null ids draw alike and
-    go by size; repeated rows each count. The same rows and `seed` always give the same plan.
+    repeated weights add up, to 18 decimal places. A null or negative size is 0. Rows with equal or null ids
+    draw alike and go by size; repeated rows each count. The same rows and `seed` always give the same plan.
     An empty table stays empty. Input columns named like the added ones are replaced; others pass unchanged.
     """
     size = F.greatest(F.col(size_col).cast("bigint"), F.lit(0))
@@ -78,31 +80,45 @@ def take_mix(planned: DataFrame, text_col: str = "text", size_col: str = "size")
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float], source_col: str = "source") -> DataFrame:
-    """Weights that repeat a pattern along the sources in code point order, with the null source last."""
-    sources = docs.select(F.col(source_col).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("weight", F.get(F.lit([*map(float, pattern)]), place % len(pattern)))
+    """Weights that repeat a pattern along the sources in code point order, with the null source last.
+
+    Sources may be as many as hosts. They are sorted in ranges, and only the ranges' sizes meet in one task.
+    """
+    sources = docs.select(F.col(source_col).alias("source")).distinct().orderBy(F.col("source").asc_nulls_last())
+    places = {"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    sources = materialize(sources.withColumns(places))
+    ranges = sources.groupBy("range").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
+    shifts = ranges.select("range", (sum_of_earlier("rows", [], ["range"]) - F.col("first")).alias("shift"))
+    turn = ((F.col("row") + F.col("shift")) % len(pattern)).cast("int")
+    return sources.join(shifts, "range").select("source", F.get(F.lit([*map(float, pattern)]), turn).alias("weight"))
 
 
 def _targets(sources: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: float) -> DataFrame:
-    """Fill the sources in proportion to their weights, each up to its limit. Works on one row per source.
+    """Fill the sources in proportion to their weights, each up to its limit. Works on one row per source."""
+    weights = weights.select(F.col("source").alias("weighted"), F.col("weight").cast(WEIGHT))
+    weights = weights.groupBy("weighted").agg(F.sum("weight").alias("weight"))
+    sources = materialize(sources.join(weights.where("weight > 0"), F.expr("source <=> weighted"), "left"))
+    share = F.col("weight").cast("double") * _level(sources, float(budget_ratio), float(max_epochs))
+    limit = F.col("source_size") * float(max_epochs)
+    filled = sources.select("source", "source_size", F.least(limit, F.coalesce(share, F.lit(0.0))).alias("target"))
+    return filled.withColumn("budget", F.least(F.round("target"), F.floor(limit)).cast("bigint"))
+
+
+def _level(sources: DataFrame, budget_ratio: float, max_epochs: float) -> float:
+    """What a unit of weight gets once the excess of all full sources is reshared.
 
-    Sources fill up in the order of limit over weight. Assuming that all before a given source are
-    full yields a level that is never too high, and is right for the first source that is not full.
+    Each pass is one aggregate. It is a step of Newton's method, which halves either the excess or the weight of
+    the open sources, so few passes are needed however many sources there are.
     """
-    weights = weights.groupBy(F.col("source").alias("weighted")).agg(F.sum("weight").cast("double").alias("weight"))
-    weights = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
-    sources = sources.join(weights, F.col("source").eqNullSafe(F.col("weighted")), "left")
-    weight, limit = F.col("weight"), F.col("source_size") * float(max_epochs)
-    order = [limit / weight, F.col("source")]
-    everything = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled_before = sum_of_earlier(F.when(weight.isNotNull(), limit), [], order)
-    weight_from_here = weight + sum_of_earlier(weight, [], [term.desc() for term in order])
-    level = (float(budget_ratio) * F.sum("source_size").over(everything) - filled_before) / weight_from_here
-    target = F.least(limit, F.coalesce(weight * F.max("level").over(everything), F.lit(0.0)))
-    budget = F.least(F.round("target"), F.floor(limit)).cast("bigint")
-    filled = sources.withColumn("level", level).withColumn("target", target)
-    return filled.select("source", "source_size", "target", budget.alias("budget"))
+    size, weight, level = F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        is_full = weight.cast("double") * level >= size * max_epochs
+        sums = (F.sum(value) for value in (size, F.when(is_full, size), F.when(~is_full, weight)))
+        total, full, open_weight = (value or 0 for value in sources.agg(*sums).first())
+        left = budget_ratio * total - (max_epochs * full if full else 0)
+        if not (open_weight and left / float(open_weight) > level):
+            return level
+        level = left / float(open_weight)
 
 
 def _first_words(text: Column, count: Column) -> Column:

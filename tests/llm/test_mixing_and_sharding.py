@@ -14,7 +14,7 @@ from shelftide.llm.mixing import cycling_weights, plan_mix, take_mix
 from shelftide.llm.queries import shard_places, source_mix
 from shelftide.llm.sharding import assign_shards, difference, write_shards
 from tests.llm.corpus import clashes_survive, documents, frame, prose, with_clashes
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def reshared_targets(sizes, weights):
@@ -94,6 +94,16 @@ def test_sources_without_weight_get_nothing_and_limits_hold_when_the_budget_is_o
     assert plan_mix(docs.limit(0), weights).isEmpty()
 
 
+def test_as_many_sources_as_documents_are_weighted_and_filled_across_tasks(spark):
+    chance = Random(21)
+    rows = [(at, f"host{chance.random()}" if at else None, int(chance.paretovariate(1) * 9)) for at in range(3_000)]
+    docs = frame(spark, "doc_id int, source string, size int", rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = cycling_weights(docs, (3, 1, 2))
+        assert len(weights.inputFiles()) > 1
+        assert_budgets_are_met(rows_of(plan_mix(docs, weights, 1.5, 2)))
+
+
 def test_the_mix_query_meets_the_budgets_of_the_sample(spark, data_root):
     assert_budgets_are_met(rows_of(source_mix(spark, str(data_root / "sf0.01"))))
 
