@@ -85,6 +85,16 @@ def test_odd_rows_come_back_in_order_across_blocks_and_files(spark, tmp_path, en
     assert len(parts) > len(set(parts)) > 1
 
 
+def test_texts_with_one_id_are_all_written_in_an_order_that_ignores_their_arrival(spark, tmp_path):
+    texts, orders = [prose(Random(seed), 6) for seed in range(12)], []
+    for name, arriving in {"forward": texts, "backward": texts[::-1]}.items():
+        docs = documents(spark, [(7, text) for text in arriving])
+        write_token_files(docs, str(tmp_path / name), WordEncoder(definition()), end_id=1)
+        found = read_token_files(spark, str(tmp_path / name)).orderBy("start").collect()
+        orders.append([np.frombuffer(row.ids, "<u4").tolist()[:-1] for row in found])
+    assert orders[0] == orders[1] and sorted(orders[0]) == sorted(plain_ids(texts))
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "ids"), WordEncoder(definition()), end_id=1)
     assert read_token_files(spark, str(tmp_path / "ids")).isEmpty()
