@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds artifacts, and a class loader per session makes every stream compile its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One load or micro-batch generates more classes than the 100 that Spark keeps, so the next would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

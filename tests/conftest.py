@@ -16,7 +16,6 @@ from tests.support import settings, write_data_folder
 QUICK_START = {
     "spark.sql.shuffle.partitions": "8",
     BUCKETS_SETTING: "2",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
