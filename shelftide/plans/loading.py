@@ -78,9 +78,10 @@ def prepare_load(
     observations = records.join(skus.selectExpr("sku", "id AS product_id"), "sku").select(
         *OBSERVATION_KEY, "price", "currency", "in_stock", "sku", "source", "origin_id", "arrival"
     )
+    # Recording prices is a chain of short jobs, which leave room for the merge of the attributes.
     products, recorded = side_by_side(
         store.spark,
-        lambda: upserted_products(touched, updates, UPSERT_RULES["shallow"], "arrival"),
+        lambda: materialize(upserted_products(touched, updates, UPSERT_RULES["shallow"], "arrival")),
         lambda: _record_prices(store, observations, thresholds),
     )
     writes = [

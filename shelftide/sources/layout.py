@@ -126,9 +126,10 @@ class Dates:
 
     @staticmethod
     def of(rows: DataFrame, time: str) -> Dates:
-        ends = (end(day_of(time)).cast("string") for end in (F.min, F.max))
-        months = rows.dropna(subset=[time]).groupBy(month_name(time)).agg(*ends)
-        return Dates({month: (first, last) for month, first, last in months.collect()})
+        days = rows.select(day_of(time).alias("day")).dropna()
+        months = days.groupBy(F.trunc("day", "month")).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+        named = months.select(month_name("first"), *(F.col(end).cast("string") for end in ("first", "last")))
+        return Dates({month: (first, last) for month, first, last in named.collect()})
 
     @staticmethod
     def whole(months: Iterable[str]) -> Dates:

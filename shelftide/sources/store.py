@@ -252,11 +252,12 @@ class Store:
         folder = f"{write.table}/{self.version + 1:010d}-{uuid4().hex[:8]}{layout.folder_tags(table, buckets)}"
         folder += f"-tier{tier}" if write.mode == "append" else ""
         address, figures = self._folder.locate(folder), Observation()
+        month = table.dated_by and (MONTH if by_month else layout.month_name(table.dated_by))
         rows = layout.arrange(rows, write.table, table, by_month, buckets, write.mode == "replace" or tier > 0).observe(
             figures,
             F.count("*").alias("count"),
             (_highest_id() if write.table in CORE_TABLES else F.lit(0)).alias("highest_id"),
-            (F.collect_set(layout.month_name(table.dated_by)) if table.dated_by else F.array()).alias("months"),
+            (F.collect_set(month) if table.dated_by else F.array()).alias("months"),
         )
         layout.write_arranged(rows, table, by_month, buckets, address)
         folders = [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{MONTH}=*")] if by_month else [folder]
