@@ -8,6 +8,7 @@ from decimal import Context, Decimal, InvalidOperation
 from typing import Any
 
 _TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]|[^"\[\]{}]+|"', re.DOTALL)
+_ESCAPE = re.compile(r"\\(?:u([0-9a-f]{4})|.)")
 
 
 class Number(str):
@@ -51,7 +52,9 @@ def printable(text: str) -> str:
 def _plainly(scalar: Any) -> str:
     """Text without needless escapes, and a number without exponent or final zeros if 38 digits can hold it."""
     if not isinstance(scalar, Number):
-        return printable(json.dumps(scalar, ensure_ascii=False))
+        text = printable(json.dumps(scalar, ensure_ascii=False))
+        # Spark writes the code of a control character in capitals.
+        return _ESCAPE.sub(lambda escape: f"\\u{escape[1].upper()}" if escape[1] else escape[0], text)
     try:
         exact = Decimal(scalar)
     except InvalidOperation:

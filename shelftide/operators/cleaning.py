@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason, money, text
+from shelftide.operators.outsized_documents import rewritten
 from shelftide.operators.rows import computed_once
 from shelftide.schemas import DEFAULT_CURRENCY
 
@@ -23,6 +27,10 @@ RECORD_FIELDS = (
     "attributes",
 )
 CLEAN_FIELDS = ("sku", "name", "price", "currency", "category", "in_stock", "attributes")
+# An adapter may add this column: the JSON text of attributes that a variant cannot hold exactly, else null.
+OUTSIZED = "outsized_attributes"
+# Python takes four separators for white space that Unicode does not.
+_BLANK = re.compile(r"[^\S\x1c-\x1f]*")
 
 
 def lean_attributes(members: Column, description: Column) -> Column:
@@ -43,6 +51,17 @@ def lean_attributes(members: Column, description: Column) -> Column:
     return F.map_concat(kept, F.when(described, length).otherwise(nothing))
 
 
+def _lean_document(document: Any, description_length: int | None) -> dict:
+    """`lean_attributes` of an outsized document."""
+
+    def is_empty(value: Any) -> bool:
+        return bool(_BLANK.fullmatch(value)) if isinstance(value, str) else value in (None, [])
+
+    members = document.items() if isinstance(document, dict) else ()
+    kept = {key: value for key, value in members if not is_empty(value)}
+    return kept | {"description_length": description_length} if description_length else kept
+
+
 def screen_records(records: DataFrame) -> DataFrame:
     """Clean the records of any adapter, and mark those that cannot be loaded.
 
@@ -59,17 +78,20 @@ def screen_records(records: DataFrame) -> DataFrame:
     )
     checked = computed_once(records, _price=money.clean_price("price"))
     checked = checked.withColumns({"is_record": F.col("reason").isNull(), "reason": F.coalesce("reason", reason)})
-    attributes = lean_attributes(F.col("attributes"), F.col("description"))
-    as_received = F.coalesce("content", F.when(F.col("is_record"), F.to_json(F.struct(*RECORD_FIELDS))))
+    attributes = documents.members_to_text(lean_attributes(F.col("attributes"), F.col("description")))
+    fields = [name for name in (*RECORD_FIELDS, OUTSIZED) if name in records.columns]
+    if OUTSIZED in fields:
+        attributes = F.coalesce(rewritten(OUTSIZED, _lean_document, F.length("description")), attributes)
+    as_received = F.coalesce("content", F.when(F.col("is_record"), F.to_json(F.struct(*fields))))
     return checked.select(
-        *(name for name in records.columns if name not in (*RECORD_FIELDS, "reason", "content")),
+        *(name for name in records.columns if name not in (*fields, "reason", "content")),
         text.sku("source", "source_id").alias("sku"),
         text.normalize_name("name").alias("name"),
         F.col("_price").alias("price"),
         F.when(F.col("currency") != "", F.col("currency")).otherwise(DEFAULT_CURRENCY).alias("currency"),
         text.normalize_category("category").alias("category"),
         F.coalesce("in_stock", F.lit(True)).alias("in_stock"),
-        documents.members_to_text(attributes).alias("attributes"),
+        attributes.alias("attributes"),
         "is_record",
         "reason",
         F.when(F.col("reason").isNotNull(), as_received).alias("content"),

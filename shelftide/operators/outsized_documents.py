@@ -5,7 +5,8 @@ This is done in Python, and only if a table has such a document.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from typing import Any
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions import documents
+from shelftide.functions import ColumnOrName, documents
 from shelftide.functions.json_trees import dump, load
 from shelftide.operators.ordered import SEGMENT, OrderedGroups, sweep_segments
 
@@ -34,15 +35,38 @@ def has_object_attributes(rows: DataFrame) -> Column:
     return _either(rows, is_object, lambda text: F.left(text, F.lit(1)).eqNullSafe("{"))
 
 
-def _either(rows: DataFrame, usual: Column, from_canonical: Callable[[Column], Column]) -> Column:
-    def canonical(texts):
-        return pa.array([*map(_canonical, texts.to_pylist())], pa.string())
+def any_outsized(rows: DataFrame) -> bool:
+    """Whether the attributes of any row need this module."""
+    return not rows.where(documents.is_outsized("attributes")).isEmpty()
 
-    outsized = documents.is_outsized("attributes")
-    if rows.where(outsized).isEmpty():
+
+def rewritten(text: ColumnOrName, change: Callable = lambda document: document, *arguments: Column) -> Column:
+    """The canonical text of `change(document, *arguments)`; null for a null or invalid text."""
+
+    def rewrite(source: str | None, *values: Any) -> str | None:
+        try:
+            document = load(source or "")
+        except ValueError:
+            return None
+        return dump(change(document, *values), canonical=True)
+
+    def rewrite_batch(*columns):
+        return pa.array([*map(rewrite, *(values.to_pylist() for values in columns))], pa.string())
+
+    return F.arrow_udf(rewrite_batch, "string")(F.make_valid_utf8(text), *arguments)
+
+
+def with_patch(text: ColumnOrName, patch: Mapping[str, Any]) -> Column:
+    """The canonical text of `documents.merge_patch`, at any depth."""
+    parsed = load(json.dumps(patch))
+    return rewritten(text, lambda document: _apply(document, parsed))
+
+
+def _either(rows: DataFrame, usual: Column, from_canonical: Callable[[Column], Column]) -> Column:
+    if not any_outsized(rows):
         return usual
-    text = F.arrow_udf(canonical, "string")(F.when(outsized, F.make_valid_utf8("attributes")))
-    return F.when(outsized, from_canonical(text)).otherwise(usual)
+    outsized = documents.is_outsized("attributes")
+    return F.when(outsized, from_canonical(rewritten(F.when(outsized, F.col("attributes"))))).otherwise(usual)
 
 
 def fold_overlays(versions: DataFrame) -> DataFrame:
@@ -118,13 +142,6 @@ def _erase(erased: dict | None, patch: Any) -> dict | None:
     return root[""]
 
 
-def _canonical(text: str | None) -> str | None:
-    try:
-        return dump(load(text or ""), canonical=True)
-    except ValueError:
-        return None
-
-
 def _load(text: str | None) -> Any:
     """None for a null or invalid text."""
     try:

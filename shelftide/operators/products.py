@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
 from shelftide.operators.attribute_merges import overlay_documents, patch_documents
-from shelftide.operators.outsized_documents import has_object_attributes
+from shelftide.operators.outsized_documents import any_outsized, has_object_attributes, rewritten, with_patch
 from shelftide.operators.rows import computed_once, flag_unknown, spread, union_all
 
 PLAIN_COLUMNS = ("name", "category_id", "source_competitor_id")
@@ -78,8 +78,13 @@ def upserted_products(touched: DataFrame, updates: DataFrame, rule: UpsertRule,
 
 def patched_products(products: DataFrame, patch: Mapping[str, Any], now: Column) -> DataFrame:
     """The products with valid attributes, after one merge patch. Only a real change sets `updated_at`."""
-    parsed = computed_once(spread(products), _old=documents.parse("attributes")).where(F.col("_old").isNotNull())
+    outsized = documents.is_outsized("attributes")
+    parsed = computed_once(spread(products), _old=F.when(~outsized, documents.parse("attributes")))
     new_text = documents.to_text(documents.merge_patch("_old", patch))
-    patched = computed_once(parsed.drop("attributes"), attributes=new_text)
-    changed = F.col("attributes") != documents.to_text("_old")
+    patched = computed_once(parsed.where("_old IS NOT NULL").drop("attributes"), attributes=new_text)
+    patched = patched.withColumn("_old", documents.to_text("_old"))
+    if any_outsized(products):
+        texts = {"_old": rewritten("attributes"), "attributes": with_patch("attributes", patch)}
+        patched = patched.unionByName(products.where(outsized).withColumns(texts).where("_old IS NOT NULL"))
+    changed = F.col("attributes") != F.col("_old")
     return patched.withColumn("updated_at", F.when(changed, now).otherwise(F.col("updated_at"))).drop("_old")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents
+from shelftide.operators.cleaning import OUTSIZED
+from shelftide.operators.outsized_documents import any_outsized
 from shelftide.operators.rows import spread, union_all
 from shelftide.sources.catalogs import catalog_records
 from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
@@ -16,6 +18,8 @@ from shelftide.sources.feeds import ADAPTERS, FeedAdapter, feed_records
 def custom_records(scraped: DataFrame) -> DataFrame:
     """Rows of `scraped_records`, copies once, in the shape that the feed adapters produce."""
     unique = spread(scraped, "ingest_seq").dropDuplicates(["ingest_seq"]).withColumnRenamed("ingest_seq", "origin_id")
+    if any_outsized(scraped):
+        unique = unique.withColumn(OUTSIZED, F.when(documents.is_outsized("attributes"), F.col("attributes")))
     return unique.withColumns(
         {
             "origin": F.lit("custom"),
