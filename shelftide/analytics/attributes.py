@@ -1,6 +1,6 @@
 """Questions about the catalog and its schemaless attribute documents.
 
-Documents that are null or invalid JSON have no attributes and give no rows.
+Documents that are null or invalid JSON have no attributes and give no rows. Valid ones count at any depth.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelftide.analytics.lookups import with_category
 from shelftide.functions import documents
+from shelftide.functions.stand_ins import parse, restored
 from shelftide.operators.ordered import with_position
 from shelftide.operators.rows import computed_once, spread
 from shelftide.sources.scratch import materialize
@@ -20,20 +21,28 @@ NAMES_PER_PAGE = 1_000
 
 
 def _with_value(products: DataFrame, path: str = "$") -> DataFrame:
-    """Add `value`, the variant at a path of the attributes, parsing each document only once."""
-    document = documents.parse("attributes")
+    """Add `value`, the variant at a path of the attributes, parsing each document only once.
+
+    Whatever is printed from it must be `restored`.
+    """
+    document = parse("attributes")
     return computed_once(spread(products), value=document if path == "$" else documents.at_path(document, path))
 
 
+def _scalar_text(value: str, path: str) -> Column:
+    return restored(documents.as_scalar_text(documents.at_path(value, path)))
+
+
 def color_arrays(products: DataFrame, path: str = "$.colors") -> DataFrame:
     """The products that have an array of colors, with that array as JSON text."""
     arrays = _with_value(products, path).where(F.col("value").try_cast(documents.ARRAY).isNotNull())
-    return arrays.select("id", "name", documents.to_text("value").alias("colors_array"))
+    return arrays.select("id", "name", restored(documents.to_text("value")).alias("colors_array"))
 
 
 def products_containing(products: DataFrame, path: str, wanted: str) -> DataFrame:
     """The products that hold a string at a path, by itself or in an array."""
-    return _with_value(products, path).where(documents.holds_string("value", wanted)).select("id", "name")
+    holds = documents.holds_string(restored(F.to_json("value")), wanted)
+    return _with_value(products, path).where(holds).select("id", "name")
 
 
 def specs(products: DataFrame) -> DataFrame:
@@ -44,8 +53,8 @@ def specs(products: DataFrame) -> DataFrame:
         F.col("id").alias("product_id"),
         "position",
         F.col("name").alias("product_name"),
-        documents.as_scalar_text(documents.at_path("spec", "$.name")).alias("spec_name"),
-        documents.as_scalar_text(documents.at_path("spec", "$.value")).alias("spec_value"),
+        _scalar_text("spec", "$.name").alias("spec_name"),
+        _scalar_text("spec", "$.value").alias("spec_value"),
     )
 
 
@@ -59,7 +68,7 @@ def typed_attributes(products: DataFrame) -> DataFrame:
     return valid.select(
         "id",
         "name",
-        documents.as_scalar_text(documents.at_path("value", "$.brand")).alias("brand"),
+        _scalar_text("value", "$.brand").alias("brand"),
         number("weight_g", "decimal(10,2)").alias("weight_g"),
         number("rating_score", "decimal(3,1)").alias("rating_score"),
         number("review_count", "decimal(10,0)").try_cast("int").alias("review_count"),
@@ -71,7 +80,7 @@ def products_by_attribute(products: DataFrame, lookups: Sequence[tuple[str, str]
     probes = (
         F.struct(
             F.lit(path).alias("attr_path"),
-            documents.as_text(documents.at_path("value", path)).alias("attr_value"),
+            restored(documents.as_text(documents.at_path("value", path))).alias("attr_value"),
             F.lit(wanted).alias("wanted"),
         )
         for path, wanted in lookups

@@ -17,12 +17,13 @@ from shelftide.functions import ColumnOrName, column
 
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
+# The pattern of a JSON string.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 _NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STRING_OR_BRACE = _STRING + "|[{}]"
-_STRING_NUMBER_OR_REST = _STRING + '|[-0-9][-0-9.E]*+|[^-"0-9]++'
+_STRING_OR_BRACE = STRING + "|[{}]"
+_STRING_NUMBER_OR_REST = STRING + '|[-0-9][-0-9.E]*+|[^-"0-9]++'
 # A number of more digits than a decimal has, or with an exponent at which doubles give out.
 _OUTSIZED_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{40}|[0-9.]++[eE][-+]?0*+(?:30[89]|3[1-9][0-9]|[4-9][0-9]{2}|[0-9]{4}))"
 # Spark's parser refuses documents a little deeper or larger than this.
@@ -55,7 +56,7 @@ def parse(text: ColumnOrName, as_type: str = "variant") -> Column:
 
 def nesting(text: ColumnOrName, brackets: str = "{}[]") -> Column:
     """How deep the given pairs of brackets nest outside the strings of a JSON text; 0 for null."""
-    kept = F.regexp_replace(text, f"{_STRING}?|[^{re.escape(brackets)}\"]++", "")
+    kept = F.regexp_replace(text, f"{STRING}?|[^{re.escape(brackets)}\"]++", "")
 
     def follow(state: Column, bracket: Column) -> Column:
         level = state[0] + F.when(bracket.isin(*brackets[::2]), 1).otherwise(-1)
@@ -66,9 +67,18 @@ def nesting(text: ColumnOrName, brackets: str = "{}[]") -> Column:
 
 def is_outsized(text: ColumnOrName) -> Column:
     """Whether `parse` may refuse a text although it is valid, or change one of its numbers. Never null."""
-    size = F.octet_length(text)
-    too_deep = F.when(size > 2 * _PARSER_LEVELS, nesting(text) > _PARSER_LEVELS)
-    return F.coalesce((size > _PARSER_BYTES) | too_deep | column(text).rlike(_OUTSIZED_NUMBER), F.lit(False))
+    too_large = F.octet_length(text) > _PARSER_BYTES
+    return F.coalesce(too_large | is_too_deep(text) | has_outsized_number(text), F.lit(False))
+
+
+def is_too_deep(text: ColumnOrName) -> Column:
+    """Whether `parse` may refuse a text for its depth."""
+    return (F.octet_length(text) > 2 * _PARSER_LEVELS) & (nesting(text) > _PARSER_LEVELS)
+
+
+def has_outsized_number(text: ColumnOrName) -> Column:
+    """Whether `parse` may change a number of a text."""
+    return column(text).rlike(_OUTSIZED_NUMBER)
 
 
 def to_text(value: ColumnOrName) -> Column:
@@ -164,11 +174,6 @@ def as_text(value: ColumnOrName) -> Column:
     return F.coalesce(as_string(value), to_text(value))
 
 
-def text_at(text: ColumnOrName, path: str) -> Column:
-    """`as_text` of the value at a path of a JSON text; null if there is none."""
-    return using(at_path(parse(text), path), as_text)
-
-
 def as_scalar_text(value: ColumnOrName) -> Column:
     """`as_text` for strings, numbers and booleans; null for anything else."""
     return F.when(_has_type(value, f"STRING|BOOLEAN|{_NUMBER_TYPES}"), as_text(value))
@@ -184,8 +189,8 @@ def length(value: ColumnOrName) -> Column:
     )
 
 
-def holds_string(value: ColumnOrName, wanted: str) -> Column:
-    """Whether the value is that string, or an array with it at any depth outside of objects."""
+def holds_string(text: ColumnOrName, wanted: str) -> Column:
+    """Whether a printed value is that string, or an array with it at any depth outside of objects."""
     target = F.to_json(literal(wanted))
     found = -1
 
@@ -197,7 +202,7 @@ def holds_string(value: ColumnOrName, wanted: str) -> Column:
             .otherwise(open_objects)
         )
 
-    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_STRING_OR_BRACE), 0)
+    tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_BRACE), 0)
     return F.aggregate(tokens, F.lit(0), follow) == found
 
 

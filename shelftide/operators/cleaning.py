@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason, money, text
+from shelftide.functions.stand_ins import restored
 from shelftide.operators.outsized_documents import rewritten
 from shelftide.operators.rows import computed_once
 from shelftide.schemas import DEFAULT_CURRENCY
@@ -78,11 +79,11 @@ def screen_records(records: DataFrame) -> DataFrame:
     )
     checked = computed_once(records, _price=money.clean_price("price"))
     checked = checked.withColumns({"is_record": F.col("reason").isNull(), "reason": F.coalesce("reason", reason)})
-    attributes = documents.members_to_text(lean_attributes(F.col("attributes"), F.col("description")))
+    attributes = restored(documents.members_to_text(lean_attributes(F.col("attributes"), F.col("description"))))
     fields = [name for name in (*RECORD_FIELDS, OUTSIZED) if name in records.columns]
     if OUTSIZED in fields:
         attributes = F.coalesce(rewritten(OUTSIZED, _lean_document, F.length("description")), attributes)
-    as_received = F.coalesce("content", F.when(F.col("is_record"), F.to_json(F.struct(*fields))))
+    as_received = F.coalesce("content", F.when(F.col("is_record"), restored(F.to_json(F.struct(*fields)))))
     return checked.select(
         *(name for name in records.columns if name not in (*fields, "reason", "content")),
         text.sku("source", "source_id").alias("sku"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftide.analytics import monitoring
 from shelftide.functions import documents
+from shelftide.functions.stand_ins import restored
 from shelftide.operators.cleaning import CLEAN_FIELDS, RECORD_FIELDS
 from shelftide.plans.loading import stage_records
 from shelftide.queries.inputs import empty_store, read_table, read_tables
@@ -19,7 +20,7 @@ from shelftide.sources.scratch import materialize
 
 def _accepted(records: DataFrame, *place: str) -> DataFrame:
     accepted = records.where(F.col("reason").isNull())
-    accepted = accepted.withColumn("attributes", documents.members_to_text("attributes"))
+    accepted = accepted.withColumn("attributes", restored(documents.members_to_text("attributes")))
     return accepted.selectExpr(*place, "scraped_at", *RECORD_FIELDS)
 
 

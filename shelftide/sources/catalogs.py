@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
+from shelftide.functions.stand_ins import parse_deep, restored
 from shelftide.operators.ordered import with_position
 from shelftide.operators.rows import computed_once, spread, union_all
 from shelftide.schemas import DEFAULT_CURRENCY, TIME
@@ -78,7 +79,7 @@ def catalog_records(catalogs: DataFrame) -> DataFrame:
     Rows with a `reason` are no records. In a record a missing key gets its default, while a null
     or a value of the wrong type gives null.
     """
-    parsed = computed_once(spread(catalogs), _sources=documents.parse("body", documents.OBJECT))
+    parsed = computed_once(spread(catalogs), _sources=parse_deep("body", documents.OBJECT))
     unreadable = F.col("_sources").isNull()
     entries = parsed.where(unreadable | (F.size("_sources") > 0)).select(
         "file_id",
@@ -92,7 +93,7 @@ def catalog_records(catalogs: DataFrame) -> DataFrame:
         "file_id",
         "loaded_at",
         "source",
-        F.when(no_array, F.coalesce(F.to_json("entry"), "body")).alias("body"),
+        F.when(no_array, F.coalesce(restored(F.to_json("entry")), "body")).alias("body"),
         F.posexplode_outer("_elements").alias("position", "element"),
     )
     item = F.col("item")
@@ -120,5 +121,5 @@ def catalog_records(catalogs: DataFrame) -> DataFrame:
         text_member(item, "image_url").alias("image_url"),
         member(item, "attributes", {}).try_cast(documents.OBJECT).alias("attributes"),
         "reason",
-        F.when(F.col("reason").isNotNull(), F.coalesce(F.to_json("element"), "body")).alias("content"),
+        F.when(F.col("reason").isNotNull(), F.coalesce(restored(F.to_json("element")), "body")).alias("content"),
     )

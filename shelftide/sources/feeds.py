@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import documents, first_reason
+from shelftide.functions.stand_ins import parse_deep, restored
 from shelftide.operators.cleaning import RECORD_FIELDS
 from shelftide.operators.rows import computed_once, spread, union_all
 from shelftide.schemas import DEFAULT_CURRENCY
@@ -105,7 +106,7 @@ def _shared_fields(item: Column) -> dict[str, Column]:
 
 
 def _flat_items(body: Column) -> Column:
-    return documents.parse(body, documents.ARRAY)
+    return parse_deep(body, documents.ARRAY)
 
 
 def _flat_fields(item: Column) -> dict[str, Column]:
@@ -119,7 +120,7 @@ def _rich_items(body: Column) -> Column:
     def products(page: Column) -> Column:
         return F.when(page.isNotNull(), member(page, "products", []).try_cast(documents.ARRAY))
 
-    return documents.using(documents.parse(body, documents.OBJECT), products)
+    return documents.using(parse_deep(body, documents.OBJECT), products)
 
 
 def _rich_fields(item: Column) -> dict[str, Column]:
@@ -181,7 +182,8 @@ def feed_items(payloads: DataFrame, feed_format: str, adapter: FeedAdapter) -> D
 def feed_records(payloads: DataFrame, adapters: Mapping[str, FeedAdapter] = ADAPTERS) -> DataFrame:
     """One row per item and per unreadable payload; formats without an adapter are skipped.
 
-    Rows with a `reason` are no records. `content` is the raw item or body.
+    Rows with a `reason` are no records. `content` is the raw item or body. Very deep `attributes` hold stand-ins,
+    which cleaning restores.
     """
     return union_all(_format_records(payloads, name, adapter) for name, adapter in adapters.items())
 
@@ -201,5 +203,5 @@ def _format_records(payloads: DataFrame, feed_format: str, adapter: FeedAdapter)
         F.col("fetched_at").alias("scraped_at"),
         *(fields[name].alias(name) for name in RECORD_FIELDS),
         "reason",
-        F.when(F.col("reason").isNotNull(), F.coalesce(F.to_json("element"), "body")).alias("content"),
+        F.when(F.col("reason").isNotNull(), F.coalesce(restored(F.to_json("element")), "body")).alias("content"),
     )

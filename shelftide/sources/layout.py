@@ -18,7 +18,7 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions import documents
+from shelftide.functions import stand_ins
 from shelftide.functions.dates import day_of
 from shelftide.schemas import NATURAL_KEYS, Table
 from shelftide.sources.buckets import bucket_of, write_bucketed
@@ -69,7 +69,7 @@ def _paths_tag(table: Table) -> str:
 def with_shredded(rows: DataFrame, table: Table) -> DataFrame:
     """Add the text at each shredded path of the attributes."""
     for name, path in table.shredded.items():
-        rows = rows.withColumn(name, documents.text_at("attributes", path))
+        rows = rows.withColumn(name, stand_ins.text_at("attributes", path))
     return rows
 
 

@@ -1,13 +1,20 @@
-"""Documents that are too deep or too exact for variants keep their content through patches and loads."""
+"""Documents that are too deep or too exact for variants keep their content through patches, loads and queries."""
 
 import json
+from random import Random
 
 import pytest
 
+from shelftide.analytics import attributes
+from shelftide.functions import documents, stand_ins
 from shelftide.functions.dates import moment
+from shelftide.functions.json_trees import dump, load
 from shelftide.operators.cleaning import screen_records
 from shelftide.operators.products import patched_products
 from shelftide.plans.loading import load_records
+from shelftide.sources.catalogs import catalog_records
+from shelftide.sources.feeds import feed_records
+from shelftide.sources.reading import read_shredded
 from shelftide.sources.records import custom_records
 from tests.support import day, plan_of, table, values_of
 
@@ -46,4 +53,66 @@ def test_a_load_stores_a_deep_document_and_quarantines_one_whole(spark, store):
     records = [dict(RECORD, attributes=text) for text in (f'{{"brand":"Acme","d":{DEEP}}}', '{"x":1}')]
     load_records(store, custom_records(table(spark, "scraped_records", [*records, dict(records[0], price=None)])))
     assert store.read("products").first().attributes == f'{{"brand":"Acme","d":{DEEP},"x":1}}'
+    assert read_shredded(store, "products").first().brand == "Acme"
     assert DEEP in store.read("quarantine").first().content
+
+
+def test_attribute_queries_see_outsized_documents_whole(spark):
+    colors = "[" * 1_100 + '"Red",{"é":"Blue"}' + "]" * 1_100
+    specs = '[{"name":"mass","value":1e400}]'
+    deep = f'{{"brand":"Acme","colors":{colors},"specs":{specs},"weight_g":2.{"5" * 45},"review_count":1e400}}'
+    stored = [deep, deep[:-1], '{"brand":"Zo","colors":["Blue"]}', None]
+    products = table(spark, "products", [dict(attributes=text) for text in stored])
+
+    def found(rows, *names):
+        return sorted(map(tuple, rows.select(*names).collect()))
+
+    assert found(attributes.color_arrays(products), "id", "colors_array") == [(1, colors), (3, '["Blue"]')]
+    assert found(attributes.products_containing(products, "$.colors", "Red"), "id") == [(1,)]
+    assert found(attributes.products_containing(products, "$.colors", "Blue"), "id") == [(3,)]
+    assert found(attributes.specs(products), "product_id", "spec_name", "spec_value") == [(1, "mass", "1e400")]
+    typed = attributes.typed_attributes(products).selectExpr("id", "brand", "string(weight_g)", "review_count")
+    assert found(typed, "*") == [(1, "Acme", "2.56", None), (3, "Zo", None, None)]
+    lookups = [("$.brand", "Acme"), ("$.colors", colors), ("$.review_count", "1e400")]
+    assert found(attributes.products_by_attribute(products, lookups), "attr_path", "attr_value") == lookups
+    assert found(attributes.attribute_keys(products), "*") == [
+        (1, ["brand", "colors", "review_count", "specs", "weight_g"]),
+        (3, ["brand", "colors"]),
+    ]
+    assert found(attributes.attribute_rich_products(products), "id", "attribute_count") == [(1, 5)]
+    assert "Python" not in plan_of(typed)
+
+
+def test_stand_ins_accept_and_print_what_a_plain_parser_does(spark):
+    def plainly(text):
+        try:
+            return dump(load(text), canonical=True)
+        except ValueError:
+            return None
+
+    chance = Random(5)
+    layers = [("[", "]"), ('{"z": "]\\"", "a":', "}"), ("[3.0, ", ", -1e400]"), ('{"k":', ',"b":[1e400]}')]
+    texts = ["[" * 20_000 + "]" * 20_000, '{"a":1,1e400 :2}', "[01e400]", '["1e400",1e400]', "]" + DEEP + "["]
+    texts += ["[" * level + f"{{{DEEP}:1}}" + "]" * level for level in (98, 99, 100)]
+    for _ in range(20):
+        openers, closers = zip(*chance.choices(layers, k=chance.randint(995, 1_300)))
+        text = "".join([*openers, '"é"', *reversed(closers)])
+        # The last two are corrupted on purpose.
+        at = chance.randrange(len(text))
+        texts += [text, text[:at], text[:at] + chance.choice('[]{}",:x') + text[at:]]
+    printed = stand_ins.restored(documents.to_text(stand_ins.parse("text")))
+    for text, found in spark.createDataFrame(zip(texts), "text string").select("text", printed).collect():
+        assert found == plainly(text)
+
+
+def test_a_deep_item_is_read_whole_and_so_is_the_rest_of_its_page_or_file(spark):
+    def body(key, item, deep_members):
+        return json.dumps({key: [item | deep_members, item, "deep"]}).replace('"deep"', DEEP)
+
+    page = body("products", dict(id=1, title="Kettle", price=5), dict(tags="deep"))
+    catalog = body("Zo", dict(source_id="1", name="Kettle", price=5), dict(attributes=dict(tags="deep")))
+    payloads = table(spark, "feed_payloads", [dict(source="Zo", feed_format="rich", body=page)])
+    for records in (feed_records(payloads), catalog_records(table(spark, "catalog_files", [dict(body=catalog)]))):
+        deep, plain, rejected = screen_records(records).orderBy("position").collect()
+        assert (deep.reason, plain.reason, rejected.reason) == (None, None, "not_object")
+        assert f'"tags":{DEEP}' in deep.attributes and rejected.content == DEEP
