@@ -72,8 +72,10 @@ def is_outsized(text: ColumnOrName) -> Column:
 
 
 def is_too_deep(text: ColumnOrName) -> Column:
-    """Whether `parse` may refuse a text for its depth."""
-    return (F.octet_length(text) > 2 * _PARSER_LEVELS) & (nesting(text) > _PARSER_LEVELS)
+    """Whether `parse` may refuse a text for its depth. Two cheap tests spare most texts the costly one."""
+    size = F.octet_length(text)
+    openers = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    return (size > 2 * _PARSER_LEVELS) & (openers > _PARSER_LEVELS) & (nesting(text) > _PARSER_LEVELS)
 
 
 def has_outsized_number(text: ColumnOrName) -> Column:

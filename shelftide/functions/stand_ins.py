@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelftide.functions import ColumnOrName, documents
+from shelftide.functions import ColumnOrName, column, documents
 
 # A document that is too deep is parsed in bands of so many levels. Paths reach into the first band.
 BAND_LEVELS = 100
@@ -31,13 +31,9 @@ _BRACKET_OR_REST = rf'[\[\]{{}}]|(?:{documents.STRING}?|[^"\[\]{{}}]++)++'
 
 
 def parse_deep(text: ColumnOrName, as_type: str = "variant") -> Column:
-    """`documents.parse` at any depth. Whatever is printed from the result must be `restored`.
-
-    Only a text that the parser has refused is looked at again.
-    """
-    band = F.when(documents.is_too_deep(text), _first_band(text))
-    second_try = documents.using(band, lambda once: documents.parse(once, as_type))
-    return F.coalesce(documents.parse(text, as_type), second_try)
+    """`documents.parse` at any depth. Whatever is printed from the result must be `restored`."""
+    readable = F.when(documents.is_too_deep(text), _first_band(text)).otherwise(column(text))
+    return documents.using(readable, lambda once: documents.parse(once, as_type))
 
 
 @cache
