@@ -2,8 +2,9 @@
 
 Both take rows of `sku`, `arrival` and `attributes` and return one row of `sku` and `attributes`. Both
 take the documents apart and let the last writer of each part win. That is an aggregate, so one sku may
-have any number of versions. Only skus with a document that column expressions cannot take apart without
-loss are folded in Python, and no Python worker starts unless there is one.
+have any number of versions; an overlay of few versions takes a shorter way within one row.
+Only skus with a document that column expressions cannot take apart without loss are folded in Python,
+and no Python worker starts unless there is one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from shelftide.sources.scratch import materialize
 
 # Every level of objects is one more step in the plan.
 MAX_LEVELS = 16
+# The versions of a sku are overlaid within one row up to this many of them, of this size each.
+MAX_VERSIONS_IN_ROW, MAX_VERSION_BYTES = 64, 16_384
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -30,10 +33,16 @@ def overlay_documents(versions: DataFrame) -> DataFrame:
 
     A null, invalid or non-object document counts as an empty object.
     """
-    outsized = documents.is_outsized("attributes")
-    if versions.where(outsized).isEmpty():
-        return _overlay_members(versions)
-    return _merge_apart(versions, outsized, _overlay_members, fold_overlays)
+    is_large = (F.count("*") > MAX_VERSIONS_IN_ROW) | (F.max(F.octet_length("attributes")) > MAX_VERSION_BYTES)
+    shapes = versions.withColumn("outsized", documents.is_outsized("attributes")).groupBy("sku")
+    shapes = shapes.agg(F.bool_or("outsized").alias("outsized"), is_large.alias("is_large"))
+    misfits = materialize(shapes.where("outsized OR is_large"))
+    (kinds,) = misfits.agg(F.collect_set("outsized")).first()
+    merged = _overlay_in_row(versions.join(misfits, "sku", "left_anti") if kinds else versions)
+    for outsized in kinds:
+        chosen = materialize(versions.join(misfits.where(F.col("outsized") == outsized), "sku", "left_semi"))
+        merged = merged.union(fold_overlays(chosen) if outsized else _overlay_members(chosen))
+    return merged
 
 
 def patch_documents(versions: DataFrame) -> DataFrame:
@@ -53,6 +62,25 @@ def _merge_apart(versions: DataFrame, is_misfit: Column, merge: Merge, fold: Mer
     return merge(versions.join(skus, "sku", "left_anti")).union(fold(materialize(versions.join(skus, "sku"))))
 
 
+def _overlay_in_row(versions: DataFrame) -> DataFrame:
+    """Only whole documents are shuffled. With the newest version first, the first member of each key wins."""
+
+    def members(version: Column) -> Column:
+        parsed = documents.parse(version["attributes"], documents.OBJECT)
+        return F.map_entries(F.coalesce(parsed, documents.members_of({})))
+
+    def winners(entries: Column) -> Column:
+        def first_of_each(keys: Column) -> Column:
+            return F.transform(F.array_distinct(keys), lambda key: entries[F.array_position(keys, key) - 1])
+
+        return F.map_from_entries(documents.using(entries["key"], first_of_each))
+
+    newest_first = F.sort_array(F.collect_list(F.struct("arrival", "attributes")), asc=False)
+    gathered = spread(versions, "sku").groupBy("sku").agg(newest_first.alias("versions"))
+    overlaid = documents.using(F.flatten(F.transform("versions", members)), winners)
+    return gathered.select("sku", documents.members_to_text(overlaid).alias("attributes"))
+
+
 def _overlay_members(versions: DataFrame) -> DataFrame:
     members = F.explode_outer(documents.parse("attributes", documents.OBJECT))
     winners = (

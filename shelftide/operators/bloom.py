@@ -6,7 +6,8 @@ lie in one 64-bit word, so a probe costs one memory access.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +22,37 @@ WORDS_PER_PAGE = 4_096
 BROADCAST_KEY_BYTES = 64
 
 
-def possible_matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that may equal a row of `keys` in its columns. No true match is lost.
+def possible_matches(stored: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """The stored rows that may equal a row of some set of keys in its columns. No true match is lost.
 
     Keys that are few enough for Spark to broadcast need no filter, because no stored row moves to meet them.
     They are counted and read again, so pass materialized ones.
     """
-    count = keys.count()
-    if count * BROADCAST_KEY_BYTES <= keys.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return stored
-    # Equal values of different types have different hashes.
-    alike = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
-    return stored.where(may_be_among(alike, count))
+    may_match = _match_test(stored, key_sets)
+    return stored if may_match is None else stored.where(may_match)
+
+
+def change_matches(stored: DataFrame, change: Callable[[DataFrame], DataFrame], *key_sets: DataFrame) -> DataFrame:
+    """`change(stored)`, for a change that joins with these keys and leaves all rows without a match as they are.
+
+    Only the `possible_matches` pass through it. The others are scanned a second time instead of being shuffled.
+    """
+    may_match = _match_test(stored, key_sets)
+    if may_match is None:
+        return change(stored).select(*stored.columns)
+    return stored.where(~may_match).union(change(stored.where(may_match)).select(*stored.columns))
+
+
+def _match_test(stored: DataFrame, key_sets: Sequence[DataFrame]) -> Column | None:
+    counts, limit = [keys.count() for keys in key_sets], stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if all(count * BROADCAST_KEY_BYTES <= limit for count in counts):
+        return None
+
+    def alike(keys: DataFrame) -> DataFrame:
+        """Equal values of different types have different hashes."""
+        return keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
+
+    return reduce(operator.or_, map(may_be_among, map(alike, key_sets), counts))
 
 
 def may_be_among(keys: DataFrame, count: int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions.dates import moment, without_zone
+from shelftide.operators.bloom import change_matches, possible_matches
 from shelftide.operators.rows import union_all
 from shelftide.operators.series import TIME_ORDER
 from shelftide.schemas import ARCHIVES, SERIES
@@ -25,16 +26,19 @@ def archive_history(store: Store, cutoff: datetime) -> int:
     take corrections, and precede late prices.
     """
     is_old = F.col("scraped_at") < moment(cutoff)
-    history = store.read("price_history")
+    old = store.read("price_history").where(is_old)
     with scratch_scope():
-        last = history.where(is_old).groupBy(*SERIES).agg(F.max(F.struct(*TIME_ORDER))["id"].alias("id"))
-        last = materialize(last.select("id"))
-        moving = history.where(is_old).join(last, "id", "left_anti")
-        if moving.isEmpty():
+        has_earlier = (F.min("id") < F.max("id")).alias("has_earlier")
+        ends = old.groupBy(*SERIES).agg(F.max(F.struct(*TIME_ORDER))["id"].alias("id"), has_earlier)
+        ends = materialize(ends.drop(*SERIES))
+        if ends.where("has_earlier").isEmpty():
             return 0
+        last = ends.select("id")
+        moving = change_matches(old, lambda rows: rows.join(last, "id", "left_anti"), last)
 
         def staying(rows: DataFrame) -> DataFrame:
-            return union_all([rows.where(is_old.isNull() | ~is_old), rows.where(is_old).join(last, "id", "left_semi")])
+            last_rows = possible_matches(rows.where(is_old), last).join(last, "id", "left_semi")
+            return union_all([rows.where(is_old.isNull() | ~is_old), last_rows])
 
         writes = [Write("append", ARCHIVE, moving), store.rewrite("price_history", moving, staying)]
         horizon = max(without_zone(cutoff), archived_before(store) or datetime.min)

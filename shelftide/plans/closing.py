@@ -80,13 +80,17 @@ def history_for(store: Store, batch: DataFrame) -> DataFrame:
 
 
 def _for_late_series(store: Store, name: str, batch: DataFrame, before: datetime) -> list[DataFrame]:
-    """A table's rows before a time, for the series that have such a row in the batch, if any do."""
+    """A table's rows before a time, for the series that have such a row in the batch, if any do.
+
+    With many of those, a few other series come along, which is harmless and spares a shuffle.
+    """
     is_old = F.col("scraped_at") < moment(before)
     late = materialize(batch.where(is_old).select(*SERIES).distinct())
     if late.isEmpty():
         return []
     old_rows = read_near(store, name, Keys(late, "product_id")).where(is_old)
-    return [possible_matches(old_rows, late).join(late, list(SERIES), "left_semi")]
+    filtered = possible_matches(old_rows, late)
+    return [old_rows.join(late, list(SERIES), "left_semi") if filtered is old_rows else filtered]
 
 
 def _close(store: Store, rows: DataFrame, before: datetime) -> None:

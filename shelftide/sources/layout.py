@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelftide.functions import stand_ins
 from shelftide.functions.dates import day_of
 from shelftide.schemas import NATURAL_KEYS, Table
-from shelftide.sources.buckets import bucket_of, write_bucketed
+from shelftide.sources.buckets import MAX_BUCKETS, bucket_of, write_bucketed
 
 MONTH = "month"
 UNDATED = "none"
@@ -30,6 +30,8 @@ UNDATED = "none"
 MERGED_AT_ONCE = 8
 # Parquet tries this many sizes of Bloom filter, halving from 1 MB, and keeps the smallest that is good enough.
 BLOOM_FILTER_SIZES = 10
+# What a month up to the year 9999, a bucket and a day leave of 63 bits.
+SORT_KEY_BITS = 27
 
 
 def month_name(time: str) -> Column:
@@ -84,8 +86,24 @@ def arrange(rows: DataFrame, name: str, table: Table, by_month: bool, buckets: i
         rows, cell = rows.withColumn("_bucket", bucket_of(table.bucketed_by, buckets)), [*cell, "_bucket"]
     # A small batch is written by few tasks. Anything larger is gathered first, to avoid small files.
     rows = rows.hint("rebalance", *cell) if buckets > 1 or is_large else rows
-    day = [day_of(table.dated_by)] if table.dated_by else []
-    return rows.sortWithinPartitions(*cell, *day, *table.shredded, *NATURAL_KEYS.get(name, table.key)).drop("_bucket")
+    order = cell
+    if table.dated_by:
+        # A sort would work the day out anew for each comparison.
+        rows, order = rows.withColumn("_day", day_of(table.dated_by)), [*cell, "_day"]
+    if by_month and buckets > 1:
+        rows, order = rows.withColumn("_place", _place(table.bucketed_by)), ["_place", *order]
+    rows = rows.sortWithinPartitions(*order, *table.shredded, *NATURAL_KEYS.get(name, table.key))
+    return rows.drop("_bucket", "_day", "_place")
+
+
+def _place(key: str) -> Column:
+    """Month, bucket, day and key in one number, since a sort is fast only where its first column decides.
+
+    Keys beyond `SORT_KEY_BITS` tie in it, and the other sort columns put them in order.
+    """
+    month = F.coalesce(F.year("_day").cast("bigint") * 12 + F.month("_day"), F.lit(0))
+    day = (month * MAX_BUCKETS + F.col("_bucket")) * 32 + F.coalesce(F.dayofmonth("_day"), F.lit(0))
+    return F.shiftleft(day, SORT_KEY_BITS).bitwiseOR(F.least(F.greatest(key, F.lit(0)), F.lit(2**SORT_KEY_BITS - 1)))
 
 
 def write_arranged(rows: DataFrame, table: Table, by_month: bool, buckets: int, address: str) -> None:

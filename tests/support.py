@@ -112,6 +112,22 @@ def shuffled_scans(frame: DataFrame) -> list[str]:
     return below(frame._jdf.queryExecution().executedPlan(), False)
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a query, and count the rows that its exchanges wrote."""
+
+    def below(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def buckets_read(frame: DataFrame, name: str) -> set[str]:
     """The buckets of a stored table whose files a query lists."""
     return {re.search(r"_(\d{5})\.", path)[1] for path in frame.inputFiles() if f"/{name}/" in path}

@@ -8,7 +8,7 @@ import pytest
 from shelftide.analytics.lookups import latest_prices
 from shelftide.analytics.statements import run_statement
 from shelftide.operators.alerts import detect_alerts
-from shelftide.operators.attribute_merges import patch_documents
+from shelftide.operators.attribute_merges import overlay_documents, patch_documents
 from shelftide.operators.outsized_documents import fold_patches
 from shelftide.operators.products import UPSERT_RULES, screen_product_updates, upserted_products
 from shelftide.plans import maintenance
@@ -20,7 +20,7 @@ from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS
 from shelftide.sources.store import Write
 from tests.awkward import AwkwardData
 from tests.brute_force.catalog import patched
-from tests.support import assert_same_rows, day, plan_of, rows_of, series, table, values_of
+from tests.support import assert_same_rows, day, plan_of, rows_of, series, settings, shuffled_rows, table, values_of
 
 MANY_DIGITS = '{"a":{"y":0.12345678901234567891}}'
 
@@ -57,6 +57,21 @@ def test_patches_merged_by_path_or_in_segments_equal_patches_folded_one_by_one(s
         assert json.loads(merged[sku] or "null") == document
 
 
+def test_overlays_shuffle_whole_documents_unless_a_sku_has_very_many_or_large_ones(spark):
+    def overlaid(histories):
+        rows = [dict(sku=sku, attributes=json.dumps(one)) for sku, versions in histories.items() for one in versions]
+        merged = overlay_documents(table(spark, "product_updates", rows).withColumnRenamed("ingest_seq", "arrival"))
+        objects = {sku: [one for one in versions if isinstance(one, dict)] for sku, versions in histories.items()}
+        expected = [(sku, reduce(dict.__or__, objects[sku], {})) for sku in sorted(objects)]
+        assert [(sku, json.loads(text)) for sku, text in merged.orderBy("sku").collect()] == expected
+        return merged
+
+    few = {f"sku{n}": [{f"k{key}": turn or None for key in range(turn, 50)} for turn in (1, 0, 9)] for n in range(10)}
+    assert shuffled_rows(overlaid(few)) <= 30
+    busy = [{f"k{turn % 7}": turn} for turn in range(200)]
+    overlaid(few | dict(busy=busy, large=[{"a": "x" * 20_000}, {"b": 1}], huge=[{"a": 10**50}, {}], odd=[[1], None]))
+
+
 def test_paths_keep_keys_apart_that_quote_or_extend_each_other(spark):
     keys = ["", "a", 'a":"b', "a\\", "ab", "{", "é😀"]
     first = {key: {inner: None for inner in keys} for key in keys}
@@ -161,3 +176,19 @@ def test_archiving_keeps_newest_prices_later_alerts_and_used_ids(spark, store):
         row for row in rows_of(detect_alerts(history)) if row["created_at"] >= day(3)
     ]
     assert store.highest_id("price_history") == 99
+
+
+def test_archiving_does_not_shuffle_the_history_to_pick_out_the_last_rows(spark, store, monkeypatch):
+    rows = [row for product in range(20) for row in series(range(100), product)]
+    store.commit(Write("append", "price_history", table(spark, "price_history", rows)))
+    shuffled, commit = [], store.commit
+
+    def measured_commit(*writes, **options):
+        shuffled.extend(shuffled_rows(write.rows) for write in writes)
+        return commit(*writes, **options)
+
+    monkeypatch.setattr(store, "commit", measured_commit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert archive_history(store, day(90)) == 20 * 89
+    assert sum(shuffled) < len(rows) / 10
+    assert values_of(store.read("price_history"), "price", by="id") == [*range(89, 100)] * 20
