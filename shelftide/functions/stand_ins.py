@@ -50,7 +50,11 @@ def restored(text: ColumnOrName) -> Column:
     def original(piece: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.unhex(piece).cast("string")).otherwise(piece)
 
-    return F.array_join(F.transform(F.split(text, _EITHER_END), original), "")
+    def whole(once: Column) -> Column:
+        pieces = F.transform(F.split(once, _EITHER_END), original)
+        return F.when(once.contains(_MARK), F.array_join(pieces, "")).otherwise(once)
+
+    return documents.using(column(text), whole)
 
 
 @cache

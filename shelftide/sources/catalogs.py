@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from shelftide.operators.rows import computed_once, spread, union_all
 from shelftide.schemas import DEFAULT_CURRENCY, TIME
 from shelftide.sources.feeds import WHOLE_DOCUMENT, member, text_member
 from shelftide.sources.filesystem import Folder
-from shelftide.sources.responses import FILE_IDENTITY, due_files, file_identity, number_files
+from shelftide.sources.responses import FILE_IDENTITY, due_files, file_identity, in_few_tasks, number_files
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 
@@ -31,12 +34,13 @@ def read_catalog_folder(store: Store, path: str) -> DataFrame:
     and times. Files that it does not list come after those that it does. Loaded files are not opened.
     """
     spark, folder = store.spark, Folder(store.spark, path).require()
-    files = _whole_texts(spark, folder).select("body", *file_identity())
+    texts = _whole_texts(spark, folder)
+    files = in_few_tasks(texts.select("body", *file_identity()))
     if store.found_as(CATALOG_RECEIPTS):
         present = spark.read.format("binaryFile").load(folder.uri, recursiveFileLookup=True).select(*file_identity())
         receipts = store.read(CATALOG_RECEIPTS).withColumn("is_due", F.lit(False))
-        present = materialize(present.join(receipts, FILE_IDENTITY, "left").fillna(True))
-        files = due_files(_whole_texts(spark, folder), present)
+        present = materialize(in_few_tasks(present).join(receipts, FILE_IDENTITY, "left").fillna(True))
+        files = due_files(texts, present)
     files = materialize(_with_name_and_checksum(files, folder))
     described = ["file_id", "file_name", "loaded_at", "body", *FILE_IDENTITY]
     listed = []
@@ -50,16 +54,39 @@ def read_catalog_folder(store: Store, path: str) -> DataFrame:
 
 def write_catalog_folder(catalogs: DataFrame, path: str) -> None:
     """Restore archived catalogs into a new folder: one JSON file for each, and the manifest."""
+    folder = Folder(catalogs.sparkSession, path)
+    save = _save_directly if folder.local_path else _save_through_hadoop
+    manifest = save(catalogs.withColumn("sha256", F.sha2(F.concat("body", F.lit("\n")), 256)), folder)
+    manifest.write.parquet(f"{path}/{MANIFEST}")
+
+
+def _save_directly(catalogs: DataFrame, folder: Folder) -> DataFrame:
+    """The manifest, whose tasks write the files. On a mounted disk, Hadoop would start two processes for each."""
+    target = Path(folder.local_path)
+    target.mkdir(parents=True)
+
+    def save(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, body in zip(batch["saved_as"], batch["body"]):
+                (target / name.as_py()).write_bytes((body.as_py() or b"") + b"\n")
+            yield batch.drop_columns("body")
+
+    # In a fixed order, a retried task gives each catalog the same name again.
+    rows = spread(catalogs).sortWithinPartitions("file_id", "sha256").withColumn("body", F.col("body").cast("binary"))
+    rows = rows.withColumn("saved_as", F.format_string("part-%d.txt", F.monotonically_increasing_id()))
+    return rows.mapInArrow(save, rows.drop("body").schema)
+
+
+def _save_through_hadoop(catalogs: DataFrame, folder: Folder) -> DataFrame:
     spark = catalogs.sparkSession
-    spread(catalogs.select("body")).write.option("maxRecordsPerFile", 1).text(path)
+    spread(catalogs.select("body")).write.option("maxRecordsPerFile", 1).text(folder.uri)
     # Spark names the files, so the nth catalog with some text is matched with the nth file that has it.
-    folder = Folder(spark, path)
-    saved = _with_name_and_checksum(_whole_texts(spark, folder).select("body", *file_identity()), folder)
-    saved = materialize(saved.select("saved_as", "sha256"))
-    listed = materialize(catalogs.withColumn("sha256", F.sha2(F.concat("body", F.lit("\n")), 256)).drop("body"))
+    saved = in_few_tasks(_whole_texts(spark, folder).select("body", *file_identity()))
+    saved = materialize(_with_name_and_checksum(saved, folder).select("saved_as", "sha256"))
+    listed = materialize(catalogs.drop("body"))
     saved = with_position(saved, "turn", ["saved_as"], keys=["sha256"])
     listed = with_position(listed, "turn", ["file_id"], keys=["sha256"])
-    listed.join(saved, ["sha256", "turn"]).drop("turn").write.parquet(f"{path}/{MANIFEST}")
+    return listed.join(saved, ["sha256", "turn"]).drop("turn")
 
 
 def _whole_texts(spark: SparkSession, folder: Folder) -> DataFrame:

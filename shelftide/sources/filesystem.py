@@ -18,6 +18,12 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.uri: str = self._root.toString()
 
+    @property
+    def local_path(self) -> str | None:
+        """Where the operating system finds the folder; None if it is on other storage."""
+        address = self._root.toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def _path(self, name: str):
         return self._to_path(self._root, name)
 

@@ -18,6 +18,7 @@ NUMBERS_ABOVE = 2**62
 STRAGGLER_SLOTS = 2**15
 # The columns of Spark's binary file source, which opens no file unless `content` is asked for.
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+BYTES_PER_TASK = 16 << 20
 
 
 def file_identity() -> list[Column]:
@@ -26,6 +27,15 @@ def file_identity() -> list[Column]:
     return [modified_at.alias("modified_at"), F.col("_metadata.file_path").alias("path")]
 
 
+def in_few_tasks(scanned: DataFrame) -> DataFrame:
+    """Size the tasks of a scan by its bytes.
+
+    Spark counts each file as 4 MB or more, so it would start a task, and write a result file, per handful of them.
+    """
+    size = int(str(scanned._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    return scanned.coalesce(max(scanned.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK))
+
+
 def number_files(store: Store, files: DataFrame) -> DataFrame:
     """Add the `file_id` of rows that have a `file_identity`.
 
@@ -53,7 +63,7 @@ def due_files(texts: DataFrame, listed: DataFrame) -> DataFrame:
         stragglers = due.where(F.col("modified_at") <= moment(newest_other))
         (slots,) = stragglers.agg(F.collect_set(F.xxhash64("path") % STRAGGLER_SLOTS)).first()
         texts = texts.where((modified_at > moment(newest_other)) | (F.xxhash64(path) % STRAGGLER_SLOTS).isin(slots))
-    return texts.select("body", modified_at, path).join(due, FILE_IDENTITY, "left_semi")
+    return in_few_tasks(texts.select("body", modified_at, path)).join(due, FILE_IDENTITY, "left_semi")
 
 
 def read_response_folder(store: Store, path: str, wanted: Column | None = None) -> DataFrame:
@@ -69,7 +79,8 @@ def read_response_folder(store: Store, path: str, wanted: Column | None = None)
     runs = "batch_id bigint, source string, feed_format string"
     listed = spark.read.format("binaryFile").schema(f"{BINARY_FILE}, {runs}").load(folder)
     texts = spark.read.schema(f"body string, {runs}").text(folder, wholetext=True)
-    listed = number_files(store, materialize(listed.select("batch_id", "source", "feed_format", *file_identity())))
+    listed = in_few_tasks(listed.select("batch_id", "source", "feed_format", *file_identity()))
+    listed = number_files(store, materialize(listed))
     receipts = store.read("payload_receipts").where(F.col("payload_id") > NUMBERS_ABOVE)
     listed = listed.join(receipts.select("payload_id"), F.col("file_id") == F.col("payload_id"), "left")
     is_due = F.isnull("payload_id") & (F.lit(True) if wanted is None else wanted.eqNullSafe(True))

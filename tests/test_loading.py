@@ -277,3 +277,17 @@ def test_catalog_files_with_equal_text_all_load(spark, store, tmp_path, listed):
         os.utime(folder / "new" / f"{days}.json", (0, MARCH_FIRST + days * 86_400))
     recorded = load_catalog_folder(store, str(folder)).recorded
     assert values_of(recorded, "scraped_at", by="origin_id") == [*map(day, range(4))]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_many_small_catalogs_are_restored_and_read_by_few_tasks(spark, store, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Folder, "local_path", None, raising=False)
+    cores, folder = spark.sparkContext.defaultParallelism, str(tmp_path / "the catalogs")
+    archived = [dict(file_name=f"{n}.json", loaded_at=day(n), body=f'{{"Zoë {n % 5}": []}}') for n in range(4 * cores)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        write_catalog_folder(table(spark, "catalog_files", archived), folder)
+        files = read_catalog_folder(store, folder)
+    expected = [(row["file_name"], row["loaded_at"], row["body"] + "\n") for row in archived]
+    assert values_of(files, "file_name", "loaded_at", "body", by="file_id") == expected
+    assert sum("shelftide-rows" in path for path in files.inputFiles()) <= cores
