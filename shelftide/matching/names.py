@@ -2,7 +2,9 @@
 
 It uses prefix filtering (Xiao, Wang, Lin and Yu, 2008) with longer prefixes (Wang, Li and Feng,
 2012): when words are ordered from rare to common, two similar names share k of their first few.
-Names meet only on such a combination of rare words, and no qualifying pair is missed.
+Names meet only on such a combination of rare words, and no qualifying pair is missed. Long names of
+common words still meet very often, so a bitmap filter (Sandes, Teodoro and Melo, 2017) drops the
+unlike ones inside the join, before any pair is shuffled or held in memory.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from shelftide.sources.scratch import materialize
 SHORT_NAME_WORDS = 12
 SHORT_SIGNATURE = 4
 LONG_SIGNATURE = 2
+# Each shared word of a name sets one bit in one of these 64-bit columns.
+BITMAP = ("bits0", "bits1", "bits2", "bits3")
 
 PRODUCTS_PER_TILE = 256
 
@@ -52,14 +56,17 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
                 _with_signatures(ranked.where(length > SHORT_NAME_WORDS), overlap, LONG_SIGNATURE),
             ]
         )
-        return signed.select("signature", F.struct(length.alias("length"), "name_id").alias(name))
+        facts = (F.col(fact).alias(f"{name}_{fact}") for fact in ("name_id", "unshared", *BITMAP))
+        return signed.select("signature", length.alias(f"{name}_length"), *facts)
 
     # The shorter name of a pair shares more of its words, so it needs fewer signatures.
     shorter = side("shorter", 2 * share / (1 + share), length <= SHORT_NAME_WORDS)
     longer = side("longer", share, _at_least(share, length) <= SHORT_NAME_WORDS)
-    comparable = F.col("shorter.length") >= _at_least(share, F.col("longer.length"))
-    pairs = tiled_join(shorter, longer, "signature").where((F.col("shorter") < F.col("longer")) & comparable)
-    pairs = spread(pairs.selectExpr("shorter.name_id AS a", "longer.name_id AS b").distinct())
+    gap = F.col("longer_length") - F.col("shorter_length")
+    in_order = (gap > 0) | ((gap == 0) & (F.col("shorter_name_id") < F.col("longer_name_id")))
+    comparable = F.col("shorter_length") >= _at_least(share, F.col("longer_length"))
+    pairs = tiled_join(shorter, longer, "signature").where(_may_reach(share) & in_order & comparable)
+    pairs = spread(materialize(pairs.selectExpr("shorter_name_id AS a", "longer_name_id AS b").distinct()))
     for end in ("a", "b"):
         pairs = pairs.join(names.selectExpr(f"name_id AS {end}", f"words AS words_{end}"), end)
     pairs = computed_once(pairs, common=F.size(F.array_intersect("words_a", "words_b")))
@@ -73,23 +80,37 @@ def _at_least(share: Fraction, count: Column) -> Column:
     return F.ceil(count.cast("bigint") * share.numerator / share.denominator)
 
 
+def _may_reach(share: Fraction) -> Column:
+    """Holds for all pairs that are so similar: each differing bit stands for a word that only one name has."""
+
+    def both(fact: str) -> Column:
+        return F.col(f"shorter_{fact}").cast("double") + F.col(f"longer_{fact}")
+
+    bits = sum(F.bit_count(F.col(f"shorter_{part}").bitwiseXOR(F.col(f"longer_{part}"))) for part in BITMAP)
+    # The margin keeps pairs that lie exactly at the threshold safe from rounding.
+    return bits + both("unshared") <= both("length") * float((1 - share) / (1 + share)) + 1e-6
+
+
 def _with_rare_words_first(names: DataFrame) -> DataFrame:
-    """Add `shared`: the words of a name that other names have too, from rare to common."""
+    """Add the words that are `shared` with other names, rarest first, their bitmap, and how many are `unshared`."""
     mentions = names.select("name_id", F.explode("words").alias("word"))
     frequencies = materialize(mentions.groupBy("word").count().where(F.col("count") > 1))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    shared = mentions.join(frequencies, "word").groupBy("name_id").agg(rare_first.alias("shared"))
-    return names.join(shared, "name_id")
+    place = F.pmod(F.hash("word"), F.lit(64 * len(BITMAP)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    bitmap = (F.bit_or(F.when(F.floor(place / 64) == n, bit).otherwise(0)).alias(part) for n, part in enumerate(BITMAP))
+    shared = mentions.join(frequencies, "word").groupBy("name_id").agg(rare_first.alias("shared"), *bitmap)
+    return names.join(shared, "name_id").withColumn("unshared", F.size("words") - F.size("shared"))
 
 
 def _with_signatures(ranked: DataFrame, overlap: Fraction, width: int) -> DataFrame:
     """One row per combination of `width` words from the prefix that this overlap allows."""
     prefix = F.greatest(F.size("shared") - _at_least(overlap, F.size("words")) + width, F.lit(0))
-    rows = ranked.select("name_id", "words", F.slice("shared", 1, prefix).alias("rest"), F.lit(0).alias("signature"))
+    kept = ("name_id", "words", "unshared", *BITMAP)
+    rows = ranked.select(*kept, F.slice("shared", 1, prefix).alias("rest"), F.lit(0).alias("signature"))
     for _ in range(width):
         rows = rows.select("*", F.posexplode("rest").alias("index", "word")).select(
-            "name_id",
-            "words",
+            *kept,
             F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
             F.xxhash64("signature", "word").alias("signature"),
         )

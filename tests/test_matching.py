@@ -36,6 +36,18 @@ def test_no_similar_pair_is_missed_among_short_and_long_names(spark, threshold,
     assert_same_rows(rows_of(names.similar_products(table(spark, "products", products), threshold)), expected)
 
 
+def test_unlike_long_names_of_common_words_do_not_pile_up_as_pairs(spark, monkeypatch):
+    chance, vocabulary = random.Random(4), [f"w{number}" for number in range(60)]
+    stems = [chance.sample(vocabulary, 30) for _ in range(300)]
+    variants = [*stems, *(stem[:24] for stem in stems[:20]), *([*stem[:28], *"abcde"] for stem in stems[20:40])]
+    products = [dict(id=number, name=" ".join(words)) for number, words in enumerate(variants)]
+    compared, compare = [], names.computed_once
+    monkeypatch.setattr(names, "computed_once", lambda pairs, **more: compared.append(pairs) or compare(pairs, **more))
+    expected = list(by_hand.similar_product_names({"products": products}, 0.8))
+    assert_same_rows(rows_of(names.similar_products(table(spark, "products", products))), expected)
+    assert len(expected) == 40 and compared[0].count() < 80
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     nodes = random.Random(5).sample(range(-500, 500), 400)
     links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], spoke) for spoke in nodes[101:398]), tuple(nodes[398:])]
