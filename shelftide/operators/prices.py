@@ -61,6 +61,7 @@ def upserted_prices(updates: DataFrame, history: DataFrame) -> DataFrame:
     """Each updated key as it stands afterwards: the last price and stock, and the first currency.
 
     A stored row counts as first and gives its `id` and `is_archived`, which are null for a new key.
+    `is_corrected` tells whether the updates change what is stored under the key.
     """
     merged = updates.groupBy(*OBSERVATION_KEY).agg(
         F.max_by("price", "ingest_seq").alias("price"),
@@ -68,10 +69,14 @@ def upserted_prices(updates: DataFrame, history: DataFrame) -> DataFrame:
         F.max_by("in_stock", "ingest_seq").alias("in_stock"),
     )
     stored = _stored_twins(history, updates).groupBy(*OBSERVATION_KEY)
-    kept = {"id": "id", "_currency": "currency", "is_archived": "is_archived"}
-    stored = stored.agg(*(F.min_by(source, "id").alias(name) for name, source in kept.items()))
+    earlier = {f"_{name}": name for name in ("price", "currency", "in_stock")}
+    kept = {"id": "id", "is_archived": "is_archived", **earlier}
+    firsts = (F.min_by(source, "id").alias(name) for name, source in kept.items())
+    stored = stored.agg(*firsts, F.count("*").alias("_rows"))
     currency = F.when(F.col("id").isNull(), F.col("currency")).otherwise(F.col("_currency"))
-    return merged.join(stored, list(OBSERVATION_KEY), "left").withColumn("currency", currency).drop("_currency")
+    is_corrected = F.expr("id IS NOT NULL AND NOT (_rows = 1 AND price <=> _price AND in_stock <=> _in_stock)")
+    merged = merged.join(stored, list(OBSERVATION_KEY), "left")
+    return merged.withColumns({"currency": currency, "is_corrected": is_corrected}).drop(*earlier, "_rows")
 
 
 def unseen_with_previous(batch: DataFrame, history: DataFrame, order: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.operators.bloom import change_matches, possible_matches
 from shelftide.operators.deletes import ROW_NOUNS, requested_ids, with_cleared_keys, with_removal_cause
 from shelftide.operators.rows import union_all
 from shelftide.schemas import CORE_TABLES, FOREIGN_KEYS, ForeignKey, Table, with_archives
@@ -76,15 +77,18 @@ def apply_deletes(
 
 
 def _rows_at_risk(store: Store, table: str, links: Mapping[str, str], doomed: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of a table, or fewer if a single column links them to what is deleted."""
-    if len(links) != 1:
-        return store.read(table)
-    ((column, parent),) = links.items()
-    return read_near(store, table, Keys(doomed[parent].toDF(column), column))
+    """The rows of a table that may be linked to what is deleted. With a single link, fewer files are opened."""
+    ids = [doomed[parent].toDF(column) for column, parent in links.items()]
+    rows = read_near(store, table, Keys(*ids, *links)) if len(links) == 1 else store.read(table)
+    return possible_matches(rows, *ids)
 
 
 def _survivors(
     rows: DataFrame, removing: Mapping[str, str], clearing: Sequence[ForeignKey], doomed: Mapping[str, DataFrame]
 ) -> DataFrame:
-    rows = with_removal_cause(rows, removing, doomed).where(F.col("cause").isNull())
-    return with_cleared_keys(rows, clearing, doomed) if clearing else rows
+    def surviving(at_risk: DataFrame) -> DataFrame:
+        left = with_removal_cause(at_risk, removing, doomed).where(F.col("cause").isNull())
+        return with_cleared_keys(left, clearing, doomed) if clearing else left
+
+    links = {**removing, **{key.column: key.parent for key in clearing}}
+    return change_matches(rows, surviving, *(doomed[parent].toDF(column) for column, parent in links.items()))

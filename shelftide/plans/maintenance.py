@@ -104,14 +104,17 @@ def upsert_prices(store: Store, updates: DataFrame) -> Written:
     """Merge observations into the history. Where a key is taken, price and stock are corrected.
 
     An archived row is corrected in the archive. The returned rows have their earlier `id`, null for new keys.
+    New keys are appended and unchanged rows are left alone, so later reads merge in only real corrections.
     """
     valid, rejects = _screen_prices(store, updates)
     merged = materialize(upserted_prices(valid, history_on_dates_of(store, valid)))
-    writes = [numbered_write(store, "upsert", "price_history", merged.where("is_archived IS NOT TRUE"))]
+    writes = [
+        numbered_write(store, "append", "price_history", merged.where("id IS NULL")),
+        Write("upsert", "price_history", merged.where("is_corrected AND NOT is_archived")),
+    ]
     if store.found_as(ARCHIVE):
-        writes.append(Write("upsert", ARCHIVE, merged.where("is_archived")))
-    written = store.commit(*writes, rejects)
-    return replace(written["price_history"], rows=merged, count=sum(written[write.table].count for write in writes))
+        writes.append(Write("upsert", ARCHIVE, merged.where("is_corrected AND is_archived")))
+    return replace(store.commit(*writes, rejects)["price_history"], rows=merged, count=merged.count())
 
 
 def history_on_dates_of(store: Store, updates: DataFrame) -> DataFrame:

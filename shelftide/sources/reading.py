@@ -15,7 +15,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftide.operators.bloom import possible_matches
+from shelftide.operators.bloom import change_matches, possible_matches
 from shelftide.operators.rows import same_key, union_all
 from shelftide.schemas import STORE_TABLES, Table
 from shelftide.sources.buckets import ALL_FILES, Keys, scan_bucketed
@@ -57,11 +57,22 @@ def read_location(
     rows = _scan_folders(spark, table, [*filter(wanted, location["folders"])], location["retired"], keys)
     if batches := [_scan_folders(spark, table, [folder], [], keys) for folder in location["upserts"]]:
         newer = _last_versions(batches, table) if len(batches) > 1 else batches[0]
-        rows = rows.join(newer, _same_row(rows, newer, table), "left_anti").unionByName(newer)
+        rows = _not_superseded(rows, newer, table).unionByName(newer)
     is_bucketed = any(map(buckets_of, [*location["folders"], *location["upserts"]]))
     return rows.where(keys.cover()) if keys and is_bucketed else rows
 
 
+def _not_superseded(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
+    """Of a bucketed table that is not joined in place, only the rows that may have a newer version are shuffled."""
+
+    def without_newer(older: DataFrame) -> DataFrame:
+        return older.join(newer, _same_row(older, newer, table), "left_anti")
+
+    if table.bucketed_by and not _joins_in_place(table):
+        return change_matches(rows, without_newer, newer.select(*table.key))
+    return without_newer(rows)
+
+
 def _last_versions(batches: Sequence[DataFrame], table: Table) -> DataFrame:
     """Each column is picked by itself, so that those which a query does not use are not read."""
     numbered = union_all(batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches))

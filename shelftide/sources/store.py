@@ -128,20 +128,23 @@ class Store:
         return self._state["notes"].get(key, default)
 
     def commit(self, *writes: Write, notes: Mapping[str, Any] | None = None) -> dict[str, Written]:
-        """Make all the writes, one per table, and any small JSON notes visible at once."""
+        """Make all the writes and any small JSON notes visible at once; return the last write of each table.
+
+        A table takes one write, or an append and an upsert of different keys.
+        """
         for write in writes:
             # Once rows are gone, their ids could no longer be looked up, and might be given out again.
             if write.mode == "replace" and write.table in CORE_TABLES and self.found_as(write.table):
                 self.highest_id(write.table)
         state, version = deepcopy(self._state), self.version + 1
         state["notes"].update(notes or {})
-        results = dict(zip((write.table for write in writes), concurrently(self.spark, self._write_folder, writes)))
-        for write, (name, written) in zip(writes, results.items()):
+        results = list(zip((write.table for write in writes), concurrently(self.spark, self._write_folder, writes)))
+        for write, (name, written) in zip(writes, results):
             found = self.found_as(name)
-            if write.mode == "replace" or not found:
+            if write.mode == "replace" or (found or name) not in state["tables"]:
                 state["tables"][found or name] = self._entry_after(write, written)
             elif written.count:
-                state["tables"][found]["upserts" if write.mode == "upsert" else "folders"] += written.folders
+                state["tables"][found or name]["upserts" if write.mode == "upsert" else "folders"] += written.folders
             if write.mode != "append":
                 state["revisions"][name] = version
             months = write.months if write.mode == "replace" else written.months
@@ -149,10 +152,10 @@ class Store:
             if name in state["highest_ids"] or (not found and name in CORE_TABLES.keys() - ARCHIVES):
                 state["highest_ids"][name] = max(state["highest_ids"].get(name, 0), written.highest_id)
         self._publish(state)
-        log.info("Rows written to %s: %s", self.root, {name: written.count for name, written in results.items()})
-        for name in results:
+        log.info("Rows written to %s: %s", self.root, [(name, written.count) for name, written in results])
+        for name, _ in results:
             self._tidy(name)
-        return results
+        return dict(results)
 
     def rewrite(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Write:
         """A write that passes a table through `change`, which may alter or drop only the `touched` rows.

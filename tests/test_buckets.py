@@ -23,7 +23,7 @@ from shelftide.sources.reading import read_matching, read_near
 from shelftide.sources.records import custom_records
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Write
-from tests.support import buckets_read, day, plan_of, settings, shuffled_scans, table, values_of
+from tests.support import buckets_read, day, plan_of, settings, shuffled_rows, shuffled_scans, table, values_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 AS_IF_LARGE = {BUCKET_BYTES_SETTING: "1"}
@@ -153,3 +153,21 @@ def test_only_possible_twins_of_a_large_batch_reach_the_join(spark, store):
         assert not any("price_history" in path for path in shuffled_scans(passing))
         assert prices.first_unseen(twins, history).isEmpty()
     assert counts[True] == twins.count() and counts.get(False, 0) < counts[True] / 100
+
+
+def test_corrections_and_deletes_shuffle_only_the_prices_that_they_may_touch(spark, store, product, monkeypatch):
+    history = store.read("price_history")
+    first, second = (row.asDict() for row in history.where(F.col("product_id") != product.id).dropna().head(2))
+    updates = [first | dict(price=first["price"] + 1), second, second | dict(scraped_at=day(90))]
+    assert maintenance.upsert_prices(store, table(spark, "price_updates", updates)).count == 3
+    assert values_of(spark.read.parquet(*store.locate("price_history")["upserts"]), "id", by="id") == [first["id"]]
+    committed = {}
+    monkeypatch.setattr(store, "commit", lambda *writes: committed.update({one.table: one.rows for one in writes}))
+    with settings(spark, NO_BROADCAST):
+        corrected = store.read("price_history")
+        assert corrected.count() == history.count() + 1 and shuffled_rows(corrected) < history.count() / 100
+        assert values_of(corrected.where(F.col("id") == first["id"]), "price", by="id") == [first["price"] + 1]
+        request = dict(request_type="delete_product", product_id=product.id)
+        apply_deletes(store, table(spark, "admin_requests", [request]))
+        left = committed["price_history"]
+        assert shuffled_rows(left) < left.count() / 4 and left.where(F.col("product_id") == product.id).isEmpty()
